@@ -27,7 +27,12 @@ GARBLED_PAIR = r"[\xc2\xc3][\x80-\xbf]"
 
 # What basic cleaning blanks: web addresses, e-mail addresses and marks such as "fls. 12".
 URL = rf"(?iu)(?:https?://|www\.)[^{SPACE}]+"
-EMAIL = rf"{WORD_EDGE}[{WORD}.+-]++@[{WORD}-]++\.[{WORD}.]+{WORD_EDGE}"
+# An address starts at the first word edge of its run, after the punctuation in group 1, or where
+# the one before it ended. Trying every edge instead would take quadratic time in a long run.
+EMAIL = (
+    rf"(?:(?<![{WORD}.+-])([.+-]*+)|\G(?<=[{WORD}]))"
+    rf"[{WORD}.+-]++@[{WORD}-]++\.[{WORD}.]+{WORD_EDGE}"
+)
 # The first letter is matched before the word edge in front of it, as that is the cheaper test.
 PAGE_MARK = (
     rf"[fpFP](?=[.lgLG])(?<![{WORD}].)(?iu:(?<=f)\.?l\.?s?|(?<=p)\.?g)\.?"

@@ -103,7 +103,7 @@ def blank_urls(text: Column) -> Column:
 
 def blank_emails(text: Column) -> Column:
     """Replace each e-mail address whose domain has a dot with a space."""
-    return F.when(text.contains("@"), _blank(text, patterns.EMAIL)).otherwise(text)
+    return F.when(text.contains("@"), F.regexp_replace(text, patterns.EMAIL, "$1 ")).otherwise(text)
 
 
 def count_emails(text: Column) -> Column:

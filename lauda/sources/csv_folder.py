@@ -134,7 +134,7 @@ def _pieces_of_large_files(chunks: DataFrame) -> DataFrame:
             "chunk",
             F.bool_and("is_utf8").over(whole_file).alias("is_utf8"),
             F.first("header").over(whole_file).alias("header"),
-            (F.row_number().over(in_order) == 1).alias("has_header"),
+            (F.row_number().over(in_order) == 1).alias("is_first"),
             F.when(inside, F.col("rest_of_record")).otherwise(0).alias("handed_back"),
             F.max(record_start).over(before).alias("previous_owner"),
             (F.col("chunk") > F.max(record_start).over(whole_file)).alias("never_closed"),
@@ -146,7 +146,7 @@ def _pieces_of_large_files(chunks: DataFrame) -> DataFrame:
 
     cut = F.col("handed_back")
     parts = (
-        F.when(F.col("has_header"), F.array(part("chunk", csv_records.after_header(text))))
+        F.when(F.col("is_first"), F.array(part("chunk", csv_records.after_header(text))))
         .when(cut == 0, F.array(part("chunk", text)))
         # After a quote that never closes, the rest of the file is refused chunk by chunk.
         .when(F.col("never_closed"), F.array(part("chunk", reopened)))
@@ -160,8 +160,8 @@ def _pieces_of_large_files(chunks: DataFrame) -> DataFrame:
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "part")))["part"], "")
     return (
         chunks.join(edges, ["file_name", "chunk"])
-        .select("file_name", "is_utf8", "header", "chunk", F.inline(parts))
+        .select("file_name", "is_first", "is_utf8", "header", "chunk", F.inline(parts))
         .groupBy("file_name", "is_utf8", "header", "owner")
-        .agg(joined.alias("records"))
+        .agg(F.bool_or("is_first").alias("is_first"), joined.alias("records"))
         .drop("owner")
     )

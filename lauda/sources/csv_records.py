@@ -48,6 +48,7 @@ def whole_file_pieces(files: DataFrame) -> DataFrame:
     """Split each ``csv_text`` into its ``header`` and the ``records`` below it."""
     text = F.coalesce("csv_text", F.lit(""))
     columns = {
+        "is_first": F.lit(True),
         "is_utf8": F.is_valid_utf8(text),
         "header": header_line(text),
         "records": after_header(text),
@@ -61,7 +62,7 @@ def parse_records(pieces: DataFrame) -> DataFrame:
     ``problem`` is null for an accepted record. Otherwise it gives the reason, and ``rejected``
     holds the record as it came, or the header line where the whole file is refused.
     """
-    origin = pieces.drop("is_utf8", "header", "records").columns
+    origin = pieces.drop("is_first", "is_utf8", "header", "records").columns
     expected = value_for(F.col("file_kind"), HEADERS, "array<string>")
     header, record, fields = F.col("header"), F.col("record"), F.col("fields")
     header_fits = _is_whole(_fields(header), header) & (_values(_fields(header)) == expected)
@@ -84,9 +85,10 @@ def parse_records(pieces: DataFrame) -> DataFrame:
         .when(value("Category").isNotNull() & _integer(value("Category")).isNull(), "bad_category")
     )
     refused = F.col("problem").isNotNull()
+    entries = F.when(~refused, records).when(F.col("is_first"), F.array(header))
     return (
         pieces.withColumn("problem", file_problem)
-        .withColumn("record", F.explode(F.when(refused, F.array(header)).otherwise(records)))
+        .withColumn("record", F.explode(entries))
         .withColumn("fields", _fields(record))
         .withColumn("values", _values(fields))
         .withColumn("problem", F.coalesce("problem", record_problem))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
@@ -97,6 +98,13 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result, answer.fetchall())
 
 
+def macro_f1(pairs: Iterable[Sequence[int]]) -> float:
+    """Mean F1 over the five classes, from pairs of true and predicted class."""
+    pairs = list(map(tuple, pairs))
+    mentions = Counter(code for pair in pairs for code in pair)
+    return sum(2 * pairs.count((code, code)) / count for code, count in mentions.items()) / 5
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
