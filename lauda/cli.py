@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or process a folder of CSV files."""
+"""The command line: list the jobs, run one, or load or process a folder of CSV files."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lauda.plans.end_to_end import run_end_to_end
+from lauda.plans.loading import load_csv_folder
 from lauda.queries import catalog
 from lauda.session import build_session
 from lauda.sources.corpus import Corpus
@@ -25,8 +26,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     store = Store(build_session(), options.output)
     if options.command == "run":
         result = _run_job(options.job, options.data, store)
+    elif options.command == "load":
+        load_csv_folder(options.input, store)
+        result = store.read("load_report")
     else:
-        result = run_end_to_end(options.input, Corpus(store.spark, options.data), store)
+        dictionaries = Corpus(store.spark, options.dictionaries or store.root)
+        result = run_end_to_end(options.input, dictionaries, store)
     result.show(options.show, truncate=60)
     print(f"Tables are in {store.root}")
     return 0
@@ -47,11 +52,15 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job on a corpus")
     run.add_argument("job", choices=catalog(), metavar="job", help="a name from 'lauda list'")
+    run.add_argument("--data", required=True, help="folder of Parquet tables")
+
+    load = commands.add_parser("load", help="turn CSV files into a corpus for 'lauda run'")
     process = commands.add_parser("process", help="take CSV files through to the cleaned exports")
-    process.add_argument("input", help="folder of delivered CSV files")
+    process.add_argument("--dictionaries", help="corpus with its own class names or stop words")
+    for command in (load, process):
+        command.add_argument("input", help="folder of delivered CSV files")
 
-    for command in (run, process):
-        command.add_argument("--data", required=True, help="folder of Parquet tables")
+    for command in (run, load, process):
         command.add_argument("--output", required=True, help="folder for the results")
         command.add_argument("--show", type=int, default=20, help="number of rows to print")
     return parser

@@ -42,8 +42,10 @@ PAGE_MARK = (
 # Layout noise: words broken across lines, national case numbers and dates.
 MONTHS = "janeiro|fevereiro|março|abril|maio|junho|julho|agosto|setembro|outubro|novembro|dezembro"
 BROKEN_WORD = rf"-(?<=[{WORD}&&\p{{L}}]-)\r?\n(?=\p{{L}})"
-CASE_NUMBER = r"(?<!\d)(?:\d{7}-\d{2}\.\d{4}\.\d\.\d{2}\.\d{4}|\d{20})(?!\d)"
-DATE = rf"(?<!\d)\d\d?(?:([/.])\d\d?\1(?:\d{{4}}|\d\d)|(?iu: de (?:{MONTHS}) de )\d{{4}})(?!\d)"
+_FIRST_DIGIT = r"\d(?<!\d\d)"
+CASE_NUMBER = _FIRST_DIGIT + r"(?:\d{6}-\d{2}\.\d{4}\.\d\.\d{2}\.\d{4}|\d{19})(?!\d)"
+_REST_OF_DATE = rf"([/.])\d\d?\1(?:\d{{4}}|\d\d)|(?iu: de (?:{MONTHS}) de )\d{{4}}"
+DATE = rf"{_FIRST_DIGIT}\d?(?:{_REST_OF_DATE})(?!\d)"
 
 # Tokens.
 TOKEN = rf"[^{SPACE}]+"
@@ -53,7 +55,7 @@ CONTENT_TOKEN = rf"(?<!\p{{Nd}})(?=\p{{Nd}}*+[{CONTENT}])[{CONTENT}]{{2,}}"
 PROFILING_WORD = rf"(?<![{WORD}])[{PORTUGUESE_LOWER}]{{3,}}+(?![{WORD}])"
 CITATION = rf"(?<![{CONTENT}])(?:lei|artigo)_[0-9]++(?![{CONTENT}])"
 CAPITALS_TOKEN = (
-    rf"(?<![^{SPACE}])(?:[^{SPACE}\p{{Lu}}\p{{Ll}}]*+\p{{Lu}}){{2}}"
+    rf"(?![a-z])(?<![^{SPACE}])(?:[^{SPACE}\p{{Lu}}\p{{Ll}}]*+\p{{Lu}}){{2}}"
     rf"[^{SPACE}\p{{Ll}}]*+(?![^{SPACE}])"
 )
 

@@ -37,20 +37,23 @@ def unwrap(text: Column) -> Column:
     The wrapper only looks like JSON: inner quotes are doubled and backslashes mean nothing.
     Most pages have it in exactly that shape, and lose two bytes at each end without a search.
     """
-    size = F.octet_length(text)
-    exact_shape = text.startswith('{"') & text.endswith('"}') & (size >= 4)
-    middle = F.substring(text.cast("binary"), 3, size - 4).cast("string")
-
+    exact_shape = text.startswith('{"') & text.endswith('"}') & (F.octet_length(text) >= 4)
     outer = trim(F.coalesce(text, F.lit("")))
-    inner = trim(F.substring(outer, 2, F.length(outer) - 2))
+    inner = trim(without_ends(outer, 1))
     unquoted = F.regexp_replace(inner, patterns.QUOTED_TEXT, "$1")
     return (
-        F.when(exact_shape, undouble_quotes(middle))
+        F.when(exact_shape, undouble_quotes(without_ends(text, 2)))
         .when(_has_braces(outer), undouble_quotes(unquoted))
         .otherwise(outer)
     )
 
 
+def without_ends(text: Column, count: int) -> Column:
+    """Drop that many ASCII characters from each end. Cutting bytes spares counting the rest."""
+    size = F.octet_length(text) - 2 * count
+    return F.substring(text.cast("binary"), count + 1, size).cast("string")
+
+
 def undouble_quotes(text: Column) -> Column:
     """Turn each pair of double quotes into one."""
     return F.replace(text, F.lit('""'), F.lit('"'))

@@ -61,7 +61,11 @@ def windows(tokens: Column, size: int) -> Column:
 
 def without_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:
     """Drop exact matches, keeping the order and the repeats of the rest."""
-    return F.filter(tokens, lambda token: ~token.isin(sorted(stop_words)))
+    if not stop_words:
+        return tokens
+    # One SQL list is built far faster than a literal per word, and hex digits need no escaping.
+    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted(stop_words))
+    return F.call_function("filter", tokens, F.expr(f"token -> token NOT IN ({listed})"))
 
 
 def without_numbers(tokens: Column) -> Column:

@@ -6,12 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def mean_vector(column: str, dimensions: int) -> Column:
-    """Aggregate: the position-wise mean of the non-null vectors, or null without any."""
-    means = ", ".join(f"sum(`{column}`[{i}]) / count(`{column}`)" for i in range(dimensions))
-    return F.when(F.count(column) > 0, F.expr(f"array({means})"))
-
-
 def difference(left: Column, right: Column) -> Column:
     """``left - right``, position by position."""
     return F.zip_with(left, right, lambda a, b: a - b)

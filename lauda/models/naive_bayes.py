@@ -15,13 +15,12 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.functions.numbers import total
 from lauda.functions.tokens import clean_tokens
 from lauda.functions.vectors import position_of_max
 from lauda.operators.cleaning import FULL
 from lauda.operators.joins import lookup
 from lauda.operators.labels import CLASSES, labelled_pages
-from lauda.operators.terms import inverse_document_frequency, term_statistics
+from lauda.operators.terms import freq_by_class, inverse_document_frequency, term_statistics
 from lauda.operators.tfidf import MAX_DF_PCT, MIN_DF, within_limits
 from lauda.session import materialize, small_table
 from lauda.sources.store import Store
@@ -62,13 +61,12 @@ class NaiveBayes:
             pages = pages.withColumn("fold", F.lit(0))
         settings, fitting_folds = _describe_trials(pages, trials)
 
-        class_freq = [total(F.when(F.col("category") == code, F.col("freq"))) for code in CLASSES]
         idf = inverse_document_frequency(F.col("fit_pages"), F.col("doc_freq"))
         terms = materialize(
             term_statistics(pages, clean_tokens(F.col(column)), ["fold", "category"])
             .join(F.broadcast(fitting_folds), "fold")
             .groupBy("trial", "term")
-            .agg(F.sum("doc_freq").alias("doc_freq"), F.array(*class_freq).alias("class_freq"))
+            .agg(F.sum("doc_freq").alias("doc_freq"), freq_by_class().alias("class_freq"))
             .join(F.broadcast(settings), "trial")
             .where(within_limits(F.col("fit_pages"), F.col("min_df"), F.col("max_df_pct")))
             .select("trial", "term", "doc_freq", "class_freq", idf.alias("idf"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.functions.vectors import difference, mean_vector
+from lauda.functions.vectors import difference
 from lauda.operators.joins import lookup
-from lauda.operators.page_vectors import vector_length
-from lauda.session import materialize
+from lauda.operators.page_vectors import mean_vectors, vector_length
+from lauda.session import materialize, spread
 
 PIECE_LENGTHS = (3, 4, 5)
 
@@ -33,8 +33,8 @@ def fit_piece_vectors(word_vectors: DataFrame, refinements: int = 1) -> DataFram
     dimensions = vector_length(word_vectors)
 
     def mean_per_piece(words: DataFrame, name: str) -> DataFrame:
-        held = words.select(F.explode(pieces(F.col("term"))).alias("piece"), "embedding")
-        return held.groupBy("piece").agg(mean_vector("embedding", dimensions).alias(name))
+        held = spread(words, "term").withColumn("piece", F.explode(pieces(F.col("term"))))
+        return mean_vectors(held, ["piece"], dimensions).withColumnRenamed("embedding", name)
 
     model = materialize(mean_per_piece(word_vectors, "embedding"))
     targets = word_vectors.select("term", F.col("embedding").alias("target"))
@@ -50,8 +50,8 @@ def fit_piece_vectors(word_vectors: DataFrame, refinements: int = 1) -> DataFram
 def embed_terms(terms: DataFrame, model: DataFrame) -> DataFrame:
     """Per ``term``, the mean ``embedding`` of its known pieces; zeros if it has none."""
     dimensions = vector_length(model)
-    held = terms.select("term", F.explode_outer(pieces(F.col("term"))).alias("piece"))
-    embedding = F.coalesce(
-        mean_vector("embedding", dimensions), F.array_repeat(F.lit(0.0), dimensions)
-    )
-    return lookup(held, model, ["piece"]).groupBy("term").agg(embedding.alias("embedding"))
+    piece = F.explode_outer(pieces(F.col("term")))
+    held = spread(terms.select("term"), "term").withColumn("piece", piece)
+    means = mean_vectors(lookup(held, model, ["piece"]), ["term"], dimensions)
+    zeros = F.array_repeat(F.lit(0.0), dimensions)
+    return means.withColumn("embedding", F.coalesce("embedding", zeros))

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import json
+import logging
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauda.functions import vectors
-from lauda.operators.page_vectors import vector_length
+from lauda.operators.page_vectors import mean_vectors, with_distance_from_mean
 from lauda.session import cached
 
+log = logging.getLogger(__name__)
+
+# A clustering has settled when this share of the points has no nearer mean than its own.
+SETTLED_SHARE = 0.985
+
 _POINTS_PER_TASK = 25_000
-_MAX_STARTS = 5
+_MAX_ATTEMPTS = 5
+_FIRST_TOLERANCE = 0.005
 
 
 def cluster_pages(points: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
@@ -23,24 +34,44 @@ def cluster_pages(points: DataFrame, clusters: int = 8, seed: int = 0) -> DataFr
         assigned = rows.withColumn("cluster_no", F.lit(0))
     else:
         assigned = _fit(rows, distinct, seed).transform(rows)
-
-    centre = vectors.mean_vector("embedding", vector_length(points)).alias("centre")
-    centres = assigned.groupBy("cluster_no").agg(centre)
-    distance = vectors.distance(F.col("embedding"), F.col("centre")).alias("distance")
-    return assigned.join(F.broadcast(centres), "cluster_no").select(
-        "id", "category", "cluster_no", distance
-    )
+    measured = with_distance_from_mean(assigned, "cluster_no")
+    return measured.select("id", "category", "cluster_no", "distance")
 
 
 def _fit(rows: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """Run k-means until it settles, starting again in the rare case that a cluster ends empty."""
+    """Run k-means until the means move little against the spread of the points.
+
+    Most passes of a run to the very end move only a few points. The outcome is checked instead,
+    and a stricter attempt follows if it has not settled or has left a cluster empty.
+    """
+    count, variances = rows.agg(F.count("*"), Summarizer.variance(F.col("features"))).first()
+    tolerance = _FIRST_TOLERANCE * math.sqrt(variances.toArray().sum())
     # MLlib draws its starting points per partition, so the layout must follow from the data alone.
-    tasks = 2 + rows.count() // _POINTS_PER_TASK
-    laid_out = rows.repartition(tasks, "id").sortWithinPartitions("id").select("features")
-    k_means = KMeans(k=clusters, maxIter=200, tol=1e-4, predictionCol="cluster_no")
-    with cached(laid_out) as features:
-        for start in range(_MAX_STARTS):
-            model = k_means.setSeed(seed + start).setInitSteps(2 + 2 * start).fit(features)
-            if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-                break
+    laid_out = rows.repartition(2 + count // _POINTS_PER_TASK, "id").sortWithinPartitions("id")
+    with cached(laid_out.select("features")) as features:
+        for attempt in range(_MAX_ATTEMPTS):
+            model = KMeans(
+                k=clusters,
+                predictionCol="cluster_no",
+                seed=seed + attempt,
+                initSteps=2 + 2 * attempt,
+                tol=tolerance / 10**attempt,
+                maxIter=300,
+            ).fit(features)
+            if _has_settled(model.transform(rows), clusters, len(variances)):
+                return model
+    log.warning("The clusters have not settled after %d attempts.", _MAX_ATTEMPTS)
     return model
+
+
+def _has_settled(assigned: DataFrame, clusters: int, dimensions: int) -> bool:
+    means = dict(mean_vectors(assigned, ["cluster_no"], dimensions).collect())
+    if len(means) < clusters:
+        return False
+    nearness = [-vectors.distance(F.col("embedding"), _literal(means[n])) for n in range(clusters)]
+    at_home = vectors.position_of_max(F.array(*nearness)) == F.col("cluster_no")
+    return assigned.agg(F.avg(at_home.cast("int"))).first()[0] >= SETTLED_SHARE
+
+
+def _literal(vector: list[float]) -> Column:
+    return F.from_json(F.lit(json.dumps(vector)), "array<double>")

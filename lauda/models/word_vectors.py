@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauda.functions.vectors import mean_vector
 from lauda.operators.joins import broadcast_limit, lookup
-from lauda.operators.page_vectors import page_vectors
+from lauda.operators.page_vectors import mean_vectors, page_vectors
 from lauda.operators.terms import count_terms
 from lauda.session import materialize
 
@@ -36,10 +35,11 @@ def fit_word_vectors(
     spark = pages.sparkSession
     vocabulary = materialize(count_terms(pages, tokens).where(F.col("freq") >= min_count))
     capacity = broadcast_limit(spark) // (dimensions * _BYTES_PER_DIMENSION + _BYTES_PER_CODE)
-    leading = vocabulary.select("freq").orderBy(F.desc("freq")).limit(capacity + 1)
-    terms, least, most = leading.agg(F.count("*"), F.min("freq"), F.max("freq")).first()
-    trained_from = least + 1 if terms > capacity else min_count
-    if terms == 0 or most < trained_from:
+    as_frequent = F.sum("count").over(Window.orderBy(F.desc("freq")))
+    frequencies = vocabulary.groupBy("freq").count().withColumn("fits", as_frequent <= capacity)
+    least_fitting = F.min(F.when(F.col("fits"), F.col("freq")))
+    [(terms, trained_from)] = frequencies.agg(F.sum("count"), least_fitting).collect()
+    if trained_from is None:
         return vocabulary.withColumn("embedding", _untrained_vector(dimensions, seed))
 
     # Tasks train on their own pages and their updates are averaged, which calls for long steps.
@@ -54,9 +54,10 @@ def fit_word_vectors(
     vectors = materialize(
         skip_gram.getVectors().select("word", vector_to_array(F.col("vector")).alias("embedding"))
     )
-    if trained_from > min_count:
-        rare = vocabulary.where(F.col("freq") < trained_from).select(F.col("term").alias("word"))
-        vectors = vectors.unionByName(_from_contexts(pages, tokens, rare, vectors, dimensions))
+    if vectors.count() < terms:
+        words = vocabulary.select(F.col("term").alias("word"))
+        rest = materialize(words.join(vectors, "word", "left_anti"))
+        vectors = vectors.unionByName(_from_contexts(pages, tokens, rest, vectors, dimensions))
 
     embedding = F.coalesce("embedding", _untrained_vector(dimensions, seed))
     embedded = vocabulary.join(vectors.withColumnRenamed("word", "term"), "term", "left")
@@ -68,16 +69,13 @@ def _from_contexts(
 ) -> DataFrame:
     """For each of the words, the mean vector of the pages that hold it."""
     distinct_words = pages.select("id", F.explode(F.array_distinct(tokens)).alias("word"))
-    return (
-        lookup(distinct_words, words, ["word"], "inner")
-        .join(page_vectors(pages, tokens, known), "id")
-        .groupBy("word")
-        .agg(mean_vector("embedding", dimensions).alias("embedding"))
-    )
+    occurrences = lookup(distinct_words, words, ["word"], "inner")
+    contexts = occurrences.join(page_vectors(pages, tokens, known), "id")
+    return mean_vectors(contexts, ["word"], dimensions)
 
 
 def _untrained_vector(dimensions: int, seed: int) -> Column:
     """A small random vector, like those that training starts from, for a term without context."""
     positions = F.sequence(F.lit(1), F.lit(dimensions))
     scale = 2.0**64 * dimensions
-    return F.transform(positions, lambda position: F.xxhash64("term", position, F.lit(seed)) / scale)
+    return F.transform(positions, lambda place: F.xxhash64("term", place, F.lit(seed)) / scale)

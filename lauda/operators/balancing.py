@@ -11,12 +11,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.functions import vectors
 from lauda.functions.numbers import quotient
 from lauda.operators.labels import class_sizes
 from lauda.operators.neighbours import nearest_in_class
-from lauda.operators.page_vectors import vector_length
+from lauda.operators.page_vectors import with_distance_from_mean
 from lauda.operators.ranking import with_position
+from lauda.session import materialize, spread
 
 _REPEATS_PER_ROW = 10_000
 
@@ -29,11 +29,7 @@ def undersample(pages: DataFrame, seed: int = 0) -> DataFrame:
 
 def keep_typical(points: DataFrame) -> DataFrame:
     """Shrink every class to the size of the smallest, keeping the pages nearest to its mean."""
-    centres = points.groupBy("category").agg(
-        vectors.mean_vector("embedding", vector_length(points)).alias("centre")
-    )
-    distance = vectors.distance(F.col("embedding"), F.col("centre")).alias("distance")
-    measured = points.join(F.broadcast(centres), "category").select("id", "category", distance)
+    measured = materialize(with_distance_from_mean(points, "category").drop("embedding"))
     return _first_of_each_class(measured, F.col("distance")).select(measured.columns)
 
 
@@ -74,7 +70,8 @@ def synthesize(points: DataFrame, neighbours: int = 5, seed: int = 0) -> DataFra
     samples = repeat_rows(sources, "turns", "turn").withColumns(
         {"sample_no": sample_no, "neighbour": neighbour, "gap": chance("gap", 2**53) / 2**53}
     )
-    between = F.zip_with("embedding", "neighbour.embedding", lambda a, b: a + F.col("gap") * (b - a))
+    gap = F.col("gap")
+    between = F.zip_with("embedding", "neighbour.embedding", lambda a, b: a + gap * (b - a))
     return samples.select(
         "category",
         "sample_no",
@@ -85,7 +82,9 @@ def synthesize(points: DataFrame, neighbours: int = 5, seed: int = 0) -> DataFra
     )
 
 
-def repeat_rows(rows: DataFrame, times: str, number: str, chunk: int = _REPEATS_PER_ROW) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, times: str, number: str, chunk: int = _REPEATS_PER_ROW
+) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the repeats from 1.
 
     The few pages of a tiny class may each need millions of repeats. Rows are therefore first cut
@@ -93,10 +92,9 @@ def repeat_rows(rows: DataFrame, times: str, number: str, chunk: int = _REPEATS_
     """
     first, last = F.col("first_repeat"), F.col(times)
     chunk_starts = F.sequence(F.lit(1).cast("long"), last, F.lit(chunk).cast("long"))
+    chunks = rows.where(last > 0).withColumn("first_repeat", F.explode(chunk_starts))
     return (
-        rows.where(last > 0)
-        .withColumn("first_repeat", F.explode(chunk_starts))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "id", first)
+        spread(chunks, "id", first)
         .withColumn(number, F.explode(F.sequence(first, F.least(first + chunk - 1, last))))
         .drop(times, "first_repeat")
     )
@@ -113,7 +111,9 @@ def _even_share(amount: Column) -> Column:
     return quotient(amount, size) + (F.col("position") < amount % size).cast("long")
 
 
-def _neighbour_lists(points: DataFrame, sizes: Mapping[int, int], count: int, seed: int) -> DataFrame:
+def _neighbour_lists(
+    points: DataFrame, sizes: Mapping[int, int], count: int, seed: int
+) -> DataFrame:
     """Per ``id``, the ids and vectors of its ``count`` nearest neighbours."""
     others = points.select(F.col("id").alias("neighbour_id"), "embedding")
     entries = F.sort_array(F.collect_list(F.struct("neighbour_id", "embedding")))

@@ -24,13 +24,8 @@ NEGATIONS = frozenset({"não", "nem", "sem"})
 
 REPAIR_STEPS = (text.unwrap, text.repair_encoding)
 SPELLING_STEPS = (*REPAIR_STEPS, text.compose_accents, F.lower)
-BASIC_STEPS = (
-    *SPELLING_STEPS,
-    text.blank_urls,
-    text.blank_emails,
-    text.blank_page_marks,
-    text.collapse_whitespace,
-)
+BLANKING_STEPS = (*SPELLING_STEPS, text.blank_urls, text.blank_emails, text.blank_page_marks)
+BASIC_STEPS = (*BLANKING_STEPS, text.collapse_whitespace)
 
 
 def apply_steps(
@@ -54,7 +49,13 @@ def clean_basic(pages: DataFrame, column: str = RAW) -> DataFrame:
 
 def clean_full(pages: DataFrame, stop_words: Collection[str], column: str = RAW) -> DataFrame:
     """Add ``body_completa``, which is never null."""
-    return full_from_basic(apply_steps(pages, BASIC_STEPS, column, FULL), stop_words, FULL)
+    return full_from_basic(apply_steps(pages, BLANKING_STEPS, column, FULL), stop_words, FULL)
+
+
+def with_full_tokens(pages: DataFrame, stop_words: Collection[str], column: str = RAW) -> DataFrame:
+    """Add ``tokens``, the words of ``body_completa`` as an array."""
+    kept = tokens.content_tokens(F.col("tokens"), stop_words)
+    return apply_steps(pages, BLANKING_STEPS, column, "tokens").withColumn("tokens", kept)
 
 
 def full_from_basic(
@@ -141,14 +142,12 @@ def clean_keeping_negations(
     pages: DataFrame, stop_words: Collection[str], column: str = RAW
 ) -> DataFrame:
     """Add fully cleaned ``text`` in which the negations stay, and count them in ``negations``."""
-    kept = tokens.content_tokens(F.col("text"), set(stop_words) - NEGATIONS)
-    negations = F.filter("kept", lambda token: token.isin(sorted(NEGATIONS)))
+    negations = F.filter("tokens", lambda token: token.isin(sorted(NEGATIONS)))
     return (
-        apply_steps(pages, BASIC_STEPS, column)
-        .withColumn("kept", kept)
-        .withColumn("text", F.array_join("kept", " "))
+        with_full_tokens(pages, set(stop_words) - NEGATIONS, column)
+        .withColumn("text", F.array_join("tokens", " "))
         .withColumn("negations", F.size(negations).cast("long"))
-        .drop("kept")
+        .drop("tokens")
     )
 
 
@@ -175,4 +174,5 @@ def truncate(
 
 def _blank_and_count(pages: DataFrame, step: Step, pattern: str, counter: str) -> DataFrame:
     page = F.col("text")
-    return pages.withColumns({counter: text.count_matches(page, pattern), "text": step(page)})
+    counted = pages.withColumn(counter, text.count_matches(page, pattern))
+    return counted.withColumn("text", F.when(F.col(counter) > 0, step(page)).otherwise(page))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from lauda.functions.numbers import total
 from lauda.session import materialize
 
 BROADCAST_BYTES = "spark.lauda.broadcastBytes"
@@ -22,27 +23,30 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table and tell whether it may be sent to every executor."""
+    [(table_bytes,)] = table.agg(total(_row_bytes(table))).collect()
+    return table_bytes <= broadcast_limit(table.sparkSession)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows (``left`` or ``inner``) to a stored table that has one row per key.
+    """Join rows to a stored table with few rows per key: ``left``, ``inner`` or ``left_anti``.
 
     The table is measured first, and broadcast if it fits the limit. Otherwise only the entries
-    of the commonest keys are broadcast, as many as fit. The other rows go through a shuffle
-    join, in which no key is left that could swamp a task.
+    of the commonest keys are broadcast. The other rows go through a shuffle join, in which no
+    key is left that could swamp a task.
     """
-    keys, limit = list(keys), broadcast_limit(rows.sparkSession)
-    width = _row_bytes(table)
-    table_bytes, widest_row = table.agg(F.sum(width), F.max(width)).first()
-    if (table_bytes or 0) <= limit:
+    keys = list(keys)
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
+    [(widest_row,)] = table.agg(F.max(_row_bytes(table))).collect()
+    room = min(broadcast_limit(rows.sparkSession) // widest_row, _MAX_HOT_KEYS)
     key_hash = F.xxhash64(*keys)
-    hot_keys = materialize(
-        rows.groupBy(key_hash.alias("hot_key"))
-        .count()
-        .orderBy(F.desc("count"))
-        .limit(min(limit // widest_row, _MAX_HOT_KEYS))
-        .select("hot_key")
-    )
+    counts = materialize(rows.groupBy(key_hash.alias("hot_key")).count())
+    [(row_count,)] = counts.agg(total("count")).collect()
+    # No more than `room` keys can each hold a share of 1 / room.
+    hot_keys = materialize(counts.where(F.col("count") * room >= row_count).select("hot_key"))
 
     def part(side: DataFrame, kind: str) -> DataFrame:
         return side.join(F.broadcast(hot_keys), key_hash == F.col("hot_key"), kind)

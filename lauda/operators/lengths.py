@@ -46,7 +46,8 @@ def length_describe(measured: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each metric, to one decimal."""
     summary = distributions.summarize(metric_counts(measured, LENGTH_METRICS), ["metric"])
     figures = ("mean_value", "std_value", "min_value", *distributions.QUARTILES, "max_value")
-    rounded = summary.select("metric", "pages", *[F.bround(name, 1).alias(name) for name in figures])
+    to_one_decimal = [F.bround(name, 1).alias(name) for name in figures]
+    rounded = summary.select("metric", "pages", *to_one_decimal)
     metrics = small_table(measured.sparkSession, list(zip(LENGTH_METRICS)), "metric string")
     return metrics.join(rounded, "metric", "left").fillna(0, ["pages"])
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.operators.joins import lookup
+from lauda.operators.joins import fits_broadcast, lookup
 from lauda.operators.ranking import top_rows
+from lauda.operators.terms import occurrences
 from lauda.session import materialize
 
 UNKNOWN_TAG = "X"
@@ -19,31 +25,23 @@ def preferred_readings(word_forms: DataFrame) -> DataFrame:
 
 
 def lemmatize(pages: DataFrame, tokens: Column, word_forms: DataFrame) -> DataFrame:
-    """Each page's ``text`` in base forms, its number of ``tokens`` and how many ``changed``."""
-    inflected = preferred_readings(word_forms).where(F.col("form") != F.col("lemma"))
-    words = pages.select("id", F.posexplode_outer(tokens).alias("position", "form"))
-    base_form = F.coalesce("lemma", "form").alias("word")
-    in_order = F.sort_array(F.collect_list(F.struct("position", base_form)))
-    return (
-        lookup(words, materialize(inflected.drop("pos_tag")), ["form"])
-        .groupBy("id")
-        .agg(
-            F.array_join(in_order["word"], " ").alias("text"),
-            F.count("form").alias("tokens"),
-            F.count("lemma").alias("changed"),
-        )
-    )
+    """Each page's ``text`` in base forms, its number of ``tokens`` and how many ``changed``.
+
+    A dictionary that fits a broadcast is applied to the pages where they lie. A larger one is
+    joined to their words, which then have to be shuffled back into pages.
+    """
+    readings = preferred_readings(word_forms).where(F.col("form") != F.col("lemma"))
+    inflected = materialize(readings.select("form", "lemma"))
+    apply = _replace_in_place if fits_broadcast(inflected) else _replace_by_join
+    return apply(pages.select("id", tokens.alias("forms")), inflected)
 
 
 def part_of_speech_mix(pages: DataFrame, tokens: Column, word_forms: DataFrame) -> DataFrame:
     """Per page and ``pos_tag``, the number of ``words`` and their share of the page."""
     tags = materialize(preferred_readings(word_forms).drop("lemma"))
-    words = (
-        pages.select("id", tokens.alias("forms"))
-        .withColumn("page_words", F.size("forms"))
-        .select("id", "page_words", F.explode_outer("forms").alias("form"))
-        .where(F.col("form").isNotNull())
-    )
+    split = pages.select("id", tokens.alias("forms")).withColumn("page_words", F.size("forms"))
+    terms = occurrences(split, F.col("forms"), ["id", "page_words"])
+    words = terms.withColumnRenamed("term", "form")
     return (
         lookup(words, tags, ["form"])
         .groupBy("id", "page_words", F.coalesce("pos_tag", F.lit(UNKNOWN_TAG)).alias("pos_tag"))
@@ -51,3 +49,37 @@ def part_of_speech_mix(pages: DataFrame, tokens: Column, word_forms: DataFrame)
         .withColumn("word_share", F.col("words") / F.col("page_words"))
         .drop("page_words")
     )
+
+
+def _replace_in_place(pages: DataFrame, inflected: DataFrame) -> DataFrame:
+    dictionary = pages.sparkSession.sparkContext.broadcast(inflected.toArrow())
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forms, lemmas = (column.combine_chunks() for column in dictionary.value.columns)
+        for batch in batches:
+            words = batch["forms"].flatten()
+            lengths = batch["forms"].value_lengths().fill_null(0).to_numpy().astype(np.int64)
+            offsets = np.concatenate([[0], np.cumsum(lengths)])
+            found = lemmas.take(pc.index_in(words, forms))
+            changes = np.concatenate([[0], np.cumsum(np.asarray(found.is_valid()))])
+            base_forms = pa.ListArray.from_arrays(offsets, pc.coalesce(found, words))
+            changed = np.diff(changes[offsets])
+            columns = [batch["id"], pc.binary_join(base_forms, " "), lengths, changed]
+            yield pa.record_batch(columns, names=["id", "text", "tokens", "changed"])
+
+    return pages.mapInArrow(replace, "id long, text string, tokens long, changed long")
+
+
+def _replace_by_join(pages: DataFrame, inflected: DataFrame) -> DataFrame:
+    words = pages.select("id", F.posexplode_outer("forms").alias("position", "form"))
+    base_form = F.coalesce("lemma", "form").alias("word")
+    in_order = F.sort_array(F.collect_list(F.struct("position", base_form)))
+    return (
+        lookup(words, inflected, ["form"])
+        .groupBy("id")
+        .agg(
+            F.array_join(in_order["word"], " ").alias("text"),
+            F.count("form").alias("tokens"),
+            F.count("lemma").alias("changed"),
+        )
+    )

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauda.functions import vectors
 from lauda.functions.numbers import quotient
-from lauda.operators.page_vectors import vector_length
+from lauda.operators.page_vectors import mean_vectors, vector_length
 from lauda.operators.ranking import top_rows, with_position
 from lauda.session import materialize
 
@@ -73,8 +72,7 @@ def _trees_for(blocks: float) -> int:
 def _with_tree_codes(points: DataFrame, trees: Mapping[int, int], seed: int) -> DataFrame:
     """One row per point and ``tree`` of its class. The planes pass through the class's mean."""
     dimensions = vector_length(points)
-    means = points.groupBy("category").agg(vectors.mean_vector("embedding", dimensions))
-    centres = dict(means.collect())
+    centres = dict(mean_vectors(points, ["category"], dimensions).collect())
     shape = (max(trees.values(), default=0), dimensions, _CODE_BITS)
     planes = np.random.default_rng(seed).standard_normal(shape)
     bit_values = 2 ** np.arange(_CODE_BITS, dtype=np.int64)[::-1]

@@ -34,7 +34,8 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     sliced = materialize(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
-        .withColumns({"slice_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        .withColumn("slice_no", F.spark_partition_id())
+        .withColumn("serial", F.monotonically_increasing_id())
     )
     group = Window.partitionBy(*by)
     rows_before = F.sum("slice_rows").over(group.orderBy("slice_no")) - F.col("slice_rows")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lauda.functions.numbers import total
 from lauda.operators.stages import stage_tokens
+from lauda.operators.terms import occurrences
 
 # 2**15 HyperLogLog registers give a standard error of about 0.6%.
 _REGISTER_BITS = 15
@@ -17,10 +18,10 @@ _REGISTER_BITS = 15
 
 def approx_stage_vocabulary(stage_table: DataFrame) -> DataFrame:
     """Exact tokens and estimated distinct tokens per stage, for each class and for ``all``."""
-    occurrences = stage_tokens(stage_table, ["category"]).select(
+    terms = stage_tokens(stage_table, ["category"]).select(
         "stage", "category", "copies", F.explode_outer("tokens").alias("term")
     )
-    by_class = occurrences.groupBy("stage", "category").agg(
+    by_class = terms.groupBy("stage", "category").agg(
         total(F.when(F.col("term").isNotNull(), F.col("copies"))).alias("tokens"),
         F.hll_sketch_agg(F.col("term").cast("binary"), _REGISTER_BITS).alias("sketch"),
     )
@@ -70,7 +71,7 @@ def approx_frequent_words(pages: DataFrame, tokens: Column, min_share: float = 0
     """
     reported, slots = math.ceil(2 / min_share), math.ceil(20 / min_share)
     return (
-        pages.select("category", F.explode(tokens).alias("term"))
+        occurrences(pages, tokens, ["category"])
         .groupBy("category")
         .agg(
             F.expr(f"approx_top_k(term, {reported}, {slots})").alias("frequent"),

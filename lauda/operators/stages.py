@@ -166,7 +166,9 @@ def _per_stage(table: DataFrame, value: Callable[[str], Column], name: str) -> C
     return F.inline(F.array(*rows))
 
 
-def _fall_of_mean(sum_before: Column, n_before: Column, sum_after: Column, n_after: Column) -> Column:
+def _fall_of_mean(
+    sum_before: Column, n_before: Column, sum_after: Column, n_after: Column
+) -> Column:
     """By how many percent the second mean lies below the first."""
     before, after = sum_before.cast("double") * n_after, sum_after.cast("double") * n_before
     return percentage(before - after, before, 1)

@@ -25,10 +25,16 @@ from lauda.operators.labels import (
 from lauda.operators.ranking import top_rows
 
 
+def occurrences(pages: DataFrame, tokens: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per token, with its ``term`` and the page's ``copies``."""
+    # For a plain explode, Catalyst adds a filter that would compute the tokens a second time.
+    term = F.explode_outer(tokens).alias("term")
+    return pages.select(*keep, copies(pages).alias("copies"), term).where(F.isnotnull("term"))
+
+
 def count_terms(pages: DataFrame, tokens: Column, by: Sequence[str] = ()) -> DataFrame:
     """Occurrences (``freq``) of each ``term`` of the token arrays, per group."""
-    occurrences = pages.select(*by, copies(pages).alias("copies"), F.explode(tokens).alias("term"))
-    return occurrences.groupBy(*by, "term").agg(F.sum("copies").alias("freq"))
+    return occurrences(pages, tokens, by).groupBy(*by, "term").agg(F.sum("copies").alias("freq"))
 
 
 def term_statistics(pages: DataFrame, tokens: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -39,9 +45,9 @@ def term_statistics(pages: DataFrame, tokens: Column, by: Sequence[str] = ()) ->
     """
     ordered = pages.select(*by, copies(pages).alias("copies"), F.sort_array(tokens).alias("all"))
     pairs = F.inline(windows(F.col("all"), 2)).alias("term", "following")
-    occurrences = ordered.select(*by, "copies", pairs)
+    runs = ordered.select(*by, "copies", pairs)
     ends_run = ~F.col("term").eqNullSafe(F.col("following"))
-    return occurrences.groupBy(*by, "term").agg(
+    return runs.groupBy(*by, "term").agg(
         F.sum("copies").alias("freq"),
         F.sum(F.when(ends_run, F.col("copies"))).alias("doc_freq"),
     )
@@ -52,6 +58,11 @@ def inverse_document_frequency(pages: Column, doc_freq: Column) -> Column:
     return F.log((pages + 1) / (doc_freq + 1))
 
 
+def freq_by_class() -> Column:
+    """Aggregate: an array with the summed ``freq`` of each document type."""
+    return F.array(*[total(F.when(F.col("category") == code, F.col("freq"))) for code in CLASSES])
+
+
 def over_all_classes(class_counts: DataFrame) -> DataFrame:
     """Add per-class term counts up to counts for the whole corpus."""
     return class_counts.groupBy("term").agg(F.sum("freq").alias("freq"))
@@ -128,15 +139,10 @@ def class_similarity(class_counts: DataFrame) -> DataFrame:
 
     A term's five counts lie side by side in one row, so a single aggregate yields all ten pairs.
     """
-    by_term = class_counts.groupBy("term").agg(
-        *[
-            total(F.when(F.col("category") == code, F.col("freq").cast("double"))).alias(f"in_{code}")
-            for code in CLASSES
-        ]
-    )
+    by_term = class_counts.groupBy("term").agg(freq_by_class().cast("array<double>").alias("freqs"))
 
     def pair(a: int, b: int) -> Column:
-        left, right = F.col(f"in_{a}"), F.col(f"in_{b}")
+        left, right = F.col("freqs")[a], F.col("freqs")[b]
         lengths = F.sqrt(F.sum(left * left) * F.sum(right * right))
         return F.struct(
             F.lit(a).cast("long").alias("category_a"),

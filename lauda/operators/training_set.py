@@ -37,4 +37,5 @@ def folded_training_pages(pages: DataFrame) -> DataFrame:
     Pages are chosen and dealt by digest and id alone. The text moves once, to be joined to them.
     """
     folds = with_folds(training_pages(pages, keep_text=False))
-    return labelled_pages(pages).join(folds.drop("category"), "id")
+    # Text compresses well enough for Spark to mistake the pages for a side worth broadcasting.
+    return labelled_pages(pages).join(folds.drop("category").hint("merge"), "id")

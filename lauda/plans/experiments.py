@@ -42,7 +42,7 @@ def held_out_naive_bayes(pages: DataFrame, store: Store | None = None) -> DataFr
 
 
 def held_out_classifier(pages: DataFrame, learner: Learner, store: Store) -> DataFrame:
-    """Save a fitted ``model``, with a forest's ``feature_importances``; classify the held-out fold."""
+    """Save a fitted ``model`` and a forest's ``feature_importances``; classify held-out pages."""
     model = classifiers.fit_classifier(_outside(pages, HELD_OUT_FOLD), learner)
     model.save(store, "model")
     if learner.estimator is FOREST.estimator:
@@ -73,7 +73,7 @@ def compare_cleaning_levels(pages: DataFrame, store: Store) -> DataFrame:
 def search_frequency_limits(
     pages: DataFrame, min_dfs: Sequence[int] = (2, 5, 20), max_df_pcts: Sequence[int] = (50, 90)
 ) -> DataFrame:
-    """Held-out scores of naive Bayes for each pair of limits. Among equals the strictest is best."""
+    """Held-out scores of naive Bayes for each pair of limits. Of equals, the strictest is best."""
     trials = [Trial(HELD_OUT_FOLD, low, high) for low in min_dfs for high in max_df_pcts]
     model = NaiveBayes.fit(_outside(pages, HELD_OUT_FOLD), trials)
     scores = evaluation.overall_scores(model.classify_held_out(pages), ["trial"])
@@ -99,7 +99,7 @@ def baseline_predictions(pages: DataFrame, folds: Sequence[int]) -> DataFrame:
         with classifiers.prepare_examples(_outside(pages, fold), tfidf_features) as examples:
             models = {name: examples.fit(learner) for name, learner in LINEAR_LEARNERS.items()}
         scored = {name: model.classify(_inside(pages, fold)) for name, model in models.items()}
-        return stack({name: rows.select(_PREDICTION) for name, rows in scored.items()}, "model_name")
+        return stack(scored, "model_name").select("model_name", *_PREDICTION)
 
     fits = (partial(linear_models, row.fold) for row in scorable)
     first = stack({"naive_bayes": bayes.classify_held_out(pages).select(_PREDICTION)}, "model_name")

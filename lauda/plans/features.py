@@ -60,7 +60,8 @@ def learn_word_vectors(train: DataFrame, store: Store) -> DataFrame:
     """Write ``word_vectors`` learned from the training pages, and those pages' own vectors."""
     pages, tokens = materialize(training.basic_training_text(train)), clean_tokens(F.col(BASIC))
     words = store.write("word_vectors", fit_word_vectors(pages, tokens))
-    store.write("page_vectors", page_vectors(pages, tokens, words.withColumnRenamed("term", "word")))
+    by_word = words.withColumnRenamed("term", "word")
+    store.write("page_vectors", page_vectors(pages, tokens, by_word))
     return words
 
 

@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauda.session import materialize, small_table
+from lauda.session import default_settings, materialize, small_table
 from lauda.sources.csv_folder import read_csv_folder
 from lauda.sources.csv_records import HEADERS, accepted
 from lauda.sources.store import Store
 
 TABLE_OF_KIND = {"train": "train_pages", "test": "test_pages", "submission": "submission_template"}
 
+# Most delivered files hold a few records. Spark's default would give a task only 32 of them.
+_SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def load_csv_folder(folder: str, store: Store) -> DataFrame:
-    """Write a table per kind, the ``quarantine`` and a ``load_report``; return what was accepted."""
-    records = materialize(read_csv_folder(store.spark, folder))
+    """Write a table per kind, the ``quarantine`` and a ``load_report``; return accepted records."""
+    with default_settings(store.spark, _SMALL_FILE_SETTINGS):
+        records = materialize(read_csv_folder(store.spark, folder))
     tables = {
         table: accepted(records)
         .where(F.col("file_kind") == kind)
@@ -32,6 +36,7 @@ def _load_report(records: DataFrame) -> DataFrame:
     widths = [(kind, len(header)) for kind, header in HEADERS.items()]
     kinds = small_table(records.sparkSession, widths, "file_kind string, n_columns int")
     counts = records.groupBy("file_kind").agg(
-        F.count_if(F.col("problem").isNull()).alias("n_rows"), F.count("problem").alias("n_rejected")
+        F.count_if(F.col("problem").isNull()).alias("n_rows"),
+        F.count("problem").alias("n_rejected"),
     )
     return kinds.join(counts, "file_kind", "full").fillna(0)

@@ -106,9 +106,8 @@ def read_exports(store: Store) -> DataFrame:
 
     def read(name: str, split: str, column: str) -> DataFrame:
         keys = _EXPORT_KEYS[split]
-        schema = ", ".join([*(f"{key} bigint" for key in keys), f"{column} string"])
         category = F.col("category") if "category" in keys else F.lit(None).cast("long")
-        rows = read_csv(store, name, schema)
+        rows = read_csv(store, name, {**dict.fromkeys(keys, "bigint"), column: "string"})
         return rows.select("id", category.alias("category"), F.col(column).alias("text"))
 
     return stack({name: read(name, *layout) for name, layout in EXPORTS.items()}, "export_name")

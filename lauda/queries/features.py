@@ -42,9 +42,8 @@ SELECT *, caps_words / greatest(num_words, 1) AS caps_share FROM (
 def lemmatize_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully cleaned valid pages with their inflected words reduced to base forms."""
     corpus = Corpus(spark, data_dir)
-    pages = cleaning.clean_basic(valid_pages(corpus.train_pages()))
-    words = tokens.content_tokens(F.col(BASIC), corpus.stop_words())
-    return lexicon.lemmatize(pages, words, corpus.table("word_forms"))
+    pages = cleaning.with_full_tokens(valid_pages(corpus.train_pages()), corpus.stop_words())
+    return lexicon.lemmatize(pages, F.col("tokens"), corpus.table("word_forms"))
 
 
 LEMMATIZE_PAGES_SQL = f"""
@@ -121,7 +120,8 @@ WITH words AS (
     UNION ALL SELECT 'test', id, unnest(terms) FROM {sql.cleaned("test_pages")}),
 counts AS (SELECT split_name, id, term, count(*) AS term_count FROM words GROUP BY ALL)
 SELECT split_name, id, term, term_count,
-    term_count * idf / sqrt(sum((term_count * idf) ** 2) OVER (PARTITION BY split_name, id)) AS weight
+    term_count * idf / sqrt(sum((term_count * idf) ** 2) OVER (PARTITION BY split_name, id))
+        AS weight
 FROM counts JOIN ({TFIDF_VOCABULARY_SQL}) USING (term)
 """
 
@@ -129,7 +129,8 @@ FROM counts JOIN ({TFIDF_VOCABULARY_SQL}) USING (term)
 def pretrained_page_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training page as the mean of ready-made word vectors, with their coverage."""
     corpus = Corpus(spark, data_dir)
-    return training.pretrained_page_vectors(corpus.table("train_pages"), corpus.table("word_vectors"))
+    pages, word_vectors = corpus.table("train_pages"), corpus.table("word_vectors")
+    return training.pretrained_page_vectors(pages, word_vectors)
 
 
 PRETRAINED_PAGE_VECTORS_SQL = f"""

@@ -17,7 +17,7 @@ from lauda.sources.store import Store
 
 def csv_corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records of the archived CSV files, parsed straight from their table."""
-    pieces = csv_records.whole_file_pieces(Corpus(spark, data_dir).table("corpus_files"))
+    pieces = csv_records.whole_file_pieces(Corpus(spark, data_dir).archived_files())
     return csv_records.accepted(csv_records.parse_records(pieces))
 
 
@@ -28,7 +28,9 @@ def load_corpus_files(
     return load_csv_folder(_unpacked(Corpus(spark, data_dir)), Store(spark, output_dir))
 
 
-def clean_and_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_and_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write both splits at both cleaning levels as CSV, and return what the exports hold."""
     corpus = Corpus(spark, data_dir)
     return preprocessing.clean_and_export(
@@ -45,7 +47,9 @@ UNION ALL SELECT 'test_completo', id, NULL, body_completa FROM test
 """
 
 
-def csv_cleaned_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_cleaned_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the four CSV exports and describe each in one row."""
     return preprocessing.describe_exports(clean_and_export(spark, data_dir, output_dir))
 
@@ -68,5 +72,5 @@ def run_corpus_end_to_end(
 
 def _unpacked(corpus: Corpus) -> str:
     folder = scratch_folder(corpus.spark)
-    unpack_files(corpus.table("corpus_files"), folder)
+    unpack_files(corpus.archived_files(), folder)
     return folder

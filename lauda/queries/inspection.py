@@ -155,7 +155,8 @@ def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both names of every training page's class; an unknown code is named after its number."""
     corpus = Corpus(spark, data_dir)
     names = corpus.table("class_labels")
-    named = labels.with_plain_name(labels.with_class_name(corpus.table("train_pages"), names), names)
+    accented = labels.with_class_name(corpus.table("train_pages"), names)
+    named = labels.with_plain_name(accented, names)
     return named.select("id", "category", "class_name", "plain_name")
 
 

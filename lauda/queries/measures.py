@@ -99,7 +99,8 @@ bins AS (
     FROM words HAVING count(*) > 0)
 SELECT bin_no, lo + bin_no * (hi - lo) / 50 AS bin_low,
     lo + (bin_no + 1) * (hi - lo) / 50 AS bin_high,
-    (SELECT count(*) FROM words WHERE least(floor((x - lo) * 50 / (hi - lo)), 49) = bin_no) AS pages,
+    (SELECT count(*) FROM words WHERE least(floor((x - lo) * 50 / (hi - lo)), 49) = bin_no)
+        AS pages,
     mean_words, median_words
 FROM bins
 """

@@ -26,7 +26,8 @@ trials AS (
 counts AS (
     SELECT id, category, fold, term, count(*) AS n
     FROM (SELECT id, category, fold, unnest(words) AS term FROM folded) GROUP BY ALL),
-sizes AS (SELECT trials.*, count(*) AS fit_pages FROM trials JOIN folded ON fold <> held GROUP BY ALL),
+sizes AS (
+    SELECT trials.*, count(*) AS fit_pages FROM trials JOIN folded ON fold <> held GROUP BY ALL),
 priors AS (
     SELECT trial, held, category AS class, ln(count(*) / fit_pages) AS prior
     FROM sizes JOIN folded ON fold <> held GROUP BY trial, held, category, fit_pages),
@@ -61,7 +62,8 @@ class_scores AS (
     FROM tallies),
 trial_scores AS (
     SELECT trial, sum(support)::BIGINT AS pages, sum(hits)::BIGINT AS correct,
-        avg(f ORDER BY class) AS macro_f1, sum(f * support) / greatest(sum(support), 1) AS weighted_f1,
+        avg(f ORDER BY class) AS macro_f1,
+        sum(f * support) / greatest(sum(support), 1) AS weighted_f1,
         (SELECT count(*) FROM vocabulary WHERE vocabulary.trial = class_scores.trial) AS vocabulary
     FROM class_scores GROUP BY trial)
 """
@@ -82,7 +84,9 @@ def naive_bayes_classifier(
     return experiments.held_out_naive_bayes(_folded(spark, data_dir), Store(spark, output_dir))
 
 
-NAIVE_BAYES_CLASSIFIER_SQL = f"{_HELD_OUT} SELECT id, category, predicted, log_score FROM predictions"
+NAIVE_BAYES_CLASSIFIER_SQL = f"""{_HELD_OUT}
+SELECT id, category, predicted, log_score FROM predictions
+"""
 
 
 def logistic_classifier(
@@ -213,7 +217,9 @@ def compare_baseline_models(
     return experiments.compare_baselines(_folded(spark, data_dir), Store(spark, output_dir))
 
 
-def score_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train on all training pages, classify every test page and write the submission."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
     train, test = corpus.table("train_pages"), corpus.test_pages()

@@ -8,13 +8,16 @@ WORD = r"\p{L}\p{N}_"
 
 # DuckDB has no look-around. Two noncharacters are put at each word edge instead: a match ends on
 # the first and starts on the second.
-_END, _START = "﷐", "﷑"
+_END, _START = chr(0xFDD0), chr(0xFDD1)
 _MARKS = _END + _START
 _SKIP = f"[{_MARKS}]*"
 _DOT = rf"{_SKIP}\.?{_SKIP}"
 
 URL = rf"(?i)(https?://|www\.)[^{SPACE}]+"
-EMAIL = rf"{_START}({_SKIP}[{WORD}.+-])+{_SKIP}@({_SKIP}[{WORD}-])+{_SKIP}\.({_SKIP}[{WORD}.])+{_END}"
+EMAIL = (
+    rf"{_START}({_SKIP}[{WORD}.+-])+{_SKIP}@"
+    rf"({_SKIP}[{WORD}-])+{_SKIP}\.({_SKIP}[{WORD}.])+{_END}"
+)
 PAGE_MARK = rf"(?i){_START}(f{_DOT}l{_DOT}s?|p{_DOT}g){_DOT}[{SPACE}]*{_SKIP}\p{{Nd}}*{_END}"
 
 

@@ -32,7 +32,9 @@ def project_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.project_stages(cleaning.clean_both(pages, corpus.stop_words()))
 
 
-PROJECT_STAGES_SQL = f"SELECT id, category, body, body_basica, body_completa FROM {sql.CLEANED_VALID}"
+PROJECT_STAGES_SQL = f"""
+SELECT id, category, body, body_basica, body_completa FROM {sql.CLEANED_VALID}
+"""
 
 
 def consolidate_stages(

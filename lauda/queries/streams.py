@@ -1,4 +1,4 @@
-"""Tables kept current from the page feed. Run again on the same folder, a job takes up from there."""
+"""Tables kept current from the page feed. Given the same output folder again, a job resumes."""
 
 from __future__ import annotations
 
@@ -94,7 +94,7 @@ def stream_triage(spark: SparkSession, data_dir: str, output_dir: str | None = N
 STREAM_TRIAGE_SQL = f"""
 WITH training AS (SELECT category AS class, terms FROM {sql.cleaned(sql.TRAINING)}),
 arrived AS (SELECT delivery_id, id, terms FROM {sql.cleaned(_DELIVERIES)}),
-priors AS (SELECT class, ln(count(*) / sum(count(*)) OVER ()) AS prior FROM training GROUP BY class),
+priors AS (SELECT class, ln(count(*) / sum(count(*)) OVER ()) AS prior FROM training GROUP BY 1),
 seen AS (
     SELECT class, term, count(*) AS n FROM (SELECT class, unnest(terms) AS term FROM training)
     GROUP BY ALL),

@@ -101,7 +101,8 @@ WITH ranked AS (
         count(*) OVER (PARTITION BY category) AS n
     FROM {sql.TRAINING}),
 sized AS (SELECT *, max(n) OVER () AS largest FROM ranked)
-SELECT id, unnest(generate_series(1, largest // n + (place <= largest % n)::INT)) AS copy_no, category
+SELECT id, unnest(generate_series(1, largest // n + (place <= largest % n)::INT)) AS copy_no,
+    category
 FROM sized
 """
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauda.functions import tokens
 from lauda.operators import cleaning, sketches, terms
-from lauda.operators.cleaning import BASIC
 from lauda.operators.labels import class_sizes, labelled_pages, valid_pages
 from lauda.plans.profiling import raw_term_counts, valid_texts
 from lauda.queries import sql
@@ -38,7 +37,8 @@ SELECT id, category, [run FOR run IN {sql.matches("lower(coalesce(body, ''))", f
     IF regexp_full_match(run, '[a-zàáâãçèéêìíîòóôõùúû]{{3,}}') AND NOT list_contains(general, run)
 ] AS tokens
 FROM (
-    SELECT *, (SELECT coalesce(list(word), []) FROM stop_words WHERE word_list = 'general') AS general
+    SELECT *,
+        (SELECT coalesce(list(word), []) FROM stop_words WHERE word_list = 'general') AS general
     FROM {sql.VALID})
 """
 _RAW_WORDS = f"(SELECT category, unnest(tokens) AS term FROM ({WORD_TOKENS_SQL}))"
@@ -91,7 +91,7 @@ JOIN (SELECT category, count(*) AS class_pages FROM train_pages GROUP BY ALL) US
 def top_clean_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent words after full cleaning."""
     corpus = Corpus(spark, data_dir)
-    return terms.top_terms(terms.count_terms(_basic_texts(corpus), _content(corpus)))
+    return terms.top_terms(terms.count_terms(_clean_texts(corpus), F.col("tokens")))
 
 
 TOP_CLEAN_WORDS_SQL = f"""
@@ -103,7 +103,7 @@ SELECT term_rank, term, freq FROM {sql.top("counts", 20)}
 def top_clean_words_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each class after full cleaning."""
     corpus = Corpus(spark, data_dir)
-    counts = terms.count_terms(_basic_texts(corpus), _content(corpus), ["category"])
+    counts = terms.count_terms(_clean_texts(corpus), F.col("tokens"), ["category"])
     return terms.top_clean_words_by_class(counts, corpus.table("class_labels"))
 
 
@@ -116,14 +116,14 @@ FROM {sql.top(_CLEAN_COUNTS, 10, "category")} JOIN class_labels USING (category)
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant cleaned words of each class, without a count for every misread word."""
     corpus = Corpus(spark, data_dir)
-    pages = cleaning.clean_basic(valid_pages(corpus.train_pages()))
-    return sketches.approx_frequent_words(pages, _content(corpus))
+    pages = cleaning.with_full_tokens(valid_pages(corpus.train_pages()), corpus.stop_words())
+    return sketches.approx_frequent_words(pages, F.col("tokens"))
 
 
 def ngrams_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set phrases of each class: its ten most frequent word pairs and triples."""
     corpus = Corpus(spark, data_dir)
-    return terms.top_ngrams_by_class(_basic_texts(corpus), _content(corpus))
+    return terms.top_ngrams_by_class(_clean_texts(corpus), F.col("tokens"))
 
 
 NGRAMS_BY_CLASS_SQL = f"""
@@ -142,7 +142,7 @@ FROM {sql.top("counts", 10, "category, n")}
 def tfidf_terms_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jargon of each class: its ten terms of highest mean TF-IDF."""
     corpus = Corpus(spark, data_dir)
-    statistics = terms.term_statistics(_basic_texts(corpus), _content(corpus), ["category"])
+    statistics = terms.term_statistics(_clean_texts(corpus), F.col("tokens"), ["category"])
     return terms.top_tfidf_by_class(statistics, class_sizes(corpus.table("train_pages")))
 
 
@@ -150,7 +150,8 @@ TFIDF_TERMS_BY_CLASS_SQL = f"""
 WITH words AS {_CLEAN_WORDS},
 counts AS (SELECT category, term, count(*) AS freq FROM words GROUP BY ALL),
 spread AS (SELECT term, count(DISTINCT id) AS doc_freq FROM words GROUP BY term),
-sizes AS (SELECT category, count(*) AS n, sum(count(*)) OVER () AS total FROM {sql.VALID} GROUP BY 1),
+sizes AS (
+    SELECT category, count(*) AS n, sum(count(*)) OVER () AS total FROM {sql.VALID} GROUP BY 1),
 scored AS (
     SELECT *, freq * ln((total + 1) / (doc_freq + 1)) / n AS mean_tfidf
     FROM counts JOIN spread USING (term) JOIN sizes USING (category))
@@ -164,8 +165,9 @@ FROM scored QUALIFY term_rank <= 10
 def legal_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, how often and on how many pages each law and article is cited."""
     corpus = Corpus(spark, data_dir)
-    cited = tokens.citations(F.col(BASIC), corpus.stop_words())
-    statistics = terms.term_statistics(_basic_texts(corpus), cited, ["category"])
+    texts = cleaning.apply_steps(valid_texts(corpus.table("train_pages")), cleaning.BLANKING_STEPS)
+    cited = tokens.citations(F.col("text"), corpus.stop_words())
+    statistics = terms.term_statistics(texts, cited, ["category"])
     return statistics.withColumnsRenamed({"term": "citation", "doc_freq": "pages"})
 
 
@@ -178,8 +180,9 @@ FROM {_CLEAN_WORDS} WHERE regexp_full_match(term, '(lei|artigo)_[0-9]+') GROUP B
 def class_term_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much vocabulary each pair of classes shares, which foretells their confusion."""
     corpus = Corpus(spark, data_dir)
-    texts = cleaning.clean_basic(valid_texts(labelled_pages(corpus.table("train_pages"))))
-    return terms.class_similarity(terms.count_terms(texts, _content(corpus), ["category"]))
+    texts = valid_texts(labelled_pages(corpus.table("train_pages")))
+    cleaned = cleaning.with_full_tokens(texts, corpus.stop_words())
+    return terms.class_similarity(terms.count_terms(cleaned, F.col("tokens"), ["category"]))
 
 
 CLASS_TERM_SIMILARITY_SQL = f"""
@@ -197,9 +200,5 @@ FROM pairs LEFT JOIN dots USING (category_a, category_b)
 """
 
 
-def _basic_texts(corpus: Corpus) -> DataFrame:
-    return cleaning.clean_basic(valid_texts(corpus.table("train_pages")))
-
-
-def _content(corpus: Corpus) -> Column:
-    return tokens.content_tokens(F.col(BASIC), corpus.stop_words())
+def _clean_texts(corpus: Corpus) -> DataFrame:
+    return cleaning.with_full_tokens(valid_texts(corpus.table("train_pages")), corpus.stop_words())

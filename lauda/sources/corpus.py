@@ -1,14 +1,18 @@
-"""A corpus: a folder of Parquet tables, each a file or a folder named ``<table>.parquet``."""
+"""A corpus: a folder of Parquet tables.
 
-from __future__ import annotations
+A table is a file or a folder named ``<table>.parquet``, or one that loading CSV files published
+there. Class names and stop words fall back on the built-in ones.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauda.sources.filesystem import FileSystem
-from lauda.sources.schemas import TABLES, require_columns
+from lauda.session import small_table
+from lauda.sources.dictionaries import built_in_rows
+from lauda.sources.schemas import TABLES, ddl, require_columns
+from lauda.sources.store import Store
 
 MAX_STOP_WORDS = 50_000
 
@@ -16,18 +20,29 @@ MAX_STOP_WORDS = 50_000
 _SMALL_TABLE_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
-@dataclass(frozen=True)
 class Corpus:
     """Reads the tables of one folder and checks their columns and types."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._store = Store(spark, str(folder))
+
+    def find(self, table: str) -> str | None:
+        """Where the table lies, or None if the folder does not hold it."""
+        plain = f"{self._store.root}/{table}.parquet"
+        return plain if self._store.files.exists(plain) else self._store.find(table)
 
     def path(self, table: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
+        """Where the table lies, which must exist."""
+        path = self.find(table)
+        if path is None:
+            raise FileNotFoundError(f"{self._store.root} holds no table {table!r}.")
+        return path
 
     def table(self, name: str) -> DataFrame:
         """A plain scan of the table's declared columns."""
+        if self.find(name) is None and (defaults := built_in_rows(name)):
+            return small_table(self.spark, defaults, ddl(TABLES[name]))
         rows = self.spark.read.parquet(self.path(name))
         require_columns(rows, TABLES[name], name)
         return rows.select(*TABLES[name])
@@ -44,20 +59,23 @@ class Corpus:
         """The unlabelled pages, laid out for per-page text work."""
         return self._on_all_cores("test_pages")
 
+    def archived_files(self) -> DataFrame:
+        """The table of whole CSV files, laid out for parsing."""
+        return self._on_all_cores("corpus_files")
+
     def stop_words(self, word_list: str | None = None) -> frozenset[str]:
         """The words of one list, or of all lists. They become a set inside the plan."""
         rows = self.table("stop_words")
         if word_list is not None:
             rows = rows.where(F.col("word_list") == word_list)
-        words = rows.select("word").distinct().take(MAX_STOP_WORDS + 1)
+        words = rows.select("word").take(MAX_STOP_WORDS + 1)
         if len(words) > MAX_STOP_WORDS:
-            raise ValueError(f"stop_words holds more than {MAX_STOP_WORDS} distinct words.")
+            raise ValueError(f"stop_words holds more than {MAX_STOP_WORDS} rows.")
         return frozenset(row.word for row in words)
 
     def _on_all_cores(self, name: str) -> DataFrame:
         """Text work is bound by CPU, so a small table is dealt out; a large one is left alone."""
-        pages, path = self.table(name), self.path(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if FileSystem(self.spark, path).size(path) < cores * _SMALL_TABLE_BYTES_PER_CORE:
-            return pages.repartition(cores, "id")
-        return pages
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        if self._store.files.size(self.path(name)) < cores * _SMALL_TABLE_BYTES_PER_CORE:
+            return rows.repartition(cores, rows.columns[0])
+        return rows

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
+from lauda.sources.schemas import Columns, ddl
 from lauda.sources.store import Store
 
 _DIALECT = {
@@ -20,13 +20,14 @@ def write_csv(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """Replace an export, one part per task, and return what reading it back gives."""
     with store.new_version(name) as path:
         rows.toDF(*map(str.capitalize, rows.columns)).write.csv(path, **_DIALECT)
-    return read_csv(store, name, rows.schema)
+    return read_csv(store, name, dict(rows.dtypes))
 
 
-def read_csv(store: Store, name: str, schema: StructType | str) -> DataFrame:
+def read_csv(store: Store, name: str, columns: Columns) -> DataFrame:
     """Read an export, failing on a wrong header or a malformed record. Empty text reads as ''.
 
     Cleaned text has no line breaks, so large parts can be split between tasks.
     """
+    schema = ddl({column.capitalize(): data_type for column, data_type in columns.items()})
     reader = store.spark.read.schema(schema).options(enforceSchema=False, mode="FAILFAST")
-    return reader.csv(store.location(name), **_DIALECT).fillna("")
+    return reader.csv(store.location(name), **_DIALECT).toDF(*columns).fillna("")

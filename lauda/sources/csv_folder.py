@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from lauda.functions.numbers import quotient
 from lauda.session import default_settings, materialize, small_table
 from lauda.sources import csv_records
-from lauda.sources.filesystem import FileSystem
+from lauda.sources.filesystem import FileSystem, count_input_files
 
 # Files up to this size are read whole. Larger ones are read by many tasks, in chunks of lines.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 CHUNK_LINES = 1_000
 
+_SCHEME = r"\A[^/]*/+"
 _KIND = rf"\A(?:file_kind=|sample_)?({'|'.join(csv_records.HEADERS)})(?:/|\.csv\z)"
 _FILE_ID = r"(?:\A|/)(?:file_id=(?=[^/]+/)|(?=[^/]+\z))(-?\d+)(?:/|\.csv\z)"
 
@@ -37,9 +38,11 @@ def read_csv_folder(
     name = _file_name(spark, folder, F.col("_metadata.file_path")).alias("file_name")
 
     whole = files.where(is_small).select(name, F.col("content").cast("string").alias("csv_text"))
-    empty = _empty_files(spark, folder, files).withColumn("csv_text", F.lit(""))
-    pieces = csv_records.whole_file_pieces(whole.unionByName(empty))
-    if not files.where(~is_small).isEmpty():
+    [(filled, large)] = files.agg(F.count("*"), F.count_if(~is_small)).collect()
+    if filled < count_input_files(files):
+        whole = whole.unionByName(_empty_files(spark, folder, files), allowMissingColumns=True)
+    pieces = csv_records.whole_file_pieces(whole)
+    if large:
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~is_small)
         pieces = pieces.unionByName(_pieces_of_large_files(_chunks(lines, name, chunk_lines)))
 
@@ -55,22 +58,22 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per non-empty file under the folder. Content is read only where it is selected."""
     # Left alone, Spark starts a listing task for every single subfolder.
     tasks = str(4 * spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    with default_settings(spark, settings):
         return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Restore an archive table of ``file_id``, ``file_kind`` and ``csv_text`` into a new folder."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
     # The writer ends each file with a line break. CRLF leaves even a final bare CR as it was.
-    spread = files.repartition(cores, "file_id")
-    spread.write.partitionBy("file_kind", "file_id").text(folder, lineSep="\r\n")
+    files.write.partitionBy("file_kind", "file_id").text(folder, lineSep="\r\n")
 
 
 def _file_name(spark: SparkSession, folder: str, uri: Column) -> Column:
     """A file's path below the folder."""
-    root = re.sub(r"\A[^/]*/+", "", FileSystem(spark, folder).absolute(folder))
-    path = F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^/]*/+", ""), F.lit("+"), F.lit("%2B")))
+    root = re.sub(_SCHEME, "", FileSystem(spark, folder).absolute(folder))
+    encoded = F.regexp_replace(uri, _SCHEME, "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauda.functions.numbers import value_for
-from lauda.functions.text import undouble_quotes
+from lauda.functions.text import undouble_quotes, without_ends
 
 # The header that each kind of file must have.
 HEADERS = {
@@ -30,7 +30,7 @@ _SOUND_FIELD = rf'\G("{_INSIDE_QUOTES}"|[^",]*+),'
 RECORD = rf"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 ENDED_RECORD = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\r?\n"
 
-_HEADER = r"\A﻿?+(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
+_HEADER = r"\A\x{feff}?+(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 _INTEGER = r"\A-?[0-9]+\z"
 
 
@@ -122,8 +122,11 @@ def _values(fields: Column) -> Column:
     """The fields without their quotes. An empty one is null; ``NA`` and ``null`` are text."""
 
     def value(field: Column) -> Column:
-        unquoted = undouble_quotes(F.substring(field, 2, F.length(field) - 2))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+        return (
+            F.when(field.isin("", '""'), None)
+            .when(field.startswith('"'), undouble_quotes(without_ends(field, 1)))
+            .otherwise(field)
+        )
 
     return F.transform(fields, value)
 

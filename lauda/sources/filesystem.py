@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileSystem:
@@ -34,3 +34,8 @@ class FileSystem:
     def touch(self, path: str) -> None:
         """Create an empty file, and the folders above it."""
         self._hadoop.createNewFile(self._path(path))
+
+
+def count_input_files(scan: DataFrame) -> int:
+    """How many files Spark listed for a scan, without copying their names to Python."""
+    return len(scan._jdf.inputFiles())

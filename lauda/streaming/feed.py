@@ -10,10 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lauda.session import default_settings
 from lauda.sources.corpus import Corpus
+from lauda.sources.filesystem import count_input_files
 from lauda.sources.schemas import TABLES, ddl
 from lauda.sources.store import Store
 from lauda.streaming.tables import BatchTable
 
+FEED_SCHEMA = ddl(TABLES["page_feed"])
 REPLAY_BATCHES = 3
 
 # State grows with the feed, so it is kept on disk and not on the executors' heaps.
@@ -31,7 +33,7 @@ def read_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> D
     No delivery is too late and a repeat may come at any time, so there is no watermark. The
     price is one 8-byte key of state per delivery.
     """
-    reader = spark.readStream.schema(ddl(TABLES["page_feed"]))
+    reader = spark.readStream.schema(FEED_SCHEMA)
     arrivals = reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
     return arrivals.dropDuplicates(["delivery_id"])
 
@@ -42,8 +44,9 @@ def replay_feed(corpus: Corpus, store: Store, batches: int = REPLAY_BATCHES) ->
     A table of enough files is streamed where it lies. One of fewer is first divided into new
     files in the store's ``inbox``.
     """
-    feed, folder = corpus.table("page_feed"), corpus.path("page_feed")
-    files = len(feed.inputFiles())
+    folder = corpus.path("page_feed")
+    feed = corpus.spark.read.schema(FEED_SCHEMA).parquet(folder)
+    files = count_input_files(feed)
     if files < batches:
         files, folder = batches, f"{store.root}/inbox"
         feed.repartition(files).write.parquet(folder, mode="append")
@@ -77,5 +80,6 @@ def maintain(
         else:
             table.write_batch(prepare(batch), batch_id)
 
-    catch_up(changes.writeStream.outputMode("update").foreachBatch(write), table.spark, table.folder)
+    writer = changes.writeStream.outputMode("update").foreachBatch(write)
+    catch_up(writer, table.spark, table.folder)
     return table.read()

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from lauda.functions.measures import word_count
 from lauda.functions.text import digest
-from lauda.functions.tokens import content_tokens
 from lauda.models.naive_bayes import NaiveBayes
 from lauda.operators import cleaning, labels, terms
 from lauda.operators.cleaning import BASIC, FULL, RAW
+from lauda.operators.joins import lookup
 from lauda.operators.lengths import MIN_WORDS
 from lauda.operators.ranking import top_rows
 from lauda.session import materialize
@@ -75,8 +75,8 @@ def daily_profile(deliveries: DataFrame, store: Store) -> DataFrame:
 
 def word_counts(deliveries: DataFrame, stop_words: Collection[str], store: Store) -> DataFrame:
     """Keep ``word_counts``: the occurrences of every fully cleaned token in each class."""
-    cleaned = cleaning.clean_basic(labels.valid_pages(deliveries))
-    counts = terms.count_terms(cleaned, content_tokens(F.col(BASIC), stop_words), ["category"])
+    cleaned = cleaning.with_full_tokens(labels.valid_pages(deliveries), stop_words)
+    counts = terms.count_terms(cleaned, F.col("tokens"), ["category"])
     return _keep_current(store, "word_counts", counts, ["category", "term"])
 
 
@@ -90,7 +90,8 @@ def triage(
         cleaned = cleaning.clean_full(batch, stop_words).select("delivery_id", "id", FULL)
         return model.classify(materialize(cleaned), ["delivery_id", "id"]).drop("trial")
 
-    return maintain(BatchTable(store, "triage", schema, ["predicted"]), deliveries, classify)
+    triaged = maintain(BatchTable(store, "triage", schema, ["predicted"]), deliveries, classify)
+    return triaged.select("delivery_id", "id", "predicted", "log_score", "known_tokens")
 
 
 def upsert_stages(
@@ -117,7 +118,8 @@ def upsert_stages(
         # Nulls sort first, so any delivery beats a starting row and a known time beats none.
         version = F.struct("extracted_at", "delivery_id")
         latest = materialize(top_rows(batch, 1, [version.desc()], "rank", ["id"]))
-        stored = table.read().select("id", version.alias("stored"))
+        affected = lookup(table.read_unmerged(), latest.select("id"), ["id"], "inner")
+        stored = affected.groupBy("id").agg(F.max(version).alias("stored"))
         winners = latest.join(stored, "id", "left").where(
             F.col("stored").isNull() | (version > F.col("stored"))
         )

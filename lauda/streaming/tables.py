@@ -10,12 +10,12 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauda.operators.joins import lookup
 from lauda.operators.ranking import top_rows
 from lauda.session import small_table
 from lauda.sources.store import COMMITTED, Store
@@ -23,7 +23,7 @@ from lauda.sources.store import COMMITTED, Store
 # The number under which a table's starting rows are stored, ahead of the stream's batch 0.
 INITIAL_BATCH = -1
 
-_PART = re.compile(r"batches_(-?\d+)_(-?\d+)_[0-9a-f]+")
+_PART = re.compile(r"batches=(-?\d+)_(-?\d+)_[0-9a-f]+")
 
 
 class Part(NamedTuple):
@@ -42,7 +42,9 @@ class BatchTable:
         self.partition_by = list(partition_by)
 
     def has_batch(self, batch_id: int) -> bool:
-        return any(part.first <= batch_id <= part.last for part in self.parts())
+        """Whether the batch's rows are in the table."""
+        covering = (part for part in self._attempts() if part.first <= batch_id <= part.last)
+        return any(map(self._is_complete, covering))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows. The caller checks :meth:`has_batch` first."""
@@ -50,30 +52,35 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._union([self._scan(part) for part in self.parts()])
+        return self._scan(self.parts()).drop("batches")
 
     def parts(self) -> list[Part]:
         """The complete parts, oldest first, without those that a wider part has absorbed."""
-        names = filter(None, map(_PART.fullmatch, self.files.names(self.folder)))
-        found = [Part(int(name[1]), int(name[2]), f"{self.folder}/{name[0]}") for name in names]
         live: list[Part] = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last)):
-            is_next = not live or part.first > live[-1].last
-            if is_next and self.files.exists(f"{part.path}/{COMMITTED}"):
+        for part in sorted(self._attempts(), key=lambda part: (part.first, -part.last)):
+            if (not live or part.first > live[-1].last) and self._is_complete(part):
                 live.append(part)
         return live
 
+    def _attempts(self) -> list[Part]:
+        names = filter(None, map(_PART.fullmatch, self.files.names(self.folder)))
+        return [Part(int(name[1]), int(name[2]), f"{self.folder}/{name[0]}") for name in names]
+
+    def _is_complete(self, part: Part) -> bool:
+        return self.files.exists(f"{part.path}/{COMMITTED}")
+
     def _write_part(self, rows: DataFrame, first: int, last: int) -> None:
-        path = f"{self.folder}/batches_{first}_{last}_{uuid.uuid4().hex[:12]}"
+        path = f"{self.folder}/batches={first}_{last}_{uuid.uuid4().hex[:12]}"
         rows.write.parquet(path, partitionBy=self.partition_by)
         self.files.touch(f"{path}/{COMMITTED}")
 
-    def _scan(self, part: Part) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(part.path)
-
-    def _union(self, scans: Sequence[DataFrame]) -> DataFrame:
-        empty = small_table(self.spark, [], self.schema)
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans, empty)
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        """One scan of all the parts, in which ``batches`` holds the name of each row's part."""
+        schema = f"{self.schema}, batches string"
+        if not parts:
+            return small_table(self.spark, [], schema)
+        paths = (part.path for part in parts)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
 
 class KeyedTable(BatchTable):
@@ -100,15 +107,19 @@ class KeyedTable(BatchTable):
     def read(self) -> DataFrame:
         return self._merge(self.parts())
 
+    def read_unmerged(self) -> DataFrame:
+        """The current rows together with some that they replaced, which needs no join."""
+        return super().read()
+
     def _merge(self, parts: Sequence[Part]) -> DataFrame:
+        oldest = self._scan(parts[:1]).drop("batches")
         if len(parts) < 2:
-            return self._union([self._scan(part) for part in parts])
-        oldest, *later = parts
-        versions = [self._scan(part).withColumn("batch_id", F.lit(part.last)) for part in later]
-        changes = self._union(versions)
-        newest = top_rows(changes, 1, [F.desc("batch_id")], "age", self.keys)
-        unchanged = self._scan(oldest).join(changes.select(self.keys), self.keys, "left_anti")
-        return self._union([unchanged, newest.drop("batch_id", "age")])
+            return oldest
+        changes = self._scan(parts[1:])
+        first_batch = F.substring_index("batches", "_", 1).cast("long")
+        newest = top_rows(changes, 1, [first_batch.desc()], "age", self.keys)
+        unchanged = lookup(oldest, changes.select(self.keys), self.keys, "left_anti")
+        return newest.select(oldest.columns).unionByName(unchanged)
 
     def _compact(self, parts: Sequence[Part]) -> None:
         """Merge the newest parts, going back as long as the next is at most twice their size."""

@@ -1,4 +1,4 @@
-"""A small corpus of awkward rows. All texts, addresses and damage in it are made up for the tests."""
+"""A small corpus of awkward rows. Its texts, addresses and damage are made up for the tests."""
 
 from __future__ import annotations
 

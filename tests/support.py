@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from lauda.sources.dictionaries import CLASS_LABELS
 from lauda.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -31,14 +32,6 @@ DUCKDB_TYPES = {
     "VARCHAR[]": "array<string>",
     "DOUBLE[]": "array<double>",
 }
-CLASS_LABELS = [
-    (-1, "Desconhecido", None),
-    (0, "Acórdão", "Acordao"),
-    (1, "ARE", "ARE"),
-    (2, "Despacho", "Despacho"),
-    (3, "RE", "RE"),
-    (4, "Sentença", "Sentenca"),
-]
 GENERAL_WORDS = frozenset({"a", "o", "da", "de", "não", "se"})
 STOP_WORDS = GENERAL_WORDS | {"stf", "fl", "fls", "pg"}
 
@@ -52,7 +45,8 @@ def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     """Write rows as one Parquet file with the columns of a corpus table."""
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -94,7 +88,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Compare column names, column types and rows with what DuckDB computes."""
     answer = run_sql(statement, data_dir)
-    assert result.dtypes == [(name, DUCKDB_TYPES[str(kind)]) for name, kind, *_ in answer.description]
+    columns = [(name, DUCKDB_TYPES[str(kind)]) for name, kind, *_ in answer.description]
+    assert result.dtypes == columns
     assert_same_rows(result, answer.fetchall())
 
 

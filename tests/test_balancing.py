@@ -32,13 +32,15 @@ def test_draws_depend_on_the_seed_and_not_on_the_row_order(table):
 
 
 def test_synthetic_points_lie_between_near_neighbours(spark, medium_corpus):
-    pages = features.pretrained_page_vectors(spark, medium_corpus).where("known_tokens > 0").collect()
+    vectors = features.pretrained_page_vectors(spark, medium_corpus)
+    pages = vectors.where("known_tokens > 0").collect()
     samples = training.synthetic_oversample(spark, medium_corpus).collect()
     sizes = Counter(page.category for page in pages)
     for code, size in sizes.items():
         points = {page.id: np.array(page.embedding) for page in pages if page.category == code}
         own = [row for row in samples if row.category == code]
-        assert sorted(row.sample_no for row in own) == list(range(1, max(sizes.values()) - size + 1))
+        missing = max(sizes.values()) - size
+        assert sorted(row.sample_no for row in own) == list(range(1, missing + 1))
         turns = Counter(row.source_id for row in own)
         assert np.ptp([turns[page_id] for page_id in points]) <= 1
         for row in own:

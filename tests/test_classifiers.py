@@ -51,7 +51,7 @@ def test_held_out_pages_are_classified_well(spark, medium_corpus, folded, store,
 
 def test_a_forest_reports_the_importance_of_each_feature(spark, odd_corpus, store):
     models.forest_classifier(spark, odd_corpus, store.root)
-    importances = {row.feature: row.importance for row in store.read("feature_importances").collect()}
+    importances = dict(store.read("feature_importances").drop("kind").collect())
     assert "num_words" in importances
     assert sum(importances.values()) == pytest.approx(1)
     assert importances["fazenda"] > importances["federal"]
@@ -80,7 +80,8 @@ def test_baseline_comparison_agrees_with_its_predictions(spark, medium_corpus, f
     predictions = store.read("predictions").collect()
     assert len(rows) == 15 and len(predictions) == 3 * folded.count()
     for row in rows:
-        pairs = [(p.category, p.predicted) for p in predictions if (p.model_name, p.fold) == row[:2]]
+        own = [page for page in predictions if (page.model_name, page.fold) == row[:2]]
+        pairs = [(page.category, page.predicted) for page in own]
         assert (row.pages, row.correct) == (len(pairs), sum(a == b for a, b in pairs))
         assert row.macro_f1 == pytest.approx(macro_f1(pairs))
 
@@ -89,7 +90,8 @@ def test_baseline_comparison_agrees_with_its_predictions(spark, medium_corpus, f
     assert min(means.values()) >= 0.5
     assert {row.model_name for row in rows if row.best} == {max(means, key=means.get)}
     assert store.read("chosen_model").first().model_name == max(means, key=means.get)
-    sizes = {name: store.read(name).count() for name in ("significance", "f1_report", "confusion_matrix")}
+    reports = ("significance", "f1_report", "confusion_matrix")
+    sizes = {name: store.read(name).count() for name in reports}
     assert sizes == {"significance": 3, "f1_report": 21, "confusion_matrix": 75}
     assert_same_rows(
         models.stratified_cv(spark, medium_corpus).select("fold", "macro_f1"),
@@ -150,4 +152,5 @@ def test_paired_t_test(table, gaps, t, significant):
     scores += [("b", fold, 0.5) for fold in range(len(gaps))]
     fold_scores = table(scores, "model string, fold int, macro_f1 double")
     result = evaluation.paired_t_tests(fold_scores, "model", ["a", "b"])
-    assert_same_rows(result.select("folds", "t_statistic", "significant"), [(len(gaps), t, significant)])
+    outcome = result.select("folds", "t_statistic", "significant")
+    assert_same_rows(outcome, [(len(gaps), t, significant)])

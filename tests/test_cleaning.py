@@ -39,7 +39,8 @@ LEVELS = [
 
 FRAGMENTS = [
     *"fF.lLsSpPgG1٣ \n\xa0\x1c\x85@+-_/aãÃ³²ſ",
-    *("fls", "f.l", "pg", "www.", "http://", "a@b.c", "de", "lei_1", BOLD_A, "́", "​"),
+    *("fls", "f.l", "pg", "www.", "http://", "a@b.c", "de", "lei_1"),
+    *(BOLD_A, "\N{COMBINING ACUTE ACCENT}", "\N{ZERO WIDTH SPACE}"),
 ]
 awkward_texts = st.lists(
     st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=60, max_size=60
@@ -53,7 +54,8 @@ def apply(table):
     """Evaluates a function of a text column on a list of texts."""
 
     def run(function, texts):
-        return [row[0] for row in table(zip(texts), "t string").select(function(F.col("t"))).collect()]
+        results = table(zip(texts), "t string").select(function(F.col("t")))
+        return [row[0] for row in results.collect()]
 
     return run
 
@@ -111,7 +113,8 @@ def test_one_scan_gives_the_tokens_of_the_single_steps(apply, texts):
         kept = tokens.without_short_tokens(tokens.without_numbers(split))
         return tokens.without_stop_words(kept, STOP_WORDS)
 
-    assert apply(lambda page: tokens.content_tokens(page, STOP_WORDS), texts) == apply(stepwise, texts)
+    in_one_scan = apply(lambda page: tokens.content_tokens(page, STOP_WORDS), texts)
+    assert in_one_scan == apply(stepwise, texts)
 
 
 def test_every_kind_of_white_space_is_known(apply):
@@ -188,11 +191,14 @@ def test_copies_of_a_page_do_not_make_its_lines_boilerplate(table):
 
 
 def test_preprocess_names_its_column_after_the_level(table):
-    cleaned = cleaning.preprocess(table([("O Voto",)], "ementa string"), {"o"}, "Completa", "ementa")
+    pages = table([("O Voto",)], "ementa string")
+    cleaned = cleaning.preprocess(pages, {"o"}, "Completa", "ementa")
     assert cleaned.first().asDict() == {"ementa": "O Voto", "body_completa": "voto"}
 
 
-@pytest.mark.parametrize(("level", "column"), [("media", "body"), ("basica", "x"), ("basica", "id")])
+@pytest.mark.parametrize(
+    ("level", "column"), [("media", "body"), ("basica", "missing"), ("basica", "id")]
+)
 def test_preprocess_refuses_bad_arguments(table, level, column):
     with pytest.raises(ValueError):
         cleaning.preprocess(table([]), STOP_WORDS, level, column)

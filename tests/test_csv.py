@@ -78,7 +78,8 @@ def test_a_huge_field_does_not_overflow_the_stack(parse):
 def strictly_read(file):
     """The sound records of an archived file, according to Python's CSV reader."""
     text = (file["csv_text"] or "").removeprefix("\N{BOM}")
-    reader, header = csv.reader(io.StringIO(text, newline=""), strict=True), HEADERS[file["file_kind"]]
+    reader = csv.reader(io.StringIO(text, newline=""), strict=True)
+    header = HEADERS[file["file_kind"]]
 
     def is_integer(value):
         digits = value.removeprefix("-")
@@ -141,7 +142,8 @@ def test_a_file_read_in_chunks_gives_the_records_of_the_whole(
     rng = random.Random(chunk_lines)
 
     def record(number):
-        inner = "".join(rng.choices(["réu", "\n", "\r\n", '""', ",", "\n1,x,2\n", "𝐀"], k=number % 9))
+        fragments = ["réu", "\n", "\r\n", '""', ",", "\n1,x,2\n", "𝐀"]
+        inner = "".join(rng.choices(fragments, k=number % 9))
         shapes = [f'{number},"{inner}",3', f'{number},st"ray,3', f'{number},"{inner}"x,3', ""]
         return rng.choices(shapes, [8, 1, 1, 1])[0] + rng.choice(["\n", "\r\n"])
 
@@ -163,6 +165,7 @@ def test_a_quote_that_never_closes_is_not_gathered_in_one_row(spark, tmp_path):
 
 
 def test_exports_keep_every_character(table, store):
-    texts = ["", "null", "NA", ' a, "b" ', "\\", '\\"', '"', '""', "#x", "a\0b", "\N{BOM}é𝐀", "\x01"]
+    texts = ["", "null", "NA", ' a, "b" ', "\\", '\\"', '"', '""', "#x", "\0\x01", "\N{BOM}é𝐀"]
     rows = [(number, None, text) for number, text in enumerate(texts)]
-    assert_same_rows(write_csv(store, "x", table(rows, "id long, category long, body string")), rows)
+    pages = table(rows, "id long, category long, body string")
+    assert_same_rows(write_csv(store, "pages", pages), rows)

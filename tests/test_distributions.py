@@ -5,7 +5,8 @@ import pytest
 
 from lauda.operators import distributions, duplicates, labels, lengths, stages
 from lauda.operators.cleaning import clean_both
-from tests.support import CLASS_LABELS, STOP_WORDS, assert_same_rows
+from lauda.sources.dictionaries import CLASS_LABELS
+from tests.support import STOP_WORDS, assert_same_rows
 
 PAGES = [
     (1, '{"recurso de agravo"}', 3),
@@ -41,7 +42,7 @@ def test_percentiles_are_exact_whatever_the_values(counts_of):
     summary = distributions.summarize(counts_of(groups), ["name"], percents)
     assert_same_rows(
         summary.select("name", *percents),
-        [(name, *np.percentile(xs, list(percents.values())).tolist()) for name, xs in groups.items()],
+        [(name, *np.percentile(xs, [*percents.values()]).tolist()) for name, xs in groups.items()],
     )
 
 
@@ -54,7 +55,12 @@ def test_histogram_widens_a_single_value_and_closes_the_last_bin(counts_of):
     bins = distributions.histogram(counts_of({"a": [3, 3], "b": [0, 5, 10]}, "long"), ["name"], 2)
     assert_same_rows(
         bins.select("name", "bin_no", "bin_low", "bin_high", "pages"),
-        [("a", 0, 2.5, 3.0, 0), ("a", 1, 3.0, 3.5, 2), ("b", 0, 0.0, 5.0, 1), ("b", 1, 5.0, 10.0, 2)],
+        [
+            ("a", 0, 2.5, 3.0, 0),
+            ("a", 1, 3.0, 3.5, 2),
+            ("b", 0, 0.0, 5.0, 1),
+            ("b", 1, 5.0, 10.0, 2),
+        ],
     )
 
 
@@ -75,7 +81,8 @@ def test_collapsing_copies_changes_no_report(table):
     pages = table(PAGES)
     collapsed = duplicates.collapse_copies(pages, ["category"])
     for report in (lengths.length_describe, lengths.length_box_stats):
-        assert_same_rows(*(report(lengths.with_length_metrics(rows)) for rows in (pages, collapsed)))
+        expected = report(lengths.with_length_metrics(pages))
+        assert_same_rows(report(lengths.with_length_metrics(collapsed)), expected)
 
 
 def test_absent_classes_are_null_and_ties_go_to_the_lowest_code(table, names):
@@ -106,7 +113,10 @@ def test_the_first_stage_present_is_the_baseline(table):
     )
     assert_same_rows(
         compare(stage_table.drop("body")),
-        [("Limpeza Basica", 5, 2.0, 2.0, 6, 0.0, 0.0), ("Limpeza Completa", 5, 1.6, 2.0, 5, 20.0, 16.7)],
+        [
+            ("Limpeza Basica", 5, 2.0, 2.0, 6, 0.0, 0.0),
+            ("Limpeza Completa", 5, 1.6, 2.0, 5, 20.0, 16.7),
+        ],
     )
 
 

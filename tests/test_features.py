@@ -55,7 +55,8 @@ def test_word_vectors_bring_singular_and_plural_together(
     assert {row.term: row.freq for row in rows} == {t: n for t, n in counts.items() if n >= 5}
     vectors = {row.term: row.embedding for row in rows}
     assert {len(vector) for vector in vectors.values()} == {100}
-    assert closeness_beyond_chance(rows, [(t, f"{t}s") for t in vectors if f"{t}s" in vectors]) > 0.04
+    plurals = [(term, f"{term}s") for term in vectors if f"{term}s" in vectors]
+    assert closeness_beyond_chance(rows, plurals) > 0.04
 
     pages = store.read("page_vectors").collect()
     assert len(pages) == len(training_tokens)
@@ -74,7 +75,9 @@ def test_terms_beyond_the_trainers_capacity_get_the_vector_of_their_pages(table,
     assert len(vectors) == 4 and vectors["só"].any()
 
 
-def test_misread_words_land_beside_their_originals(spark, table, medium_corpus, training_tokens, store):
+def test_misread_words_land_beside_their_originals(
+    spark, table, medium_corpus, training_tokens, store
+):
     rows = features.subword_embeddings(spark, medium_corpus, store.root).collect()
     counts = Counter(token for tokens in training_tokens.values() for token in tokens)
     test_pages = cleaning.preprocess_corpus(spark, medium_corpus).collect()
@@ -90,7 +93,7 @@ def test_misread_words_land_beside_their_originals(spark, table, medium_corpus,
         for gap in with_one_gap(term) if counts[term] >= 5 else ():
             originals[gap].append(term)
     unseen = [term for term in test_terms if not counts[term]]
-    pairs = [(term, other) for term in unseen for gap in with_one_gap(term) for other in originals[gap]]
+    pairs = [(t, known) for t in unseen for gap in with_one_gap(t) for known in originals[gap]]
     assert closeness_beyond_chance(rows, pairs) > 0.4
 
     again = subwords.embed_terms(table([rows[0][:1]], "term string"), store.read("piece_vectors"))
@@ -130,7 +133,7 @@ def test_few_distinct_points_get_a_cluster_each(table, distinct):
 
 def test_names_announced_on_some_pages_are_found_on_all(table, store):
     train = [
-        (1, garble("TRIBUNAL REGIONAL DE ZORÃ\nFalou o Dr. Bruno da Zumba, da Comarca de Zorã."), 0),
+        (1, garble("TRIBUNAL REGIONAL DE ZORÃ\nDiz o Dr. Bruno da Zumba, da Comarca de Zorã."), 0),
         (2, "Comarca de Recurso. O recurso e outro recurso, mais recurso sobre recurso.", 0),
         (3, None, 0),
     ]

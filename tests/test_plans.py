@@ -75,8 +75,9 @@ def test_preprocessing_reports_each_run(spark, tmp_path, store):
 
 def test_training_set_accounts_for_every_row(spark, tmp_path, store):
     long = "voto " * 10
-    pages = [(1, long, -1), (2, long, 0), (3, long, 1), (4, "curto", 1), (5, None, 1), (6, long, None)]
-    kept = training.prepare_training_set(spark, write_corpus(tmp_path, train_pages=pages), store.root)
+    pages = [(1, long, -1), (2, long, 0), (3, long, 1), (4, "x", 1), (5, None, 1), (6, long, None)]
+    corpus = write_corpus(tmp_path, train_pages=pages)
+    kept = training.prepare_training_set(spark, corpus, store.root)
     assert_same_rows(kept, [(2, 0, long.strip(), 1.0)])
     report = {"input_rows": 6, "unlabelled": 2, "copies": 1, "too_short": 2, "kept": 1}
     assert store.read("drop_report").first().asDict() == report
@@ -122,3 +123,11 @@ def test_command_line_lists_and_runs_jobs(odd_corpus, store, capsys):
     assert cli.main(["run", "label_counts", "--data", odd_corpus, "--output", store.root]) == 0
     result = store.child("label_counts").read("result")
     assert_matches_sql(result, inspection.LABEL_COUNTS_SQL, odd_corpus)
+
+
+def test_loaded_files_form_a_corpus_with_the_built_in_dictionaries(spark, tmp_path, store):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "train.csv").write_text("Id,Body,Category\n1,O voto é do STF,4\n")
+    assert cli.main(["load", str(tmp_path / "inbox"), "--output", store.root]) == 0
+    top_words = catalog()["top_clean_words_by_class"](spark, store.root)
+    assert_same_rows(top_words, [(4, "Sentenca", 1, "voto", 1)])

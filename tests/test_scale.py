@@ -61,7 +61,7 @@ def test_positions_are_exact_and_a_dominant_class_is_spread(spark, uncoalesced):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, limit_broadcasts, uncoalesced, how):
+def test_a_large_lookup_spreads_hot_and_null_keys(spark, limit_broadcasts, uncoalesced, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     rows = spark.range(30_000, numPartitions=8).withColumn("key", key)
     entries = spark.range(0, 30_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("v"))

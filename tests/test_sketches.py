@@ -31,7 +31,8 @@ def test_vocabulary_estimates(spark, request, corpus):
 @both_corpora
 def test_quantile_estimates(spark, request, corpus):
     data_dir, exact = request.getfixturevalue(corpus), defaultdict(list)
-    lengths, noise = measures.length_metrics(spark, data_dir), measures.noise_metrics(spark, data_dir)
+    lengths = measures.length_metrics(spark, data_dir)
+    noise = measures.noise_metrics(spark, data_dir)
     for page in lengths.join(noise, ["id", "category"]).collect():
         for metric in (*LENGTH_METRICS, *NOISE_METRICS):
             if page[metric] is not None:
@@ -65,6 +66,6 @@ def test_frequent_words(spark, request, corpus):
 
 def test_frequent_words_among_more_terms_than_the_sketch_can_hold(spark):
     common, rare = F.format_string("w%d", F.floor(F.sqrt("id"))), F.format_string("r%d", "id")
-    pages = spark.range(120_000).select(F.lit(0).alias("category"), F.array(common, rare).alias("t"))
+    pages = spark.range(120_000).withColumns({"category": F.lit(0), "t": F.array(common, rare)})
     exact = {0: Counter(term for row in pages.collect() for term in row.t)}
     assert_frequent_words(sketches.approx_frequent_words(pages, F.col("t")).collect(), exact)
