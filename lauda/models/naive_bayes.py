@@ -20,7 +20,13 @@ from lauda.functions.vectors import position_of_max
 from lauda.operators.cleaning import FULL
 from lauda.operators.joins import lookup
 from lauda.operators.labels import CLASSES, labelled_pages
-from lauda.operators.terms import freq_by_class, inverse_document_frequency, term_statistics
+from lauda.operators.ranking import top_rows
+from lauda.operators.terms import (
+    count_terms,
+    freq_by_class,
+    inverse_document_frequency,
+    term_statistics,
+)
 from lauda.operators.tfidf import MAX_DF_PCT, MIN_DF, within_limits
 from lauda.session import materialize, small_table
 from lauda.sources.store import Store
@@ -120,6 +126,29 @@ class NaiveBayes:
         held_out = pages.join(F.broadcast(self.trials.select("trial", "fold")), "fold")
         return self.classify(held_out, ["id", "category", "fold"], column)
 
+    def misleading_terms(self, mistakes: DataFrame, count: int = 5) -> DataFrame:
+        """Per true and predicted type, the terms that did most to cause the first trial's mistakes.
+
+        ``mistakes`` holds cleaned pages with both types. A term's ``pull`` is how much more it
+        added to the wrong type's score than to the right one's, over all those pages.
+        """
+        pair, first = ["category", "predicted"], F.col("trial") == 0
+
+        def contribution(code: str) -> Column:
+            place = F.col(code).cast("int")
+            return F.get("evidence", place) - F.col("idf") * F.get("log_totals", place)
+
+        pull = F.col("freq") * (contribution("predicted") - contribution("category"))
+        pulls = (
+            count_terms(mistakes, clean_tokens(F.col(FULL)), pair)
+            .join(self.terms.where(first), "term")
+            .join(F.broadcast(self.trials), "trial")
+            .withColumn("pull", pull)
+            .where(F.col("pull") > 0)
+        )
+        ranked = top_rows(pulls, count, [F.desc("pull"), "term"], "term_rank", pair)
+        return ranked.select(*pair, "term_rank", "term", "freq", "pull")
+
     def save(self, store: Store, name: str) -> None:
         """Publish the vocabulary and the model as one version."""
         with store.new_version(name) as path:

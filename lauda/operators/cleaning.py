@@ -23,7 +23,8 @@ LEVELS = {"basica": BASIC, "completa": FULL}
 NEGATIONS = frozenset({"não", "nem", "sem"})
 
 REPAIR_STEPS = (text.unwrap, text.repair_encoding)
-SPELLING_STEPS = (*REPAIR_STEPS, text.compose_accents, F.lower)
+READABLE_STEPS = (*REPAIR_STEPS, text.compose_accents)
+SPELLING_STEPS = (*READABLE_STEPS, F.lower)
 BLANKING_STEPS = (*SPELLING_STEPS, text.blank_urls, text.blank_emails, text.blank_page_marks)
 BASIC_STEPS = (*BLANKING_STEPS, text.collapse_whitespace)
 

@@ -3,6 +3,8 @@
 Most pages have lost their capitals, so names cannot be told by their shape there. The pages that
 still have capitals give names away by cues such as ``Dr.`` or ``Comarca de``. Those names form a
 gazetteer, which is then joined to the words of all pages.
+
+Pages must have a column ``text`` that is repaired but still in its own case.
 """
 
 from __future__ import annotations
@@ -12,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauda.functions import text, tokens
-from lauda.operators.cleaning import REPAIR_STEPS, apply_steps
+from lauda.functions import tokens
 from lauda.operators.joins import lookup
 from lauda.operators.ranking import top_rows
 from lauda.session import materialize, small_table
@@ -57,11 +58,6 @@ _MAX_NAME_WORDS = 6
 _CAPITALISED = r"\p{Lu}\p{Ll}{2}"
 
 
-def with_readable_text(pages: DataFrame) -> DataFrame:
-    """Add the ``text`` that the other functions read: repaired and composed, in its own case."""
-    return apply_steps(pages, (*REPAIR_STEPS, text.compose_accents))
-
-
 def gazetteer(pages: DataFrame) -> DataFrame:
     """Each lower-cased ``name`` that a cue announces, with its commonest ``entity_type``."""
 

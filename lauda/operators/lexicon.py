@@ -10,12 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauda.functions.numbers import percentage
 from lauda.operators.joins import fits_broadcast, lookup
 from lauda.operators.ranking import top_rows
 from lauda.operators.terms import occurrences
 from lauda.session import materialize
 
 UNKNOWN_TAG = "X"
+TAGS = ("ADJ", "ADP", "ADV", "AUX", "CONJ", "DET", "NOUN", "PRON", "VERB", UNKNOWN_TAG)
 
 
 def preferred_readings(word_forms: DataFrame) -> DataFrame:
@@ -36,6 +38,17 @@ def lemmatize(pages: DataFrame, tokens: Column, word_forms: DataFrame) -> DataFr
     return apply(pages.select("id", tokens.alias("forms")), inflected)
 
 
+def vocabulary_reduction(class_counts: DataFrame, word_forms: DataFrame) -> DataFrame:
+    """Per class, the distinct ``forms`` and ``lemmas``. Works on term counts, not on pages."""
+    readings = materialize(preferred_readings(word_forms).drop("pos_tag"))
+    terms = lookup(class_counts.withColumnRenamed("term", "form"), readings, ["form"])
+    sizes = terms.groupBy("category").agg(
+        F.count("*").alias("forms"), F.count_distinct(F.coalesce("lemma", "form")).alias("lemmas")
+    )
+    merged = F.col("forms") - F.col("lemmas")
+    return sizes.withColumn("reduction_pct", percentage(merged, F.col("forms"), 1))
+
+
 def part_of_speech_mix(pages: DataFrame, tokens: Column, word_forms: DataFrame) -> DataFrame:
     """Per page and ``pos_tag``, the number of ``words`` and their share of the page."""
     tags = materialize(preferred_readings(word_forms).drop("lemma"))

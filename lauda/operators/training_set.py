@@ -39,3 +39,13 @@ def folded_training_pages(pages: DataFrame) -> DataFrame:
     folds = with_folds(training_pages(pages, keep_text=False))
     # Text compresses well enough for Spark to mistake the pages for a side worth broadcasting.
     return labelled_pages(pages).join(folds.drop("category").hint("merge"), "id")
+
+
+def held_out_part(pages: DataFrame, fold: int = HELD_OUT_FOLD) -> DataFrame:
+    """The pages of the fold that a model is judged on."""
+    return pages.where(F.col("fold") == fold)
+
+
+def fitting_part(pages: DataFrame, fold: int = HELD_OUT_FOLD) -> DataFrame:
+    """The pages of all other folds."""
+    return pages.where(F.col("fold") != fold)

@@ -22,7 +22,7 @@ from lauda.operators import balancing, evaluation
 from lauda.operators.cleaning import BASIC, FULL
 from lauda.operators.labels import balanced_weight
 from lauda.operators.splits import stack
-from lauda.operators.training_set import FOLDS, HELD_OUT_FOLD
+from lauda.operators.training_set import FOLDS, HELD_OUT_FOLD, fitting_part, held_out_part
 from lauda.session import materialize, run_concurrently, small_table
 from lauda.sources.store import Store
 
@@ -35,21 +35,29 @@ _EVERY_FOLD = tuple(Trial(fold) for fold in range(FOLDS))
 
 def held_out_naive_bayes(pages: DataFrame, store: Store | None = None) -> DataFrame:
     """Classify the held-out fold with naive Bayes, saving the ``model`` if a store is given."""
-    model = NaiveBayes.fit(_outside(pages, HELD_OUT_FOLD), [Trial(HELD_OUT_FOLD)])
+    model = NaiveBayes.fit(fitting_part(pages), [Trial(HELD_OUT_FOLD)])
     if store is not None:
         model.save(store, "model")
     return model.classify_held_out(pages).select("id", "category", "predicted", "log_score")
 
 
+def explain_confusions(pages: DataFrame) -> DataFrame:
+    """The terms behind each kind of mistake that naive Bayes makes on the held-out fold."""
+    model = NaiveBayes.fit(fitting_part(pages), [Trial(HELD_OUT_FOLD)])
+    wrong = model.classify_held_out(pages).where(F.col("category") != F.col("predicted"))
+    mistakes = held_out_part(pages).join(wrong.select("id", "predicted"), "id")
+    return model.misleading_terms(mistakes)
+
+
 def held_out_classifier(pages: DataFrame, learner: Learner, store: Store) -> DataFrame:
     """Save a fitted ``model`` and a forest's ``feature_importances``; classify held-out pages."""
-    model = classifiers.fit_classifier(_outside(pages, HELD_OUT_FOLD), learner)
+    model = classifiers.fit_classifier(fitting_part(pages), learner)
     model.save(store, "model")
     if learner.estimator is FOREST.estimator:
         schema = "kind string, feature string, importance double"
         importances = small_table(store.spark, model.feature_importances(), schema)
         store.write("feature_importances", importances.coalesce(1))
-    return model.classify(_inside(pages, HELD_OUT_FOLD)).drop("fold", FULL)
+    return model.classify(held_out_part(pages)).drop("fold", FULL)
 
 
 def cross_validate(pages: DataFrame, store: Store, column: str = FULL) -> DataFrame:
@@ -75,7 +83,7 @@ def search_frequency_limits(
 ) -> DataFrame:
     """Held-out scores of naive Bayes for each pair of limits. Of equals, the strictest is best."""
     trials = [Trial(HELD_OUT_FOLD, low, high) for low in min_dfs for high in max_df_pcts]
-    model = NaiveBayes.fit(_outside(pages, HELD_OUT_FOLD), trials)
+    model = NaiveBayes.fit(fitting_part(pages), trials)
     scores = evaluation.overall_scores(model.classify_held_out(pages), ["trial"])
 
     limits = [(number, trial.min_df, trial.max_df_pct) for number, trial in enumerate(trials)]
@@ -96,9 +104,10 @@ def baseline_predictions(pages: DataFrame, folds: Sequence[int]) -> DataFrame:
     scorable = bayes.trials.join(pages.select("fold").distinct(), "fold").select("fold").collect()
 
     def linear_models(fold: int) -> DataFrame:
-        with classifiers.prepare_examples(_outside(pages, fold), tfidf_features) as examples:
+        with classifiers.prepare_examples(fitting_part(pages, fold), tfidf_features) as examples:
             models = {name: examples.fit(learner) for name, learner in LINEAR_LEARNERS.items()}
-        scored = {name: model.classify(_inside(pages, fold)) for name, model in models.items()}
+        held_out = held_out_part(pages, fold)
+        scored = {name: model.classify(held_out) for name, model in models.items()}
         return stack(scored, "model_name").select("model_name", *_PREDICTION)
 
     fits = (partial(linear_models, row.fold) for row in scorable)
@@ -145,7 +154,7 @@ def compare_balancing(pages: DataFrame, store: Store) -> DataFrame:
     A page that oversampling would repeat gets its repeats as a weight. The loss is the same, and
     the fit reads every page once.
     """
-    fitting, held_out = _outside(pages, HELD_OUT_FOLD), _inside(pages, HELD_OUT_FOLD)
+    fitting, held_out = fitting_part(pages), held_out_part(pages)
     ids, once = materialize(fitting.select("id", "category")), F.lit(1).cast("long")
     samplers = {
         "none": lambda: ids.withColumn("appearances", once),
@@ -168,11 +177,3 @@ def compare_balancing(pages: DataFrame, store: Store) -> DataFrame:
     return stack(dict(zip(samplers, runs)), "strategy").select(
         "strategy", "category", "fit_rows", "support", "predictions", "correct", "f1_score"
     )
-
-
-def _inside(pages: DataFrame, fold: int) -> DataFrame:
-    return pages.where(F.col("fold") == fold)
-
-
-def _outside(pages: DataFrame, fold: int) -> DataFrame:
-    return pages.where(F.col("fold") != fold)

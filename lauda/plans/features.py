@@ -92,7 +92,7 @@ def count_entities(splits: Mapping[str, DataFrame], store: Store) -> DataFrame:
     """Write the ``gazetteer`` and all ``mentions`` of its names; return the counts per page."""
     keys = ["split_name", "id"]
     raw = stack({name: pages.select("id", "body") for name, pages in splits.items()})
-    pages = materialize(entities.with_readable_text(raw).drop("body"))
+    pages = materialize(cleaning.apply_steps(raw, cleaning.READABLE_STEPS).drop("body"))
     names = store.write("gazetteer", entities.gazetteer(pages))
     found = store.write("mentions", entities.mentions(pages, names, keys))
     return entities.entity_counts(raw, found, keys)

@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.functions.numbers import nearest_whole, percentage
+from lauda.functions.numbers import nearest_whole, percentage, total
 from lauda.functions.tokens import profiling_words
-from lauda.operators import distributions, duplicates, labels, lengths, noise, quality, terms
+from lauda.operators import (
+    cleaning,
+    distributions,
+    duplicates,
+    labels,
+    lengths,
+    noise,
+    quality,
+    terms,
+)
 from lauda.operators.metrics import metric_counts
+from lauda.operators.ranking import top_rows
 from lauda.operators.splits import side_by_side
 from lauda.session import materialize, run_concurrently
 from lauda.sources.store import Store
@@ -26,6 +36,31 @@ def raw_term_counts(texts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     return terms.count_terms(texts, profiling_words(F.col("body"), stop_words), ["category"])
 
 
+def garbled_terms(texts: DataFrame, stop_words: Collection[str], count: int = 20) -> DataFrame:
+    """The raw words that lose the most occurrences when the encoding is repaired.
+
+    A garbled accent splits its word, and a half such as ``rio`` can pass for a word of its own.
+    """
+
+    def words(column: str, is_raw: bool) -> Column:
+        found = profiling_words(F.col(column), stop_words)
+        return F.struct(F.lit(is_raw).alias("is_raw"), found.alias("tokens"))
+
+    readable = cleaning.apply_steps(texts, cleaning.READABLE_STEPS)
+    both = readable.select("copies", F.inline(F.array(words("body", True), words("text", False))))
+    counts = (
+        terms.occurrences(both, F.col("tokens"), ["is_raw"])
+        .groupBy("term")
+        .agg(
+            total(F.when(F.col("is_raw"), F.col("copies"))).alias("raw_freq"),
+            total(F.when(~F.col("is_raw"), F.col("copies"))).alias("repaired_freq"),
+        )
+    )
+    lost = F.col("raw_freq") - F.col("repaired_freq")
+    ranked = top_rows(counts.where(lost > 0), count, [lost.desc(), "term"], "term_rank")
+    return ranked.select("term_rank", *counts.columns)
+
+
 def profile_corpus(
     train: DataFrame, test: DataFrame, names: DataFrame, stop_words: Collection[str], store: Store
 ) -> DataFrame:

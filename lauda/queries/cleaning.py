@@ -45,7 +45,7 @@ def repair_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_nfc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired text with its accents composed."""
-    return _text_after(spark, data_dir, *REPAIR_STEPS, text.compose_accents)
+    return _text_after(spark, data_dir, *cleaning.READABLE_STEPS)
 
 
 NORMALIZE_NFC_SQL = f"SELECT id, nfc_normalize(repaired) AS text FROM {sql.CLEANED}"

@@ -10,7 +10,9 @@ from lauda.operators import cleaning, lengths, lexicon, tfidf
 from lauda.operators.cleaning import BASIC, FULL
 from lauda.operators.labels import valid_pages
 from lauda.operators.splits import stack
+from lauda.operators.terms import count_terms
 from lauda.plans import features, training
+from lauda.plans.profiling import valid_texts
 from lauda.queries import sql
 from lauda.sources.corpus import Corpus
 from lauda.sources.store import Store
@@ -56,6 +58,22 @@ FROM {sql.VALID} LEFT JOIN words USING (id) LEFT JOIN {_READINGS} USING (form) G
 """
 
 
+def lemma_vocabulary_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far base forms would shrink the cleaned vocabulary of each class."""
+    corpus = Corpus(spark, data_dir)
+    texts = cleaning.with_full_tokens(valid_texts(corpus.table("train_pages")), corpus.stop_words())
+    counts = count_terms(texts, F.col("tokens"), ["category"])
+    return lexicon.vocabulary_reduction(counts, corpus.table("word_forms"))
+
+
+LEMMA_VOCABULARY_REDUCTION_SQL = f"""
+SELECT category, count(DISTINCT form) AS forms, count(DISTINCT coalesce(lemma, form)) AS lemmas,
+    {sql.rounded("100 * (1 - lemmas / forms)", 1)} AS reduction_pct
+FROM (SELECT category, unnest(terms) AS form FROM {sql.CLEANED_VALID})
+LEFT JOIN {_READINGS} USING (form) GROUP BY category
+"""
+
+
 def part_of_speech_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid page's mix of parts of speech."""
     corpus = Corpus(spark, data_dir)

@@ -9,6 +9,7 @@ from lauda.operators import evaluation
 from lauda.operators.cleaning import BASIC
 from lauda.operators.training_set import HELD_OUT_FOLD
 from lauda.plans import experiments, scoring
+from lauda.plans.representations import compare_representations
 from lauda.plans.training import folded_training_text
 from lauda.queries import sql
 from lauda.sources.corpus import Corpus
@@ -149,6 +150,26 @@ LEFT JOIN predictions USING (category, predicted) GROUP BY category, predicted
 """
 
 
+def confusion_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of classes that naive Bayes mixes up, the five words most to blame."""
+    return experiments.explain_confusions(_folded(spark, data_dir))
+
+
+CONFUSION_TERMS_SQL = f"""{_HELD_OUT},
+blamed AS (
+    SELECT category, predicted, term, sum(n)::BIGINT AS freq
+    FROM predictions JOIN counts USING (id, category) WHERE category <> predicted GROUP BY ALL),
+pulls AS (
+    SELECT blamed.*, blamed.freq * (chosen.weight - missed.weight) AS pull FROM blamed
+    JOIN weights chosen ON chosen.term = blamed.term AND chosen.class = predicted
+    JOIN weights missed ON missed.term = blamed.term AND missed.class = category)
+SELECT category, predicted,
+    row_number() OVER (PARTITION BY category, predicted ORDER BY pull DESC, term)::INT AS term_rank,
+    term, freq, pull
+FROM pulls WHERE pull > 0 QUALIFY term_rank <= 5
+"""
+
+
 def f1_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out precision, recall and F1 of naive Bayes, per class and on average."""
     return evaluation.f1_report(experiments.held_out_naive_bayes(_folded(spark, data_dir)))
@@ -210,6 +231,13 @@ def balancing_comparison(
     return experiments.compare_balancing(_folded(spark, data_dir), Store(spark, output_dir))
 
 
+def representation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out scores of TF-IDF, mean word vectors and linguistic features, under one learner."""
+    corpus = Corpus(spark, data_dir)
+    dictionaries = corpus.stop_words(), corpus.table("word_forms"), corpus.table("word_vectors")
+    return compare_representations(corpus.train_pages(), *dictionaries)
+
+
 def compare_baseline_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

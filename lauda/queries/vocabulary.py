@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lauda.functions import tokens
 from lauda.operators import cleaning, sketches, terms
 from lauda.operators.labels import class_sizes, labelled_pages, valid_pages
-from lauda.plans.profiling import raw_term_counts, valid_texts
+from lauda.plans import profiling
+from lauda.plans.profiling import valid_texts
 from lauda.queries import sql
 from lauda.sources.corpus import Corpus
 
@@ -16,6 +17,18 @@ _CLEAN_WORDS = f"(SELECT id, category, unnest(terms) AS term FROM {sql.CLEANED_V
 _CLEAN_COUNTS = f"(SELECT category, term, count(*) AS freq FROM {_CLEAN_WORDS} GROUP BY ALL)"
 
 
+def _profiling_words_sql(table: str, text: str) -> str:
+    return f"""
+SELECT id, category, [run FOR run IN {sql.matches(f"lower({text})", f"[{sql.WORD}]+")}
+    IF regexp_full_match(run, '[a-zàáâãçèéêìíîòóôõùúû]{{3,}}') AND NOT list_contains(general, run)
+] AS tokens
+FROM (
+    SELECT *,
+        (SELECT coalesce(list(word), []) FROM stop_words WHERE word_list = 'general') AS general
+    FROM {table})
+"""
+
+
 def whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's raw text, split at white space."""
     pages = valid_pages(Corpus(spark, data_dir).train_pages())
@@ -32,15 +45,7 @@ def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_pages(corpus.train_pages()).select("id", "category", words.alias("tokens"))
 
 
-WORD_TOKENS_SQL = f"""
-SELECT id, category, [run FOR run IN {sql.matches("lower(coalesce(body, ''))", f"[{sql.WORD}]+")}
-    IF regexp_full_match(run, '[a-zàáâãçèéêìíîòóôõùúû]{{3,}}') AND NOT list_contains(general, run)
-] AS tokens
-FROM (
-    SELECT *,
-        (SELECT coalesce(list(word), []) FROM stop_words WHERE word_list = 'general') AS general
-    FROM {sql.VALID})
-"""
+WORD_TOKENS_SQL = _profiling_words_sql(sql.VALID, "coalesce(body, '')")
 _RAW_WORDS = f"(SELECT category, unnest(tokens) AS term FROM ({WORD_TOKENS_SQL}))"
 _RAW_COUNTS = f"(SELECT category, term, count(*) AS freq FROM {_RAW_WORDS} GROUP BY ALL)"
 
@@ -77,7 +82,7 @@ def top_terms_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent raw words of each class."""
     corpus = Corpus(spark, data_dir)
     pages = corpus.table("train_pages")
-    counts = raw_term_counts(valid_texts(pages), corpus.stop_words("general"))
+    counts = profiling.raw_term_counts(valid_texts(pages), corpus.stop_words("general"))
     return terms.top_terms_by_class(counts, pages, corpus.table("class_labels"))
 
 
@@ -88,6 +93,27 @@ JOIN (SELECT category, count(*) AS class_pages FROM train_pages GROUP BY ALL) US
 """
 
 
+def garbled_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 raw words that owe the most occurrences to garbled accents."""
+    corpus = Corpus(spark, data_dir)
+    texts = valid_texts(corpus.table("train_pages"))
+    return profiling.garbled_terms(texts, corpus.stop_words("general"))
+
+
+GARBLED_TERMS_SQL = f"""
+WITH sound AS (
+    SELECT term, count(*) AS n
+    FROM (SELECT unnest(tokens) AS term
+        FROM ({_profiling_words_sql(sql.CLEANED_VALID, "nfc_normalize(repaired)")}))
+    GROUP BY term),
+losses AS (
+    SELECT term, raw.freq AS raw_freq, coalesce(n, 0) AS repaired_freq,
+        raw_freq - repaired_freq AS freq
+    FROM ({TERM_FREQUENCIES_SQL}) raw LEFT JOIN sound USING (term) WHERE raw_freq > repaired_freq)
+SELECT term_rank, term, raw_freq, repaired_freq FROM {sql.top("losses", 20)}
+"""
+
+
 def top_clean_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent words after full cleaning."""
     corpus = Corpus(spark, data_dir)

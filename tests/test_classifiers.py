@@ -107,6 +107,13 @@ def test_quick_look_scores_each_baseline_on_the_held_out_fold(spark, odd_corpus)
     assert min(row.correct / row.pages for row in rows.values()) > 0.6
 
 
+def test_words_tell_the_types_apart_better_than_their_shape(spark, medium_corpus, folded):
+    rows = models.representation_comparison(spark, medium_corpus).collect()
+    assert {row.pages for row in rows} == {folded.where("fold = 0").count()}
+    scores = {row.representation: row.macro_f1 for row in rows}
+    assert min(scores["tfidf"], scores["word_vectors"]) > max(0.5, scores["linguistic"])
+
+
 def test_balancing_resamples_the_fitting_pages_alone(spark, medium_corpus, folded, store):
     rows = models.balancing_comparison(spark, medium_corpus, store.root).collect()
     fitting = Counter(page.category for page in folded.where("fold > 0").collect())
