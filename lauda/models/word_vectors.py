@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauda.operators.joins import broadcast_limit, lookup
 from lauda.operators.page_vectors import mean_vectors, page_vectors
+from lauda.operators.ranking import frequency_cutoff
 from lauda.operators.terms import count_terms
 from lauda.session import materialize
 
@@ -35,10 +36,7 @@ def fit_word_vectors(
     spark = pages.sparkSession
     vocabulary = materialize(count_terms(pages, tokens).where(F.col("freq") >= min_count))
     capacity = broadcast_limit(spark) // (dimensions * _BYTES_PER_DIMENSION + _BYTES_PER_CODE)
-    as_frequent = F.sum("count").over(Window.orderBy(F.desc("freq")))
-    frequencies = vocabulary.groupBy("freq").count().withColumn("fits", as_frequent <= capacity)
-    least_fitting = F.min(F.when(F.col("fits"), F.col("freq")))
-    [(terms, trained_from)] = frequencies.agg(F.sum("count"), least_fitting).collect()
+    trained_from = frequency_cutoff(vocabulary, "freq", capacity)
     if trained_from is None:
         return vocabulary.withColumn("embedding", _untrained_vector(dimensions, seed))
 
@@ -54,7 +52,7 @@ def fit_word_vectors(
     vectors = materialize(
         skip_gram.getVectors().select("word", vector_to_array(F.col("vector")).alias("embedding"))
     )
-    if vectors.count() < terms:
+    if vectors.count() < vocabulary.count():
         words = vocabulary.select(F.col("term").alias("word"))
         rest = materialize(words.join(vectors, "word", "left_anti"))
         vectors = vectors.unionByName(_from_contexts(pages, tokens, rest, vectors, dimensions))

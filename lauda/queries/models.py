@@ -133,7 +133,7 @@ def neural_sequence_classifier(
 ) -> DataFrame:
     """Train and save a CNN and a BiLSTM on basic text; classify held-out and test pages."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
-    train, test = corpus.train_pages(), corpus.test_pages()
+    train, test = corpus.table("train_pages"), corpus.test_pages()
     return scoring.classify_with_networks(train, test, corpus.table("word_vectors"), store)
 
 
@@ -235,7 +235,7 @@ def representation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of TF-IDF, mean word vectors and linguistic features, under one learner."""
     corpus = Corpus(spark, data_dir)
     dictionaries = corpus.stop_words(), corpus.table("word_forms"), corpus.table("word_vectors")
-    return compare_representations(corpus.train_pages(), *dictionaries)
+    return compare_representations(corpus.table("train_pages"), *dictionaries)
 
 
 def compare_baseline_models(
@@ -256,4 +256,4 @@ def score_submission(
 
 def _folded(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     corpus = Corpus(spark, data_dir)
-    return folded_training_text(corpus.train_pages(), corpus.stop_words(), extra)
+    return folded_training_text(corpus.table("train_pages"), corpus.stop_words(), extra)

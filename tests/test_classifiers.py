@@ -23,7 +23,7 @@ LEARNERS = [classifiers.LOGISTIC, classifiers.SVM, classifiers.FOREST, classifie
 @pytest.fixture(scope="module")
 def folded(spark, medium_corpus):
     corpus = Corpus(spark, medium_corpus)
-    return folded_training_text(corpus.train_pages(), corpus.stop_words(), ["num_words"])
+    return folded_training_text(corpus.table("train_pages"), corpus.stop_words(), ["num_words"])
 
 
 @pytest.mark.parametrize(
@@ -69,6 +69,13 @@ def test_only_classes_that_were_seen_are_predicted(table, learner, texts):
         assert len(row.scores) == 5 and np.isfinite(row.scores).all()
 
 
+def test_a_vocabulary_beyond_the_bound_keeps_its_commonest_terms(table, monkeypatch):
+    monkeypatch.setattr("lauda.models.features.MAX_LINEAR_TERMS", 3)
+    pages = [(n, n % 2, f"{'ab'[n % 2]} raro{n}", 2) for n in range(8)]
+    fitted = classifiers.fit_classifier(table(pages, CLEANED), classifiers.LOGISTIC)
+    assert fitted.model.stages[0].vocabulary == ["a", "b"]
+
+
 def test_naive_bayes_falls_back_on_the_commonest_class(table):
     model = NaiveBayes.fit(table([(1, 4, "a", 1), (2, 1, "b", 1), (3, 4, "c", 1)], CLEANED))
     scored = model.classify(table([(9, 0, "b", 1)], CLEANED), ["id"])
