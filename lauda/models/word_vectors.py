@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lauda.operators.joins import broadcast_limit, lookup
 from lauda.operators.page_vectors import mean_vectors, page_vectors
 from lauda.operators.ranking import frequency_cutoff
-from lauda.operators.terms import count_terms
+from lauda.operators.terms import count_terms, vocabulary_totals
 from lauda.session import materialize
 
 DIMENSIONS = 100
@@ -18,6 +18,7 @@ MIN_COUNT = 5
 
 # Per term, the trainer broadcasts two vectors of 4-byte numbers, the word and its tree code.
 _BYTES_PER_DIMENSION, _BYTES_PER_CODE = 8, 400
+_MIN_WORDS_PER_TASK, _WORDS_FOR_ONE_PASS = 25_000, 500_000
 
 
 def fit_word_vectors(
@@ -40,21 +41,23 @@ def fit_word_vectors(
     if trained_from is None:
         return vocabulary.withColumn("embedding", _untrained_vector(dimensions, seed))
 
+    [(terms, words)] = vocabulary_totals(vocabulary).collect()
     # Tasks train on their own pages and their updates are averaged, which calls for long steps.
     skip_gram = Word2Vec(
         inputCol="tokens",
         vectorSize=dimensions,
         minCount=trained_from,
-        numPartitions=spark.sparkContext.defaultParallelism,
+        numPartitions=min(spark.sparkContext.defaultParallelism, 1 + words // _MIN_WORDS_PER_TASK),
+        maxIter=1 if words >= _WORDS_FOR_ONE_PASS else 2,
         stepSize=0.1,
         seed=seed,
     ).fit(pages.select(tokens.alias("tokens")))
     vectors = materialize(
         skip_gram.getVectors().select("word", vector_to_array(F.col("vector")).alias("embedding"))
     )
-    if vectors.count() < vocabulary.count():
-        words = vocabulary.select(F.col("term").alias("word"))
-        rest = materialize(words.join(vectors, "word", "left_anti"))
+    if vectors.count() < terms:
+        wanted = vocabulary.select(F.col("term").alias("word"))
+        rest = materialize(wanted.join(vectors, "word", "left_anti"))
         vectors = vectors.unionByName(_from_contexts(pages, tokens, rest, vectors, dimensions))
 
     embedding = F.coalesce("embedding", _untrained_vector(dimensions, seed))

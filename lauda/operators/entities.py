@@ -19,7 +19,8 @@ from lauda.operators.joins import lookup
 from lauda.operators.ranking import top_rows
 from lauda.session import materialize, small_table
 
-ENTITY_TYPES = ("person", "organisation", "place")
+# The last is for a word that is written like a name, when no cue tells of what.
+ENTITY_TYPES = ("person", "organisation", "place", "other_name")
 
 # National bodies, which need no cue.
 INSTITUTIONS = (
@@ -44,7 +45,8 @@ _AREAS = r"cidade|comarca|estado|foro|município|protocolo"
 _STREETS = r"Avenida|Praça|Rua"
 _FIRMS = r"Advocacia|Advogados|Ltda"
 
-_NAME = r"\p{Lu}\p{L}++"
+_CUE_WORD = rf"(?iu)\A(?:{_TITLES}|{_AREAS}|{_STREETS}|{_FIRMS})\z"
+_NAME = r"\p{Lu}\p{L}++(?![\p{N}_-])"
 _OF = r" (?i:d[aeo]s?) "
 _PLACE = rf"{_NAME}(?:(?:{_OF}| ){_NAME})?"
 # Group 1 of each pattern is the name. None has more than _MAX_NAME_WORDS words.
@@ -53,89 +55,103 @@ _CUES = (
     ("organisation", rf"\b((?iu:{_COURTS}){_OF}{_PLACE}|(?:{_NAME} & )?{_NAME} (?:{_FIRMS})\b)"),
     ("place", rf"\b(?iu:{_AREAS}|{_COURTS}){_OF}({_PLACE})"),
     ("place", rf"\b((?:{_STREETS}) {_PLACE})"),
+    ("other_name", r"(\p{Lu}(?<=\p{Ll} .)\p{Ll}{2,}+)(?![\p{L}\p{N}_-])"),
 )
 _MAX_NAME_WORDS = 6
 _CAPITALISED = r"\p{Lu}\p{Ll}{2}"
+_MIN_CAPITALISED_SHARE = 0.5
 
 
 def gazetteer(pages: DataFrame) -> DataFrame:
-    """Each lower-cased ``name`` that a cue announces, with its commonest ``entity_type``."""
+    """Each lower-cased ``name`` that a cue announces, with its commonest ``entity_type``.
 
-    def announced(entity_type: str, pattern: str) -> Column:
-        spellings = F.regexp_extract_all("text", F.lit(pattern), 1)
-        return F.struct(F.lit(entity_type).alias("entity_type"), spellings.alias("spellings"))
-
-    cues = F.when(F.col("text").rlike(_CAPITALISED), F.array(*[announced(*cue) for cue in _CUES]))
-    name = F.array_join(tokens.word_runs(F.lower("spelling")), " ").alias("name")
-    found = (
-        pages.select(F.inline(cues))
-        .select("entity_type", F.explode("spellings").alias("spelling"))
-        .select(name, "entity_type")
+    Cues also catch ordinary words. Those are dropped again, as the same pages mostly write them
+    without a capital.
+    """
+    cased = materialize(pages.where(F.col("text").rlike(_CAPITALISED)).select("text"))
+    votes = _announced_names(cased).groupBy("name", "entity_type").count()
+    order = [F.col("entity_type") == "other_name", F.desc("count"), "entity_type"]
+    winners = top_rows(votes, 1, order, "rank", by=["name"]).select("name", "entity_type")
+    candidates = materialize(winners.where(~F.col("name").isin(*INSTITUTIONS)))
+    proper = (
+        _matches(cased, candidates, keys=[])
+        .groupBy("name", "entity_type")
+        .agg(F.avg(F.col("capitalised").cast("int")).alias("capitalised_share"))
+        .where(F.col("capitalised_share") >= _MIN_CAPITALISED_SHARE)
+        .drop("capitalised_share")
     )
     known = [(institution, "organisation") for institution in INSTITUTIONS]
-    listed = small_table(pages.sparkSession, known, "name string, entity_type string")
-    votes = found.unionByName(listed).groupBy("name", "entity_type").count()
-    winners = top_rows(votes, 1, [F.desc("count"), "entity_type"], "rank", by=["name"])
-    return winners.select("name", "entity_type")
+    return proper.union(small_table(pages.sparkSession, known, "name string, entity_type string"))
 
 
 def mentions(pages: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every ``name`` of a stored gazetteer in each page, with the ``position`` of its first word.
 
-    A name inside a longer one is not a mention. Nor is a name that is really an ordinary word,
-    which shows in that pages with capitals mostly write it without.
+    A name inside a longer one is no mention of its own, nor is a surname after a first name.
     """
-    name_words = F.split("name", " ")
-    openings = materialize(
-        names.groupBy(name_words[0].alias("opening")).agg(
-            F.collect_set(F.size(name_words)).alias("lengths")
-        )
+    end, is_person = F.col("position") + F.col("length"), F.col("entity_type") == "person"
+    in_order = Window.partitionBy(*keys).orderBy("position", F.desc("length"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    nested = end <= F.max(end).over(earlier)
+    continues = is_person & (F.col("position") == F.max(F.when(is_person, end)).over(earlier))
+    return (
+        _matches(pages, names, keys)
+        .withColumn("dependent", F.coalesce(nested | continues, F.lit(False)))
+        .where(~F.col("dependent"))
+        .select(*keys, "position", "name", "entity_type")
+    )
+
+
+def entity_counts(pages: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per page: its ``persons``, ``organisations``, ``places`` and ``other_names``, or zeros."""
+    counts = {f"{kind}s": F.count_if(F.col("entity_type") == kind) for kind in ENTITY_TYPES}
+    per_page = found.groupBy(*keys).agg(*[count.alias(name) for name, count in counts.items()])
+    return pages.select(*keys).join(per_page, list(keys), "left").fillna(0, list(counts))
+
+
+def _announced_names(pages: DataFrame) -> DataFrame:
+    """One row per cue and name. A person may later be called by any one of their names."""
+
+    def announced(entity_type: str, pattern: str) -> Column:
+        spellings = F.regexp_extract_all("text", F.lit(pattern), 1)
+        return F.struct(F.lit(entity_type).alias("entity_type"), spellings.alias("spellings"))
+
+    words = tokens.word_runs(F.lower("spelling"))
+    whole = F.array(F.array_join(words, " "))
+    with_parts = F.array_union(whole, F.filter(words, lambda word: F.length(word) > 3))
+    names = F.when(F.col("entity_type") == "person", with_parts).otherwise(whole)
+    return (
+        pages.select(F.inline(F.array(*[announced(*cue) for cue in _CUES])))
+        .select("entity_type", F.explode("spellings").alias("spelling"))
+        .select(F.explode(names).alias("name"), "entity_type")
+        .where(~F.col("name").rlike(_CUE_WORD))
     )
+
+
+def _matches(pages: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every run of words that is one of the names, overlapping ones included."""
+    name_words = F.split("name", " ")
+    lengths = F.collect_set(F.size(name_words)).alias("lengths")
+    openings = materialize(names.groupBy(name_words[0].alias("opening")).agg(lengths))
+
     run = F.array(*[F.col("run")[f"word_{i}"] for i in range(_MAX_NAME_WORDS)])
+    numbered_runs = F.posexplode(tokens.windows(F.col("words"), _MAX_NAME_WORDS))
     runs = (
-        pages.select(
-            *keys,
-            F.col("text").rlike(_CAPITALISED).alias("has_capitals"),
-            tokens.word_runs(F.col("text")).alias("words"),
-        )
-        .select(
-            *keys,
-            "has_capitals",
-            F.posexplode(tokens.windows(F.col("words"), _MAX_NAME_WORDS)).alias("position", "run"),
-        )
+        pages.select(*keys, tokens.word_runs(F.col("text")).alias("words"))
+        .select(*keys, numbered_runs.alias("position", "run"))
         .withColumn("opening", F.lower(run[0]))
     )
     # A word is looked up first, so that phrases are formed only where some name begins.
     phrases = (
         lookup(runs, openings, ["opening"], "inner")
         .withColumn("length", F.explode("lengths"))
-        .where(F.element_at(run, F.col("length")).isNotNull())
+        .where(F.try_element_at(run, F.col("length")).isNotNull())
         .select(
             *keys,
             "position",
             "length",
             F.lower(F.array_join(F.slice(run, 1, F.col("length")), " ")).alias("name"),
-            F.when(F.col("has_capitals"), run[0] != F.col("opening")).alias("capitalised"),
+            (run[0] != F.col("opening")).alias("capitalised"),
         )
     )
-    matches = materialize(lookup(phrases, names, ["name"], "inner"))
-
-    capitals = F.avg(F.col("capitalised").cast("int")).alias("capitals")
-    usage = materialize(matches.groupBy("name").agg(capitals))
-    proper = lookup(matches, usage, ["name"]).where(F.coalesce("capitals", F.lit(1.0)) >= 0.25)
-
-    end = F.col("position") + F.col("length")
-    earlier = Window.partitionBy(*keys).orderBy("position", F.desc("length"))
-    covered_to = F.max(end).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        proper.withColumn("covered_to", F.coalesce(covered_to, F.lit(0)))
-        .where(end > F.col("covered_to"))
-        .select(*keys, "position", "name", "entity_type")
-    )
-
-
-def entity_counts(pages: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per page, its mentions of ``persons``, ``organisations`` and ``places``; zeros included."""
-    counts = {f"{kind}s": F.count_if(F.col("entity_type") == kind) for kind in ENTITY_TYPES}
-    per_page = found.groupBy(*keys).agg(*[count.alias(name) for name, count in counts.items()])
-    return pages.select(*keys).join(per_page, list(keys), "left").fillna(0, list(counts))
+    return lookup(phrases, names, ["name"], "inner")

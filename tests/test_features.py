@@ -138,15 +138,17 @@ def test_names_announced_on_some_pages_are_found_on_all(table, store):
         (3, None, 0),
     ]
     test = [(1, "em zorã bruno da zumba recorreu ao stf e à lima reis advocacia", None)]
-    test += [(2, "Lima & Reis Advocacia, Rua Alta, 8", None)]
+    test += [(2, "Lima & Reis Advocacia, Rua Alta, 8, com Tavira", None)]
+    test += [(3, "zumba disse que bruno zumba viu tavira", None)]
     counts = count_entities({"train": table(train), "test": table(test)}, store)
     assert_same_rows(
         counts,
         [
-            ("train", 1, 1, 1, 1),
-            ("train", 2, 0, 0, 0),
-            ("train", 3, 0, 0, 0),
-            ("test", 1, 1, 2, 1),
-            ("test", 2, 0, 1, 1),
+            ("train", 1, 1, 1, 1, 0),
+            ("train", 2, 0, 0, 0, 0),
+            ("train", 3, 0, 0, 0, 0),
+            ("test", 1, 1, 2, 1, 0),
+            ("test", 2, 0, 1, 1, 1),
+            ("test", 3, 2, 0, 0, 1),
         ],
     )
