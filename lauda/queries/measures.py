@@ -1,4 +1,7 @@
-"""Length and scan noise of the raw text of the valid training pages."""
+"""Length and scan noise of the raw text of the valid training pages.
+
+Measuring costs less than shuffling the text to merge its copies, so only the figures are shuffled.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lauda.functions.measures import LENGTH_METRICS, NOISE_METRICS
 from lauda.operators import lengths, noise, sketches
 from lauda.operators.labels import valid_pages
-from lauda.plans.profiling import valid_texts
 from lauda.queries import sql
 from lauda.sources.corpus import Corpus
 
@@ -33,8 +35,7 @@ _BOX_FIGURES = """
 
 def length_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters, words and sentences of each page."""
-    pages = valid_pages(Corpus(spark, data_dir).train_pages())
-    return lengths.with_length_metrics(pages).drop("body")
+    return _lengths(Corpus(spark, data_dir)).drop("body")
 
 
 LENGTH_METRICS_SQL = f"""
@@ -121,8 +122,7 @@ FROM ({LENGTH_METRICS_SQL}) WHERE num_words IS NOT NULL GROUP BY category
 
 def noise_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's shares of special characters, digits and capitals."""
-    pages = valid_pages(Corpus(spark, data_dir).train_pages())
-    return noise.with_noise_metrics(pages).drop("body")
+    return _noise(Corpus(spark, data_dir)).drop("body")
 
 
 NOISE_METRICS_SQL = rf"""
@@ -172,14 +172,13 @@ WHERE x > upper_fence
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and 99th percentile of every measure per class, in one pass."""
-    pages = valid_pages(Corpus(spark, data_dir).train_pages())
-    measured = noise.with_noise_metrics(lengths.with_length_metrics(pages))
+    measured = noise.with_noise_metrics(_lengths(Corpus(spark, data_dir)))
     return sketches.approx_metric_quantiles(measured, (*LENGTH_METRICS, *NOISE_METRICS))
 
 
 def _lengths(corpus: Corpus) -> DataFrame:
-    return lengths.with_length_metrics(valid_texts(corpus.table("train_pages")))
+    return lengths.with_length_metrics(valid_pages(corpus.train_pages()))
 
 
 def _noise(corpus: Corpus) -> DataFrame:
-    return noise.with_noise_metrics(valid_texts(corpus.table("train_pages")))
+    return noise.with_noise_metrics(valid_pages(corpus.train_pages()))
