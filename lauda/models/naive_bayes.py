@@ -146,7 +146,8 @@ class NaiveBayes:
             .withColumn("pull", pull)
             .where(F.col("pull") > 0)
         )
-        ranked = top_rows(pulls, count, [F.desc("pull"), "term"], "term_rank", pair)
+        # Equal pulls can differ in their last bits, which must not decide between their terms.
+        ranked = top_rows(pulls, count, [F.bround("pull", 9).desc(), "term"], "term_rank", pair)
         return ranked.select(*pair, "term_rank", "term", "freq", "pull")
 
     def save(self, store: Store, name: str) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauda.functions.text import digest
 from lauda.functions.vectors import difference
 from lauda.operators.joins import lookup
 from lauda.operators.page_vectors import mean_vectors, vector_length
@@ -50,8 +51,9 @@ def fit_piece_vectors(word_vectors: DataFrame, refinements: int = 1) -> DataFram
 def embed_terms(terms: DataFrame, model: DataFrame) -> DataFrame:
     """Per ``term``, the mean ``embedding`` of its known pieces; zeros if it has none."""
     dimensions = vector_length(model)
-    piece = F.explode_outer(pieces(F.col("term")))
-    held = spread(terms.select("term"), "term").withColumn("piece", piece)
-    means = mean_vectors(lookup(held, model, ["piece"]), ["term"], dimensions)
-    zeros = F.array_repeat(F.lit(0.0), dimensions)
-    return means.withColumn("embedding", F.coalesce("embedding", zeros))
+    # A failed scan can be one enormous token, which must not be repeated for each of its pieces.
+    keyed = materialize(spread(terms.select("term", digest(F.col("term")).alias("key")), "key"))
+    held = keyed.select("key", F.explode_outer(pieces(F.col("term"))).alias("piece"))
+    means = mean_vectors(lookup(held, model, ["piece"]), ["key"], dimensions)
+    embedding = F.coalesce("embedding", F.array_repeat(F.lit(0.0), dimensions))
+    return keyed.join(means, "key").select("term", embedding.alias("embedding"))

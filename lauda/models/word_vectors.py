@@ -18,7 +18,8 @@ MIN_COUNT = 5
 
 # Per term, the trainer broadcasts two vectors of 4-byte numbers, the word and its tree code.
 _BYTES_PER_DIMENSION, _BYTES_PER_CODE = 8, 400
-_MIN_WORDS_PER_TASK, _WORDS_FOR_ONE_PASS = 25_000, 500_000
+_MIN_WORDS_PER_TASK, _MAX_WORDS_PER_TASK = 25_000, 100_000_000
+_WORDS_FOR_ONE_PASS = 500_000
 
 
 def fit_word_vectors(
@@ -42,12 +43,13 @@ def fit_word_vectors(
         return vocabulary.withColumn("embedding", _untrained_vector(dimensions, seed))
 
     [(terms, words)] = vocabulary_totals(vocabulary).collect()
+    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + words // _MIN_WORDS_PER_TASK)
     # Tasks train on their own pages and their updates are averaged, which calls for long steps.
     skip_gram = Word2Vec(
         inputCol="tokens",
         vectorSize=dimensions,
         minCount=trained_from,
-        numPartitions=min(spark.sparkContext.defaultParallelism, 1 + words // _MIN_WORDS_PER_TASK),
+        numPartitions=max(busy_cores, words // _MAX_WORDS_PER_TASK),
         maxIter=1 if words >= _WORDS_FOR_ONE_PASS else 2,
         stepSize=0.1,
         seed=seed,

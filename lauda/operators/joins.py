@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from lauda.functions.numbers import total
 from lauda.session import materialize
@@ -60,7 +60,7 @@ def _row_bytes(table: DataFrame) -> Column:
     """Size in memory of a row of numbers, strings and arrays of numbers."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("long")
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
             size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))

@@ -76,8 +76,8 @@ def _replace_in_place(pages: DataFrame, inflected: DataFrame) -> DataFrame:
             found = lemmas.take(pc.index_in(words, forms))
             changes = np.concatenate([[0], np.cumsum(np.asarray(found.is_valid()))])
             base_forms = pa.ListArray.from_arrays(offsets, pc.coalesce(found, words))
-            changed = np.diff(changes[offsets])
-            columns = [batch["id"], pc.binary_join(base_forms, " "), lengths, changed]
+            texts = pc.binary_join(base_forms, pa.scalar(" ", words.type))
+            columns = [batch["id"], texts, lengths, np.diff(changes[offsets])]
             yield pa.record_batch(columns, names=["id", "text", "tokens", "changed"])
 
     return pages.mapInArrow(replace, "id long, text string, tokens long, changed long")

@@ -164,7 +164,8 @@ pulls AS (
     JOIN weights chosen ON chosen.term = blamed.term AND chosen.class = predicted
     JOIN weights missed ON missed.term = blamed.term AND missed.class = category)
 SELECT category, predicted,
-    row_number() OVER (PARTITION BY category, predicted ORDER BY pull DESC, term)::INT AS term_rank,
+    row_number() OVER (PARTITION BY category, predicted ORDER BY round(pull, 9) DESC, term)::INT
+        AS term_rank,
     term, freq, pull
 FROM pulls WHERE pull > 0 QUALIFY term_rank <= 5
 """

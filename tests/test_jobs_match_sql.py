@@ -1,5 +1,7 @@
 """Every job that has SQL beside it must give the same columns and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lauda.queries import catalog
@@ -16,11 +18,23 @@ JOBS_WITH_LOOKUPS = [
 ]
 
 
+@pytest.fixture(scope="module", params=["small_corpus", "odd_corpus"])
+def comparisons(spark, request):
+    """Runs the selected comparisons side by side, as small jobs leave most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), statement_for(job), data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, JOBS[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("corpus", ["small_corpus", "odd_corpus"])
-def test_job_matches_its_sql(spark, request, corpus, name):
-    data_dir = request.getfixturevalue(corpus)
-    assert_matches_sql(JOBS[name](spark, data_dir), statement_for(JOBS[name]), data_dir)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_LOOKUPS)
