@@ -4,11 +4,13 @@ Java's ``\\w``, ``\\s`` and ``\\b`` do not follow Unicode closely enough for gar
 where ``ó`` arrives as ``Ã³``, so the classes are spelled out here.
 """
 
+# Java looks behind by whole code points only in a pattern that holds a character beyond U+FFFF.
+# These two are added, for that effect alone, to classes that contain them anyway.
+_WIDE_LETTER, _WIDE_DIGIT = "\N{MATHEMATICAL BOLD CAPITAL A}", "\N{MATHEMATICAL BOLD DIGIT ZERO}"
+
 # Character classes, to be placed between square brackets.
 SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
-# Java looks behind by whole code points only in a pattern that holds a character beyond U+FFFF.
-# The bold A is a letter anyway, and is listed for that effect alone.
-WORD = r"\p{L}\p{N}_" + "\N{MATHEMATICAL BOLD CAPITAL A}"
+WORD = rf"\p{{L}}\p{{N}}_{_WIDE_LETTER}"
 # a to z and U+00E0 to U+00FC. Java tests listed characters with one lookup, ranges one by one.
 CONTENT = r"abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõö÷øùúûü_\p{Nd}"
 PORTUGUESE_LOWER = "a-zàáâãçèéêìíîòóôõùúû"
@@ -27,13 +29,15 @@ GARBLED_PAIR = r"[\xc2\xc3][\x80-\xbf]"
 
 # What basic cleaning blanks: web addresses, e-mail addresses and marks such as "fls. 12".
 URL = rf"(?iu)(?:https?://|www\.)[^{SPACE}]+"
-# An address starts at the first word edge of its run, after the punctuation in group 1, or where
-# the one before it ended. Trying every edge instead would take quadratic time in a long run.
+# An e-mail address is \b[\w.+-]+@[\w-]+\.[\w.]+\b. It can only start at the first word edge of its
+# run, after the punctuation in group 1, or where the one before it ended. Trying every edge would
+# take quadratic time in a long run.
 EMAIL = (
     rf"(?:(?<![{WORD}.+-])([.+-]*+)|\G(?<=[{WORD}]))"
     rf"[{WORD}.+-]++@[{WORD}-]++\.[{WORD}.]+{WORD_EDGE}"
 )
-# The first letter is matched before the word edge in front of it, as that is the cheaper test.
+# A page mark is \b(f\.?l\.?s?\.?|p\.?g\.?)\s*\d*\b in any case. Its first letter is matched before
+# the word edge in front of it, as that is the cheaper test.
 PAGE_MARK = (
     rf"[fpFP](?=[.lgLG])(?<![{WORD}].)(?iu:(?<=f)\.?l\.?s?|(?<=p)\.?g)\.?"
     rf"[{SPACE}]*\p{{Nd}}*{WORD_EDGE}"
@@ -53,7 +57,7 @@ WORD_RUN = rf"[{WORD}]+"
 NUMBER = r"\A\p{Nd}+\z"
 CONTENT_TOKEN = rf"(?<!\p{{Nd}})(?=\p{{Nd}}*+[{CONTENT}])[{CONTENT}]{{2,}}"
 PROFILING_WORD = rf"(?<![{WORD}])[{PORTUGUESE_LOWER}]{{3,}}+(?![{WORD}])"
-CITATION = rf"(?<![{CONTENT}])(?:lei|artigo)_[0-9]++(?![{CONTENT}])"
+CITATION = rf"(?<![{CONTENT}{_WIDE_DIGIT}])(?:lei|artigo)_[0-9]++(?![{CONTENT}])"
 CAPITALS_TOKEN = (
     rf"(?![a-z])(?<![^{SPACE}])(?:[^{SPACE}\p{{Lu}}\p{{Ll}}]*+\p{{Lu}}){{2}}"
     rf"[^{SPACE}\p{{Ll}}]*+(?![^{SPACE}])"

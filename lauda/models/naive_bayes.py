@@ -15,6 +15,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauda.functions.numbers import value_for
 from lauda.functions.tokens import clean_tokens
 from lauda.functions.vectors import position_of_max
 from lauda.operators.cleaning import FULL
@@ -113,7 +114,7 @@ class NaiveBayes:
             return F.col("log_priors")[code] + F.coalesce(likelihood, F.lit(0.0))
 
         scores = F.array(*map(score, CLASSES))
-        return sums.join(F.broadcast(self.trials.drop("fold")), "trial").select(
+        return self._with_class_constants(sums).select(
             *keys,
             "trial",
             position_of_max(scores).alias("predicted"),
@@ -141,8 +142,7 @@ class NaiveBayes:
         pull = F.col("freq") * (contribution("predicted") - contribution("category"))
         pulls = (
             count_terms(mistakes, clean_tokens(F.col(FULL)), pair)
-            .join(self.terms.where(first), "term")
-            .join(F.broadcast(self.trials), "trial")
+            .join(self._with_class_constants(self.terms.where(first)), "term")
             .withColumn("pull", pull)
             .where(F.col("pull") > 0)
         )
@@ -161,6 +161,15 @@ class NaiveBayes:
         path, read = store.location(name), store.spark.read.parquet
         return cls(read(f"{path}/terms"), read(f"{path}/trials"))
 
+    def _with_class_constants(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of fitted trials, and add their ``log_priors`` and ``log_totals``."""
+        fitted, trial = self.trials.collect(), F.col("trial")
+        constants = {
+            name: value_for(trial, {row.trial: row[name] for row in fitted}, "array<double>")
+            for name in ("log_priors", "log_totals")
+        }
+        return rows.where(trial.isin([row.trial for row in fitted])).withColumns(constants)
+
 
 def _describe_trials(pages: DataFrame, trials: Sequence[Trial]) -> tuple[DataFrame, DataFrame]:
     """Two small tables: each trial's settings and priors, and the folds that it learns from."""

@@ -31,6 +31,7 @@ ODD_BODIES = [
     garble("ação")[:-2],
     "Re\N{COMBINING ACUTE ACCENT}u § 5º intime-se 4÷2 straße lingüiça ﬁm x² ½",
     f"{BOLD_A}voto {BOLD_A}fls. 3 {BOLD_A}{BOLD_A} \N{LOWER LEFT FOUNTAIN PEN}voto ٣٧ １２ ٣v",
+    "\N{MATHEMATICAL BOLD DIGIT ONE}lei_1 lei_12i4 lei_٣ (lei_2)",
     "ver HTTPS://exemplo.test/a, xWWW.exemplo.test www. joão@exemplo.test. a@b a@b.c-d@e.f",
     "fls. 12/15 fls. 12v f.l.s. 9 PG7 flácido pgr áfl. 3 pág. 3 fl.",
     "0000001-02.2020.1.02.0003 00000010220201020003 1/2/24 1/2.24 5 DE MARÇO de 2020 101/2/2024",

@@ -91,6 +91,7 @@ def test_length_and_noise(apply):
     assert list(map(tuple, apply(metrics, cases))) == list(cases.values())
 
 
+# The definitions of a web address, an e-mail address and a page mark, in Python's syntax.
 @pytest.mark.parametrize(
     ("step", "pattern"),
     [

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauda.functions.tokens import content_tokens
+from lauda.models.naive_bayes import NaiveBayes
 from lauda.operators import balancing, cleaning, labels, terms
 from lauda.operators.joins import lookup
 from lauda.operators.ranking import with_position
+from lauda.plans.training import full_training_text
 from lauda.sources.corpus import Corpus
 from tests.support import STOP_WORDS, assert_same_rows, physical_plan
 
@@ -47,6 +49,12 @@ def test_class_counts_read_no_text(pages):
     assert "ReadSchema: struct<category:bigint>" in physical_plan(labels.class_weights(pages))
 
 
+def test_scoring_with_one_model_needs_no_cross_join(pages):
+    cleaned = full_training_text(pages, STOP_WORDS)
+    plan = physical_plan(NaiveBayes.fit(cleaned).classify(cleaned, ["id"]))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_positions_are_exact_and_a_dominant_class_is_spread(spark, uncoalesced):
     rows = spark.range(20_000).select(
         (F.col("id") * 7919 % 20_011).alias("id"), (F.col("id") % 10 == 0).cast("long").alias("c")
