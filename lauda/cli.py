@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lauda.plans.end_to_end import run_end_to_end
-from lauda.plans.loading import load_csv_folder
+from lauda.plans.loading import load_delivery
 from lauda.queries import catalog
 from lauda.session import build_session
 from lauda.sources.corpus import Corpus
+from lauda.sources.csv_delivery import CsvFolder
 from lauda.sources.store import Store
 
 
@@ -27,11 +28,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command == "run":
         result = _run_job(options.job, options.data, store)
     elif options.command == "load":
-        load_csv_folder(options.input, store)
+        load_delivery(CsvFolder(store.spark, options.input), store)
         result = store.read("load_report")
     else:
         dictionaries = Corpus(store.spark, options.dictionaries or store.root)
-        result = run_end_to_end(options.input, dictionaries, store)
+        result = run_end_to_end(CsvFolder(store.spark, options.input), dictionaries, store)
     result.show(options.show, truncate=60)
     print(f"Tables are in {store.root}")
     return 0

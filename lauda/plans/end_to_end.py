@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauda.plans import preprocessing
-from lauda.plans.loading import load_csv_folder
+from lauda.plans.loading import load_delivery
 from lauda.plans.profiling import profile_corpus
 from lauda.sources.corpus import Corpus
-from lauda.sources.csv_folder import scan_files
+from lauda.sources.csv_delivery import CsvDelivery
 from lauda.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 _PROGRESS, _FINISHED = "progress", "finished"
 
 
-def run_end_to_end(input_folder: str, dictionaries: Corpus, store: Store) -> DataFrame:
+def run_end_to_end(delivery: CsvDelivery, dictionaries: Corpus, store: Store) -> DataFrame:
     """Load, profile, clean, compare and export; return a description of the exports.
 
     ``dictionaries`` supplies the class names and stop words. Every step reads only what earlier
@@ -35,7 +35,7 @@ def run_end_to_end(input_folder: str, dictionaries: Corpus, store: Store) -> Dat
         return [loaded.read(table).drop("file_id") for table in ("train_pages", "test_pages")]
 
     steps = {
-        "load": lambda: load_csv_folder(input_folder, loaded),
+        "load": lambda: load_delivery(delivery, loaded),
         "profile": lambda: profile_corpus(*splits(), names, general_words, store.child("profile")),
         "clean": lambda: cleaned.write_all(preprocessing.clean_splits(*splits(), stop_words)),
         "compare": lambda: preprocessing.compare_stages(
@@ -46,8 +46,7 @@ def run_end_to_end(input_folder: str, dictionaries: Corpus, store: Store) -> Dat
         ),
     }
     settings = (sorted(stop_words), sorted(general_words), _checksum(names))
-    listing = scan_files(store.spark, input_folder).drop("content")
-    inputs = hashlib.sha256(repr((_checksum(listing), settings)).encode()).hexdigest()
+    inputs = hashlib.sha256(repr((_checksum(delivery.listing()), settings)).encode()).hexdigest()
 
     progress = _progress_folder(store, inputs)
     for name, step in steps.items():

@@ -5,28 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauda.session import default_settings, materialize, small_table
-from lauda.sources.csv_folder import read_csv_folder
+from lauda.session import small_table
+from lauda.sources.csv_delivery import CsvDelivery
 from lauda.sources.csv_records import HEADERS, accepted
 from lauda.sources.store import Store
 
 TABLE_OF_KIND = {"train": "train_pages", "test": "test_pages", "submission": "submission_template"}
 
-# Most delivered files hold a few records. Spark's default would give a task only 32 of them.
-_SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 
-
-def load_csv_folder(folder: str, store: Store) -> DataFrame:
+def load_delivery(delivery: CsvDelivery, store: Store) -> DataFrame:
     """Write a table per kind, the ``quarantine`` and a ``load_report``; return accepted records."""
-    with default_settings(store.spark, _SMALL_FILE_SETTINGS):
-        records = materialize(read_csv_folder(store.spark, folder))
+    records = delivery.records()
     tables = {
         table: accepted(records)
         .where(F.col("file_kind") == kind)
         .select(*map(str.lower, HEADERS[kind]), "file_id")
         for kind, table in TABLE_OF_KIND.items()
     }
-    quarantine = records.where(F.col("problem").isNotNull()).drop("id", "body", "category")
+    refused = records.where(F.col("problem").isNotNull())
+    quarantine = refused.select("file_id", "file_kind", "file_name", "problem", "rejected")
     store.write_all({**tables, "quarantine": quarantine, "load_report": _load_report(records)})
     return accepted(records)
 

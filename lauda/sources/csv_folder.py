@@ -63,12 +63,6 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
 
 
-def unpack_files(files: DataFrame, folder: str) -> None:
-    """Restore an archive table of ``file_id``, ``file_kind`` and ``csv_text`` into a new folder."""
-    # The writer ends each file with a line break. CRLF leaves even a final bare CR as it was.
-    files.write.partitionBy("file_kind", "file_id").text(folder, lineSep="\r\n")
-
-
 def _file_name(spark: SparkSession, folder: str, uri: Column) -> Column:
     """A file's path below the folder."""
     root = re.sub(_SCHEME, "", FileSystem(spark, folder).absolute(folder))

@@ -8,8 +8,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from lauda.plans.loading import load_csv_folder
+from lauda.plans.loading import load_delivery
 from lauda.queries import files
+from lauda.sources.csv_delivery import CsvFolder
 from lauda.sources.csv_exports import write_csv
 from lauda.sources.csv_folder import read_csv_folder
 from lauda.sources.csv_records import HEADERS, parse_records, whole_file_pieces
@@ -104,6 +105,17 @@ def test_archived_files_load_as_a_strict_reader_reads_them(spark, medium_corpus,
     assert_same_rows(job(spark, medium_corpus), [row for f in archive for row in strictly_read(f)])
 
 
+def test_an_archive_too_large_to_unpack_loads_the_same(spark, medium_corpus, store, monkeypatch):
+    def load():
+        accepted = files.load_corpus_files(spark, medium_corpus, store.root)
+        return accepted, store.read("quarantine").drop("file_name")
+
+    unpacked = load()
+    monkeypatch.setattr(files, "MAX_UNPACKED_FILES", 0)
+    for in_place, expected in zip(load(), unpacked):
+        assert_same_rows(in_place, expected)
+
+
 def test_loading_writes_tables_quarantine_and_report(tmp_path, store):
     contents = {
         "train.csv": "Id,Body,Category\n1,a,3\nx,b,3\n",
@@ -113,7 +125,8 @@ def test_loading_writes_tables_quarantine_and_report(tmp_path, store):
         "sample_submission.csv": "Id,Category\n5,0\n",
         "notes.txt": "call the registry",
     }
-    assert load_csv_folder(deliver(tmp_path / "in box", contents), store).count() == 3
+    delivery = CsvFolder(store.spark, deliver(tmp_path / "in box", contents))
+    assert load_delivery(delivery, store).count() == 3
     assert store.read("train_pages").where("file_id = 17").count() == 1
     assert store.read("submission_template").columns == ["id", "category", "file_id"]
     assert dict(store.read("quarantine").select("file_name", "problem").collect()) == {

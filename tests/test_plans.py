@@ -9,6 +9,7 @@ from lauda import cli
 from lauda.plans import end_to_end, preprocessing
 from lauda.queries import catalog, cleaning, files, inspection, stages, training
 from lauda.sources.corpus import Corpus
+from lauda.sources.csv_delivery import CsvFolder
 from tests.support import assert_matches_sql, assert_same_rows, statement_for, write_corpus
 
 TRAIN_CSV = 'Id,Body,Category\n1,"voto, ""de"" agravo",3\n1,,3\n2,fora,9\n'
@@ -103,18 +104,19 @@ def test_end_to_end_from_archived_files(spark, odd_corpus, store):
 def test_a_stopped_run_resumes_unless_its_input_changed(spark, tmp_path, store, monkeypatch):
     dictionaries, inbox = Corpus(spark, write_corpus(tmp_path / "corpus")), tmp_path / "inbox"
     inbox.mkdir()
+    delivery = CsvFolder(spark, str(inbox))
 
     def run_until_stopped(content):
         (inbox / "train.csv").write_text(content)
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(preprocessing, "write_exports", stop)
-            end_to_end.run_end_to_end(str(inbox), dictionaries, store)
+            end_to_end.run_end_to_end(delivery, dictionaries, store)
 
     run_until_stopped("Id,Body,Category\n5,antigo,1\n")
     run_until_stopped(TRAIN_CSV)
-    monkeypatch.setattr(end_to_end, "load_csv_folder", stop)
+    monkeypatch.setattr(end_to_end, "load_delivery", stop)
     monkeypatch.setattr(end_to_end, "profile_corpus", stop)
-    assert_same_rows(end_to_end.run_end_to_end(str(inbox), dictionaries, store), EXPORTS)
+    assert_same_rows(end_to_end.run_end_to_end(delivery, dictionaries, store), EXPORTS)
 
 
 def test_command_line_lists_and_runs_jobs(odd_corpus, store, capsys):
