@@ -94,8 +94,11 @@ def class_examples(pages: DataFrame, labels: DataFrame, characters: int = 400) -
     valid = valid_pages(pages)
     first_ids = valid.groupBy("category").agg(F.min("id").alias("id"))
     first_pages = valid.join(F.broadcast(first_ids), ["category", "id"])
-    excerpt = text.trim(F.substring("body", 1, characters)).alias("excerpt")
-    return with_class_name(first_pages, labels).select("category", "class_name", "id", excerpt)
+    # Freshly loaded files may repeat an id, and a class still gets a single example.
+    examples = first_pages.groupBy("category", "id").agg(
+        F.min(text.trim(F.substring("body", 1, characters))).alias("excerpt")
+    )
+    return with_class_name(examples, labels).select("category", "class_name", "id", "excerpt")
 
 
 def class_weights(pages: DataFrame) -> DataFrame:

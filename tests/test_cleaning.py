@@ -76,6 +76,13 @@ def test_profiling_words_come_from_the_raw_text(apply):
     assert apply(lambda t: tokens.profiling_words(t, GENERAL_WORDS), cases) == list(cases.values())
 
 
+def test_stop_words_may_hold_any_character(apply):
+    words = {"d'água", "\\", "${x}", ""}
+    page = " ".join([*words, "voto"])
+    kept = apply(lambda t: tokens.without_stop_words(F.split(t, " "), words), [page])
+    assert kept == [["voto"]]
+
+
 def test_length_and_noise(apply):
     cases = {
         '{"Lei 12"}': (10, 2, 0, 0.2, 0.2, 0.1),

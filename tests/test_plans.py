@@ -50,6 +50,12 @@ def test_a_table_with_other_columns_is_refused(spark, tmp_path):
         Corpus(spark, str(tmp_path)).table("test_pages")
 
 
+def test_too_many_stop_words_are_refused_and_not_cut(spark, odd_corpus, monkeypatch):
+    monkeypatch.setattr("lauda.sources.corpus.MAX_STOP_WORDS", 3)
+    with pytest.raises(ValueError, match="more than 3"):
+        Corpus(spark, odd_corpus).stop_words()
+
+
 def test_profile_writes_every_report(spark, odd_corpus, store):
     inspection.profile_corpus(spark, odd_corpus, store.root)
     assert_reports_match_their_jobs(store, odd_corpus, 16)
@@ -98,6 +104,7 @@ def test_end_to_end_from_archived_files(spark, odd_corpus, store):
     assert_same_rows(files.run_corpus_end_to_end(spark, odd_corpus, store.root), EXPORTS)
     assert store.child("tables").read("quarantine").count() == 2
     assert store.child("profile").read("corpus_summary").first().train_rows == 2
+    assert store.child("profile").read("class_examples").count() == 1
     assert store.child("comparison").read("stage_comparison").count() == 3
 
 
