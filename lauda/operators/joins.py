@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from lauda.functions.numbers import total
-from lauda.session import materialize
+from lauda.session import materialize, task_count
 
 BROADCAST_BYTES = "spark.lauda.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
-_MAX_HOT_KEYS = 50_000
+_SLICES_PER_TASK = 4
+_HOT_KEY, _SALT = "_hot_key", "_salt"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -29,31 +30,58 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table_bytes <= broadcast_limit(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    frequency: str | None = None,
+) -> DataFrame:
     """Join rows to a stored table with few rows per key: ``left``, ``inner`` or ``left_anti``.
 
-    The table is measured first, and broadcast if it fits the limit. Otherwise only the entries
-    of the commonest keys are broadcast. The other rows go through a shuffle join, in which no
-    key is left that could swamp a task.
+    The table is measured first. It is broadcast if it fits the limit, and otherwise goes through
+    ``salted_join``, which gives the same rows.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-
-    [(widest_row,)] = table.agg(F.max(_row_bytes(table))).collect()
-    room = min(broadcast_limit(rows.sparkSession) // widest_row, _MAX_HOT_KEYS)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, frequency)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    frequency: str | None = None,
+) -> DataFrame:
+    """A shuffle join in which each common key is split in proportion to its share of the rows.
+
+    ``frequency`` names a column of the table that tells how common each key is among the rows,
+    which are then computed only once. Without it their keys are counted first. Only the hashes
+    of the split keys are broadcast, and there are fewer of those than slices.
+    """
     key_hash = F.xxhash64(*keys)
-    counts = materialize(rows.groupBy(key_hash.alias("hot_key")).count())
-    [(row_count,)] = counts.agg(total("count")).collect()
-    # No more than `room` keys can each hold a share of 1 / room.
-    hot_keys = materialize(counts.where(F.col("count") * room >= row_count).select("hot_key"))
-
-    def part(side: DataFrame, kind: str) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), key_hash == F.col("hot_key"), kind)
-
-    hot = part(rows, "left_semi").join(F.broadcast(part(table, "left_semi")), keys, how)
-    cold = part(rows, "left_anti").join(table.hint("merge"), keys, how)
-    return hot.unionByName(cold)
+    if frequency is None:
+        counts = materialize(rows.groupBy(key_hash.alias(_HOT_KEY)).count())
+    else:
+        counts = table.select(key_hash.alias(_HOT_KEY), F.col(frequency).alias("count"))
+    slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
+    hot_keys = materialize(
+        counts.withColumn(_SALT, F.ceil(share * slices))
+        .where(F.col(_SALT) > 1)
+        .groupBy(_HOT_KEY)
+        .agg(F.max(_SALT).alias(_SALT))
+    )
+    salts = F.coalesce(_SALT, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), key_hash == F.col(_HOT_KEY), "left")
+        return marked.select(*side.columns, salt.alias(_SALT))
+
+    one_salt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    every_salt = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return one_salt.join(every_salt.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def _row_bytes(table: DataFrame) -> Column:
