@@ -30,6 +30,9 @@ _SMOOTHING = 0.01
 _EM_STEPS = 12
 # N-grams overlap, so their product would count the evidence of each character several times.
 _TEMPERATURE = 2.0 * len(_ORDERS)
+# The log probability of every n-gram in a language that was not learned: between chance and what
+# a learned language gives an n-gram that it has never seen.
+_STRANGER = np.log(_SMOOTHING**0.5 / 2**_BUCKET_BITS)
 _ANY_LETTER = r"\p{L}"
 _PREDICTION = "struct<lang_pred: string, score: double, proportions: map<string, double>>"
 
@@ -85,8 +88,8 @@ def identify_languages(
 
     Returns a row for each input row: ``doc_id``, the ``proportions`` of its languages, the largest
     as ``lang_pred``, and a ``score`` from 0 to 1. That is the largest proportion, times the
-    certainty that this share of the text is in no other language. ``penalty`` is the log
-    likelihood that a further language must gain, besides the usual cost of a parameter.
+    certainty that this share of the text is in no other language, learned or not. ``penalty`` is
+    the log likelihood that a further language must gain, besides the usual cost of a parameter.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if no language
     was learned. Ties go to the language that sorts first. Null ids and repeated rows pass
@@ -111,7 +114,9 @@ def keep_identified(
     lettered = docs.where(column(text).rlike(_ANY_LETTER))
     if not profiles.languages:
         return lettered
-    return lettered.where(_prediction(docs.sparkSession, profiles, penalty, text).score >= min_score)
+    return lettered.where(
+        _prediction(docs.sparkSession, profiles, penalty, text).score >= min_score
+    )
 
 
 def infer_mixtures(
@@ -185,20 +190,26 @@ def _smoothed(names: list[str], counts: np.ndarray) -> LanguageProfiles:
     return LanguageProfiles(tuple(names[index] for index in learned), np.log(blended))
 
 
-def _prediction(spark: SparkSession, profiles: LanguageProfiles, penalty: float, text: Name) -> Column:
+def _prediction(
+    spark: SparkSession, profiles: LanguageProfiles, penalty: float, text: Name
+) -> Column:
     names, table = profiles.languages, spark.sparkContext.broadcast(profiles.log_probabilities)
     shares = pa.map_(pa.string(), pa.float64())
     kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "proportions": shares})
 
     @F.arrow_udf(_PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
-        found = (_predict(texts[rows], names, table.value, penalty) for rows in arrays.slices(texts))
+        found = (
+            _predict(texts[rows], names, table.value, penalty) for rows in arrays.slices(texts)
+        )
         return pa.array([row for rows in found for row in rows], kind)
 
     return predict(F.when(column(text).rlike(_ANY_LETTER), column(text)))
 
 
-def _predict(texts: pa.Array, names: tuple[str, ...], table: np.ndarray, penalty: float) -> list[tuple]:
+def _predict(
+    texts: pa.Array, names: tuple[str, ...], table: np.ndarray, penalty: float
+) -> list[tuple]:
     results = [(UNDETERMINED, 0.0, [])] * len(texts)
     buckets, lengths = _gram_buckets(texts)
     rows = np.flatnonzero(lengths)
@@ -208,7 +219,9 @@ def _predict(texts: pa.Array, names: tuple[str, ...], table: np.ndarray, penalty
     lengths = lengths[rows]
     sizes = -(-lengths // _STRETCH_CHARACTERS)
     owner = arrays.owners(sizes)
-    cuts = (np.cumsum(lengths) - lengths)[owner] + arrays.offsets(sizes) * lengths[owner] // sizes[owner]
+    cuts = (np.cumsum(lengths) - lengths)[owner] + arrays.offsets(sizes) * lengths[owner] // sizes[
+        owner
+    ]
     evidence = [np.add.reduceat(profile.take(buckets).sum(axis=0), cuts) for profile in table]
     log_likelihoods = np.array(evidence, np.float64) / _TEMPERATURE
     proportions, posterior = infer_mixtures(log_likelihoods, sizes, penalty)
@@ -216,7 +229,9 @@ def _predict(texts: pa.Array, names: tuple[str, ...], table: np.ndarray, penalty
     top = proportions.argmax(axis=0)
     in_top = posterior[top[owner], np.arange(len(owner))]
     rivals = np.add.reduceat(log_likelihoods * in_top, np.cumsum(sizes) - sizes, axis=1)
-    scores = np.minimum(proportions * np.exp(rivals - np.logaddexp.reduce(rivals, axis=0)), 1.0)
+    stranger = proportions.max(axis=0) * lengths * len(_ORDERS) * _STRANGER / _TEMPERATURE
+    certainty = np.exp(rivals - np.logaddexp.reduce([*rivals, stranger], axis=0))
+    scores = np.minimum(proportions * certainty, 1.0)
     for row, best, score, shares in zip(rows, top, scores.T.tolist(), proportions.T.tolist()):
         members = [(name, share) for name, share in zip(names, shares) if share > 0]
         results[row] = (names[best], score[best], members)
