@@ -112,7 +112,12 @@ def _character_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     is_mark = ((points >= 0x300) & (points < 0x370)) | ((points >= 0x900) & (points < 0x1100))
     is_unspaced = (points >= 0x2E80) & (points < 0xA000)
     kinds = np.select(
-        [np.strings.isspace(chars), np.strings.isdigit(chars), is_letter & is_unspaced, is_letter | is_mark],
+        [
+            np.strings.isspace(chars),
+            np.strings.isdigit(chars),
+            is_letter & is_unspaced,
+            is_letter | is_mark,
+        ],
         [SPACE, DIGIT, IDEOGRAPH, LETTER],
         SYMBOL,
     )

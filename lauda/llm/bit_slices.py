@@ -46,7 +46,9 @@ def close_pairs(
     for portion in np.split(np.arange(count), cuts):
         queries = np.repeat(portion, spans[portion])
         blocks = first[queries] // BITS + arrays.offsets(spans[portion])
-        lanes = _lanes_from(first[queries] - blocks * BITS) & ~_lanes_from(end[queries] - blocks * BITS)
+        lanes = (
+            _lanes_from(first[queries] - blocks * BITS) & ~_lanes_from(end[queries] - blocks * BITS)
+        )
         survivors, lanes = _compare(fingerprints[queries], planes, blocks, lanes, radius)
         hit, lane = np.nonzero(bit_matrix(lanes))
         yield queries[survivors[hit]], blocks[survivors[hit]] * BITS + lane
@@ -66,7 +68,9 @@ def _compare(
     counters = [np.full(len(lanes), _ALL_LANES * (head_start >> at & 1)) for at in range(digits)]
     survivors = np.arange(len(lanes))
     for bit in range(0, BITS, 2):
-        one, other = (planes[at][blocks] ^ (queries >> at & 1) * _ALL_LANES for at in (bit, bit + 1))
+        one, other = (
+            planes[at][blocks] ^ (queries >> at & 1) * _ALL_LANES for at in (bit, bit + 1)
+        )
         either = one ^ other
         carry = (one & other) | (either & counters[0])
         counters[0] ^= either

@@ -103,9 +103,13 @@ def flag_contaminated(
     by_document = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
         F.sort_array(F.collect_list(details)).alias("leaks")
     )
-    joined = pick(docs, doc_id=doc_id).join(by_document, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left")
+    joined = pick(docs, doc_id=doc_id).join(
+        by_document, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left"
+    )
     return joined.select(
-        "doc_id", F.isnotnull("leaks").alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
+        "doc_id",
+        F.isnotnull("leaks").alias("contaminated"),
+        F.coalesce("leaks", F.array()).alias("leaks"),
     )
 
 
@@ -135,7 +139,11 @@ def _hash_filter(rows: DataFrame) -> np.ndarray:
     """The bit set of a column ``hash``, merged on the executors into words of 64 bits."""
     place = F.shiftrightunsigned("hash", 64 - templates.FILTER_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    filled = rows.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    filled = (
+        rows.groupBy(F.shiftright(place, 6).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .toArrow()
+    )
     words = np.zeros(2 ** (templates.FILTER_BITS - 6), "<i8")
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return words.view(np.uint8)
@@ -172,7 +180,9 @@ def _windows(
                     "tokens": lengths[rows],
                     "start": template.starts[firsts],
                     "end": template.ends[firsts + width - 1],
-                    "values": pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, values.ravel()),
+                    "values": pa.ListArray.from_arrays(
+                        np.arange(len(rows) + 1) * width, values.ravel()
+                    ),
                 }
             )
 
@@ -181,11 +191,13 @@ def _windows(
             for rows in arrays.slices(batch["text"]):
                 yield from filter(len, cut(batch[rows]))
 
-    return texts.mapInArrow(cut_all, StructType([texts.schema["id"], *StructType.fromDDL(_WINDOW_COLUMNS)]))
+    return texts.mapInArrow(
+        cut_all, StructType([texts.schema["id"], *StructType.fromDDL(_WINDOW_COLUMNS)])
+    )
 
 
 def _consistent_matches(hits: DataFrame, rule: MatchRule) -> DataFrame:
-    """Join windows up into alignments. No list that is gathered is longer than an item or a text."""
+    """Join windows up into alignments. No gathered list is longer than an item or a text."""
     position = F.col("item_position") + F.col("pos")
     tokens = hits.select("*", F.posexplode("values").alias("pos", "value")).select(
         F.col("id").alias("doc_id"),
@@ -227,4 +239,6 @@ def _consistent_matches(hits: DataFrame, rule: MatchRule) -> DataFrame:
             F.sort_array(F.collect_set("span")).alias("spans"),
         )
     )
-    return matches.where((F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_share))
+    return matches.where(
+        (F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_share)
+    )

@@ -65,7 +65,9 @@ def plan_mix(
     quotas = materialize(_quotas(sizes, weights, budget, max_epochs, seed))
 
     drawn = sizes.select(
-        "doc_id", F.struct("source", "size").alias("stratum"), seeded_draw(seed, "doc_id").alias("draw")
+        "doc_id",
+        F.struct("source", "size").alias("stratum"),
+        seeded_draw(seed, "doc_id").alias("draw"),
     )
     ranked = with_rank(drawn, ["stratum"], "draw", ["doc_id"]).select("doc_id", "stratum", "rank")
     copies = F.col("epochs") + (F.col("rank") < F.col("quota")).cast("long")
@@ -107,7 +109,9 @@ def fit_budget(
     return taken + _bounded_knapsack(lengths, counts - taken, budget - int(lengths @ taken), seed)
 
 
-def _bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
+def _bounded_knapsack(
+    lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int
+) -> np.ndarray:
     """The counts whose total is nearest the budget; of two equally near totals, the lower."""
     ceiling = 2 * budget
     bundles = []
@@ -153,7 +157,9 @@ def _quotas(
     origin = F.struct("source").alias("origin")
     histogram = sizes.groupBy(origin, "size").count()
     sources = sizes.groupBy(origin).agg(F.sum("size").alias("source_size"))
-    weighted = sources.join(weights.groupBy(origin).agg(F.max("weight").alias("weight")), "origin", "left")
+    weighted = sources.join(
+        weights.groupBy(origin).agg(F.max("weight").alias("weight")), "origin", "left"
+    )
     tokens, whole = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     targets = _targets(weighted, budget, max_epochs).withColumns(
         {"epochs": quotient(tokens, whole), "rest": tokens % whole}

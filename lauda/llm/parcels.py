@@ -22,7 +22,13 @@ from lauda.llm import arrays
 SCHEMA = "kind string, to long, sender long, body binary, amount long"
 
 _ARROW_SCHEMA = pa.schema(
-    {"kind": pa.string(), "to": pa.int64(), "sender": pa.int64(), "body": pa.binary(), "amount": pa.int64()}
+    {
+        "kind": pa.string(),
+        "to": pa.int64(),
+        "sender": pa.int64(),
+        "body": pa.binary(),
+        "amount": pa.int64(),
+    }
 )
 _CODEC = "zstd"
 
@@ -97,7 +103,9 @@ def totals(parcels: DataFrame) -> dict[str, int]:
 
 
 def _packed(columns: dict[str, np.ndarray]) -> bytes:
-    return pickle.dumps({name: tuple(map(_compress, _parts(values))) for name, values in columns.items()})
+    return pickle.dumps(
+        {name: tuple(map(_compress, _parts(values))) for name, values in columns.items()}
+    )
 
 
 def _parts(values: np.ndarray) -> Iterable[np.ndarray]:
@@ -115,15 +123,21 @@ def _expand(*parts: tuple) -> np.ndarray:
 
 def _compress(values: np.ndarray) -> tuple[str, int, bool, bytes]:
     """Rising numbers are written as steps, and bytes of equal weight are put together."""
-    rising = values.dtype.kind in "iu" and 16 * np.count_nonzero(values[1:] < values[:-1]) < len(values)
+    rising = (
+        values.dtype.kind in "iu" and 16 * np.count_nonzero(values[1:] < values[:-1]) < len(values)
+    )
     if rising:
         values = np.diff(values, prepend=values.dtype.type(0))
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return values.dtype.str, len(values), rising, pa.compress(planes.tobytes(), _CODEC, asbytes=True)
+    return values.dtype.str, len(values), rising, pa.compress(
+        planes.tobytes(), _CODEC, asbytes=True
+    )
 
 
 def _decompress(dtype: str, count: int, rising: bool, body: bytes) -> np.ndarray:
     width = np.dtype(dtype).itemsize
-    planes = np.frombuffer(pa.decompress(body, count * width, _CODEC), np.uint8).reshape(width, count)
+    planes = np.frombuffer(
+        pa.decompress(body, count * width, _CODEC), np.uint8
+    ).reshape(width, count)
     values = np.ascontiguousarray(planes.T).view(dtype).ravel()
     return np.cumsum(values, dtype=dtype) if rising else values

@@ -101,7 +101,9 @@ def score_quality(
     """
     if neighbours < 1:
         raise ValueError("At least one neighbour must vote.")
-    shared = docs.sparkSession.sparkContext.broadcast((model.projection, model.examples, model.labels))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (model.projection, model.examples, model.labels)
+    )
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -124,7 +126,9 @@ def weighted_vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int) -> n
     least = np.maximum(np.partition(cosines, place, axis=1)[:, [place]] - _TIE, _TIE)
     rows, voters = np.divmod(np.flatnonzero(cosines >= least), len(labels))
     weights = cosines[rows, voters]
-    return np.bincount(rows, weights * labels[voters], count) / np.maximum(np.bincount(rows, weights, count), _TIE)
+    return np.bincount(rows, weights * labels[voters], count) / np.maximum(
+        np.bincount(rows, weights, count), _TIE
+    )
 
 
 def _term_vectors(texts: pa.Array) -> np.ndarray:
@@ -133,7 +137,9 @@ def _term_vectors(texts: pa.Array) -> np.ndarray:
     found = arrays.tokens(chars, arrays.SYMBOL)
     words = _RESERVED_TERMS + ((found.hashes >> 32) * (_TERMS - _RESERVED_TERMS) >> 32)
     capitals = chars.upper[found.starts].astype(np.int64) + chars.upper[found.ends - 1]
-    shapes = (chars.kinds[found.starts] * 3 + capitals) * 16 + np.minimum(found.ends - found.starts, _LONG_TOKEN)
+    shapes = (chars.kinds[found.starts] * 3 + capitals) * 16 + np.minimum(
+        found.ends - found.starts, _LONG_TOKEN
+    )
     repeats = (found.hashes[1:] == found.hashes[:-1]) & (found.rows[1:] == found.rows[:-1])
     origins = found.rows * _TERMS
     cells = [origins + words.view(np.int64), origins + shapes, origins[1:][repeats] + _REPEAT_TERM]
@@ -173,5 +179,8 @@ def _sum_over(
                 partial += statistic(_term_vectors(batch["text"][rows]))
         yield pa.record_batch({"partial": [partial.tobytes()]})
 
-    partials = (np.frombuffer(row.partial, np.float32) for row in examples.mapInArrow(add, "partial binary").collect())
+    partials = (
+        np.frombuffer(row.partial, np.float32)
+        for row in examples.mapInArrow(add, "partial binary").collect()
+    )
     return sum((partial.reshape(shape) for partial in partials), np.zeros(shape, np.float32))

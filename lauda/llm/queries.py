@@ -70,7 +70,7 @@ WINDOW copies AS (PARTITION BY text_sha256)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with the corpus's own words as the guesser's dictionary."""
+    """Where each document holds secrets, with the corpus's own words as the dictionary."""
     docs = read_documents(spark, data_dir)
     scanned = secret_scan.scan_secrets(docs, secret_scan.frequent_words(docs))
 

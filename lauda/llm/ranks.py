@@ -26,7 +26,9 @@ def with_rank(
     offsets = (
         sliced.groupBy("slice")
         .count()
-        .select("slice", rows_before.alias("before"), F.sum("count").over(whole).alias("group_rows"))
+        .select(
+            "slice", rows_before.alias("before"), F.sum("count").over(whole).alias("group_rows")
+        )
     )
     within = F.row_number().over(Window.partitionBy("slice").orderBy(fraction, *ties)) - 1
     return (

@@ -42,9 +42,13 @@ class Sweep(NamedTuple):
     tables: int
 
 
-def cut_blocks(batches: Iterator[pa.RecordBatch], side: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def cut_blocks(
+    batches: Iterator[pa.RecordBatch], side: int, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Blocks: count their pairs for the cells, and note which row each token belongs to."""
-    blocks = (batch[rows] for batch in batches for rows in arrays.slices(batch["text"], block_bytes))
+    blocks = (
+        batch[rows] for batch in batches for rows in arrays.slices(batch["text"], block_bytes)
+    )
     for number, block in enumerate(blocks):
         mailbox = Mailbox((block["task"][0].as_py() + 1) * _ADDRESSES_PER_TASK + number)
         hashes, tokens, rows = _tokenise(block["text"])
@@ -55,7 +59,9 @@ def cut_blocks(batches: Iterator[pa.RecordBatch], side: int, block_bytes: int) -
 
         cell = _range_of(contexts, side) * side + _range_of(words, side)
         order = np.argsort(cell, kind="stable")
-        mailbox.send("pairs", cell[order], context=contexts[order], word=words[order], count=counts[order])
+        mailbox.send(
+            "pairs", cell[order], context=contexts[order], word=words[order], count=counts[order]
+        )
         question, row = np.divmod(np.sort(_inverse(order)[index] * len(block) + rows), len(block))
         mailbox.keep("layout", question=question, row=row)
         mailbox.keep_bytes("rows", _serialised(block.drop_columns(["text", "task"])))
@@ -63,7 +69,7 @@ def cut_blocks(batches: Iterator[pa.RecordBatch], side: int, block_bytes: int) -
 
 
 def open_cell(mailbox: Mailbox, side: int) -> None:
-    """Cell: merge the blocks' counts, note who asked for what, and tell the ledgers of its words."""
+    """Cell: merge the blocks' counts, note who asked for what, and report to the ledgers."""
     if mailbox.address >= _ADDRESSES_PER_TASK:
         _pass_on(mailbox, "rows", "layout")
         return
@@ -80,7 +86,12 @@ def open_cell(mailbox: Mailbox, side: int) -> None:
     swept[context[repeated]] = swept[word[repeated]] = True
     if repeated.any():
         place = np.cumsum(swept) - 1
-        mailbox.keep("repeated", context=place[context[repeated]], word=place[word[repeated]], count=count[repeated])
+        mailbox.keep(
+            "repeated",
+            context=place[context[repeated]],
+            word=place[word[repeated]],
+            count=count[repeated],
+        )
     mailbox.send(
         "words",
         _range_of(hashes, side * side),
@@ -96,7 +107,9 @@ def open_ledger(mailbox: Mailbox) -> None:
     """Ledger: total each word's count, the restaurants that serve it and the dishes of its own."""
     told = mailbox.read("words")
     hashes, index = _ranked(told.hash)
-    count, served, dishes = (_sums(index, part, len(hashes)) for part in (told.count, told.served, told.dishes))
+    count, served, dishes = (
+        _sums(index, part, len(hashes)) for part in (told.count, told.served, told.dishes)
+    )
     mailbox.keep("vocabulary", count=count, served=served, dishes=dishes)
     mailbox.keep("readers", cell=told.sender, word=index, swept=told.swept)
     mailbox.report(tokens=count.sum(), types=np.count_nonzero(count))
@@ -115,7 +128,9 @@ def reseat_parent(mailbox: Mailbox, franchise: Franchise, number: int, rate: flo
         own_tables = own_tables + _sums(swept, further.own, len(customers))
 
     rng = np.random.default_rng([franchise.seed, _PARENT, number, mailbox.address])
-    discount, weight = franchise.parent.discount, np.full(len(customers), rate / (franchise.types + 1))
+    discount, weight = franchise.parent.discount, np.full(
+        len(customers), rate / (franchise.types + 1)
+    )
     tables = draw_tables(customers, weight, discount, rng)
     mailbox.keep("parent_seating", customers=customers, tables=tables, own_tables=own_tables)
     mailbox.report(parent_customers=customers.sum(), parent_tables=tables.sum())
@@ -130,9 +145,13 @@ def reseat_cell(mailbox: Mailbox, franchise: Franchise, sweep: Sweep) -> None:
     pairs, weights = mailbox.read("repeated"), mailbox.read("weights")
     rng = np.random.default_rng([franchise.seed, _CONTEXTS, sweep.number, mailbox.address])
     parent = weights.mass[pairs.word] / np.float64(franchise.parent.strength + sweep.customers)
-    tables = draw_tables(pairs.count, weights.rate[pairs.context] * parent, franchise.contexts.discount, rng)
+    tables = draw_tables(
+        pairs.count, weights.rate[pairs.context] * parent, franchise.contexts.discount, rng
+    )
     mailbox.keep("seating", tables=tables)
-    serving, own = (_sums(side, tables - 1, len(weights.mass)) for side in (pairs.word, pairs.context))
+    serving, own = (
+        _sums(side, tables - 1, len(weights.mass)) for side in (pairs.word, pairs.context)
+    )
     mailbox.send("further_tables", weights.sender, serving=serving, own=own)
 
 
@@ -148,19 +167,27 @@ def publish_figures(mailbox: Mailbox, samples: int) -> None:
 
 def answer_blocks(mailbox: Mailbox, franchise: Franchise, sweeps: list[Sweep]) -> None:
     """Cell: average each pair's predictive probability over the samples, for those who asked."""
-    pairs, askers, figures = mailbox.read("cell"), mailbox.read("askers"), vars(mailbox.read("figures"))
+    pairs, askers, figures = mailbox.read("cell"), mailbox.read("askers"), vars(
+        mailbox.read("figures")
+    )
     seating, counts = mailbox.read("seating"), figures["count"]
     tables, probability = np.minimum(pairs.count, 1), np.zeros(len(pairs.count))
     for sample, sweep in enumerate(sweeps):
         if seating:
             tables[pairs.count > 1] = np.split(seating.tables, len(sweeps))[sample]
         in_parent = (figures[f"customers_{sample}"], figures[f"tables_{sample}"])
-        parent = franchise.parent.predict(*in_parent, sweep.customers, sweep.tables, 1 / (franchise.types + 1))
+        parent = franchise.parent.predict(
+            *in_parent, sweep.customers, sweep.tables, 1 / (franchise.types + 1)
+        )
         # Every token is the context of one other, so a restaurant is as full as its word is common.
         restaurant = (counts[pairs.context], figures[f"own_tables_{sample}"][pairs.context])
-        probability += franchise.contexts.predict(pairs.count, tables, *restaurant, parent[pairs.word])
+        probability += franchise.contexts.predict(
+            pairs.count, tables, *restaurant, parent[pairs.word]
+        )
     cost = np.rint(-np.log10(probability / len(sweeps)) / _LOG_UNIT).astype(np.int64)
-    mailbox.send("answers", askers.block, cost=cost[askers.pair], count=counts[pairs.word][askers.pair])
+    mailbox.send(
+        "answers", askers.block, cost=cost[askers.pair], count=counts[pairs.word][askers.pair]
+    )
 
 
 def score_block(received: pa.Table) -> pa.Table:
@@ -185,10 +212,16 @@ def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     encoded = pieces.flatten().dictionary_encode()
     # No word is empty, so the empty string can stand for the end of a text.
     spellings = [*encoded.dictionary.cast(pa.large_binary()).to_pylist(), b""]
-    hashes, places = np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64), return_inverse=True)
+    hashes, places = np.unique(
+        np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64), return_inverse=True
+    )
     words, end = places[encoded.indices.to_numpy()], places[-1]
-    lengths = np.bincount(pc.list_parent_indices(pieces).to_numpy()[words != end], minlength=len(texts))
-    return hashes, np.insert(words[words != end], np.cumsum(lengths), end), arrays.owners(lengths + 1)
+    lengths = np.bincount(
+        pc.list_parent_indices(pieces).to_numpy()[words != end], minlength=len(texts)
+    )
+    return hashes, np.insert(
+        words[words != end], np.cumsum(lengths), end
+    ), arrays.owners(lengths + 1)
 
 
 def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:

@@ -73,13 +73,17 @@ def near_duplicate_groups(
         )
     rows = materialize(pick(docs, doc_id=doc_id, fingerprint=fingerprint(text, shingle_words)))
     distinct = materialize(
-        rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        rows.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+        )
     )
     roots = connected_components(near_links(distinct, radius, bucket_size))
     rooted = materialize(distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left"))
     linked = rooted.where(F.isnotnull("root"))
     leaders = materialize(
-        linked.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
+        linked.groupBy("root").agg(
+            F.min("first_id").alias("component_id"), F.count("*").alias("members")
+        )
     )
     alone = rooted.where(F.isnull("root")).withColumnRenamed("first_id", "component_id")
     together = salted_join(linked, leaders, ["root"], frequency="members")
@@ -137,8 +141,14 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFram
         masks = {row.free for row in sizes.where(~fits).select("free").distinct().collect()}
         if masks:
             members = materialize(members)
-            crowded = pick(members.where(~fits), fingerprint="fingerprint", parent="free").distinct()
-        lists = members.where(fits).groupBy("free", "fixed").agg(F.collect_list("fingerprint").alias("members"))
+            crowded = pick(
+                members.where(~fits), fingerprint="fingerprint", parent="free"
+            ).distinct()
+        lists = (
+            members.where(fits)
+            .groupBy("free", "fixed")
+            .agg(F.collect_list("fingerprint").alias("members"))
+        )
         small.append(lists.select("members"))
     return reduce(DataFrame.union, small)
 

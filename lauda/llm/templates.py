@@ -70,7 +70,9 @@ def cased_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes, chars.upper[words.starts]
 
 
-_NUMBER_WORDS, _UNITS, _OPENERS = (cased_words(pa.array([words]))[0] for words in (NUMBER_WORDS, UNITS, OPENERS))
+_NUMBER_WORDS, _UNITS, _OPENERS = (
+    cased_words(pa.array([words]))[0] for words in (NUMBER_WORDS, UNITS, OPENERS)
+)
 
 
 def canonicalise(texts: pa.Array, lexicon: Lexicon) -> Template:
@@ -107,9 +109,12 @@ def windows(template: Template, width: int, min_literals: int) -> tuple[np.ndarr
 def _slot_kinds(chars: arrays.Characters, words: arrays.Tokens, lexicon: Lexicon) -> np.ndarray:
     kinds = np.full(len(words.hashes), LITERAL, np.uint8)
     named = np.flatnonzero(chars.upper[words.starts] | in_filter(lexicon.capitalised, words.hashes))
-    ordinary = in_filter(lexicon.ordinary, words.hashes[named]) | np.isin(words.hashes[named], _OPENERS)
+    ordinary = (
+        in_filter(lexicon.ordinary, words.hashes[named]) | np.isin(words.hashes[named], _OPENERS)
+    )
     kinds[named[~ordinary]] = NAME
-    kinds[(chars.kinds[words.starts] == arrays.DIGIT) | np.isin(words.hashes, _NUMBER_WORDS)] = NUMBER
+    in_digits = chars.kinds[words.starts] == arrays.DIGIT
+    kinds[in_digits | np.isin(words.hashes, _NUMBER_WORDS)] = NUMBER
     after = 1 + np.flatnonzero((kinds[:-1] == NUMBER) & (words.rows[:-1] == words.rows[1:]))
     kinds[after[np.isin(words.hashes[after], _UNITS)]] = UNIT
     return kinds
