@@ -24,7 +24,7 @@ from lauda.sources.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that are not mostly in one of the labelled languages."""
+    """Drop texts without letters, and those that are not mostly in one labelled language."""
     return language.keep_identified(docs, language.learn_languages(docs))
 
 
