@@ -8,7 +8,7 @@ rule on its remaining bits, which loses no pair. ``bit_slices`` does the compari
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import islice, repeat
 
@@ -18,13 +18,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauda.functions.numbers import value_for
 from lauda.llm import arrays
 from lauda.llm.bit_slices import BITS, bit_matrix, close_pairs, pack_words
 from lauda.llm.columns import Name, or_empty, pick
 from lauda.llm.components import connected_components, unite
 from lauda.llm.rows import row_key, rows_for
 from lauda.operators.joins import salted_join
-from lauda.session import materialize, small_table
+from lauda.session import materialize
 
 MAX_RADIUS = 7
 
@@ -130,10 +131,10 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFram
     masks, small = {-1}, []
     crowded = fingerprints.select("fingerprint", F.lit(-1).cast("long").alias("parent"))
     while masks:
-        splits = [(mask, free) for mask in masks for free in _split_masks(mask, radius + 1)]
-        table = small_table(fingerprints.sparkSession, splits, "parent long, free long")
+        splits = {mask: _split_masks(mask, radius + 1) for mask in masks}
+        free = F.explode(value_for(F.col("parent"), splits, "array<long>"))
         fixed = F.col("fingerprint").bitwiseAND(F.bitwise_not("free")).alias("fixed")
-        placed = crowded.join(F.broadcast(table), "parent").select("fingerprint", "free", fixed)
+        placed = crowded.withColumn("free", free).select("fingerprint", "free", fixed)
         sizes = materialize(placed.groupBy("free", "fixed").count().where(F.col("count") > 1))
         members = salted_join(placed, sizes, ["free", "fixed"], frequency="count")
 
@@ -153,10 +154,10 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFram
     return reduce(DataFrame.union, small)
 
 
-def _split_masks(free: int, parts: int) -> Iterable[int]:
+def _split_masks(free: int, parts: int) -> list[int]:
     """The free bits that remain when each of ``parts`` disjoint sets of them is held fixed."""
     values = [1 << bit if bit < BITS - 1 else -1 << bit for bit in range(BITS) if free >> bit & 1]
-    return (free - sum(values[part::parts]) for part in range(parts))
+    return [free - sum(values[part::parts]) for part in range(parts)]
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
