@@ -1,9 +1,9 @@
 """Scoring quality by the labels of the most similar examples in a latent semantic space.
 
-A text is a bag of hashed terms: its words and runs of symbols, the shapes of those, and a term for
-a word that repeats the one before. TF-IDF vectors of labelled examples are reduced to their main
-singular directions. The examples go to every executor, which computes the exact cosine of each
-document with each of them, a block at a time.
+A text is a bag of hashed terms: its words and runs of symbols, and the shapes of those. A word
+that repeats the one before counts only as a repeat. TF-IDF vectors of labelled examples are
+reduced to their main singular directions. The examples go to every executor, which computes the
+exact cosine of each document with each of them, a block at a time.
 """
 
 from __future__ import annotations
@@ -135,15 +135,15 @@ def _term_vectors(texts: pa.Array) -> np.ndarray:
     """A row for each text, with the square root of each term's count."""
     chars = arrays.characters(texts)
     found = arrays.tokens(chars, arrays.SYMBOL)
-    words = _RESERVED_TERMS + ((found.hashes >> 32) * (_TERMS - _RESERVED_TERMS) >> 32)
+    kinds, lengths = chars.kinds[found.starts], np.minimum(found.ends - found.starts, _LONG_TOKEN)
     capitals = chars.upper[found.starts].astype(np.int64) + chars.upper[found.ends - 1]
-    shapes = (chars.kinds[found.starts] * 3 + capitals) * 16 + np.minimum(
-        found.ends - found.starts, _LONG_TOKEN
-    )
-    repeats = (found.hashes[1:] == found.hashes[:-1]) & (found.rows[1:] == found.rows[:-1])
-    origins = found.rows * _TERMS
-    cells = [origins + words.view(np.int64), origins + shapes, origins[1:][repeats] + _REPEAT_TERM]
-    counts = np.bincount(np.concatenate(cells), minlength=len(texts) * _TERMS)
+    spellings = _RESERVED_TERMS + ((found.hashes >> 32) * (_TERMS - _RESERVED_TERMS) >> 32)
+    terms = np.stack([spellings.view(np.int64), (kinds * 3 + capitals) * 16 + lengths])
+
+    words = np.flatnonzero(kinds != arrays.SYMBOL)
+    again = (np.diff(found.hashes[words]) == 0) & (np.diff(found.rows[words]) == 0)
+    terms[:, words[1:][again]] = _REPEAT_TERM
+    counts = np.bincount((found.rows * _TERMS + terms).ravel(), minlength=len(texts) * _TERMS)
     return np.sqrt(counts.reshape(-1, _TERMS), dtype=np.float32)
 
 
