@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lauda.functions.numbers import share
+
 
 def difference(left: Column, right: Column) -> Column:
     """``left - right``, position by position."""
@@ -16,6 +18,18 @@ def norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x))
 
 
+def unit(vector: Column) -> Column:
+    """The vector scaled to length 1. Zeros stay zeros."""
+    return F.zip_with(vector, F.array_repeat(norm(vector), F.size(vector)), share)
+
+
+def sparse(size: Column, indices: Column, values: Column) -> Column:
+    """A struct with the layout of an MLlib sparse vector."""
+    fields = {"type": F.lit(0).cast("byte"), "size": size, "indices": indices}
+    numbers = values.cast("array<double>").alias("values")
+    return F.struct(*(field.alias(name) for name, field in fields.items()), numbers)
+
+
 def distance(left: Column, right: Column) -> Column:
     """Euclidean distance."""
     return norm(difference(left, right))

@@ -15,10 +15,11 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.functions.numbers import value_for
+from lauda.functions.numbers import total, value_for
 from lauda.functions.tokens import clean_tokens
 from lauda.functions.vectors import position_of_max
 from lauda.operators.cleaning import FULL
+from lauda.operators.duplicates import copies
 from lauda.operators.joins import lookup
 from lauda.operators.labels import CLASSES, labelled_pages
 from lauda.operators.ranking import top_rows
@@ -26,6 +27,7 @@ from lauda.operators.terms import (
     count_terms,
     freq_by_class,
     inverse_document_frequency,
+    page_term_counts,
     term_statistics,
 )
 from lauda.operators.tfidf import MAX_DF_PCT, MIN_DF, within_limits
@@ -62,7 +64,10 @@ class NaiveBayes:
     def fit(
         cls, pages: DataFrame, trials: Sequence[Trial] = (Trial(),), column: str = FULL
     ) -> NaiveBayes:
-        """Fit on a stored table of cleaned pages. A trial with nothing to fit on is left out."""
+        """Fit on a stored table of cleaned pages. A trial with nothing to fit on is left out.
+
+        A row with a column ``copies`` counts as that many pages.
+        """
         pages = labelled_pages(pages)
         if "fold" not in pages.columns:
             pages = pages.withColumn("fold", F.lit(0))
@@ -97,15 +102,16 @@ class NaiveBayes:
         A row is scored by the trial that its column ``trial`` names, or else by the first.
         """
         trial = F.col("trial") if "trial" in pages.columns else F.lit(0)
-        term = F.explode_outer(clean_tokens(F.col(column)))
-        words = pages.select(*keys, trial.alias("trial"), term.alias("term"))
+        tokens, count = clean_tokens(F.col(column)), F.col("term_count")
+        words = page_term_counts(pages.withColumn("trial", trial), tokens, [*keys, "trial"])
+        evidence = [F.sum(count * F.col("evidence")[code]) for code in CLASSES]
         sums = (
-            lookup(words, self.terms.select("trial", "term", "idf", "evidence"), ["trial", "term"])
+            lookup(words, self.terms.drop("class_freq"), ["trial", "term"], frequency="doc_freq")
             .groupBy(*keys, "trial")
             .agg(
-                F.count("idf").alias("known_tokens"),
-                F.sum("idf").alias("mass"),
-                F.array(*[F.sum(F.col("evidence")[code]) for code in CLASSES]).alias("evidence"),
+                total(F.when(F.isnotnull("idf"), count)).alias("known_tokens"),
+                F.sum(count * F.col("idf")).alias("mass"),
+                F.array(*evidence).alias("evidence"),
             )
         )
 
@@ -173,7 +179,7 @@ class NaiveBayes:
 
 def _describe_trials(pages: DataFrame, trials: Sequence[Trial]) -> tuple[DataFrame, DataFrame]:
     """Two small tables: each trial's settings and priors, and the folds that it learns from."""
-    sizes = pages.groupBy("fold", "category").count().collect()
+    sizes = pages.groupBy("fold", "category").agg(F.sum(copies(pages))).collect()
     settings, fitting_folds = [], set()
     for number, trial in enumerate(trials):
         class_pages = Counter()

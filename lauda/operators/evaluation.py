@@ -1,6 +1,7 @@
 """Scores for any table of true (``category``) and ``predicted`` document types.
 
-One class holds most pages, so accuracy says little and the yardstick is macro F1.
+One class holds most pages, so accuracy says little and the yardstick is macro F1. A row with a
+column ``copies`` counts as that many pages.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.functions.numbers import share, value_for
+from lauda.functions.numbers import share, total, value_for
+from lauda.operators.duplicates import copies
 from lauda.operators.labels import CLASSES
 
 SCORES = ("precision_score", "recall_score", "f1_score")
@@ -41,13 +43,16 @@ def confusion_matrix(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
 def class_scores(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and type: ``support``, ``predictions``, ``correct`` and the three scores."""
 
+    def pages(condition: Column) -> Column:
+        return total(F.when(condition, copies(predictions)))
+
     def tally(code: int) -> Column:
         is_true, is_predicted = F.col("category") == code, F.col("predicted") == code
         return F.struct(
             F.lit(code).cast("long").alias("category"),
-            F.count_if(is_true).alias("support"),
-            F.count_if(is_predicted).alias("predictions"),
-            F.count_if(is_true & is_predicted).alias("correct"),
+            pages(is_true).alias("support"),
+            pages(is_predicted).alias("predictions"),
+            pages(is_true & is_predicted).alias("correct"),
         )
 
     scores = {

@@ -23,6 +23,7 @@ from lauda.operators.labels import (
     with_plain_name,
 )
 from lauda.operators.ranking import top_rows
+from lauda.session import materialize
 
 
 def occurrences(pages: DataFrame, tokens: Column, keep: Sequence[str] = ()) -> DataFrame:
@@ -37,6 +38,49 @@ def count_terms(pages: DataFrame, tokens: Column, by: Sequence[str] = ()) -> Dat
     return occurrences(pages, tokens, by).groupBy(*by, "term").agg(F.sum("copies").alias("freq"))
 
 
+def count_terms_and_measures(
+    pages: DataFrame, tokens: Column, measures: Mapping[str, Column], by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Term counts, and the ``copies`` of each combination of measures, from one pass over the text.
+
+    Every page sends one row without a term along with its tokens, and only the counts are stored.
+    """
+    measured = pages.withColumns({"copies": copies(pages), **measures})
+    with_marker = F.array_append(F.coalesce(tokens, F.array()), F.lit(None).cast("string"))
+    rows = measured.select(*by, "copies", *measures, F.explode_outer(with_marker).alias("term"))
+    on_marker = [F.when(F.isnull("term"), F.col(name)).alias(name) for name in measures]
+    counts = materialize(rows.groupBy(*by, "term", *on_marker).agg(F.sum("copies").alias("freq")))
+    return (
+        counts.where(F.isnotnull("term")).select(*by, "term", "freq"),
+        counts.where(F.isnull("term")).select(*by, *measures, F.col("freq").alias("copies")),
+    )
+
+
+def page_term_counts(pages: DataFrame, tokens: Column, keys: Sequence[str]) -> DataFrame:
+    """One row per page and ``term``, with its ``term_count``, counted without a shuffle.
+
+    A page without tokens keeps one row, whose term is null.
+    """
+    ordered = F.col("ordered")
+
+    def ends_run(end: Column) -> Column:
+        return ~F.get(ordered, end - 1).eqNullSafe(F.get(ordered, end))
+
+    edges = F.filter(F.sequence(F.lit(0), F.size(ordered)), ends_run)
+    runs = F.inline_outer(windows(F.col("edges"), 2)).alias("start", "end")
+    return (
+        pages.select(*keys, F.sort_array(tokens).alias("ordered"))
+        .withColumn("edges", edges)
+        .select(*keys, ordered, runs)
+        .where(F.isnotnull("end") | F.isnull("start"))
+        .select(
+            *keys,
+            F.get(ordered, "start").alias("term"),
+            (F.col("end") - F.col("start")).cast("long").alias("term_count"),
+        )
+    )
+
+
 def term_statistics(pages: DataFrame, tokens: Column, by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`count_terms`, with the number of pages that hold the term as ``doc_freq``.
 
@@ -58,9 +102,9 @@ def inverse_document_frequency(pages: Column, doc_freq: Column) -> Column:
     return F.log((pages + 1) / (doc_freq + 1))
 
 
-def freq_by_class() -> Column:
-    """Aggregate: an array with the summed ``freq`` of each document type."""
-    return F.array(*[total(F.when(F.col("category") == code, F.col("freq"))) for code in CLASSES])
+def freq_by_class(count: str = "freq") -> Column:
+    """Aggregate: an array with the summed count of each document type."""
+    return F.array(*[total(F.when(F.col("category") == code, F.col(count))) for code in CLASSES])
 
 
 def over_all_classes(class_counts: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauda.functions import vectors
-from lauda.functions.numbers import share
 from lauda.operators.joins import lookup
 from lauda.operators.ranking import with_position
-from lauda.operators.terms import inverse_document_frequency, term_statistics
+from lauda.operators.terms import inverse_document_frequency, page_term_counts, term_statistics
 
 MIN_DF = 5
 MAX_DF_PCT = 90
@@ -42,29 +41,21 @@ def sparse_vectors(pages: DataFrame, tokens: Column, vocabulary: DataFrame) -> D
     ``size`` is the vectors' length. The arrays ``indices``, ``terms``, ``term_counts`` and
     ``weights`` run in parallel, and the weights have Euclidean length 1.
     """
-    # Whole pages are shuffled once, after which both aggregates stay within their partition.
-    counts = (
-        pages.repartition("id")
-        .select("id", F.explode_outer(tokens).alias("term"))
-        .groupBy("id", "term")
-        .agg(F.count("*").alias("term_count"))
-    )
+    # Whole pages are shuffled once, after which the aggregate stays within its partition.
+    counts = page_term_counts(pages.repartition("id"), tokens, ["id"])
     product = (F.col("term_count") * F.col("idf")).alias("product")
     entry = F.when(F.col("idf").isNotNull(), F.struct("term_index", "term", "term_count", product))
     return (
-        lookup(counts, vocabulary.select("term", "term_index", "idf"), ["term"])
+        lookup(counts, vocabulary.drop("freq"), ["term"], frequency="doc_freq")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .withColumn("length", vectors.norm(F.col("entries.product")))
         .select(
             "id",
             F.lit(vocabulary.count()).alias("size"),
             F.col("entries.term_index").alias("indices"),
             F.col("entries.term").alias("terms"),
             F.col("entries.term_count").alias("term_counts"),
-            F.zip_with(
-                "entries.product", F.array_repeat("length", F.size("entries")), share
-            ).alias("weights"),
+            vectors.unit(F.col("entries.product")).alias("weights"),
         )
     )
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +45,7 @@ def _with_mean_vector(pages: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """The mean of the known words' vectors, or zeros."""
     means = page_vectors(pages, tokens.clean_tokens(F.col(BASIC)), word_vectors)
     zeros = F.array_repeat(F.lit(0.0), vector_length(word_vectors))
-    vector = array_to_vector(F.coalesce("embedding", zeros)).alias("vector")
+    vector = F.coalesce("embedding", zeros).alias("vector")
     folded = means.join(pages.select("id", "fold"), "id")
     return materialize(folded.select("id", "category", "fold", vector))
 
@@ -55,6 +54,6 @@ def _with_linguistic_vector(pages: DataFrame, word_forms: DataFrame) -> DataFram
     """Length, the share of all-capital words, and the share of each part of speech."""
     mix = lexicon.part_of_speech_mix(pages, tokens.word_runs(F.col(BASIC)), word_forms)
     shares = mix.groupBy("id").pivot("pos_tag", list(lexicon.TAGS)).max("word_share")
-    vector = array_to_vector(F.array(F.log1p("num_words"), "caps_share", *lexicon.TAGS))
+    vector = F.array(F.log1p("num_words"), "caps_share", *lexicon.TAGS)
     described = pages.join(shares, "id", "left").fillna(0.0, lexicon.TAGS)
     return materialize(described.select("id", "category", "fold", vector.alias("vector")))
