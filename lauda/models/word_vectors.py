@@ -1,84 +1,85 @@
-"""Word vectors learned from the corpus with skip-gram (Mikolov et al., 2013)."""
+"""Word vectors learned from the corpus, with the model as a table from start to end.
+
+Terms that stand near each other are counted and weighed by positive pointwise mutual information,
+the matrix that skip-gram factorises implicitly (Levy and Goldberg, 2014). Every term starts with
+a seeded random vector and then takes the weighted sum of its neighbours' vectors. Each such pass
+multiplies by that matrix, which brings out its leading directions.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.operators.joins import broadcast_limit, lookup
-from lauda.operators.page_vectors import mean_vectors, page_vectors
-from lauda.operators.ranking import frequency_cutoff
+from lauda.functions import vectors
+from lauda.functions.tokens import windows
+from lauda.operators.joins import lookup
+from lauda.operators.page_vectors import mean_vectors
 from lauda.operators.terms import count_terms, vocabulary_totals
-from lauda.session import materialize
+from lauda.session import materialize, spread
 
 DIMENSIONS = 100
 MIN_COUNT = 5
 
-# Per term, the trainer broadcasts two vectors of 4-byte numbers, the word and its tree code.
-_BYTES_PER_DIMENSION, _BYTES_PER_CODE = 8, 400
-_MIN_WORDS_PER_TASK, _MAX_WORDS_PER_TASK = 25_000, 100_000_000
-_WORDS_FOR_ONE_PASS = 500_000
-
 
 def fit_word_vectors(
     pages: DataFrame,
     tokens: Column,
     dimensions: int = DIMENSIONS,
     min_count: int = MIN_COUNT,
+    window: int = 2,
+    passes: int = 2,
     seed: int = 0,
 ) -> DataFrame:
-    """``term``, ``freq`` and ``embedding`` of every token that occurs ``min_count`` times.
+    """``term``, ``freq`` and unit ``embedding`` of every token that occurs ``min_count`` times.
 
-    MLlib sends its whole model to every task, so it trains only as many of the commonest terms
-    as fit the broadcast limit. Any rarer term gets the mean vector of the pages that it stands in,
-    by joins, and so the vocabulary has no cap. ``pages`` should be a stored table.
+    ``window`` is the number of neighbours on each side. A term that has none among the others
+    keeps its random vector, and is marked as not ``trained``. ``pages`` should be a stored table.
     """
-    spark = pages.sparkSession
     vocabulary = materialize(count_terms(pages, tokens).where(F.col("freq") >= min_count))
-    capacity = broadcast_limit(spark) // (dimensions * _BYTES_PER_DIMENSION + _BYTES_PER_CODE)
-    trained_from = frequency_cutoff(vocabulary, "freq", capacity)
-    if trained_from is None:
-        return vocabulary.withColumn("embedding", _untrained_vector(dimensions, seed))
+    associations = materialize(_associations(pages, tokens, vocabulary, window))
+    start = {"embedding": _random_vector(dimensions, seed), "trained": F.lit(False)}
+    model = materialize(spread(vocabulary, "term").withColumns(start))
+    for _ in range(passes):
+        contexts = model.select(F.col("term").alias("context"), "freq", "embedding")
+        pulls = lookup(associations, contexts, ["context"], "inner", frequency="freq")
+        sums = mean_vectors(pulls, ["term"], dimensions, weight="weight")
+        moved = sums.select("term", vectors.unit(F.col("embedding")).alias("moved"))
+        update = {"embedding": F.coalesce("moved", "embedding"), "trained": F.isnotnull("moved")}
+        model = materialize(model.join(moved, "term", "left").withColumns(update).drop("moved"))
+    return model
+
 
-    [(terms, words)] = vocabulary_totals(vocabulary).collect()
-    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + words // _MIN_WORDS_PER_TASK)
-    # Tasks train on their own pages and their updates are averaged, which calls for long steps.
-    skip_gram = Word2Vec(
-        inputCol="tokens",
-        vectorSize=dimensions,
-        minCount=trained_from,
-        numPartitions=max(busy_cores, words // _MAX_WORDS_PER_TASK),
-        maxIter=1 if words >= _WORDS_FOR_ONE_PASS else 2,
-        stepSize=0.1,
-        seed=seed,
-    ).fit(pages.select(tokens.alias("tokens")))
-    vectors = materialize(
-        skip_gram.getVectors().select("word", vector_to_array(F.col("vector")).alias("embedding"))
+def _associations(
+    pages: DataFrame, tokens: Column, vocabulary: DataFrame, window: int
+) -> DataFrame:
+    """The ``weight`` of each ``term`` and ``context`` that meet more often than by chance."""
+    runs = pages.select(tokens.alias("tokens")).select(
+        F.inline(windows(F.col("tokens"), window + 1))
+    )
+    following = F.explode(F.array(*runs.columns[1:])).alias("other")
+    pairs = (
+        runs.select("word_0", following)
+        .where(F.isnotnull("other"))
+        .groupBy(F.least("word_0", "other").alias("a"), F.greatest("word_0", "other").alias("b"))
+        .count()
     )
-    if vectors.count() < terms:
-        wanted = vocabulary.select(F.col("term").alias("word"))
-        rest = materialize(wanted.join(vectors, "word", "left_anti"))
-        vectors = vectors.unionByName(_from_contexts(pages, tokens, rest, vectors, dimensions))
+    for side in ("a", "b"):
+        pairs = lookup(
+            pairs, vocabulary.toDF(side, f"freq_{side}"), [side], "inner", f"freq_{side}"
+        )
 
-    embedding = F.coalesce("embedding", _untrained_vector(dimensions, seed))
-    embedded = vocabulary.join(vectors.withColumnRenamed("word", "term"), "term", "left")
-    return embedded.withColumn("embedding", embedding)
+    [(_, words)] = vocabulary_totals(vocabulary).collect()
+    by_chance = 2.0 * window * F.col("freq_a") * F.col("freq_b") / max(words, 1)
+    weighted = pairs.withColumn("weight", F.log(F.col("count") / by_chance)).where("weight > 0")
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("term", "context")
+    return weighted.select(both_ways, "weight")
 
 
-def _from_contexts(
-    pages: DataFrame, tokens: Column, words: DataFrame, known: DataFrame, dimensions: int
-) -> DataFrame:
-    """For each of the words, the mean vector of the pages that hold it."""
-    distinct_words = pages.select("id", F.explode(F.array_distinct(tokens)).alias("word"))
-    occurrences = lookup(distinct_words, words, ["word"], "inner")
-    contexts = occurrences.join(page_vectors(pages, tokens, known), "id")
-    return mean_vectors(contexts, ["word"], dimensions)
+def _random_vector(dimensions: int, seed: int) -> Column:
+    """A unit vector of random signs that depends on the term and the seed alone."""
 
+    def coordinate(place: Column) -> Column:
+        return (F.pmod(F.xxhash64("term", place, F.lit(seed)), 2) * 2 - 1) / dimensions**0.5
 
-def _untrained_vector(dimensions: int, seed: int) -> Column:
-    """A small random vector, like those that training starts from, for a term without context."""
-    positions = F.sequence(F.lit(1), F.lit(dimensions))
-    scale = 2.0**64 * dimensions
-    return F.transform(positions, lambda place: F.xxhash64("term", place, F.lit(seed)) / scale)
+    return F.transform(F.sequence(F.lit(1), F.lit(dimensions)), coordinate)

@@ -23,18 +23,6 @@ def top_rows(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def frequency_cutoff(terms: DataFrame, frequency: str, capacity: int) -> int | None:
-    """The lowest frequency that at most ``capacity`` terms reach, or None if there is none.
-
-    Taking that many top rows would send most of every partition to one place. The distinct
-    frequencies are far fewer: about the square root of the tokens at worst.
-    """
-    reaching = F.sum("count").over(Window.orderBy(F.desc(frequency)))
-    levels = terms.groupBy(frequency).count().withColumn("reaching", reaching)
-    [(cutoff,)] = levels.where(F.col("reaching") <= capacity).agg(F.min(frequency)).collect()
-    return cutoff
-
-
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``.
 
