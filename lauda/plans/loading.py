@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauda.session import small_table
-from lauda.sources.csv_delivery import CsvDelivery
+from lauda.sources.corpus import Corpus
+from lauda.sources.csv_delivery import CsvDelivery, CsvFiles
 from lauda.sources.csv_records import HEADERS, accepted
+from lauda.sources.schemas import TABLES
 from lauda.sources.store import Store
 
 TABLE_OF_KIND = {"train": "train_pages", "test": "test_pages", "submission": "submission_template"}
@@ -28,6 +32,17 @@ def load_delivery(delivery: CsvDelivery, store: Store) -> DataFrame:
     return accepted(records)
 
 
+def tables_or_files(
+    corpus: Corpus, paths: Mapping[str, str | None], store: Store
+) -> list[DataFrame]:
+    """For each kind, the CSV files at its path, loaded into the store, or the corpus's table."""
+    if given := {kind: path for kind, path in paths.items() if path}:
+        load_delivery(CsvFiles(store.spark, given), store)
+    loaded = Corpus(store.spark, store.root)
+    tables = [(loaded if kind in given else corpus, TABLE_OF_KIND[kind]) for kind in paths]
+    return [source.text_table(name).select(*TABLES[name]) for source, name in tables]
+
+
 def _load_report(records: DataFrame) -> DataFrame:
     """Per kind: its columns, its accepted rows, and its entries in the quarantine."""
     widths = [(kind, len(header)) for kind, header in HEADERS.items()]

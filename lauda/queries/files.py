@@ -8,15 +8,11 @@ from lauda.plans import preprocessing
 from lauda.plans.end_to_end import run_end_to_end
 from lauda.plans.loading import load_delivery
 from lauda.queries import sql
-from lauda.session import scratch_folder
 from lauda.sources import csv_records
 from lauda.sources.corpus import Corpus
-from lauda.sources.csv_delivery import CsvArchive, CsvDelivery
+from lauda.sources.csv_delivery import CsvArchive
 from lauda.sources.store import Store
 
-# A larger archive is parsed where it lies, as its files would swamp a file system's directory.
-MAX_UNPACKED_FILES = 10_000
-
 
 def csv_corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records of the archived CSV files, parsed straight from their table."""
@@ -28,7 +24,8 @@ def load_corpus_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered CSV files into typed tables, with bad files and records set aside."""
-    return load_delivery(_delivery(Corpus(spark, data_dir)), Store(spark, output_dir))
+    archive = CsvArchive(Corpus(spark, data_dir).table("corpus_files"))
+    return load_delivery(archive, Store(spark, output_dir))
 
 
 def clean_and_export(
@@ -69,12 +66,5 @@ def run_corpus_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Take the delivered CSV files through profiling, cleaning and comparison to the exports."""
-    corpus = Corpus(spark, data_dir)
-    return run_end_to_end(_delivery(corpus), corpus, Store(spark, output_dir))
-
-
-def _delivery(corpus: Corpus) -> CsvDelivery:
-    archive = CsvArchive(corpus.archived_files())
-    if archive.files.count() > MAX_UNPACKED_FILES:
-        return archive
-    return archive.unpack(scratch_folder(corpus.spark))
+    corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
+    return run_end_to_end(CsvArchive(corpus.table("corpus_files")), corpus, store)

@@ -1,18 +1,26 @@
-"""The two forms in which CSV files are delivered: in a folder, or as the rows of an archive."""
+"""The forms in which CSV files are delivered: in a folder, at given paths, or in an archive."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lauda.session import default_settings, materialize
-from lauda.sources.csv_folder import read_csv_folder, scan_files
-from lauda.sources.csv_records import parse_records, whole_file_pieces
+from lauda.operators.joins import lookup
+from lauda.operators.splits import stack
+from lauda.session import default_settings, materialize, scratch_folder, spread
+from lauda.sources.csv_folder import read_csv_folder, read_pieces, scan_files
+from lauda.sources.csv_records import parse_records
 
 # Most delivered files hold a few records. Spark's default would give a task only 32 of them.
 _SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+_FILES_PER_FOLDER = 256
+# Spark numbers the files that one task writes to a folder: part-<task>-<job>.c<serial>.txt.
+_UNPACKED_NAME = r"/folder=(\d+)/[^/]*\.c(\d+)\.txt\z"
 
 
 @dataclass(frozen=True)
@@ -32,6 +40,25 @@ class CsvFolder:
         return scan_files(self.spark, self.path).drop("content")
 
 
+@dataclass(frozen=True)
+class CsvFiles:
+    """For each kind that is delivered, a file or a folder of files, under any names."""
+
+    spark: SparkSession
+    paths: Mapping[str, str]
+
+    def records(self) -> DataFrame:
+        """All accepted and refused records, as a stored table."""
+        with default_settings(self.spark, _SMALL_FILE_SETTINGS):
+            kinds = (read_csv_folder(self.spark, path, kind) for kind, path in self.paths.items())
+            return materialize(reduce(DataFrame.unionByName, kinds))
+
+    def listing(self) -> DataFrame:
+        """One row per file, which changes when the file does."""
+        scans = {kind: scan_files(self.spark, path) for kind, path in self.paths.items()}
+        return stack(scans, "file_kind").drop("content")
+
+
 @dataclass(frozen=True)
 class CsvArchive:
     """A table with the ``file_id``, ``file_kind`` and ``csv_text`` of each file."""
@@ -39,20 +66,33 @@ class CsvArchive:
     files: DataFrame
 
     def records(self) -> DataFrame:
-        """All accepted and refused records, as a stored table."""
-        name = F.format_string("%s/%d.csv", "file_kind", "file_id")
-        pieces = whole_file_pieces(self.files.withColumn("file_name", name))
-        return materialize(parse_records(pieces))
+        """Restore the files and read them; all accepted and refused records, as a stored table."""
+        spark = self.files.sparkSession
+        path = scratch_folder(spark)
+        manifest = self._unpack(path)
+        place = {
+            name: F.regexp_extract("file_name", _UNPACKED_NAME, group).cast("long")
+            for group, name in enumerate(("folder", "serial"), start=1)
+        }
+        with default_settings(spark, _SMALL_FILE_SETTINGS):
+            pieces = read_pieces(spark, path, added_line_feed=True).withColumns(place)
+            known = lookup(pieces, manifest, list(place), "inner").drop(*place)
+            name = F.format_string("%s/%d.csv", "file_kind", "file_id")
+            return materialize(parse_records(known.withColumn("file_name", name)))
 
     def listing(self) -> DataFrame:
         """One row per file, which changes when the file does."""
         return self.files
 
-    def unpack(self, path: str) -> CsvFolder:
-        """Restore the files into a new folder."""
-        # The writer ends each file with a line break. CRLF leaves even a final bare CR as it was.
-        self.files.write.partitionBy("file_kind", "file_id").text(path, lineSep="\r\n")
-        return CsvFolder(self.files.sparkSession, path)
+    def _unpack(self, path: str) -> DataFrame:
+        """Have the executors write the files to hashed folders, and return where each one went."""
+        folders = max(math.ceil(self.files.count() / _FILES_PER_FOLDER), 1)
+        placed = self.files.withColumn("folder", F.pmod(F.xxhash64("file_id"), folders))
+        in_order = spread(placed, "folder").sortWithinPartitions("folder", "file_id")
+        writer = in_order.select("folder", "csv_text").write.partitionBy("folder")
+        writer.option("maxRecordsPerFile", 1).text(f"{path}/files")
+        serial = F.row_number().over(Window.partitionBy("folder").orderBy("file_id")) - 1
+        return materialize(placed.withColumn("serial", serial.cast("long")).drop("csv_text"))
 
 
-CsvDelivery = CsvFolder | CsvArchive
+CsvDelivery = CsvFolder | CsvFiles | CsvArchive

@@ -13,45 +13,72 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauda.functions.numbers import quotient
-from lauda.session import default_settings, materialize, small_table
+from lauda.session import default_settings, materialize
 from lauda.sources import csv_records
-from lauda.sources.filesystem import FileSystem, count_input_files
+from lauda.sources.filesystem import FileSystem, count_input_files, input_files
 
 # Files up to this size are read whole. Larger ones are read by many tasks, in chunks of lines.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 CHUNK_LINES = 1_000
 
+_COMPRESSED = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 _SCHEME = r"\A[^/]*/+"
 _KIND = rf"\A(?:file_kind=|sample_)?({'|'.join(csv_records.HEADERS)})(?:/|\.csv\z)"
 _FILE_ID = r"(?:\A|/)(?:file_id=(?=[^/]+/)|(?=[^/]+\z))(-?\d+)(?:/|\.csv\z)"
 
 
 def read_csv_folder(
+    spark: SparkSession, folder: str, kind: str | None = None, **sizes: int
+) -> DataFrame:
+    """The records of one file or all in a folder, as :func:`csv_records.parse_records` gives them.
+
+    With a ``kind``, the files may have any names. ``sizes`` are those of :func:`read_pieces`.
+    """
+    number = F.regexp_extract("file_name", _FILE_ID, 1).try_cast("long")
+    origin = {
+        "file_id": F.coalesce(number, F.xxhash64("file_name")),
+        "file_kind": F.lit(kind) if kind else F.regexp_extract("file_name", _KIND, 1),
+    }
+    return csv_records.parse_records(read_pieces(spark, folder, **sizes).withColumns(origin))
+
+
+def read_pieces(
     spark: SparkSession,
     folder: str,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     chunk_lines: int = CHUNK_LINES,
+    added_line_feed: bool = False,
 ) -> DataFrame:
-    """The records of all files, as :func:`csv_records.parse_records` gives them."""
+    """The files as runs of whole records. Where they are cut never changes a record.
+
+    ``added_line_feed`` says that the last byte of every file was put there by its writer.
+    Compressed files are refused at any size, as their length and their last byte are unknown.
+    """
     files = scan_files(spark, folder)
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
     name = _file_name(spark, folder, F.col("_metadata.file_path")).alias("file_name")
-
-    whole = files.where(is_small).select(name, F.col("content").cast("string").alias("csv_text"))
-    [(filled, large)] = files.agg(F.count("*"), F.count_if(~is_small)).collect()
-    if filled < count_input_files(files):
-        whole = whole.unionByName(_empty_files(spark, folder, files), allowMissingColumns=True)
-    pieces = csv_records.whole_file_pieces(whole)
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_small = is_plain & (F.col("_metadata.file_size") <= whole_file_bytes)
+    is_large = is_plain & (F.col("_metadata.file_size") > whole_file_bytes)
+
+    content = F.substring("content", 1, F.length("content") - int(added_line_feed))
+    whole = files.where(is_small).select(name, content.cast("string").alias("csv_text"))
+    [(read, large)] = files.agg(F.count_if(is_plain), F.count_if(is_large)).collect()
+    if read < count_input_files(files):
+        # A file of zero bytes is in Spark's listing, but gets no row in a scan.
+        listed = input_files(files).select(
+            _file_name(spark, folder, F.col("uri")).alias("file_name")
+        )
+        unread = listed.join(files.where(is_plain).select(name), "file_name", "left_anti")
+        whole = whole.unionByName(unread, allowMissingColumns=True)
+    packed = F.when(F.col("file_name").rlike(_COMPRESSED), csv_records.COMPRESSED)
+    pieces = csv_records.whole_file_pieces(whole).withColumn(
+        "unreadable", F.coalesce(packed, "unreadable")
+    )
     if large:
-        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-        pieces = pieces.unionByName(_pieces_of_large_files(_chunks(lines, name, chunk_lines)))
-
-    number = F.regexp_extract("file_name", _FILE_ID, 1).try_cast("long")
-    origin = {
-        "file_id": F.coalesce(number, F.xxhash64("file_name")),
-        "file_kind": F.regexp_extract("file_name", _KIND, 1),
-    }
-    return csv_records.parse_records(pieces.withColumns(origin))
+        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
+        chunks = _chunks(lines, name, chunk_lines, added_line_feed)
+        pieces = pieces.unionByName(_pieces_of_large_files(chunks))
+    return pieces
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,32 +91,28 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _file_name(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """A file's path below the folder."""
+    """A file's path below the folder, or its own name if it was given in place of one."""
     root = re.sub(_SCHEME, "", FileSystem(spark, folder).absolute(folder))
     encoded = F.regexp_replace(uri, _SCHEME, "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
-
+    below = F.substr(path, F.lit(len(root.rstrip("/")) + 2))
+    return F.coalesce(F.nullif(below, F.lit("")), F.substring_index(path, "/", -1))
 
-def _empty_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """Files of zero bytes, which are in Spark's listing but get no row in a scan."""
-    listed = small_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    scanned = files.select(F.col("_metadata.file_path").alias("uri"))
-    name = _file_name(spark, folder, F.col("uri")).alias("file_name")
-    return listed.select(name).join(scanned.select(name), "file_name", "left_anti")
 
-
-def _chunks(lines: DataFrame, file_name: Column, chunk_lines: int) -> DataFrame:
-    """The ``text`` of each run of lines. ``chunk`` sorts the runs of a file in their order."""
+def _chunks(
+    lines: DataFrame, file_name: Column, chunk_lines: int, added_line_feed: bool
+) -> DataFrame:
+    """The ``text`` of each run of lines, all ended. ``chunk`` puts a file's runs in order."""
     numbered = lines.select(
         file_name,
+        (F.col("_metadata.file_size") - int(added_line_feed)).alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.concat("value", F.lit("\n")).alias("line"),
     )
     chunk = F.struct("block", quotient(F.col("serial"), chunk_lines).alias("run")).alias("chunk")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("serial", "line")))["line"], "")
-    return materialize(numbered.groupBy("file_name", chunk).agg(text.alias("text")))
+    return materialize(numbered.groupBy("file_name", "file_bytes", chunk).agg(text.alias("text")))
 
 
 def _pieces_of_large_files(chunks: DataFrame) -> DataFrame:
@@ -107,7 +130,9 @@ def _pieces_of_large_files(chunks: DataFrame) -> DataFrame:
         "file_name",
         "chunk",
         F.is_valid_utf8(text).alias("is_utf8"),
-        F.when(F.col("chunk.block") == 0, csv_records.header_line(text)).alias("header"),
+        csv_records.header_line(text).alias("header"),
+        "file_bytes",
+        F.octet_length(text).alias("chunk_bytes"),
         (~text.rlike(only_ended_records)).alias("opens"),
         (~reopened.rlike(only_ended_records)).alias("stays_open"),
         (F.length(first_record) - 1).alias("rest_of_record"),
@@ -122,14 +147,24 @@ def _pieces_of_large_files(chunks: DataFrame) -> DataFrame:
     last_set = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), True)
     ends_inside = (F.coalesce(last_set.over(in_order), F.lit(0)) + F.col("flips")) % 2 == 1
     record_start = F.when(~inside | (F.col("rest_of_record") > 0), F.col("chunk"))
+    # The chunks exceed the file by the line feed that it did not end with, less any byte-order
+    # mark, whose three bytes Spark skips.
+    is_last = F.lead("chunk").over(in_order).isNull()
+    surplus = F.pmod(F.sum("chunk_bytes").over(whole_file) - F.col("file_bytes"), 3)
     edges = (
-        flags.withColumn("flips", F.count_if(opens & ~stays_open).over(in_order))
+        flags.withColumn("surplus", F.when(is_last, surplus).otherwise(0).cast("int"))
+        .withColumn("begun", is_last | F.bool_or(F.col("header") != "").over(in_order))
+        .where("begun")
+        .withColumn("flips", F.count_if(opens & ~stays_open).over(in_order))
         .withColumn("ends_inside", ends_inside)
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_order))
         .select(
             "file_name",
             "chunk",
-            F.bool_and("is_utf8").over(whole_file).alias("is_utf8"),
+            "surplus",
+            F.when(
+                ~F.bool_and("is_utf8").over(whole_file), csv_records.NOT_UTF8
+            ).alias("unreadable"),
             F.first("header").over(whole_file).alias("header"),
             (F.row_number().over(in_order) == 1).alias("is_first"),
             F.when(inside, F.col("rest_of_record")).otherwise(0).alias("handed_back"),
@@ -145,8 +180,6 @@ def _pieces_of_large_files(chunks: DataFrame) -> DataFrame:
     parts = (
         F.when(F.col("is_first"), F.array(part("chunk", csv_records.after_header(text))))
         .when(cut == 0, F.array(part("chunk", text)))
-        # After a quote that never closes, the rest of the file is refused chunk by chunk.
-        .when(F.col("never_closed"), F.array(part("chunk", reopened)))
         .when(cut < 0, F.array(part("previous_owner", text)))
         .otherwise(
             F.array(
@@ -157,8 +190,11 @@ def _pieces_of_large_files(chunks: DataFrame) -> DataFrame:
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("chunk", "part")))["part"], "")
     return (
         chunks.join(edges, ["file_name", "chunk"])
-        .select("file_name", "is_first", "is_utf8", "header", "chunk", F.inline(parts))
-        .groupBy("file_name", "is_utf8", "header", "owner")
+        # What follows a quote that never closes is refused with the record in which it opened.
+        .where(~F.col("never_closed"))
+        .withColumn("text", F.left(text, F.length(text) - F.col("surplus")))
+        .select("file_name", "is_first", "unreadable", "header", "chunk", F.inline(parts))
+        .groupBy("file_name", "unreadable", "header", "owner")
         .agg(F.bool_or("is_first").alias("is_first"), joined.alias("records"))
         .drop("owner")
     )

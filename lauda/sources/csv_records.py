@@ -30,6 +30,9 @@ _SOUND_FIELD = rf'\G("{_INSIDE_QUOTES}"|[^",]*+),'
 RECORD = rf"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 ENDED_RECORD = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\r?\n"
 
+NOT_UTF8, COMPRESSED = "not_utf8", "compressed"
+
+_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _HEADER = r"\A\x{feff}?+(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 _INTEGER = r"\A-?[0-9]+\z"
 
@@ -49,7 +52,7 @@ def whole_file_pieces(files: DataFrame) -> DataFrame:
     text = F.coalesce("csv_text", F.lit(""))
     columns = {
         "is_first": F.lit(True),
-        "is_utf8": F.is_valid_utf8(text),
+        "unreadable": F.when(~F.is_valid_utf8(text), NOT_UTF8),
         "header": header_line(text),
         "records": after_header(text),
     }
@@ -60,14 +63,15 @@ def parse_records(pieces: DataFrame) -> DataFrame:
     """One row per record, with ``id``, ``body``, ``category`` and the pieces' other columns.
 
     ``problem`` is null for an accepted record. Otherwise it gives the reason, and ``rejected``
-    holds the record as it came, or the header line where the whole file is refused.
+    holds the record as it came, or the header line where the whole file is refused. A quote that
+    never closes spoils the rest of its file, of which only that record's first line is kept.
     """
-    origin = pieces.drop("is_first", "is_utf8", "header", "records").columns
+    origin = pieces.drop("is_first", "unreadable", "header", "records").columns
     expected = value_for(F.col("file_kind"), HEADERS, "array<string>")
     header, record, fields = F.col("header"), F.col("record"), F.col("fields")
     header_fits = _is_whole(_fields(header), header) & (_values(_fields(header)) == expected)
     file_problem = (
-        F.when(~F.col("is_utf8"), "not_utf8")
+        F.when(F.isnotnull("unreadable"), F.col("unreadable"))
         .when(header == "", "empty_file")
         .when(expected.isNull(), "unknown_kind")
         .when(~F.coalesce(header_fits, F.lit(False)), "wrong_header")
@@ -85,6 +89,8 @@ def parse_records(pieces: DataFrame) -> DataFrame:
         .when(value("Category").isNotNull() & _integer(value("Category")).isNull(), "bad_category")
     )
     refused = F.col("problem").isNotNull()
+    first_line = F.substring_index(record, "\n", 1)
+    evidence = F.when(record.rlike(_CLOSED_RECORD), record).otherwise(first_line)
     entries = F.when(~refused, records).when(F.col("is_first"), F.array(header))
     return (
         pieces.withColumn("problem", file_problem)
@@ -98,7 +104,7 @@ def parse_records(pieces: DataFrame) -> DataFrame:
             F.when(~refused, value("Body")).alias("body"),
             F.when(~refused, _integer(value("Category"))).alias("category"),
             "problem",
-            F.when(refused, record).alias("rejected"),
+            F.when(refused, evidence).alias("rejected"),
         )
     )
 

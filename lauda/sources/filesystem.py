@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lauda.session import task_count
+
 
 class FileSystem:
     """The Hadoop file system that holds a given folder."""
@@ -36,6 +38,15 @@ class FileSystem:
         self._hadoop.createNewFile(self._path(path))
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan. No name enters Python or a plan."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    strings = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toIndexedSeq()
+    names = spark._jsc.sc().parallelize(listed, task_count(spark), strings.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark).toDF("uri")
+
+
 def count_input_files(scan: DataFrame) -> int:
     """How many files Spark listed for a scan, without copying their names to Python."""
     return len(scan._jdf.inputFiles())

@@ -1,6 +1,7 @@
 """Reading and writing CSV. The broken files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from collections import Counter
@@ -10,7 +11,7 @@ import pytest
 
 from lauda.plans.loading import load_delivery
 from lauda.queries import files
-from lauda.sources.csv_delivery import CsvFolder
+from lauda.sources.csv_delivery import CsvArchive, CsvFolder
 from lauda.sources.csv_exports import write_csv
 from lauda.sources.csv_folder import read_csv_folder
 from lauda.sources.csv_records import HEADERS, parse_records, whole_file_pieces
@@ -105,15 +106,16 @@ def test_archived_files_load_as_a_strict_reader_reads_them(spark, medium_corpus,
     assert_same_rows(job(spark, medium_corpus), [row for f in archive for row in strictly_read(f)])
 
 
-def test_an_archive_too_large_to_unpack_loads_the_same(spark, medium_corpus, store, monkeypatch):
-    def load():
-        accepted = files.load_corpus_files(spark, medium_corpus, store.root)
-        return accepted, store.read("quarantine").drop("file_name")
-
-    unpacked = load()
-    monkeypatch.setattr(files, "MAX_UNPACKED_FILES", 0)
-    for in_place, expected in zip(load(), unpacked):
-        assert_same_rows(in_place, expected)
+def test_unpacking_into_many_folders_changes_no_record(table):
+    texts = [None, "", "Id,Body", "Id,Body\n8,z\r", 'Id,Body\n1,"cut\noff', "Id,Body\n1,é\n", "x"]
+    rows = [(number - 300, "test", texts[number % 7]) for number in range(700)]
+    archive = table(rows, "file_id long, file_kind string, csv_text string")
+    columns = ["file_id", "file_kind", *RESULT, "rejected"]
+    unpacked = CsvArchive(archive).records()
+    assert_same_rows(
+        unpacked.select(columns), parse_records(whole_file_pieces(archive)).select(columns)
+    )
+    assert unpacked.where("file_id = -297").first().file_name == "test/-297.csv"
 
 
 def test_loading_writes_tables_quarantine_and_report(tmp_path, store):
@@ -164,16 +166,28 @@ def test_a_file_read_in_chunks_gives_the_records_of_the_whole(
         "train/1.csv": "\N{BOM}Id,Body,Category\r\n" + "".join(map(record, range(300))),
         "train/2.csv": "Id,Body,Category\n" + "".join(map(record, range(200))) + '7,"end",1',
         "train/3.csv": "Codigo,Texto\n" + "".join(map(record, range(50))),
+        "test/4.csv": "Id,Body\n7,y\n8,z\r",
+        "test/5.csv": "\N{BOM}Id,Body\n8,z\r",
+        "test/6.csv": "\N{BOM}\n\r\n\n\nId,Body\n8,z\r\n",
+        "test/7.csv": 'Id,Body\n1,a\n2,"open\n' + "3,b\n" * 600,
+        "test/8.csv": 'Id,Body\n"1\n\n","open\r\n\n',
+        "test/9.csv.gz": gzip.compress(b"Id,Body\n1,a\n"),
+        "test/10.csv": "\n\n\n",
+        "test/11.csv": b"Id,Body\n1,a\n2,r\xe9u",
+        "test/12.csv": "Id,Body",
     }
     folder = deliver(tmp_path, contents)
     chunked = read_csv_folder(spark, folder, whole_file_bytes=0, chunk_lines=chunk_lines)
     assert_same_rows(chunked, read_csv_folder(spark, folder))
+    outcomes = dict(chunked.selectExpr("file_name", "coalesce(body, problem)").collect())
+    tricky = [outcomes[f"test/{name}"] for name in ("5.csv", "6.csv", "8.csv", "9.csv.gz")]
+    assert tricky == ["z\r", "z", "bad_quoting", "compressed"]
 
 
 def test_a_quote_that_never_closes_is_not_gathered_in_one_row(spark, tmp_path):
     folder = deliver(tmp_path, {"test.csv": 'Id,Body\n1,a\n2,"open\n' + "3,b\n" * 1_000})
     rows = read_csv_folder(spark, folder, whole_file_bytes=0, chunk_lines=10).collect()
-    assert Counter(row.problem for row in rows)[None] == 1
+    assert Counter(row.problem for row in rows) == {None: 1, "bad_quoting": 1}
     assert max(len(row.rejected or "") for row in rows) < 100
 
 
