@@ -12,17 +12,20 @@ from lauda.queries.features import TFIDF_VOCABULARY_SQL
 from lauda.sources.corpus import Corpus
 from lauda.sources.store import Store
 from lauda.streaming import jobs
-from lauda.streaming.feed import replay_feed
+from lauda.streaming.feed import BATCH_BYTES, replay_feed
 
 _DELIVERIES = "(SELECT DISTINCT * FROM page_feed)"
 
 
 def stream_clean_pages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Clean arriving pages at both levels and append each delivery exactly once."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
-    return jobs.clean_pages(replay_feed(corpus, store), corpus.stop_words(), store)
+    return jobs.clean_pages(replay_feed(corpus, store, batch_bytes), corpus.stop_words(), store)
 
 
 STREAM_CLEAN_PAGES_SQL = f"""
@@ -31,11 +34,14 @@ SELECT delivery_id, id, category, body_basica, body_completa FROM {sql.cleaned(_
 
 
 def stream_distinct_texts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the distinct labelled texts and their numbers of deliveries current."""
     store = Store(spark, output_dir)
-    return jobs.distinct_texts(replay_feed(Corpus(spark, data_dir), store), store)
+    return jobs.distinct_texts(replay_feed(Corpus(spark, data_dir), store, batch_bytes), store)
 
 
 STREAM_DISTINCT_TEXTS_SQL = f"""
@@ -46,11 +52,14 @@ QUALIFY row_number() OVER (PARTITION BY body ORDER BY id, delivery_id) = 1
 
 
 def stream_daily_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Track volume, class mix, missing and short texts and lateness per day of extraction."""
     store = Store(spark, output_dir)
-    return jobs.daily_profile(replay_feed(Corpus(spark, data_dir), store), store)
+    return jobs.daily_profile(replay_feed(Corpus(spark, data_dir), store, batch_bytes), store)
 
 
 STREAM_DAILY_PROFILE_SQL = f"""
@@ -64,11 +73,14 @@ FROM (SELECT *, len({sql.tokens("body")}) AS words FROM {_DELIVERIES}) GROUP BY
 
 
 def stream_top_words_by_class(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep running word counts per class, and show the ten most frequent words of each."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
-    counts = jobs.word_counts(replay_feed(corpus, store), corpus.stop_words(), store)
+    counts = jobs.word_counts(replay_feed(corpus, store, batch_bytes), corpus.stop_words(), store)
     return top_terms(counts, 10, ["category"])
 
 
@@ -80,7 +92,12 @@ SELECT category, term_rank, term, freq FROM {sql.top("counts", 10, "category")}
 """
 
 
-def stream_triage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_triage(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Sort arriving pages into the five types with a naive Bayes model that is fitted once."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
     stop_words = corpus.stop_words()
@@ -88,7 +105,7 @@ def stream_triage(spark: SparkSession, data_dir: str, output_dir: str | None = N
         pages = full_training_text(corpus.table("train_pages"), stop_words)
         NaiveBayes.fit(pages).save(store, "model")
     model = NaiveBayes.load(store, "model")
-    return jobs.triage(replay_feed(corpus, store), model, stop_words, store)
+    return jobs.triage(replay_feed(corpus, store, batch_bytes), model, stop_words, store)
 
 
 STREAM_TRIAGE_SQL = f"""
@@ -116,11 +133,14 @@ QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY log_score DESC, cla
 
 
 def stream_upsert_stages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Merge new, rescanned and relabelled pages into the stage table, cleaning only those."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
-    deliveries = replay_feed(corpus, store)
+    deliveries = replay_feed(corpus, store, batch_bytes)
     return jobs.upsert_stages(deliveries, corpus.train_pages(), corpus.stop_words(), store)
 
 

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lauda.session import default_settings
 from lauda.sources.corpus import Corpus
-from lauda.sources.filesystem import count_input_files
 from lauda.sources.schemas import TABLES, ddl
 from lauda.sources.store import Store
 from lauda.streaming.tables import BatchTable
 
 FEED_SCHEMA = ddl(TABLES["page_feed"])
-REPLAY_BATCHES = 3
+BATCH_BYTES = 2**30
+
+_PIECES = 3
 
 # State grows with the feed, so it is kept on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -27,30 +28,33 @@ _STATE_SETTINGS = {
 }
 
 
-def read_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def read_deliveries(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The deliveries in a folder of Parquet files, each once.
 
-    No delivery is too late and a repeat may come at any time, so there is no watermark. The
-    price is one 8-byte key of state per delivery.
+    A batch takes files up to ``batch_bytes``, and at least one. No delivery is too late and a
+    repeat may come at any time, so there is no watermark. The price is one 8-byte key of state
+    per delivery.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    arrivals = reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    return arrivals.dropDuplicates(["delivery_id"])
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder).select(*TABLES["page_feed"]).dropDuplicates(["delivery_id"])
 
 
-def replay_feed(corpus: Corpus, store: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A corpus's stored ``page_feed`` as a stream of several batches.
+def replay_feed(corpus: Corpus, store: Store, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """What is new in a corpus's ``page_feed``, as a stream of batches of up to ``batch_bytes``.
 
-    A table of enough files is streamed where it lies. One of fewer is first divided into new
-    files in the store's ``inbox``.
+    A batch cannot take part of a file, so each file of the feed is first cut into pieces in the
+    store's ``inbox``. That happens once for each file name, so files must not change once there.
+    An arrival that would fit one batch still takes several, and a stop then costs only one.
     """
-    folder = corpus.path("page_feed")
-    feed = corpus.spark.read.schema(FEED_SCHEMA).parquet(folder)
-    files = count_input_files(feed)
-    if files < batches:
-        files, folder = batches, f"{store.root}/inbox"
-        feed.repartition(files).write.parquet(folder, mode="append")
-    return read_deliveries(corpus.spark, folder, math.ceil(files / batches))
+    spark, inbox = corpus.spark, f"{store.root}/inbox"
+    parent, name = corpus.path("page_feed").rsplit("/", 1)
+    before = store.files.size(inbox) if store.files.exists(inbox) else 0
+    # Only as a pattern can a stream's path name a single file as well as a folder.
+    arrivals = spark.readStream.schema(FEED_SCHEMA).parquet(f"{parent}/{{{name}}}")
+    pieces = arrivals.withColumn("piece", F.pmod(F.xxhash64("delivery_id"), _PIECES))
+    catch_up(pieces.writeStream.partitionBy("piece").option("path", inbox), spark, inbox)
+    share = (store.files.size(inbox) - before) // _PIECES
+    return read_deliveries(spark, inbox, min(share or batch_bytes, batch_bytes))
 
 
 def catch_up(writer: DataStreamWriter, spark: SparkSession, table_folder: str) -> None:

@@ -23,7 +23,7 @@ from lauda.operators.ranking import top_rows
 from lauda.session import materialize
 from lauda.sources.store import Store
 from lauda.streaming.feed import catch_up, maintain
-from lauda.streaming.tables import INITIAL_BATCH, BatchTable, KeyedTable
+from lauda.streaming.tables import BatchTable, KeyedTable
 
 
 def clean_pages(deliveries: DataFrame, stop_words: Collection[str], store: Store) -> DataFrame:
@@ -97,25 +97,21 @@ def triage(
 def upsert_stages(
     deliveries: DataFrame, pages: DataFrame, stop_words: Collection[str], store: Store
 ) -> DataFrame:
-    """Keep the ``stages`` table, which starts from ``pages``, at every page's latest state.
+    """Keep the stage table, which starts from ``pages``, at every page's latest state.
 
-    Only deliveries that beat the stored state are cleaned and written. A page whose latest state
-    has no valid class stays in the table without text, so that no older delivery can revive it.
+    ``starting_stages`` is written once, and no batch reads it, as any delivery beats its rows.
+    ``delivered_stages`` holds the rest, and only deliveries that beat it are cleaned and written.
+    A page whose latest state has no valid class stays there without text, so that no older
+    delivery can revive it.
     """
     state = "id long, delivery_id long, extracted_at timestamp_ntz, category long"
     schema = f"{state}, {RAW} string, {BASIC} string, {FULL} string"
-    table = KeyedTable(store, "stages", schema, ["id"])
-
-    if not table.has_batch(INITIAL_BATCH):
-        undelivered = {
-            "delivery_id": F.lit(None).cast("long"),
-            "extracted_at": F.lit(None).cast("timestamp_ntz"),
-        }
-        start = cleaning.clean_both(labels.valid_pages(pages), stop_words)
-        table.write_batch(start.withColumns(undelivered), INITIAL_BATCH)
+    table = KeyedTable(store, "delivered_stages", schema, ["id"])
+    if store.find("starting_stages") is None:
+        store.write("starting_stages", cleaning.clean_both(labels.valid_pages(pages), stop_words))
 
     def newer_states(batch: DataFrame) -> DataFrame:
-        # Nulls sort first, so any delivery beats a starting row and a known time beats none.
+        # Nulls sort first, so a known time beats none.
         version = F.struct("extracted_at", "delivery_id")
         latest = materialize(top_rows(batch, 1, [version.desc()], "rank", ["id"]))
         affected = lookup(table.read_unmerged(), latest.select("id"), ["id"], "inner")
@@ -126,7 +122,10 @@ def upsert_stages(
         kept = winners.withColumn(RAW, F.when(labels.is_valid(), F.col(RAW)))
         return cleaning.clean_both(kept, stop_words).drop("rank", "stored", "received_at")
 
-    current = labels.valid_pages(maintain(table, deliveries, newer_states))
+    delivered = maintain(table, deliveries, newer_states)
+    delivered_ids = table.read_unmerged().select("id")
+    untouched = lookup(store.read("starting_stages"), delivered_ids, ["id"], "left_anti")
+    current = labels.valid_pages(delivered).unionByName(untouched, allowMissingColumns=True)
     return current.select("id", "delivery_id", "category", BASIC, FULL)
 
 

@@ -20,9 +20,6 @@ from lauda.operators.ranking import top_rows
 from lauda.session import small_table
 from lauda.sources.store import COMMITTED, Store
 
-# The number under which a table's starting rows are stored, ahead of the stream's batch 0.
-INITIAL_BATCH = -1
-
 _PART = re.compile(r"batches=(-?\d+)_(-?\d+)_[0-9a-f]+")
 
 

@@ -1,6 +1,7 @@
 """Streams across batches, restarts and failures."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -86,10 +87,39 @@ def test_a_half_written_batch_is_invisible_and_redone(
     assert_matches_sql(result, expected_sql(name), odd_corpus)
 
 
-def test_replaying_the_feed_changes_nothing(spark, odd_corpus, store):
+def test_a_rerun_on_an_unchanged_feed_writes_nothing(spark, odd_corpus, store):
     first = streams.stream_upsert_stages(spark, odd_corpus, store.root).collect()
-    assert len(list(Path(store.root).glob("stages_checkpoint/commits/[0-9]"))) == 3
+    assert len(list(Path(store.root).glob("delivered_stages_checkpoint/commits/[0-9]"))) == 3
+    written = set(Path(store.root).rglob("*"))
     assert_same_rows(streams.stream_upsert_stages(spark, odd_corpus, store.root), first)
+    assert set(Path(store.root).rglob("*.parquet")) <= written
+    assert set(Path(store.root).glob("*_checkpoint/commits/*")) <= written
+
+
+def test_a_feed_sent_again_changes_nothing_and_batches_keep_their_bound(
+    spark, odd_corpus, tmp_path, store
+):
+    feed = tmp_path / "corpus" / "page_feed.parquet"
+    feed.mkdir(parents=True)
+    for names, batch_bytes in ((["a"], 10**9), (["b", "c"], 1)):
+        for name in names:
+            shutil.copy(f"{odd_corpus}/page_feed.parquet", feed / f"{name}.parquet")
+        result = streams.stream_daily_profile(spark, str(feed.parent), store.root, batch_bytes)
+    assert_matches_sql(result, expected_sql("daily_profile"), odd_corpus)
+    batches = list(Path(store.root).glob("daily_profile_checkpoint/commits/[0-9]*"))
+    assert len(batches) == len(list(Path(store.root).glob("inbox/*/*.parquet"))) == 9
+
+
+def test_a_batch_of_upserts_never_reads_the_starting_rows(spark, odd_corpus, store, monkeypatch):
+    scanned, write_batch = [], KeyedTable.write_batch
+
+    def watch(table, rows, batch_id):
+        scanned.extend(rows.inputFiles())
+        write_batch(table, rows, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "write_batch", watch)
+    streams.stream_upsert_stages(spark, odd_corpus, store.root)
+    assert scanned and all("/delivered_stages/" in path for path in scanned)
 
 
 def test_a_table_can_be_divided_by_class(table, store):
