@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -16,8 +15,6 @@ from lauda.functions import vectors
 from lauda.operators.page_vectors import mean_vectors, with_distance_from_mean
 from lauda.session import cached
 
-log = logging.getLogger(__name__)
-
 # A clustering has settled when this share of the points has no nearer mean than its own.
 SETTLED_SHARE = 0.985
 
@@ -42,7 +39,8 @@ def _fit(rows: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """Run k-means until the means move little against the spread of the points.
 
     Most passes of a run to the very end move only a few points. The outcome is checked instead,
-    and a stricter attempt follows if it has not settled or has left a cluster empty.
+    and a stricter attempt follows if it has not settled or has left a cluster empty. Unsettled
+    clusters are never returned.
     """
     count, variances = rows.agg(F.count("*"), Summarizer.variance(F.col("features"))).first()
     tolerance = _FIRST_TOLERANCE * math.sqrt(variances.toArray().sum())
@@ -60,8 +58,7 @@ def _fit(rows: DataFrame, clusters: int, seed: int) -> KMeansModel:
             ).fit(features)
             if _has_settled(model.transform(rows), clusters, len(variances)):
                 return model
-    log.warning("The clusters have not settled after %d attempts.", _MAX_ATTEMPTS)
-    return model
+    raise RuntimeError(f"{clusters} clusters have not settled in {_MAX_ATTEMPTS} attempts.")
 
 
 def _has_settled(assigned: DataFrame, clusters: int, dimensions: int) -> bool:

@@ -6,14 +6,12 @@ hashing ids with a seed: results depend neither on row order nor on retried task
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauda.functions.numbers import quotient
 from lauda.operators.labels import class_sizes
-from lauda.operators.neighbours import nearest_in_class
+from lauda.operators.neighbours import BLOCK_POINTS, nearest_in_class
 from lauda.operators.page_vectors import with_distance_from_mean
 from lauda.operators.ranking import with_position
 from lauda.session import materialize, spread
@@ -45,7 +43,9 @@ def oversample(pages: DataFrame) -> DataFrame:
     return repeat_rows(with_appearances(pages), "appearances", "copy_no")
 
 
-def synthesize(points: DataFrame, neighbours: int = 5, seed: int = 0) -> DataFrame:
+def synthesize(
+    points: DataFrame, neighbours: int = 5, seed: int = 0, block_points: int = BLOCK_POINTS
+) -> DataFrame:
     """New points that fill every class up to the largest (SMOTE; Chawla et al., 2002).
 
     The points of a class take turns as source. Each new point lies at a random place between its
@@ -56,10 +56,11 @@ def synthesize(points: DataFrame, neighbours: int = 5, seed: int = 0) -> DataFra
     rare = {category: size for category, size in sizes.items() if 2 <= size < largest}
     members = points.where(F.col("category").isin(*rare)).select("id", "category", "embedding")
 
+    pairs = nearest_in_class(members, rare, neighbours, seed, block_points)
     sources = (
         with_position(members, ["category"], ["id"])
         .withColumn("turns", _even_share(largest - F.col("group_size")))
-        .join(_neighbour_lists(members, rare, neighbours, seed), "id")
+        .join(_neighbour_lists(members, pairs), "id")
     )
     sample_no = (F.col("turn") - 1) * F.col("group_size") + F.col("position") + 1
 
@@ -111,11 +112,8 @@ def _even_share(amount: Column) -> Column:
     return quotient(amount, size) + (F.col("position") < amount % size).cast("long")
 
 
-def _neighbour_lists(
-    points: DataFrame, sizes: Mapping[int, int], count: int, seed: int
-) -> DataFrame:
-    """Per ``id``, the ids and vectors of its ``count`` nearest neighbours."""
+def _neighbour_lists(points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per ``id``, the ids and vectors of the neighbours that it is paired with."""
     others = points.select(F.col("id").alias("neighbour_id"), "embedding")
     entries = F.sort_array(F.collect_list(F.struct("neighbour_id", "embedding")))
-    pairs = nearest_in_class(points, sizes, count, seed).join(others, "neighbour_id")
-    return pairs.groupBy("id").agg(entries.alias("neighbours"))
+    return pairs.join(others, "neighbour_id").groupBy("id").agg(entries.alias("neighbours"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauda.functions import tokens
+from lauda.functions.numbers import share
 from lauda.operators.joins import lookup
 from lauda.operators.ranking import top_rows
 from lauda.session import materialize, small_table
@@ -45,19 +46,21 @@ _AREAS = r"cidade|comarca|estado|foro|município|protocolo"
 _STREETS = r"Avenida|Praça|Rua"
 _FIRMS = r"Advocacia|Advogados|Ltda"
 
-_CUE_WORD = rf"(?iu)\A(?:{_TITLES}|{_AREAS}|{_STREETS}|{_FIRMS})\z"
+_CUE_WORDS = rf"{_TITLES}|{_AREAS}|{_STREETS}|{_FIRMS}"
+_CUE_WORD = rf"(?iu)\A(?:{_CUE_WORDS})\z"
 _NAME = r"\p{Lu}\p{L}++(?![\p{N}_-])"
 _OF = r" (?i:d[aeo]s?) "
-_PLACE = rf"{_NAME}(?:(?:{_OF}| ){_NAME})?"
-# Group 1 of each pattern is the name. None has more than _MAX_NAME_WORDS words.
+# A name runs on as far as its capitals do, but not into the next cue.
+_WHOLE_NAME = rf"{_NAME}(?:(?:{_OF}| )(?!(?iu:{_CUE_WORDS}|{_COURTS})(?!\p{{L}})){_NAME})*+"
+# Group 1 of each pattern is the name.
 _CUES = (
-    ("person", rf"\b(?:{_TITLES}) ({_NAME}(?:(?:{_OF}| ){_NAME}){{0,2}})"),
-    ("organisation", rf"\b((?iu:{_COURTS}){_OF}{_PLACE}|(?:{_NAME} & )?{_NAME} (?:{_FIRMS})\b)"),
-    ("place", rf"\b(?iu:{_AREAS}|{_COURTS}){_OF}({_PLACE})"),
-    ("place", rf"\b((?:{_STREETS}) {_PLACE})"),
+    ("person", rf"\b(?:(?:{_TITLES}) )+({_WHOLE_NAME})"),
+    ("organisation", rf"\b((?iu:{_COURTS}){_OF}{_WHOLE_NAME})"),
+    ("organisation", rf"\b((?:{_NAME} & )?{_NAME} (?:{_FIRMS})\b)"),
+    ("place", rf"\b(?iu:{_AREAS}|{_COURTS}){_OF}({_WHOLE_NAME})"),
+    ("place", rf"\b((?:{_STREETS}) {_WHOLE_NAME})"),
     ("other_name", r"(\p{Lu}(?<=\p{Ll} .)\p{Ll}{2,}+)(?![\p{L}\p{N}_-])"),
 )
-_MAX_NAME_WORDS = 6
 _CAPITALISED = r"\p{Lu}\p{Ll}{2}"
 _MIN_CAPITALISED_SHARE = 0.5
 
@@ -68,13 +71,14 @@ def gazetteer(pages: DataFrame) -> DataFrame:
     Cues also catch ordinary words. Those are dropped again, as the same pages mostly write them
     without a capital.
     """
-    cased = materialize(pages.where(F.col("text").rlike(_CAPITALISED)).select("text"))
+    page_no = F.monotonically_increasing_id().alias("page_no")
+    cased = materialize(pages.where(F.col("text").rlike(_CAPITALISED)).select(page_no, "text"))
     votes = _announced_names(cased).groupBy("name", "entity_type").count()
     order = [F.col("entity_type") == "other_name", F.desc("count"), "entity_type"]
     winners = top_rows(votes, 1, order, "rank", by=["name"]).select("name", "entity_type")
     candidates = materialize(winners.where(~F.col("name").isin(*INSTITUTIONS)))
     proper = (
-        _matches(cased, candidates, keys=[])
+        _matches(cased, candidates, ["page_no"])
         .groupBy("name", "entity_type")
         .agg(F.avg(F.col("capitalised").cast("int")).alias("capitalised_share"))
         .where(F.col("capitalised_share") >= _MIN_CAPITALISED_SHARE)
@@ -109,6 +113,37 @@ def entity_counts(pages: DataFrame, found: DataFrame, keys: Sequence[str]) -> Da
     return pages.select(*keys).join(per_page, list(keys), "left").fillna(0, list(counts))
 
 
+def score_mentions(found: DataFrame, marked: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of each type, for the mentions found in pages that readers marked.
+
+    ``marks`` give a name's ``kind`` and its ``start_at`` and ``end_at`` in code points. A mention
+    is correct if a usable mark of its type begins at the same word. Repeated marks count once.
+    """
+    kinds, key = ENTITY_TYPES[:3], ["id", "position", "entity_type"]
+    start, end = F.col("start_at"), F.col("end_at")
+    position = F.size(tokens.word_runs(F.left("text", start)))
+    truth = (
+        marked.select("id", "text", F.inline("marks"))
+        .where((start >= 0) & (start < end) & (end <= F.length("text")))
+        .select("id", position.alias("position"), F.col("kind").alias("entity_type"))
+        .distinct()
+    )
+    both = truth.withColumn("is_marked", F.lit(True)).join(
+        found.select(*key, F.lit(True).alias("is_found")), key, "full"
+    )
+    counts = both.where(F.col("entity_type").isin(*kinds)).groupBy("entity_type").agg(
+        F.count("is_marked").alias("marked"),
+        F.count("is_found").alias("found"),
+        F.count_if(F.col("is_marked") & F.col("is_found")).alias("correct"),
+    )
+    scores = {
+        "precision_score": share("correct", "found"),
+        "recall_score": share("correct", "marked"),
+        "f1_score": share(2 * F.col("correct"), F.col("marked") + F.col("found")),
+    }
+    return counts.withColumns(scores)
+
+
 def _announced_names(pages: DataFrame) -> DataFrame:
     """One row per cue and name. A person may later be called by any one of their names."""
 
@@ -129,29 +164,32 @@ def _announced_names(pages: DataFrame) -> DataFrame:
 
 
 def _matches(pages: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every run of words that is one of the names, overlapping ones included."""
+    """Every run of words in stored pages that is a name of any length, overlaps included."""
     name_words = F.split("name", " ")
     lengths = F.collect_set(F.size(name_words)).alias("lengths")
     openings = materialize(names.groupBy(name_words[0].alias("opening")).agg(lengths))
 
-    run = F.array(*[F.col("run")[f"word_{i}"] for i in range(_MAX_NAME_WORDS)])
-    numbered_runs = F.posexplode(tokens.windows(F.col("words"), _MAX_NAME_WORDS))
-    runs = (
-        pages.select(*keys, tokens.word_runs(F.col("text")).alias("words"))
-        .select(*keys, numbered_runs.alias("position", "run"))
-        .withColumn("opening", F.lower(run[0]))
+    # Single words are looked up first, so that phrases are formed only where some name begins.
+    words = tokens.word_runs(F.col("text"))
+    numbered = pages.select(*keys, F.posexplode_outer(words).alias("position", "word"))
+    starts = (
+        lookup(numbered.withColumn("opening", F.lower("word")), openings, ["opening"], "inner")
+        .withColumn("length", F.explode("lengths"))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("position", "length")).alias("starts"))
     )
-    # A word is looked up first, so that phrases are formed only where some name begins.
+    run = F.slice("words", F.col("position") + 1, F.col("length"))
     phrases = (
-        lookup(runs, openings, ["opening"], "inner")
-        .withColumn("length", F.explode("lengths"))
-        .where(F.try_element_at(run, F.col("length")).isNotNull())
+        pages.join(starts, list(keys))
+        .withColumn("words", words)
+        .select(*keys, "words", F.inline("starts"))
+        .where(F.col("position") + F.col("length") <= F.size("words"))
         .select(
             *keys,
             "position",
             "length",
-            F.lower(F.array_join(F.slice(run, 1, F.col("length")), " ")).alias("name"),
-            (run[0] != F.col("opening")).alias("capitalised"),
+            F.lower(F.array_join(run, " ")).alias("name"),
+            (run[0] != F.lower(run[0])).alias("capitalised"),
         )
     )
     return lookup(phrases, names, ["name"], "inner")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lauda.functions import vectors
 from lauda.functions.tokens import clean_tokens
 from lauda.models import subwords, themes
 from lauda.models.word_vectors import fit_word_vectors
@@ -62,13 +63,13 @@ def learn_word_vectors(train: DataFrame, store: Store) -> DataFrame:
     words = store.write("word_vectors", fit_word_vectors(pages, tokens))
     by_word = words.withColumnRenamed("term", "word")
     store.write("page_vectors", page_vectors(pages, tokens, by_word))
-    return words
+    return words.drop("trained")
 
 
 def learn_subword_vectors(train: DataFrame, test: DataFrame, store: Store) -> DataFrame:
     """Write ``piece_vectors`` learned from the training pages, and embed the test vocabulary."""
     pages, tokens = materialize(training.basic_training_text(train)), clean_tokens(F.col(BASIC))
-    words = materialize(fit_word_vectors(pages, tokens))
+    words = fit_word_vectors(pages, tokens)
     model = store.write("piece_vectors", subwords.fit_piece_vectors(words))
 
     test_terms = count_terms(cleaning.clean_basic(collapse_copies(test)), tokens)
@@ -98,8 +99,13 @@ def count_entities(splits: Mapping[str, DataFrame], store: Store) -> DataFrame:
     return entities.entity_counts(raw, found, keys)
 
 
+def score_entities(train: DataFrame, marked: DataFrame) -> DataFrame:
+    """Hold the names found in the pages that were read against their marks, which teach nothing."""
+    read = marked.where(F.isnotnull("marks"))
+    texts = cleaning.apply_steps(train, cleaning.READABLE_STEPS).select("text")
+    names = materialize(entities.gazetteer(texts.union(read.select("text"))))
+    return entities.score_mentions(entities.mentions(read, names, ["id"]), read)
+
+
 def _stored_vector(values: str) -> Column:
-    """The layout in which MLlib keeps a sparse vector in Parquet."""
-    sparse_type, numbers = F.lit(0).cast("byte"), F.col(values).cast("array<double>")
-    layout = F.struct(sparse_type.alias("type"), "size", "indices", numbers.alias("values"))
-    return layout.alias(values)
+    return vectors.sparse(F.col("size"), F.col("indices"), F.col(values)).alias(values)

@@ -17,11 +17,6 @@ from lauda.queries import sql
 from lauda.sources.corpus import Corpus
 from lauda.sources.store import Store
 
-_READINGS = """(
-    SELECT DISTINCT ON (form) form, lemma, pos_tag FROM word_forms
-    ORDER BY form, usage_count DESC NULLS LAST, lemma, pos_tag
-)"""
-
 
 def surface_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and all-capital words of every valid training page and every test page."""
@@ -54,14 +49,16 @@ WITH words AS (
     FROM {sql.CLEANED_VALID})
 SELECT id, coalesce(string_agg(coalesce(lemma, form), ' ' ORDER BY place), '') AS text,
     count(form) AS tokens, count(*) FILTER (lemma <> form) AS changed
-FROM {sql.VALID} LEFT JOIN words USING (id) LEFT JOIN {_READINGS} USING (form) GROUP BY id
+FROM {sql.VALID} LEFT JOIN words USING (id) LEFT JOIN {sql.READINGS} USING (form) GROUP BY id
 """
 
 
-def lemma_vocabulary_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
+def lemma_vocabulary_reduction(
+    spark: SparkSession, data_dir: str, merge_copies: bool = True
+) -> DataFrame:
     """How far base forms would shrink the cleaned vocabulary of each class."""
     corpus = Corpus(spark, data_dir)
-    texts = cleaning.with_full_tokens(valid_texts(corpus.table("train_pages")), corpus.stop_words())
+    texts = cleaning.with_full_tokens(valid_texts(corpus, merge_copies), corpus.stop_words())
     counts = count_terms(texts, F.col("tokens"), ["category"])
     return lexicon.vocabulary_reduction(counts, corpus.table("word_forms"))
 
@@ -70,7 +67,7 @@ LEMMA_VOCABULARY_REDUCTION_SQL = f"""
 SELECT category, count(DISTINCT form) AS forms, count(DISTINCT coalesce(lemma, form)) AS lemmas,
     {sql.rounded("100 * (1 - lemmas / forms)", 1)} AS reduction_pct
 FROM (SELECT category, unnest(terms) AS form FROM {sql.CLEANED_VALID})
-LEFT JOIN {_READINGS} USING (form) GROUP BY category
+LEFT JOIN {sql.READINGS} USING (form) GROUP BY category
 """
 
 
@@ -86,7 +83,8 @@ PART_OF_SPEECH_FEATURES_SQL = f"""
 WITH runs AS (
     SELECT id, unnest({sql.matches("body_basica", f"[{sql.WORD}]+")}) AS form
     FROM {sql.CLEANED_VALID}),
-tags AS (SELECT id, coalesce(pos_tag, 'X') AS pos_tag FROM runs LEFT JOIN {_READINGS} USING (form))
+tags AS (
+    SELECT id, coalesce(pos_tag, 'X') AS pos_tag FROM runs LEFT JOIN {sql.READINGS} USING (form))
 SELECT id, pos_tag, count(*) AS words, count(*) / sum(count(*)) OVER (PARTITION BY id) AS word_share
 FROM tags GROUP BY id, pos_tag
 """
@@ -101,6 +99,12 @@ def named_entity_features(
     return features.count_entities(splits, Store(spark, output_dir))
 
 
+def named_entity_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the names that are found, on the pages that readers have marked."""
+    corpus = Corpus(spark, data_dir)
+    return features.score_entities(corpus.train_pages(), corpus.text_table("marked_pages"))
+
+
 def tfidf_vocabulary(
     spark: SparkSession,
     data_dir: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lauda.operators import balancing, duplicates, labels, lengths
+from lauda.operators.neighbours import BLOCK_POINTS
 from lauda.operators.training_set import training_pages, with_folds
 from lauda.plans import training
 from lauda.queries import sql
@@ -107,9 +108,16 @@ FROM sized
 """
 
 
-def synthetic_oversample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """New points for the smaller classes, each between two neighbouring pages of the class."""
-    return balancing.synthesize(_points(Corpus(spark, data_dir)), seed=seed)
+def synthetic_oversample(
+    spark: SparkSession, data_dir: str, seed: int = 0, block_points: int = BLOCK_POINTS
+) -> DataFrame:
+    """New points for the smaller classes, each between two neighbouring pages of the class.
+
+    Neighbours are sought in blocks of ``block_points``. Larger blocks cost more and miss fewer.
+    """
+    return balancing.synthesize(
+        _points(Corpus(spark, data_dir)), seed=seed, block_points=block_points
+    )
 
 
 def targeted_undersample(spark: SparkSession, data_dir: str) -> DataFrame:

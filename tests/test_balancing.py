@@ -54,6 +54,26 @@ def test_synthetic_points_lie_between_near_neighbours(spark, medium_corpus):
     )
 
 
+def test_the_job_stays_near_when_each_class_takes_many_blocks(spark, medium_corpus):
+    pages = (
+        features.pretrained_page_vectors(spark, medium_corpus).where("known_tokens > 0").collect()
+    )
+    points = {page.id: np.array(page.embedding) for page in pages}
+    classes = {
+        code: np.array([page.embedding for page in pages if page.category == code])
+        for code in range(5)
+    }
+
+    def overshoot(row):
+        source = points[row.source_id]
+        fifth = np.sort(np.linalg.norm(classes[row.category] - source, axis=1))[5]
+        return np.linalg.norm(points[row.neighbour_id] - source) / fifth
+
+    samples = training.synthetic_oversample(spark, medium_corpus, block_points=24).collect()
+    ratios = np.array(list(map(overshoot, samples)))
+    assert ratios.max() > 1.001 and np.mean(ratios <= 1.2) >= 0.9
+
+
 def test_synthesis_skips_a_lone_point_and_ignores_the_row_order(table):
     points = [(n, 3, [float(n)]) for n in range(7)] + [(7, 0, [1.0]), (8, 1, [2.0]), (9, 1, [2.0])]
     samples = balancing.synthesize(table(points, POINTS)).collect()

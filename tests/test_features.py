@@ -12,7 +12,7 @@ from lauda.plans.features import count_entities, read_sparse_vectors
 from lauda.plans.training import basic_training_text
 from lauda.queries import cleaning, features
 from lauda.sources.corpus import Corpus
-from tests.support import assert_same_rows, garble
+from tests.support import assert_same_rows, garble, write_corpus
 
 POINTS = "id long, category long, embedding array<double>"
 
@@ -65,14 +65,17 @@ def test_word_vectors_bring_singular_and_plural_together(
         assert page.embedding == (pytest.approx(np.mean(known, axis=0)) if known else None)
 
 
-def test_terms_beyond_the_trainers_capacity_get_the_vector_of_their_pages(table, limit_broadcasts):
-    texts = ["a b raro " * 5, "a b a b", "só " * 5]
-    pages = table([(number, text.strip(), 0) for number, text in enumerate(texts)])
-    limit_broadcasts(2_500)
+def test_every_term_is_trained_alike_whatever_may_be_broadcast(table, limit_broadcasts):
+    texts = ["o juiz decide"] * 50 + [
+        "o relator decide"
+    ] * 5 + ["a parte recorre"] * 50 + ["só"] * 5
+    pages = table([(number, text, 0) for number, text in enumerate(texts)])
     rows = fit_word_vectors(pages, F.split("body", " ")).collect()
     vectors = {row.term: np.array(row.embedding) for row in rows}
-    assert vectors["raro"] == pytest.approx((vectors["a"] + vectors["b"]) / 2)
-    assert len(vectors) == 4 and vectors["só"].any()
+    assert [row.term for row in rows if not row.trained] == ["só"] and vectors["só"].any()
+    assert vectors["relator"] @ vectors["juiz"] > 0.99 > 0.4 > vectors["relator"] @ vectors["parte"]
+    limit_broadcasts(100)
+    assert_same_rows(fit_word_vectors(pages, F.split("body", " ")), rows)
 
 
 def test_misread_words_land_beside_their_originals(
@@ -131,6 +134,50 @@ def test_few_distinct_points_get_a_cluster_each(table, distinct):
     assert {row.distance for row in rows} == {0.0}
 
 
+def test_unsettled_clusters_are_never_returned(table, monkeypatch):
+    monkeypatch.setattr(themes, "SETTLED_SHARE", 1.1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        themes.cluster_pages(table([(1, 0, [0.0]), (2, 0, [1.0])], POINTS))
+
+
+def test_a_long_name_is_one_mention(table, store):
+    names = {
+        "Tribunal de Justiça do Rio Grande do Sul": "organisation",
+        "Tribunal de Justiça do Rio de Janeiro": "organisation",
+        "Vara Cível de São Zorã do Vale do Rio Preto": "organisation",
+        "Rua Ana Zumba de Sá Reis": "place",
+    }
+    cased = [*names, "Juiz Dr. Bruno Tavira da Costa Lima de Sá Relator"]
+    pages = table([(number, text, 0) for number, text in enumerate(cased)])
+    count_entities({"train": pages, "test": pages.withColumn("body", F.lower("body"))}, store)
+    expected = [
+        *((name.lower(), kind) for name, kind in names.items()),
+        ("bruno tavira da costa lima de sá", "person"),
+    ]
+    assert_same_rows(store.read("mentions").select("name", "entity_type"), expected * 2)
+
+
+def test_found_names_are_scored_against_usable_marks(spark, table, tmp_path):
+    marks = [
+        (6, 17, "person"),
+        (6, 17, "person"),
+        (29, 33, "person"),
+        (0, 99, "place"),
+        (None, 1, "place"),
+    ]
+    pages = [
+        (1, "𝐀 Dr. Bruno Zumba Comarca de Zorã", marks),
+        (2, "em zorã", [(3, 7, "place")]),
+        (3, "o stf", None),
+    ]
+    schema = "id long, text string, marks array<struct<start_at int, end_at int, kind string>>"
+    table(pages, schema).write.parquet(f"{write_corpus(tmp_path)}/marked_pages.parquet")
+    scores = features.named_entity_accuracy(spark, str(tmp_path))
+    assert_same_rows(
+        scores, [("person", 2, 1, 1, 1.0, 0.5, 2 / 3), ("place", 1, 2, 1, 0.5, 1.0, 2 / 3)]
+    )
+
+
 def test_names_announced_on_some_pages_are_found_on_all(table, store):
     train = [
         (1, garble("TRIBUNAL REGIONAL DE ZORÃ\nDiz o Dr. Bruno da Zumba, da Comarca de Zorã."), 0),
