@@ -16,7 +16,7 @@ from lauda.functions.numbers import nearest_whole, percentage, total
 from lauda.operators import distributions
 from lauda.operators.cleaning import BASIC, FULL, LEVELS, RAW
 from lauda.operators.duplicates import copies
-from lauda.operators.terms import count_terms
+from lauda.operators.terms import count_terms, count_terms_and_measures
 from lauda.session import small_table
 
 STAGE_NAMES = {RAW: "Original", BASIC: "Limpeza Basica", FULL: "Limpeza Completa"}
@@ -71,6 +71,14 @@ def stage_length_counts(table: DataFrame) -> DataFrame:
     return distributions.value_counts(rows, ["stage"])
 
 
+def stage_counts(table: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Both :func:`stage_term_counts` and :func:`stage_length_counts`, reading the table once."""
+    lengths = {"value": F.array_size("tokens").cast("long")}
+    rows = stage_tokens(table, by)
+    term_counts, measured = count_terms_and_measures(rows, F.col("tokens"), lengths, [*by, "stage"])
+    return term_counts, distributions.value_counts(measured, ["stage"])
+
+
 def stage_vocabulary(term_counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct tokens of each of the stages, from :func:`stage_term_counts`."""
     sizes = term_counts.groupBy("stage").agg(F.count_distinct("term").alias("vocabulary"))
@@ -114,38 +122,47 @@ def stage_token_histogram(
     return histogram.withColumnsRenamed({"mean": "mean_tokens", "median": "median_tokens"})
 
 
-def token_reduction(table: DataFrame, column: str = RAW) -> DataFrame:
-    """Per cleaning level in the table: pages, and mean tokens before and after.
+def token_reduction(length_counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per cleaning level among the columns: pages, and mean tokens before and after.
 
     A null text is left out of the mean before and counts as empty in the mean after.
     """
-    pages, pages_before = total(copies(table)), F.sum(F.when(F.isnotnull(column), copies(table)))
-    tokens_before = F.sum(word_count(F.col(column)) * copies(table))
+
+    def sums(column: str) -> tuple[Column, Column]:
+        pages = F.when(F.col("stage") == STAGE_NAMES[column], F.col("pages"))
+        return F.sum(pages * F.col("value")), total(pages)
 
     def figures(level: str, output: str) -> Column:
-        tokens_after = F.sum(_token_count(output) * copies(table))
+        before, after = sums(RAW), sums(output)
         return F.struct(
             F.lit(level).alias("clean_level"),
-            pages.alias("pages"),
-            nearest_whole(F.try_divide(tokens_before, pages_before)).alias("mean_before"),
-            nearest_whole(F.try_divide(tokens_after, pages)).alias("mean_after"),
-            _fall_of_mean(tokens_before, pages_before, tokens_after, pages).alias("reduction_pct"),
+            after[1].alias("pages"),
+            nearest_whole(F.try_divide(*before)).alias("mean_before"),
+            nearest_whole(F.try_divide(*after)).alias("mean_after"),
+            _fall_of_mean(*before, *after).alias("reduction_pct"),
         )
 
-    levels = [figures(level, output) for level, output in LEVELS.items() if output in table.columns]
-    return table.agg(F.array(*levels).alias("levels")).select(F.inline("levels"))
+    levels = [figures(level, output) for level, output in LEVELS.items() if output in columns]
+    return length_counts.agg(F.array(*levels).alias("levels")).select(F.inline("levels"))
 
 
 def cleaning_summary(table: DataFrame) -> DataFrame:
-    """:func:`token_reduction` with the vocabulary that each level leaves. Reads the table twice."""
-    cleaned = table.drop(RAW)
-    levels = {STAGE_NAMES[column]: level for level, column in LEVELS.items()}
+    """:func:`token_reduction` with the vocabulary that each level leaves, in one pass."""
+    lengths = {"value": F.array_size("tokens").cast("long")}
+    cleaned = F.when(F.col("stage") != STAGE_NAMES[RAW], F.col("tokens"))
+    term_counts, measured = count_terms_and_measures(
+        stage_tokens(table), cleaned, lengths, ["stage"]
+    )
+    levels, columns = {
+        STAGE_NAMES[column]: level for level, column in LEVELS.items()
+    }, stage_columns(table)
     vocabulary = (
-        stage_vocabulary(stage_term_counts(cleaned), stage_columns(cleaned))
+        stage_vocabulary(term_counts, columns)
         .replace(levels, subset="stage")
         .withColumnRenamed("stage", "clean_level")
     )
-    return token_reduction(table).join(vocabulary, "clean_level")
+    reduction = token_reduction(measured.withColumnRenamed("copies", "pages"), columns)
+    return reduction.join(vocabulary, "clean_level")
 
 
 def _tokens(column: str) -> Column:

@@ -38,8 +38,8 @@ def preprocess_corpus(
     """Append the cleaned column, and write ``<new column>_report`` on the tokens it removed."""
     output = cleaning.level_column(level)
     cleaned = materialize(cleaning.preprocess(pages, stop_words, level, column))
-    before_and_after = cleaned.select(F.col(column).alias(RAW), output)
-    store.write(f"{output}_report", stages.token_reduction(before_and_after))
+    lengths = stages.stage_length_counts(cleaned.select(F.col(column).alias(RAW), output))
+    store.write(f"{output}_report", stages.token_reduction(lengths, [output]))
     return cleaned
 
 
@@ -51,24 +51,22 @@ def consolidate_stages(pages: DataFrame, stop_words: Collection[str], store: Sto
     return store.write("stages", stages.align_stages(valid, basic, full))
 
 
-def compare_stages(table: DataFrame, names: DataFrame, store: Store) -> DataFrame:
-    """Write the reports on a stored stage table and return the ``stage_comparison``.
+def compare_stages(
+    table: DataFrame, names: DataFrame, store: Store, top_n: int = 20, clip_percent: float = 99
+) -> DataFrame:
+    """Write the reports on a stage table, which is read once, and return the ``stage_comparison``.
 
     The word rankings describe the most thoroughly cleaned stage that the table has.
     """
     columns = stages.stage_columns(table)
-    term_counts, length_counts = run_concurrently(
-        store.spark,
-        [
-            lambda: materialize(stages.stage_term_counts(table, ["category"])),
-            lambda: stages.stage_length_counts(table),
-        ],
-    )
+    term_counts, length_counts = stages.stage_counts(table, ["category"])
     cleanest = term_counts.where(F.col("stage") == stages.STAGE_NAMES[columns[-1]])
     reports = {
         "stage_comparison": lambda: stages.stage_comparison(length_counts, term_counts, columns),
-        "stage_token_histogram": lambda: stages.stage_token_histogram(length_counts),
-        "top_clean_words": lambda: terms.top_terms(terms.over_all_classes(cleanest)),
+        "stage_token_histogram": lambda: stages.stage_token_histogram(
+            length_counts, clip_percent=clip_percent
+        ),
+        "top_clean_words": lambda: terms.top_terms(terms.over_all_classes(cleanest), top_n),
         "top_clean_words_by_class": lambda: terms.top_clean_words_by_class(cleanest, names),
     }
     return store.write_all(reports)["stage_comparison"]

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauda.functions.measures import word_count
 from lauda.functions.numbers import nearest_whole, percentage, total
 from lauda.functions.tokens import profiling_words
 from lauda.operators import (
@@ -23,12 +24,20 @@ from lauda.operators.metrics import metric_counts
 from lauda.operators.ranking import top_rows
 from lauda.operators.splits import side_by_side
 from lauda.session import materialize, run_concurrently
+from lauda.sources.corpus import Corpus
+from lauda.sources.schemas import require_columns
 from lauda.sources.store import Store
 
 
-def valid_texts(pages: DataFrame) -> DataFrame:
-    """The distinct texts of each valid class, with their ``copies``."""
-    return duplicates.collapse_copies(labels.valid_pages(pages), ["category"])
+def valid_texts(corpus: Corpus, merge_copies: bool) -> DataFrame:
+    """The valid training pages for a word report, which is the same with or without merging.
+
+    Merging shuffles the text so that each distinct one is cleaned once. That pays where about
+    half of the pages or more are copies.
+    """
+    if not merge_copies:
+        return labels.valid_pages(corpus.train_pages())
+    return duplicates.collapse_copies(labels.valid_pages(corpus.table("train_pages")), ["category"])
 
 
 def raw_term_counts(texts: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -46,7 +55,9 @@ def garbled_terms(texts: DataFrame, stop_words: Collection[str], count: int = 20
         found = profiling_words(F.col(column), stop_words)
         return F.struct(F.lit(is_raw).alias("is_raw"), found.alias("tokens"))
 
-    readable = cleaning.apply_steps(texts, cleaning.READABLE_STEPS)
+    readable = cleaning.apply_steps(
+        texts.withColumn("copies", duplicates.copies(texts)), cleaning.READABLE_STEPS
+    )
     both = readable.select("copies", F.inline(F.array(words("body", True), words("text", False))))
     counts = (
         terms.occurrences(both, F.col("tokens"), ["is_raw"])
@@ -62,25 +73,35 @@ def garbled_terms(texts: DataFrame, stop_words: Collection[str], count: int = 20
 
 
 def profile_corpus(
-    train: DataFrame, test: DataFrame, names: DataFrame, stop_words: Collection[str], store: Store
+    train: DataFrame,
+    test: DataFrame,
+    names: DataFrame,
+    stop_words: Collection[str],
+    store: Store,
+    top_n: int = 20,
+    n_chars: int = 400,
 ) -> DataFrame:
     """Write every profiling report and return the closing summary.
 
-    Each distinct text is measured once and split into words once. The length, noise and term
-    reports then work from those two small tables.
+    The text is read once for its words, and once for a narrow table of ids, digests and measures.
+    The reports work from those two, and fetch the few pages that they show by id.
     """
-    texts = materialize(valid_texts(train))
-    with_metrics = noise.with_noise_metrics(lengths.with_length_metrics(texts))
-    measured, class_terms = run_concurrently(
+    with_metrics = noise.with_noise_metrics(lengths.with_length_metrics(train))
+    train_digests, test_digests, class_terms = run_concurrently(
         store.spark,
         [
-            lambda: materialize(with_metrics.drop("body")),
-            lambda: materialize(raw_term_counts(texts, stop_words)),
+            lambda: materialize(with_metrics.withColumn("body", F.sha2("body", 256))),
+            lambda: materialize(test.withColumn("body", F.sha2("body", 256))),
+            lambda: materialize(raw_term_counts(labels.valid_pages(train), stop_words)),
         ],
     )
-    all_terms, splits = terms.over_all_classes(class_terms), {"train": train, "test": test}
+    measured, all_terms = labels.valid_pages(train_digests), terms.over_all_classes(class_terms)
+    splits = {"train": train_digests.select(train.columns), "test": test_digests}
+    class_firsts = measured.groupBy("category").agg(F.min("id").alias("id"))
     reports = {
-        "corpus_summary": lambda: corpus_summary(train, test, names, measured, all_terms),
+        "corpus_summary": lambda: corpus_summary(
+            measured, test_digests, names, measured, all_terms
+        ),
         "noise_box_stats": lambda: noise.noise_box_stats(measured),
         "noise_by_class": lambda: noise.noise_by_class(measured, names),
         "length_box_stats": lambda: lengths.length_box_stats(measured),
@@ -88,20 +109,78 @@ def profile_corpus(
         "length_describe": lambda: lengths.length_describe(measured),
         "length_by_class": lambda: lengths.length_by_class(measured, names),
         "term_frequencies": lambda: all_terms,
-        "top_terms": lambda: terms.top_terms(all_terms),
-        "top_terms_by_class": lambda: terms.top_terms_by_class(class_terms, train, names),
-        "class_distribution": lambda: labels.class_distribution(train, names),
-        "class_imbalance": lambda: labels.class_imbalance(train, names),
-        "class_examples": lambda: labels.class_examples(train, names),
-        "label_counts": lambda: labels.label_counts(train),
+        "top_terms": lambda: terms.top_terms(all_terms, top_n),
+        "top_terms_by_class": lambda: terms.top_terms_by_class(class_terms, measured, names),
+        "class_distribution": lambda: labels.class_distribution(measured, names),
+        "class_imbalance": lambda: labels.class_imbalance(measured, names),
+        "class_examples": lambda: labels.class_examples(
+            _fetch(train, class_firsts), names, n_chars
+        ),
+        "label_counts": lambda: labels.label_counts(train_digests),
         "table_profile": lambda: quality.table_profile(splits),
         "duplicate_count": lambda: duplicates.duplicate_count(splits),
-        "train_head": lambda: quality.head_rows(train),
-        "test_head": lambda: quality.head_rows(test),
+        "train_head": lambda: quality.head_rows(_fetch(train, quality.head_rows(splits["train"]))),
+        "test_head": lambda: quality.head_rows(_fetch(test, quality.head_rows(splits["test"]))),
     }
     return store.write_all(reports)["corpus_summary"]
 
 
+def summarize_corpus(
+    train: DataFrame, test: DataFrame, names: DataFrame, stop_words: Collection[str]
+) -> DataFrame:
+    """:func:`corpus_summary` alone, from one pass over the text."""
+    words, length = profiling_words(F.col("body"), stop_words), {
+        "num_words": word_count(F.col("body"))
+    }
+    all_terms, measured = terms.count_terms_and_measures(
+        labels.valid_pages(train), words, length, []
+    )
+    return corpus_summary(train, test, names, measured, all_terms)
+
+
+def profile_by_label(
+    pages: DataFrame,
+    names: DataFrame,
+    stop_words: Collection[str],
+    text_column: str = "body",
+    label_column: str = "category",
+    top_n: int = 10,
+) -> DataFrame:
+    """Size, mean length, vocabulary and top words of the fully cleaned text, for each label found.
+
+    The label may be any column of whole numbers. Rows without one count nowhere.
+    """
+    kind = dict(pages.dtypes).get(label_column)
+    whole_number = kind if kind in ("tinyint", "smallint", "int") else "bigint"
+    require_columns(pages, {text_column: "string", label_column: whole_number}, "corpus")
+
+    label = F.col(label_column).cast("long").alias("category")
+    labelled = pages.select(F.col(text_column).alias("body"), label).dropna(subset="category")
+    cleaned, length = cleaning.with_full_tokens(labelled, stop_words), {"length": F.size("tokens")}
+    counts, measured = terms.count_terms_and_measures(
+        cleaned, F.col("tokens"), length, ["category"]
+    )
+
+    sizes = measured.groupBy("category").agg(
+        F.sum("copies").alias("pages"),
+        (F.sum(F.col("length") * F.col("copies")) / F.sum("copies")).alias("mean_tokens"),
+    )
+    vocabulary = counts.groupBy("category").agg(F.count("*").alias("vocabulary"))
+    in_order = F.sort_array(F.collect_list(F.struct("term_rank", "term", "freq"))).alias("top")
+    top = terms.top_terms(counts, top_n, ["category"]).groupBy("category").agg(in_order)
+    profile = sizes.join(vocabulary, "category", "left").join(top, "category", "left")
+    return labels.with_plain_name(profile, names).select(
+        F.col("category").alias("label"),
+        F.col("plain_name").alias("label_name"),
+        "pages",
+        (F.col("pages") / measured.agg(F.sum("copies")).scalar()).alias("page_share"),
+        "mean_tokens",
+        F.coalesce("vocabulary", F.lit(0)).alias("vocabulary"),
+        F.coalesce("top.term", F.array()).alias("top_words"),
+        F.coalesce("top.freq", F.array()).alias("top_freqs"),
+    )
+
+
 def corpus_summary(
     train: DataFrame, test: DataFrame, names: DataFrame, measured: DataFrame, all_terms: DataFrame
 ) -> DataFrame:
@@ -133,3 +212,8 @@ def corpus_summary(
         nearest_whole("q2").alias("median_words"),
         *extremes,
     )
+
+
+def _fetch(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The pages with the ids of a handful of rows, by a filter that reaches the scan."""
+    return pages.where(F.col("id").isin([row.id for row in chosen.collect()]))

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauda.operators import duplicates, labels, lengths, quality, terms
+from lauda.operators import duplicates, labels, quality
 from lauda.plans import profiling
 from lauda.queries import sql
 from lauda.queries.vocabulary import TERM_FREQUENCIES_SQL
-from lauda.session import materialize
 from lauda.sources.corpus import Corpus
 from lauda.sources.store import Store
 
 
-def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def head_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The five training pages of lowest id."""
-    return quality.head_rows(Corpus(spark, data_dir).table("train_pages"))
+    return quality.head_rows(Corpus(spark, data_dir).table("train_pages"), count)
 
 
 HEAD_ROWS_SQL = "SELECT id, body, category FROM train_pages ORDER BY id LIMIT 5"
@@ -205,10 +204,10 @@ FROM ({COMPLETE_CLASS_DOMAIN_SQL}) WHERE pages > 0
 """
 
 
-def class_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_examples(spark: SparkSession, data_dir: str, n_chars: int = 400) -> DataFrame:
     """How the first page of each class begins."""
     corpus = Corpus(spark, data_dir)
-    return labels.class_examples(corpus.table("train_pages"), corpus.table("class_labels"))
+    return labels.class_examples(corpus.table("train_pages"), corpus.table("class_labels"), n_chars)
 
 
 CLASS_EXAMPLES_SQL = f"""
@@ -221,11 +220,9 @@ QUALIFY row_number() OVER (PARTITION BY category ORDER BY id) = 1
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the sizes of splits and vocabulary, page length and class balance."""
     corpus = Corpus(spark, data_dir)
-    train, test = corpus.splits().values()
-    texts = materialize(profiling.valid_texts(train))
-    counts = terms.over_all_classes(profiling.raw_term_counts(texts, corpus.stop_words("general")))
-    measured = lengths.with_length_metrics(texts)
-    return profiling.corpus_summary(train, test, corpus.table("class_labels"), measured, counts)
+    train, test = corpus.train_pages(), corpus.table("test_pages")
+    names, stop_words = corpus.table("class_labels"), corpus.stop_words("general")
+    return profiling.summarize_corpus(train, test, names, stop_words)
 
 
 CORPUS_SUMMARY_SQL = f"""
@@ -244,12 +241,18 @@ FROM ({CLASS_IMBALANCE_SQL})
 """
 
 
-def profile_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_corpus(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_n: int = 20,
+    n_chars: int = 400,
+) -> DataFrame:
     """Write all reports of the exploratory analysis and return its closing summary."""
-    corpus = Corpus(spark, data_dir)
-    train, test = corpus.splits().values()
+    corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
+    train, test = corpus.train_pages(), corpus.table("test_pages")
     names, stop_words = corpus.table("class_labels"), corpus.stop_words("general")
-    return profiling.profile_corpus(train, test, names, stop_words, Store(spark, output_dir))
+    return profiling.profile_corpus(train, test, names, stop_words, store, top_n, n_chars)
 
 
 PROFILE_CORPUS_SQL = CORPUS_SUMMARY_SQL

@@ -86,9 +86,9 @@ GROUP BY category, q1, q2, q3
 """
 
 
-def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def length_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The 50-bin histogram of words per page, with mean and median."""
-    return lengths.length_histogram(_lengths(Corpus(spark, data_dir)))
+    return lengths.length_histogram(_lengths(Corpus(spark, data_dir)), bins)
 
 
 LENGTH_HISTOGRAM_SQL = f"""
@@ -107,9 +107,9 @@ FROM bins
 """
 
 
-def token_limit_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_limit_by_class(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
     """Per class, how many pages would overflow a model input of 512 tokens."""
-    return lengths.token_limit_by_class(_lengths(Corpus(spark, data_dir)))
+    return lengths.token_limit_by_class(_lengths(Corpus(spark, data_dir)), limit)
 
 
 TOKEN_LIMIT_BY_CLASS_SQL = f"""

@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lauda.operators import cleaning, sketches, stages
-from lauda.operators.duplicates import collapse_copies
 from lauda.operators.labels import pages_of_class, valid_pages
 from lauda.operators.splits import stack
 from lauda.plans import preprocessing
 from lauda.plans.profiling import valid_texts
 from lauda.queries import sql
-from lauda.session import materialize, run_concurrently
+from lauda.session import run_concurrently
 from lauda.sources.corpus import Corpus
 from lauda.sources.store import Store
 
@@ -60,9 +59,9 @@ SELECT id, stage, len(words) AS tokens, left(text, 300) AS excerpt FROM {_STAGES
 """
 
 
-def stage_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_vocabulary(spark: SparkSession, data_dir: str, merge_copies: bool = True) -> DataFrame:
     """The number of distinct tokens in each stage."""
-    table = _stages_of_texts(Corpus(spark, data_dir))
+    table = _stage_table(Corpus(spark, data_dir), merge_copies)
     return stages.stage_vocabulary(stages.stage_term_counts(table), stages.stage_columns(table))
 
 
@@ -72,14 +71,20 @@ SELECT stage, list_unique(flatten(list(words)))::BIGINT AS vocabulary FROM {_STA
 
 
 def approx_stage_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated vocabulary per stage and class, without shuffling the terms."""
-    return sketches.approx_stage_vocabulary(_stages_of_texts(Corpus(spark, data_dir)))
+    """Estimated vocabulary per stage and class, without shuffling any text or term."""
+    return sketches.approx_stage_vocabulary(_stage_table(Corpus(spark, data_dir), False))
 
 
-def stage_token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_token_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    bins: int = 40,
+    clip_percent: float = 99,
+    merge_copies: bool = True,
+) -> DataFrame:
     """Per stage, a 40-bin histogram of tokens per page, clipped at the 99th percentile."""
-    table = _stages_of_texts(Corpus(spark, data_dir))
-    return stages.stage_token_histogram(stages.stage_length_counts(table))
+    table = _stage_table(Corpus(spark, data_dir), merge_copies)
+    return stages.stage_token_histogram(stages.stage_length_counts(table), bins, clip_percent)
 
 
 STAGE_TOKEN_HISTOGRAM_SQL = f"""
@@ -100,10 +105,10 @@ FROM bins JOIN counts USING (stage) GROUP BY ALL
 """
 
 
-def stage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_comparison(spark: SparkSession, data_dir: str, merge_copies: bool = False) -> DataFrame:
     """Tokens per page and vocabulary of each stage, and their fall from the raw text."""
-    table = materialize(_stages_of_texts(Corpus(spark, data_dir)))
-    length_counts, term_counts = stages.stage_length_counts(table), stages.stage_term_counts(table)
+    table = _stage_table(Corpus(spark, data_dir), merge_copies)
+    term_counts, length_counts = stages.stage_counts(table)
     return stages.stage_comparison(length_counts, term_counts, stages.stage_columns(table))
 
 
@@ -123,12 +128,17 @@ FROM figures
 
 
 def compare_cleaning_stages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_n: int = 20,
+    clip_percent: float = 99,
+    merge_copies: bool = False,
 ) -> DataFrame:
     """Write all reports on what cleaning removes, and return the comparison of the stages."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
-    table = materialize(_stages_of_texts(corpus))
-    return preprocessing.compare_stages(table, corpus.table("class_labels"), store)
+    table, names = _stage_table(corpus, merge_copies), corpus.table("class_labels")
+    return preprocessing.compare_stages(table, names, store, top_n, clip_percent)
 
 
 COMPARE_CLEANING_STAGES_SQL = STAGE_COMPARISON_SQL
@@ -137,9 +147,10 @@ COMPARE_CLEANING_STAGES_SQL = STAGE_COMPARISON_SQL
 def token_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split and cleaning level: pages, mean tokens before and after, and the vocabulary."""
     corpus = Corpus(spark, data_dir)
-    splits, stop_words = corpus.splits(), corpus.stop_words()
-    splits["train"] = valid_pages(splits["train"])
-    runs = (partial(_summary, pages, stop_words) for pages in splits.values())
+    splits = preprocessing.clean_splits(
+        corpus.train_pages(), corpus.test_pages(), corpus.stop_words()
+    )
+    runs = (partial(stages.cleaning_summary, table) for table in splits.values())
     return stack(dict(zip(splits, run_concurrently(spark, runs))))
 
 
@@ -159,8 +170,7 @@ GROUP BY split_name, clean_level
 
 def preprocess_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing summary of cleaning the training corpus, one row per level."""
-    corpus = Corpus(spark, data_dir)
-    return _summary(valid_pages(corpus.table("train_pages")), corpus.stop_words())
+    return stages.cleaning_summary(_stage_table(Corpus(spark, data_dir), False))
 
 
 PREPROCESS_SUMMARY_SQL = f"""
@@ -168,10 +178,5 @@ SELECT * EXCLUDE (split_name) FROM ({TOKEN_REDUCTION_SQL}) WHERE split_name = 't
 """
 
 
-def _stages_of_texts(corpus: Corpus) -> DataFrame:
-    return cleaning.clean_both(valid_texts(corpus.table("train_pages")), corpus.stop_words())
-
-
-def _summary(pages: DataFrame, stop_words: frozenset[str]) -> DataFrame:
-    table = materialize(cleaning.clean_both(collapse_copies(pages), stop_words))
-    return stages.cleaning_summary(table)
+def _stage_table(corpus: Corpus, merge_copies: bool) -> DataFrame:
+    return cleaning.clean_both(valid_texts(corpus, merge_copies), corpus.stop_words())

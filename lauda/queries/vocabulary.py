@@ -50,19 +50,19 @@ _RAW_WORDS = f"(SELECT category, unnest(tokens) AS term FROM ({WORD_TOKENS_SQL})
 _RAW_COUNTS = f"(SELECT category, term, count(*) AS freq FROM {_RAW_WORDS} GROUP BY ALL)"
 
 
-def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_frequencies(spark: SparkSession, data_dir: str, merge_copies: bool = True) -> DataFrame:
     """The occurrences of every raw word."""
     corpus = Corpus(spark, data_dir)
     words = tokens.profiling_words(F.col("body"), corpus.stop_words("general"))
-    return terms.count_terms(valid_texts(corpus.table("train_pages")), words)
+    return terms.count_terms(valid_texts(corpus, merge_copies), words)
 
 
 TERM_FREQUENCIES_SQL = f"SELECT term, count(*) AS freq FROM {_RAW_WORDS} GROUP BY term"
 
 
-def vocabulary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_totals(spark: SparkSession, data_dir: str, merge_copies: bool = True) -> DataFrame:
     """The number of distinct raw words and of all their occurrences."""
-    return terms.vocabulary_totals(term_frequencies(spark, data_dir))
+    return terms.vocabulary_totals(term_frequencies(spark, data_dir, merge_copies))
 
 
 VOCABULARY_TOTALS_SQL = f"""
@@ -70,20 +70,26 @@ SELECT count(DISTINCT term) AS vocabulary, count(*) AS total_terms FROM {_RAW_WO
 """
 
 
-def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_terms(
+    spark: SparkSession, data_dir: str, top_n: int = 20, merge_copies: bool = True
+) -> DataFrame:
     """The 20 most frequent raw words."""
-    return terms.top_terms(term_frequencies(spark, data_dir))
+    return terms.top_terms(term_frequencies(spark, data_dir, merge_copies), top_n)
 
 
 TOP_TERMS_SQL = f"SELECT term_rank, term, freq FROM {sql.top(f'({TERM_FREQUENCIES_SQL})', 20)}"
 
 
-def top_terms_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_terms_by_class(
+    spark: SparkSession, data_dir: str, top_n: int = 10, merge_copies: bool = True
+) -> DataFrame:
     """The ten most frequent raw words of each class."""
     corpus = Corpus(spark, data_dir)
     pages = corpus.table("train_pages")
-    counts = profiling.raw_term_counts(valid_texts(pages), corpus.stop_words("general"))
-    return terms.top_terms_by_class(counts, pages, corpus.table("class_labels"))
+    counts = profiling.raw_term_counts(
+        valid_texts(corpus, merge_copies), corpus.stop_words("general")
+    )
+    return terms.top_terms_by_class(counts, pages, corpus.table("class_labels"), top_n)
 
 
 TOP_TERMS_BY_CLASS_SQL = f"""
@@ -93,11 +99,13 @@ JOIN (SELECT category, count(*) AS class_pages FROM train_pages GROUP BY ALL) US
 """
 
 
-def garbled_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def garbled_terms(
+    spark: SparkSession, data_dir: str, top_n: int = 20, merge_copies: bool = True
+) -> DataFrame:
     """The 20 raw words that owe the most occurrences to garbled accents."""
     corpus = Corpus(spark, data_dir)
-    texts = valid_texts(corpus.table("train_pages"))
-    return profiling.garbled_terms(texts, corpus.stop_words("general"))
+    texts = valid_texts(corpus, merge_copies)
+    return profiling.garbled_terms(texts, corpus.stop_words("general"), top_n)
 
 
 GARBLED_TERMS_SQL = f"""
@@ -114,10 +122,13 @@ SELECT term_rank, term, raw_freq, repaired_freq FROM {sql.top("losses", 20)}
 """
 
 
-def top_clean_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_clean_words(
+    spark: SparkSession, data_dir: str, top_n: int = 20, merge_copies: bool = True
+) -> DataFrame:
     """The 20 most frequent words after full cleaning."""
     corpus = Corpus(spark, data_dir)
-    return terms.top_terms(terms.count_terms(_clean_texts(corpus), F.col("tokens")))
+    counts = terms.count_terms(_clean_texts(corpus, merge_copies), F.col("tokens"))
+    return terms.top_terms(counts, top_n)
 
 
 TOP_CLEAN_WORDS_SQL = f"""
@@ -126,11 +137,13 @@ SELECT term_rank, term, freq FROM {sql.top("counts", 20)}
 """
 
 
-def top_clean_words_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_clean_words_by_class(
+    spark: SparkSession, data_dir: str, top_n: int = 10, merge_copies: bool = True
+) -> DataFrame:
     """The ten most frequent words of each class after full cleaning."""
     corpus = Corpus(spark, data_dir)
-    counts = terms.count_terms(_clean_texts(corpus), F.col("tokens"), ["category"])
-    return terms.top_clean_words_by_class(counts, corpus.table("class_labels"))
+    counts = terms.count_terms(_clean_texts(corpus, merge_copies), F.col("tokens"), ["category"])
+    return terms.top_clean_words_by_class(counts, corpus.table("class_labels"), top_n)
 
 
 TOP_CLEAN_WORDS_BY_CLASS_SQL = f"""
@@ -146,10 +159,14 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_frequent_words(pages, F.col("tokens"))
 
 
-def ngrams_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def ngrams_by_class(
+    spark: SparkSession, data_dir: str, top_n: int = 10, merge_copies: bool = True
+) -> DataFrame:
     """The set phrases of each class: its ten most frequent word pairs and triples."""
     corpus = Corpus(spark, data_dir)
-    return terms.top_ngrams_by_class(_clean_texts(corpus), F.col("tokens"))
+    return terms.top_ngrams_by_class(
+        _clean_texts(corpus, merge_copies), F.col("tokens"), count=top_n
+    )
 
 
 NGRAMS_BY_CLASS_SQL = f"""
@@ -165,11 +182,15 @@ FROM {sql.top("counts", 10, "category, n")}
 """
 
 
-def tfidf_terms_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_terms_by_class(
+    spark: SparkSession, data_dir: str, top_n: int = 10, merge_copies: bool = True
+) -> DataFrame:
     """The jargon of each class: its ten terms of highest mean TF-IDF."""
     corpus = Corpus(spark, data_dir)
-    statistics = terms.term_statistics(_clean_texts(corpus), F.col("tokens"), ["category"])
-    return terms.top_tfidf_by_class(statistics, class_sizes(corpus.table("train_pages")))
+    statistics = terms.term_statistics(
+        _clean_texts(corpus, merge_copies), F.col("tokens"), ["category"]
+    )
+    return terms.top_tfidf_by_class(statistics, class_sizes(corpus.table("train_pages")), top_n)
 
 
 TFIDF_TERMS_BY_CLASS_SQL = f"""
@@ -188,10 +209,10 @@ FROM scored QUALIFY term_rank <= 10
 """
 
 
-def legal_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+def legal_citations(spark: SparkSession, data_dir: str, merge_copies: bool = True) -> DataFrame:
     """Per class, how often and on how many pages each law and article is cited."""
     corpus = Corpus(spark, data_dir)
-    texts = cleaning.apply_steps(valid_texts(corpus.table("train_pages")), cleaning.BLANKING_STEPS)
+    texts = cleaning.apply_steps(valid_texts(corpus, merge_copies), cleaning.BLANKING_STEPS)
     cited = tokens.citations(F.col("text"), corpus.stop_words())
     statistics = terms.term_statistics(texts, cited, ["category"])
     return statistics.withColumnsRenamed({"term": "citation", "doc_freq": "pages"})
@@ -203,10 +224,12 @@ FROM {_CLEAN_WORDS} WHERE regexp_full_match(term, '(lei|artigo)_[0-9]+') GROUP B
 """
 
 
-def class_term_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_term_similarity(
+    spark: SparkSession, data_dir: str, merge_copies: bool = True
+) -> DataFrame:
     """How much vocabulary each pair of classes shares, which foretells their confusion."""
     corpus = Corpus(spark, data_dir)
-    texts = valid_texts(labelled_pages(corpus.table("train_pages")))
+    texts = labelled_pages(valid_texts(corpus, merge_copies))
     cleaned = cleaning.with_full_tokens(texts, corpus.stop_words())
     return terms.class_similarity(terms.count_terms(cleaned, F.col("tokens"), ["category"]))
 
@@ -226,5 +249,5 @@ FROM pairs LEFT JOIN dots USING (category_a, category_b)
 """
 
 
-def _clean_texts(corpus: Corpus) -> DataFrame:
-    return cleaning.with_full_tokens(valid_texts(corpus.table("train_pages")), corpus.stop_words())
+def _clean_texts(corpus: Corpus, merge_copies: bool) -> DataFrame:
+    return cleaning.with_full_tokens(valid_texts(corpus, merge_copies), corpus.stop_words())

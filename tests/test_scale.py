@@ -1,5 +1,7 @@
 """Properties of plans and partitions that decide whether a job holds up on a large corpus."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,9 +11,20 @@ from lauda.operators import balancing, cleaning, labels, terms
 from lauda.operators.joins import lookup
 from lauda.operators.ranking import with_position
 from lauda.plans.training import full_training_text
+from lauda.queries import catalog
 from lauda.sources.corpus import Corpus
 from tests.support import STOP_WORDS, assert_same_rows, physical_plan
 
+REPORTS_ON_TEXT = [
+    "approx_stage_vocabulary",
+    "compare_cleaning_stages",
+    "corpus_summary",
+    "preprocess_summary",
+    "profile_corpus",
+    "stage_comparison",
+    "token_reduction",
+]
+
 
 @pytest.fixture
 def pages(spark, small_corpus):
@@ -80,6 +93,28 @@ def test_a_large_lookup_spreads_hot_and_null_keys(spark, limit_broadcasts, uncoa
     assert_same_rows(joined, rows.join(entries, "key", how))
 
 
+def test_a_large_lookup_with_known_frequencies_computes_its_rows_once(pages, limit_broadcasts):
+    model = NaiveBayes.fit(full_training_text(pages, STOP_WORDS))
+    limit_broadcasts(100)
+    plan = physical_plan(model.classify(cleaning.clean_full(pages, STOP_WORDS), ["id"]))
+    assert "SortMergeJoin" in plan and plan.count("Normalizer") == 1
+
+
+@pytest.mark.parametrize("name", REPORTS_ON_TEXT)
+def test_reports_neither_shuffle_nor_store_text(spark, small_corpus, monkeypatch, name):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    monkeypatch.setattr("lauda.sources.corpus._SMALL_TABLE_BYTES_PER_CORE", 0)
+    result = catalog()[name](spark, small_corpus)
+
+    for rows in [result, *stored]:
+        assert not re.search(r"Exchange \w+\(.*body", physical_plan(rows))
+    for rows in stored:
+        texts = [column for column, kind in rows.dtypes if kind == "string" and column != "term"]
+        assert all(rows.where(F.length(column) > 64).isEmpty() for column in texts)
+
+
 def test_the_repeats_of_one_row_are_spread(table):
     rows = table([(1, 10_001), (2, 0)], "id long, times long")
     repeated = balancing.repeat_rows(rows, "times", "copy_no", chunk=100)
