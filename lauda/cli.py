@@ -1,10 +1,12 @@
-"""The command line: list the jobs, run one, or load or process a folder of CSV files."""
+"""The command line: list the jobs, run one, or load or process delivered CSV files."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -13,55 +15,89 @@ from lauda.plans.loading import load_delivery
 from lauda.queries import catalog
 from lauda.session import build_session
 from lauda.sources.corpus import Corpus
-from lauda.sources.csv_delivery import CsvFolder
+from lauda.sources.csv_delivery import CsvFiles, CsvFolder
+from lauda.sources.csv_records import HEADERS
 from lauda.sources.store import Store
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    options = _parse(arguments)
     if options.command == "list":
         for name, job in catalog().items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+            settings = " ".join(f"[{setting}]" for setting in _settings_of(job))
+            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]} {settings}".rstrip())
         return 0
 
     store = Store(build_session(), options.output)
     if options.command == "run":
-        result = _run_job(options.job, options.data, store)
-    elif options.command == "load":
-        load_delivery(CsvFolder(store.spark, options.input), store)
-        result = store.read("load_report")
+        result = _run_job(options.job, options.data, dict(options.set), store)
     else:
-        dictionaries = Corpus(store.spark, options.dictionaries or store.root)
-        result = run_end_to_end(CsvFolder(store.spark, options.input), dictionaries, store)
+        paths = _given_paths(options)
+        delivery = CsvFiles(store.spark, paths) if paths else CsvFolder(store.spark, options.input)
+        if options.command == "load":
+            load_delivery(delivery, store)
+            result = store.read("load_report")
+        else:
+            dictionaries = Corpus(store.spark, options.dictionaries or store.root)
+            result = run_end_to_end(delivery, dictionaries, store)
     result.show(options.show, truncate=60)
     print(f"Tables are in {store.root}")
     return 0
 
 
-def _run_job(name: str, data_dir: str, store: Store) -> DataFrame:
+def _run_job(name: str, data_dir: str, settings: Mapping[str, Any], store: Store) -> DataFrame:
     """Run a job in a subfolder of its name, and store its rows there as ``result``."""
     job, own = catalog()[name], store.child(name)
-    writes_tables = "output_dir" in inspect.signature(job).parameters
-    rows = job(store.spark, data_dir, own.root) if writes_tables else job(store.spark, data_dir)
-    return own.write("result", rows)
+    if "output_dir" in inspect.signature(job).parameters:
+        settings = {**settings, "output_dir": own.root}
+    return own.write("result", job(store.spark, data_dir, **settings))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _settings_of(job: Callable[..., DataFrame]) -> list[str]:
+    names = inspect.signature(job).parameters
+    return [name for name in names if name not in ("spark", "data_dir", "output_dir")]
+
+
+def _setting(text: str) -> tuple[str, Any]:
+    """``name=value``. A value is read as JSON where it is JSON, and as text otherwise."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
+def _given_paths(options: argparse.Namespace) -> dict[str, str]:
+    return {kind: getattr(options, kind) for kind in HEADERS if getattr(options, kind)}
+
+
+def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="lauda", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands.add_parser("list", help="list the jobs and their settings")
 
     run = commands.add_parser("run", help="run one job on a corpus")
     run.add_argument("job", choices=catalog(), metavar="job", help="a name from 'lauda list'")
     run.add_argument("--data", required=True, help="folder of Parquet tables")
+    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
     load = commands.add_parser("load", help="turn CSV files into a corpus for 'lauda run'")
     process = commands.add_parser("process", help="take CSV files through to the cleaned exports")
     process.add_argument("--dictionaries", help="corpus with its own class names or stop words")
     for command in (load, process):
-        command.add_argument("input", help="folder of delivered CSV files")
+        command.add_argument("input", nargs="?", help="folder of CSV files with the usual names")
+        for kind in HEADERS:
+            command.add_argument(f"--{kind}", metavar="PATH", help=f"{kind} file or folder")
 
     for command in (run, load, process):
         command.add_argument("--output", required=True, help="folder for the results")
         command.add_argument("--show", type=int, default=20, help="number of rows to print")
-    return parser
+
+    options = parser.parse_args(arguments)
+    if options.command == "run":
+        known = _settings_of(catalog()[options.job])
+        if unknown := [name for name, _ in options.set if name not in known]:
+            run.error(f"{options.job} has no setting {', '.join(unknown)}; it has {known}")
+    elif options.command != "list" and bool(options.input) == bool(_given_paths(options)):
+        parser.error("give either a folder, or paths with --train, --test and --submission")
+    return options

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lauda.functions import patterns
 from lauda.functions.text import trim
 
+# A longer list of stop words would make every plan that holds it slow to build.
+MAX_LITERAL_WORDS = 5_000
+
 
 def whitespace_tokens(text: Column) -> Column:
     """Runs without white space, in any text."""
@@ -63,6 +69,8 @@ def without_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:
     """Drop exact matches, keeping the order and the repeats of the rest."""
     if not stop_words:
         return tokens
+    if len(stop_words) > MAX_LITERAL_WORDS:
+        return _without_listed(tokens, pa.array(sorted(stop_words)))
     # One SQL list is built far faster than a literal per word, and hex digits need no escaping.
     listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted(stop_words))
     return F.call_function("filter", tokens, F.expr(f"token -> token NOT IN ({listed})"))
@@ -78,5 +86,19 @@ def without_short_tokens(tokens: Column) -> Column:
     return F.filter(tokens, lambda token: F.length(token) > 1)
 
 
+def _without_listed(tokens: Column, listed: pa.Array) -> Column:
+    """An anti-join inside each batch, with a list that Spark broadcasts along with the function."""
+
+    @F.arrow_udf("array<string>")
+    def unlisted(pages: pa.Array) -> pa.Array:
+        words = pages.flatten()
+        kept = np.flatnonzero(pc.invert(pc.is_in(words, listed)))
+        ends = np.cumsum(pages.value_lengths().fill_null(0).to_numpy())
+        offsets = np.searchsorted(kept, np.concatenate([[0], ends]))
+        return pa.ListArray.from_arrays(offsets, words.take(kept), mask=pages.is_null())
+
+    return unlisted(tokens)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,27 +28,31 @@ def shared_lines(pages: DataFrame, min_texts: int = 5) -> DataFrame:
 
 
 def strip_repeated_lines(pages: DataFrame, min_texts: int = 5) -> DataFrame:
-    """Each page's repaired ``text`` without shared lines, and the number of ``lines_removed``.
+    """Each page's repaired ``text`` without shared lines, and the number of ``lines_removed``."""
+    return strip_lines(pages, materialize(shared_lines(pages, min_texts)), ["id"])
+
+
+def strip_lines(pages: DataFrame, boilerplate: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Remove a stored table of :func:`shared_lines`, which may come from other pages.
 
     A page of one line is never boilerplate. Most pages have no line break, and bypass the join.
     """
-    boilerplate = materialize(shared_lines(pages, min_texts))
     has_break = F.coalesce(F.col(RAW).contains("\n"), F.lit(False))
 
     unbroken = _with_lines(pages.where(~has_break)).select(
-        "id", F.array_join("lines", "").alias("text"), F.lit(0).cast("long").alias("lines_removed")
+        *keys, F.array_join("lines", "").alias("text"), F.lit(0).cast("long").alias("lines_removed")
     )
     lines = (
         _with_lines(pages.where(has_break))
-        .select("id", "lines", (F.size("lines") > 1).alias("multi_line"))
-        .select("id", "multi_line", F.posexplode_outer("lines").alias("line_no", "line"))
+        .select(*keys, "lines", (F.size("lines") > 1).alias("multi_line"))
+        .select(*keys, "multi_line", F.posexplode_outer("lines").alias("line_no", "line"))
         .withColumn("line_digest", digest(F.col("line")))
     )
     removed = F.col("multi_line") & F.col("texts").isNotNull()
     kept = F.sort_array(F.collect_list(F.when(~removed, F.struct("line_no", "line"))))
     rebuilt = (
         lookup(lines, boilerplate, ["line_digest"])
-        .groupBy("id")
+        .groupBy(*keys)
         .agg(
             F.array_join(kept["line"], "\n").alias("text"),
             F.count_if(removed).alias("lines_removed"),

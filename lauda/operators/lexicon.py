@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,9 @@ def preferred_readings(word_forms: DataFrame) -> DataFrame:
     return top_rows(word_forms, 1, order, "choice", by=["form"]).select("form", "lemma", "pos_tag")
 
 
-def lemmatize(pages: DataFrame, tokens: Column, word_forms: DataFrame) -> DataFrame:
+def lemmatize(
+    pages: DataFrame, tokens: Column, word_forms: DataFrame, keys: Sequence[str] = ("id",)
+) -> DataFrame:
     """Each page's ``text`` in base forms, its number of ``tokens`` and how many ``changed``.
 
     A dictionary that fits a broadcast is applied to the pages where they lie. A larger one is
@@ -35,7 +37,7 @@ def lemmatize(pages: DataFrame, tokens: Column, word_forms: DataFrame) -> DataFr
     readings = preferred_readings(word_forms).where(F.col("form") != F.col("lemma"))
     inflected = materialize(readings.select("form", "lemma"))
     apply = _replace_in_place if fits_broadcast(inflected) else _replace_by_join
-    return apply(pages.select("id", tokens.alias("forms")), inflected)
+    return apply(pages.select(*keys, tokens.alias("forms")), inflected)
 
 
 def vocabulary_reduction(class_counts: DataFrame, word_forms: DataFrame) -> DataFrame:
@@ -65,6 +67,7 @@ def part_of_speech_mix(pages: DataFrame, tokens: Column, word_forms: DataFrame)
 
 
 def _replace_in_place(pages: DataFrame, inflected: DataFrame) -> DataFrame:
+    keys = pages.drop("forms").schema
     dictionary = pages.sparkSession.sparkContext.broadcast(inflected.toArrow())
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,19 +80,20 @@ def _replace_in_place(pages: DataFrame, inflected: DataFrame) -> DataFrame:
             changes = np.concatenate([[0], np.cumsum(np.asarray(found.is_valid()))])
             base_forms = pa.ListArray.from_arrays(offsets, pc.coalesce(found, words))
             texts = pc.binary_join(base_forms, pa.scalar(" ", words.type))
-            columns = [batch["id"], texts, lengths, np.diff(changes[offsets])]
-            yield pa.record_batch(columns, names=["id", "text", "tokens", "changed"])
+            columns = [*batch.select(keys.names).columns, texts, lengths, np.diff(changes[offsets])]
+            yield pa.record_batch(columns, names=[*keys.names, "text", "tokens", "changed"])
 
-    return pages.mapInArrow(replace, "id long, text string, tokens long, changed long")
+    return pages.mapInArrow(replace, f"{keys.toDDL()}, text string, tokens long, changed long")
 
 
 def _replace_by_join(pages: DataFrame, inflected: DataFrame) -> DataFrame:
-    words = pages.select("id", F.posexplode_outer("forms").alias("position", "form"))
+    keys = pages.drop("forms").columns
+    words = pages.select(*keys, F.posexplode_outer("forms").alias("position", "form"))
     base_form = F.coalesce("lemma", "form").alias("word")
     in_order = F.sort_array(F.collect_list(F.struct("position", base_form)))
     return (
         lookup(words, inflected, ["form"])
-        .groupBy("id")
+        .groupBy(*keys)
         .agg(
             F.array_join(in_order["word"], " ").alias("text"),
             F.count("form").alias("tokens"),

@@ -1,28 +1,38 @@
 """Experiments that compare models and settings.
 
-All take the stored table of :func:`lauda.plans.training.folded_training_text`. Pages that are
+``pages`` is the stored table of :func:`lauda.plans.training.folded_training_text`. Pages that are
 being scored never shape the vocabulary or the model that scores them.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lauda.functions.measures import has_words
+from lauda.functions.text import digest
 from lauda.models import classifiers
 from lauda.models.classifiers import FOREST, LOGISTIC, SVM, Learner
-from lauda.models.features import tfidf_features
 from lauda.models.naive_bayes import NaiveBayes, Trial
 from lauda.operators import balancing, evaluation
-from lauda.operators.cleaning import BASIC, FULL
-from lauda.operators.labels import balanced_weight
-from lauda.operators.splits import stack
-from lauda.operators.training_set import FOLDS, HELD_OUT_FOLD, fitting_part, held_out_part
+from lauda.operators.cleaning import BASIC, FULL, RAW, clean_full
+from lauda.operators.labels import balanced_weight, labelled_pages
+from lauda.operators.lengths import MIN_WORDS
+from lauda.operators.quality import drop_null_text
+from lauda.operators.splits import side_by_side, stack
+from lauda.operators.training_set import (
+    FOLDS,
+    HELD_OUT_FOLD,
+    fitting_part,
+    held_out_part,
+    with_folds,
+)
 from lauda.session import materialize, run_concurrently, small_table
 from lauda.sources.store import Store
 
@@ -57,7 +67,7 @@ def held_out_classifier(pages: DataFrame, learner: Learner, store: Store) -> Dat
         schema = "kind string, feature string, importance double"
         importances = small_table(store.spark, model.feature_importances(), schema)
         store.write("feature_importances", importances.coalesce(1))
-    return model.classify(held_out_part(pages)).drop("fold", FULL)
+    return model.classify(held_out_part(pages)).drop("fold")
 
 
 def cross_validate(pages: DataFrame, store: Store, column: str = FULL) -> DataFrame:
@@ -98,30 +108,43 @@ def search_frequency_limits(
     )
 
 
-def baseline_predictions(pages: DataFrame, folds: Sequence[int]) -> DataFrame:
-    """The predictions of the three baselines for each of the folds, fitted on the other folds."""
-    bayes = NaiveBayes.fit(pages, [Trial(fold) for fold in folds])
-    scorable = bayes.trials.join(pages.select("fold").distinct(), "fold").select("fold").collect()
+def baseline_predictions(
+    pages: DataFrame, folds: Sequence[int], learners: Mapping[str, Learner] = LINEAR_LEARNERS
+) -> DataFrame:
+    """The predictions of the three baselines for each of the folds, fitted on the other folds.
+
+    ``converged`` tells whether the fit behind a prediction did. The learners share one vocabulary.
+    """
+    [rule] = {learner.features for learner in learners.values()}
+    filled = {fold for (fold,) in pages.select("fold").distinct().collect()}
+
+    def naive_bayes() -> DataFrame:
+        scored = NaiveBayes.fit(pages, [Trial(fold) for fold in folds]).classify_held_out(pages)
+        return stack({"naive_bayes": _outcome(scored, True)}, "model_name")
 
     def linear_models(fold: int) -> DataFrame:
-        with classifiers.prepare_examples(fitting_part(pages, fold), tfidf_features) as examples:
-            models = {name: examples.fit(learner) for name, learner in LINEAR_LEARNERS.items()}
-        held_out = held_out_part(pages, fold)
-        scored = {name: model.classify(held_out) for name, model in models.items()}
-        return stack(scored, "model_name").select("model_name", *_PREDICTION)
+        with classifiers.prepare_examples(fitting_part(pages, fold), rule) as examples:
+            models = {name: examples.fit(learner) for name, learner in learners.items()}
+        held_out = materialize(examples.space.vectors(held_out_part(pages, fold)))
+        scored = {
+            name: _outcome(model.classify_vectors(held_out), model.converged)
+            for name, model in models.items()
+        }
+        return stack(scored, "model_name")
 
-    fits = (partial(linear_models, row.fold) for row in scorable)
-    first = stack({"naive_bayes": bayes.classify_held_out(pages).select(_PREDICTION)}, "model_name")
-    return reduce(lambda a, b: a.unionByName(b), run_concurrently(pages.sparkSession, fits), first)
+    fits = [partial(linear_models, fold) for fold in folds if {fold} < filled]
+    return reduce(DataFrame.unionByName, run_concurrently(pages.sparkSession, [naive_bayes, *fits]))
 
 
-def compare_baselines(pages: DataFrame, store: Store) -> DataFrame:
+def compare_baselines(
+    pages: DataFrame, store: Store, learners: Mapping[str, Learner] = LINEAR_LEARNERS
+) -> DataFrame:
     """Cross-validate the three baselines and mark the one with the highest mean macro F1.
 
     Writes the ``predictions``, each model's ``f1_report`` and ``confusion_matrix``, the
     ``fold_scores``, the ``significance`` of each difference and the ``chosen_model``.
     """
-    predictions = store.write("predictions", baseline_predictions(pages, range(FOLDS)))
+    predictions = store.write("predictions", baseline_predictions(pages, range(FOLDS), learners))
     mean_f1 = F.avg("macro_f1").over(Window.partitionBy("model_name"))
     leader = F.first("model_name").over(Window.orderBy(F.desc("mean_f1"), "model_name"))
     scores = store.write(
@@ -132,9 +155,9 @@ def compare_baselines(pages: DataFrame, store: Store) -> DataFrame:
         .withColumn("best", F.col("model_name") == leader),
     )
 
-    settings = {name: dict(learner.settings) for name, learner in LINEAR_LEARNERS.items()}
+    settings = {name: learner.settings for name, learner in learners.items()}
     limits = {key: value for key, value in asdict(Trial()).items() if key != "fold"}
-    described = [(name, json.dumps({**limits, **settings.get(name, {})})) for name in BASELINES]
+    described = [(name, json.dumps(settings.get(name, limits))) for name in BASELINES]
     chosen = scores.where("best").select("model_name", "mean_f1").distinct()
     reports = {
         "f1_report": evaluation.f1_report(predictions, ["model_name"]),
@@ -148,13 +171,13 @@ def compare_baselines(pages: DataFrame, store: Store) -> DataFrame:
     return scores.drop("weighted_f1", "mean_f1")
 
 
-def compare_balancing(pages: DataFrame, store: Store) -> DataFrame:
+def compare_balancing(pages: DataFrame, store: Store, learner: Learner = LOGISTIC) -> DataFrame:
     """Held-out F1 per class for four ways of treating the imbalance; writes the ``predictions``.
 
     A page that oversampling would repeat gets its repeats as a weight. The loss is the same, and
     the fit reads every page once.
     """
-    fitting, held_out = fitting_part(pages), held_out_part(pages)
+    fitting = fitting_part(pages)
     ids, once = materialize(fitting.select("id", "category")), F.lit(1).cast("long")
     samplers = {
         "none": lambda: ids.withColumn("appearances", once),
@@ -163,17 +186,70 @@ def compare_balancing(pages: DataFrame, store: Store) -> DataFrame:
         "oversample": lambda: balancing.with_appearances(ids),
     }
 
-    def run(examples: classifiers.Examples, strategy: str) -> DataFrame:
+    def run(strategy: str) -> DataFrame:
         sample = samplers[strategy]()
-        weight = balanced_weight(examples.sizes) if strategy == "weights" else F.col("appearances")
-        model = examples.fit(LOGISTIC, sample.withColumn("weight", weight.cast("double")))
-        predicted = model.classify(held_out).select(_PREDICTION)
+        balanced = balanced_weight(examples.space.sizes)
+        weight = balanced if strategy == "weights" else F.col("appearances")
+        model = examples.fit(learner, sample.withColumn("weight", weight.cast("double")))
+        predicted = _outcome(model.classify_vectors(held_out), model.converged)
         scores = evaluation.class_scores(store.child(strategy).write("predictions", predicted))
         fit_rows = sample.groupBy("category").agg(F.sum("appearances").alias("fit_rows"))
         return scores.join(fit_rows, "category", "left").fillna(0)
 
-    with classifiers.prepare_examples(fitting, tfidf_features) as examples:
-        runs = run_concurrently(store.spark, (partial(run, examples, name) for name in samplers))
+    with classifiers.prepare_examples(fitting, learner.features) as examples:
+        held_out = materialize(examples.space.vectors(held_out_part(pages)))
+        runs = run_concurrently(store.spark, (partial(run, name) for name in samplers))
     return stack(dict(zip(samplers, runs)), "strategy").select(
         "strategy", "category", "fit_rows", "support", "predictions", "correct", "f1_score"
     )
+
+
+def compare_training_filters(train: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """Naive Bayes fitted with and without copies and short pages, scored on the held-out fold.
+
+    ``fit_macro_f1`` is the score on the fitting rows themselves, whose lead shows overfitting. No
+    copy of a held-out text is fitted on. Copies are merged into weights, and so cleaned once.
+    """
+    merged = (
+        drop_null_text(labelled_pages(train))
+        .groupBy(RAW, "category")
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        .withColumns(
+            {"text_digest": digest(F.col(RAW)), "long_enough": has_words(F.col(RAW), MIN_WORDS)}
+        )
+    )
+    texts, same_text = materialize(
+        clean_full(merged, stop_words).drop(RAW)
+    ), Window.partitionBy("text_digest")
+    roles = texts.drop(FULL).withColumn("is_first", F.col("id") == F.min("id").over(same_text))
+    folds = with_folds(roles.where("is_first AND long_enough").select("id", "category"))
+    is_held_out = F.max(F.col("fold").eqNullSafe(HELD_OUT_FOLD)).over(same_text).alias("held_out")
+    marks = roles.join(folds.drop("category"), "id", "left").select("id", "is_first", is_held_out)
+    rows = materialize(texts.join(marks, "id"))
+    held_out = rows.where("held_out AND is_first")
+
+    def run(drop_copies: bool, drop_short: bool) -> DataFrame:
+        fitting = rows.where("NOT held_out AND long_enough" if drop_short else "NOT held_out")
+        if drop_copies:
+            fitting = fitting.where("is_first").withColumn("copies", F.lit(1).cast("long"))
+        model = NaiveBayes.fit(fitting)
+        own_scores = evaluation.overall_scores(
+            model.classify(fitting, ["id", "category", "copies"])
+        )
+        scores = evaluation.overall_scores(model.classify(held_out, ["id", "category"]))
+        figures = side_by_side(
+            fitting.agg(F.sum("copies").alias("fit_rows")),
+            model.trials.select("vocabulary"),
+            own_scores.select(F.col("macro_f1").alias("fit_macro_f1")),
+            held_out.agg(F.count("*").alias("pages")),
+            scores.select("correct", "macro_f1"),
+        )
+        filters = F.lit(drop_copies).alias("drop_copies"), F.lit(drop_short).alias("drop_short")
+        return figures.fillna(0).select(*filters, "*")
+
+    runs = (partial(run, *filters) for filters in product((False, True), repeat=2))
+    return reduce(DataFrame.unionByName, run_concurrently(train.sparkSession, runs))
+
+
+def _outcome(scored: DataFrame, converged: bool) -> DataFrame:
+    return scored.select(*_PREDICTION, F.lit(converged).alias("converged"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from lauda.functions import text, tokens
 from lauda.operators import boilerplate, cleaning
 from lauda.operators.cleaning import BASIC, BASIC_STEPS, FULL, REPAIR_STEPS, SPELLING_STEPS
 from lauda.operators.labels import valid_pages
-from lauda.plans import preprocessing
+from lauda.plans import preprocessing, refinement
 from lauda.queries import sql
 from lauda.sources.corpus import Corpus
 from lauda.sources.store import Store
@@ -129,56 +131,35 @@ def strip_case_numbers_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.strip_case_numbers_dates(_text_after(spark, data_dir, *REPAIR_STEPS))
 
 
-_CASE_NUMBER = "|".join(
-    sql.between_edges(*shape.split())
-    for shape in (r"\d{7} - \d\d \. \d{4} \. \d \. \d\d \. \d{4}", r"\d{20}")
-)
-_MONTH = "janeiro|fevereiro|março|abril|maio|junho|julho|agosto|setembro|outubro|novembro|dezembro"
-_DATE = "|".join(
-    [
-        sql.between_edges(r"\d\d?", "/", r"\d\d?", "/", r"\d\d(\d\d)?"),
-        sql.between_edges(r"\d\d?", r"\.", r"\d\d?", r"\.", r"\d\d(\d\d)?"),
-        sql.between_edges(r"\d\d?", f"(?i: de ({_MONTH}) de )", r"\d{4}"),
-    ]
-)
-STRIP_CASE_NUMBERS_DATES_SQL = rf"""
-WITH mended AS (
-    -- Twice, as a match uses up the letter that the next one would start with.
-    SELECT id, regexp_replace(regexp_replace(repaired,
-        '(\pL)-\r?\n(\pL)', '\1\2', 'g'), '(\pL)-\r?\n(\pL)', '\1\2', 'g') AS lines
-    FROM {sql.CLEANED}),
-spaced AS (SELECT id, {sql.joined(sql.tokens("lines"))} AS line FROM mended),
-numberless AS (
-    SELECT id, {sql.blank_between_edges("line", _CASE_NUMBER, "0-9")} AS rest,
-        len({sql.matches(sql.with_edges("line", "0-9"), _CASE_NUMBER)}) AS case_numbers
-    FROM spaced)
-SELECT id, {sql.joined(sql.tokens(sql.blank_between_edges("rest", _DATE, "0-9")))} AS text,
-    case_numbers, len({sql.matches(sql.with_edges("rest", "0-9"), _DATE)}) AS dates
-FROM numberless
-"""
+STRIP_CASE_NUMBERS_DATES_SQL = sql.without_numbers(sql.CLEANED)
 
 
-def strip_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_repeated_lines(spark: SparkSession, data_dir: str, min_texts: int = 5) -> DataFrame:
     """The repaired text without the letterheads, footers and seals that many pages share."""
-    return boilerplate.strip_repeated_lines(Corpus(spark, data_dir).train_pages())
-
-
-STRIP_REPEATED_LINES_SQL = f"""
-WITH split AS (
-    SELECT id, repaired, list_filter(
-        [{sql.trim("line")} FOR line IN string_split(repaired, chr(10))], lambda line: line <> ''
-    ) AS lines
-    FROM {sql.CLEANED}),
-shared AS (
-    SELECT line FROM (SELECT repaired, unnest(lines) AS line FROM split WHERE len(lines) > 1)
-    GROUP BY line HAVING count(DISTINCT repaired) >= 5),
-listed AS (SELECT *, (SELECT coalesce(list(line), []) FROM shared) AS banned FROM split),
-stripped AS (
-    SELECT *, [line FOR line IN lines IF len(lines) = 1 OR NOT list_contains(banned, line)] AS kept
-    FROM listed)
-SELECT id, coalesce(list_aggregate(kept, 'string_agg', chr(10)), '') AS text,
-    len(lines) - len(kept) AS lines_removed
-FROM stripped
+    return boilerplate.strip_repeated_lines(Corpus(spark, data_dir).train_pages(), min_texts)
+
+
+STRIP_REPEATED_LINES_SQL = sql.without_lines(sql.CLEANED, sql.CLEANED)
+
+
+def export_refined_corpus(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: Collection[str] = refinement.OPTIONS,
+) -> DataFrame:
+    """Export both splits without letterheads, case numbers or dates, with negations and lemmas."""
+    corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
+    return refinement.export_refined(
+        corpus.train_pages(), corpus.test_pages(), corpus, store, options
+    )
+
+
+EXPORT_REFINED_CORPUS_SQL = f"""
+SELECT split_name, id, category, body_completa AS text, len({sql.tokens("text")}) AS tokens FROM (
+    SELECT 'train' AS split_name, * FROM {sql.refined(sql.VALID, "train_pages", refinement.OPTIONS)}
+    UNION ALL BY NAME SELECT 'test' AS split_name, *
+    FROM {sql.refined("test_pages", "train_pages", refinement.OPTIONS)})
 """
 
 
@@ -261,13 +242,19 @@ FROM (
 
 
 def preprocess_corpus(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    level: str | None = None,
+    table: str = "test_pages",
+    column: str = cleaning.RAW,
 ) -> DataFrame:
-    """The test pages with a column appended for each level, and a report written on each run."""
+    """A table with its text cleaned at one level or at both, and a report written on each run."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
-    stop_words = corpus.stop_words()
-    basic = preprocessing.preprocess_corpus(corpus.test_pages(), stop_words, store, "basica")
-    return preprocessing.preprocess_corpus(basic, stop_words, store, "COMPLETA")
+    pages, stop_words = corpus.text_table(table), corpus.stop_words()
+    for chosen in [level] if level else cleaning.LEVELS:
+        pages = preprocessing.preprocess_corpus(pages, stop_words, store, chosen, column)
+    return pages
 
 
 PREPROCESS_CORPUS_SQL = f"""

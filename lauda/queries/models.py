@@ -1,26 +1,41 @@
-"""Classifiers and their evaluation. Fold 0 is held out, and folds 1 to 4 are for fitting."""
+"""Classifiers and their evaluation. Fold 0 is held out, and folds 1 to 4 are for fitting.
+
+``settings`` changes a learner: its ``min_df``, ``max_df_pct`` and ``width``, or any parameter of
+its MLlib estimator, such as ``regParam`` and ``maxIter``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lauda.models import classifiers
+from lauda.models.classifiers import BOOSTED_TREES, FOREST, LOGISTIC, SVM
+from lauda.models.naive_bayes import NaiveBayes
+from lauda.models.sequence import Training
 from lauda.operators import evaluation
-from lauda.operators.cleaning import BASIC
+from lauda.operators.cleaning import BASIC, clean_full
+from lauda.operators.splits import stack
 from lauda.operators.training_set import HELD_OUT_FOLD
-from lauda.plans import experiments, scoring
+from lauda.plans import experiments, profiling, refinement, scoring
+from lauda.plans.loading import tables_or_files
 from lauda.plans.representations import compare_representations
-from lauda.plans.training import folded_training_text
+from lauda.plans.training import folded_training_text, full_training_text
 from lauda.queries import sql
 from lauda.sources.corpus import Corpus
 from lauda.sources.store import Store
 
+Settings = Mapping[str, Any] | None
 
-def _naive_bayes_sql(trials: str, column: str = "body_completa") -> str:
+
+def _naive_bayes_sql(
+    trials: str, column: str = "body_completa", pages: str = sql.cleaned(sql.FOLDED)
+) -> str:
     """A ``WITH`` clause that fits and scores each trial, given as (held, min_df, max_df_pct)."""
     return f"""
 WITH folded AS MATERIALIZED (
-    SELECT id, category, fold, {sql.tokens(column)} AS words FROM {sql.cleaned(sql.FOLDED)}),
+    SELECT id, category, fold, {sql.tokens(column)} AS words FROM {pages}),
 trials AS (
     SELECT *, concat_ws(' ', held, min_df, max_df_pct) AS trial
     FROM (VALUES {trials}) AS listed(held, min_df, max_df_pct)),
@@ -91,35 +106,37 @@ SELECT id, category, predicted, log_score FROM predictions
 
 
 def logistic_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = None
 ) -> DataFrame:
     """Fit and save class-weighted logistic regression, and classify the held-out pages."""
     pages, store = _folded(spark, data_dir), Store(spark, output_dir)
-    scored = experiments.held_out_classifier(pages, classifiers.LOGISTIC, store)
+    scored = experiments.held_out_classifier(pages, LOGISTIC.with_settings(settings), store)
     return scored.withColumnRenamed("scores", "probabilities")
 
 
-def svm_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def svm_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = None
+) -> DataFrame:
     """Fit and save a class-weighted linear SVM, and classify the held-out pages."""
     pages, store = _folded(spark, data_dir), Store(spark, output_dir)
-    return experiments.held_out_classifier(pages, classifiers.SVM, store)
+    return experiments.held_out_classifier(pages, SVM.with_settings(settings), store)
 
 
 def forest_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = None
 ) -> DataFrame:
     """Fit and save a random forest on terms and length, and classify the held-out pages."""
     pages, store = _folded(spark, data_dir, "num_words"), Store(spark, output_dir)
-    scored = experiments.held_out_classifier(pages, classifiers.FOREST, store)
+    scored = experiments.held_out_classifier(pages, FOREST.with_settings(settings), store)
     return scored.withColumnRenamed("scores", "probabilities")
 
 
 def boosted_trees_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = None
 ) -> DataFrame:
     """Fit and save boosted trees on terms and length, and classify the held-out pages."""
     pages, store = _folded(spark, data_dir, "num_words"), Store(spark, output_dir)
-    return experiments.held_out_classifier(pages, classifiers.BOOSTED_TREES, store)
+    return experiments.held_out_classifier(pages, BOOSTED_TREES.with_settings(settings), store)
 
 
 def linear_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +146,19 @@ def linear_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neural_sequence_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_tokens: int | None = Training.max_tokens,
+    epochs: int = Training.epochs,
 ) -> DataFrame:
     """Train and save a CNN and a BiLSTM on basic text; classify held-out and test pages."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
     train, test = corpus.table("train_pages"), corpus.test_pages()
-    return scoring.classify_with_networks(train, test, corpus.table("word_vectors"), store)
+    training = Training(max_tokens, epochs)
+    return scoring.classify_with_networks(
+        train, test, corpus.table("word_vectors"), store, training
+    )
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,10 +250,11 @@ FROM trials JOIN trial_scores USING (trial)
 
 
 def balancing_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = None
 ) -> DataFrame:
     """What no balancing, weights, undersampling and oversampling do to each class's F1."""
-    return experiments.compare_balancing(_folded(spark, data_dir), Store(spark, output_dir))
+    pages, store = _folded(spark, data_dir), Store(spark, output_dir)
+    return experiments.compare_balancing(pages, store, LOGISTIC.with_settings(settings))
 
 
 def representation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,19 +265,152 @@ def representation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_baseline_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    logistic: Settings = None,
+    svm: Settings = None,
 ) -> DataFrame:
     """Cross-validate logistic regression, naive Bayes and an SVM, and choose by macro F1."""
-    return experiments.compare_baselines(_folded(spark, data_dir), Store(spark, output_dir))
+    learners = {"logistic": LOGISTIC.with_settings(logistic), "svm": SVM.with_settings(svm)}
+    return experiments.compare_baselines(
+        _folded(spark, data_dir), Store(spark, output_dir), learners
+    )
 
 
 def score_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = None
 ) -> DataFrame:
     """Train on all training pages, classify every test page and write the submission."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
     train, test = corpus.table("train_pages"), corpus.test_pages()
-    return scoring.score_submission(train, test, corpus.stop_words(), store)
+    learner = LOGISTIC.with_settings(settings)
+    return scoring.score_submission(train, test, corpus.stop_words(), store, learner)
+
+
+def submit_chosen_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_csv: str | None = None,
+    test_csv: str | None = None,
+    form_csv: str | None = None,
+) -> DataFrame:
+    """Choose the best baseline by cross-validation, refit it, and write its submission.
+
+    An input that is given as a CSV file or folder takes the place of the corpus's table.
+    """
+    corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
+    paths = {"train": train_csv, "test": test_csv, "submission": form_csv}
+    inputs = tables_or_files(corpus, paths, store.child("tables"))
+    return scoring.submit_chosen_model(*inputs, corpus.stop_words(), store)
+
+
+def cleaning_step_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each optional cleaning step is worth in held-out F1, alone and with all the others."""
+    corpus = Corpus(spark, data_dir)
+    return refinement.compare_steps(corpus.table("train_pages"), corpus)
+
+
+def _cleaning_step_sql(name: str, *options: str) -> str:
+    pages = sql.refined(sql.FOLDED, f"(SELECT * FROM {sql.FOLDED} WHERE fold > 0)", options)
+    return f"""({_naive_bayes_sql("(0, 5, 90)", pages=pages)}
+SELECT '{name}' AS cleaning_option,
+    (SELECT coalesce(sum(n), 0)::BIGINT FROM counts WHERE fold > 0) AS fit_tokens,
+    vocabulary, pages, correct,
+    (SELECT count(*) FROM predictions ANTI JOIN plainly_right USING (id) WHERE category = predicted)
+        AS gained,
+    (SELECT count(*) FROM predictions JOIN plainly_right USING (id) WHERE category <> predicted)
+        AS lost,
+    macro_f1
+FROM trial_scores)"""
+
+
+CLEANING_STEP_COMPARISON_SQL = f"""
+WITH plainly_right AS (SELECT id FROM ({NAIVE_BAYES_CLASSIFIER_SQL}) WHERE category = predicted)
+{_cleaning_step_sql("none")} UNION ALL {_cleaning_step_sql("all", *refinement.OPTIONS)}
+UNION ALL {" UNION ALL ".join(_cleaning_step_sql(name, name) for name in refinement.OPTIONS)}
+"""
+
+
+def training_filter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What dropping copies and very short pages does to held-out F1 and to overfitting."""
+    corpus = Corpus(spark, data_dir)
+    return experiments.compare_training_filters(corpus.table("train_pages"), corpus.stop_words())
+
+
+def _fit_and_score_sql(fitting: str, scored: str) -> str:
+    both = f"""(
+    SELECT id, body, category, 1 AS fold FROM {fitting}
+    UNION ALL SELECT id, body, category, 0 FROM {scored})"""
+    return _naive_bayes_sql("(0, 5, 90)", pages=sql.cleaned(both))
+
+
+def _training_filter_sql(drop_copies: bool, drop_short: bool) -> str:
+    held_out = f"(SELECT * FROM {sql.FOLDED} WHERE fold = 0)"
+    fitting = f"""(
+    SELECT * FROM train_pages ANTI JOIN {held_out} USING (body)
+    WHERE category BETWEEN 0 AND 4 AND len({sql.tokens("body")}) >= {10 if drop_short else 0}
+    QUALIFY row_number() OVER (PARTITION BY body ORDER BY id) = 1 OR NOT {drop_copies})"""
+    return f"""
+SELECT {drop_copies} AS drop_copies, {drop_short} AS drop_short, own.pages AS fit_rows,
+    own.vocabulary, own.macro_f1 AS fit_macro_f1, held.pages, held.correct, held.macro_f1
+FROM ({_fit_and_score_sql(fitting, fitting)} FROM trial_scores) own
+JOIN ({_fit_and_score_sql(fitting, held_out)} FROM trial_scores) held USING (trial)
+"""
+
+
+TRAINING_FILTER_COMPARISON_SQL = "UNION ALL".join(
+    _training_filter_sql(copies, short) for copies in (False, True) for short in (False, True)
+)
+
+
+def profile_by_label(
+    spark: SparkSession,
+    data_dir: str,
+    top_n: int = 10,
+    table: str | None = None,
+    text_column: str = "body",
+    label_column: str = "category",
+) -> DataFrame:
+    """Profile the labelled classes beside those predicted for the test pages, or any one table."""
+    corpus = Corpus(spark, data_dir)
+    names, stop_words = corpus.table("class_labels"), corpus.stop_words()
+
+    def profile(pages: DataFrame, label: str) -> DataFrame:
+        return profiling.profile_by_label(pages, names, stop_words, text_column, label, top_n)
+
+    if table is not None:
+        return stack({table: profile(corpus.text_table(table), label_column)})
+    labelled, test = profile(corpus.train_pages(), label_column), corpus.test_pages()
+    model = NaiveBayes.fit(full_training_text(corpus.table("train_pages"), stop_words))
+    predicted = test.join(model.classify(clean_full(test, stop_words), ["id"]), "id")
+    return stack({"train": labelled, "test": profile(predicted, "predicted")})
+
+
+PROFILE_BY_LABEL_SQL = f"""
+{_fit_and_score_sql(sql.TRAINING, "(SELECT *, NULL AS category FROM test_pages)")},
+labelled AS (
+    SELECT 'train' AS split_name, category AS label, terms AS words FROM {sql.CLEANED}
+    WHERE category IS NOT NULL
+    UNION ALL SELECT 'test', predicted, words FROM predictions JOIN folded USING (id)
+    WHERE fold = 0),
+ranked AS (
+    SELECT split_name, label, count(*) AS terms, list(term ORDER BY freq DESC, term) AS words,
+        list(freq ORDER BY freq DESC) AS freqs
+    FROM (
+        SELECT *, count(*) AS freq
+        FROM (SELECT split_name, label, unnest(words) AS term FROM labelled) GROUP BY ALL)
+    GROUP BY ALL)
+SELECT split_name, label, coalesce(plain_name, 'Classe ' || label) AS label_name, pages,
+    pages / sum(pages) OVER (PARTITION BY split_name) AS page_share, mean_tokens,
+    coalesce(terms, 0) AS vocabulary, coalesce(words[:10], []) AS top_words,
+    coalesce(freqs[:10], []) AS top_freqs
+FROM (
+    SELECT split_name, label, count(*) AS pages, avg(len(words)) AS mean_tokens FROM labelled
+    GROUP BY ALL)
+LEFT JOIN ranked USING (split_name, label) LEFT JOIN class_labels ON label = category
+"""
 
 
 def _folded(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

@@ -3,6 +3,8 @@
 They share no pattern or helper with the Spark code, so that the two can check each other.
 """
 
+from collections.abc import Collection
+
 SPACE = r"\t-\r\x1c-\x1f\x{85}\p{Z}"
 WORD = r"\p{L}\p{N}_"
 
@@ -62,8 +64,8 @@ def whole(value: str) -> str:
     return f"({rounded(value, 0)})::BIGINT"
 
 
-def cleaned(table: str) -> str:
-    """The table with a column for the text after each step of cleaning."""
+def repaired(table: str) -> str:
+    """The table with columns for the text after unwrapping and after repairing its encoding."""
     return rf"""(
     WITH trimmed AS (SELECT *, {trim("coalesce(body, '')")} AS outer_text FROM {table}),
     opened AS (
@@ -80,9 +82,19 @@ def cleaned(table: str) -> str:
         SELECT *, CASE WHEN regexp_full_match(unwrapped, '[\x00-\x{{ff}}]+') THEN unhex(
             array_to_string([printf('%02x', unicode(c)) FOR c IN string_split(unwrapped, '')], '')
         ) END AS latin1
-        FROM bare),
-    decoded AS (SELECT *, coalesce(try(decode(latin1)), unwrapped) AS repaired FROM bytes),
-    spelled AS (SELECT *, lower(nfc_normalize(repaired)) AS lowered FROM decoded),
+        FROM bare)
+    SELECT *, coalesce(try(decode(latin1)), unwrapped) AS repaired FROM bytes
+)"""
+
+
+def cleaned(table: str) -> str:
+    """The table with a column for the text after each step of cleaning."""
+    return after_repair(repaired(table))
+
+
+def after_repair(texts: str) -> str:
+    return rf"""(
+    WITH spelled AS (SELECT *, lower(nfc_normalize(repaired)) AS lowered FROM {texts}),
     addressless AS (
         SELECT *, {blank_between_edges(blank("lowered", URL), EMAIL)} AS no_addresses FROM spelled),
     basic AS (
@@ -100,6 +112,76 @@ def cleaned(table: str) -> str:
 )"""
 
 
+_CASE_NUMBER = "|".join(
+    between_edges(*shape.split())
+    for shape in (r"\d{7} - \d\d \. \d{4} \. \d \. \d\d \. \d{4}", r"\d{20}")
+)
+_MONTH = "janeiro|fevereiro|março|abril|maio|junho|julho|agosto|setembro|outubro|novembro|dezembro"
+_DATE = "|".join(
+    [
+        between_edges(r"\d\d?", "/", r"\d\d?", "/", r"\d\d(\d\d)?"),
+        between_edges(r"\d\d?", r"\.", r"\d\d?", r"\.", r"\d\d(\d\d)?"),
+        between_edges(r"\d\d?", f"(?i: de ({_MONTH}) de )", r"\d{4}"),
+    ]
+)
+
+
+def without_numbers(texts: str) -> str:
+    return rf"""
+WITH mended AS (
+    -- Twice, as a match uses up the letter that the next one would start with.
+    SELECT id, regexp_replace(regexp_replace(repaired,
+        '(\pL)-\r?\n(\pL)', '\1\2', 'g'), '(\pL)-\r?\n(\pL)', '\1\2', 'g') AS lines
+    FROM {texts}),
+spaced AS (SELECT id, {joined(tokens("lines"))} AS line FROM mended),
+numberless AS (
+    SELECT id, {blank_between_edges("line", _CASE_NUMBER, "0-9")} AS rest,
+        len({matches(with_edges("line", "0-9"), _CASE_NUMBER)}) AS case_numbers
+    FROM spaced)
+SELECT id, {joined(tokens(blank_between_edges("rest", _DATE, "0-9")))} AS text,
+    case_numbers, len({matches(with_edges("rest", "0-9"), _DATE)}) AS dates
+FROM numberless
+"""
+
+
+def without_lines(texts: str, deciding: str) -> str:
+    trimmed = f"[{trim('line')} FOR line IN string_split(repaired, chr(10))]"
+    lines = f"SELECT id, repaired, list_filter({trimmed}, lambda line: line <> '') AS lines"
+    return f"""
+WITH split AS ({lines} FROM {texts}), deciding AS ({lines} FROM {deciding}),
+shared AS (
+    SELECT line FROM (SELECT repaired, unnest(lines) AS line FROM deciding WHERE len(lines) > 1)
+    GROUP BY line HAVING count(DISTINCT repaired) >= 5),
+listed AS (SELECT *, (SELECT coalesce(list(line), []) FROM shared) AS banned FROM split),
+stripped AS (
+    SELECT *, [line FOR line IN lines IF len(lines) = 1 OR NOT list_contains(banned, line)] AS kept
+    FROM listed)
+SELECT id, coalesce(list_aggregate(kept, 'string_agg', chr(10)), '') AS text,
+    len(lines) - len(kept) AS lines_removed
+FROM stripped
+"""
+
+
+def refined(table: str, deciding: str, options: Collection[str]) -> str:
+    """The table with ``body_completa`` after the options; ``deciding`` sets the boilerplate."""
+    texts, words = repaired(table), "terms"
+    if "boilerplate" in options:
+        texts = f"(SELECT id, text AS repaired FROM ({without_lines(texts, repaired(deciding))}))"
+    if "numbers_dates" in options:
+        texts = f"(SELECT id, text AS repaired FROM ({without_numbers(texts)}))"
+    if "negations" in options:
+        words = f"[t FOR t IN {tokens('no_noise')} IF t IN ('não', 'nem', 'sem') OR t IN terms]"
+    word = "coalesce(lemma, form)" if "lemmas" in options else "form"
+    return f"""(
+    SELECT * EXCLUDE (joined), coalesce(joined, '') AS body_completa FROM {table} LEFT JOIN (
+        SELECT id, string_agg({word}, ' ' ORDER BY place) AS joined
+        FROM (
+            SELECT id, unnest(words) AS form, generate_subscripts(words, 1) AS place
+            FROM (SELECT id, {words} AS words FROM {after_repair(texts)}))
+        LEFT JOIN {READINGS} USING (form) GROUP BY id) USING (id)
+)"""
+
+
 def top(counts: str, count: int, by: str = "") -> str:
     """The rows of a table of ``term`` and ``freq`` that rank first, with their ``term_rank``."""
     partition = f"PARTITION BY {by}" if by else ""
@@ -109,6 +191,10 @@ def top(counts: str, count: int, by: str = "") -> str:
 )"""
 
 
+READINGS = """(
+    SELECT DISTINCT ON (form) form, lemma, pos_tag FROM word_forms
+    ORDER BY form, usage_count DESC NULLS LAST, lemma, pos_tag
+)"""
 VALID = "(SELECT * FROM train_pages WHERE category BETWEEN -1 AND 4)"
 BOTH_SPLITS = """(
     SELECT 'train' AS split_name, id, body FROM train_pages

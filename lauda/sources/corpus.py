@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauda.functions.tokens import MAX_LITERAL_WORDS
+from lauda.operators.joins import BROADCAST_BYTES, fits_broadcast
 from lauda.session import small_table
 from lauda.sources.dictionaries import built_in_rows
 from lauda.sources.schemas import TABLES, ddl, require_columns
 from lauda.sources.store import Store
 
-MAX_STOP_WORDS = 50_000
-
 # Below this size per core, a table has too few row groups to give every core some.
 _SMALL_TABLE_BYTES_PER_CORE = 4 * 1024 * 1024
 
@@ -63,19 +63,29 @@ class Corpus:
         """The table of whole CSV files, laid out for parsing."""
         return self._on_all_cores("corpus_files")
 
+    def text_table(self, name: str) -> DataFrame:
+        """Any table of the folder with all its columns, laid out for per-row text work."""
+        return self._dealt_out(self.spark.read.parquet(self.path(name)), name)
+
     def stop_words(self, word_list: str | None = None) -> frozenset[str]:
-        """The words of one list, or of all lists. They become a set inside the plan."""
+        """The distinct words of one list, or of all lists. Every task needs them all."""
         rows = self.table("stop_words")
         if word_list is not None:
             rows = rows.where(F.col("word_list") == word_list)
-        words = rows.select("word").take(MAX_STOP_WORDS + 1)
-        if len(words) > MAX_STOP_WORDS:
-            raise ValueError(f"stop_words holds more than {MAX_STOP_WORDS} rows.")
-        return frozenset(row.word for row in words)
+        words = [row.word for row in rows.take(MAX_LITERAL_WORDS + 1)]
+        if len(words) <= MAX_LITERAL_WORDS:
+            return frozenset(words)
+        distinct = rows.select("word").distinct()
+        if not fits_broadcast(distinct):
+            raise ValueError(f"The distinct stop words are larger than {BROADCAST_BYTES} allows.")
+        return frozenset(distinct.toArrow()["word"].to_pylist())
 
     def _on_all_cores(self, name: str) -> DataFrame:
+        return self._dealt_out(self.table(name), name)
+
+    def _dealt_out(self, rows: DataFrame, name: str) -> DataFrame:
         """Text work is bound by CPU, so a small table is dealt out; a large one is left alone."""
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        cores = self.spark.sparkContext.defaultParallelism
         if self._store.files.size(self.path(name)) < cores * _SMALL_TABLE_BYTES_PER_CORE:
             return rows.repartition(cores, rows.columns[0])
         return rows

@@ -30,6 +30,7 @@ DUCKDB_TYPES = {
     "DATE": "date",
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
+    "BIGINT[]": "array<bigint>",
     "DOUBLE[]": "array<double>",
 }
 GENERAL_WORDS = frozenset({"a", "o", "da", "de", "não", "se"})

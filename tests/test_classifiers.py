@@ -1,5 +1,6 @@
 """Classifiers and experiments, judged on held-out pages."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -11,10 +12,11 @@ from lauda.models.classifiers import Classifier
 from lauda.models.naive_bayes import NaiveBayes
 from lauda.operators import evaluation
 from lauda.operators.cleaning import FULL, clean_full
+from lauda.plans import experiments
 from lauda.plans.training import folded_training_text
 from lauda.queries import models
 from lauda.sources.corpus import Corpus
-from tests.support import assert_same_rows, macro_f1
+from tests.support import assert_same_rows, macro_f1, write_corpus
 
 CLEANED = "id long, category long, body_completa string, num_words long"
 LEARNERS = [classifiers.LOGISTIC, classifiers.SVM, classifiers.FOREST, classifiers.BOOSTED_TREES]
@@ -45,7 +47,9 @@ def test_held_out_pages_are_classified_well(spark, medium_corpus, folded, store,
         assert scores.min() >= 0 and scores.sum(axis=1) == pytest.approx(1)
 
     backwards = held_out.withColumn(FULL, F.array_join(F.reverse(F.split(FULL, " ")), " "))
-    reloaded = Classifier.load(store, "model").classify(backwards)
+    saved = Classifier.load(store, "model")
+    assert saved.converged
+    reloaded = saved.classify(backwards)
     assert_same_rows(reloaded.select("id", "scores"), [(row.id, row[-1]) for row in rows])
 
 
@@ -54,7 +58,8 @@ def test_a_forest_reports_the_importance_of_each_feature(spark, odd_corpus, stor
     importances = dict(store.read("feature_importances").drop("kind").collect())
     assert "num_words" in importances
     assert sum(importances.values()) == pytest.approx(1)
-    assert importances["fazenda"] > importances["federal"]
+    assert importances["lead_3"] > importances["num_words"]
+    assert importances["evidence_2"] == 0
 
 
 @pytest.mark.parametrize("learner", LEARNERS, ids=lambda learner: learner.estimator.__name__)
@@ -62,18 +67,40 @@ def test_a_forest_reports_the_importance_of_each_feature(spark, odd_corpus, stor
     "texts", [{3: "voto"}, {1: "", 4: ""}, {1: "agravo", 4: "autor"}], ids=["one", "blank", "two"]
 )
 def test_only_classes_that_were_seen_are_predicted(table, learner, texts):
-    fitting = [(n, code, text, 10) for n, (code, text) in enumerate(list(texts.items()) * 4)]
+    fitting = [(n, code, text, 10) for n, (code, text) in enumerate(list(texts.items()) * 6)]
     model = classifiers.fit_classifier(table(fitting, CLEANED), learner)
     for row in model.classify(table([(1, 0, "", 0), (2, 0, "autor", 10)], CLEANED)).collect():
         assert row.predicted in texts
         assert len(row.scores) == 5 and np.isfinite(row.scores).all()
 
 
-def test_a_vocabulary_beyond_the_bound_keeps_its_commonest_terms(table, monkeypatch):
-    monkeypatch.setattr("lauda.models.features.MAX_LINEAR_TERMS", 3)
-    pages = [(n, n % 2, f"{'ab'[n % 2]} raro{n}", 2) for n in range(8)]
-    fitted = classifiers.fit_classifier(table(pages, CLEANED), classifiers.LOGISTIC)
-    assert fitted.model.stages[0].vocabulary == ["a", "b"]
+@pytest.mark.parametrize("learner", LEARNERS, ids=lambda learner: learner.estimator.__name__)
+def test_a_class_is_told_apart_by_its_rarest_terms_alone(table, learner, limit_broadcasts):
+    """The 300 common terms say nothing, and outnumber the places of a vector."""
+    rng = random.Random(0)
+    common = [" ".join(f"comum{n}" for n in rng.sample(range(300), 6)) for _ in range(1_050)]
+    rare = [" ".join(f"raro{n}" for n in range(part, 40, 10)) for part in range(10)]
+    pages = [(n, 3, common[n], 9) for n in range(50, 1_050)]
+    pages += [(n, 0, f"{common[n]} {rare[n // 5]}", 9) for n in range(50)]
+    limit_broadcasts(100)
+    fitted = classifiers.fit_classifier(
+        table(pages, CLEANED), learner.with_settings({"width": 256})
+    )
+    assert fitted.space.vocabulary.count() == 340
+
+    unseen = [(n, 0, f"raro{n} raro{n + 1} raro{n + 2}", 9) for n in range(18)]
+    scored = fitted.classify(table([*unseen, *pages[100:150]], CLEANED))
+    assert scored.where("category != predicted").count() == 0
+
+
+def test_settings_are_saved_with_whether_the_fit_converged(folded, store):
+    hurried = classifiers.LOGISTIC.with_settings({"maxIter": 2, "min_df": 20})
+    classifiers.fit_classifier(folded, hurried).save(store, "model")
+    saved = Classifier.load(store, "model")
+    assert saved.settings == hurried.settings and not saved.converged
+    assert saved.space.vocabulary.agg(F.min("doc_freq")).first()[0] == 20
+    with pytest.raises(ValueError, match="no setting depth"):
+        hurried.with_settings({"depth": 3})
 
 
 def test_naive_bayes_falls_back_on_the_commonest_class(table):
@@ -151,6 +178,34 @@ def test_submission_covers_the_test_pages_and_agrees_with_naive_bayes(
     assert spark.read.csv(store.location("submission"), header=True).columns == ["Id", "Category"]
 
 
+@pytest.mark.parametrize("winner", ["logistic", "naive_bayes"])
+def test_the_recorded_winner_hands_in_from_files_of_any_name(
+    spark, tmp_path, store, monkeypatch, winner
+):
+    if winner == "naive_bayes":
+        for name, learner in experiments.LINEAR_LEARNERS.items():
+            monkeypatch.setitem(
+                experiments.LINEAR_LEARNERS, name, learner.with_settings({"min_df": 99})
+            )
+    words = {1: "agravo", 4: "autor"}
+    records = [f"{n},{f'{words[code]} ' * 10}n{n},{code}" for n, code in enumerate([1, 4] * 15)]
+    (tmp_path / "treino.txt").write_text("\n".join(["Id,Body,Category", *records]))
+    test, form = [(1, "autor"), (2, "agravo"), (3, None)], [(1, 0), (1, None), (3, -1), (9, 0)]
+    corpus = write_corpus(tmp_path / "corpus", test_pages=test, submission_template=form)
+
+    result = models.submit_chosen_model(spark, corpus, store.root, f"{tmp_path}/treino.txt")
+    first, second, blank = sorted(result.collect())
+    assert (first[:4], second[:4]) == ((1, 4, True, winner), (2, 1, False, winner))
+    assert blank.category in words and blank.listed
+    linear = 0.4 if winner == "logistic" else 2 / 15
+    assert first.cv_scores == pytest.approx([linear, 0.4, linear])
+    assert_same_rows(
+        store.read("form_mismatches"), [(1, 2, "repeated"), (2, 0, "missing"), (9, 1, "unknown")]
+    )
+    written = spark.read.csv(store.location("submission"), header=True, inferSchema=True)
+    assert_same_rows(written, result.select("id", "category"))
+
+
 @pytest.mark.parametrize(
     ("gaps", "t", "significant"),
     [

@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, statement_for
 JOBS = {name: job for name, job in catalog().items() if statement_for(job)}
 JOBS_WITH_LOOKUPS = [
     "bow_tfidf_vectors",
+    "export_refined_corpus",
     "lemmatize_pages",
     "naive_bayes_classifier",
     "part_of_speech_features",

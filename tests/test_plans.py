@@ -50,10 +50,13 @@ def test_a_table_with_other_columns_is_refused(spark, tmp_path):
         Corpus(spark, str(tmp_path)).table("test_pages")
 
 
-def test_too_many_stop_words_are_refused_and_not_cut(spark, odd_corpus, monkeypatch):
-    monkeypatch.setattr("lauda.sources.corpus.MAX_STOP_WORDS", 3)
-    with pytest.raises(ValueError, match="more than 3"):
-        Corpus(spark, odd_corpus).stop_words()
+def test_a_long_stop_list_counts_whole(spark, tmp_path):
+    words = [(f"w{number}", "general") for number in range(60_000)] * 2
+    pages = [(1, "w0 voto w59999 w60000 voto", 3), (2, None, 3), (3, "w7", 3)]
+    corpus = write_corpus(tmp_path, train_pages=pages, stop_words=words)
+    cleaned = cleaning.clean_full(spark, corpus).select("id", "body_completa")
+    assert_same_rows(cleaned, [(1, "voto w60000 voto"), (2, ""), (3, "")])
+    assert_same_rows(catalog()["term_frequencies"](spark, corpus), [("voto", 2)])
 
 
 def test_profile_writes_every_report(spark, odd_corpus, store):
@@ -108,6 +111,17 @@ def test_end_to_end_from_archived_files(spark, odd_corpus, store):
     assert store.child("comparison").read("stage_comparison").count() == 3
 
 
+def test_the_job_over_archived_files_resumes_where_it_stopped(
+    spark, odd_corpus, store, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(preprocessing, "write_exports", stop)
+        files.run_corpus_end_to_end(spark, odd_corpus, store.root)
+    monkeypatch.setattr(end_to_end, "load_delivery", stop)
+    monkeypatch.setattr(end_to_end, "profile_corpus", stop)
+    assert_same_rows(files.run_corpus_end_to_end(spark, odd_corpus, store.root), EXPORTS)
+
+
 def test_a_stopped_run_resumes_unless_its_input_changed(spark, tmp_path, store, monkeypatch):
     dictionaries, inbox = Corpus(spark, write_corpus(tmp_path / "corpus")), tmp_path / "inbox"
     inbox.mkdir()
@@ -134,6 +148,16 @@ def test_command_line_lists_and_runs_jobs(odd_corpus, store, capsys):
     assert_matches_sql(result, inspection.LABEL_COUNTS_SQL, odd_corpus)
 
 
+def test_command_line_loads_given_paths_and_passes_settings(tmp_path, store):
+    (tmp_path / "treino 1.txt").write_text("Id,Body,Category\n1,voto agravo voto,4\n")
+    assert cli.main(["load", "--train", f"{tmp_path}/treino 1.txt", "--output", store.root]) == 0
+    run = ["run", "top_clean_words", "--data", store.root, "--output", store.root, "--set"]
+    assert cli.main([*run, "top_n=1", "--set", "merge_copies=false"]) == 0
+    assert_same_rows(store.child("top_clean_words").read("result"), [(1, "voto", 2)])
+    with pytest.raises(SystemExit):
+        cli.main([*run, "bins=3"])
+
+
 def test_loaded_files_form_a_corpus_with_the_built_in_dictionaries(spark, tmp_path, store):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "train.csv").write_text("Id,Body,Category\n1,O voto é do STF,4\n")
