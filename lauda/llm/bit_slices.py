@@ -46,9 +46,8 @@ def close_pairs(
     for portion in np.split(np.arange(count), cuts):
         queries = np.repeat(portion, spans[portion])
         blocks = first[queries] // BITS + arrays.offsets(spans[portion])
-        lanes = (
-            _lanes_from(first[queries] - blocks * BITS) & ~_lanes_from(end[queries] - blocks * BITS)
-        )
+        origins = blocks * BITS
+        lanes = _lanes_from(first[queries] - origins) & ~_lanes_from(end[queries] - origins)
         survivors, lanes = _compare(fingerprints[queries], planes, blocks, lanes, radius)
         hit, lane = np.nonzero(bit_matrix(lanes))
         yield queries[survivors[hit]], blocks[survivors[hit]] * BITS + lane

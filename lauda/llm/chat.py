@@ -53,9 +53,8 @@ class ChatTemplate:
         markers, controls = (self.opening, self.divider, self.closing), self._controls[1:]
         if len(self.escape) != 1 or self.escape.isdigit() or len(controls) > 9:
             raise ValueError("A template needs one escape character and at most 9 control strings.")
-        if any(
-            not text or re.search(rf"[0-9\n{re.escape(self.escape)}]", text) for text in controls
-        ):
+        forbidden = set(f"0123456789\n{self.escape}")
+        if any(not text or forbidden & set(text) for text in controls):
             raise ValueError("A control string must be text without digit, line feed or escape.")
         nested = any(inner in outer for inner, outer in permutations(controls, 2))
         if nested or any(_overlap(left, right) for left, right in product(markers, markers)):
@@ -185,15 +184,13 @@ def _last_states(rows: DataFrame, template: ChatTemplate) -> DataFrame:
         following = F.lit(REJECTED)
         for origin, moves in template.transitions.items():
             for role, target in moves.items():
-                following = F.when(
-                    (state == origin) & (turn.role == role), target
-                ).otherwise(following)
+                applies = (state == origin) & (turn.role == role)
+                following = F.when(applies, target).otherwise(following)
         return following
 
     def cross(state: Column, part: Column) -> Column:
-        return F.coalesce(
-            F.try_element_at(F.map_from_arrays(origins, part.ends), state), F.lit(REJECTED)
-        )
+        moves = F.map_from_arrays(origins, part.ends)
+        return F.coalesce(F.try_element_at(moves, state), F.lit(REJECTED))
 
     origins = F.lit(list(template.transitions))
     ends = F.transform(origins, lambda origin: F.aggregate("turns", origin, step))

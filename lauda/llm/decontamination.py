@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -103,9 +103,8 @@ def flag_contaminated(
     by_document = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
         F.sort_array(F.collect_list(details)).alias("leaks")
     )
-    joined = pick(docs, doc_id=doc_id).join(
-        by_document, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left"
-    )
+    same_id = F.col("doc_id").eqNullSafe(F.col("leaking_id"))
+    joined = pick(docs, doc_id=doc_id).join(by_document, same_id, "left")
     return joined.select(
         "doc_id",
         F.isnotnull("leaks").alias("contaminated"),
@@ -191,9 +190,8 @@ def _windows(
             for rows in arrays.slices(batch["text"]):
                 yield from filter(len, cut(batch[rows]))
 
-    return texts.mapInArrow(
-        cut_all, StructType([texts.schema["id"], *StructType.fromDDL(_WINDOW_COLUMNS)])
-    )
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(_WINDOW_COLUMNS)])
+    return texts.mapInArrow(cut_all, schema)
 
 
 def _consistent_matches(hits: DataFrame, rule: MatchRule) -> DataFrame:
@@ -213,7 +211,7 @@ def _consistent_matches(hits: DataFrame, rule: MatchRule) -> DataFrame:
     # A slot at either end of an item can have merged with the words around the passage.
     is_slot = (F.col("original") != 0) & F.col("position").between(1, F.col("item_tokens") - 2)
 
-    def distinct_slots(*columns: str):
+    def distinct_slots(*columns: str) -> Column:
         return F.size(F.collect_set(F.when(is_slot, F.xxhash64(*columns))))
 
     one_to_one = F.least(distinct_slots("original"), distinct_slots("value"))
@@ -226,7 +224,7 @@ def _consistent_matches(hits: DataFrame, rule: MatchRule) -> DataFrame:
         F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"),
     )
 
-    def in_any(positions: str):
+    def in_any(positions: str) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_list(positions)))).cast("long")
 
     matches = (

@@ -97,9 +97,8 @@ def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:
 def _dates(value: str) -> Iterator[Piece]:
     for pattern, guesses in _DATES:
         for match in pattern.finditer(value):
-            yield Piece(
-                *match.span(1), "date", log10(guesses if match[1].isdigit() else 4 * guesses)
-            )
+            separators = 1 if match[1].isdigit() else 4
+            yield Piece(*match.span(1), "date", log10(guesses * separators))
 
 
 def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:

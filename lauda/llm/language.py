@@ -114,9 +114,8 @@ def keep_identified(
     lettered = docs.where(column(text).rlike(_ANY_LETTER))
     if not profiles.languages:
         return lettered
-    return lettered.where(
-        _prediction(docs.sparkSession, profiles, penalty, text).score >= min_score
-    )
+    prediction = _prediction(docs.sparkSession, profiles, penalty, text)
+    return lettered.where(prediction.score >= min_score)
 
 
 def infer_mixtures(
@@ -219,9 +218,8 @@ def _predict(
     lengths = lengths[rows]
     sizes = -(-lengths // _STRETCH_CHARACTERS)
     owner = arrays.owners(sizes)
-    cuts = (np.cumsum(lengths) - lengths)[owner] + arrays.offsets(sizes) * lengths[owner] // sizes[
-        owner
-    ]
+    into_text = arrays.offsets(sizes) * lengths[owner] // sizes[owner]
+    cuts = (np.cumsum(lengths) - lengths)[owner] + into_text
     evidence = [np.add.reduceat(profile.take(buckets).sum(axis=0), cuts) for profile in table]
     log_likelihoods = np.array(evidence, np.float64) / _TEMPERATURE
     proportions, posterior = infer_mixtures(log_likelihoods, sizes, penalty)

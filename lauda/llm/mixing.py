@@ -157,9 +157,8 @@ def _quotas(
     origin = F.struct("source").alias("origin")
     histogram = sizes.groupBy(origin, "size").count()
     sources = sizes.groupBy(origin).agg(F.sum("size").alias("source_size"))
-    weighted = sources.join(
-        weights.groupBy(origin).agg(F.max("weight").alias("weight")), "origin", "left"
-    )
+    given = weights.groupBy(origin).agg(F.max("weight").alias("weight"))
+    weighted = sources.join(given, "origin", "left")
     tokens, whole = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     targets = _targets(weighted, budget, max_epochs).withColumns(
         {"epochs": quotient(tokens, whole), "rest": tokens % whole}

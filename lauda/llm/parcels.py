@@ -123,21 +123,17 @@ def _expand(*parts: tuple) -> np.ndarray:
 
 def _compress(values: np.ndarray) -> tuple[str, int, bool, bytes]:
     """Rising numbers are written as steps, and bytes of equal weight are put together."""
-    rising = (
-        values.dtype.kind in "iu" and 16 * np.count_nonzero(values[1:] < values[:-1]) < len(values)
-    )
+    falls = np.count_nonzero(values[1:] < values[:-1])
+    rising = values.dtype.kind in "iu" and bool(16 * falls < len(values))
     if rising:
         values = np.diff(values, prepend=values.dtype.type(0))
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return values.dtype.str, len(values), rising, pa.compress(
-        planes.tobytes(), _CODEC, asbytes=True
-    )
+    body = pa.compress(planes.tobytes(), _CODEC, asbytes=True)
+    return values.dtype.str, len(values), rising, body
 
 
 def _decompress(dtype: str, count: int, rising: bool, body: bytes) -> np.ndarray:
     width = np.dtype(dtype).itemsize
-    planes = np.frombuffer(
-        pa.decompress(body, count * width, _CODEC), np.uint8
-    ).reshape(width, count)
-    values = np.ascontiguousarray(planes.T).view(dtype).ravel()
+    planes = np.frombuffer(pa.decompress(body, count * width, _CODEC), np.uint8)
+    values = np.ascontiguousarray(planes.reshape(width, count).T).view(dtype).ravel()
     return np.cumsum(values, dtype=dtype) if rising else values

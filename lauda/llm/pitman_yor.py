@@ -93,28 +93,15 @@ def score_documents(
     # In a fixed order, a task that is run again cuts the same blocks as before.
     ordered = rows.sortWithinPartitions(*rows.columns).withColumn("task", F.spark_partition_id())
     cut = partial(restaurants.cut_blocks, side=side, block_bytes=sampling.block_bytes)
-    cells = _store(
-        deliver(ordered.mapInArrow(cut, parcels.SCHEMA), partial(restaurants.open_cell, side=side))
-    )
+    asked = ordered.mapInArrow(cut, parcels.SCHEMA)
+    cells = _store(deliver(asked, partial(restaurants.open_cell, side=side)))
     ledgers = _store(deliver(of_kind(cells, "words"), restaurants.open_ledger))
     franchise = _franchise(totals(cells.union(ledgers)), sampling)
-    sweeps, seatings = _sample(cells, ledgers, franchise, sampling)
+    answers = _answers(cells, ledgers, franchise, sampling)
 
-    at_ledgers = of_kind(ledgers, "vocabulary", "readers").union(
-        of_kind(seatings, "parent_seating")
-    )
-    figures = deliver(at_ledgers, partial(restaurants.publish_figures, samples=len(sweeps)))
-    at_cells = of_kind(cells, "cell", "askers").union(of_kind(seatings, "seating")).union(figures)
-    answers = deliver(
-        at_cells, partial(restaurants.answer_blocks, franchise=franchise, sweeps=sweeps)
-    )
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_SCORE_COLUMNS)])
-    scored = (
-        of_kind(cells, "rows", "layout")
-        .union(answers)
-        .groupBy("to")
-        .applyInArrow(restaurants.score_block, schema)
-    )
+    at_blocks = of_kind(cells, "rows", "layout").union(answers)
+    scored = at_blocks.groupBy("to").applyInArrow(restaurants.score_block, schema)
     log_total = math.log10(franchise.tokens + franchise.types + 1)
     return scored.select(
         "doc_id",
@@ -137,6 +124,17 @@ def _franchise(counts: dict[str, int], sampling: Sampling) -> Franchise:
     return Franchise(prior("pairs"), prior("words"), *sizes, sampling.seed)
 
 
+def _answers(
+    cells: DataFrame, ledgers: DataFrame, franchise: Franchise, sampling: Sampling
+) -> DataFrame:
+    """Sample the model, and send every block the mean probability of each pair it asked for."""
+    sweeps, seatings = _sample(cells, ledgers, franchise, sampling)
+    at_ledgers = of_kind(ledgers.union(seatings), "vocabulary", "readers", "parent_seating")
+    figures = deliver(at_ledgers, partial(restaurants.publish_figures, samples=len(sweeps)))
+    at_cells = of_kind(cells.union(seatings), "cell", "askers", "seating").union(figures)
+    return deliver(at_cells, partial(restaurants.answer_blocks, franchise=franchise, sweeps=sweeps))
+
+
 def _sample(
     cells: DataFrame, ledgers: DataFrame, franchise: Franchise, sampling: Sampling
 ) -> tuple[list[Sweep], DataFrame]:

@@ -101,9 +101,8 @@ def score_quality(
     """
     if neighbours < 1:
         raise ValueError("At least one neighbour must vote.")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.projection, model.examples, model.labels)
-    )
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((model.projection, model.examples, model.labels))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -126,9 +125,8 @@ def weighted_vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int) -> n
     least = np.maximum(np.partition(cosines, place, axis=1)[:, [place]] - _TIE, _TIE)
     rows, voters = np.divmod(np.flatnonzero(cosines >= least), len(labels))
     weights = cosines[rows, voters]
-    return np.bincount(rows, weights * labels[voters], count) / np.maximum(
-        np.bincount(rows, weights, count), _TIE
-    )
+    in_favour = np.bincount(rows, weights * labels[voters], count)
+    return in_favour / np.maximum(np.bincount(rows, weights, count), _TIE)
 
 
 def _term_vectors(texts: pa.Array) -> np.ndarray:
@@ -179,8 +177,7 @@ def _sum_over(
                 partial += statistic(_term_vectors(batch["text"][rows]))
         yield pa.record_batch({"partial": [partial.tobytes()]})
 
-    partials = (
-        np.frombuffer(row.partial, np.float32)
-        for row in examples.mapInArrow(add, "partial binary").collect()
-    )
-    return sum((partial.reshape(shape) for partial in partials), np.zeros(shape, np.float32))
+    summed = np.zeros(shape, np.float32)
+    for row in examples.mapInArrow(add, "partial binary").collect():
+        summed += np.frombuffer(row.partial, np.float32).reshape(shape)
+    return summed

@@ -6,7 +6,7 @@ SQL can state a job's result, a constant beside the job does so in DuckDB's dial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauda.llm import (
@@ -74,7 +74,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     scanned = secret_scan.scan_secrets(docs, secret_scan.frequent_words(docs))
 
-    def of_kind(*kinds: str):
+    def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     return scanned.select(

@@ -23,13 +23,8 @@ def with_rank(
     sliced = rows.withColumn("slice", F.struct(*group, number))
     whole = Window.partitionBy(*(F.col("slice")[name] for name in group))
     rows_before = F.sum("count").over(whole.orderBy("slice.number")) - F.col("count")
-    offsets = (
-        sliced.groupBy("slice")
-        .count()
-        .select(
-            "slice", rows_before.alias("before"), F.sum("count").over(whole).alias("group_rows")
-        )
-    )
+    figures = {"before": rows_before, "group_rows": F.sum("count").over(whole)}
+    offsets = sliced.groupBy("slice").count().withColumns(figures)
     within = F.row_number().over(Window.partitionBy("slice").orderBy(fraction, *ties)) - 1
     return (
         sliced.withColumn("within", within)

@@ -86,12 +86,8 @@ def open_cell(mailbox: Mailbox, side: int) -> None:
     swept[context[repeated]] = swept[word[repeated]] = True
     if repeated.any():
         place = np.cumsum(swept) - 1
-        mailbox.keep(
-            "repeated",
-            context=place[context[repeated]],
-            word=place[word[repeated]],
-            count=count[repeated],
-        )
+        pair = {"context": place[context[repeated]], "word": place[word[repeated]]}
+        mailbox.keep("repeated", **pair, count=count[repeated])
     mailbox.send(
         "words",
         _range_of(hashes, side * side),
@@ -128,9 +124,8 @@ def reseat_parent(mailbox: Mailbox, franchise: Franchise, number: int, rate: flo
         own_tables = own_tables + _sums(swept, further.own, len(customers))
 
     rng = np.random.default_rng([franchise.seed, _PARENT, number, mailbox.address])
-    discount, weight = franchise.parent.discount, np.full(
-        len(customers), rate / (franchise.types + 1)
-    )
+    discount = franchise.parent.discount
+    weight = np.full(len(customers), rate / (franchise.types + 1))
     tables = draw_tables(customers, weight, discount, rng)
     mailbox.keep("parent_seating", customers=customers, tables=tables, own_tables=own_tables)
     mailbox.report(parent_customers=customers.sum(), parent_tables=tables.sum())
@@ -145,13 +140,11 @@ def reseat_cell(mailbox: Mailbox, franchise: Franchise, sweep: Sweep) -> None:
     pairs, weights = mailbox.read("repeated"), mailbox.read("weights")
     rng = np.random.default_rng([franchise.seed, _CONTEXTS, sweep.number, mailbox.address])
     parent = weights.mass[pairs.word] / np.float64(franchise.parent.strength + sweep.customers)
-    tables = draw_tables(
-        pairs.count, weights.rate[pairs.context] * parent, franchise.contexts.discount, rng
-    )
+    weight = weights.rate[pairs.context] * parent
+    tables = draw_tables(pairs.count, weight, franchise.contexts.discount, rng)
     mailbox.keep("seating", tables=tables)
-    serving, own = (
-        _sums(side, tables - 1, len(weights.mass)) for side in (pairs.word, pairs.context)
-    )
+    serving = _sums(pairs.word, tables - 1, len(weights.mass))
+    own = _sums(pairs.context, tables - 1, len(weights.mass))
     mailbox.send("further_tables", weights.sender, serving=serving, own=own)
 
 
@@ -167,10 +160,9 @@ def publish_figures(mailbox: Mailbox, samples: int) -> None:
 
 def answer_blocks(mailbox: Mailbox, franchise: Franchise, sweeps: list[Sweep]) -> None:
     """Cell: average each pair's predictive probability over the samples, for those who asked."""
-    pairs, askers, figures = mailbox.read("cell"), mailbox.read("askers"), vars(
-        mailbox.read("figures")
-    )
-    seating, counts = mailbox.read("seating"), figures["count"]
+    pairs, askers, seating = map(mailbox.read, ("cell", "askers", "seating"))
+    figures = vars(mailbox.read("figures"))
+    counts = figures["count"]
     tables, probability = np.minimum(pairs.count, 1), np.zeros(len(pairs.count))
     for sample, sweep in enumerate(sweeps):
         if seating:
@@ -212,16 +204,13 @@ def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     encoded = pieces.flatten().dictionary_encode()
     # No word is empty, so the empty string can stand for the end of a text.
     spellings = [*encoded.dictionary.cast(pa.large_binary()).to_pylist(), b""]
-    hashes, places = np.unique(
-        np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64), return_inverse=True
-    )
+    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    hashes, places = np.unique(hashed, return_inverse=True)
     words, end = places[encoded.indices.to_numpy()], places[-1]
-    lengths = np.bincount(
-        pc.list_parent_indices(pieces).to_numpy()[words != end], minlength=len(texts)
-    )
-    return hashes, np.insert(
-        words[words != end], np.cumsum(lengths), end
-    ), arrays.owners(lengths + 1)
+    rows = pc.list_parent_indices(pieces).to_numpy()
+    lengths = np.bincount(rows[words != end], minlength=len(texts))
+    tokens = np.insert(words[words != end], np.cumsum(lengths), end)
+    return hashes, tokens, arrays.owners(lengths + 1)
 
 
 def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:

@@ -31,9 +31,8 @@ class Prior(NamedTuple):
     def predict(self, customers, tables, all_customers, all_tables, parent) -> np.ndarray:
         """The probability of a dish, from its own seating, its restaurant's and the parent's."""
         fresh = self.strength + self.discount * all_tables
-        return (
-            (customers - self.discount * tables + fresh * parent) / (self.strength + all_customers)
-        )
+        seated = customers - self.discount * tables
+        return (seated + fresh * parent) / (self.strength + all_customers)
 
 
 def draw_tables(
@@ -51,9 +50,8 @@ def draw_tables(
     counts, firsts = np.unique(customers[few], return_index=True)
     stirling = log_stirling(int(counts.max(initial=1)), discount)
     for count, dishes in zip(counts, np.split(few, firsts[1:])):
-        log_odds = (
-            stirling[count, 1 : count + 1, None] + np.outer(np.arange(count), log_weights[dishes])
-        )
+        powers = np.outer(np.arange(count), log_weights[dishes])
+        log_odds = stirling[count, 1 : count + 1, None] + powers
         cumulative = np.exp(log_odds - log_odds.max(axis=0)).cumsum(axis=0)
         tables[dishes] += (cumulative < rng.random(len(dishes)) * cumulative[-1]).sum(axis=0)
     many = np.flatnonzero(customers > EXACT_CUSTOMERS)
@@ -67,9 +65,8 @@ def log_stirling(most: int, discount: float) -> np.ndarray:
     table[1, 1] = 0
     for seated in range(1, most):
         known = table[seated, 1 : seated + 1]
-        table[seated + 1, 1 : seated + 1] = (
-            known + np.log(seated - discount * np.arange(1, seated + 1))
-        )
+        joining = np.log(seated - discount * np.arange(1, seated + 1))
+        table[seated + 1, 1 : seated + 1] = known + joining
         table[seated + 1, 2 : seated + 2] = np.logaddexp(table[seated + 1, 2 : seated + 2], known)
     return table
 

@@ -31,8 +31,9 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    distinct = pick(rows, row=F.struct("*"), key=row_key(doc_id), source=source).groupBy("key").agg(
-        F.first("row").alias("row"), F.first("source").alias("source"), F.count("*").alias("copies")
+    keyed = pick(rows, row=F.struct("*"), key=row_key(doc_id), source=source)
+    distinct = keyed.groupBy("key", "source").agg(
+        F.first("row").alias("row"), F.count("*").alias("copies")
     )
     copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     drawn = materialize(copies.withColumn("draw", seeded_draw(seed, "key", "copy")))

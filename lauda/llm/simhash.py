@@ -142,15 +142,10 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFram
         masks = {row.free for row in sizes.where(~fits).select("free").distinct().collect()}
         if masks:
             members = materialize(members)
-            crowded = pick(
-                members.where(~fits), fingerprint="fingerprint", parent="free"
-            ).distinct()
-        lists = (
-            members.where(fits)
-            .groupBy("free", "fixed")
-            .agg(F.collect_list("fingerprint").alias("members"))
-        )
-        small.append(lists.select("members"))
+            oversized = members.where(~fits)
+            crowded = pick(oversized, fingerprint="fingerprint", parent="free").distinct()
+        buckets = members.where(fits).groupBy("free", "fixed")
+        small.append(buckets.agg(F.collect_list("fingerprint").alias("members")).select("members"))
     return reduce(DataFrame.union, small)
 
 

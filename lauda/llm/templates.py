@@ -109,9 +109,8 @@ def windows(template: Template, width: int, min_literals: int) -> tuple[np.ndarr
 def _slot_kinds(chars: arrays.Characters, words: arrays.Tokens, lexicon: Lexicon) -> np.ndarray:
     kinds = np.full(len(words.hashes), LITERAL, np.uint8)
     named = np.flatnonzero(chars.upper[words.starts] | in_filter(lexicon.capitalised, words.hashes))
-    ordinary = (
-        in_filter(lexicon.ordinary, words.hashes[named]) | np.isin(words.hashes[named], _OPENERS)
-    )
+    hashes = words.hashes[named]
+    ordinary = in_filter(lexicon.ordinary, hashes) | np.isin(hashes, _OPENERS)
     kinds[named[~ordinary]] = NAME
     in_digits = chars.kinds[words.starts] == arrays.DIGIT
     kinds[in_digits | np.isin(words.hashes, _NUMBER_WORDS)] = NUMBER
