@@ -15,7 +15,8 @@ BROADCAST_BYTES = "spark.lauda.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
-_SLICES_PER_TASK = 4
+# Slices land on tasks at random, so it takes many of them to even the tasks out.
+_SLICES_PER_TASK, _MAX_SLICES = 64, 2**20
 _HOT_KEY, _SALT = "_hot_key", "_salt"
 
 
@@ -65,7 +66,7 @@ def salted_join(
         counts = materialize(rows.groupBy(key_hash.alias(_HOT_KEY)).count())
     else:
         counts = table.select(key_hash.alias(_HOT_KEY), F.col(frequency).alias("count"))
-    slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MAX_SLICES)
     share = F.try_divide("count", counts.agg(F.sum("count")).scalar())
     hot_keys = materialize(
         counts.withColumn(_SALT, F.ceil(share * slices))

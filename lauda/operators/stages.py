@@ -153,15 +153,14 @@ def cleaning_summary(table: DataFrame) -> DataFrame:
     term_counts, measured = count_terms_and_measures(
         stage_tokens(table), cleaned, lengths, ["stage"]
     )
-    levels, columns = {
-        STAGE_NAMES[column]: level for level, column in LEVELS.items()
-    }, stage_columns(table)
+    levels = {STAGE_NAMES[column]: level for level, column in LEVELS.items()}
+    columns = stage_columns(table)
     vocabulary = (
         stage_vocabulary(term_counts, columns)
         .replace(levels, subset="stage")
         .withColumnRenamed("stage", "clean_level")
     )
-    reduction = token_reduction(measured.withColumnRenamed("copies", "pages"), columns)
+    reduction = token_reduction(measured.dropna().withColumnRenamed("copies", "pages"), columns)
     return reduction.join(vocabulary, "clean_level")
 
 

@@ -218,9 +218,8 @@ def compare_training_filters(train: DataFrame, stop_words: Collection[str]) -> D
             {"text_digest": digest(F.col(RAW)), "long_enough": has_words(F.col(RAW), MIN_WORDS)}
         )
     )
-    texts, same_text = materialize(
-        clean_full(merged, stop_words).drop(RAW)
-    ), Window.partitionBy("text_digest")
+    texts = materialize(clean_full(merged, stop_words).drop(RAW))
+    same_text = Window.partitionBy("text_digest")
     roles = texts.drop(FULL).withColumn("is_first", F.col("id") == F.min("id").over(same_text))
     folds = with_folds(roles.where("is_first AND long_enough").select("id", "category"))
     is_held_out = F.max(F.col("fold").eqNullSafe(HELD_OUT_FOLD)).over(same_text).alias("held_out")

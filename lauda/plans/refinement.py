@@ -99,9 +99,8 @@ def export_refined(
         )
         written = write_csv(store, f"{split}_refined", refined.drop("raw_tokens"))
         category = F.col("category") if split == "train" else F.lit(None).cast("long")
-        return written.select(
-            "id", category.alias("category"), "text", tokens.alias("tokens")
-        ), report
+        rows = written.select("id", category.alias("category"), "text", tokens.alias("tokens"))
+        return rows, report
 
     exports, reports = zip(
         *run_concurrently(store.spark, (partial(export, name) for name in splits))

@@ -151,6 +151,7 @@ def _pieces_of_large_files(chunks: DataFrame) -> DataFrame:
     # mark, whose three bytes Spark skips.
     is_last = F.lead("chunk").over(in_order).isNull()
     surplus = F.pmod(F.sum("chunk_bytes").over(whole_file) - F.col("file_bytes"), 3)
+    is_utf8 = F.bool_and("is_utf8").over(whole_file)
     edges = (
         flags.withColumn("surplus", F.when(is_last, surplus).otherwise(0).cast("int"))
         .withColumn("begun", is_last | F.bool_or(F.col("header") != "").over(in_order))
@@ -162,9 +163,7 @@ def _pieces_of_large_files(chunks: DataFrame) -> DataFrame:
             "file_name",
             "chunk",
             "surplus",
-            F.when(
-                ~F.bool_and("is_utf8").over(whole_file), csv_records.NOT_UTF8
-            ).alias("unreadable"),
+            F.when(~is_utf8, csv_records.NOT_UTF8).alias("unreadable"),
             F.first("header").over(whole_file).alias("header"),
             (F.row_number().over(in_order) == 1).alias("is_first"),
             F.when(inside, F.col("rest_of_record")).otherwise(0).alias("handed_back"),

@@ -66,9 +66,7 @@ def test_word_vectors_bring_singular_and_plural_together(
 
 
 def test_every_term_is_trained_alike_whatever_may_be_broadcast(table, limit_broadcasts):
-    texts = ["o juiz decide"] * 50 + [
-        "o relator decide"
-    ] * 5 + ["a parte recorre"] * 50 + ["só"] * 5
+    texts = ["o juiz decide", "a parte recorre"] * 50 + ["o relator decide", "só"] * 5
     pages = table([(number, text, 0) for number, text in enumerate(texts)])
     rows = fit_word_vectors(pages, F.split("body", " ")).collect()
     vectors = {row.term: np.array(row.embedding) for row in rows}
