@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from lauda.llm import arrays, templates
 from lauda.llm.columns import Name, or_empty, pick
+from lauda.llm.rows import row_hash
 from lauda.operators.joins import lookup
 from lauda.session import materialize
 
@@ -119,7 +120,7 @@ def drop_contaminated(
     digest = F.unhex(F.sha2(or_empty(text), 256))
     leaks = find_leaks(docs, benchmark, rule, doc_id=digest, text=text)
     leaking = materialize(pick(leaks, digest="doc_id").distinct())
-    rows = pick(docs, digest=digest, row=F.struct("*"))
+    rows = pick(docs, digest=digest, spreader=row_hash(), row=F.struct("*"))
     return lookup(rows, leaking, ["digest"], "left_anti").select("row.*")
 
 

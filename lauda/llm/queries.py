@@ -105,7 +105,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as training text, with its loss mask and the verdict on its turn order."""
+    """Every conversation as training text, with its loss mask and whether its order is valid."""
     return chat.format_conversations(read_table(spark, data_dir, "conversations"))
 
 

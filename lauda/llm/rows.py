@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from lauda.llm.columns import Name, column, pick
 
 
+def row_hash() -> Column:
+    """A hash of the whole row, whatever the types of its columns."""
+    return F.xxhash64(F.to_json(F.struct("*")))
+
+
 def row_key(doc_id: Name) -> Column:
     """An id that is never null and that only equal rows share. It sorts by id, null last."""
     return F.struct(
         column(doc_id).isNull().alias("no_id"),
         column(doc_id).alias("id"),
-        F.xxhash64(F.to_json(F.struct("*"))).alias("content"),
+        row_hash().alias("content"),
     )
 
 

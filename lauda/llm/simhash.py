@@ -144,8 +144,9 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFram
             members = materialize(members)
             oversized = members.where(~fits)
             crowded = pick(oversized, fingerprint="fingerprint", parent="free").distinct()
-        buckets = members.where(fits).groupBy("free", "fixed")
-        small.append(buckets.agg(F.collect_list("fingerprint").alias("members")).select("members"))
+        # In a fixed order, a task that is run again picks the same links as before.
+        listed = F.sort_array(F.collect_list("fingerprint")).alias("members")
+        small.append(members.where(fits).groupBy("free", "fixed").agg(listed).select("members"))
     return reduce(DataFrame.union, small)
 
 

@@ -61,7 +61,7 @@ def test_the_anti_join_merges_without_shuffling_the_index(table, index):
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
-def test_awkward_rows_each_get_a_verdict(awkward, index):
+def test_awkward_rows_each_get_a_decision(awkward, index):
     rows = index.add(awkward).drop("text_sha256").collect()
     assert len(rows) == awkward.count()
     grouped = [row for row in rows if row.group_size > 1 or row.doc_id is None]
