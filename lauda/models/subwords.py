@@ -1,6 +1,6 @@
 """Vectors for any spelling, composed of vectors for its character pieces.
 
-The pieces are fitted so that their mean reproduces the skip-gram vectors of the known words
+The pieces are fitted so that their mean reproduces the learned vectors of the known words
 (Zhao et al., 2018). A misread word shares most pieces with its original and so lands beside it.
 """
 

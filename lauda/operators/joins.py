@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ _ROW_OVERHEAD_BYTES = 32
 # Slices land on tasks at random, so it takes many of them to even the tasks out.
 _SLICES_PER_TASK, _MAX_SLICES = 64, 2**20
 _HOT_KEY, _SALT = "_hot_key", "_salt"
+# A row must get the same salt when its task is run again, which a recomputed float need not give.
+_UNSTABLE_HASH = re.compile(r"\b(?:double|float|map|variant)\b")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -80,7 +83,8 @@ def salted_join(
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col(_HOT_KEY), "left")
         return marked.select(*side.columns, salt.alias(_SALT))
 
-    one_salt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    stable = [name for name, kind in rows.dtypes if not _UNSTABLE_HASH.search(kind)]
+    one_salt = salted(rows, F.pmod(F.xxhash64(key_hash, *stable), salts))
     every_salt = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return one_salt.join(every_salt.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 

@@ -87,8 +87,8 @@ def triage(
     schema = "delivery_id long, id long, predicted long, log_score double, known_tokens long"
 
     def classify(batch: DataFrame) -> DataFrame:
-        cleaned = cleaning.clean_full(batch, stop_words).select("delivery_id", "id", FULL)
-        return model.classify(materialize(cleaned), ["delivery_id", "id"]).drop("trial")
+        cleaned = cleaning.clean_full(batch, stop_words)
+        return model.classify(cleaned, ["delivery_id", "id"]).drop("trial")
 
     triaged = maintain(BatchTable(store, "triage", schema, ["predicted"]), deliveries, classify)
     return triaged.select("delivery_id", "id", "predicted", "log_score", "known_tokens")
