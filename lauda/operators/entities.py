@@ -20,8 +20,9 @@ from lauda.operators.joins import lookup
 from lauda.operators.ranking import top_rows
 from lauda.session import materialize, small_table
 
+MARKED_TYPES = ("person", "organisation", "place")
 # The last is for a word that is written like a name, when no cue tells of what.
-ENTITY_TYPES = ("person", "organisation", "place", "other_name")
+ENTITY_TYPES = (*MARKED_TYPES, "other_name")
 
 # National bodies, which need no cue.
 INSTITUTIONS = (
@@ -113,25 +114,34 @@ def entity_counts(pages: DataFrame, found: DataFrame, keys: Sequence[str]) -> Da
     return pages.select(*keys).join(per_page, list(keys), "left").fillna(0, list(counts))
 
 
-def score_mentions(found: DataFrame, marked: DataFrame) -> DataFrame:
-    """Precision, recall and F1 of each type, for the mentions found in pages that readers marked.
+def usable_marks(marked: DataFrame) -> DataFrame:
+    """The distinct names that readers marked, by the ``position`` and ``length`` of their words.
 
-    ``marks`` give a name's ``kind`` and its ``start_at`` and ``end_at`` in code points. A mention
-    is correct if a usable mark of its type begins at the same word. Repeated marks count once.
+    ``marks`` give a name's ``kind`` and its ``start_at`` and ``end_at`` in code points. Those of
+    another kind, without a word or outside the text are left out.
     """
-    kinds, key = ENTITY_TYPES[:3], ["id", "position", "entity_type"]
     start, end = F.col("start_at"), F.col("end_at")
-    position = F.size(tokens.word_runs(F.left("text", start)))
-    truth = (
+    position = F.size(tokens.word_runs(F.left("text", start))).alias("position")
+    length = F.size(tokens.word_runs(F.substr(F.left("text", end), F.try_add(start, F.lit(1)))))
+    return (
         marked.select("id", "text", F.inline("marks"))
-        .where((start >= 0) & (start < end) & (end <= F.length("text")))
-        .select("id", position.alias("position"), F.col("kind").alias("entity_type"))
+        .where(F.col("kind").isin(*MARKED_TYPES) & (start >= 0) & (end <= F.length("text")))
+        .select("id", position, length.alias("length"), F.col("kind").alias("entity_type"))
+        .where(F.col("length") > 0)
         .distinct()
     )
-    both = truth.withColumn("is_marked", F.lit(True)).join(
-        found.select(*key, F.lit(True).alias("is_found")), key, "full"
-    )
-    counts = both.where(F.col("entity_type").isin(*kinds)).groupBy("entity_type").agg(
+
+
+def score_mentions(found: DataFrame, marked: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of each type, for the mentions found in pages that readers marked.
+
+    A mention is correct if a usable mark of its type begins at the same word.
+    """
+    key = ["id", "position", "entity_type"]
+    truth = usable_marks(marked).select(*key, F.lit(True).alias("is_marked")).distinct()
+    typed = found.where(F.col("entity_type").isin(*MARKED_TYPES))
+    both = truth.join(typed.select(*key, F.lit(True).alias("is_found")), key, "full")
+    counts = both.groupBy("entity_type").agg(
         F.count("is_marked").alias("marked"),
         F.count("is_found").alias("found"),
         F.count_if(F.col("is_marked") & F.col("is_found")).alias("correct"),

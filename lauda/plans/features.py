@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from lauda.functions import vectors
 from lauda.functions.tokens import clean_tokens
 from lauda.models import subwords, themes
+from lauda.models.name_tagger import NameTagger
 from lauda.models.word_vectors import fit_word_vectors
 from lauda.operators import cleaning, entities, tfidf
 from lauda.operators.cleaning import BASIC, FULL
@@ -20,6 +21,7 @@ from lauda.operators.duplicates import collapse_copies
 from lauda.operators.page_vectors import page_vectors
 from lauda.operators.splits import stack
 from lauda.operators.terms import count_terms
+from lauda.operators.training_set import FOLDS
 from lauda.plans import training
 from lauda.session import materialize, run_concurrently
 from lauda.sources.store import Store
@@ -89,22 +91,44 @@ def find_themes(train: DataFrame, word_vectors: DataFrame, store: Store) -> Data
     return clustered
 
 
-def count_entities(splits: Mapping[str, DataFrame], store: Store) -> DataFrame:
-    """Write the ``gazetteer`` and all ``mentions`` of its names; return the counts per page."""
+def count_entities(
+    splits: Mapping[str, DataFrame], store: Store, marked: DataFrame | None = None
+) -> DataFrame:
+    """Write all ``mentions`` of names, and return the counts per page.
+
+    They are found by a tagger that learns from ``marked`` pages or, without any, by a
+    ``gazetteer`` of the names that the pages themselves announce, which is written too.
+    """
     keys = ["split_name", "id"]
     raw = stack({name: pages.select("id", "body") for name, pages in splits.items()})
     pages = materialize(cleaning.apply_steps(raw, cleaning.READABLE_STEPS).drop("body"))
-    names = store.write("gazetteer", entities.gazetteer(pages))
-    found = store.write("mentions", entities.mentions(pages, names, keys))
-    return entities.entity_counts(raw, found, keys)
+    if marked is None:
+        found = entities.mentions(pages, store.write("gazetteer", entities.gazetteer(pages)), keys)
+    else:
+        found = NameTagger.fit(marked.where(F.isnotnull("marks"))).mentions(pages, keys)
+    return entities.entity_counts(raw, store.write("mentions", found), keys)
 
 
 def score_entities(train: DataFrame, marked: DataFrame) -> DataFrame:
-    """Hold the names found in the pages that were read against their marks, which teach nothing."""
-    read = marked.where(F.isnotnull("marks"))
+    """Score both ways of finding names on a fifth of the texts that readers marked.
+
+    The tagger learns from the other marked texts. The gazetteer sees all texts, and no mark.
+    """
+    read, is_held_out = marked.where(F.isnotnull("marks")), F.xxhash64("text") % FOLDS == 0
+    held_out = read.where(is_held_out)
     texts = cleaning.apply_steps(train, cleaning.READABLE_STEPS).select("text")
-    names = materialize(entities.gazetteer(texts.union(read.select("text"))))
-    return entities.score_mentions(entities.mentions(read, names, ["id"]), read)
+    names, tagger = run_concurrently(
+        train.sparkSession,
+        [
+            lambda: materialize(entities.gazetteer(texts.union(read.select("text")))),
+            lambda: NameTagger.fit(read.where(~is_held_out)),
+        ],
+    )
+    found = {
+        "gazetteer": entities.mentions(held_out, names, ["id"]),
+        "tagger": tagger.mentions(held_out, ["id"]),
+    }
+    return stack({name: entities.score_mentions(found[name], held_out) for name in found}, "method")
 
 
 def _stored_vector(values: str) -> Column:

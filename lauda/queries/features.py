@@ -91,16 +91,20 @@ FROM tags GROUP BY id, pos_tag
 
 
 def named_entity_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_marks: bool = False
 ) -> DataFrame:
-    """How often each page of both splits names people, organisations and places."""
+    """How often each page of both splits names people, organisations and places.
+
+    With ``use_marks``, a tagger that learns from ``marked_pages`` finds them.
+    """
     corpus = Corpus(spark, data_dir)
     splits = {"train": corpus.train_pages(), "test": corpus.test_pages()}
-    return features.count_entities(splits, Store(spark, output_dir))
+    marked = corpus.text_table("marked_pages") if use_marks else None
+    return features.count_entities(splits, Store(spark, output_dir), marked)
 
 
 def named_entity_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of the names that are found, on the pages that readers have marked."""
+    """How well the gazetteer and the tagger find the names marked on held-out pages."""
     corpus = Corpus(spark, data_dir)
     return features.score_entities(corpus.train_pages(), corpus.text_table("marked_pages"))
 

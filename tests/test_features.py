@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauda.models import subwords, themes
+from lauda.models.name_tagger import NameTagger
 from lauda.models.word_vectors import fit_word_vectors
+from lauda.operators.entities import MARKED_TYPES, score_mentions
 from lauda.plans.features import count_entities, read_sparse_vectors
 from lauda.plans.training import basic_training_text
 from lauda.queries import cleaning, features
 from lauda.sources.corpus import Corpus
-from tests.support import assert_same_rows, garble, write_corpus
+from tests.support import assert_same_rows, garble
 
 POINTS = "id long, category long, embedding array<double>"
+MARKED = "id long, text string, marks array<struct<start_at int, end_at int, kind string>>"
 
 
 @pytest.fixture(scope="module")
@@ -155,27 +158,38 @@ def test_a_long_name_is_one_mention(table, store):
     assert_same_rows(store.read("mentions").select("name", "entity_type"), expected * 2)
 
 
-def test_found_names_are_scored_against_usable_marks(spark, table, tmp_path):
-    marks = [
-        (6, 17, "person"),
-        (6, 17, "person"),
-        (29, 33, "person"),
-        (0, 99, "place"),
-        (None, 1, "place"),
-    ]
-    pages = [
-        (1, "𝐀 Dr. Bruno Zumba Comarca de Zorã", marks),
-        (2, "em zorã", [(3, 7, "place")]),
-        (3, "o stf", None),
-    ]
-    schema = "id long, text string, marks array<struct<start_at int, end_at int, kind string>>"
-    table(pages, schema).write.parquet(f"{write_corpus(tmp_path)}/marked_pages.parquet")
-    scores = features.named_entity_accuracy(spark, str(tmp_path))
+def test_found_names_are_scored_against_usable_marks(table):
+    marks = [(6, 17, "person"), (6, 17, "person"), (29, 33, "person")]
+    marks += [(0, 99, "place"), (None, 1, "place"), (9, 9, "place"), (6, 11, "animal")]
+    pages = [(1, "𝐀 Dr. Bruno Zumba Comarca de Zorã", marks), (2, "em zorã", [(3, 7, "place")])]
+    found = [(1, 2, "person"), (1, 6, "place"), (2, 1, "place"), (2, 0, "other_name")]
+    scores = score_mentions(
+        table(found, "id long, position int, entity_type string"), table(pages, MARKED)
+    )
     assert_same_rows(
         scores, [("person", 2, 1, 1, 1.0, 0.5, 2 / 3), ("place", 1, 2, 1, 0.5, 1.0, 2 / 3)]
     )
 
 
+def test_the_tagger_finds_whole_names_that_it_never_saw(table):
+    marks = [(9, 26, "person"), (36, 41, "place")]
+    texts = [f"o perito {a}rilde de {a}uzezim falou em {a}uvar hoje" for a in "bcdfg"]
+    tagger = NameTagger.fit(table([(n, text, marks) for n, text in enumerate(texts)], MARKED))
+    pages = table(
+        [(1, "Em Tuvar o perito Zanilde de Morezim falou", None), (2, None, None)], MARKED
+    )
+    expected = [(1, 1, "tuvar", "place"), (1, 4, "zanilde de morezim", "person")]
+    assert_same_rows(tagger.mentions(pages, ["id"]), expected)
+    assert NameTagger.fit(table([], MARKED)).mentions(pages, ["id"]).count() == 0
+
+
+def test_learning_from_marks_beats_the_gazetteer_on_held_out_pages(spark, medium_corpus):
+    rows = features.named_entity_accuracy(spark, medium_corpus).collect()
+    scores = {row[:2]: row.f1_score for row in rows}
+    for kind in MARKED_TYPES:
+        assert scores["tagger", kind] > max(0.7, scores["gazetteer", kind])
+
+
 def test_names_announced_on_some_pages_are_found_on_all(table, store):
     train = [
         (1, garble("TRIBUNAL REGIONAL DE ZORÃ\nDiz o Dr. Bruno da Zumba, da Comarca de Zorã."), 0),
