@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lauda.models import classifiers
 from lauda.models.classifiers import Classifier
+from lauda.models.features import FeatureRule
 from lauda.models.naive_bayes import NaiveBayes
 from lauda.operators import evaluation
 from lauda.operators.cleaning import FULL, clean_full
@@ -76,23 +77,28 @@ def test_only_classes_that_were_seen_are_predicted(table, learner, texts):
 
 @pytest.mark.parametrize("learner", LEARNERS, ids=lambda learner: learner.estimator.__name__)
 def test_a_class_is_told_apart_by_its_rarest_terms_alone(table, learner, limit_broadcasts):
-    """The 300 common terms say nothing, and outnumber the places of a vector."""
+    """The 300 common terms say nothing of the class."""
     rng = random.Random(0)
     common = [" ".join(f"comum{n}" for n in rng.sample(range(300), 6)) for _ in range(1_050)]
     rare = [" ".join(f"raro{n}" for n in range(part, 40, 10)) for part in range(10)]
     pages = [(n, 3, common[n], 9) for n in range(50, 1_050)]
     pages += [(n, 0, f"{common[n]} {rare[n // 5]}", 9) for n in range(50)]
     limit_broadcasts(100)
-    fitted = classifiers.fit_classifier(
-        table(pages, CLEANED), learner.with_settings({"width": 256})
-    )
-    assert fitted.space.vocabulary.count() == 340
-
     unseen = [(n, 0, f"raro{n} raro{n + 1} raro{n + 2}", 9) for n in range(18)]
+    fitted = classifiers.fit_classifier(table(pages, CLEANED), learner)
+    assert fitted.space.vocabulary.count() == 340
     scored = fitted.classify(table([*unseen, *pages[100:150]], CLEANED))
     assert scored.where("category != predicted").count() == 0
 
 
+def test_terms_beyond_the_width_share_places_and_none_is_lost(table):
+    pages = table([(n, n % 2, term, 1) for n, term in enumerate("abcde")], CLEANED)
+    space = FeatureRule(min_df=1, width=2).fit(pages, {0: 3, 1: 2})
+    probes = pages.union(table([(5, 0, "a b c c d d d e", 8), (6, 0, "z", 1)], CLEANED))
+    vectors = [row.features.toArray() for row in space.vectors(probes).orderBy("id").collect()]
+    assert np.allclose(vectors, [[1, 0], [0, 1], [1, 0], [0, 1], [1, 0], [0.5**0.5] * 2, [0, 0]])
+
+
 def test_settings_are_saved_with_whether_the_fit_converged(folded, store):
     hurried = classifiers.LOGISTIC.with_settings({"maxIter": 2, "min_df": 20})
     classifiers.fit_classifier(folded, hurried).save(store, "model")
