@@ -168,7 +168,7 @@ def _latent_projection(examples: DataFrame, dimensions: int, seed: int) -> np.nd
 def _sum_over(
     examples: DataFrame, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up a statistic of the term vectors. Each of the examples' few tasks returns one array."""
+    """Add up a statistic of the term vectors. A fixed few tasks return one array each."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros(shape, np.float32)
@@ -178,6 +178,6 @@ def _sum_over(
         yield pa.record_batch({"partial": [partial.tobytes()]})
 
     summed = np.zeros(shape, np.float32)
-    for row in examples.mapInArrow(add, "partial binary").collect():
+    for row in examples.coalesce(_EXAMPLE_TASKS).mapInArrow(add, "partial binary").collect():
         summed += np.frombuffer(row.partial, np.float32).reshape(shape)
     return summed
