@@ -121,9 +121,10 @@ def format_conversations(
 
     Returns a row for each ``conv_id`` and ``part``, which is the turn number divided by
     ``part_turns``, so an ordinary conversation is one row. It holds the ``segments`` with their
-    loss flags and their joined ``text``. For the whole conversation it gives the machine's last
-    ``state``, whether the order of roles is ``valid``, and whether it is also ``complete``.
-    Conversations that fail are formatted all the same, for the caller to keep or drop.
+    loss flags and their joined ``text``. For the whole conversation it gives the number of
+    ``parts``, the machine's last ``state``, whether the order of roles is ``valid``, and whether
+    it is also ``complete``. Conversations that fail are formatted all the same, for the caller to
+    keep or drop.
 
     A null text or role is empty, and no transition takes an empty or unknown role. Null turn
     numbers come last, in part null. Tied turns are ordered by role and text, and a repeated row
@@ -138,6 +139,7 @@ def format_conversations(
     parts = _in_order(rows, "turn", "role", "text").join(_last_states(rows, template), "key")
     return parts.withColumn("segments", F.flatten(F.transform("turns", template.segments))).select(
         "key.*",
+        "parts",
         "segments",
         F.array_join("segments.text", "").alias("text"),
         "state",
@@ -159,12 +161,17 @@ def read_back(formatted: DataFrame, template: ChatTemplate | None = None) -> Dat
         template.parse("text").alias("turns"),
         template.trained_text("segments").alias("trained_text"),
     )
-    whole = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.bool_and("valid").alias("valid"),
+    length = F.length("text").cast("long")
+    # Only the rare conversations of several parts are shuffled.
+    single = formatted.where(F.col("parts") == 1).select(
+        "conv_id", F.array(part).alias("parts"), length.alias("formatted_chars"), "valid"
     )
-    return whole.select(
+    gathered = (
+        formatted.where(F.col("parts") > 1)
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(part)), F.sum(length), F.bool_and("valid"))
+    )
+    return single.union(gathered).select(
         "conv_id",
         F.flatten("parts.turns").alias("turns"),
         F.array_join("parts.trained_text", "").alias("trained_text"),
@@ -201,7 +208,7 @@ def _last_states(rows: DataFrame, template: ChatTemplate) -> DataFrame:
         .groupBy("key.conv_id")
         .agg(F.sort_array(F.collect_list(summary)).alias("parts"))
         .withColumn("state", F.aggregate("parts", F.lit(START), cross))
-        .select(F.explode("parts.key").alias("key"), "state")
+        .select(F.explode("parts.key").alias("key"), F.size("parts").alias("parts"), "state")
     )
 
 
