@@ -93,6 +93,12 @@ class DigestIndex:
             .select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
         )
 
+    def compact_into(self, folder: str, buckets: int | None = None) -> DigestIndex:
+        """Copy the index to a new folder, with one file for each bucket instead of one a batch."""
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        copy._append(materialize(copy.unseen(self.entries())))
+        return copy
+
     def _append(self, entries: DataFrame) -> None:
         """Add one sorted file to each bucket that gets entries."""
         entries.repartition(self.buckets, "digest").write.insertInto(self._table)

@@ -2,6 +2,7 @@ import hashlib
 import re
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from lauda.llm import queries
@@ -54,6 +55,14 @@ def test_a_reopened_index_keeps_earlier_documents_and_a_replay_adds_nothing(spar
     assert reopened.buckets == 4 and reopened.entries().count() == 2
 
 
+def test_compaction_leaves_one_sorted_file_for_each_bucket(table, index, tmp_path):
+    for start in (0, 50):
+        index.add(table([(n, str(n)) for n in range(start, start + 100)], TEXTS))
+    assert_same_rows(index.compact_into(str(tmp_path / "new"), 2).entries(), index.entries())
+    files = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.glob("new/*/*.parquet")]
+    assert len(files) == 2 and all(digests == sorted(digests) for digests in files)
+
+
 def test_the_anti_join_merges_without_shuffling_the_index(table, index):
     index.add(table([(1, "a")], TEXTS))
     plan = physical_plan(index.unseen(table([(b"x",)], "digest binary")))
