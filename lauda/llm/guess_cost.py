@@ -53,7 +53,8 @@ def cheapest_guess(value: str, ranks: Mapping[str, int]) -> tuple[float, list[Pi
     """The least cost of the value and the pieces that give it.
 
     ``ranks`` numbers lower-case words from 1, likeliest first. Every piece adds ``PIECE_COST``
-    for the choice of its pattern.
+    for the choice of its pattern. Words and the units of repeats have up to ``LONGEST_WORD``
+    characters, as anything longer is hard to guess by any reading.
     """
     ending = defaultdict(list)
     for piece in patterned_pieces(value, ranks):
