@@ -69,9 +69,11 @@ def plan_mix(
         F.struct("source", "size").alias("stratum"),
         seeded_draw(seed, "doc_id").alias("draw"),
     )
-    ranked = with_rank(drawn, ["stratum"], "draw", ["doc_id"]).select("doc_id", "stratum", "rank")
+    budgeted = materialize(salted_join(drawn, quotas, ["stratum"], frequency="count"))
+    # The n documents of one length are ranked in sqrt(n) slices of about sqrt(n) each.
+    ranked = with_rank(budgeted, ["stratum"], "draw", ["doc_id"], F.ceil(F.sqrt("count")))
     copies = F.col("epochs") + (F.col("rank") < F.col("quota")).cast("long")
-    return salted_join(ranked, quotas, ["stratum"], frequency="count").select(
+    return ranked.select(
         "doc_id",
         "stratum.*",
         "source_size",

@@ -4,27 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICES = 8192
-
 
 def with_rank(
-    rows: DataFrame, group: Sequence[str], fraction: str, ties: Sequence[str]
+    rows: DataFrame,
+    group: Sequence[str],
+    fraction: str,
+    ties: Sequence[str],
+    slices: Column | int = 8192,
 ) -> DataFrame:
     """Add each row's ``rank`` in its group, from 0, and the number of ``group_rows``.
 
-    Rows are ordered by ``fraction`` and then by ``ties``. A group is cut into slices of equal
+    Rows are ordered by ``fraction`` and then by ``ties``. A group is cut into ``slices`` of equal
     width, which number their rows apart; only the sizes of its slices meet in one task. Null is
     a group like any other.
     """
-    number = F.floor(F.col(fraction) * _SLICES).alias("number")
+    number = F.floor(F.col(fraction) * slices).alias("number")
     sliced = rows.withColumn("slice", F.struct(*group, number))
     whole = Window.partitionBy(*(F.col("slice")[name] for name in group))
     rows_before = F.sum("count").over(whole.orderBy("slice.number")) - F.col("count")
     figures = {"before": rows_before, "group_rows": F.sum("count").over(whole)}
-    offsets = sliced.groupBy("slice").count().withColumns(figures)
+    offsets = sliced.groupBy("slice").count().withColumns(figures).drop("count")
     within = F.row_number().over(Window.partitionBy("slice").orderBy(fraction, *ties)) - 1
     return (
         sliced.withColumn("within", within)
