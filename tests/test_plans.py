@@ -71,6 +71,20 @@ def test_profile_of_an_empty_corpus(spark, tmp_path):
     assert_same_rows(summary, [(0, 0, 6, 0, 0, *[None] * 8)])
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "export_refined_corpus",
+        "load_corpus_files",
+        "profile_by_label",
+        "stream_upsert_stages",
+        "word2vec_embeddings",
+    ],
+)
+def test_an_empty_corpus_gives_no_rows(spark, tmp_path, name):
+    assert catalog()[name](spark, write_corpus(tmp_path)).count() == 0
+
+
 def test_stage_comparison_writes_every_report(spark, odd_corpus, store):
     stages.compare_cleaning_stages(spark, odd_corpus, store.root)
     assert_reports_match_their_jobs(store, odd_corpus, 4)
