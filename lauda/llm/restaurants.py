@@ -45,29 +45,36 @@ class Sweep(NamedTuple):
 def cut_blocks(
     batches: Iterator[pa.RecordBatch], side: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Blocks: count their pairs for the cells, and note which row each token belongs to."""
+    """Cut a task's rows into blocks, and yield the parcels of each."""
     blocks = (
         batch[rows] for batch in batches for rows in arrays.slices(batch["text"], block_bytes)
     )
     for number, block in enumerate(blocks):
         mailbox = Mailbox((block["task"][0].as_py() + 1) * _ADDRESSES_PER_TASK + number)
-        hashes, tokens, rows = _tokenise(block["text"])
-        # The end of the text before is the context of a first word.
-        pairs, index = np.unique(np.roll(tokens, 1) * len(hashes) + tokens, return_inverse=True)
-        contexts, words = (hashes[part] for part in np.divmod(pairs, len(hashes)))
-        counts = np.bincount(index[np.asarray(block["learned"])[rows]], minlength=len(pairs))
-
-        cell = _range_of(contexts, side) * side + _range_of(words, side)
-        order = np.argsort(cell, kind="stable")
-        mailbox.send(
-            "pairs", cell[order], context=contexts[order], word=words[order], count=counts[order]
-        )
-        question, row = np.divmod(np.sort(_inverse(order)[index] * len(block) + rows), len(block))
-        mailbox.keep("layout", question=question, row=row)
-        mailbox.keep_bytes("rows", _serialised(block.drop_columns(["text", "task"])))
+        open_block(mailbox, block, side)
         yield from mailbox.outgoing().to_batches()
 
 
+def open_block(mailbox: Mailbox, block: pa.RecordBatch, side: int) -> None:
+    """Block: count its pairs for the cells, and note which row each token belongs to."""
+    hashes, tokens, rows = _tokenise(block["text"])
+    # Arrow would hold on to the memory of the split text, which NumPy cannot reuse.
+    pa.default_memory_pool().release_unused()
+    # The end of the text before is the context of a first word.
+    pairs, index = np.unique(np.roll(tokens, 1) * len(hashes) + tokens, return_inverse=True)
+    contexts, words = (hashes[part] for part in np.divmod(pairs, len(hashes)))
+    counts = np.bincount(index[np.asarray(block["learned"])[rows]], minlength=len(pairs))
+
+    cell = _range_of(contexts, side) * side + _range_of(words, side)
+    order = np.argsort(cell, kind="stable")
+    mailbox.send(
+        "pairs", cell[order], context=contexts[order], word=words[order], count=counts[order]
+    )
+    question, row = np.divmod(np.sort(_inverse(order)[index] * len(block) + rows), len(block))
+    mailbox.keep("layout", question=question, row=row)
+    mailbox.keep_bytes("rows", _serialised(block.drop_columns(["text", "task"])))
+
+
 def open_cell(mailbox: Mailbox, side: int) -> None:
     """Cell: merge the blocks' counts, note who asked for what, and report to the ledgers."""
     if mailbox.address >= _ADDRESSES_PER_TASK:
