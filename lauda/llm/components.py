@@ -8,7 +8,9 @@ the shape of the graph (Bögeholz, Brand and Todor, 2020).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +20,21 @@ from pyspark.sql import functions as F
 from lauda.llm import arrays
 from lauda.session import materialize
 
+_BATCHES_AT_ONCE = 64
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """For each ``node`` of the links ``left`` to ``right``, a ``root`` that names its component.
 
     Nodes are 64-bit numbers, and a link from a node to itself is ignored. Links are merged within
     tasks before any shuffle, and the joins are of the kind in which Spark splits a hub's rows.
+    As the links dwindle they get fewer tasks, each of which then joins up more of what is left.
     """
     moves: list[DataFrame] = []
     links = _distinct_links(links)
-    while not links.isEmpty():
-        moves.append(materialize(_contract(links, seed=len(moves))))
+    while count := links.count():
+        gathered = links.coalesce(math.ceil(count / links_per_task))
+        moves.append(materialize(_contract(gathered, seed=len(moves))))
         for end in ("left", "right"):
             moved = links.join(moves[-1], F.col(end) == F.col("node"))
             links = moved.drop(end, "node").withColumnRenamed("root", end)
@@ -60,8 +66,8 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
     salt = np.random.default_rng(seed).integers(2**64, dtype=np.uint64)
 
     def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.concatenate([batch["left"], batch["right"]])
+        for portion in batched(batches, _BATCHES_AT_ONCE):
+            ends = np.concatenate([batch[end] for end in ("left", "right") for batch in portion])
             shuffled = arrays.scramble(ends.view(np.uint64) ^ salt).view(np.int64)
             order, first, index = np.unique(shuffled, return_index=True, return_inverse=True)
             nodes, parents = ends[first], np.arange(len(first))

@@ -33,14 +33,8 @@ def no_documents(table):
 
 
 @pytest.fixture
-def small_batches(spark):
-    """Gives every task and Arrow batch only a few rows, as happens to a group in a large table."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def uncoalesced(spark):
+    """Keeps small shuffle partitions apart, as those of a large table would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

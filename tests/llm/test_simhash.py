@@ -56,14 +56,14 @@ def test_splitting_crowded_buckets_loses_no_link(table, bucket_size):
     assert len(close) > 100
 
 
-def test_components_follow_long_chains_and_hubs_across_tasks(table, small_batches):
+def test_components_follow_long_chains_and_hubs_across_tasks(table, uncoalesced):
     links = [
         *pairwise(range(400)),
         *((-1, leaf) for leaf in range(1_000, 1_400)),
         (-7, -8),
         (-9, -9),
     ]
-    roots = connected_components(table(links, "left long, right long")).collect()
+    roots = connected_components(table(links, "left long, right long"), 20).collect()
     groups = {
         frozenset(node for node, own in roots if own == root) for root in dict(roots).values()
     }
