@@ -32,23 +32,23 @@ def word_runs(text: Column) -> Column:
     return _matches(text, patterns.WORD_RUN)
 
 
-def profiling_words(text: Column, stop_words: Collection[str]) -> Column:
-    """Whole lower-cased words of three or more Portuguese letters that are not stop words."""
-    return without_stop_words(_matches(F.lower(text), patterns.PROFILING_WORD), stop_words)
+def profiling_words(text: Column) -> Column:
+    """Whole lower-cased words of three or more Portuguese letters."""
+    return _matches(F.lower(text), patterns.PROFILING_WORD)
 
 
-def content_tokens(basic_text: Column, stop_words: Collection[str]) -> Column:
-    """The tokens that full cleaning keeps.
+def content_tokens(basic_text: Column) -> Column:
+    """The tokens that full cleaning keeps, unless they are stop words.
 
     One scan does the work of blanking scan noise, splitting, :func:`without_numbers` and
     :func:`without_short_tokens`.
     """
-    return without_stop_words(_matches(basic_text, patterns.CONTENT_TOKEN), stop_words)
+    return _matches(basic_text, patterns.CONTENT_TOKEN)
 
 
-def citations(basic_text: Column, stop_words: Collection[str]) -> Column:
+def citations(basic_text: Column) -> Column:
     """The content tokens that cite a law or an article, such as ``lei_8080``."""
-    return without_stop_words(_matches(basic_text, patterns.CITATION), stop_words)
+    return _matches(basic_text, patterns.CITATION)
 
 
 def lines(text: Column) -> Column:

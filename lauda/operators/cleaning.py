@@ -1,17 +1,19 @@
-"""Cleaning at two levels, and the optional steps around them. Nothing here shuffles.
+"""Cleaning at two levels, and the optional steps around them.
 
 Basic cleaning gives readable lower-case text for models that use word order. Full cleaning goes
-on to drop scan noise, numbers and stop words, for bag-of-words models.
+on to drop scan noise, numbers and stop words, for bag-of-words models. Nothing here shuffles,
+unless the stop list is too large to broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauda.functions import patterns, text, tokens
+from lauda.operators.stop_lists import StopWords, sparing, with_kept_tokens
 from lauda.sources.schemas import require_columns
 
 Step = Callable[[Column], Column]
@@ -48,26 +50,24 @@ def clean_basic(pages: DataFrame, column: str = RAW) -> DataFrame:
     return apply_steps(pages, BASIC_STEPS, column, BASIC)
 
 
-def clean_full(pages: DataFrame, stop_words: Collection[str], column: str = RAW) -> DataFrame:
+def clean_full(pages: DataFrame, stop_words: StopWords, column: str = RAW) -> DataFrame:
     """Add ``body_completa``, which is never null."""
     return full_from_basic(apply_steps(pages, BLANKING_STEPS, column, FULL), stop_words, FULL)
 
 
-def with_full_tokens(pages: DataFrame, stop_words: Collection[str], column: str = RAW) -> DataFrame:
+def with_full_tokens(pages: DataFrame, stop_words: StopWords, column: str = RAW) -> DataFrame:
     """Add ``tokens``, the words of ``body_completa`` as an array."""
-    kept = tokens.content_tokens(F.col("tokens"), stop_words)
-    return apply_steps(pages, BLANKING_STEPS, column, "tokens").withColumn("tokens", kept)
+    blanked = apply_steps(pages, BLANKING_STEPS, column, "tokens")
+    return with_kept_tokens(blanked, tokens.content_tokens(F.col("tokens")), stop_words)
 
 
-def full_from_basic(
-    pages: DataFrame, stop_words: Collection[str], column: str = BASIC
-) -> DataFrame:
+def full_from_basic(pages: DataFrame, stop_words: StopWords, column: str = BASIC) -> DataFrame:
     """Add ``body_completa`` to pages whose basic text is already in ``column``."""
-    kept = tokens.content_tokens(F.col(column), stop_words)
-    return pages.withColumn(FULL, F.array_join(kept, " "))
+    kept = with_kept_tokens(pages, tokens.content_tokens(F.col(column)), stop_words, FULL)
+    return kept.withColumn(FULL, F.array_join(FULL, " "))
 
 
-def clean_both(pages: DataFrame, stop_words: Collection[str], column: str = RAW) -> DataFrame:
+def clean_both(pages: DataFrame, stop_words: StopWords, column: str = RAW) -> DataFrame:
     """Add both cleaned columns, doing the basic work once."""
     return full_from_basic(clean_basic(pages, column), stop_words)
 
@@ -80,7 +80,7 @@ def level_column(level: str) -> str:
 
 
 def preprocess(
-    pages: DataFrame, stop_words: Collection[str], level: str = "basica", column: str = RAW
+    pages: DataFrame, stop_words: StopWords, level: str = "basica", column: str = RAW
 ) -> DataFrame:
     """Clean any text column at a level. The new column is named after the level."""
     output = level_column(level)
@@ -140,12 +140,12 @@ def strip_case_numbers_dates(pages: DataFrame) -> DataFrame:
 
 
 def clean_keeping_negations(
-    pages: DataFrame, stop_words: Collection[str], column: str = RAW
+    pages: DataFrame, stop_words: StopWords, column: str = RAW
 ) -> DataFrame:
     """Add fully cleaned ``text`` in which the negations stay, and count them in ``negations``."""
     negations = F.filter("tokens", lambda token: token.isin(sorted(NEGATIONS)))
     return (
-        with_full_tokens(pages, set(stop_words) - NEGATIONS, column)
+        with_full_tokens(pages, sparing(stop_words, NEGATIONS), column)
         .withColumn("text", F.array_join("tokens", " "))
         .withColumn("negations", F.size(negations).cast("long"))
         .drop("tokens")

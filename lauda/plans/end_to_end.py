@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lauda.operators.stop_lists import stop_table
 from lauda.plans import preprocessing
 from lauda.plans.loading import load_delivery
 from lauda.plans.profiling import profile_corpus
@@ -45,7 +46,8 @@ def run_end_to_end(delivery: CsvDelivery, dictionaries: Corpus, store: Store) ->
             {split: cleaned.read(split) for split in ("train", "test")}, exports
         ),
     }
-    settings = (sorted(stop_words), sorted(general_words), _checksum(names))
+    lists = [stop_table(store.spark, words) for words in (stop_words, general_words)]
+    settings = [_checksum(table) for table in (*lists, names)]
     inputs = hashlib.sha256(repr((_checksum(delivery.listing()), settings)).encode()).hexdigest()
 
     progress = _progress_folder(store, inputs)

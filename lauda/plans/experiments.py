@@ -7,7 +7,7 @@ being scored never shape the vocabulary or the model that scores them.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 from itertools import product
@@ -26,6 +26,7 @@ from lauda.operators.labels import balanced_weight, labelled_pages
 from lauda.operators.lengths import MIN_WORDS
 from lauda.operators.quality import drop_null_text
 from lauda.operators.splits import side_by_side, stack
+from lauda.operators.stop_lists import StopWords
 from lauda.operators.training_set import (
     FOLDS,
     HELD_OUT_FOLD,
@@ -204,7 +205,7 @@ def compare_balancing(pages: DataFrame, store: Store, learner: Learner = LOGISTI
     )
 
 
-def compare_training_filters(train: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def compare_training_filters(train: DataFrame, stop_words: StopWords) -> DataFrame:
     """Naive Bayes fitted with and without copies and short pages, scored on the held-out fold.
 
     ``fit_macro_f1`` is the score on the fitting rows themselves, whose lead shows overfitting. No

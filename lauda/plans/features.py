@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml.linalg import VectorUDT
@@ -20,6 +20,7 @@ from lauda.operators.cleaning import BASIC, FULL
 from lauda.operators.duplicates import collapse_copies
 from lauda.operators.page_vectors import page_vectors
 from lauda.operators.splits import stack
+from lauda.operators.stop_lists import StopWords
 from lauda.operators.terms import count_terms
 from lauda.operators.training_set import FOLDS
 from lauda.plans import training
@@ -28,7 +29,7 @@ from lauda.sources.store import Store
 
 
 def vectorize_splits(
-    train: DataFrame, test: DataFrame, stop_words: Collection[str], store: Store
+    train: DataFrame, test: DataFrame, stop_words: StopWords, store: Store
 ) -> DataFrame:
     """Write the ``vocabulary`` of the training pages and both splits' sparse vectors over it.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from lauda.operators import cleaning, stages, terms
 from lauda.operators.cleaning import BASIC, FULL, RAW
 from lauda.operators.labels import valid_pages
 from lauda.operators.splits import stack
+from lauda.operators.stop_lists import StopWords
 from lauda.session import materialize, run_concurrently, small_table
 from lauda.sources.csv_exports import read_csv, write_csv
 from lauda.sources.store import Store
@@ -30,7 +31,7 @@ _EXPORT_KEYS = {"train": ("id", "category"), "test": ("id",)}
 
 def preprocess_corpus(
     pages: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     store: Store,
     level: str = "basica",
     column: str = RAW,
@@ -43,7 +44,7 @@ def preprocess_corpus(
     return cleaned
 
 
-def consolidate_stages(pages: DataFrame, stop_words: Collection[str], store: Store) -> DataFrame:
+def consolidate_stages(pages: DataFrame, stop_words: StopWords, store: Store) -> DataFrame:
     """Store each cleaning level of the valid pages, then the ``stages`` table that aligns them."""
     valid = valid_pages(pages)
     basic = store.write(BASIC, cleaning.clean_basic(valid).select("id", BASIC))
@@ -72,16 +73,14 @@ def compare_stages(
     return store.write_all(reports)["stage_comparison"]
 
 
-def clean_splits(
-    train: DataFrame, test: DataFrame, stop_words: Collection[str]
-) -> dict[str, DataFrame]:
+def clean_splits(train: DataFrame, test: DataFrame, stop_words: StopWords) -> dict[str, DataFrame]:
     """The stage tables of the valid training pages and of all test pages."""
     splits = {"train": valid_pages(train), "test": test}
     return {name: cleaning.clean_both(pages, stop_words) for name, pages in splits.items()}
 
 
 def clean_and_export(
-    train: DataFrame, test: DataFrame, stop_words: Collection[str], store: Store
+    train: DataFrame, test: DataFrame, stop_words: StopWords, store: Store
 ) -> DataFrame:
     """Clean each page once, write the four CSV exports, and return what they hold."""
     cleaned = clean_splits(train, test, stop_words)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from lauda.operators import (
 from lauda.operators.metrics import metric_counts
 from lauda.operators.ranking import top_rows
 from lauda.operators.splits import side_by_side
+from lauda.operators.stop_lists import StopWords, drop_stop_terms
 from lauda.session import materialize, run_concurrently
 from lauda.sources.corpus import Corpus
 from lauda.sources.schemas import require_columns
@@ -40,19 +39,20 @@ def valid_texts(corpus: Corpus, merge_copies: bool) -> DataFrame:
     return duplicates.collapse_copies(labels.valid_pages(corpus.table("train_pages")), ["category"])
 
 
-def raw_term_counts(texts: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def raw_term_counts(texts: DataFrame, stop_words: StopWords) -> DataFrame:
     """Profiling words of the uncleaned text, counted per class."""
-    return terms.count_terms(texts, profiling_words(F.col("body"), stop_words), ["category"])
+    counts = terms.count_terms(texts, profiling_words(F.col("body")), ["category"])
+    return drop_stop_terms(counts, stop_words)
 
 
-def garbled_terms(texts: DataFrame, stop_words: Collection[str], count: int = 20) -> DataFrame:
+def garbled_terms(texts: DataFrame, stop_words: StopWords, count: int = 20) -> DataFrame:
     """The raw words that lose the most occurrences when the encoding is repaired.
 
     A garbled accent splits its word, and a half such as ``rio`` can pass for a word of its own.
     """
 
     def words(column: str, is_raw: bool) -> Column:
-        found = profiling_words(F.col(column), stop_words)
+        found = profiling_words(F.col(column))
         return F.struct(F.lit(is_raw).alias("is_raw"), found.alias("tokens"))
 
     readable = cleaning.apply_steps(
@@ -68,7 +68,8 @@ def garbled_terms(texts: DataFrame, stop_words: Collection[str], count: int = 20
         )
     )
     lost = F.col("raw_freq") - F.col("repaired_freq")
-    ranked = top_rows(counts.where(lost > 0), count, [lost.desc(), "term"], "term_rank")
+    losers = drop_stop_terms(counts.where(lost > 0), stop_words)
+    ranked = top_rows(losers, count, [lost.desc(), "term"], "term_rank")
     return ranked.select("term_rank", *counts.columns)
 
 
@@ -76,7 +77,7 @@ def profile_corpus(
     train: DataFrame,
     test: DataFrame,
     names: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     store: Store,
     top_n: int = 20,
     n_chars: int = 400,
@@ -126,22 +127,20 @@ def profile_corpus(
 
 
 def summarize_corpus(
-    train: DataFrame, test: DataFrame, names: DataFrame, stop_words: Collection[str]
+    train: DataFrame, test: DataFrame, names: DataFrame, stop_words: StopWords
 ) -> DataFrame:
     """:func:`corpus_summary` alone, from one pass over the text."""
-    words, length = profiling_words(F.col("body"), stop_words), {
-        "num_words": word_count(F.col("body"))
-    }
+    words, length = profiling_words(F.col("body")), {"num_words": word_count(F.col("body"))}
     all_terms, measured = terms.count_terms_and_measures(
         labels.valid_pages(train), words, length, []
     )
-    return corpus_summary(train, test, names, measured, all_terms)
+    return corpus_summary(train, test, names, measured, drop_stop_terms(all_terms, stop_words))
 
 
 def profile_by_label(
     pages: DataFrame,
     names: DataFrame,
-    stop_words: Collection[str],
+    stop_words: StopWords,
     text_column: str = "body",
     label_column: str = "category",
     top_n: int = 10,

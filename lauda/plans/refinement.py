@@ -17,6 +17,7 @@ from lauda.operators import boilerplate, cleaning, evaluation, lexicon
 from lauda.operators.cleaning import FULL, RAW
 from lauda.operators.labels import valid_pages
 from lauda.operators.splits import side_by_side, stack
+from lauda.operators.stop_lists import StopWords, sparing, with_kept_tokens
 from lauda.operators.training_set import (
     HELD_OUT_FOLD,
     fitting_part,
@@ -38,7 +39,7 @@ class Refiner:
     """The chosen ``OPTIONS`` and the tables that they need. With none, this is full cleaning."""
 
     options: frozenset[str]
-    stop_words: frozenset[str]
+    stop_words: StopWords
     shared_lines: DataFrame | None
     word_forms: DataFrame | None
 
@@ -70,11 +71,12 @@ class Refiner:
         texts = cleaning.apply_steps(texts, _STEPS_AFTER_REPAIR, "text")
 
         spared = cleaning.NEGATIONS if "negations" in self.options else frozenset()
-        tokens = content_tokens(F.col("text"), self.stop_words - spared)
+        stop_words = sparing(self.stop_words, spared)
+        texts = with_kept_tokens(texts, content_tokens(F.col("text")), stop_words, "text")
         if "lemmas" in self.options:
-            texts = lexicon.lemmatize(texts, tokens, self.word_forms, keys)
+            texts = lexicon.lemmatize(texts, F.col("text"), self.word_forms, keys)
         else:
-            texts = texts.withColumn("text", F.array_join(tokens, " "))
+            texts = texts.withColumn("text", F.array_join("text", " "))
         return texts.select(*keys, F.col("text").alias(FULL))
 
 

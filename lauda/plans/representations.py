@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,12 +13,13 @@ from lauda.operators import cleaning, evaluation, lengths, lexicon
 from lauda.operators.cleaning import BASIC, RAW
 from lauda.operators.page_vectors import page_vectors, vector_length
 from lauda.operators.splits import stack
+from lauda.operators.stop_lists import StopWords
 from lauda.operators.training_set import fitting_part, folded_training_pages, held_out_part
 from lauda.session import materialize, run_concurrently
 
 
 def compare_representations(
-    train: DataFrame, stop_words: Collection[str], word_forms: DataFrame, word_vectors: DataFrame
+    train: DataFrame, stop_words: StopWords, word_forms: DataFrame, word_vectors: DataFrame
 ) -> DataFrame:
     """Held-out scores of a class-weighted logistic regression on each ``representation``."""
     cleaned = cleaning.clean_both(folded_training_pages(train), stop_words)

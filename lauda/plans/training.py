@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,14 @@ from lauda.operators.cleaning import BASIC, FULL, RAW
 from lauda.operators.duplicates import first_copies
 from lauda.operators.lengths import MIN_WORDS
 from lauda.operators.page_vectors import page_vectors
+from lauda.operators.stop_lists import StopWords
 from lauda.operators.training_set import folded_training_pages, training_pages
 from lauda.session import materialize
 from lauda.sources.store import Store
 
 
 def prepare_training_set(
-    pages: DataFrame, stop_words: Collection[str], store: Store, min_words: int = MIN_WORDS
+    pages: DataFrame, stop_words: StopWords, store: Store, min_words: int = MIN_WORDS
 ) -> DataFrame:
     """Write the cleaned, weighted ``training_set`` and a ``drop_report`` on the rows left out."""
     texts = first_copies(labels.labelled_pages(pages))
@@ -48,13 +49,13 @@ def basic_training_text(pages: DataFrame) -> DataFrame:
     return cleaning.clean_basic(training_pages(pages)).drop(RAW)
 
 
-def full_training_text(pages: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def full_training_text(pages: DataFrame, stop_words: StopWords) -> DataFrame:
     """The training pages with their fully cleaned text, stored."""
     return materialize(cleaning.clean_full(training_pages(pages), stop_words).drop(RAW))
 
 
 def folded_training_text(
-    pages: DataFrame, stop_words: Collection[str], extra: Sequence[str] = ()
+    pages: DataFrame, stop_words: StopWords, extra: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`full_training_text` with ``fold``. ``extra`` may add basic text or ``num_words``."""
     cleaned = cleaning.clean_both(folded_training_pages(pages), stop_words)

@@ -11,6 +11,7 @@ from lauda.functions import text, tokens
 from lauda.operators import boilerplate, cleaning
 from lauda.operators.cleaning import BASIC, BASIC_STEPS, FULL, REPAIR_STEPS, SPELLING_STEPS
 from lauda.operators.labels import valid_pages
+from lauda.operators.stop_lists import with_kept_tokens
 from lauda.plans import preprocessing, refinement
 from lauda.queries import sql
 from lauda.sources.corpus import Corpus
@@ -193,8 +194,8 @@ FROM {sql.CLEANED}
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of the noise-free text that are on neither list of stop words."""
-    kept = tokens.without_stop_words(_tokens(), Corpus(spark, data_dir).stop_words())
-    return strip_ocr_noise(spark, data_dir).select("id", kept.alias("tokens"))
+    pages = strip_ocr_noise(spark, data_dir).select("id", _tokens().alias("tokens"))
+    return with_kept_tokens(pages, F.col("tokens"), Corpus(spark, data_dir).stop_words())
 
 
 REMOVE_STOPWORDS_SQL = f"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lauda.functions import tokens
 from lauda.operators import cleaning, sketches, terms
 from lauda.operators.labels import class_sizes, labelled_pages, valid_pages
+from lauda.operators.stop_lists import drop_stop_terms, with_kept_tokens
 from lauda.plans import profiling
 from lauda.plans.profiling import valid_texts
 from lauda.queries import sql
@@ -41,8 +42,9 @@ WHITESPACE_TOKENS_SQL = f"SELECT id, category, {sql.tokens('body')} AS tokens FR
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's raw words of three or more letters, without general stop words."""
     corpus = Corpus(spark, data_dir)
-    words = tokens.profiling_words(F.coalesce("body", F.lit("")), corpus.stop_words("general"))
-    return valid_pages(corpus.train_pages()).select("id", "category", words.alias("tokens"))
+    words = tokens.profiling_words(F.coalesce("body", F.lit("")))
+    pages = valid_pages(corpus.train_pages()).select("id", "category", words.alias("tokens"))
+    return with_kept_tokens(pages, F.col("tokens"), corpus.stop_words("general"))
 
 
 WORD_TOKENS_SQL = _profiling_words_sql(sql.VALID, "coalesce(body, '')")
@@ -53,8 +55,9 @@ _RAW_COUNTS = f"(SELECT category, term, count(*) AS freq FROM {_RAW_WORDS} GROUP
 def term_frequencies(spark: SparkSession, data_dir: str, merge_copies: bool = True) -> DataFrame:
     """The occurrences of every raw word."""
     corpus = Corpus(spark, data_dir)
-    words = tokens.profiling_words(F.col("body"), corpus.stop_words("general"))
-    return terms.count_terms(valid_texts(corpus, merge_copies), words)
+    words = tokens.profiling_words(F.col("body"))
+    counts = terms.count_terms(valid_texts(corpus, merge_copies), words)
+    return drop_stop_terms(counts, corpus.stop_words("general"))
 
 
 TERM_FREQUENCIES_SQL = f"SELECT term, count(*) AS freq FROM {_RAW_WORDS} GROUP BY term"
@@ -213,8 +216,8 @@ def legal_citations(spark: SparkSession, data_dir: str, merge_copies: bool = Tru
     """Per class, how often and on how many pages each law and article is cited."""
     corpus = Corpus(spark, data_dir)
     texts = cleaning.apply_steps(valid_texts(corpus, merge_copies), cleaning.BLANKING_STEPS)
-    cited = tokens.citations(F.col("text"), corpus.stop_words())
-    statistics = terms.term_statistics(texts, cited, ["category"])
+    cited = terms.term_statistics(texts, tokens.citations(F.col("text")), ["category"])
+    statistics = drop_stop_terms(cited, corpus.stop_words())
     return statistics.withColumnsRenamed({"term": "citation", "doc_freq": "pages"})
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauda.functions.tokens import MAX_LITERAL_WORDS
-from lauda.operators.joins import BROADCAST_BYTES, fits_broadcast
-from lauda.session import small_table
+from lauda.operators.joins import fits_broadcast
+from lauda.operators.stop_lists import StopWords
+from lauda.session import materialize, small_table
 from lauda.sources.dictionaries import built_in_rows
 from lauda.sources.schemas import TABLES, ddl, require_columns
 from lauda.sources.store import Store
@@ -67,17 +68,17 @@ class Corpus:
         """Any table of the folder with all its columns, laid out for per-row text work."""
         return self._dealt_out(self.spark.read.parquet(self.path(name)), name)
 
-    def stop_words(self, word_list: str | None = None) -> frozenset[str]:
-        """The distinct words of one list, or of all lists. Every task needs them all."""
+    def stop_words(self, word_list: str | None = None) -> StopWords:
+        """The distinct words of one list or of all: a set if it fits a broadcast, else a table."""
         rows = self.table("stop_words")
         if word_list is not None:
             rows = rows.where(F.col("word_list") == word_list)
         words = [row.word for row in rows.take(MAX_LITERAL_WORDS + 1)]
         if len(words) <= MAX_LITERAL_WORDS:
             return frozenset(words)
-        distinct = rows.select("word").distinct()
+        distinct = materialize(rows.select("word").distinct())
         if not fits_broadcast(distinct):
-            raise ValueError(f"The distinct stop words are larger than {BROADCAST_BYTES} allows.")
+            return distinct
         return frozenset(distinct.toArrow()["word"].to_pylist())
 
     def _on_all_cores(self, name: str) -> DataFrame:

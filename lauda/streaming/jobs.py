@@ -7,8 +7,6 @@ order of the deliveries nor their division into batches changes that state.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +18,22 @@ from lauda.operators.cleaning import BASIC, FULL, RAW
 from lauda.operators.joins import lookup
 from lauda.operators.lengths import MIN_WORDS
 from lauda.operators.ranking import top_rows
+from lauda.operators.stop_lists import StopWords, drop_stop_terms
 from lauda.session import materialize
 from lauda.sources.store import Store
-from lauda.streaming.feed import catch_up, maintain
+from lauda.streaming.feed import maintain
 from lauda.streaming.tables import BatchTable, KeyedTable
 
 
-def clean_pages(deliveries: DataFrame, stop_words: Collection[str], store: Store) -> DataFrame:
-    """Append every delivery, cleaned at both levels, to ``cleaned_pages``."""
-    folder = f"{store.root}/cleaned_pages"
-    cleaned = cleaning.clean_both(deliveries, stop_words).select(
-        "delivery_id", "id", "category", BASIC, FULL
-    )
-    catch_up(cleaned.writeStream.format("parquet").option("path", folder), store.spark, folder)
-    return store.spark.read.schema(cleaned.schema).parquet(folder)
+def clean_pages(deliveries: DataFrame, stop_words: StopWords, store: Store) -> DataFrame:
+    """Append every delivery, cleaned at both levels, to ``cleaned_deliveries``."""
+    schema = f"delivery_id long, id long, category long, {BASIC} string, {FULL} string"
+
+    def clean(batch: DataFrame) -> DataFrame:
+        cleaned = cleaning.clean_both(batch, stop_words)
+        return cleaned.select("delivery_id", "id", "category", BASIC, FULL)
+
+    return maintain(BatchTable(store, "cleaned_deliveries", schema), deliveries, clean)
 
 
 def distinct_texts(deliveries: DataFrame, store: Store) -> DataFrame:
@@ -73,15 +73,19 @@ def daily_profile(deliveries: DataFrame, store: Store) -> DataFrame:
     return _keep_current(store, "daily_profile", days, ["page_day", "category"])
 
 
-def word_counts(deliveries: DataFrame, stop_words: Collection[str], store: Store) -> DataFrame:
-    """Keep ``word_counts``: the occurrences of every fully cleaned token in each class."""
-    cleaned = cleaning.with_full_tokens(labels.valid_pages(deliveries), stop_words)
+def word_counts(deliveries: DataFrame, stop_words: StopWords, store: Store) -> DataFrame:
+    """Keep ``word_counts``: the occurrences of every fully cleaned token in each class.
+
+    All tokens are counted, and stop words are dropped from the counts that each batch changes.
+    """
+    cleaned = cleaning.with_full_tokens(labels.valid_pages(deliveries), stop_words=())
     counts = terms.count_terms(cleaned, F.col("tokens"), ["category"])
-    return _keep_current(store, "word_counts", counts, ["category", "term"])
+    table = KeyedTable(store, "word_counts", counts.schema.toDDL(), ["category", "term"])
+    return maintain(table, counts, lambda changed: drop_stop_terms(changed, stop_words))
 
 
 def triage(
-    deliveries: DataFrame, model: NaiveBayes, stop_words: Collection[str], store: Store
+    deliveries: DataFrame, model: NaiveBayes, stop_words: StopWords, store: Store
 ) -> DataFrame:
     """Append every delivery to ``triage``, in a folder for its predicted document type."""
     schema = "delivery_id long, id long, predicted long, log_score double, known_tokens long"
@@ -95,7 +99,7 @@ def triage(
 
 
 def upsert_stages(
-    deliveries: DataFrame, pages: DataFrame, stop_words: Collection[str], store: Store
+    deliveries: DataFrame, pages: DataFrame, stop_words: StopWords, store: Store
 ) -> DataFrame:
     """Keep the stage table, which starts from ``pages``, at every page's latest state.
 

@@ -73,7 +73,11 @@ def test_profiling_words_come_from_the_raw_text(apply):
         "acÃ³rdÃ£o": [],
         f"{BOLD_A}voto": [],
     }
-    assert apply(lambda t: tokens.profiling_words(t, GENERAL_WORDS), cases) == list(cases.values())
+
+    def words(page):
+        return tokens.without_stop_words(tokens.profiling_words(page), GENERAL_WORDS)
+
+    assert apply(words, cases) == list(cases.values())
 
 
 def test_stop_words_may_hold_any_character(apply):
@@ -121,7 +125,9 @@ def test_one_scan_gives_the_tokens_of_the_single_steps(apply, texts):
         kept = tokens.without_short_tokens(tokens.without_numbers(split))
         return tokens.without_stop_words(kept, STOP_WORDS)
 
-    in_one_scan = apply(lambda page: tokens.content_tokens(page, STOP_WORDS), texts)
+    in_one_scan = apply(
+        lambda page: tokens.without_stop_words(tokens.content_tokens(page), STOP_WORDS), texts
+    )
     assert in_one_scan == apply(stepwise, texts)
 
 

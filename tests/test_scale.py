@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lauda.functions.tokens import content_tokens
+from lauda.functions.tokens import content_tokens, without_stop_words
 from lauda.models.naive_bayes import NaiveBayes
 from lauda.operators import balancing, cleaning, labels, terms
 from lauda.operators.joins import lookup
@@ -51,7 +51,7 @@ def test_cleaning_needs_no_shuffle_and_no_python(pages):
 
 
 def test_ranking_words_cleans_once_and_cuts_before_the_shuffle(pages):
-    words = content_tokens(F.col(cleaning.BASIC), STOP_WORDS)
+    words = without_stop_words(content_tokens(F.col(cleaning.BASIC)), STOP_WORDS)
     counts = terms.count_terms(cleaning.clean_basic(pages), words, ["category"])
     plan = physical_plan(terms.top_terms(counts, 10, ["category"]))
     assert plan.count("Normalizer") == plan.count("regexp_extract_all") == 1
