@@ -33,10 +33,11 @@ _WINDOW_COLUMNS = "hash long, position long, tokens long, start long, end long,
 class MatchRule:
     """When a document holds an item.
 
-    Windows have ``window`` tokens, or all those of a shorter item, and need ``min_literals`` that
-    are no placeholders. Consistent alignments must cover ``min_tokens`` of the item's tokens, or
-    ``min_share`` of them. An alignment is consistent if at most ``max_conflicts`` of its slots
-    stand against a one-to-one replacement.
+    Windows have ``window`` tokens, or all those of a shorter item. They match with other values
+    if ``min_literals`` tokens are no placeholders, and otherwise only with the same values.
+    Consistent alignments must cover ``min_tokens`` of the item's tokens, or ``min_share`` of them.
+    An alignment is consistent if at most ``max_conflicts`` of its slots stand against a one-to-one
+    replacement.
     """
 
     window: int = 8
@@ -65,7 +66,7 @@ def find_leaks(
     of the document in code points.
 
     Texts are searched whole. Null and empty ones match nothing, and neither does an item with
-    fewer than ``min_literals`` words. Rows that share an id, null included, are one document or
+    fewer than ``min_literals`` tokens. Rows that share an id, null included, are one document or
     one item, so repeats change nothing. Other columns are ignored, and empty tables give no rows.
     """
     rule, context = rule or MatchRule(), docs.sparkSession.sparkContext

@@ -99,11 +99,18 @@ def canonicalise(texts: pa.Array, lexicon: Lexicon) -> Template:
 
 
 def windows(template: Template, width: int, min_literals: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first token and the hash of each window that is in one text and has enough literals."""
+    """The first token and the hash of each window that is in one text.
+
+    With fewer than ``min_literals``, a window would fit any table of figures or list of names. Its
+    hash then includes the values of its slots, so that it matches only word for word.
+    """
+    last_rows = template.rows[width - 1 :]
+    firsts = np.flatnonzero(last_rows == template.rows[: len(last_rows)])
+    hashes = arrays.span_hashes(template.symbols, firsts, firsts + width)
     literals = np.concatenate([[0], np.cumsum(template.values == 0)])
-    telling = literals[width:] - literals[:-width] >= min_literals
-    firsts = np.flatnonzero(telling & (template.rows[width - 1 :] == template.rows[: len(telling)]))
-    return firsts, arrays.span_hashes(template.symbols, firsts, firsts + width)
+    vague = literals[firsts + width] - literals[firsts] < min_literals
+    hashes[vague] ^= arrays.span_hashes(template.values, firsts[vague], firsts[vague] + width)
+    return firsts, hashes
 
 
 def _slot_kinds(chars: arrays.Characters, words: arrays.Tokens, lexicon: Lexicon) -> np.ndarray:

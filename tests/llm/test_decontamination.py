@@ -59,6 +59,19 @@ def test_items_are_found_with_any_consistent_values(cases, benchmark):
     assert by_id(cases, "text")["verbatim"][start:end] == ORIGINAL.rstrip("?")
 
 
+def test_items_of_mostly_slots_match_only_with_their_own_values(table):
+    sums, names = "What is 127 + 48 * 3 - 19?", "Sort Ines, Rui, Davi, Lia and Otto."
+    texts = {
+        1: f"{prose(1)} {sums} {prose(2)}",
+        2: f"{prose(3)} {names.upper()}",
+        3: "What is 5 + 6 * 7 - 8?",
+        4: "Sort Al, Bo, Cy, Di and Ed.",
+    }
+    docs, items = table(texts.items(), TEXTS), table([(10, sums), (20, names)], ITEMS)
+    leaks = decontamination.find_leaks(docs, items).select("doc_id", "item_id", "coverage")
+    assert_same_rows(leaks, [(1, 10, 1.0), (2, 20, 1.0)])
+
+
 def test_a_benchmark_too_large_to_broadcast_drops_the_same(cases, benchmark, limit_broadcasts):
     limit_broadcasts(1)
     kept = by_id(decontamination.drop_contaminated(cases, benchmark), "text")
