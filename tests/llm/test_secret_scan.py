@@ -91,8 +91,11 @@ def test_guess_cost_adds_hard_values_and_spares_prose(table):
         "db://admin:Zk4&u9Lm2x@host/x": "db://admin:[SECRET]@host/x",
         "run --passphrase 'jq7 Vx2 m9K' now": "run --passphrase '[SECRET]' now",
         f'token = "{HEX}"': 'token = "[SECRET]"',
+        "SECRET_KEY = 'k2#v9!Xq7@m4zR'": "SECRET_KEY = '[SECRET]'",
+        "export DB_PASS=Zk4&u9Lm2x": "export DB_PASS=[SECRET]",
     }
     spared = ["the password is mandatory", "pwd=xxxxxxxxxxxxxxxx", "pwd: qwertyuiop", "r8#Kp!2vX%q"]
+    spared += ["SECRET_KEY=changeme", "first_pass=Zk4&u9Lm2x", "sort_key=Zk4&u9Lm2x"]
     expected = found | {text: text for text in spared}
     docs = table(zip(expected, expected), "doc_id string, text string")
     scanned = secret_scan.scan_secrets(docs, ["mandatory"])
