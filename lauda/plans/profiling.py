@@ -21,7 +21,7 @@ from lauda.operators import (
 from lauda.operators.metrics import metric_counts
 from lauda.operators.ranking import top_rows
 from lauda.operators.splits import side_by_side
-from lauda.operators.stop_lists import StopWords, drop_stop_terms
+from lauda.operators.stop_lists import StopWords, drop_stop_terms, with_kept_tokens
 from lauda.session import materialize, run_concurrently
 from lauda.sources.corpus import Corpus
 from lauda.sources.schemas import require_columns
@@ -41,8 +41,8 @@ def valid_texts(corpus: Corpus, merge_copies: bool) -> DataFrame:
 
 def raw_term_counts(texts: DataFrame, stop_words: StopWords) -> DataFrame:
     """Profiling words of the uncleaned text, counted per class."""
-    counts = terms.count_terms(texts, profiling_words(F.col("body")), ["category"])
-    return drop_stop_terms(counts, stop_words)
+    kept = with_kept_tokens(texts, profiling_words(F.col("body")), stop_words)
+    return terms.count_terms(kept, F.col("tokens"), ["category"])
 
 
 def garbled_terms(texts: DataFrame, stop_words: StopWords, count: int = 20) -> DataFrame:

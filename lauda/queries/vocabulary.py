@@ -56,8 +56,8 @@ def term_frequencies(spark: SparkSession, data_dir: str, merge_copies: bool = Tr
     """The occurrences of every raw word."""
     corpus = Corpus(spark, data_dir)
     words = tokens.profiling_words(F.col("body"))
-    counts = terms.count_terms(valid_texts(corpus, merge_copies), words)
-    return drop_stop_terms(counts, corpus.stop_words("general"))
+    kept = with_kept_tokens(valid_texts(corpus, merge_copies), words, corpus.stop_words("general"))
+    return terms.count_terms(kept, F.col("tokens"))
 
 
 TERM_FREQUENCIES_SQL = f"SELECT term, count(*) AS freq FROM {_RAW_WORDS} GROUP BY term"
