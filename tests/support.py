@@ -101,6 +101,16 @@ def macro_f1(pairs: Iterable[Sequence[int]]) -> float:
     return sum(2 * pairs.count((code, code)) / count for code, count in mentions.items()) / 5
 
 
+def first_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
+    """For each node, the least one that a chain of links leads to."""
+    groups = {node: {node} for node in nodes}
+    for left, right in links:
+        if groups[left] is not groups[right]:
+            groups[left] |= groups[right]
+            groups |= dict.fromkeys(groups[right], groups[left])
+    return {node: min(group) for node, group in groups.items()}
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
