@@ -22,8 +22,8 @@ from lauda.functions.numbers import value_for
 from lauda.llm import arrays
 from lauda.llm.bit_slices import BITS, bit_matrix, close_pairs, pack_words
 from lauda.llm.columns import Name, or_empty, pick
-from lauda.llm.components import connected_components, unite
 from lauda.llm.rows import row_key, rows_for
+from lauda.operators.components import connected_components, unite
 from lauda.operators.joins import salted_join
 from lauda.session import materialize
 

@@ -30,11 +30,3 @@ def awkward(table):
 @pytest.fixture(scope="session")
 def no_documents(table):
     return table([], DOCUMENTS)
-
-
-@pytest.fixture
-def uncoalesced(spark):
-    """Keeps small shuffle partitions apart, as those of a large table would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
