@@ -1,7 +1,7 @@
 """Each training-data operator as a job of ``(spark, data_dir)``, over whole tables.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``conversations`` as Parquet. Where
-SQL can state a job's result, a constant beside the job does so in DuckDB's dialect.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations`` as
+Parquet. Where SQL can state a job's result, a constant beside the job does so in DuckDB's dialect.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from lauda.llm import (
     chat,
+    collocations,
     decontamination,
+    embedding_dedup,
     language,
     mixing,
     pitman_yor,
@@ -29,6 +31,8 @@ SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 SHINGLE_WORDS, SIMHASH_RADIUS = 3, 2
 SHARDS, RECORD_OVERHEAD_BYTES = 40, 16
 QUALITY_THRESHOLD = 0.7
+PHRASE_WORDS, PHRASE_MIN_COUNT, PHRASES_PER_LANGUAGE = 4, 30, 2000
+COSINE_THRESHOLD = 0.9
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +152,48 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def set_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words, from all documents."""
+    docs = read_documents(spark, data_dir)
+    counts = collocations.count_phrases(docs, max_words=PHRASE_WORDS, min_count=PHRASE_MIN_COUNT)
+    return collocations.rank_collocations(counts, PHRASES_PER_LANGUAGE)
+
+
+SET_PHRASES_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+starts AS (
+    SELECT lang, w, unnest(range(1, len(w) + 1)) AS i
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces)),
+counts AS (
+    SELECT lang, w[i : i + size - 1] AS p, count(*) AS f
+    FROM starts, range(1, 5) AS sizes(size) WHERE i + size - 1 <= len(w) GROUP BY ALL),
+candidates AS (SELECT * FROM counts WHERE len(p) > 1 AND f >= 30),
+insides AS (
+    SELECT lang, p[i : j] AS p, max(f) AS longer
+    FROM candidates, range(1, 5) AS firsts(i), range(1, 5) AS lasts(j)
+    WHERE i < j AND j <= len(p) AND j - i + 1 < len(p) GROUP BY ALL),
+scored AS (
+    SELECT c.lang, c.p, c.f AS a, head.f AS l, rest.f AS r,
+        (2000000::HUGEINT * c.f // (head.f + rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(p))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.p = c.p[: k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.p = c.p[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.p ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM (SELECT *, array_to_string(p, ' ') AS phrase FROM scored) LEFT JOIN insides USING (lang, p)
+JOIN (SELECT lang, count(*) AS n FROM starts GROUP BY lang) USING (lang)
+WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= 2000
+"""
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of neighbours at a cosine of 0.9, and its group of near copies."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return embedding_dedup.near_duplicate_vectors(vectors, COSINE_THRESHOLD)
