@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauda.session import materialize
+from lauda.sources.store import Store
 
 _BATCHES_AT_ONCE = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -70,7 +71,8 @@ def unite(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def _distinct_links(links: DataFrame) -> DataFrame:
     low, high = F.least("left", "right"), F.greatest("left", "right")
     proper = links.where(low != high).select(low.alias("left"), high.alias("right"))
-    return materialize(proper.distinct())
+    # A checkpoint would keep Spark's estimate of its size, which is cubed with every pass.
+    return Store(links.sparkSession).write("links", proper.distinct())
 
 
 def _contract(links: DataFrame, seed: int) -> DataFrame:
