@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lauda.functions.measures import LENGTH_METRICS, NOISE_METRICS
+from lauda.models.byte_pairs import MERGES
 from lauda.operators import lengths, noise, sketches
 from lauda.operators.labels import valid_pages
+from lauda.plans.model_inputs import cut_into_subwords
 from lauda.queries import sql
 from lauda.sources.corpus import Corpus
+from lauda.sources.store import Store
 
 
 def _with_fences_sql(metrics: str, columns: str) -> str:
@@ -176,6 +179,19 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_metric_quantiles(measured, (*LENGTH_METRICS, *NOISE_METRICS))
 
 
+def subword_token_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    merges: int = MERGES,
+    head: int = 128,
+    tail: int = 384,
+) -> DataFrame:
+    """Measure pages in subword pieces learned from the corpus, and cut them to a model's input."""
+    corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
+    return cut_into_subwords(corpus.train_pages(), corpus.test_pages(), store, merges, head, tail)
+
+
 def _lengths(corpus: Corpus) -> DataFrame:
     return lengths.with_length_metrics(valid_pages(corpus.train_pages()))
 
