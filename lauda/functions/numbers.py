@@ -7,6 +7,7 @@ is rounded, so that a true half is not nudged to either side on the way.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import Column
@@ -33,6 +34,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def as_fraction(value: float) -> Fraction:
+    """The ratio that a setting such as 0.7 stands for, so that a tie with it is decided exactly."""
+    return Fraction(value).limit_denominator(10**9)
+
+
 def total(values: Column | str) -> Column:
     """A sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(values), F.lit(0))

@@ -54,6 +54,9 @@ DATE = rf"{_FIRST_DIGIT}\d?(?:{_REST_OF_DATE})(?!\d)"
 # Tokens.
 TOKEN = rf"[^{SPACE}]+"
 WORD_RUN = rf"[{WORD}]+"
+WORD_OR_GAP = rf"[{WORD}]++|[^{WORD}]++"
+LETTER = r"\p{L}"
+ONLY_LETTERS = rf"\A{LETTER}++\z"
 NUMBER = r"\A\p{Nd}+\z"
 CONTENT_TOKEN = rf"(?<!\p{{Nd}})(?=\p{{Nd}}*+[{CONTENT}])[{CONTENT}]{{2,}}"
 PROFILING_WORD = rf"(?<![{WORD}])[{PORTUGUESE_LOWER}]{{3,}}+(?![{WORD}])"

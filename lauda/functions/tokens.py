@@ -32,6 +32,11 @@ def word_runs(text: Column) -> Column:
     return _matches(text, patterns.WORD_RUN)
 
 
+def words_and_gaps(text: Column) -> Column:
+    """The :func:`word_runs` and all that lies between them. Joined, they give the text again."""
+    return _matches(text, patterns.WORD_OR_GAP)
+
+
 def profiling_words(text: Column) -> Column:
     """Whole lower-cased words of three or more Portuguese letters."""
     return _matches(F.lower(text), patterns.PROFILING_WORD)
@@ -65,6 +70,12 @@ def windows(tokens: Column, size: int) -> Column:
     return F.arrays_zip(*[F.slice(tokens, i + 1, length).alias(f"word_{i}") for i in range(size)])
 
 
+def runs_of(tokens: Column, size: Column | int) -> Column:
+    """Every run of so many consecutive tokens, in order and joined by spaces."""
+    starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - size + 1, F.lit(0)))
+    return F.transform(starts, lambda _, i: F.concat_ws(" ", F.slice(tokens, i + 1, size)))
+
+
 def without_stop_words(tokens: Column, stop_words: Collection[str]) -> Column:
     """Drop exact matches, keeping the order and the repeats of the rest."""
     if not stop_words:

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from lauda.functions.numbers import total
 from lauda.functions.text import digest
 from lauda.functions.vectors import position_of_max
+from lauda.operators.joins import salted_join
 from lauda.operators.labels import CLASSES
 from lauda.operators.splits import stack
 
+BODY_KEY = "body_key"
+
 
 def collapse_copies(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per ``body`` and group, with its number of ``copies``.
@@ -32,6 +35,23 @@ def copies(rows: DataFrame) -> Column:
     return F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")
 
 
+def distinct_bodies(pages: DataFrame, *figures: Column) -> DataFrame:
+    """One row per ``body``, with its ``body_key``, its ``copies`` and further aggregates.
+
+    Costly work on these rows is handed back to the pages by :func:`to_all_copies`. A null body
+    counts as the empty one.
+    """
+    filled = pages.fillna("", "body")
+    texts = filled.groupBy("body").agg(F.count("*").alias("copies"), *figures)
+    return texts.withColumn(BODY_KEY, digest(F.col("body")))
+
+
+def to_all_copies(pages: DataFrame, results: DataFrame) -> DataFrame:
+    """Replace each page's ``body`` by the stored results for its ``body_key`` and ``copies``."""
+    keyed = pages.fillna("", "body").withColumn(BODY_KEY, digest(F.col("body"))).drop("body")
+    return salted_join(keyed, results, [BODY_KEY], frequency="copies").drop(BODY_KEY, "copies")
+
+
 def first_copies(pages: DataFrame, keep_text: bool = True) -> DataFrame:
     """The ``id`` and ``category`` of each text's lowest id, and its number of ``copies``.
 

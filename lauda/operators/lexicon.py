@@ -29,15 +29,27 @@ def preferred_readings(word_forms: DataFrame) -> DataFrame:
 def lemmatize(
     pages: DataFrame, tokens: Column, word_forms: DataFrame, keys: Sequence[str] = ("id",)
 ) -> DataFrame:
-    """Each page's ``text`` in base forms, its number of ``tokens`` and how many ``changed``.
+    """Each page's ``text`` in base forms, its number of ``tokens`` and how many ``changed``."""
+    readings = preferred_readings(word_forms).where(F.col("form") != F.col("lemma"))
+    return replace_tokens(pages, tokens, materialize(readings.select("form", "lemma")), keys)
+
 
-    A dictionary that fits a broadcast is applied to the pages where they lie. A larger one is
-    joined to their words, which then have to be shuffled back into pages.
+def replace_tokens(
+    pages: DataFrame,
+    tokens: Column,
+    replacements: DataFrame,
+    keys: Sequence[str],
+    separator: str = " ",
+) -> DataFrame:
+    """Each page's ``text`` after the replacements, its number of ``tokens`` and those ``changed``.
+
+    ``replacements`` is a stored table of two columns: a distinct token, and what takes its place.
+    One that fits a broadcast is applied to the pages where they lie. A larger one is joined to
+    their tokens, which then have to be shuffled back into pages.
     """
-    readings = preferred_readings(word_forms).where(F.col("form") != F.col("lemma"))
-    inflected = materialize(readings.select("form", "lemma"))
-    apply = _replace_in_place if fits_broadcast(inflected) else _replace_by_join
-    return apply(pages.select(*keys, tokens.alias("forms")), inflected)
+    apply = _replace_in_place if fits_broadcast(replacements) else _replace_by_join
+    split = pages.select(*keys, tokens.alias("forms"))
+    return apply(split, replacements.toDF("form", "lemma"), separator)
 
 
 def vocabulary_reduction(class_counts: DataFrame, word_forms: DataFrame) -> DataFrame:
@@ -66,7 +78,7 @@ def part_of_speech_mix(pages: DataFrame, tokens: Column, word_forms: DataFrame)
     )
 
 
-def _replace_in_place(pages: DataFrame, inflected: DataFrame) -> DataFrame:
+def _replace_in_place(pages: DataFrame, inflected: DataFrame, separator: str) -> DataFrame:
     keys = pages.drop("forms").schema
     dictionary = pages.sparkSession.sparkContext.broadcast(inflected.toArrow())
 
@@ -79,14 +91,14 @@ def _replace_in_place(pages: DataFrame, inflected: DataFrame) -> DataFrame:
             found = lemmas.take(pc.index_in(words, forms))
             changes = np.concatenate([[0], np.cumsum(np.asarray(found.is_valid()))])
             base_forms = pa.ListArray.from_arrays(offsets, pc.coalesce(found, words))
-            texts = pc.binary_join(base_forms, pa.scalar(" ", words.type))
+            texts = pc.binary_join(base_forms, pa.scalar(separator, words.type))
             columns = [*batch.select(keys.names).columns, texts, lengths, np.diff(changes[offsets])]
             yield pa.record_batch(columns, names=[*keys.names, "text", "tokens", "changed"])
 
     return pages.mapInArrow(replace, f"{keys.toDDL()}, text string, tokens long, changed long")
 
 
-def _replace_by_join(pages: DataFrame, inflected: DataFrame) -> DataFrame:
+def _replace_by_join(pages: DataFrame, inflected: DataFrame, separator: str) -> DataFrame:
     keys = pages.drop("forms").columns
     words = pages.select(*keys, F.posexplode_outer("forms").alias("position", "form"))
     base_form = F.coalesce("lemma", "form").alias("word")
@@ -95,7 +107,7 @@ def _replace_by_join(pages: DataFrame, inflected: DataFrame) -> DataFrame:
         lookup(words, inflected, ["form"])
         .groupBy(*keys)
         .agg(
-            F.array_join(in_order["word"], " ").alias("text"),
+            F.array_join(in_order["word"], separator).alias("text"),
             F.count("form").alias("tokens"),
             F.count("lemma").alias("changed"),
         )
