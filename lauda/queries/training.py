@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauda.operators import balancing, duplicates, labels, lengths
+from lauda.operators import balancing, duplicates, families, labels, lengths
 from lauda.operators.neighbours import BLOCK_POINTS
 from lauda.operators.training_set import training_pages, with_folds
 from lauda.plans import training
@@ -139,6 +139,52 @@ QUALIFY row_number() OVER (PARTITION BY category ORDER BY distance, id) <= min(n
 """
 
 
+def template_families(
+    spark: SparkSession, data_dir: str, min_share: float = families.MIN_SHARE
+) -> DataFrame:
+    """Group stored and delivered pages into families of near copies, and deal those to folds."""
+    corpus = Corpus(spark, data_dir)
+    deliveries = corpus.table("page_feed").drop("id").withColumnRenamed("delivery_id", "id")
+    sources = {"train": corpus.table("train_pages"), "feed": deliveries}
+    return families.template_families(sources, corpus.stop_words(), min_share)
+
+
+_STORED_AND_DELIVERED = """(
+    SELECT 'train' AS source_name, id AS row_id, category, body FROM train_pages
+    UNION SELECT 'feed', delivery_id, category, body FROM page_feed
+)"""
+
+TEMPLATE_FAMILIES_SQL = f"""
+WITH RECURSIVE numbered AS MATERIALIZED (
+    SELECT source_name, row_id, category, terms,
+        row_number() OVER (ORDER BY source_name DESC, row_id) AS page
+    FROM {sql.cleaned(_STORED_AND_DELIVERED)} WHERE category BETWEEN 0 AND 4),
+pages AS MATERIALIZED (
+    SELECT *, if(terms = [], page, min(page) OVER (PARTITION BY terms)) AS text FROM numbered),
+phrases AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY text) AS size FROM (
+        SELECT DISTINCT text,
+            unnest([terms[i : i + 2] FOR i IN range(1, greatest(len(terms) - 1, 2))]) AS phrase
+        FROM pages WHERE page = text AND terms <> [])),
+links AS MATERIALIZED (
+    SELECT a.text, b.text AS partner FROM phrases a JOIN phrases b USING (phrase)
+    GROUP BY a.text, b.text, a.size, b.size
+    HAVING 10 * count(*) >= 7 * (a.size + b.size - count(*))),
+reached(text, origin) AS (
+    SELECT text, text FROM pages UNION SELECT partner, origin FROM reached JOIN links USING (text)),
+members AS (
+    SELECT source_name, row_id, category, head
+    FROM pages JOIN (SELECT text, min(origin) AS head FROM reached GROUP BY text) USING (text)),
+heads AS (
+    SELECT head, source_name AS head_source, row_id AS head_id, family_size,
+        ((row_number() OVER (PARTITION BY category ORDER BY family_size DESC, head) - 1) % 5)::INT
+            AS fold
+    FROM (SELECT head, count(*) AS family_size FROM members GROUP BY head)
+    JOIN pages ON page = head)
+SELECT * EXCLUDE (head) FROM members JOIN heads USING (head)
+"""
+
+
 def _training_ids(corpus: Corpus) -> DataFrame:
     return materialize(training_pages(corpus.table("train_pages"), keep_text=False))
 
