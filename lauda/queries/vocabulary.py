@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lauda.functions import tokens
 from lauda.operators import cleaning, sketches, terms
+from lauda.operators.gapped_phrases import PhraseRule, frequent_phrases
 from lauda.operators.labels import class_sizes, labelled_pages, valid_pages
 from lauda.operators.stop_lists import drop_stop_terms, with_kept_tokens
 from lauda.plans import profiling
 from lauda.plans.profiling import valid_texts
+from lauda.plans.training import full_training_text
 from lauda.queries import sql
 from lauda.sources.corpus import Corpus
 
@@ -252,5 +254,40 @@ FROM pairs LEFT JOIN dots USING (category_a, category_b)
 """
 
 
+def gapped_phrases_by_class(
+    spark: SparkSession,
+    data_dir: str,
+    max_length: int = PhraseRule.max_length,
+    max_gap: int = PhraseRule.max_gap,
+    min_pages: int = PhraseRule.min_pages,
+    min_share: float = PhraseRule.min_share,
+) -> DataFrame:
+    """All frequent formulas of each class, gaps allowed, and how often other classes use them."""
+    corpus, rule = Corpus(spark, data_dir), PhraseRule(max_length, max_gap, min_pages, min_share)
+    pages = full_training_text(corpus.table("train_pages"), corpus.stop_words())
+    return frequent_phrases(pages, tokens.clean_tokens(F.col(cleaning.FULL)), rule)
+
+
+GAPPED_PHRASES_BY_CLASS_SQL = f"""
+WITH RECURSIVE pages AS MATERIALIZED (
+    SELECT id, category, terms, count(*) OVER (PARTITION BY category) AS class_pages
+    FROM {sql.cleaned(sql.TRAINING)}),
+words AS MATERIALIZED (
+    SELECT id, unnest(terms) AS word, generate_subscripts(terms, 1) AS place FROM pages),
+held(id, phrase, n, place) AS (
+    SELECT id, word, 1, place FROM words
+    UNION
+    SELECT words.id, phrase || ' ' || word, n + 1, words.place
+    FROM (
+        SELECT id, phrase, n, place + unnest([1, 2, 3]) AS wanted FROM held
+        WHERE n < 5 QUALIFY count(DISTINCT id) OVER (PARTITION BY phrase) >= 5) shorter
+    JOIN words ON words.id = shorter.id AND words.place = wanted)
+SELECT category, phrase, n, count(DISTINCT id) AS pages, pages / class_pages AS page_share,
+    (sum(pages) OVER (PARTITION BY phrase) - pages)::BIGINT AS other_pages
+FROM held JOIN pages page USING (id) WHERE n > 1 GROUP BY category, phrase, n, class_pages
+QUALIFY pages >= 5 AND 50 * pages >= class_pages
+"""
+
+
 def _clean_texts(corpus: Corpus, merge_copies: bool) -> DataFrame:
     return cleaning.with_full_tokens(valid_texts(corpus, merge_copies), corpus.stop_words())
