@@ -96,8 +96,8 @@ class NaiveBayes:
             terms.withColumn("evidence", evidence), small_table(pages.sparkSession, fitted, schema)
         )
 
-    def classify(self, pages: DataFrame, keys: Sequence[str], column: str = FULL) -> DataFrame:
-        """Per row, identified by ``keys``: ``predicted``, ``log_score`` and ``known_tokens``.
+    def score(self, pages: DataFrame, keys: Sequence[str], column: str = FULL) -> DataFrame:
+        """Per row, identified by ``keys``: the log ``scores`` of all types, and ``known_tokens``.
 
         A row is scored by the trial that its column ``trial`` names, or else by the first.
         """
@@ -119,19 +119,26 @@ class NaiveBayes:
             likelihood = F.col("evidence")[code] - F.col("mass") * F.col("log_totals")[code]
             return F.col("log_priors")[code] + F.coalesce(likelihood, F.lit(0.0))
 
-        scores = F.array(*map(score, CLASSES))
-        return self._with_class_constants(sums).select(
+        scores = F.array(*map(score, CLASSES)).alias("scores")
+        return self._with_class_constants(sums).select(*keys, "trial", scores, "known_tokens")
+
+    def classify(self, pages: DataFrame, keys: Sequence[str], column: str = FULL) -> DataFrame:
+        """Like :meth:`score`, with only the ``predicted`` type and its ``log_score``."""
+        return self.score(pages, keys, column).select(
             *keys,
             "trial",
-            position_of_max(scores).alias("predicted"),
-            F.array_max(scores).alias("log_score"),
+            position_of_max(F.col("scores")).alias("predicted"),
+            F.array_max("scores").alias("log_score"),
             "known_tokens",
         )
 
+    def held_out(self, pages: DataFrame) -> DataFrame:
+        """Each page once for every ``trial`` that held its fold out."""
+        return pages.join(F.broadcast(self.trials.select("trial", "fold")), "fold")
+
     def classify_held_out(self, pages: DataFrame, column: str = FULL) -> DataFrame:
         """Classify each page once for every trial that held its fold out."""
-        held_out = pages.join(F.broadcast(self.trials.select("trial", "fold")), "fold")
-        return self.classify(held_out, ["id", "category", "fold"], column)
+        return self.classify(self.held_out(pages), ["id", "category", "fold"], column)
 
     def misleading_terms(self, mistakes: DataFrame, count: int = 5) -> DataFrame:
         """Per true and predicted type, the terms that did most to cause the first trial's mistakes.

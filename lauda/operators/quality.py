@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauda.functions import patterns, text
@@ -43,18 +43,21 @@ def table_profile(splits: Mapping[str, DataFrame]) -> DataFrame:
     return stack({name: profile(rows) for name, rows in splits.items()})
 
 
-def encoding_damage(splits: Mapping[str, DataFrame]) -> DataFrame:
-    """Per split, how many pages are empty, ASCII, repairable, beyond repair or sound."""
-    pages = unwrap_body(stack({name: rows.select(RAW) for name, rows in splits.items()}))
-    page = F.col("text")
-    state = (
+def encoding_state(page: Column) -> Column:
+    """Whether an unwrapped text is empty, ASCII, repairable, beyond repair or sound."""
+    return (
         F.when(page == "", "empty")
         .when(page.rlike(patterns.ASCII_TEXT), "ascii")
         .when(text.repair_encoding(page) != page, "repaired")
         .when(page.rlike(patterns.GARBLED_PAIR), "unrepairable")
         .otherwise("sound")
     )
-    return pages.groupBy("split_name", state.alias("encoding_state")).agg(
+
+
+def encoding_damage(splits: Mapping[str, DataFrame]) -> DataFrame:
+    """Per split, how many pages are in each :func:`encoding_state`."""
+    pages = unwrap_body(stack({name: rows.select(RAW) for name, rows in splits.items()}))
+    return pages.groupBy("split_name", encoding_state(F.col("text")).alias("encoding_state")).agg(
         F.count("*").alias("pages"), F.count_if("wrapped").alias("wrapped_pages")
     )
 

@@ -18,11 +18,13 @@ _MODULES = (
     "inspection",
     "measures",
     "cleaning",
+    "repairs",
     "stages",
     "vocabulary",
     "training",
     "features",
     "models",
+    "results",
     "streams",
 )
 

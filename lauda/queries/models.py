@@ -28,65 +28,7 @@ from lauda.sources.store import Store
 
 Settings = Mapping[str, Any] | None
 
-
-def _naive_bayes_sql(
-    trials: str, column: str = "body_completa", pages: str = sql.cleaned(sql.FOLDED)
-) -> str:
-    """A ``WITH`` clause that fits and scores each trial, given as (held, min_df, max_df_pct)."""
-    return f"""
-WITH folded AS MATERIALIZED (
-    SELECT id, category, fold, {sql.tokens(column)} AS words FROM {pages}),
-trials AS (
-    SELECT *, concat_ws(' ', held, min_df, max_df_pct) AS trial
-    FROM (VALUES {trials}) AS listed(held, min_df, max_df_pct)),
-counts AS (
-    SELECT id, category, fold, term, count(*) AS n
-    FROM (SELECT id, category, fold, unnest(words) AS term FROM folded) GROUP BY ALL),
-sizes AS (
-    SELECT trials.*, count(*) AS fit_pages FROM trials JOIN folded ON fold <> held GROUP BY ALL),
-priors AS (
-    SELECT trial, held, category AS class, ln(count(*) / fit_pages) AS prior
-    FROM sizes JOIN folded ON fold <> held GROUP BY trial, held, category, fit_pages),
-vocabulary AS (
-    SELECT trial, term, ln((fit_pages + 1) / (count(*) + 1)) AS idf
-    FROM sizes JOIN counts ON fold <> held GROUP BY trial, term, fit_pages, min_df, max_df_pct
-    HAVING count(*) >= min_df AND count(*) * 100 <= max_df_pct * fit_pages),
-seen AS (
-    SELECT trial, term, category AS class, sum(n) AS freq
-    FROM trials JOIN counts ON fold <> held GROUP BY ALL),
-smoothed AS (
-    SELECT *, coalesce(freq, 0) * idf + 1 AS mass
-    FROM vocabulary JOIN priors USING (trial) LEFT JOIN seen USING (trial, term, class)),
-weights AS (
-    SELECT *, idf * ln(mass / sum(mass) OVER (PARTITION BY trial, class)) AS weight FROM smoothed),
-likelihoods AS (
-    SELECT trial, id, class, sum(n * weight ORDER BY term) AS likelihood
-    FROM weights JOIN counts USING (term) WHERE fold = held GROUP BY ALL),
-predictions AS (
-    SELECT trial, id, category, class AS predicted, prior + coalesce(likelihood, 0) AS log_score
-    FROM priors JOIN folded ON fold = held LEFT JOIN likelihoods USING (trial, id, class)
-    QUALIFY row_number() OVER (PARTITION BY trial, id ORDER BY log_score DESC, class) = 1),
-tallies AS (
-    SELECT trial, class, count(*) FILTER (category = class) AS support,
-        count(*) FILTER (predicted = class) AS guesses,
-        count(*) FILTER (category = class AND predicted = class) AS hits
-    FROM (SELECT trial, unnest(range(5)) AS class FROM trials) LEFT JOIN predictions USING (trial)
-    GROUP BY ALL),
-class_scores AS (
-    SELECT *, hits / greatest(guesses, 1) AS p, hits / greatest(support, 1) AS r,
-        2 * hits / greatest(support + guesses, 1) AS f
-    FROM tallies),
-trial_scores AS (
-    SELECT trial, sum(support)::BIGINT AS pages, sum(hits)::BIGINT AS correct,
-        avg(f ORDER BY class) AS macro_f1,
-        sum(f * support) / greatest(sum(support), 1) AS weighted_f1,
-        (SELECT count(*) FROM vocabulary WHERE vocabulary.trial = class_scores.trial) AS vocabulary
-    FROM class_scores GROUP BY trial)
-"""
-
-
-_HELD_OUT = _naive_bayes_sql("(0, 5, 90)")
-_EVERY_FOLD = "(0, 5, 90), (1, 5, 90), (2, 5, 90), (3, 5, 90), (4, 5, 90)"
+_HELD_OUT = sql.naive_bayes("(0, 5, 90)")
 _FOLD_SCORES = """
 SELECT held AS fold, fit_pages, vocabulary, pages, correct, macro_f1, weighted_f1
 FROM sizes JOIN trial_scores USING (trial) WHERE pages > 0
@@ -214,7 +156,7 @@ def stratified_cv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return experiments.cross_validate(_folded(spark, data_dir), Store(spark, output_dir))
 
 
-STRATIFIED_CV_SQL = _naive_bayes_sql(_EVERY_FOLD) + _FOLD_SCORES
+STRATIFIED_CV_SQL = sql.naive_bayes(sql.EVERY_FOLD) + _FOLD_SCORES
 
 
 def cleaning_level_significance(
@@ -232,7 +174,7 @@ SELECT *, coalesce(folds = 5 AND abs(t_statistic) > 2.776, false) AS significant
         avg(a - b) * sqrt(count(*)) / nullif(stddev_samp(a - b), 0) AS t_statistic
     FROM (SELECT fold, macro_f1 AS a FROM ({STRATIFIED_CV_SQL}))
     JOIN (SELECT fold, macro_f1 AS b
-        FROM ({_naive_bayes_sql(_EVERY_FOLD, "body_basica")} {_FOLD_SCORES})) USING (fold))
+        FROM ({sql.naive_bayes(sql.EVERY_FOLD, "body_basica")} {_FOLD_SCORES})) USING (fold))
 """
 
 
@@ -242,7 +184,7 @@ def frequency_limit_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FREQUENCY_LIMIT_SEARCH_SQL = f"""
-{_naive_bayes_sql("(0, 2, 50), (0, 2, 90), (0, 5, 50), (0, 5, 90), (0, 20, 50), (0, 20, 90)")}
+{sql.naive_bayes("(0, 2, 50), (0, 2, 90), (0, 5, 50), (0, 5, 90), (0, 20, 50), (0, 20, 90)")}
 SELECT min_df, max_df_pct, vocabulary, correct, macro_f1,
     row_number() OVER (ORDER BY macro_f1 DESC, min_df DESC, max_df_pct) = 1 AS best
 FROM trials JOIN trial_scores USING (trial)
@@ -314,7 +256,7 @@ def cleaning_step_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cleaning_step_sql(name: str, *options: str) -> str:
     pages = sql.refined(sql.FOLDED, f"(SELECT * FROM {sql.FOLDED} WHERE fold > 0)", options)
-    return f"""({_naive_bayes_sql("(0, 5, 90)", pages=pages)}
+    return f"""({sql.naive_bayes("(0, 5, 90)", pages=pages)}
 SELECT '{name}' AS cleaning_option,
     (SELECT coalesce(sum(n), 0)::BIGINT FROM counts WHERE fold > 0) AS fit_tokens,
     vocabulary, pages, correct,
@@ -343,7 +285,7 @@ def _fit_and_score_sql(fitting: str, scored: str) -> str:
     both = f"""(
     SELECT id, body, category, 1 AS fold FROM {fitting}
     UNION ALL SELECT id, body, category, 0 FROM {scored})"""
-    return _naive_bayes_sql("(0, 5, 90)", pages=sql.cleaned(both))
+    return sql.naive_bayes("(0, 5, 90)", pages=sql.cleaned(both))
 
 
 def _training_filter_sql(drop_copies: bool, drop_short: bool) -> str:

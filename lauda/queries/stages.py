@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauda.operators import cleaning, sketches, stages
+from lauda.operators import cleaning, drift, sketches, stages
 from lauda.operators.labels import pages_of_class, valid_pages
 from lauda.operators.splits import stack
 from lauda.plans import preprocessing
@@ -178,5 +178,37 @@ SELECT * EXCLUDE (split_name) FROM ({TOKEN_REDUCTION_SQL}) WHERE split_name = 't
 """
 
 
+def compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether cleaning makes the garbled training pages and the sound test pages alike."""
+    corpus = Corpus(spark, data_dir)
+    train, test = corpus.splits().values()
+    return drift.compare_splits(valid_pages(train), test, corpus.stop_words())
+
+
+COMPARE_SPLITS_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT split_name = 'train' AS in_train,
+        unnest(['Original', 'Limpeza Basica', 'Limpeza Completa']) AS stage,
+        unnest([{sql.tokens("body")}, {sql.tokens("body_basica")}, terms]) AS words
+    FROM {sql.cleaned(sql.VALID_SPLITS)}),
+counts AS (
+    SELECT stage, count(*) FILTER (in_train) AS a, count(*) FILTER (NOT in_train) AS b,
+        a / nullif(sum(a) OVER (PARTITION BY stage), 0)
+            - b / nullif(sum(b) OVER (PARTITION BY stage), 0) AS gap
+    FROM (SELECT in_train, stage, unnest(words) AS word FROM texts) GROUP BY stage, word),
+known AS (
+    SELECT stage, count(*) AS pages FROM (FROM texts WHERE NOT in_train AND words <> [])
+    SEMI JOIN (FROM texts WHERE in_train) USING (stage, words) GROUP BY stage)
+SELECT stage, count(*) FILTER (a > 0) AS train_vocabulary,
+    count(*) FILTER (b > 0) AS test_vocabulary,
+    count(*) FILTER (a > 0 AND b > 0) AS shared_vocabulary,
+    coalesce(sum(b), 0)::BIGINT AS test_tokens,
+    coalesce(sum(b) FILTER (a = 0), 0)::BIGINT AS unseen_tokens,
+    sum(abs(gap)) / 2 AS distance, coalesce(max(pages), 0) AS known_pages
+FROM (SELECT unnest(['Original', 'Limpeza Basica', 'Limpeza Completa']) AS stage)
+LEFT JOIN counts USING (stage) LEFT JOIN known USING (stage) GROUP BY stage
+"""
+
+
 def _stage_table(corpus: Corpus, merge_copies: bool) -> DataFrame:
     return cleaning.clean_both(valid_texts(corpus, merge_copies), corpus.stop_words())

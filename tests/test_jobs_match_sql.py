@@ -9,10 +9,13 @@ from tests.support import assert_matches_sql, statement_for
 
 JOBS = {name: job for name, job in catalog().items() if statement_for(job)}
 JOBS_WITH_LOOKUPS = [
+    "analyse_results",
     "bow_tfidf_vectors",
+    "calibrated_decisions",
     "export_refined_corpus",
     "lemmatize_pages",
     "naive_bayes_classifier",
+    "ocr_spelling_repair",
     "part_of_speech_features",
     "pretrained_page_vectors",
     "strip_repeated_lines",
