@@ -33,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = _run_job(options.job, options.data, dict(options.set), store)
     else:
         paths = _given_paths(options)
-        delivery = CsvFiles(store.spark, paths) if paths else CsvFolder(store.spark, options.input)
+        form = CsvFiles if paths else CsvFolder
+        delivery = form(store.spark, paths or options.input, options.null)
         if options.command == "load":
             load_delivery(delivery, store)
             result = store.read("load_report")
@@ -88,6 +89,9 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
         command.add_argument("input", nargs="?", help="folder of CSV files with the usual names")
         for kind in HEADERS:
             command.add_argument(f"--{kind}", metavar="PATH", help=f"{kind} file or folder")
+        command.add_argument(
+            "--null", action="append", default=[], metavar="TEXT", help="marks a missing value"
+        )
 
     for command in (run, load, process):
         command.add_argument("--output", required=True, help="folder for the results")

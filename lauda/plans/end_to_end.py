@@ -47,7 +47,7 @@ def run_end_to_end(delivery: CsvDelivery, dictionaries: Corpus, store: Store) ->
         ),
     }
     lists = [stop_table(store.spark, words) for words in (stop_words, general_words)]
-    settings = [_checksum(table) for table in (*lists, names)]
+    settings = [*(_checksum(table) for table in (*lists, names)), *delivery.null_markers]
     inputs = hashlib.sha256(repr((_checksum(delivery.listing()), settings)).encode()).hexdigest()
 
     progress = _progress_folder(store, inputs)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lauda.plans import preprocessing
@@ -14,17 +16,22 @@ from lauda.sources.csv_delivery import CsvArchive
 from lauda.sources.store import Store
 
 
-def csv_corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_corpus_scan(
+    spark: SparkSession, data_dir: str, null_markers: Sequence[str] = ()
+) -> DataFrame:
     """The accepted records of the archived CSV files, parsed straight from their table."""
     pieces = csv_records.whole_file_pieces(Corpus(spark, data_dir).archived_files())
-    return csv_records.accepted(csv_records.parse_records(pieces))
+    return csv_records.accepted(csv_records.parse_records(pieces, null_markers))
 
 
 def load_corpus_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    null_markers: Sequence[str] = (),
 ) -> DataFrame:
     """Load the delivered CSV files into typed tables, with bad files and records set aside."""
-    archive = CsvArchive(Corpus(spark, data_dir).table("corpus_files"))
+    archive = CsvArchive(Corpus(spark, data_dir).table("corpus_files"), null_markers)
     return load_delivery(archive, Store(spark, output_dir))
 
 

@@ -1,9 +1,12 @@
-"""The forms in which CSV files are delivered: in a folder, at given paths, or in an archive."""
+"""The forms in which CSV files are delivered: in a folder, at given paths, or in an archive.
+
+Each takes ``null_markers``: texts such as ``NA`` that the files use for a missing value.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,11 +32,12 @@ class CsvFolder:
 
     spark: SparkSession
     path: str
+    null_markers: Sequence[str] = ()
 
     def records(self) -> DataFrame:
         """All accepted and refused records, as a stored table."""
         with default_settings(self.spark, _SMALL_FILE_SETTINGS):
-            return materialize(read_csv_folder(self.spark, self.path))
+            return materialize(read_csv_folder(self.spark, self.path, None, self.null_markers))
 
     def listing(self) -> DataFrame:
         """One row per file, which changes when the file does."""
@@ -46,11 +50,15 @@ class CsvFiles:
 
     spark: SparkSession
     paths: Mapping[str, str]
+    null_markers: Sequence[str] = ()
 
     def records(self) -> DataFrame:
         """All accepted and refused records, as a stored table."""
         with default_settings(self.spark, _SMALL_FILE_SETTINGS):
-            kinds = (read_csv_folder(self.spark, path, kind) for kind, path in self.paths.items())
+            kinds = (
+                read_csv_folder(self.spark, path, kind, self.null_markers)
+                for kind, path in self.paths.items()
+            )
             return materialize(reduce(DataFrame.unionByName, kinds))
 
     def listing(self) -> DataFrame:
@@ -64,6 +72,7 @@ class CsvArchive:
     """A table with the ``file_id``, ``file_kind`` and ``csv_text`` of each file."""
 
     files: DataFrame
+    null_markers: Sequence[str] = ()
 
     def records(self) -> DataFrame:
         """Restore the files and read them; all accepted and refused records, as a stored table."""
@@ -78,7 +87,8 @@ class CsvArchive:
             pieces = read_pieces(spark, path, added_line_feed=True).withColumns(place)
             known = lookup(pieces, manifest, list(place), "inner").drop(*place)
             name = F.format_string("%s/%d.csv", "file_kind", "file_id")
-            return materialize(parse_records(known.withColumn("file_name", name)))
+            named = known.withColumn("file_name", name)
+            return materialize(parse_records(named, self.null_markers))
 
     def listing(self) -> DataFrame:
         """One row per file, which changes when the file does."""

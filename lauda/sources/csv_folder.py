@@ -3,11 +3,15 @@
 A file's kind is its first folder or its name: ``train/17.csv``, ``file_kind=train/...``,
 ``train.csv`` or ``sample_submission.csv``. Its ``file_id`` is the number in its name or in a
 folder ``file_id=17``, and otherwise a hash of its path.
+
+A name may go on with ``.gz``, ``.bz2`` or ``.zst``. Such a file is unpacked as a stream of lines,
+which are then parsed by many tasks.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,13 +26,19 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 CHUNK_LINES = 1_000
 
 _COMPRESSED = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_UNPACKABLE = r"\.(?:gz|bz2|zst)"
+_EXTENSION = rf"\.csv(?:{_UNPACKABLE})?\z"
 _SCHEME = r"\A[^/]*/+"
-_KIND = rf"\A(?:file_kind=|sample_)?({'|'.join(csv_records.HEADERS)})(?:/|\.csv\z)"
-_FILE_ID = r"(?:\A|/)(?:file_id=(?=[^/]+/)|(?=[^/]+\z))(-?\d+)(?:/|\.csv\z)"
+_KIND = rf"\A(?:file_kind=|sample_)?({'|'.join(csv_records.HEADERS)})(?:/|{_EXTENSION})"
+_FILE_ID = rf"(?:\A|/)(?:file_id=(?=[^/]+/)|(?=[^/]+\z))(-?\d+)(?:/|{_EXTENSION})"
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, kind: str | None = None, **sizes: int
+    spark: SparkSession,
+    folder: str,
+    kind: str | None = None,
+    null_markers: Sequence[str] = (),
+    **sizes: int,
 ) -> DataFrame:
     """The records of one file or all in a folder, as :func:`csv_records.parse_records` gives them.
 
@@ -39,7 +49,8 @@ def read_csv_folder(
         "file_id": F.coalesce(number, F.xxhash64("file_name")),
         "file_kind": F.lit(kind) if kind else F.regexp_extract("file_name", _KIND, 1),
     }
-    return csv_records.parse_records(read_pieces(spark, folder, **sizes).withColumns(origin))
+    pieces = read_pieces(spark, folder, **sizes).withColumns(origin)
+    return csv_records.parse_records(pieces, null_markers)
 
 
 def read_pieces(
@@ -52,32 +63,35 @@ def read_pieces(
     """The files as runs of whole records. Where they are cut never changes a record.
 
     ``added_line_feed`` says that the last byte of every file was put there by its writer.
-    Compressed files are refused at any size, as their length and their last byte are unknown.
+
+    The last line of an unpacked file counts as ended, and a damaged one stops the job with an error
+    that names it. Files that are compressed in any other way are refused.
     """
     files = scan_files(spark, folder)
     name = _file_name(spark, folder, F.col("_metadata.file_path")).alias("file_name")
     is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
     is_small = is_plain & (F.col("_metadata.file_size") <= whole_file_bytes)
-    is_large = is_plain & (F.col("_metadata.file_size") > whole_file_bytes)
+    in_lines = _is_unpacked() | is_plain & (F.col("_metadata.file_size") > whole_file_bytes)
 
     content = F.substring("content", 1, F.length("content") - int(added_line_feed))
     whole = files.where(is_small).select(name, content.cast("string").alias("csv_text"))
-    [(read, large)] = files.agg(F.count_if(is_plain), F.count_if(is_large)).collect()
-    if read < count_input_files(files):
-        # A file of zero bytes is in Spark's listing, but gets no row in a scan.
-        listed = input_files(files).select(
-            _file_name(spark, folder, F.col("uri")).alias("file_name")
-        )
-        unread = listed.join(files.where(is_plain).select(name), "file_name", "left_anti")
-        whole = whole.unionByName(unread, allowMissingColumns=True)
-    packed = F.when(F.col("file_name").rlike(_COMPRESSED), csv_records.COMPRESSED)
-    pieces = csv_records.whole_file_pieces(whole).withColumn(
-        "unreadable", F.coalesce(packed, "unreadable")
-    )
-    if large:
-        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    pieces, read = csv_records.whole_file_pieces(whole), whole.select("file_name")
+    [(small, others)] = files.agg(F.count_if(is_small), F.count_if(in_lines)).collect()
+    if others:
+        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(in_lines)
         chunks = _chunks(lines, name, chunk_lines, added_line_feed)
         pieces = pieces.unionByName(_pieces_of_large_files(chunks))
+        read = read.union(chunks.select("file_name").distinct())
+    if small < count_input_files(files):
+        # A file without content is in Spark's listing, but gets no row in a scan.
+        listed = input_files(files).select(
+            _file_name(spark, folder, F.col("uri")).alias("file_name"), F.lit("").alias("csv_text")
+        )
+        path = F.col("file_name")
+        is_foreign = path.rlike(_COMPRESSED) & ~path.rlike(rf"{_UNPACKABLE}\z")
+        unread = csv_records.whole_file_pieces(listed.join(read, "file_name", "left_anti"))
+        refused = unread.withColumn("unreadable", F.when(is_foreign, csv_records.COMPRESSED))
+        pieces = pieces.unionByName(refused)
     return pieces
 
 
@@ -90,6 +104,10 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
 
 
+def _is_unpacked() -> Column:
+    return F.col("_metadata.file_name").rlike(rf"{_UNPACKABLE}\z")
+
+
 def _file_name(spark: SparkSession, folder: str, uri: Column) -> Column:
     """A file's path below the folder, or its own name if it was given in place of one."""
     root = re.sub(_SCHEME, "", FileSystem(spark, folder).absolute(folder))
@@ -103,9 +121,10 @@ def _chunks(
     lines: DataFrame, file_name: Column, chunk_lines: int, added_line_feed: bool
 ) -> DataFrame:
     """The ``text`` of each run of lines, all ended. ``chunk`` puts a file's runs in order."""
+    known_size = F.when(~_is_unpacked(), F.col("_metadata.file_size") - int(added_line_feed))
     numbered = lines.select(
         file_name,
-        (F.col("_metadata.file_size") - int(added_line_feed)).alias("file_bytes"),
+        known_size.alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.concat("value", F.lit("\n")).alias("line"),
@@ -153,7 +172,7 @@ def _pieces_of_large_files(chunks: DataFrame) -> DataFrame:
     surplus = F.pmod(F.sum("chunk_bytes").over(whole_file) - F.col("file_bytes"), 3)
     is_utf8 = F.bool_and("is_utf8").over(whole_file)
     edges = (
-        flags.withColumn("surplus", F.when(is_last, surplus).otherwise(0).cast("int"))
+        flags.withColumn("surplus", F.zeroifnull(F.when(is_last, surplus)).cast("int"))
         .withColumn("begun", is_last | F.bool_or(F.col("header") != "").over(in_order))
         .where("begun")
         .withColumn("flips", F.count_if(opens & ~stays_open).over(in_order))

@@ -7,6 +7,8 @@ as data, so the records are cut out with regular expressions instead. The input
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,13 +61,17 @@ def whole_file_pieces(files: DataFrame) -> DataFrame:
     return files.withColumns(columns).drop("csv_text")
 
 
-def parse_records(pieces: DataFrame) -> DataFrame:
+def parse_records(pieces: DataFrame, null_markers: Sequence[str] = ()) -> DataFrame:
     """One row per record, with ``id``, ``body``, ``category`` and the pieces' other columns.
 
     ``problem`` is null for an accepted record. Otherwise it gives the reason, and ``rejected``
     holds the record as it came, or the header line where the whole file is refused. A quote that
     never closes spoils the rest of its file, of which only that record's first line is kept.
+
+    An empty field is null, and so is one that equals any of the ``null_markers``, quoted or not.
     """
+    if isinstance(null_markers, str):
+        null_markers = [null_markers]
     origin = pieces.drop("is_first", "unreadable", "header", "records").columns
     expected = value_for(F.col("file_kind"), HEADERS, "array<string>")
     header, record, fields = F.col("header"), F.col("record"), F.col("fields")
@@ -80,7 +86,8 @@ def parse_records(pieces: DataFrame) -> DataFrame:
 
     def value(column: str) -> Column:
         places = {kind: names.index(column) for kind, names in HEADERS.items() if column in names}
-        return F.get("values", value_for(F.col("file_kind"), places, "int"))
+        field = F.get("values", value_for(F.col("file_kind"), places, "int"))
+        return F.when(~field.isin(*null_markers), field) if null_markers else field
 
     record_problem = (
         F.when(~_is_whole(fields, record), "bad_quoting")
@@ -125,7 +132,7 @@ def _is_whole(fields: Column, record: Column) -> Column:
 
 
 def _values(fields: Column) -> Column:
-    """The fields without their quotes. An empty one is null; ``NA`` and ``null`` are text."""
+    """The fields without their quotes. An empty one is null."""
 
     def value(field: Column) -> Column:
         return (

@@ -1,11 +1,13 @@
 """Reading and writing CSV. The broken files are made up for the tests."""
 
+import bz2
 import csv
 import gzip
 import io
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -175,13 +177,50 @@ def test_a_file_read_in_chunks_gives_the_records_of_the_whole(
         "test/10.csv": "\n\n\n",
         "test/11.csv": b"Id,Body\n1,a\n2,r\xe9u",
         "test/12.csv": "Id,Body",
+        "test/13.csv.lz4": pa.compress(b"Id,Body\n1,a\n", "lz4", asbytes=True),
     }
     folder = deliver(tmp_path, contents)
     chunked = read_csv_folder(spark, folder, whole_file_bytes=0, chunk_lines=chunk_lines)
     assert_same_rows(chunked, read_csv_folder(spark, folder))
     outcomes = dict(chunked.selectExpr("file_name", "coalesce(body, problem)").collect())
     tricky = [outcomes[f"test/{name}"] for name in ("5.csv", "6.csv", "8.csv", "9.csv.gz")]
-    assert tricky == ["z\r", "z", "bad_quoting", "compressed"]
+    assert tricky == ["z\r", "z", "bad_quoting", "a"]
+    assert outcomes["test/13.csv.lz4"] == "compressed"
+
+
+def test_compressed_files_give_the_rows_of_the_plain_ones(spark, tmp_path):
+    texts = {
+        "train/1.csv": "Id,Body,Category\n" + '7,"réu,\r\n""a""",3\r\nx,y\n' * 400 + "8,end,1",
+        "test/2.csv": '\N{BOM}Id,Body\r\n1,a\r\n2,"open\n3,b',
+        "test/3.csv": "",
+        "test/4.csv": "Codigo,Texto\n1,a\n",
+    }
+    packers = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress}
+    packers[".zst"] = lambda data: pa.compress(data, "zstd", asbytes=True)
+    contents = {
+        name + suffix: pack(text.encode())
+        for suffix, pack in packers.items()
+        for name, text in texts.items()
+    }
+    found = {suffix: Counter() for suffix in packers}
+    for row in read_csv_folder(spark, deliver(tmp_path, contents), chunk_lines=7).collect():
+        record = row.asDict()
+        found[record.pop("file_name").partition(".csv")[2]][tuple(record.values())] += 1
+    assert found[""].total() == 805
+    assert found[""] == found[".gz"] == found[".bz2"] == found[".zst"]
+
+
+def test_listed_markers_are_null_in_files_of_any_size(spark, tmp_path):
+    text = 'Id,Body,Category\n1,NA,2\n2,"null",NA\n3,NA ,\nNA,x,1\n'
+    folder, markers = deliver(tmp_path, {"train.csv": text}), ["NA", "null"]
+    expected = [(1, None, 2, None), (2, None, None, None), (3, "NA ", None, None)]
+    for records in (
+        CsvFolder(spark, folder, markers).records(),
+        read_csv_folder(spark, folder, None, markers, whole_file_bytes=0),
+    ):
+        rows = records.select("id", "body", "category", "problem")
+        assert_same_rows(rows, [*expected, (None, None, None, "bad_id")])
+    assert read_csv_folder(spark, folder).where("body = 'NA'").count() == 1
 
 
 def test_a_quote_that_never_closes_is_not_gathered_in_one_row(spark, tmp_path):
