@@ -1,7 +1,7 @@
 """Working on a batch of texts as flat arrays inside a task, with no loop over words.
 
 A batch is cut into slices of a fixed size, and a text is never cut. The memory of a task thus
-follows the longest single text, not the size of its partition.
+follows the longest single text, not the size of its partition: some fifty bytes a character.
 """
 
 from __future__ import annotations

@@ -1,16 +1,17 @@
 """Finding benchmark items in a corpus, also where their numbers, names and units were changed.
 
-Items and documents are reduced to ``templates``, and their windows are joined by hash. Windows
-that lie at the same offset from an item form an alignment. It counts only if it fills the item's
-slots consistently: whoever replaces "Ana" once does so throughout, and replaces nobody else.
+Items and documents are read twice, word for word and as ``templates``, and their windows are joined
+by hash. Windows that lie at the same offset from an item form an alignment. It counts only if it
+fills the item's slots consistently: whoever replaces "Ana" once does so throughout, and replaces
+nobody else. Wording that many items share, such as an instruction, is evidence for none of them and
+is never joined, so a window of a document meets only a few items.
 
-Only windows that pass a filter of the benchmark's hashes leave the scan. The filter and the
-benchmark's lexicon are bit sets of 8 MiB each at any size, and a filter never loses a match.
+Only windows that pass a filter of the benchmark's hashes leave the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,23 +22,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauda.llm import arrays, templates
-from lauda.llm.columns import Name, or_empty, pick
+from lauda.llm.columns import Name, column, or_empty, pick
+from lauda.llm.hash_filters import build_filter, in_filter
 from lauda.llm.rows import row_hash
+from lauda.llm.templates import Reading
 from lauda.operators.joins import lookup
 from lauda.session import materialize
 
-_WINDOW_COLUMNS = "hash long, position long, tokens long, start long, end long, values array<long>"
+_WINDOW = "hash long, position long, values array<long>"
+_IN_DOCUMENT = "start long, end long"
+_IN_ITEM = "templated boolean, form long, width long, first long, last long, words long"
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a document holds an item.
 
-    Windows have ``window`` tokens, or all those of a shorter item. They match with other values
-    if ``min_literals`` tokens are no placeholders, and otherwise only with the same values.
-    Consistent alignments must cover ``min_tokens`` of the item's tokens, or ``min_share`` of them.
-    An alignment is consistent if at most ``max_conflicts`` of its slots stand against a one-to-one
-    replacement.
+    Any item of ``min_item_words`` counts when it is copied whole. Otherwise windows have ``window``
+    tokens, and match with other values if ``min_literals`` of those are no placeholders. An
+    alignment is consistent if at most ``max_conflicts`` of its slots stand against a one-to-one
+    replacement. Consistent alignments must cover ``min_tokens`` of the item's own words, or
+    ``min_share`` of them. A word is not its own if it lies in a window that more than
+    ``max_sharing`` different items hold.
     """
 
     window: int = 8
@@ -45,10 +51,12 @@ class MatchRule:
     min_tokens: int = 13
     min_share: float = 0.8
     max_conflicts: float = 0.2
+    max_sharing: int = 3
+    min_item_words: int = 1
 
     def __post_init__(self):
-        if not 1 <= self.min_literals <= self.window:
-            raise ValueError("min_literals must lie between 1 and the window.")
+        if not 1 <= self.min_literals <= self.window or self.max_sharing < 1:
+            raise ValueError("min_literals must be 1 to the window, and max_sharing at least 1.")
 
 
 def find_leaks(
@@ -61,31 +69,17 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and item that it holds; ``benchmark`` has ``item_id`` and ``text``.
 
-    Returns ``doc_id``, ``item_id``, the ``matched_tokens`` of the item and their ``coverage`` of
-    it, the ``changed_slots`` that hold other values than in the item, and the matching ``spans``
-    of the document in code points.
+    Returns ``doc_id``, ``item_id``, the ``matched_tokens`` among the item's words and their
+    ``coverage`` of it, the ``changed_slots`` that hold other values than in the item, and the
+    matching ``spans`` of the document in code points.
 
-    Texts are searched whole. Null and empty ones match nothing, and neither does an item with
-    fewer than ``min_literals`` tokens. Rows that share an id, null included, are one document or
-    one item, so repeats change nothing. Other columns are ignored, and empty tables give no rows.
+    Texts are searched whole, and one without a word matches nothing. Items that tie, by having the
+    same words or the same template, are reported under their smallest id. Rows with the same id and
+    text count once, and null ids pass through. Other columns are ignored, and empty tables give no
+    rows.
     """
-    rule, context = rule or MatchRule(), docs.sparkSession.sparkContext
-    items = pick(benchmark, id="item_id", text="text")
-    lexicon = context.broadcast(_lexicon(items))
-    item_windows = materialize(_windows(items, lexicon, rule).distinct())
-    widths = [width for (width,) in item_windows.select(F.size("values")).distinct().collect()]
-    wanted = context.broadcast(_hash_filter(item_windows))
-
-    doc_windows = _windows(pick(docs, id=doc_id, text=text), lexicon, rule, widths, wanted)
-    index = pick(
-        item_windows,
-        hash="hash",
-        item_id="id",
-        item_position="position",
-        item_tokens="tokens",
-        item_values="values",
-    )
-    return _consistent_matches(lookup(materialize(doc_windows), index, ["hash"], "inner"), rule)
+    leaks = _leaks(pick(docs, id=_identity(doc_id, text), text=text), benchmark, rule)
+    return leaks.select("id.doc_id", *leaks.drop("id").columns)
 
 
 def flag_contaminated(
@@ -100,15 +94,12 @@ def flag_contaminated(
 
     Returns ``doc_id``, whether it is ``contaminated``, and its ``leaks`` in the order of the items.
     """
-    leaks = find_leaks(docs, benchmark, rule, doc_id=doc_id, text=text)
-    details = F.struct(*leaks.drop("doc_id").columns)
-    by_document = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
-        F.sort_array(F.collect_list(details)).alias("leaks")
-    )
-    same_id = F.col("doc_id").eqNullSafe(F.col("leaking_id"))
-    joined = pick(docs, doc_id=doc_id).join(by_document, same_id, "left")
+    texts = pick(docs, id=_identity(doc_id, text), text=text)
+    leaks = _leaks(texts, benchmark, rule)
+    details = F.sort_array(F.collect_list(F.struct(*leaks.drop("id").columns)))
+    joined = texts.join(leaks.groupBy("id").agg(details.alias("leaks")), "id", "left")
     return joined.select(
-        "doc_id",
+        "id.doc_id",
         F.isnotnull("leaks").alias("contaminated"),
         F.coalesce("leaks", F.array()).alias("leaks"),
     )
@@ -119,12 +110,42 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, whose text holds no item. Ids play no part."""
     digest = F.unhex(F.sha2(or_empty(text), 256))
-    leaks = find_leaks(docs, benchmark, rule, doc_id=digest, text=text)
-    leaking = materialize(pick(leaks, digest="doc_id").distinct())
+    leaks = _leaks(pick(docs, id=digest, text=text), benchmark, rule)
+    leaking = materialize(pick(leaks, digest="id").distinct())
     rows = pick(docs, digest=digest, spreader=row_hash(), row=F.struct("*"))
     return lookup(rows, leaking, ["digest"], "left_anti").select("row.*")
 
 
+def _identity(doc_id: Name, text: Name) -> Column:
+    return F.struct(column(doc_id).alias("doc_id"), F.xxhash64(text).alias("content"))
+
+
+def _leaks(texts: DataFrame, benchmark: DataFrame, rule: MatchRule | None) -> DataFrame:
+    rule, context = rule or MatchRule(), texts.sparkSession.sparkContext
+    lexicon = context.broadcast(_lexicon(benchmark.select("text")))
+    windows = materialize(_item_windows(benchmark, lexicon, rule))
+    index = materialize(_evidence(windows, rule))
+    widths = sorted(map(tuple, index.select("templated", "width").distinct().collect()))
+    wanted = context.broadcast(build_filter(windows))
+
+    def cut(reading: Reading) -> Iterator[tuple[np.ndarray, np.ndarray, dict]]:
+        def passing(firsts: np.ndarray, width: int) -> np.ndarray:
+            firsts = reading.fitting(firsts, width)
+            return firsts[in_filter(wanted.value, reading.hashes(firsts, firsts + width))]
+
+        everywhere = np.arange(len(reading.rows))
+        openings = passing(everywhere, rule.window)
+        for width in (width for templated, width in widths if templated == reading.templated):
+            # A long item that is matched whole can only start where its first window does.
+            tried = everywhere if width < rule.window else openings
+            firsts = tried if width == rule.window or not len(tried) else passing(tried, width)
+            span = {"start": reading.starts[firsts], "end": reading.ends[firsts + width - 1]}
+            yield firsts, firsts + width, span
+
+    found = materialize(_windows(texts, lexicon, cut, _IN_DOCUMENT))
+    return _consistent_matches(lookup(found, index, ["hash"], "inner"), rule)
+
+
 def _lexicon(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,112 +154,151 @@ def _lexicon(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 yield pa.record_batch({"hash": hashes.view(np.int64), "capital": capital})
 
     cased = items.mapInArrow(words, "hash long, capital boolean")
-    return _hash_filter(cased.where(~F.col("capital"))), _hash_filter(cased.where("capital"))
-
-
-def _hash_filter(rows: DataFrame) -> np.ndarray:
-    """The bit set of a column ``hash``, merged on the executors into words of 64 bits."""
-    place = F.shiftrightunsigned("hash", 64 - templates.FILTER_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    filled = (
-        rows.groupBy(F.shiftright(place, 6).alias("word"))
-        .agg(F.bit_or(bit).alias("bits"))
-        .toArrow()
-    )
-    words = np.zeros(2 ** (templates.FILTER_BITS - 6), "<i8")
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words.view(np.uint8)
-
-
-def _windows(
-    texts: DataFrame,
-    lexicon: Broadcast,
-    rule: MatchRule,
-    widths: list[int] | None = None,
-    wanted: Broadcast | None = None,
-) -> DataFrame:
-    """The windows of the items or, given their ``widths`` and hashes, those that may match one."""
-    widths = range(rule.min_literals, rule.window + 1) if widths is None else widths
-
-    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        template = templates.canonicalise(batch["text"], templates.Lexicon(*lexicon.value))
-        bounds = np.searchsorted(template.rows, np.arange(len(batch) + 1))
-        lengths = np.diff(bounds)
-        for width in widths:
-            firsts, hashes = templates.windows(template, width, rule.min_literals)
-            if wanted is None:
-                keep = np.minimum(lengths[template.rows[firsts]], rule.window) == width
-            else:
-                keep = templates.in_filter(wanted.value, hashes)
-            firsts = firsts[keep]
-            rows = template.rows[firsts]
-            values = template.values[firsts[:, None] + np.arange(width)].view(np.int64)
-            yield pa.record_batch(
-                {
-                    "id": batch["id"].take(rows),
-                    "hash": hashes[keep].view(np.int64),
-                    "position": firsts - bounds[rows],
-                    "tokens": lengths[rows],
-                    "start": template.starts[firsts],
-                    "end": template.ends[firsts + width - 1],
-                    "values": pa.ListArray.from_arrays(
-                        np.arange(len(rows) + 1) * width, values.ravel()
-                    ),
-                }
-            )
+    return build_filter(cased.where(~F.col("capital"))), build_filter(cased.where("capital"))
+
+
+def _windows(texts: DataFrame, lexicon: Broadcast, cut: Callable, columns: str) -> DataFrame:
+    """A row for each range of tokens that ``cut`` picks from a reading, with its ``columns``."""
+
+    def cut_slice(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for reading in templates.readings(batch["text"], templates.Lexicon(*lexicon.value)):
+            for firsts, ends, further in cut(reading):
+                if len(firsts):
+                    sizes = (ends - firsts) * reading.templated
+                    values = reading.values[np.repeat(firsts, sizes) + arrays.offsets(sizes)]
+                    bounds = np.concatenate([[0], np.cumsum(sizes)])
+                    window = {
+                        "id": batch["id"].take(reading.rows[firsts]),
+                        "hash": reading.hashes(firsts, ends).view(np.int64),
+                        "position": firsts - reading.bounds[reading.rows[firsts]],
+                        "values": pa.ListArray.from_arrays(bounds, values.view(np.int64)),
+                    }
+                    yield pa.record_batch(window | further)
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in arrays.slices(batch["text"]):
-                yield from filter(len, cut(batch[rows]))
+                yield from cut_slice(batch[rows])
 
-    schema = StructType([texts.schema["id"], *StructType.fromDDL(_WINDOW_COLUMNS)])
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(f"{_WINDOW}, {columns}")])
     return texts.mapInArrow(cut_all, schema)
 
 
-def _consistent_matches(hits: DataFrame, rule: MatchRule) -> DataFrame:
-    """Join windows up into alignments. No gathered list is longer than an item or a text."""
-    position = F.col("item_position") + F.col("pos")
-    tokens = hits.select("*", F.posexplode("values").alias("pos", "value")).select(
-        F.col("id").alias("doc_id"),
-        "item_id",
-        "item_tokens",
-        (F.col("position") - F.col("item_position")).alias("offset"),
-        position.alias("position"),
-        F.col("item_values")[F.col("pos")].alias("original"),
-        "value",
-        "start",
-        "end",
+def _item_windows(benchmark: DataFrame, lexicon: Broadcast, rule: MatchRule) -> DataFrame:
+    """The windows of both readings. A longer item is also one wide window as a whole.
+
+    A window covers the ``first`` to the ``last`` of its item's ``words``. ``form`` is a hash of the
+    whole reading.
+    """
+
+    def cut(reading: Reading) -> Iterator[tuple[np.ndarray, np.ndarray, dict]]:
+        firsts = np.arange(len(reading.rows))
+        starts, stops = reading.bounds[reading.rows], reading.bounds[reading.rows + 1]
+        words, forms = reading.last_words[stops - 1] + 1, reading.hashes(starts, stops)
+        ends = firsts + np.minimum(stops - starts, rule.window)
+        usual, whole = ends <= stops, (firsts == starts) & (ends < stops)
+        if reading.templated:
+            # With too few literals, a window would fit any table of figures or list of names.
+            literals = np.concatenate([[0], np.cumsum(reading.values == 0)])
+            usual &= literals[np.minimum(ends, stops)] - literals[firsts] >= rule.min_literals
+            whole &= literals[stops] - literals[starts] >= rule.min_literals
+        for chosen, until in ((usual, ends), (whole, stops)):
+            chosen = np.flatnonzero(chosen & (words >= rule.min_item_words))
+            place = {
+                "templated": np.full(len(chosen), reading.templated),
+                "form": forms[chosen].view(np.int64),
+                "width": until[chosen] - chosen,
+                "first": reading.first_words[chosen],
+                "last": reading.last_words[until[chosen] - 1],
+                "words": words[chosen],
+            }
+            yield chosen, until[chosen], place
+
+    order = F.struct(F.isnull("item_id").alias("no_id"), "item_id", F.xxhash64("text").alias("key"))
+    return _windows(pick(benchmark, id=order, text="text").distinct(), lexicon, cut, _IN_ITEM)
+
+
+def _evidence(windows: DataFrame, rule: MatchRule) -> DataFrame:
+    """The windows that speak for an item, with the words ``covered`` and those that are ``own``."""
+    firsts = windows.groupBy("form").agg(F.min("id").alias("id"))
+    covered = F.sequence("first", "last")
+    windows = windows.join(firsts, ["form", "id"]).withColumn("covered", covered)
+    sharing = windows.groupBy("hash").agg(F.count_distinct("form").alias("forms"))
+    common = sharing.where(F.col("forms") > rule.max_sharing)
+    shared_words = (
+        windows.join(common, "hash", "left_semi")
+        .groupBy("id")
+        .agg(F.array_distinct(F.flatten(F.collect_list("covered"))).alias("shared"))
     )
-    # A slot at either end of an item can have merged with the words around the passage.
-    is_slot = (F.col("original") != 0) & F.col("position").between(1, F.col("item_tokens") - 2)
-
-    def distinct_slots(*columns: str) -> Column:
-        return F.size(F.collect_set(F.when(is_slot, F.xxhash64(*columns))))
-
-    one_to_one = F.least(distinct_slots("original"), distinct_slots("value"))
-    changed = is_slot & (F.col("original") != F.col("value"))
-    alignments = tokens.groupBy("doc_id", "item_id", "item_tokens", "offset").agg(
-        F.collect_set("position").alias("positions"),
-        F.collect_set(F.when(changed, F.col("position"))).alias("changed"),
-        (distinct_slots("original", "value") - one_to_one).alias("conflicts"),
-        distinct_slots("position").alias("slots"),
-        F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"),
+    shared = F.coalesce("shared", F.array())
+    own_words = F.col("words") - F.size(shared)
+    return (
+        windows.join(common, "hash", "left_anti")
+        .join(shared_words, "id", "left")
+        .where((F.col("width") <= rule.window) | (own_words < rule.window))
+        .select(
+            "hash",
+            "id.item_id",
+            F.col("id.key").alias("item"),
+            "templated",
+            "width",
+            "words",
+            own_words.alias("own_words"),
+            F.col("position").alias("item_position"),
+            F.col("values").alias("originals"),
+            "covered",
+            F.array_except("covered", shared).alias("own"),
+        )
     )
 
-    def in_any(positions: str) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_list(positions)))).cast("long")
 
+def _consistent_matches(hits: DataFrame, rule: MatchRule) -> DataFrame:
+    """Join windows up into alignments. No gathered list is longer than an item or a text."""
+
+    def slot(original: Column, place: Column) -> Column:
+        # A slot at either end of an item can have merged with the words around the passage.
+        at_start = (place == 0) & (F.array_min("covered") == 0)
+        at_end = (place == F.col("width") - 1) & (F.array_max("covered") == F.col("words") - 1)
+        filling = F.struct(original.alias("original"), F.get("values", place).alias("value"))
+        entry = F.struct((F.col("item_position") + place).alias("place"), filling.alias("filling"))
+        return F.when((original != 0) & ~at_start & ~at_end, entry)
+
+    def united(name: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
+
+    def distinct(part: str) -> Column:
+        return F.size(F.array_distinct(f"slots.{part}"))
+
+    match = ["id", "item_id", "item", "words", "own_words"]
+    offset = (F.col("position") - F.col("item_position")).alias("offset")
+    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
+    conflicts = distinct("filling") - F.least(*map(distinct, ["filling.original", "filling.value"]))
+    changed = F.filter("slots", lambda entry: entry.filling.original != entry.filling.value)
     matches = (
-        alignments.where(F.col("conflicts") <= rule.max_conflicts * F.col("slots"))
-        .groupBy("doc_id", "item_id")
+        hits.withColumn("slots", F.array_compact(F.transform("originals", slot)))
+        .groupBy(*match, "templated", offset)
+        .agg(*map(united, ["covered", "own", "slots"]), span)
+        .where(conflicts <= rule.max_conflicts * F.size("slots"))
+        .withColumn("changed", changed["place"])
+        .groupBy(*match)
         .agg(
-            in_any("positions").alias("matched_tokens"),
-            (in_any("positions") / F.max("item_tokens")).alias("coverage"),
-            in_any("changed").alias("changed_slots"),
+            *map(united, ["covered", "own", "changed"]),
+            F.bool_or(F.size("covered") == F.col("words")).alias("whole"),
             F.sort_array(F.collect_set("span")).alias("spans"),
         )
     )
-    return matches.where(
-        (F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_share)
+
+    def enough(found: str, possible: str) -> Column:
+        share = F.try_divide(F.size(found), possible)
+        return (F.size(found) >= rule.min_tokens) | (share >= rule.min_share)
+
+    # A few own words prove little, so an item that is mostly shared wording must match whole.
+    weighty = (F.size("own") >= rule.window) | enough("covered", "words")
+    return matches.where(F.col("whole") | enough("own", "own_words") & weighty).select(
+        "id",
+        "item_id",
+        F.size("covered").cast("long").alias("matched_tokens"),
+        (F.size("covered") / F.col("words")).alias("coverage"),
+        F.size("changed").cast("long").alias("changed_slots"),
+        "spans",
     )

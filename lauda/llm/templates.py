@@ -4,6 +4,9 @@
 punctuation and spacing are ignored. A capitalised word is a name unless the benchmark also writes
 it in lower case, and a name of the benchmark is one in any case. A passage therefore keeps its
 template when it starts a sentence or is set in capitals.
+
+Neighbouring numbers or names merge into one slot, so a template can be too short to tell anything.
+Each text is therefore also read word for word.
 """
 
 from __future__ import annotations
@@ -14,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 
 from lauda.llm import arrays
+from lauda.llm.hash_filters import in_filter
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
-FILTER_BITS = 26
 
 # English number words.
 NUMBER_WORDS = (
@@ -47,20 +50,31 @@ class Lexicon(NamedTuple):
     capitalised: np.ndarray
 
 
-class Template(NamedTuple):
-    """The tokens of several texts. A slot's ``value`` hashes what fills it; a literal's is 0."""
+class Reading(NamedTuple):
+    """The tokens of several texts, either as they are or ``templated``.
+
+    ``bounds`` gives each text's range of tokens. A slot's ``value`` hashes what fills it, and a
+    literal's is 0. Code points and words are counted from the start of each text.
+    """
 
+    templated: bool
+    bounds: np.ndarray
     rows: np.ndarray
     symbols: np.ndarray
     values: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    first_words: np.ndarray
+    last_words: np.ndarray
 
+    def fitting(self, firsts: np.ndarray, width: int) -> np.ndarray:
+        """Those of the tokens at which a window of that width starts and ends within one text."""
+        return firsts[firsts + width <= self.bounds[1:][self.rows[firsts]]]
 
-def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Look hashes up in a filter, which holds all that were put in and by chance a few more."""
-    places = (hashes >> (64 - FILTER_BITS)).astype(np.intp)
-    return (bits.take(places >> 3) >> (places & 7).astype(np.uint8) & 1).view(bool)
+    def hashes(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash for each range of tokens, which differs between the two readings."""
+        hashes = arrays.span_hashes(self.symbols, firsts, ends)
+        return ~hashes if self.templated else hashes
 
 
 def cased_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +89,8 @@ _NUMBER_WORDS, _UNITS, _OPENERS = (
 )
 
 
-def canonicalise(texts: pa.Array, lexicon: Lexicon) -> Template:
-    """The templates of the texts. Offsets count code points from the start of each text."""
+def readings(texts: pa.Array, lexicon: Lexicon) -> tuple[Reading, Reading]:
+    """The texts word for word, and their templates."""
     chars = arrays.characters(texts)
     words = arrays.tokens(chars, arrays.DIGIT)
     kinds = _slot_kinds(chars, words, lexicon)
@@ -90,27 +104,19 @@ def canonicalise(texts: pa.Array, lexicon: Lexicon) -> Template:
     continues &= kinds != LITERAL
     first, last = np.flatnonzero(~continues), np.flatnonzero(~np.roll(continues, -1))
 
-    kinds, rows, hashes = kinds[first], words.rows[first], words.hashes[first]
-    slots, values = np.flatnonzero(kinds), np.zeros_like(hashes)
+    kinds, symbols = kinds[first], words.hashes[first]
+    slots, values = np.flatnonzero(kinds), np.zeros_like(symbols)
     values[slots] = arrays.span_hashes(words.hashes, first[slots], last[slots] + 1) | 1
-    hashes[slots] = kinds[slots]
-    origins = chars.bounds[rows]
-    return Template(rows, hashes, values, words.starts[first] - origins, words.ends[last] - origins)
-
-
-def windows(template: Template, width: int, min_literals: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first token and the hash of each window that is in one text.
-
-    With fewer than ``min_literals``, a window would fit any table of figures or list of names. Its
-    hash then includes the values of its slots, so that it matches only word for word.
-    """
-    last_rows = template.rows[width - 1 :]
-    firsts = np.flatnonzero(last_rows == template.rows[: len(last_rows)])
-    hashes = arrays.span_hashes(template.symbols, firsts, firsts + width)
-    literals = np.concatenate([[0], np.cumsum(template.values == 0)])
-    vague = literals[firsts + width] - literals[firsts] < min_literals
-    hashes[vague] ^= arrays.span_hashes(template.values, firsts[vague], firsts[vague] + width)
-    return firsts, hashes
+    symbols[slots] = kinds[slots]
+
+    bounds = np.searchsorted(words.rows, np.arange(len(texts) + 1))
+    origins, numbers = chars.bounds[words.rows], arrays.offsets(np.diff(bounds))
+    starts, ends, blank = words.starts - origins, words.ends - origins, np.zeros_like(words.hashes)
+    extents = starts[first], ends[last], numbers[first], numbers[last]
+    return (
+        Reading(False, bounds, words.rows, words.hashes, blank, starts, ends, numbers, numbers),
+        Reading(True, np.searchsorted(first, bounds), words.rows[first], symbols, values, *extents),
+    )
 
 
 def _slot_kinds(chars: arrays.Characters, words: arrays.Tokens, lexicon: Lexicon) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
 import re
 
 import pytest
@@ -19,7 +20,7 @@ SHORT = "Which planet has the longest day?"
 
 @pytest.fixture(scope="module")
 def benchmark(table):
-    rows = [(1, ORIGINAL), (1, ORIGINAL), (None, SHORT), (3, None), (4, ""), (5, "the way")]
+    rows = [(1, ORIGINAL), (1, ORIGINAL), (None, SHORT), (3, None), (4, ""), (5, "?!")]
     return table(rows, ITEMS)
 
 
@@ -52,7 +53,7 @@ def test_items_are_found_with_any_consistent_values(cases, benchmark):
         "lowered": (1, 1.0, 0),
         "new_values": (1, 1.0, 8),
         "twice": (1, 1.0, 8),
-        "half": (1, 0.5, 0),
+        "half": (1, 16 / 31, 0),
         "short": (None, 1.0, 0),
     }
     [(start, end)] = next(row.spans for row in leaks if row.doc_id == "verbatim")
@@ -72,6 +73,86 @@ def test_items_of_mostly_slots_match_only_with_their_own_values(table):
     assert_same_rows(leaks, [(1, 10, 1.0), (2, 20, 1.0)])
 
 
+def test_every_item_is_found_verbatim_whatever_its_case_numbers_and_neighbours(table):
+    sentence = "name the river that flows through the old capital of that northern kingdom"
+    items = ["Continue: 1 1 2 3 5 8 13 21 34 55 89 144 233 377", sentence.upper(), "Zugzwang"]
+    items += [prose(1, 13).title(), "What is 127 + 48 * 3 - 19", "42 17"]
+    texts = [f"See 9 {item} 252 Done".swapcase() for item in items] + [f"A {i} B" for i in items]
+    docs = table(enumerate([*texts, "Continue: 2 4 6 8", "42 18"]), TEXTS)
+    leaks = decontamination.find_leaks(docs, table(enumerate(items), ITEMS))
+    expected = [(number, number % len(items), 1.0) for number in range(len(texts))]
+    assert_same_rows(leaks["doc_id", "item_id", "coverage"], expected)
+
+
+def test_a_shared_instruction_flags_nothing_and_is_never_joined(table, monkeypatch):
+    joined, match = [], decontamination._consistent_matches
+    monkeypatch.setattr(
+        decontamination, "_consistent_matches", lambda *a: joined.append(a[0]) or match(*a)
+    )
+    instruction = prose(0, 17, "bb")
+    questions = [prose(n, 2 + n % 12) for n in range(1, 200)] + [f"{n} + 7" for n in range(200)]
+    items = [f"{instruction} {question}" for question in questions]
+    texts = {1000 + n: f"{instruction} {prose(n, 20, 'cc')}" for n in range(200)}
+    texts |= {11: items[11], 8: questions[8], 250: items[250]}
+    leaks = decontamination.find_leaks(table(texts.items(), TEXTS), table(enumerate(items), ITEMS))
+    # The sum is also the first of its template, with other values.
+    assert_same_rows(leaks["doc_id", "item_id"], [(11, 11), (8, 8), (250, 250), (250, 199)])
+    assert_same_rows(joined[0].select("id.doc_id").distinct(), [(8,), (11,), (250,)])
+
+
+def plain_leak(item, doc):
+    """The matched words and changed slots by trying every offset, for lists of simple words."""
+
+    def template(words):
+        return ["NUMBER" if w.isdigit() else "NAME" if w.istitle() else w for w in words]
+
+    covered, changed = set(), set()
+    for offset in range(-len(item), len(doc)):
+        aligned = set()
+        for start in range(max(-offset, 0), len(item) - 7):
+            own, other = item[start : start + 8], doc[start + offset : start + offset + 8]
+            if own == other:
+                covered.update(range(start, start + 8))
+            if template(own) == template(other) and sum(map(str.islower, own)) >= 4:
+                aligned.update(range(start, start + 8))
+        slots = [i for i in aligned if not item[i].islower() and 0 < i < len(item) - 1]
+        pairs = {(item[i], doc[i + offset]) for i in slots}
+        one_to_one = min(len({pair[side] for pair in pairs}) for side in range(2))
+        if len(pairs) - one_to_one <= 0.2 * len(slots):
+            covered |= aligned
+            changed |= {i for i in slots if item[i] != doc[i + offset]}
+    if len(covered) >= 13 or len(covered) / len(item) >= 0.8:
+        yield len(covered), len(changed)
+
+
+def test_a_plain_template_matcher_agrees_on_random_items_with_changed_values(table):
+    rng, kinds = random.Random(0), [["Ana", "Bo", "Cy", "Di"], ["2", "30", "400", "7"]]
+
+    def rewritten(item):
+        swaps = {a: b for kind in kinds for a, b in zip(kind, rng.sample(kind, len(kind)))}
+        for word in item[rng.randrange(4) :]:
+            if word in swaps and rng.random() < 0.25:
+                word = rng.choice(kinds[word.isdigit()])
+            yield "other" if rng.random() < 0.03 else swaps.get(word, word)
+
+    items = [
+        [rng.choice(rng.choice(kinds)) if rng.random() < 0.35 else word for word in text.split()]
+        for text in (prose(seed, rng.randint(9, 30)) for seed in range(20))
+    ]
+    docs = [["so", *rewritten(rng.choice(items)), "on"] for _ in range(100)]
+    expected = [
+        (doc_id, item_id, *figures)
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if len({word for word in item if word.islower()} & set(doc)) > 1
+        for figures in plain_leak(item, doc)
+    ]
+    benchmark = table(enumerate(map(", ".join, items)), ITEMS)
+    leaks = decontamination.find_leaks(table(enumerate(map(", ".join, docs)), TEXTS), benchmark)
+    assert_same_rows(leaks["doc_id", "item_id", "matched_tokens", "changed_slots"], expected)
+    assert 20 < len(expected) < 80
+
+
 def test_a_benchmark_too_large_to_broadcast_drops_the_same(cases, benchmark, limit_broadcasts):
     limit_broadcasts(1)
     kept = by_id(decontamination.drop_contaminated(cases, benchmark), "text")
@@ -100,9 +181,7 @@ def test_awkward_rows_get_defined_results(table, awkward):
     leaked = table(enumerate([prose(1), prose(14)]), ITEMS)
     flagged = decontamination.flag_contaminated(awkward, leaked).collect()
     assert len(flagged) == awkward.count()
-    assert_same_rows(
-        [row[:1] for row in flagged if row.contaminated], [(1,), (1,), (None,), (None,)]
-    )
+    assert_same_rows([row[:1] for row in flagged if row.contaminated], [(1,), (1,), (None,)])
     clean = [row for row in awkward.collect() if row.text not in (prose(1), prose(14))]
     assert_same_rows(decontamination.drop_contaminated(awkward, leaked), clean)
 
