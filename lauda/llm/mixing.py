@@ -8,6 +8,7 @@ documents of each length.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,7 +23,7 @@ from lauda.llm.rows import row_key, rows_for
 from lauda.operators.joins import salted_join
 from lauda.session import materialize
 
-KNAPSACK_TOKENS = 65_536
+EXCHANGE = 256
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source: Name = "source") -> DataFrame:
@@ -39,6 +40,7 @@ def plan_mix(
     budget: float = 1.0,
     max_epochs: int = 2,
     seed: int = 0,
+    exchange: int = EXCHANGE,
     doc_id: Name = "doc_id",
     source: Name = "source",
     size: Name | None = None,
@@ -48,6 +50,7 @@ def plan_mix(
     The sources share ``budget`` times the size of the corpus by ``weights``, a table of ``source``
     and ``weight``. No target is above ``max_epochs`` times its source; the excess goes to the
     other sources. ``size`` is a document's length in tokens, by default the words of ``text``.
+    ``exchange`` is that of ``fit_budget``.
 
     Returns a row for each input row: ``doc_id``, ``source``, ``size``, ``source_size``, the
     source's ``target``, ``copies`` and the tokens ``taken``. Reruns agree.
@@ -55,14 +58,15 @@ def plan_mix(
     Null is a source like any other, and a source without a positive weight is left out. A null or
     empty text has size 0 and comes along only with whole passes over its source. Documents are
     never cut, however long, so a source of few documents comes only as near to its target as they
-    allow. Repeated rows and null ids count as separate documents. Other columns are ignored, and
-    an empty table gives no rows.
+    allow, and of two equally near totals it takes the lower. The seed decides among documents of
+    one length. Repeated rows and null ids count as separate documents. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("budget must not be negative, and max_epochs must be at least 1.")
     length = word_count("text") if size is None else F.greatest(column(size), F.lit(0))
     sizes = materialize(pick(docs, doc_id=doc_id, source=source, size=length.cast("long")))
-    quotas = materialize(_quotas(sizes, weights, budget, max_epochs, seed))
+    quotas = materialize(_quotas(sizes, weights, budget, max_epochs, seed, exchange))
 
     drawn = sizes.select(
         "doc_id",
@@ -94,65 +98,78 @@ def mix_documents(
 
 
 def fit_budget(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int, reserve: int = KNAPSACK_TOKENS
+    lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int, exchange: int = EXCHANGE
 ) -> np.ndarray:
     """How many documents of each length to take, so that their tokens come nearest the budget.
 
-    All but the last ``reserve`` tokens are taken from every length in proportion, which keeps the
-    mix of short and long documents. The knapsack fills the rest, so its table stays small.
+    Every length starts with its share, which keeps the mix of short and long documents and misses
+    the budget by less than one of them. The knapsack then both adds documents and hands them back.
+    Its window of totals widens until the budget is met, up to ``exchange`` times the longest
+    document. For a budget up to that size, the result is therefore the best of all choices.
     """
-    taken = np.zeros_like(counts)
-    if budget > reserve:
-        share, owed = (budget - reserve) / int(lengths @ counts), 0.0
-        for index in np.argsort(-lengths)[: np.count_nonzero(lengths)]:
-            owed += share * counts[index] * lengths[index]
-            taken[index] = min(counts[index], int(owed / lengths[index]))
-            owed -= taken[index] * lengths[index]
-    return taken + _bounded_knapsack(lengths, counts - taken, budget - int(lengths @ taken), seed)
+    taken, owed = np.zeros_like(counts), 0.0
+    if not (tokens := int(lengths @ counts)):
+        return taken
+    for index in np.argsort(-lengths)[: np.count_nonzero(lengths)]:
+        owed += budget / tokens * counts[index] * lengths[index]
+        taken[index] = min(counts[index], int(owed / lengths[index]))
+        owed -= taken[index] * lengths[index]
+
+    unit = int(np.gcd.reduce(lengths))
+    steps, gap = lengths // unit, (budget - int(lengths @ taken)) / unit
+    window = 2 * int(steps.max())
+    widest = min(exchange * int(steps.max()), budget // unit) + window
+    while True:
+        moves = _bounded_knapsack(steps, counts - taken, taken, gap, window, seed)
+        if steps @ moves == math.ceil(gap - 0.5) or window == widest:
+            return taken + moves
+        window = min(4 * window, widest)
 
 
 def _bounded_knapsack(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int
+    lengths: np.ndarray, spare: np.ndarray, taken: np.ndarray, gap: float, window: int, seed: int
 ) -> np.ndarray:
-    """The counts whose total is nearest the budget; of two equally near totals, the lower."""
-    ceiling = 2 * budget
+    """The changes in the counts whose total is nearest the gap; of two equally near, the lower."""
     bundles = []
-    for index in np.flatnonzero(lengths):
-        # Bundles of 1, 2, 4 ... documents can make up every count that is to be had.
-        left, step = min(counts[index], ceiling // lengths[index]), 1
-        while left > 0:
-            bundles.append((index, min(step, left)))
-            left, step = left - step, 2 * step
-
-    reachable = np.zeros(ceiling + 1, bool)
-    reachable[0] = True
-    last_bundle = np.zeros(ceiling + 1, np.int64)
+    for sign, available in ((1, spare), (-1, taken)):
+        for index in np.flatnonzero(lengths):
+            # Bundles of 1, 2, 4 ... documents can make up every count that is to be had.
+            left, step = min(available[index], window // lengths[index]), 1
+            while left > 0:
+                bundles.append((index, sign * min(step, left)))
+                left, step = left - step, 2 * step
+
+    # Place i of the tables stands for a change of i - window tokens.
+    reachable, last_bundle = np.zeros(2 * window + 1, bool), np.zeros(2 * window + 1, np.int32)
+    reachable[window] = True
     for number in np.random.default_rng(seed).permutation(len(bundles)):
-        if reachable[budget]:
+        if reachable.take(window + math.ceil(gap - 0.5), mode="clip"):
             break
         index, count = bundles[number]
         weight = lengths[index] * count
-        reached = weight + np.flatnonzero(reachable[:-weight] & ~reachable[weight:])
+        low, high = max(weight, 0), len(reachable) + min(weight, 0)
+        fresh = reachable[low - weight : high - weight] & ~reachable[low:high]
+        reached = low + np.flatnonzero(fresh)
         reachable[reached], last_bundle[reached] = True, number
 
-    totals = np.flatnonzero(reachable)
-    total, taken = totals[np.abs(totals - budget).argmin()], np.zeros_like(counts)
+    totals = np.flatnonzero(reachable) - window
+    total, moves = totals[np.abs(totals - gap).argmin()], np.zeros_like(taken)
     while total:
-        index, count = bundles[last_bundle[total]]
-        taken[index] += count
+        index, count = bundles[last_bundle[window + total]]
+        moves[index] += count
         total -= lengths[index] * count
-    return taken
+    return moves
 
 
 def _quotas(
-    sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: int, seed: int
+    sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: int, seed: int, exchange: int
 ) -> DataFrame:
     """For each source and length: its ``count``, whole ``epochs`` and the ``quota`` beyond them."""
 
     def fit(lengths: pa.Table) -> pa.Table:
         lengths = lengths.sort_by("size")
-        rest = lengths["rest"][0].as_py()
-        quota = fit_budget(lengths["size"].to_numpy(), lengths["count"].to_numpy(), rest, seed)
+        histogram = lengths["size"].to_numpy(), lengths["count"].to_numpy()
+        quota = fit_budget(*histogram, lengths["rest"][0].as_py(), seed, exchange)
         return lengths.append_column("quota", pa.array(quota))
 
     # Inside a struct, a null source joins like any other.

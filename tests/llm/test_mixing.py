@@ -11,6 +11,7 @@ from tests.support import assert_same_rows
 
 SIZES = "doc_id long, source string, tokens long"
 WEIGHTS = "source string, weight double"
+LENGTHS = st.integers(0, 60) | st.integers(5_000, 40_000)
 
 
 def reshared_targets(sizes, weights, budget, epochs):
@@ -27,7 +28,7 @@ def reshared_targets(sizes, weights, budget, epochs):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(0, 60), st.integers(1, 5), min_size=1, max_size=4), st.data())
+@given(st.dictionaries(LENGTHS, st.integers(1, 7), min_size=1, max_size=4), st.data())
 def test_the_knapsack_comes_as_near_as_any_choice(histogram, data):
     lengths, counts = map(np.array, zip(*histogram.items()))
     budget = data.draw(st.integers(0, int(lengths @ counts)))
@@ -39,6 +40,11 @@ def test_the_knapsack_comes_as_near_as_any_choice(histogram, data):
     assert (0 <= taken).all() and (taken <= counts).all()
 
 
+def test_long_documents_are_handed_back_for_an_exact_fit():
+    lengths, counts = np.array([6_500, 17_500, 19_000]), np.array([1, 2, 10])
+    assert mixing.fit_budget(lengths, counts, 111_000, seed=0).tolist() == [0, 2, 4]
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_mix_of_lengths():
     lengths = np.arange(3_000)
     counts = 10**9 // (lengths + 1)
