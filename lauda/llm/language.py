@@ -19,61 +19,75 @@ from pyspark.sql import functions as F
 
 from lauda.llm import arrays
 from lauda.llm.columns import Name, column, pick
+from lauda.operators.joins import broadcast_limit
+from lauda.session import materialize
 
 UNDETERMINED = "und"
+TOLERANCE = 1e-3
 
 _ORDERS = (1, 3, 5)
 _BUCKET_BITS = 18
 _GRAM_BASE = np.uint32(0x9E3779B1)
 _STRETCH_CHARACTERS = 48
 _SMOOTHING = 0.01
-_EM_STEPS = 12
+_CELL_BYTES, _LANGUAGES_IN_A_TASK = 8, 16
 # N-grams overlap, so their product would count the evidence of each character several times.
 _TEMPERATURE = 2.0 * len(_ORDERS)
-# The log probability of every n-gram in a language that was not learned: between chance and what
-# a learned language gives an n-gram that it has never seen.
-_STRANGER = np.log(_SMOOTHING**0.5 / 2**_BUCKET_BITS)
 _ANY_LETTER = r"\p{L}"
 _PREDICTION = "struct<lang_pred: string, score: double, proportions: map<string, double>>"
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """For each language, the log probability of every n-gram bucket: 1 MiB a language."""
+    """The log probability of every n-gram bucket in each of the ``languages``.
+
+    ``seen`` lists, for each language, the buckets that it has and their log probabilities. All
+    others have that of ``unseen``.
+    """
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    seen: tuple[tuple[np.ndarray, np.ndarray], ...]
+    unseen: np.ndarray
 
 
 def learn_languages(
-    docs: DataFrame, *, max_languages: int = 256, text: Name = "text", lang: Name = "lang"
+    docs: DataFrame, *, text: Name = "text", lang: Name = "lang"
 ) -> LanguageProfiles:
-    """Count the n-grams of all labelled texts, whole and with repeats.
+    """Count the n-grams of all labelled texts, whole and with repeats, in any number of languages.
 
     Rows without a label or without a letter teach nothing. The profiles go to every executor, so
-    more than ``max_languages`` labels are refused.
+    they are measured first. Beyond the broadcast limit, neighbouring buckets are added together
+    until they fit, and every n-gram still counts.
     """
-    labelled = pick(docs, lang=column(lang).cast("string"), text=text).dropna(subset="lang")
-    names = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
-    if len(names) > max_languages:
-        raise ValueError(f"There are more than {max_languages} language labels.")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(names), 2**_BUCKET_BITS), np.int64)
+        held = {}
+
+        def release(name: str) -> pa.RecordBatch:
+            buckets = np.flatnonzero(counts := held.pop(name))
+            columns = [pa.repeat(name, len(buckets)), buckets.astype(np.int32), counts[buckets]]
+            return pa.record_batch(columns, ["lang", "bucket", "count"])
+
         for batch in batches:
-            for name in batch["lang"].unique():
+            for name in batch["lang"].unique().to_pylist():
+                counts = held.setdefault(name, np.zeros(2**_BUCKET_BITS, np.int64))
                 texts = batch["text"].filter(pc.equal(batch["lang"], name))
                 for rows in arrays.slices(texts):
                     found = np.bincount(_gram_buckets(texts[rows])[0].ravel())
-                    counts[names.index(name.as_py()), : len(found)] += found
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
+                    counts[: len(found)] += found
+                if len(held) > _LANGUAGES_IN_A_TASK:
+                    yield release(name)
+        yield from map(release, list(held))
 
-    partial = labelled.mapInArrow(count, "cell long, count long")
-    summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(names), 2**_BUCKET_BITS), np.float32)
-    counts.ravel()[summed["cell"].to_numpy()] = summed["count"].to_numpy()
-    return _smoothed(names, counts)
+    labelled = pick(docs, lang=column(lang).cast("string"), text=text).dropna(subset="lang")
+    cells = labelled.mapInArrow(count, "lang string, bucket int, count long")
+    for bits in range(_BUCKET_BITS, 0, -1):
+        cells = materialize(cells.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
+        if cells.count() * _CELL_BYTES <= broadcast_limit(docs.sparkSession):
+            listed = cells.groupBy("lang").agg(F.collect_list(F.struct("bucket", "count")))
+            return _smoothed(listed.toDF("lang", "cells").toArrow().sort_by("lang"), 2**bits)
+        cells = cells.withColumn("bucket", F.shiftright("bucket", 1))
+    raise ValueError("The language labels alone exceed the broadcast limit.")
 
 
 def identify_languages(
@@ -81,6 +95,7 @@ def identify_languages(
     profiles: LanguageProfiles,
     *,
     penalty: float = 8.0,
+    tolerance: float = TOLERANCE,
     doc_id: Name = "doc_id",
     text: Name = "text",
 ) -> DataFrame:
@@ -90,12 +105,13 @@ def identify_languages(
     as ``lang_pred``, and a ``score`` from 0 to 1. That is the largest proportion, times the
     certainty that this share of the text is in no other language, learned or not. ``penalty`` is
     the log likelihood that a further language must gain, besides the usual cost of a parameter.
+    EM goes on for each text until a step gains no more than ``tolerance``.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if no language
     was learned. Ties go to the language that sorts first. Null ids and repeated rows pass
     through, other columns are ignored, and an empty table gives no rows.
     """
-    prediction = _prediction(docs.sparkSession, profiles, penalty, text)
+    prediction = _prediction(docs.sparkSession, profiles, penalty, tolerance, text)
     return pick(docs, doc_id=doc_id, found=prediction).select("doc_id", "found.*")
 
 
@@ -105,6 +121,7 @@ def keep_identified(
     *,
     min_score: float = 0.5,
     penalty: float = 8.0,
+    tolerance: float = TOLERANCE,
     text: Name = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose text has a language with a score of ``min_score`` or more.
@@ -114,12 +131,12 @@ def keep_identified(
     lettered = docs.where(column(text).rlike(_ANY_LETTER))
     if not profiles.languages:
         return lettered
-    prediction = _prediction(docs.sparkSession, profiles, penalty, text)
+    prediction = _prediction(docs.sparkSession, profiles, penalty, tolerance, text)
     return lettered.where(prediction.score >= min_score)
 
 
 def infer_mixtures(
-    log_likelihoods: np.ndarray, sizes: np.ndarray, penalty: float
+    log_likelihoods: np.ndarray, sizes: np.ndarray, penalty: float, tolerance: float = TOLERANCE
 ) -> tuple[np.ndarray, np.ndarray]:
     """Proportions by language and document, and the posterior by language and stretch.
 
@@ -130,7 +147,7 @@ def infer_mixtures(
     starts, documents = np.cumsum(sizes) - sizes, np.arange(len(sizes))
     likelihoods = np.exp(np.maximum(log_likelihoods - log_likelihoods.max(axis=0), -200))
     alone = np.add.reduceat(np.log(likelihoods), starts, axis=1)
-    unrestricted, _ = _maximise(likelihoods, sizes, np.ones_like(alone))
+    unrestricted, _ = _maximise(likelihoods, sizes, np.ones_like(alone), tolerance)
 
     proportions, best = np.zeros_like(alone), alone.max(axis=0)
     proportions[alone.argmax(axis=0), documents] = 1
@@ -139,7 +156,7 @@ def infer_mixtures(
         members = proportions > 0
         members[candidates, documents] = True
         stretches = likelihoods[:, np.repeat(growing, sizes)]
-        trial, reached = _maximise(stretches, sizes[growing], members[:, growing])
+        trial, reached = _maximise(stretches, sizes[growing], members[:, growing], tolerance)
         pays = reached - best[growing] > cost[growing]
         growing[growing] = pays
         proportions[:, growing], best[growing] = trial[:, pays], reached[pays]
@@ -150,15 +167,23 @@ def infer_mixtures(
 
 
 def _maximise(
-    likelihoods: np.ndarray, sizes: np.ndarray, members: np.ndarray
+    likelihoods: np.ndarray, sizes: np.ndarray, members: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """EM over each document's member languages: its proportions, and its log likelihood."""
-    starts, proportions = np.cumsum(sizes) - sizes, members / members.sum(axis=0)
-    for _ in range(_EM_STEPS):
-        joint = likelihoods * np.repeat(proportions, sizes, axis=1)
-        proportions = np.add.reduceat(joint / joint.sum(axis=0), starts, axis=1) / sizes
-    mixed = (likelihoods * np.repeat(proportions, sizes, axis=1)).sum(axis=0)
-    return proportions, np.add.reduceat(np.log(mixed), starts)
+    proportions, reached = members / members.sum(axis=0), np.full(len(sizes), -np.inf)
+    active = np.arange(len(sizes))
+    while len(active):
+        starts = np.cumsum(sizes) - sizes
+        joint = likelihoods * np.repeat(proportions[:, active], sizes, axis=1)
+        mixed = joint.sum(axis=0)
+        fits = np.add.reduceat(np.log(mixed), starts)
+        moving = fits - reached[active] > tolerance
+        reached[active] = fits
+        expected = np.add.reduceat(joint / mixed, starts, axis=1) / sizes
+        proportions[:, active[moving]] = expected[:, moving]
+        likelihoods = likelihoods.compress(np.repeat(moving, sizes), axis=1)
+        active, sizes = active[moving], sizes[moving]
+    return proportions, reached
 
 
 def _gram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -180,35 +205,42 @@ def _gram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.diff(np.searchsorted(positions, chars.bounds))
 
 
-def _smoothed(names: list[str], counts: np.ndarray) -> LanguageProfiles:
+def _smoothed(counts: pa.Table, buckets: int) -> LanguageProfiles:
     """Blend in a background that all share, so an n-gram that none has seen favours none."""
-    learned = np.flatnonzero(counts.any(axis=1))
-    shares = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
-    background = (shares.sum(axis=0) + 2.0**-_BUCKET_BITS) / (len(learned) + 1)
-    blended = (1 - _SMOOTHING) * shares + _SMOOTHING * background
-    return LanguageProfiles(tuple(names[index] for index in learned), np.log(blended))
+    shares, background = [], np.full(buckets, 1 / buckets)
+    for cells in counts["cells"]:
+        places, found = (field.to_numpy() for field in cells.values.flatten())
+        shares.append((places, found / found.sum()))
+        background[places] += shares[-1][1]
+    background *= _SMOOTHING / (len(shares) + 1)
+    seen = tuple(
+        (places, np.log((1 - _SMOOTHING) * share + background[places], dtype=np.float32))
+        for places, share in shares
+    )
+    names = tuple(counts["lang"].to_pylist())
+    return LanguageProfiles(names, seen, np.log(background, dtype=np.float32))
 
 
 def _prediction(
-    spark: SparkSession, profiles: LanguageProfiles, penalty: float, text: Name
+    spark: SparkSession, profiles: LanguageProfiles, penalty: float, tolerance: float, text: Name
 ) -> Column:
-    names, table = profiles.languages, spark.sparkContext.broadcast(profiles.log_probabilities)
+    fields = spark.sparkContext.broadcast(vars(profiles))
     shares = pa.map_(pa.string(), pa.float64())
     kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "proportions": shares})
 
     @F.arrow_udf(_PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
-        found = (
-            _predict(texts[rows], names, table.value, penalty) for rows in arrays.slices(texts)
-        )
+        model = LanguageProfiles(**fields.value)
+        found = (_predict(texts[rows], model, penalty, tolerance) for rows in arrays.slices(texts))
         return pa.array([row for rows in found for row in rows], kind)
 
     return predict(F.when(column(text).rlike(_ANY_LETTER), column(text)))
 
 
 def _predict(
-    texts: pa.Array, names: tuple[str, ...], table: np.ndarray, penalty: float
+    texts: pa.Array, profiles: LanguageProfiles, penalty: float, tolerance: float
 ) -> list[tuple]:
+    names, kept_buckets = profiles.languages, len(profiles.unseen)
     results = [(UNDETERMINED, 0.0, [])] * len(texts)
     buckets, lengths = _gram_buckets(texts)
     rows = np.flatnonzero(lengths)
@@ -220,14 +252,21 @@ def _predict(
     owner = arrays.owners(sizes)
     into_text = arrays.offsets(sizes) * lengths[owner] // sizes[owner]
     cuts = (np.cumsum(lengths) - lengths)[owner] + into_text
-    evidence = [np.add.reduceat(profile.take(buckets).sum(axis=0), cuts) for profile in table]
+    buckets >>= _BUCKET_BITS + 1 - kept_buckets.bit_length()
+    evidence = []
+    for places, log_probabilities in profiles.seen:
+        profile = profiles.unseen.copy()
+        profile[places] = log_probabilities
+        evidence.append(np.add.reduceat(profile.take(buckets).sum(axis=0), cuts))
     log_likelihoods = np.array(evidence, np.float64) / _TEMPERATURE
-    proportions, posterior = infer_mixtures(log_likelihoods, sizes, penalty)
+    proportions, posterior = infer_mixtures(log_likelihoods, sizes, penalty, tolerance)
 
     top = proportions.argmax(axis=0)
     in_top = posterior[top[owner], np.arange(len(owner))]
     rivals = np.add.reduceat(log_likelihoods * in_top, np.cumsum(sizes) - sizes, axis=1)
-    stranger = proportions.max(axis=0) * lengths * len(_ORDERS) * _STRANGER / _TEMPERATURE
+    # In a language that was not learned, an n-gram lies between chance and one that is unseen.
+    unlearned = np.log(_SMOOTHING**0.5 / kept_buckets)
+    stranger = proportions.max(axis=0) * lengths * len(_ORDERS) * unlearned / _TEMPERATURE
     certainty = np.exp(rivals - np.logaddexp.reduce([*rivals, stranger], axis=0))
     scores = np.minimum(proportions * certainty, 1.0)
     for row, best, score, shares in zip(rows, top, scores.T.tolist(), proportions.T.tolist()):

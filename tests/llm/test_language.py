@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -49,6 +50,49 @@ def test_em_finds_the_likeliest_mixture_and_the_penalty_decides_the_set():
     assert proportions(gain + 0.1).tolist() == [1, 0, 0]
 
 
+def test_em_runs_until_it_settles_where_the_languages_are_hard_to_tell_apart():
+    log_likelihoods = np.zeros((2, 40_000))
+    log_likelihoods[0, :20_200] = log_likelihoods[1, 20_200:] = 0.2
+    grid = np.linspace(0, 1, 2001)
+    fits = np.log(np.outer(grid, [1, -1]) * np.expm1(0.2) + [1, np.exp(0.2)]) @ [20_200, 19_800]
+    proportions, _ = language.infer_mixtures(log_likelihoods, np.array([40_000]), 8.0, 1e-7)
+    assert proportions[0, 0] == pytest.approx(grid[fits.argmax()], abs=0.001)
+
+
+def test_scores_match_plain_n_gram_counts(table):
+    def grams(text):
+        ended = [f"{word} " for word in text.split()]
+        return [(n, w[: i + 1][-n:]) for w in ended for i in range(len(w)) for n in (1, 3, 5)]
+
+    known = {"aa": "tama mata tam", "bb": "mata atam amat ma"}
+    counts = [Counter(grams(text)) for text in known.values()]
+
+    def expected(text):
+        shares = np.array([[own[gram] / own.total() for gram in grams(text)] for own in counts])
+        blended = 0.99 * shares + 0.01 * (shares.sum(axis=0) + 2**-18) / 3
+        odds = np.prod(blended ** (1 / 6), axis=1)
+        stranger = (0.1 * 2**-18) ** (len(grams(text)) / 6)
+        return text, list(known)[odds.argmax()], odds.max() / (odds.sum() + stranger)
+
+    profiles = language.learn_languages(table(known.items(), "lang string, text string"))
+    texts = sorted(["mata", "tam ma", "amat", "tamo", "ox"])
+    docs = table(zip(texts, texts), "doc_id string, text string")
+    for row, text in zip(sorted(language.identify_languages(docs, profiles).collect()), texts):
+        assert row[:3] == pytest.approx(expected(text), abs=1e-4)
+
+
+@pytest.mark.parametrize(("limit", "is_folded"), [(2**27, False), (50_000, True)])
+def test_three_hundred_languages_fit_the_broadcast_limit(table, limit_broadcasts, limit, is_folded):
+    limit_broadcasts(limit)
+    alphabets = ["".join(chr(0xAC00 + 8 * code + i) for i in range(8)) for code in range(300)]
+    docs = table([(n, f"{word} " * 9, f"l{n}", "s") for n, word in enumerate(alphabets)], DOCUMENTS)
+    profiles = language.learn_languages(docs)
+    assert sum(part.nbytes for cells in profiles.seen for part in cells) <= limit
+    assert (len(profiles.unseen) < 2**18) == is_folded
+    found = by_id(language.identify_languages(docs, profiles), "lang_pred")
+    assert np.mean([name == f"l{n}" for n, name in found.items()]) > 0.99
+
+
 def test_texts_without_a_main_known_language_are_rejected(table, profiles):
     even = " ".join(prose(5, 200, lang) for lang in SYLLABLES)
     texts = [prose(6, lang="cc"), "kamita", even, "ελληνικά γράμματα " * 9, "12 + 3", "", None]
@@ -79,5 +123,3 @@ def test_without_labels_nothing_is_identified(awkward, no_documents, profiles):
     )
     assert language.identify_languages(no_documents, profiles).count() == 0
     assert profiles.languages == tuple(SYLLABLES)
-    with pytest.raises(ValueError, match="more than 1"):
-        language.learn_languages(awkward, max_languages=1)
