@@ -6,7 +6,8 @@ token of a corpus. In a parcel a sorted or repetitive column takes a byte or two
 
 from __future__ import annotations
 
-import pickle
+import io
+import json
 from collections.abc import Callable, Iterable
 from itertools import pairwise
 from types import SimpleNamespace
@@ -51,8 +52,8 @@ class Mailbox:
         senders, bodies = self.bodies(kind)
         if not bodies:
             return None
-        parcels = [pickle.loads(body) for body in bodies]
-        columns = {name: [_expand(*parcel[name]) for parcel in parcels] for name in parcels[0]}
+        parcels = list(map(_unpacked, bodies))
+        columns = {name: [parcel[name] for parcel in parcels] for name in parcels[0]}
         sizes = np.array([len(values) for values in next(iter(columns.values()))])
         joined = {name: np.concatenate(parts) for name, parts in columns.items()}
         return SimpleNamespace(sender=senders[arrays.owners(sizes)], **joined)
@@ -103,9 +104,19 @@ def totals(parcels: DataFrame) -> dict[str, int]:
 
 
 def _packed(columns: dict[str, np.ndarray]) -> bytes:
-    return pickle.dumps(
-        {name: tuple(map(_compress, _parts(values))) for name, values in columns.items()}
-    )
+    """A line of JSON that describes the parts of each column, and then their bytes."""
+    parts = {name: list(map(_compress, _parts(values))) for name, values in columns.items()}
+    layout = {name: [(*form, len(body)) for *form, body in parts[name]] for name in parts}
+    bodies = (body for name in parts for *_, body in parts[name])
+    return b"".join([json.dumps(layout).encode(), b"\n", *bodies])
+
+
+def _unpacked(parcel: bytes) -> dict[str, np.ndarray]:
+    stream = io.BytesIO(parcel)
+    return {
+        name: _expand(*[(*form, stream.read(size)) for *form, size in parts])
+        for name, parts in json.loads(stream.readline()).items()
+    }
 
 
 def _parts(values: np.ndarray) -> Iterable[np.ndarray]:

@@ -9,6 +9,8 @@ The model keeps every word and pair, and is never in one place:
 - A *block* is a few megabytes of documents. It asks for each of its distinct pairs once.
 - A *cell* of a square grid holds the pairs whose two words hash to its row and column, so even
   the commonest word is spread over a whole row and column.
+- *Relays* stand between the two once there are more cells than one sender should address. They
+  merge equal pairs on the way, so parcels stay large and nobody hears from every block.
 - A *ledger* holds a range of the vocabulary: the totals of each word's restaurant, and the word's
   seating in the parent.
 
@@ -47,6 +49,7 @@ class Sampling:
     ``samples`` sweeps are averaged, after ``burn_in`` that are not. Without a ``discount``, each
     level's is estimated from how many of its dishes have one and two customers. ``block_bytes``
     and ``cell_bytes`` are the text that a block and a cell stand for; they bound a task's memory.
+    No block or relay sends questions to more than ``fan_out`` others, which changes no score.
     """
 
     burn_in: int = 2
@@ -56,12 +59,15 @@ class Sampling:
     seed: int = 0
     block_bytes: int = 8 * 2**20
     cell_bytes: int = 16 * 2**20
+    fan_out: int = 4096
 
     def __post_init__(self):
         if self.burn_in < 0 or self.samples < 1 or self.strength <= 0:
             raise ValueError("There must be a sample, no negative burn-in and a positive strength.")
         if self.discount is not None and not 0 < self.discount < 1:
             raise ValueError("The discount must lie between 0 and 1.")
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2.")
 
 
 def score_documents(
@@ -82,8 +88,8 @@ def score_documents(
 
     Texts count whole, and a null or empty one is just its end token. A null ``learn`` is false.
     With nothing to learn from, every token is the one unknown word and both scores are 0. Null ids
-    pass through and repeated rows count again. Other columns are ignored, and an empty table gives
-    no rows.
+    pass through and repeated rows count again. Equal texts tie exactly. Other columns are ignored,
+    and an empty table gives no rows.
     """
     sampling = sampling or Sampling()
     rows = pick(docs, doc_id=doc_id, learned=F.lit(learn).eqNullSafe(True), text=or_empty(text))
@@ -92,15 +98,23 @@ def score_documents(
 
     # In a fixed order, a task that is run again cuts the same blocks as before.
     ordered = rows.sortWithinPartitions(*rows.columns).withColumn("task", F.spark_partition_id())
-    cut = partial(restaurants.cut_blocks, side=side, block_bytes=sampling.block_bytes)
-    asked = ordered.mapInArrow(cut, parcels.SCHEMA)
+    first, *further = _spans(side * side, sampling.fan_out)
+    cut = partial(restaurants.cut_blocks, side=side, span=first, block_bytes=sampling.block_bytes)
+    asked, relays = ordered.mapInArrow(cut, parcels.SCHEMA), []
+    for span in further:
+        relay = partial(restaurants.relay_pairs, side=side, span=span)
+        relays.append(_store(deliver(asked, relay)))
+        asked = of_kind(relays[-1], "pairs")
     cells = _store(deliver(asked, partial(restaurants.open_cell, side=side)))
     ledgers = _store(deliver(of_kind(cells, "words"), restaurants.open_ledger))
     franchise = _franchise(totals(cells.union(ledgers)), sampling)
     answers = _answers(cells, ledgers, franchise, sampling)
+    for kept in reversed(relays):
+        at_relays = of_kind(kept, "askers", "places").union(answers)
+        answers = deliver(at_relays, restaurants.relay_answers)
 
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_SCORE_COLUMNS)])
-    at_blocks = of_kind(cells, "rows", "layout").union(answers)
+    at_blocks = of_kind(relays[0] if relays else cells, "rows", "layout").union(answers)
     scored = at_blocks.groupBy("to").applyInArrow(restaurants.score_block, schema)
     log_total = math.log10(franchise.tokens + franchise.types + 1)
     return scored.select(
@@ -115,6 +129,13 @@ def score_documents(
     )
 
 
+def _spans(cells: int, fan_out: int) -> list[int]:
+    """The span of each of the fewest legs that lead to any cell. The last is 1."""
+    legs = math.ceil(math.log(cells, fan_out))
+    fan = math.ceil(cells ** (1 / legs))
+    return [fan**power for power in reversed(range(legs))]
+
+
 def _franchise(counts: dict[str, int], sampling: Sampling) -> Franchise:
     def prior(level: str) -> Prior:
         once, twice = counts.get(f"{level}_once", 0), counts.get(f"{level}_twice", 0)

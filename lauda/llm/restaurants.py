@@ -1,7 +1,8 @@
-"""What the blocks, cells and ledgers of ``pitman_yor`` do with the parcels that they receive.
+"""What the blocks, relays, cells and ledgers of ``pitman_yor`` do with their parcels.
 
 Questions are sent in sorted order and answered in the order asked, so an answer needs no key.
-Cells and ledgers share the addresses from 0; the addresses of blocks lie above them.
+Relays, cells and ledgers share the addresses from 0; the addresses of blocks lie above them. A leg
+with a ``span`` takes a question to within that many addresses of its cell.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ class Sweep(NamedTuple):
 
 
 def cut_blocks(
-    batches: Iterator[pa.RecordBatch], side: int, block_bytes: int
+    batches: Iterator[pa.RecordBatch], side: int, span: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut a task's rows into blocks, and yield the parcels of each."""
     blocks = (
@@ -51,11 +52,11 @@ def cut_blocks(
     )
     for number, block in enumerate(blocks):
         mailbox = Mailbox((block["task"][0].as_py() + 1) * _ADDRESSES_PER_TASK + number)
-        open_block(mailbox, block, side)
+        open_block(mailbox, block, side, span)
         yield from mailbox.outgoing().to_batches()
 
 
-def open_block(mailbox: Mailbox, block: pa.RecordBatch, side: int) -> None:
+def open_block(mailbox: Mailbox, block: pa.RecordBatch, side: int, span: int) -> None:
     """Block: count its pairs for the cells, and note which row each token belongs to."""
     hashes, tokens, rows = _tokenise(block["text"])
     # Arrow would hold on to the memory of the split text, which NumPy cannot reuse.
@@ -65,27 +66,37 @@ def open_block(mailbox: Mailbox, block: pa.RecordBatch, side: int) -> None:
     contexts, words = (hashes[part] for part in np.divmod(pairs, len(hashes)))
     counts = np.bincount(index[np.asarray(block["learned"])[rows]], minlength=len(pairs))
 
-    cell = _range_of(contexts, side) * side + _range_of(words, side)
-    order = np.argsort(cell, kind="stable")
-    mailbox.send(
-        "pairs", cell[order], context=contexts[order], word=words[order], count=counts[order]
-    )
-    question, row = np.divmod(np.sort(_inverse(order)[index] * len(block) + rows), len(block))
+    lane = xxhash.xxh32_intdigest(b"%d" % mailbox.address) % span
+    places = _ask(mailbox, (contexts, words, counts), side, span, lane)
+    question, row = np.divmod(np.sort(places[index] * len(block) + rows), len(block))
     mailbox.keep("layout", question=question, row=row)
     mailbox.keep_bytes("rows", _serialised(block.drop_columns(["text", "task"])))
 
 
+def relay_pairs(mailbox: Mailbox, side: int, span: int) -> None:
+    """Relay: merge equal pairs, note who asked for what, and ask on."""
+    if mailbox.address >= _ADDRESSES_PER_TASK:
+        _pass_on(mailbox, "rows", "layout")
+        return
+    hashes, context, word, count = _merge_questions(mailbox)
+    pairs, lane = (hashes[context], hashes[word], count), mailbox.address % span
+    mailbox.keep("places", place=_ask(mailbox, pairs, side, span, lane))
+
+
+def relay_answers(mailbox: Mailbox) -> None:
+    """Relay: hand each answer back to all who asked for it."""
+    askers, places, answers = map(mailbox.read, ("askers", "places", "answers"))
+    asked = places.place[askers.pair]
+    mailbox.send("answers", askers.block, cost=answers.cost[asked], count=answers.count[asked])
+
+
 def open_cell(mailbox: Mailbox, side: int) -> None:
     """Cell: merge the blocks' counts, note who asked for what, and report to the ledgers."""
     if mailbox.address >= _ADDRESSES_PER_TASK:
         _pass_on(mailbox, "rows", "layout")
         return
-    asked = mailbox.read("pairs")
-    hashes, index = _ranked(np.concatenate([asked.context, asked.word]))
-    size, (context, word) = len(hashes), np.split(index, 2)
-    pairs, index = np.unique(context * size + word, return_inverse=True)
-    (context, word), count = np.divmod(pairs, size), _sums(index, asked.count, len(pairs))
-    mailbox.keep("askers", block=asked.sender, pair=index)
+    hashes, context, word, count = _merge_questions(mailbox)
+    size = len(hashes)
     mailbox.keep("cell", context=context, word=word, count=count)
     mailbox.report(pairs_once=(count == 1).sum(), pairs_twice=(count == 2).sum())
 
@@ -205,6 +216,30 @@ def score_block(received: pa.Table) -> pa.Table:
     return rows
 
 
+def _ask(
+    mailbox: Mailbox, pairs: tuple[np.ndarray, ...], side: int, span: int, lane: int
+) -> np.ndarray:
+    """Send pairs and their counts towards their cells, and return the place of each answer."""
+    contexts, words, counts = pairs
+    cell = _range_of(contexts, side) * side + _range_of(words, side)
+    to = cell - cell % span + lane
+    order = np.argsort(to, kind="stable")
+    mailbox.send(
+        "pairs", to[order], context=contexts[order], word=words[order], count=counts[order]
+    )
+    return _inverse(order)
+
+
+def _merge_questions(mailbox: Mailbox) -> tuple[np.ndarray, ...]:
+    """Keep the askers. Return the hashes, and each distinct pair's places in them and its count."""
+    asked = mailbox.read("pairs")
+    hashes, index = _ranked(np.concatenate([asked.context, asked.word]))
+    context, word = np.split(index, 2)
+    pairs, index = np.unique(context * len(hashes) + word, return_inverse=True)
+    mailbox.keep("askers", block=asked.sender, pair=index)
+    return hashes, *np.divmod(pairs, len(hashes)), _sums(index, asked.count, len(pairs))
+
+
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted hashes of the distinct tokens, each token's place among them, and its row."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))

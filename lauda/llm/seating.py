@@ -13,9 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-EXACT_CUSTOMERS = 256
+from lauda.llm.stirling import log_seatings, log_stirling
 
+_LISTED_CUSTOMERS = 256
 _NEWTON_STEPS = 25
+_PROPOSALS_AT_ONCE = 96
 
 
 class Prior(NamedTuple):
@@ -40,12 +42,12 @@ def draw_tables(
 ) -> np.ndarray:
     """Reseat the customers of every dish, and return the number of tables that each has.
 
-    The draw is exact up to ``EXACT_CUSTOMERS``. For a busier dish it has the mean and variance of
-    the saddle-point expansion, whose error of a table or so is lost among that many customers.
+    The draw follows the exact law at every count. All outcomes of a quiet dish are listed, as that
+    is fastest, and a busy dish is drawn by rejection.
     """
     tables = np.minimum(customers, 1)
     log_weights = np.log(np.maximum(weights, 1e-300, dtype=np.float64))
-    few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
+    few = np.flatnonzero((customers > 1) & (customers <= _LISTED_CUSTOMERS))
     few = few[np.argsort(customers[few], kind="stable")]
     counts, firsts = np.unique(customers[few], return_index=True)
     stirling = log_stirling(int(counts.max(initial=1)), discount)
@@ -54,27 +56,56 @@ def draw_tables(
         log_odds = stirling[count, 1 : count + 1, None] + powers
         cumulative = np.exp(log_odds - log_odds.max(axis=0)).cumsum(axis=0)
         tables[dishes] += (cumulative < rng.random(len(dishes)) * cumulative[-1]).sum(axis=0)
-    many = np.flatnonzero(customers > EXACT_CUSTOMERS)
-    tables[many] += _further_tables(customers[many] - 1, log_weights[many], discount, rng)
+    if len(many := np.flatnonzero(customers > _LISTED_CUSTOMERS)):
+        tables[many] = _draw_by_rejection(customers[many], log_weights[many], discount, rng)
     return tables
 
 
-def log_stirling(most: int, discount: float) -> np.ndarray:
-    """At ``[c, t]``, the log of the total weight of all ways to seat c customers at t tables."""
-    table = np.full((most + 1, most + 1), -np.inf)
-    table[1, 1] = 0
-    for seated in range(1, most):
-        known = table[seated, 1 : seated + 1]
-        joining = np.log(seated - discount * np.arange(1, seated + 1))
-        table[seated + 1, 1 : seated + 1] = known + joining
-        table[seated + 1, 2 : seated + 2] = np.logaddexp(table[seated + 1, 2 : seated + 2], known)
-    return table
-
-
-def _further_tables(
-    others: np.ndarray, log_weights: np.ndarray, discount: float, rng: np.random.Generator
+def _draw_by_rejection(
+    customers: np.ndarray, log_weights: np.ndarray, discount: float, rng: np.random.Generator
 ) -> np.ndarray:
-    """The tables opened after the first, as a binomial count.
+    """The law is log-concave, so three of its points give a flat roof with geometric eaves."""
+
+    def log_odds(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        return log_seatings(customers[dishes], tables, discount) + tables * log_weights[dishes]
+
+    waiting = np.arange(len(customers))
+    mean, deviation = _likely_tables(customers - 1, log_weights, discount)
+    middle = np.clip(np.rint(mean), 2, customers - 1).astype(np.int64)
+    centre, sides = log_odds(waiting, middle), np.array([[-1], [1]])
+    reach, too_narrow = np.ceil(deviation / 2).astype(np.int64), np.ones(len(customers), bool)
+    while too_narrow.any():
+        reach[too_narrow] *= 2
+        edges = np.clip(middle + sides * reach, 1, customers)
+        drops = centre - np.array([log_odds(waiting, edge) for edge in edges])
+        spans, has_eave = np.abs(edges - middle), (edges > 1) & (edges < customers)
+        too_narrow = (has_eave & (drops < 0.25)).any(axis=0)
+    slopes = np.where(has_eave, drops / spans, 1)
+    roof = np.maximum(drops / spans * spans[::-1], 0).max(axis=0)
+    eaves = has_eave * np.exp(np.minimum(-drops - roof - slopes, 0)) / -np.expm1(-slopes)
+    areas = np.cumsum([*eaves, spans.sum(axis=0) + 1], axis=0)
+
+    drawn = np.zeros_like(customers)
+    while len(waiting):
+        dishes = np.tile(waiting, max(_PROPOSALS_AT_ONCE // len(waiting), 1))
+        parts = (areas[:, dishes] < rng.random(len(dishes)) * areas[-1, dishes]).sum(axis=0)
+        under_roof, eave = parts == 2, (parts % 2, dishes)
+        beyond = rng.geometric(-np.expm1(-slopes[eave]))
+        inside = rng.integers(edges[0, dishes], edges[1, dishes], endpoint=True)
+        proposed = np.where(under_roof, inside, edges[eave] + sides[parts % 2, 0] * beyond)
+        ceiling = np.where(under_roof, roof[dishes], -drops[eave] - beyond * slopes[eave])
+        possible = np.clip(proposed, 1, customers[dishes])
+        slack = centre[dishes] + ceiling - log_odds(dishes, possible)
+        accepted = (proposed == possible) & (rng.exponential(size=len(dishes)) >= slack)
+        drawn[dishes[accepted]] = proposed[accepted]
+        waiting = waiting[drawn[waiting] == 0]
+    return drawn
+
+
+def _likely_tables(
+    others: np.ndarray, log_weights: np.ndarray, discount: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Roughly the mean and the deviation of the tables, given the customers after the first.
 
     Table sizes are tilted by q ** size until they are expected to seat the other customers,
     which is where weight * q * (1 - q) ** (discount - 1) equals their number.
@@ -84,7 +115,6 @@ def _further_tables(
         log_q, log_rest = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
         slope = 1 - discount * np.exp(log_q)
         log_odds -= (log_weights + log_q + (discount - 1) * log_rest - np.log(others)) / slope
-    mean = np.maximum(np.exp(log_weights) / discount * -np.expm1(discount * log_rest), 1e-12)
-    chance = np.maximum(others * np.exp(log_rest) / slope / mean, 1e-12)
-    trials = np.clip(np.rint(mean / chance), np.ceil(mean), 2.0**62)
-    return np.minimum(rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1)), others)
+    further = np.exp(log_weights) / discount * -np.expm1(discount * log_rest)
+    variance = further - others * np.exp(log_rest) / slope
+    return 1 + further, np.sqrt(np.maximum(variance, 1))

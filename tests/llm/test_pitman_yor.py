@@ -1,13 +1,14 @@
 import math
+import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lauda.llm import queries, seating
+from lauda.llm import queries, seating, stirling
 from lauda.llm.parcels import Mailbox
 from lauda.llm.pitman_yor import Sampling, score_documents
 from tests.llm.support import TEXTS, by_id, prose
@@ -44,14 +45,27 @@ def test_tables_are_drawn_as_by_enumerating_all_seatings():
 @pytest.mark.parametrize(
     ("discount", "weight"), list(product([0.1, 0.5, 0.9], [0.01, 8, 300, 1e5]))
 )
-def test_busy_dishes_get_nearly_the_exact_distribution(discount, weight):
-    counts = np.arange(801)
-    log_odds = seating.log_stirling(800, discount)[800] + counts * math.log(weight)
-    exact = np.exp(log_odds - np.logaddexp.reduce(log_odds))
-    mean, rng = exact @ counts, np.random.default_rng(0)
-    drawn = seating.draw_tables(np.full(20_000, 800), np.full(20_000, weight), discount, rng)
-    assert drawn.mean() == pytest.approx(mean, abs=1.5, rel=0.01)
-    assert drawn.std() == pytest.approx(math.sqrt(exact @ (counts - mean) ** 2), abs=0.3, rel=0.05)
+def test_busy_dishes_get_the_exact_distribution(discount, weight):
+    log_odds = stirling.log_stirling(800, discount)[800] + np.arange(801) * math.log(weight)
+    exact, rng = np.exp(log_odds - np.logaddexp.reduce(log_odds)), np.random.default_rng(0)
+    drawn = seating.draw_tables(np.full(4_000, 800), np.full(4_000, weight), discount, rng)
+    # Kolmogorov's bound, which an exact sampler exceeds once in a thousand times.
+    gaps = np.cumsum(np.bincount(drawn, minlength=801) / len(drawn) - exact)
+    assert np.abs(gaps).max() < 1.95 / math.sqrt(len(drawn))
+
+
+@pytest.mark.parametrize("discount", [0.01, 0.5, 0.99])
+def test_the_integral_gives_the_stirling_numbers_of_the_recurrence(discount):
+    tables = np.arange(1, 601)
+    found = stirling.log_seatings(np.full(600, 600), tables, discount) + math.lgamma(601)
+    assert found == pytest.approx(stirling.log_stirling(600, discount)[600, 1:], abs=1e-6)
+
+    tables = np.geomspace(2, 10**9, 50).astype(np.int64)
+    customers = np.full(50, 10**9)
+    opening, joining = (stirling.log_seatings(customers, t, discount) for t in (tables - 1, tables))
+    stepped = np.logaddexp(opening, joining + np.log(customers - discount * tables))
+    one_more = stirling.log_seatings(customers + 1, tables, discount) + math.log(10**9 + 1)
+    assert one_more == pytest.approx(stepped, abs=1e-4)
 
 
 def test_parcels_restore_their_columns_in_the_order_of_the_senders():
@@ -102,6 +116,53 @@ def test_a_busy_restaurant_predicts_the_frequencies_of_its_dishes(table):
     assert chance["? a a"] / chance["? a"] == pytest.approx(pairs["a", "a"] / counts["a"], rel=0.01)
 
 
+def plain_scores(training, texts, discount, sweeps=60):
+    """A Chinese restaurant franchise of strength 1 that reseats one customer at a time."""
+    rng, dishes, customers, tables = random.Random(0), defaultdict(list), Counter(), Counter()
+    pairs = [pair for text in training for pair in pairwise([b"", *tokens(text)])]
+    uniform = 1 / (len({word for _, word in pairs}) + 1)
+
+    def odds(context, word):
+        parent = uniform if context is None else chance(None, word)
+        fresh = (1 + discount * tables[context]) * parent
+        return [*(size - discount for size in dishes[context, word]), fresh]
+
+    def chance(context, word):
+        return sum(odds(context, word)) / (1 + customers[context])
+
+    def move(context, word, change):
+        sizes = dishes[context, word]
+        weights = odds(context, word) if change > 0 else [*sizes, 0]
+        [place], seated = rng.choices(range(len(weights)), weights), [*sizes, 0]
+        seated[place] += change
+        dishes[context, word] = list(filter(None, seated))
+        customers[context] += change
+        if len(dishes[context, word]) != len(sizes):
+            tables[context] += change
+            if context is not None:
+                move(None, word, change)
+
+    asked, sums = [list(pairwise([b"", *tokens(text)])) for text in texts], Counter()
+    for sweep in range(2 * sweeps):
+        for pair in pairs:
+            if sweep:
+                move(*pair, -1)
+            move(*pair, 1)
+        if sweep >= sweeps:
+            sums.update({pair: chance(*pair) for own in asked for pair in own})
+    return [sum(math.log10(sums[pair] / sweeps) for pair in own) for own in asked]
+
+
+def test_scores_agree_with_a_plain_sampler_on_text_with_repeats(table):
+    rng, words = random.Random(1), [f"w{rank}" for rank in range(40)]
+    weights = [1 / (rank + 1) ** 1.8 for rank in range(40)]
+    texts = [" ".join(rng.choices(words, weights, k=100)) for _ in range(20)]
+    docs = table(enumerate(texts), TEXTS)
+    scored = sorted(score_documents(docs, F.col("doc_id") < 15, Sampling(discount=0.6)).collect())
+    expected = plain_scores(texts[:15], texts, 0.6)
+    assert [row.score for row in scored] == pytest.approx(expected, rel=0.02)
+
+
 def test_the_job_counts_exactly_and_beats_unigrams_on_held_out_text(spark, medium_corpus):
     texts = by_id(spark.read.parquet(f"{medium_corpus}/documents.parquet"), "text")
     held_out = {key: zlib.crc32(b"%d" % key) % 7 == 2 for key in texts}
@@ -121,12 +182,12 @@ def test_the_job_counts_exactly_and_beats_unigrams_on_held_out_text(spark, mediu
     assert base * 0.9 < model < 0
 
 
-def test_blocks_and_partitions_do_not_change_the_scores(table):
+def test_blocks_relays_and_partitions_do_not_change_the_scores(table):
     docs = table([(number, prose(number % 40, 200)) for number in range(60)], TEXTS)
     learn = F.col("doc_id") % 9 != 0
     whole = score_documents(docs.coalesce(1), learn, Sampling(**QUICK))
-    split = score_documents(docs.repartition(5), learn, Sampling(block_bytes=4_000, **QUICK))
-    assert_same_rows(split, whole)
+    relayed = Sampling(block_bytes=4_000, fan_out=2, **QUICK)
+    assert_same_rows(score_documents(docs.repartition(5), learn, relayed), whole)
 
 
 def test_awkward_rows_get_defined_results(awkward):
