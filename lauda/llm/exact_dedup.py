@@ -3,6 +3,9 @@
 The index is a Parquet table of ``digest`` and ``keep_id``, bucketed and sorted by digest. A new
 batch is reduced to its distinct digests, a sort-merge anti-join finds those that the index lacks,
 and they are appended. Only the batch is shuffled, never the index and never any text.
+
+The index has two parts. Its base is written once, by the first batch or by compaction, and is
+merged in its stored order. Only the recent part, which has a file for each later batch, is sorted.
 """
 
 from __future__ import annotations
@@ -14,12 +17,15 @@ from pyspark.sql import functions as F
 
 from lauda.llm.columns import Name, column, or_empty, pick
 from lauda.operators.joins import salted_join
-from lauda.session import materialize, task_count
+from lauda.session import default_settings, materialize, task_count
 from lauda.sources.filesystem import FileSystem
 
 # Every run of ASCII white space but a lone space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-_BUCKETS_PREFIX = "buckets-"
+_BUCKETS_PREFIX, _RECENT_PREFIX = "buckets-", "recent-"
+
+# With this setting, Spark trusts the order of a bucket that is a single file.
+STORED_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 def text_digest(text: Name) -> Column:
@@ -42,33 +48,29 @@ class DigestIndex:
             self.buckets = int(existing[0].removeprefix(_BUCKETS_PREFIX))
         else:
             self.buckets = buckets or task_count(spark)
-        location = files.absolute(f"{folder}/{_BUCKETS_PREFIX}{self.buckets}")
-        files.touch(f"{location}/_INDEX")
-        self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:32]}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) "
-            f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
-            "LOCATION {location}",
-            location=location,
+        self._base, self._recent = (
+            self._open(files, f"{folder}/{prefix}{self.buckets}")
+            for prefix in (_BUCKETS_PREFIX, _RECENT_PREFIX)
         )
 
     def entries(self) -> DataFrame:
         """One row for each distinct text: its ``digest`` and the ``keep_id`` of its document."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        return self._read(self._base).union(self._read(self._recent))
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index."""
-        aligned = digests.repartition(self.buckets, "digest")
-        return aligned.join(self.entries().hint("merge"), "digest", "left_anti")
+        return self._merged(digests, "left_anti")
 
-    def add(self, docs: DataFrame, *, doc_id: Name = "doc_id", text: Name = "text") -> DataFrame:
+    def add(
+        self, docs: DataFrame, *, instalments: int = 1, doc_id: Name = "doc_id", text: Name = "text"
+    ) -> DataFrame:
         """Deduplicate a batch within itself and against all earlier ones, and record its texts.
 
         Returns a row for each input row: ``doc_id``, the ``keep_id`` of the document that stays,
         the ``group_size`` of equal texts in this batch, ``kept`` and ``text_sha256``. A text from
         an earlier batch keeps its document; of new equal texts, the smallest id stays. Adding a
-        batch again, as after a failure, changes nothing and gives the same rows.
+        batch again, as after a failure, changes nothing and gives the same rows. A large batch can
+        be recorded in ``instalments`` of rising id, so that a failure loses just the last one.
 
         Texts are compared whole, and null equals empty. A null id stays only if its text has no
         other. Of repeated rows, one at most is kept. Other columns are ignored, and an empty
@@ -76,15 +78,13 @@ class DigestIndex:
         """
         hashed = pick(docs, doc_id=column(doc_id).cast("long"), digest=text_digest(text))
         rows = materialize(hashed.groupBy("digest", "doc_id").agg(F.count("*").alias("repeats")))
-        groups = materialize(
-            rows.groupBy("digest").agg(
-                F.min("doc_id").alias("keep_id"), F.sum("repeats").alias("group_size")
-            )
-        )
-        self._append(materialize(self.unseen(groups.drop("group_size"))))
+        for portion in _by_rising_id(rows, instalments):
+            self._record(portion.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
 
-        sizes = groups.drop("keep_id").repartition(self.buckets, "digest")
-        keepers = materialize(sizes.join(self.entries().hint("merge"), "digest"))
+        sizes = rows.groupBy("digest").agg(F.sum("repeats").alias("group_size"))
+        keep_id = F.coalesce(self._base, self._recent).alias("keep_id")
+        with default_settings(self._spark, STORED_ORDER):
+            keepers = materialize(self._merged(sizes, "left").select(*sizes.columns, keep_id))
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
         return (
             salted_join(rows, keepers, ["digest"], frequency="group_size")
@@ -96,9 +96,46 @@ class DigestIndex:
     def compact_into(self, folder: str, buckets: int | None = None) -> DigestIndex:
         """Copy the index to a new folder, with one file for each bucket instead of one a batch."""
         copy = DigestIndex(self._spark, folder, buckets or self.buckets)
-        copy._append(materialize(copy.unseen(self.entries())))
+        copy._record(self.entries())
         return copy
 
-    def _append(self, entries: DataFrame) -> None:
-        """Add one sorted file to each bucket that gets entries."""
-        entries.repartition(self.buckets, "digest").write.insertInto(self._table)
+    def _open(self, files: FileSystem, folder: str) -> str:
+        """Declare the table of one part, and return its name."""
+        location = files.absolute(folder)
+        files.touch(f"{location}/_INDEX")
+        table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:32]}"
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) "
+            f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
+            "LOCATION {location}",
+            location=location,
+        )
+        return table
+
+    def _read(self, table: str) -> DataFrame:
+        self._spark.catalog.refreshTable(table)
+        return self._spark.table(table)
+
+    def _merged(self, digests: DataFrame, how: str) -> DataFrame:
+        """Join both parts in turn. Each one's ``keep_id`` is named after its table."""
+        digests = digests.repartition(self.buckets, "digest")
+        for table in (self._base, self._recent):
+            part = self._read(table).withColumnRenamed("keep_id", table)
+            digests = digests.join(part.hint("merge"), "digest", how)
+        return digests
+
+    def _record(self, entries: DataFrame) -> None:
+        """Add the entries that are new, as one sorted file in each bucket that gets any."""
+        with default_settings(self._spark, STORED_ORDER):
+            fresh = materialize(self.unseen(entries))
+        table = self._base if self._read(self._base).isEmpty() else self._recent
+        fresh.repartition(self.buckets, "digest").write.insertInto(table)
+
+
+def _by_rising_id(rows: DataFrame, portions: int) -> list[DataFrame]:
+    """The rows in nearly equal portions, with null ids in the last."""
+    shares = [number / portions for number in range(1, portions)]
+    cuts = [] if not shares else rows.agg(F.percentile_approx("doc_id", shares)).first()[0] or []
+    passed = (F.coalesce(F.col("doc_id") > cut, F.lit(True)).cast("int") for cut in cuts)
+    number = sum(passed, F.lit(0))
+    return [rows.where(number == portion) for portion in range(len(cuts) + 1)]

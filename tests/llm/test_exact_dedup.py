@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from lauda.llm import queries
-from lauda.llm.exact_dedup import DigestIndex
+from lauda.llm.exact_dedup import STORED_ORDER, DigestIndex
+from lauda.session import default_settings
 from tests.llm.support import TEXTS, by_id
 from tests.support import assert_same_rows, physical_plan
 
@@ -70,6 +71,23 @@ def test_the_anti_join_merges_without_shuffling_the_index(table, index):
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
+def test_instalments_agree_with_a_plain_dictionary_and_only_recent_files_are_sorted(
+    spark, table, index, tmp_path
+):
+    rows = [(number, f"text {number * number % 41}") for number in range(60, 0, -1)]
+    rows += [(number, f"own {number}") for number in range(61, 90)]
+    first = {text: number for number, text in sorted(rows, reverse=True)}
+    texts = [text for _, text in rows]
+    expected = [(n, first[text], texts.count(text), n == first[text]) for n, text in rows]
+    assert_same_rows(index.add(table(rows, TEXTS), instalments=5).drop("text_sha256"), expected)
+
+    def sorts(of):
+        with default_settings(spark, STORED_ORDER):
+            return physical_plan(of.unseen(table([(b"x",)], "digest binary"))).count("- Sort [")
+
+    assert (sorts(index), sorts(index.compact_into(str(tmp_path / "new")))) == (2, 1)
+
+
 def test_awkward_rows_each_get_a_decision(awkward, index):
     rows = index.add(awkward).drop("text_sha256").collect()
     assert len(rows) == awkward.count()
