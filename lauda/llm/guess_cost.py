@@ -84,12 +84,13 @@ def patterned_pieces(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:
 
 
 def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:
+    lowered = "".join(character.lower()[0] for character in value)
+    lettered = lowered.translate(_LOOKALIKES)
     for start in range(len(value)):
         for end in range(start + 3, min(start + LONGEST_WORD, len(value)) + 1):
-            written = value[start:end]
-            lower = written.lower()
-            guesses = ranks.get(lower) or 4 * ranks.get(lower.translate(_LOOKALIKES), 0)
-            if guesses:
+            if lowered[start:end] in ranks or lettered[start:end] in ranks:
+                written, lower = value[start:end], lowered[start:end]
+                guesses = ranks.get(lower) or 4 * ranks[lettered[start:end]]
                 usual = written in (lower.capitalize(), lower.upper())
                 capitals = 0 if written == lower else 1 if usual else len(written)
                 yield Piece(start, end, "word", log10(guesses) + capitals * log10(2))

@@ -28,6 +28,7 @@ from lauda.llm.tables import read_documents, read_table
 from lauda.session import scratch_folder
 
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (5, 2, 1), 1.5, 2
+INDEX_INSTALMENTS = 3
 SHINGLE_WORDS, SIMHASH_RADIUS = 3, 2
 SHARDS, RECORD_OVERHEAD_BYTES = 40, 16
 QUALITY_THRESHOLD = 0.7
@@ -58,7 +59,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Which document stays for each text. With ``index_dir``, texts of earlier runs count too."""
     index = DigestIndex(spark, index_dir or scratch_folder(spark))
-    return index.add(read_documents(spark, data_dir))
+    return index.add(read_documents(spark, data_dir), instalments=INDEX_INSTALMENTS)
 
 
 EXACT_DUPLICATES_SQL = r"""
@@ -73,10 +74,10 @@ WINDOW copies AS (PARTITION BY text_sha256)
 """
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with the corpus's own words as the dictionary."""
+def secret_spans(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document holds secrets, with a public vocabulary's words as the dictionary."""
     docs = read_documents(spark, data_dir)
-    scanned = secret_scan.scan_secrets(docs, secret_scan.frequent_words(docs))
+    scanned = secret_scan.scan_secrets(docs, secret_scan.ranked_words(tokenizer_dir))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

@@ -1,5 +1,6 @@
 """Every password, key and token here is made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
@@ -103,9 +104,25 @@ def test_guess_cost_adds_hard_values_and_spares_prose(table):
     assert physical_plan(scanned).count("ArrowEvalPython") == 1
 
 
-def test_the_dictionary_counts_all_texts(table):
-    docs = table(enumerate(["Beta beta alpha no", None, "gamma ALPHA beta delta"]), TEXTS)
-    assert secret_scan.frequent_words(docs, 3) == ["beta", "alpha", "delta"]
+def test_the_secrets_of_a_text_depend_on_that_text_alone(spark, table, tmp_path):
+    tokens = [b" Confidential", b"ly", b" 123", b" unchanged", b" confidential", b" of"]
+    lines = [b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)]
+    (tmp_path / secret_scan.VOCABULARY_FILE).write_bytes(b"\n".join(reversed(lines)))
+    assert secret_scan.ranked_words(str(tmp_path)) == ["confidential", "unchanged"]
+
+    texts = ["the password is confidential", *["pwd: xkqzvjhwrtbmfp"] * 1000]
+    table(enumerate(texts), TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_spans(spark, str(tmp_path), str(tmp_path)), "spans")
+    assert found == {0: ""} | dict.fromkeys(range(1, 1001), "credential:5:19")
+    alone = secret_scan.scan_secrets(table([(1, texts[1])], TEXTS), secret_scan.ranked_words())
+    assert alone.first().redacted == "pwd: [SECRET]" and "Exchange" not in physical_plan(alone)
+
+
+def test_a_value_of_a_megabyte_is_priced_whole(table):
+    value = "x" * 999_000 + base64.b64encode(random.Random(0).randbytes(750)).decode()
+    [span] = secret_scan.scan_secrets(table([(1, f"pwd: {value}")], TEXTS)).first().spans
+    assert (span.start, span.end, span.patterns[0]) == (5, 1_000_005, "repeat")
+    assert 900 < span.log10_guesses < 1010
 
 
 def test_awkward_rows_stay_and_long_texts_are_read_to_the_end(table, awkward, no_documents):
@@ -115,5 +132,4 @@ def test_awkward_rows_stay_and_long_texts_are_read_to_the_end(table, awkward, no
     )
     [row] = secret_scan.scan_secrets(table([(1, "é " * 10**6 + HEX)], TEXTS)).collect()
     assert [span[:3] for span in row.spans] == [("hex", 2 * 10**6, 2 * 10**6 + 32)]
-    assert secret_scan.frequent_words(no_documents) == []
     assert secret_scan.scan_secrets(no_documents).count() == 0
