@@ -26,8 +26,9 @@ def assign_shards(
     All columns travel through the sorts; ``shard_documents`` is for rows that carry their text.
 
     Null is a source like any other. Repeated rows and null ids each get a slot of their own, and
-    copies of a row are shuffled apart like different documents. Columns named ``shard`` or
-    ``slot`` are replaced. An empty table gives no rows, and reruns agree.
+    copies of a row are shuffled apart like different documents. Ties in the shuffle go by id, and
+    ties in fractional rank by source. Columns named ``shard`` or ``slot`` are replaced. An empty
+    table gives no rows, and reruns agree.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

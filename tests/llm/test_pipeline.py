@@ -47,6 +47,17 @@ def test_awkward_rows_pass_through_with_their_own_columns(spark, awkward, folder
     assert shards.count() > 0
 
 
+@pytest.mark.parametrize(
+    ("name", "blank_rows"),
+    [("near_dedup", 1), ("decontamination", 4), ("mixing", 7), ("sharding", 4)],
+)
+def test_each_later_stage_takes_null_and_empty_texts(spark, awkward, folder, name, blank_rows):
+    rows = dict(corpus_pipeline.STAGES)[name](spark, awkward.drop("shard"), folder).collect()
+    given = set(map(tuple, awkward.drop("shard").collect()))
+    assert {row[: len(awkward.columns) - 1] for row in rows} <= given
+    assert sum(not (row.text or "").strip() for row in rows) == blank_rows
+
+
 def test_no_documents_give_no_shards(spark, no_documents, folder):
     no_documents.write.parquet(f"{folder}/documents.parquet")
     shards = corpus_pipeline.run(spark, folder)

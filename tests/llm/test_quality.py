@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lauda.llm import quality, queries
@@ -73,3 +74,18 @@ def test_without_examples_every_score_is_zero(table, labelled, no_documents):
     model = quality.fit_quality(no_documents, table([], LABELS))
     assert set(by_id(quality.score_quality(labelled[0], model), "score").values()) == {0}
     assert quality.score_quality(no_documents, model).count() == 0
+
+
+def test_blocked_scores_equal_a_plain_vote_for_each_text_by_itself(table, labelled):
+    model = quality.fit_quality(*labelled)
+    texts = [f"{prose(n, 900 - 20 * n)} {junk(n, 20 * n)}" for n in range(45)] * 2
+
+    def plain(text):
+        [latent] = quality._term_vectors(pa.array([text])).astype(float) @ model.projection
+        cosines = [example @ latent / np.linalg.norm(latent) for example in model.examples]
+        weights, labels = zip(*sorted(zip(cosines, model.labels))[-15:])
+        return np.average(labels, weights=weights)
+
+    docs = table(enumerate(texts), TEXTS).coalesce(1)
+    scores = by_id(quality.score_quality(docs, model), "score")
+    assert scores == pytest.approx(dict(enumerate(map(plain, texts))), abs=1e-4)

@@ -4,8 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lauda.llm import queries, sharding
+from lauda.llm.columns import seeded_draw
+from lauda.llm.rows import row_key
 from tests.support import assert_same_rows
 
 
@@ -70,3 +73,19 @@ def test_awkward_rows_survive_being_written_in_slot_order(spark, awkward, tmp_pa
 def test_few_or_no_rows_leave_shards_empty(awkward, no_documents):
     assert_even_and_gapless(sharding.assign_shards(awkward.drop("text"), 40).collect(), 40)
     assert sharding.shard_documents(no_documents, 40).count() == 0
+
+
+def test_the_layout_is_that_of_a_plain_rank_sort_and_cut(table):
+    sources = ["web"] * 140 + ["books"] * 50 + ["code"] * 12 + [None]
+    rows = table(enumerate(sources), "doc_id long, source string")
+    draws = seeded_draw(0, row_key("doc_id"), F.lit(1).cast("long")), seeded_draw(0, "source")
+    seen, fractions = Counter(), {}
+    for _, offset, doc_id, source in sorted(map(tuple, rows.select(*draws, "*").collect())):
+        fractions[doc_id] = (seen[source] + offset) / sources.count(source)
+        seen[source] += 1
+    filled, expected = Counter(), []
+    for position, doc_id in enumerate(sorted(fractions, key=fractions.get)):
+        shard = position * 7 // len(sources)
+        expected.append((doc_id, sources[doc_id], shard, filled[shard]))
+        filled[shard] += 1
+    assert_same_rows(sharding.assign_shards(rows, 7), expected)
