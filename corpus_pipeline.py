@@ -24,28 +24,43 @@ from lauda.sources.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that are not mostly in one labelled language."""
+    """Drop texts without letters, and those that are not mostly in one labelled language.
+
+    Null and empty texts go. A tie between languages goes to the one that sorts first.
+    """
     return language.keep_identified(docs, language.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id from each group of copies and near copies."""
+    """Keep the document of smallest id from each group of copies and near copies.
+
+    Null and empty texts are one group. Of rows that tie in id, a hash of the row picks one.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=SHINGLE_WORDS, radius=SIMHASH_RADIUS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, and equal texts stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until every source has its target number of words."""
+    """Leave out and repeat documents until every source has its target number of words.
+
+    Null and empty texts come along with whole passes only. The seed breaks ties in length.
+    """
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
     return mixing.mix_documents(docs, weights, budget=MIX_BUDGET, max_epochs=MAX_EPOCHS)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, and every repeat of it, a slot in a shard that matches the mixture."""
+    """Give every row, and every repeat of it, a slot in a shard that matches the mixture.
+
+    Null and empty texts get slots like any other, and ties in rank go by source.
+    """
     return sharding.shard_documents(docs, SHARDS)
 
 
