@@ -93,11 +93,12 @@ def neural_sequence_classifier(
     output_dir: str | None = None,
     max_tokens: int | None = Training.max_tokens,
     epochs: int = Training.epochs,
+    shards: int | None = None,
 ) -> DataFrame:
     """Train and save a CNN and a BiLSTM on basic text; classify held-out and test pages."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
     train, test = corpus.table("train_pages"), corpus.test_pages()
-    training = Training(max_tokens, epochs)
+    training = Training(max_tokens, epochs, shards=shards)
     return scoring.classify_with_networks(
         train, test, corpus.table("word_vectors"), store, training
     )
