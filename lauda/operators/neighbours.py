@@ -4,12 +4,15 @@ Each point gets a code from the sides that it takes of random hyperplanes, and a
 by that code, which is the leaf order of a random projection tree (Bawa et al., 2005). Cutting
 that order by position gives blocks of equal, bounded size however the points are bunched. The
 search is exact within a block, and several trees make up for neighbours that a cut separates.
+Recall is measured against an exact search for some of the points, and trees are added until it is
+high enough.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,13 @@ from lauda.operators.page_vectors import mean_vectors, vector_length
 from lauda.operators.ranking import top_rows, with_position
 from lauda.session import materialize
 
+log = logging.getLogger(__name__)
+
 BLOCK_POINTS = 1024
+RECALL = 0.95
+
 _CODE_BITS = 62
+_PROBES_PER_CLASS = 256
 
 
 def nearest_in_class(
@@ -31,11 +39,70 @@ def nearest_in_class(
     count: int = 5,
     seed: int = 0,
     block_points: int = BLOCK_POINTS,
+    recall: float = RECALL,
 ) -> DataFrame:
     """Rows of ``id``, ``neighbour_id`` and ``distance``: up to ``count`` for each point.
 
     ``points`` has ``id``, ``category`` and ``embedding``; ``sizes`` gives its points per class.
+    A class that fits one block is searched exactly, and any other to the given ``recall``.
     """
+    if block_points <= 2 * count or not 0 <= recall <= 1:
+        raise ValueError("A block must hold over twice the neighbours, and recall be 0 to 1.")
+    trees = {category: _trees_for(size / block_points) for category, size in sizes.items()}
+    inexact = [category for category, size in sizes.items() if size > block_points]
+    radii = _exact_radii(points, inexact, count, seed) if inexact else None
+    rng, found = np.random.default_rng(seed), None
+    while True:
+        candidates = _search_trees(points, trees, count, rng, block_points)
+        distinct = (candidates.union(found) if found else candidates).repartition("id").distinct()
+        found = top_rows(distinct, count, ["distance", "neighbour_id"], "rank", ["id"]).drop("rank")
+        if not inexact:
+            return found
+        found = materialize(found)
+        share = F.count_if(F.col("distance") <= F.col("radius")) / F.count("*")
+        reached = dict(found.join(radii, "id").groupBy("category").agg(share).collect())
+        log.info("Recall of the %d nearest neighbours, by class: %s", count, reached)
+        trees = {code: trees[code] * 3 // 2 for code in reached if reached[code] < recall}
+        if not trees:
+            return found
+
+
+def _exact_radii(points: DataFrame, classes: list[int], count: int, seed: int) -> DataFrame:
+    """For a bounded, seeded sample of each class, the ``radius`` of its true nearest neighbours."""
+    members = points.where(F.col("category").isin(classes)).select("id", "category", "embedding")
+    order = [F.xxhash64("id", F.lit(seed))]
+    drawn = top_rows(members, _PROBES_PER_CLASS, order, "rank", ["category"]).collect()
+    probes = {}
+    for code in {row.category for row in drawn}:
+        own = [row for row in drawn if row.category == code]
+        probes[code] = [row.id for row in own], np.array([row.embedding for row in own])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for code, (ids, vectors) in probes.items():
+                others = batch["embedding"].filter(batch["category"].to_numpy() == code)
+                matrix = others.flatten().to_numpy().reshape(-1, vectors.shape[1])
+                squares = np.square(vectors).sum(axis=1)[:, None] + np.square(matrix).sum(axis=1)
+                # The small surplus outweighs rounding, so that a tie counts as found.
+                nearest = np.sort(squares * (1 + 1e-12) - 2 * vectors @ matrix.T)[:, : count + 1]
+                columns = np.repeat(ids, nearest.shape[1]), np.sqrt(nearest).ravel()
+                yield pa.record_batch(
+                    [np.full(nearest.size, code), *columns], ["category", "id", "radius"]
+                )
+
+    near = members.mapInArrow(search, "category long, id long, radius double")
+    ranked = top_rows(near, count + 1, ["radius"], "rank", ["id"])
+    return materialize(ranked.where(F.col("rank") == count + 1).drop("rank"))
+
+
+def _search_trees(
+    points: DataFrame,
+    trees: Mapping[int, int],
+    count: int,
+    rng: np.random.Generator,
+    block_points: int,
+) -> DataFrame:
+    """Each point's nearest neighbours within its block, in so many new trees for each class."""
 
     def search_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
@@ -50,18 +117,15 @@ def nearest_in_class(
         distances = np.linalg.norm(matrix[sources] - matrix[targets], axis=1)
         return pa.table({"id": ids[sources], "neighbour_id": ids[targets], "distance": distances})
 
-    trees = {category: _trees_for(size / block_points) for category, size in sizes.items()}
-    coded = materialize(_with_tree_codes(points, trees, seed))
+    coded = materialize(_with_tree_codes(points, trees, rng))
     blocks = quotient(F.col("group_size") + block_points - 1, block_points)
     block_no = F.floor(F.col("position") / F.col("group_size") * blocks)
-    candidates = (
+    return (
         with_position(coded, ["category", "tree"], ["code", "id"])
         .select("category", "tree", block_no.alias("block_no"), "id", "embedding")
         .groupBy("category", "tree", "block_no")
         .applyInArrow(search_block, "id long, neighbour_id long, distance double")
     )
-    distinct = candidates.repartition("id").distinct()
-    return top_rows(distinct, count, ["distance", "neighbour_id"], "rank", ["id"]).drop("rank")
 
 
 def _trees_for(blocks: float) -> int:
@@ -69,12 +133,14 @@ def _trees_for(blocks: float) -> int:
     return 1 if blocks <= 1 else 2 + math.ceil(math.log2(blocks))
 
 
-def _with_tree_codes(points: DataFrame, trees: Mapping[int, int], seed: int) -> DataFrame:
+def _with_tree_codes(
+    points: DataFrame, trees: Mapping[int, int], rng: np.random.Generator
+) -> DataFrame:
     """One row per point and ``tree`` of its class. The planes pass through the class's mean."""
     dimensions = vector_length(points)
     centres = dict(mean_vectors(points, ["category"], dimensions).collect())
     shape = (max(trees.values(), default=0), dimensions, _CODE_BITS)
-    planes = np.random.default_rng(seed).standard_normal(shape)
+    planes = rng.standard_normal(shape)
     bit_values = 2 ** np.arange(_CODE_BITS, dtype=np.int64)[::-1]
 
     def encode(batches):

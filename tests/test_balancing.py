@@ -89,3 +89,5 @@ def test_neighbours_stay_near_when_a_class_is_cut_into_many_blocks(table):
     assert set(Counter(row.id for row in pairs).values()) == {5} and len(pairs) == 15_000
     fifth = [np.partition(np.linalg.norm(matrix - vector, axis=1), 5)[5] for vector in matrix]
     assert np.mean([row.distance <= 1.2 * fifth[row.id] for row in pairs]) > 0.97
+    recalled = [row.distance <= fifth[row.id] + 1e-9 for row in pairs if row.id % 20 == 0]
+    assert np.mean(recalled) >= 0.9
