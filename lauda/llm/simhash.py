@@ -22,9 +22,9 @@ from lauda.functions.numbers import value_for
 from lauda.llm import arrays
 from lauda.llm.bit_slices import BITS, bit_matrix, close_pairs, pack_words
 from lauda.llm.columns import Name, or_empty, pick
-from lauda.llm.rows import row_key, rows_for
+from lauda.llm.rows import row_key
 from lauda.operators.components import connected_components, unite
-from lauda.operators.joins import salted_join
+from lauda.operators.joins import lookup, salted_join
 from lauda.session import materialize
 
 MAX_RADIUS = 7
@@ -95,10 +95,21 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, *, doc_id: Name = "doc_id", **options) -> DataFrame:
-    """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: that of smallest id."""
-    key = row_key(doc_id)
+    """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: that of smallest id.
+
+    Only the keys of the rows that go are joined, so while those fit a broadcast no text moves.
+    """
+    key, leads = row_key(doc_id), F.col("doc_id") == F.col("component_id")
     groups = near_duplicate_groups(docs, doc_id=key, **options)
-    return rows_for(docs, key, pick(groups, doc_id="component_id").distinct())
+    keys = groups.groupBy(F.to_json("doc_id").alias("key"), leads.alias("leads")).count()
+    going = materialize(keys.where(~F.col("leads") | (F.col("count") > 1)))
+    rows = pick(docs, key=F.to_json(key), row=F.struct("*"))
+    kept = lookup(rows, going, ["key"], "left_anti", frequency="count")
+    # A leading row that is repeated has gone with its repeats, and comes back once.
+    if not (repeated := going.where("leads")).isEmpty():
+        returning = lookup(rows, repeated, ["key"], "inner", frequency="count")
+        kept = kept.union(returning.select(*rows.columns).dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def near_links(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFrame:
