@@ -19,7 +19,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -91,9 +90,9 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    index = vectors.sparkSession.sparkContext.broadcast(_fit(usable, threshold, settings))
-    coded = materialize(_encode(distinct, index))
-    found = materialize(_rerank(_shortlist(_tiles(coded, settings), index), coded, threshold))
+    quantiser, hubs = _fit(usable, threshold, settings)
+    coded = materialize(_encode(distinct, quantiser, hubs))
+    found = materialize(_rerank(_shortlist(_tiles(coded, settings), quantiser), coded, threshold))
 
     keyed = usable.select("vec_id", _vector_key())
     linked = salted_join(keyed, _groups(coded, found), ["key"], frequency="copies")
@@ -146,9 +145,8 @@ def _hubs(points: np.ndarray, threshold: float) -> np.ndarray:
     return unit(np.reshape(hubs, (-1, points.shape[1])))
 
 
-def _encode(distinct: DataFrame, index: Broadcast) -> DataFrame:
+def _encode(distinct: DataFrame, quantiser: Quantiser, hubs: np.ndarray) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        quantiser, hubs = index.value
         half_angle = math.sqrt((1 + quantiser.threshold) / 2) + _HUB_MARGIN
         for whole in batches:
             for batch in pa.Table.from_batches([whole]).to_batches(_ROWS_AT_ONCE):
@@ -210,11 +208,10 @@ def _tiles(coded: DataFrame, settings: IndexSettings) -> DataFrame:
     )
 
 
-def _shortlist(tiles: DataFrame, index: Broadcast) -> DataFrame:
+def _shortlist(tiles: DataFrame, quantiser: Quantiser) -> DataFrame:
     """The members and visitors of each tile that may have a link there. No link is ruled out."""
 
     def scan(tile: pa.Table) -> pa.Table:
-        quantiser, _ = index.value
         tile = tile.append_column("is_member", tile["vector"].is_valid())
         members, visitors = _sides(tile)
         if not (len(members) and len(visitors)):
