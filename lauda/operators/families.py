@@ -6,13 +6,13 @@ others scored, the score measures memory. Dropping exact copies does not prevent
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauda.functions.tokens import runs_of
-from lauda.operators.cleaning import RAW, with_full_tokens
+from lauda.functions.tokens import clean_tokens, runs_of
+from lauda.operators.cleaning import FULL, RAW, with_full_tokens
 from lauda.operators.duplicates import BODY_KEY, distinct_bodies, to_all_copies
 from lauda.operators.joins import salted_join
 from lauda.operators.labels import labelled_pages
@@ -58,23 +58,59 @@ def template_families(
     roots = similar_groups(texts.where(F.size("elements") > 0), min_share)
     rooted = materialize(texts.join(roots, "node", "left").select(BODY_KEY, "copies", "root"))
 
-    source_no = F.array_position(F.lit(list(sources)), F.col("source_name")).alias("source_no")
-    page = F.struct(source_no, "row_id", "source_name", "category")
-    family = F.struct("root", F.when(F.isnull("root"), page).alias("lone_page"))
-    members = materialize(to_all_copies(pages, rooted).distinct()).withColumn("family", family)
-    families = members.groupBy("family").agg(
-        F.min(page).alias("head"), F.count("*").alias("family_size")
+    order = ["source_no", "row_id", "source_name"]
+    lone_page = F.when(F.isnull("root"), F.struct(*order, "category")).alias("lone_page")
+    members = (
+        materialize(to_all_copies(pages, rooted).distinct())
+        .withColumn("source_no", F.array_position(F.lit(list(sources)), F.col("source_name")))
+        .withColumn("family", F.struct("root", lone_page))
+    )
+    head = F.col("head.source_name").alias("head_source"), F.col("head.row_id").alias("head_id")
+    dealt = _deal(members, order, folds)
+    return dealt.select("source_name", "row_id", "category", *head, "family_size", "fold")
+
+
+def family_folds(
+    pages: DataFrame,
+    min_share: float = MIN_SHARE,
+    phrase_tokens: int = PHRASE_TOKENS,
+    folds: int = FOLDS,
+) -> DataFrame:
+    """:func:`template_families` for a stored training set, which is cleaned and has no copies.
+
+    Returns ``id``, ``head_id``, ``family_size`` and ``fold``.
+    """
+    split = pages.select(F.col("id").alias("node"), clean_tokens(F.col(FULL)).alias("tokens"))
+    sets = split.select("node", _phrase_hashes(F.col("tokens"), phrase_tokens).alias("elements"))
+    roots = similar_groups(materialize(sets), min_share).toDF("id", "family")
+    members = materialize(pages.select("id", "category").join(roots, "id"))
+    dealt = _deal(members, ["id"], folds)
+    return dealt.select("id", F.col("head.id").alias("head_id"), "family_size", "fold")
+
+
+def count_leaks(predictions: DataFrame) -> DataFrame:
+    """Per ``fold``, the pages whose family, named by ``head_id``, also lies in another fold."""
+    shares = predictions.groupBy("head_id", "fold").agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("category") == F.col("predicted")).alias("correct"),
     )
-    heads = families.select("family", "family_size", "head.*")
-    dealt = with_position(heads, ["category"], [F.desc("family_size"), "source_no", "row_id"])
-    named = dealt.select(
-        "family",
-        F.col("source_name").alias("head_source"),
-        F.col("row_id").alias("head_id"),
-        "family_size",
-        (F.col("position") % folds).cast("int").alias("fold"),
+    return (
+        shares.withColumn("folds", F.count("*").over(Window.partitionBy("head_id")))
+        .where(F.col("folds") > 1)
+        .groupBy("fold")
+        .agg(F.sum("pages").alias("leaked_pages"), F.sum("correct").alias("leaked_correct"))
+    )
+
+
+def _deal(members: DataFrame, order: Sequence[str], folds: int) -> DataFrame:
+    """Add the ``head``, first by ``order``, the ``family_size`` and the ``fold`` of each family."""
+    families = members.groupBy("family").agg(
+        F.min(F.struct(*order, "category")).alias("head"), F.count("*").alias("family_size")
     )
-    return salted_join(members, named, ["family"], frequency="family_size").drop("family", "root")
+    heads = families.select("*", "head.*")
+    dealt = with_position(heads, ["category"], [F.desc("family_size"), *order])
+    named = dealt.select(*families.columns, (F.col("position") % folds).cast("int").alias("fold"))
+    return salted_join(members, named, ["family"], frequency="family_size")
 
 
 def _phrase_hashes(tokens: Column, size: int) -> Column:

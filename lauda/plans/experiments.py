@@ -7,20 +7,22 @@ being scored never shape the vocabulary or the model that scores them.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lauda.functions.measures import has_words
+from lauda.functions.numbers import total
 from lauda.functions.text import digest
+from lauda.functions.tokens import clean_tokens
 from lauda.models import classifiers
 from lauda.models.classifiers import FOREST, LOGISTIC, SVM, Learner
 from lauda.models.naive_bayes import NaiveBayes, Trial
-from lauda.operators import balancing, evaluation
+from lauda.operators import balancing, evaluation, families
 from lauda.operators.cleaning import BASIC, FULL, RAW, clean_full
 from lauda.operators.labels import balanced_weight, labelled_pages
 from lauda.operators.lengths import MIN_WORDS
@@ -89,6 +91,64 @@ def compare_cleaning_levels(pages: DataFrame, store: Store) -> DataFrame:
     return test.drop("first", "second").withColumnsRenamed(names)
 
 
+def compare_foldings(
+    pages: DataFrame, store: Store, min_share: float = families.MIN_SHARE
+) -> DataFrame:
+    """Cross-validate on the ``stratified`` folds, and on folds that keep each ``family`` whole.
+
+    ``leaked_pages`` are those of a fold whose family is also among the pages fitted on, and
+    ``leaked_correct`` of them get the right class. The lead of the stratified scores is what near
+    copies add. Writes the ``families``, and the ``predictions`` of each ``folding``.
+    """
+    related = store.write("families", families.family_folds(pages, min_share))
+    by_family = pages.drop("fold").join(related.select("id", "fold").hint("merge"), "id")
+    foldings = {"stratified": pages, "family": materialize(by_family)}
+    relatives = related.where(F.col("family_size") > 1).select("id", "head_id")
+
+    def run(folding: str) -> DataFrame:
+        output = store.child(folding)
+        scores = cross_validate(foldings[folding], output)
+        leaks = families.count_leaks(output.read("predictions").join(relatives, "id"))
+        return scores.join(leaks, "fold", "left").fillna(0)
+
+    runs = run_concurrently(store.spark, (partial(run, folding) for folding in foldings))
+    return stack(dict(zip(foldings, runs)), "folding")
+
+
+def compare_texts(
+    spark: SparkSession, variants: Mapping[str, Callable[[], DataFrame]], label: str
+) -> DataFrame:
+    """Held-out scores of naive Bayes on each way to clean the same pages, named in ``label``.
+
+    ``gained`` and ``lost`` count the pages that it gets right or wrong, unlike the first way.
+    """
+
+    def run(cleaned: Callable[[], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        texts = materialize(cleaned())
+        model = NaiveBayes.fit(fitting_part(texts), [Trial(HELD_OUT_FOLD)])
+        return texts, model.trials, materialize(model.classify_held_out(texts))
+
+    runs = run_concurrently(spark, (partial(run, cleaned) for cleaned in variants.values()))
+    right, was_right = F.col("category") == F.col("predicted"), F.col("was_right")
+    *_, plainly_scored = runs[0]
+    baseline = plainly_scored.select("id", right.alias("was_right"))
+
+    def describe(texts: DataFrame, trials: DataFrame, scored: DataFrame) -> DataFrame:
+        return side_by_side(
+            fitting_part(texts).agg(total(F.size(clean_tokens(F.col(FULL)))).alias("fit_tokens")),
+            trials.select("vocabulary"),
+            held_out_part(texts).agg(F.count("*").alias("pages")),
+            scored.join(baseline, "id").agg(
+                F.count_if(right).alias("correct"),
+                F.count_if(right & ~was_right).alias("gained"),
+                F.count_if(~right & was_right).alias("lost"),
+            ),
+            evaluation.overall_scores(scored).select("macro_f1"),
+        )
+
+    return stack({name: describe(*tables) for name, tables in zip(variants, runs)}, label).fillna(0)
+
+
 def search_frequency_limits(
     pages: DataFrame, min_dfs: Sequence[int] = (2, 5, 20), max_df_pcts: Sequence[int] = (50, 90)
 ) -> DataFrame:

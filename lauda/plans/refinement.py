@@ -10,20 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauda.functions.measures import word_count
-from lauda.functions.numbers import total
 from lauda.functions.tokens import clean_tokens, content_tokens
-from lauda.models.naive_bayes import NaiveBayes, Trial
-from lauda.operators import boilerplate, cleaning, evaluation, lexicon
+from lauda.operators import boilerplate, cleaning, lexicon
 from lauda.operators.cleaning import FULL, RAW
 from lauda.operators.labels import valid_pages
-from lauda.operators.splits import side_by_side, stack
+from lauda.operators.splits import stack
 from lauda.operators.stop_lists import StopWords, sparing, with_kept_tokens
-from lauda.operators.training_set import (
-    HELD_OUT_FOLD,
-    fitting_part,
-    folded_training_pages,
-    held_out_part,
-)
+from lauda.operators.training_set import fitting_part, folded_training_pages
+from lauda.plans.experiments import compare_texts
 from lauda.session import materialize, run_concurrently
 from lauda.sources.corpus import Corpus
 from lauda.sources.csv_exports import write_csv
@@ -117,30 +111,8 @@ def compare_steps(train: DataFrame, dictionaries: Corpus) -> DataFrame:
     refiner = Refiner.fit(fitting_part(pages), dictionaries)
     variants = {"none": (), **{option: (option,) for option in OPTIONS}, "all": OPTIONS}
 
-    def run(options: Collection[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-        texts = materialize(replace(refiner, options=frozenset(options)).refine(pages))
-        model = NaiveBayes.fit(fitting_part(texts), [Trial(HELD_OUT_FOLD)])
-        return texts, model.trials, materialize(model.classify_held_out(texts))
+    def refined(options: Collection[str]) -> DataFrame:
+        return replace(refiner, options=frozenset(options)).refine(pages)
 
-    runs = run_concurrently(
-        train.sparkSession, (partial(run, chosen) for chosen in variants.values())
-    )
-    right, was_right = F.col("category") == F.col("predicted"), F.col("was_right")
-    *_, plainly_scored = runs[0]
-    baseline = plainly_scored.select("id", right.alias("was_right"))
-
-    def describe(texts: DataFrame, trials: DataFrame, scored: DataFrame) -> DataFrame:
-        return side_by_side(
-            fitting_part(texts).agg(total(F.size(clean_tokens(F.col(FULL)))).alias("fit_tokens")),
-            trials.select("vocabulary"),
-            held_out_part(texts).agg(F.count("*").alias("pages")),
-            scored.join(baseline, "id").agg(
-                F.count_if(right).alias("correct"),
-                F.count_if(right & ~was_right).alias("gained"),
-                F.count_if(~right & was_right).alias("lost"),
-            ),
-            evaluation.overall_scores(scored).select("macro_f1"),
-        )
-
-    described = {name: describe(*tables) for name, tables in zip(variants, runs)}
-    return stack(described, "cleaning_option").fillna(0)
+    texts = {name: partial(refined, options) for name, options in variants.items()}
+    return compare_texts(train.sparkSession, texts, "cleaning_option")

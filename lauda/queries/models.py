@@ -255,25 +255,15 @@ def cleaning_step_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return refinement.compare_steps(corpus.table("train_pages"), corpus)
 
 
-def _cleaning_step_sql(name: str, *options: str) -> str:
-    pages = sql.refined(sql.FOLDED, f"(SELECT * FROM {sql.FOLDED} WHERE fold > 0)", options)
-    return f"""({sql.naive_bayes("(0, 5, 90)", pages=pages)}
-SELECT '{name}' AS cleaning_option,
-    (SELECT coalesce(sum(n), 0)::BIGINT FROM counts WHERE fold > 0) AS fit_tokens,
-    vocabulary, pages, correct,
-    (SELECT count(*) FROM predictions ANTI JOIN plainly_right USING (id) WHERE category = predicted)
-        AS gained,
-    (SELECT count(*) FROM predictions JOIN plainly_right USING (id) WHERE category <> predicted)
-        AS lost,
-    macro_f1
-FROM trial_scores)"""
-
-
-CLEANING_STEP_COMPARISON_SQL = f"""
-WITH plainly_right AS (SELECT id FROM ({NAIVE_BAYES_CLASSIFIER_SQL}) WHERE category = predicted)
-{_cleaning_step_sql("none")} UNION ALL {_cleaning_step_sql("all", *refinement.OPTIONS)}
-UNION ALL {" UNION ALL ".join(_cleaning_step_sql(name, name) for name in refinement.OPTIONS)}
-"""
+def _refined_sql(*options: str) -> str:
+    return sql.refined(sql.FOLDED, f"(SELECT * FROM {sql.FOLDED} WHERE fold > 0)", options)
+
+
+CLEANING_STEP_COMPARISON_SQL = sql.text_comparison(
+    {"none": _refined_sql(), "all": _refined_sql(*refinement.OPTIONS)}
+    | {option: _refined_sql(option) for option in refinement.OPTIONS},
+    "cleaning_option",
+)
 
 
 def training_filter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 They share no pattern or helper with the Spark code, so that the two can check each other.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 SPACE = r"\t-\r\x1c-\x1f\x{85}\p{Z}"
 WORD = r"\p{L}\p{N}_"
@@ -93,17 +93,21 @@ def cleaned(table: str) -> str:
 
 
 def after_repair(texts: str) -> str:
-    return rf"""(
+    return after_basic(f"""(
     WITH spelled AS (SELECT *, lower(nfc_normalize(repaired)) AS lowered FROM {texts}),
     addressless AS (
-        SELECT *, {blank_between_edges(blank("lowered", URL), EMAIL)} AS no_addresses FROM spelled),
-    basic AS (
-        SELECT *, {joined(tokens(blank_between_edges("no_addresses", PAGE_MARK)))} AS body_basica
-        FROM addressless),
-    quiet AS (
+        SELECT *, {blank_between_edges(blank("lowered", URL), EMAIL)} AS no_addresses FROM spelled)
+    SELECT *, {joined(tokens(blank_between_edges("no_addresses", PAGE_MARK)))} AS body_basica
+    FROM addressless
+)""")
+
+
+def after_basic(texts: str) -> str:
+    return rf"""(
+    WITH quiet AS (
         SELECT *, regexp_replace(body_basica, '[^a-zà-ü\p{{Nd}}_]', ' ', 'g') AS no_noise,
             (SELECT coalesce(list(word), []) FROM stop_words) AS stop_list
-        FROM basic),
+        FROM {texts}),
     kept AS (
         SELECT *, [t FOR t IN {tokens("no_noise")} IF length(t) > 1
             AND NOT regexp_full_match(t, '\p{{Nd}}+') AND NOT list_contains(stop_list, t)] AS terms
@@ -269,3 +273,25 @@ trial_scores AS (
         (SELECT count(*) FROM vocabulary WHERE vocabulary.trial = class_scores.trial) AS vocabulary
     FROM class_scores GROUP BY trial)
 """
+
+
+def text_comparison(variants: Mapping[str, str], label: str) -> str:
+    """Held-out scores on each table of cleaned pages, set against those after plain cleaning."""
+    scores = (
+        f"""({naive_bayes("(0, 5, 90)", pages=pages)}
+SELECT '{name}' AS {label},
+    (SELECT coalesce(sum(n), 0)::BIGINT FROM counts WHERE fold > 0) AS fit_tokens,
+    vocabulary, pages, correct,
+    (SELECT count(*) FROM predictions ANTI JOIN plainly_right USING (id) WHERE category = predicted)
+        AS gained,
+    (SELECT count(*) FROM predictions JOIN plainly_right USING (id) WHERE category <> predicted)
+        AS lost,
+    macro_f1
+FROM trial_scores)"""
+        for name, pages in variants.items()
+    )
+    return f"""
+WITH plainly_right AS (
+    {naive_bayes("(0, 5, 90)")} SELECT id FROM predictions WHERE category = predicted)
+{" UNION ALL ".join(scores)}
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lauda.operators import balancing, duplicates, families, labels, lengths
 from lauda.operators.neighbours import BLOCK_POINTS
 from lauda.operators.training_set import training_pages, with_folds
-from lauda.plans import training
+from lauda.plans import experiments, training
 from lauda.queries import sql
 from lauda.queries.features import PRETRAINED_PAGE_VECTORS_SQL
 from lauda.session import materialize
@@ -154,11 +154,13 @@ _STORED_AND_DELIVERED = """(
     UNION SELECT 'feed', delivery_id, category, body FROM page_feed
 )"""
 
-TEMPLATE_FAMILIES_SQL = f"""
+
+def _families_sql(sources: str) -> str:
+    return f"""
 WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT source_name, row_id, category, terms,
         row_number() OVER (ORDER BY source_name DESC, row_id) AS page
-    FROM {sql.cleaned(_STORED_AND_DELIVERED)} WHERE category BETWEEN 0 AND 4),
+    FROM {sql.cleaned(sources)} WHERE category BETWEEN 0 AND 4),
 pages AS MATERIALIZED (
     SELECT *, if(terms = [], page, min(page) OVER (PARTITION BY terms)) AS text FROM numbered),
 phrases AS MATERIALIZED (
@@ -185,6 +187,45 @@ SELECT * EXCLUDE (head) FROM members JOIN heads USING (head)
 """
 
 
+TEMPLATE_FAMILIES_SQL = _families_sql(_STORED_AND_DELIVERED)
+
+
+def family_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_share: float = families.MIN_SHARE,
+) -> DataFrame:
+    """How far near copies inflate F1: scores on stratified folds and on folds of whole families."""
+    corpus = Corpus(spark, data_dir)
+    pages = training.folded_training_text(corpus.table("train_pages"), corpus.stop_words())
+    return experiments.compare_foldings(pages, Store(spark, output_dir), min_share)
+
+
+def _folding_sql(name: str, pages: str) -> str:
+    return f"""({sql.naive_bayes(sql.EVERY_FOLD, pages=sql.cleaned(pages))},
+leaks AS (
+    SELECT trial, count(*) FILTER (is_torn) AS leaked_pages,
+        count(*) FILTER (is_torn AND category = predicted) AS leaked_correct
+    FROM (
+        SELECT *, count(DISTINCT trial) OVER (PARTITION BY head_id) > 1 AS is_torn
+        FROM predictions JOIN families USING (id))
+    GROUP BY trial)
+SELECT '{name}' AS folding, held AS fold, fit_pages, vocabulary, pages, correct, macro_f1,
+    weighted_f1, leaked_pages, leaked_correct
+FROM sizes JOIN trial_scores USING (trial) JOIN leaks USING (trial))"""
+
+
+_TRAINING_SOURCE = f"(SELECT 'train' AS source_name, id AS row_id, * FROM {sql.TRAINING})"
+
+FAMILY_CROSS_VALIDATION_SQL = f"""
+WITH families AS MATERIALIZED (
+    SELECT row_id AS id, head_id, fold FROM ({_families_sql(_TRAINING_SOURCE)}))
+{_folding_sql("stratified", sql.FOLDED)}
+UNION ALL {_folding_sql("family", f"(FROM {sql.TRAINING} JOIN families USING (id))")}
+"""
+
+
 def _training_ids(corpus: Corpus) -> DataFrame:
     return materialize(training_pages(corpus.table("train_pages"), keep_text=False))
 
