@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauda.functions import patterns
-from lauda.functions.tokens import words_and_gaps
+from lauda.functions.tokens import word_runs, words_and_gaps
 from lauda.operators.cleaning import BASIC
 from lauda.operators.joins import lookup
 from lauda.operators.lexicon import replace_tokens
 from lauda.operators.ranking import top_rows
+from lauda.operators.terms import occurrences
+from lauda.session import materialize
 
 _SLIP = ["misread", "meant"]
 _LONGEST_MISREAD, _LONGEST_MEANT = 2, 1
@@ -42,18 +44,47 @@ class SpellingRule:
     min_ratio: int = 10
 
 
-def find_candidates(words: DataFrame, dictionary: DataFrame, rule: SpellingRule) -> DataFrame:
+@dataclass(frozen=True)
+class Speller:
+    """Stored tables of a corpus's ``words`` and ``slips``, with which any pages can be repaired."""
+
+    words: DataFrame
+    slips: DataFrame
+    dictionary: DataFrame
+    rule: SpellingRule
+
+    @classmethod
+    def fit(
+        cls, pages: DataFrame, dictionary: DataFrame, rule: SpellingRule, column: str = BASIC
+    ) -> Speller:
+        """Count the words of cleaned pages, and weigh the slips between them."""
+        words = materialize(_words(pages, column).groupBy("word").agg(F.count("*").alias("freq")))
+        slips = materialize(weigh_slips(find_candidates(words, dictionary, rule)))
+        return cls(words, slips, dictionary.select("form"), rule)
+
+    def repair(self, pages: DataFrame, keys: Sequence[str], column: str = BASIC) -> DataFrame:
+        """:func:`apply_corrections` on stored pages, also to misreadings that are new with them."""
+        seen = _words(pages, column).distinct().join(self.words, "word", "left").fillna(0)
+        candidates = find_candidates(self.words, self.dictionary, self.rule, among=seen)
+        corrections = materialize(choose_corrections(candidates, self.slips))
+        return apply_corrections(pages, corrections, keys, column)
+
+
+def find_candidates(
+    words: DataFrame, dictionary: DataFrame, rule: SpellingRule, among: DataFrame | None = None
+) -> DataFrame:
     """Every suspect ``word`` with every ``correction`` that is one slip away.
 
     ``words`` is a stored table of each ``word`` and its ``freq``, which may be 0, and the
     dictionary has a column ``form``. The slip is what differs between their longest common start
-    and then end: up to two characters ``misread`` where at most one was ``meant``.
+    and then end: up to two characters ``misread`` where at most one was ``meant``. Suspects are
+    sought ``among`` another such table, if one is given.
     """
-    word = F.col("word")
+    word, among = F.col("word"), words if among is None else among
     frequent = words.where((F.col("freq") >= rule.min_freq) & word.rlike(patterns.ONLY_LETTERS))
     longest = frequent.agg(F.max(F.length(word))).scalar() + _LONGEST_MISREAD
     suspects = (
-        words.where(F.length(word).between(rule.min_length, longest))
+        among.where(F.length(word).between(rule.min_length, longest))
         .where(word.rlike(patterns.LETTER) & ~word.contains("_"))
         .join(dictionary, word == F.col("form"), "left_anti")
     )
@@ -83,8 +114,11 @@ def weigh_slips(candidates: DataFrame) -> DataFrame:
 
 
 def choose_corrections(candidates: DataFrame, slips: DataFrame) -> DataFrame:
-    """For each word, its candidate of highest frequency times weight; of equals, the first."""
-    weighted = lookup(candidates, slips, _SLIP, "inner", frequency="candidates")
+    """For each word, its candidate of highest frequency times weight; of equals, the first.
+
+    A slip that was never weighed has the weight 1.
+    """
+    weighted = lookup(candidates, slips, _SLIP, frequency="candidates").fillna(1, ["weight"])
     merit = F.col("correction_freq").cast("decimal(19, 0)") * F.col("weight")
     chosen = top_rows(weighted, 1, [merit.desc(), "correction"], "choice", ["word"])
     return chosen.select(*candidates.columns, "weight")
@@ -101,6 +135,10 @@ def apply_corrections(
     return replace_tokens(pages, parts, replacements, keys, "").drop("tokens")
 
 
+def _words(pages: DataFrame, column: str) -> DataFrame:
+    return occurrences(pages, word_runs(F.col(column))).select(F.col("term").alias("word"))
+
+
 def _frames(words: DataFrame, longest: int) -> DataFrame:
     """Every way to take up to ``longest`` adjacent characters out of a word.
 

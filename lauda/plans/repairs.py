@@ -6,22 +6,89 @@ cleaned and repaired once, however often it was filed.
 
 from __future__ import annotations
 
+from dataclasses import astuple, dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauda.functions.measures import has_words
 from lauda.functions.tokens import word_runs
 from lauda.operators import spelling
-from lauda.operators.cleaning import BASIC, RAW, clean_basic
+from lauda.operators.cleaning import BASIC, FULL, RAW, clean_basic, full_from_basic
 from lauda.operators.duplicates import BODY_KEY, distinct_bodies, to_all_copies
 from lauda.operators.labels import is_labelled
 from lauda.operators.lengths import MIN_WORDS
-from lauda.operators.passages import SharedPassages
+from lauda.operators.passages import MIN_TEXTS, RUN_TOKENS, SharedPassages
 from lauda.operators.splits import stack
+from lauda.operators.stop_lists import StopWords
 from lauda.operators.terms import occurrences
-from lauda.session import materialize
+from lauda.operators.training_set import fitting_part, folded_training_pages
+from lauda.plans.experiments import compare_texts
+from lauda.plans.training import basic_training_text
+from lauda.session import materialize, small_table
 from lauda.sources.store import Store
 
+_SETTINGS = "run_tokens int, min_length int, min_freq int, min_ratio int"
+
+
+@dataclass(frozen=True)
+class Repairer:
+    """Both repairs as a model, which is learned once and then serves any later pages.
+
+    Spelling comes first, as one misread word would hide the passage around it.
+    """
+
+    speller: spelling.Speller
+    passages: SharedPassages
+
+    @classmethod
+    def fit(
+        cls,
+        train: DataFrame,
+        word_forms: DataFrame,
+        rule: spelling.SpellingRule | None = None,
+        run_tokens: int = RUN_TOKENS,
+        min_texts: int = MIN_TEXTS,
+    ) -> Repairer:
+        """Learn from the training set of a labelled corpus, in which no text counts twice."""
+        pages = materialize(basic_training_text(train))
+        speller = spelling.Speller.fit(pages, word_forms, rule or spelling.SpellingRule())
+        respelled = speller.repair(pages, ["id"])
+        return cls(speller, SharedPassages.find(respelled, run_tokens, min_texts, "text"))
+
+    def repair(self, pages: DataFrame) -> DataFrame:
+        """Replace ``body`` by the repaired basic ``text``, which is empty for a null body.
+
+        Also adds the words ``changed``, ``tokens_removed`` and ``passages_removed``. A page's
+        result does not depend on the pages that come with it, and copies are repaired once.
+        """
+        keys = [BODY_KEY, "copies"]
+        texts = materialize(clean_basic(distinct_bodies(pages)).select(*keys, BASIC))
+        respelled = materialize(self.speller.repair(texts, keys))
+        return to_all_copies(pages, materialize(self.passages.strip(respelled, [BODY_KEY], "text")))
+
+    def save(self, store: Store, name: str) -> None:
+        """Replace the saved model of that name, all its tables at once."""
+        settings = (self.passages.run_tokens, *astuple(self.speller.rule))
+        tables = {
+            "settings": small_table(store.spark, [settings], _SETTINGS),
+            "words": self.speller.words,
+            "slips": self.speller.slips,
+            "dictionary": self.speller.dictionary,
+            "runs": self.passages.runs,
+        }
+        with store.new_version(name) as path:
+            Store(store.spark, path).write_all(tables)
+
+    @classmethod
+    def load(cls, store: Store, name: str) -> Repairer:
+        """The model that was last saved under that name."""
+        saved = Store(store.spark, store.location(name))
+        run_tokens, *rule = saved.read("settings").first()
+        tables = map(saved.read, ("words", "slips", "dictionary"))
+        speller = spelling.Speller(*tables, spelling.SpellingRule(*rule))
+        return cls(speller, SharedPassages(saved.read("runs"), run_tokens))
+
 
 def strip_repeated_passages(
     train: DataFrame, test: DataFrame, run_tokens: int, min_texts: int
@@ -58,6 +125,32 @@ def repair_spelling(
     return to_all_copies(pages, materialize(repaired))
 
 
+def compare_repairs(train: DataFrame, word_forms: DataFrame, stop_words: StopWords) -> DataFrame:
+    """Held-out scores of naive Bayes with no repair, with each alone, and with both.
+
+    The held-out pages are repaired too, but teach neither a word nor a passage.
+    """
+    pages = materialize(clean_basic(folded_training_pages(train)).drop(RAW))
+    keys = pages.drop(BASIC).columns
+    speller = spelling.Speller.fit(fitting_part(pages), word_forms, spelling.SpellingRule())
+    as_read = pages.withColumnRenamed(BASIC, "text")
+    respelled = materialize(speller.repair(pages, keys))
+
+    def cleaned(texts: DataFrame) -> DataFrame:
+        return full_from_basic(texts, stop_words, "text").select(*keys, FULL)
+
+    def stripped(texts: DataFrame) -> DataFrame:
+        return SharedPassages.find(fitting_part(texts), column="text").strip(texts, ["id"], "text")
+
+    variants = {
+        "none": lambda: cleaned(as_read),
+        "spelling": lambda: cleaned(respelled),
+        "passages": lambda: cleaned(stripped(as_read)),
+        "both": lambda: cleaned(stripped(respelled)),
+    }
+    return compare_texts(train.sparkSession, variants, "repair")
+
+
 def _pages_and_texts(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pages of both splits, and a stored table of their distinct texts after basic cleaning."""
     unlabelled = test.select("id", RAW, F.lit(None).alias("category"))

@@ -20,17 +20,23 @@ def strip_repeated_passages(
     return repairs.strip_repeated_passages(train, test, run_tokens, min_texts)
 
 
-STRIP_REPEATED_PASSAGES_SQL = f"""
+def _texts_sql(pages: str, teaches: str) -> str:
+    """What the SQL of both repairs takes: each page's text, and whether it is learned from."""
+    return f"SELECT split_name, id, {teaches} AS teaches, body_basica AS text FROM {pages}"
+
+
+def _without_passages_sql(texts: str) -> str:
+    return f"""
 WITH pages AS MATERIALIZED (
-    SELECT split_name, id, {sql.tokens("body_basica")} AS words,
-        dense_rank() OVER (ORDER BY body_basica) AS text_no
-    FROM {sql.cleaned(sql.BOTH_SPLITS)}),
+    SELECT split_name, id, teaches, {sql.tokens("text")} AS words,
+        dense_rank() OVER (ORDER BY text) AS text_no
+    FROM ({texts})),
 places AS (
-    SELECT split_name, id, text_no, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+    SELECT * EXCLUDE (words), unnest(words) AS word, generate_subscripts(words, 1) AS place,
         unnest([words[i : i + 9] FOR i IN range(1, len(words) + 1)]) AS run
     FROM pages),
 shared AS (
-    SELECT run, true AS opens FROM places WHERE split_name = 'train' AND len(run) = 10
+    SELECT run, true AS opens FROM places WHERE teaches AND len(run) = 10
     GROUP BY run HAVING count(DISTINCT text_no) >= 5),
 marked AS (
     SELECT *, count(opens) OVER (page ROWS 9 PRECEDING) > 0 AS lost,
@@ -45,6 +51,11 @@ FROM (SELECT split_name, id FROM pages) LEFT JOIN marked USING (split_name, id)
 """
 
 
+STRIP_REPEATED_PASSAGES_SQL = _without_passages_sql(
+    _texts_sql(sql.cleaned(sql.BOTH_SPLITS), "split_name = 'train'")
+)
+
+
 def ocr_spelling_repair(
     spark: SparkSession,
     data_dir: str,
@@ -60,15 +71,13 @@ def ocr_spelling_repair(
     )
 
 
-OCR_SPELLING_REPAIR_SQL = rf"""
-WITH parts AS MATERIALIZED (
-    SELECT split_name, id, unnest(runs) AS word, generate_subscripts(runs, 1) AS place FROM (
-        SELECT *, {sql.matches("body_basica", f"[{sql.WORD}]+|[^{sql.WORD}]+")} AS runs
-        FROM {sql.cleaned(sql.BOTH_SPLITS)})),
-words AS (
-    SELECT word,
-        count(*) FILTER (split_name = 'train' AND id IN (SELECT id FROM {sql.TRAINING})) AS freq
-    FROM parts GROUP BY word),
+def _respelled_sql(texts: str) -> str:
+    return rf"""
+WITH as_read AS MATERIALIZED ({texts}),
+parts AS MATERIALIZED (
+    SELECT split_name, id, teaches, unnest(runs) AS word, generate_subscripts(runs, 1) AS place
+    FROM (SELECT *, {sql.matches("text", f"[{sql.WORD}]+|[^{sql.WORD}]+")} AS runs FROM as_read)),
+words AS (SELECT word, count(*) FILTER (teaches) AS freq FROM parts GROUP BY word),
 pairs AS MATERIALIZED (
     SELECT s.word, s.freq, c.word AS fix, c.freq AS fix_freq
     FROM (
@@ -92,8 +101,75 @@ weighted AS (
     FROM (SELECT *, count(*) OVER (PARTITION BY word) AS options FROM slips)),
 fixes AS (
     SELECT DISTINCT ON (word) word, fix FROM weighted ORDER BY word, fix_freq * weight DESC, fix)
-SELECT split_name, id, coalesce(string_agg(coalesce(fix, word), '' ORDER BY place), '') AS text,
-    count(fix) AS changed
-FROM {sql.BOTH_SPLITS} LEFT JOIN parts USING (split_name, id) LEFT JOIN fixes USING (word)
+SELECT split_name, id, teaches,
+    coalesce(string_agg(coalesce(fix, word), '' ORDER BY place), '') AS text, count(fix) AS changed
+FROM as_read LEFT JOIN parts USING (split_name, id, teaches) LEFT JOIN fixes USING (word)
 GROUP BY ALL
 """
+
+
+_IN_TRAINING_SET = f"split_name = 'train' AND id IN (SELECT id FROM {sql.TRAINING})"
+
+OCR_SPELLING_REPAIR_SQL = f"""
+SELECT * EXCLUDE (teaches)
+FROM ({_respelled_sql(_texts_sql(sql.cleaned(sql.BOTH_SPLITS), _IN_TRAINING_SET))})
+"""
+
+
+def repair_delivered_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Repair the spelling and remove the stock passages of each delivery, with a saved model.
+
+    The model is learned from the training set and saved as ``repairer``. With ``model_dir``, the
+    output folder of an earlier run, that one is used and the labelled corpus is not read.
+    """
+    corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
+    if model_dir is None:
+        repairer = repairs.Repairer.fit(corpus.table("train_pages"), corpus.table("word_forms"))
+        repairer.save(store, "repairer")
+    else:
+        repairer = repairs.Repairer.load(Store(spark, model_dir), "repairer")
+    repaired = repairer.repair(corpus.table("page_feed").select("delivery_id", "id", "body"))
+    return store.write("repaired_deliveries", repaired.distinct())
+
+
+_TRAINING_AND_DELIVERED = f"""(
+    SELECT 'train' AS split_name, id, body FROM {sql.TRAINING}
+    UNION SELECT 'feed', delivery_id, body FROM page_feed
+)"""
+
+REPAIR_DELIVERED_PAGES_SQL = f"""
+WITH respelled AS MATERIALIZED (
+    {_respelled_sql(_texts_sql(sql.cleaned(_TRAINING_AND_DELIVERED), "split_name = 'train'"))})
+SELECT id AS delivery_id, page AS id, stripped.text, changed, tokens_removed, passages_removed
+FROM ({_without_passages_sql("FROM respelled")}) stripped JOIN respelled USING (split_name, id)
+JOIN (SELECT DISTINCT delivery_id AS id, id AS page FROM page_feed) USING (id)
+WHERE split_name = 'feed'
+"""
+
+
+def repair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What repairing misread words and removing stock passages are worth in held-out F1."""
+    corpus = Corpus(spark, data_dir)
+    dictionaries = corpus.table("word_forms"), corpus.stop_words()
+    return repairs.compare_repairs(corpus.table("train_pages"), *dictionaries)
+
+
+def _folded_sql(texts: str) -> str:
+    return sql.after_basic(f"""(
+    SELECT id, category, fold, text AS body_basica FROM ({texts}) JOIN {sql.FOLDED} USING (id))""")
+
+
+_FOLDED_SPLIT = f"(SELECT 'train' AS split_name, * FROM {sql.FOLDED})"
+_AS_READ = _texts_sql(sql.cleaned(_FOLDED_SPLIT), "fold > 0")
+
+REPAIR_COMPARISON_SQL = sql.text_comparison(
+    {
+        "none": _folded_sql(_AS_READ),
+        "spelling": _folded_sql(_respelled_sql(_AS_READ)),
+        "passages": _folded_sql(_without_passages_sql(_AS_READ)),
+        "both": _folded_sql(_without_passages_sql(_respelled_sql(_AS_READ))),
+    },
+    "repair",
+)

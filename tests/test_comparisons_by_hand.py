@@ -1,6 +1,6 @@
 """Comparisons of settings, on corpora small enough to work out by hand."""
 
-from lauda.queries import features, models
+from lauda.queries import features, models, repairs, training
 from tests.support import assert_same_rows, write_corpus
 
 
@@ -33,3 +33,23 @@ def test_full_cleaning_is_significantly_worse_where_stop_words_tell_the_class(sp
     # so the differences have a mean of -18.4 and a standard error of 1.6.
     expected = [(5, 10 / 75, 28.4 / 75, -18.4 / 75, -11.5, True)]
     assert_same_rows(models.cleaning_level_significance(spark, corpus), expected)
+
+
+def test_templates_are_only_recognised_while_their_families_are_torn(spark, tmp_path):
+    templates = ["alfa gama delta"] * 15, ["beta teta zeta"] * 10
+    corpus = write_corpus(tmp_path, train_pages=pages_of(templates[0], [*templates[1], "solo"]))
+    found = training.family_cross_validation(spark, corpus)
+    # Both families head their class and so share fold 0, which leaves one page to learn from.
+    expected = [("family", 0, 25, 10, 0, 0), ("family", 1, 1, 0, 0, 0)]
+    expected += [("stratified", fold, 5 + (fold == 0), 5, 5, 5) for fold in range(5)]
+    columns = ["folding", "fold", "pages", "correct", "leaked_pages", "leaked_correct"]
+    assert_same_rows(found[columns], expected)
+
+
+def test_spelling_gains_a_page_and_removing_a_telling_formula_loses_two(spark, tmp_path):
+    formula = " ".join(f"termo_{number}" for number in range(10))
+    # The first page is held out, and its misreading is made up for the test.
+    pages = pages_of(["n0rma", *["norma"] * 9], [formula] * 10, ["voto"] * 15)
+    found = repairs.repair_comparison(spark, write_corpus(tmp_path, train_pages=pages))
+    expected = [("none", 6, 0, 0), ("spelling", 7, 1, 0), ("passages", 4, 0, 2), ("both", 5, 1, 2)]
+    assert_same_rows(found["repair", "correct", "gained", "lost"], expected)

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import datetime
 from itertools import groupby, product
 from os.path import commonprefix
 
@@ -100,3 +101,22 @@ def test_planted_misreadings_are_restored_and_typical_slips_decide(spark, tmp_pa
     assert found["test"] == {1: ["cama, (nome)-norma terna_1 noe podo!", 3], 2: ["", 0]}
     fixes = {row.word: (row.correction, row.weight) for row in store.read("corrections").collect()}
     assert len(fixes) == 5 and fixes["carna"] == ("cama", 4) and fixes["n0rma"] == ("norma", 1)
+
+
+def test_a_saved_model_repairs_later_deliveries_without_the_corpus(spark, tmp_path, store):
+    def delivery(number, body):
+        return number, 100 + number, body, None, None, datetime(2024, 3, 1)
+
+    letterhead = "poder judiciário tribunal regional da primeira região seção de protocolo"
+    train = [(i, f"{letterhead} n_{i} mesmo", 1) for i in range(5)]
+    repairs.repair_delivered_pages(spark, write_corpus(tmp_path, train_pages=train), store.root)
+
+    misread = letterhead.replace("primeira", "prirneira")
+    feed = [delivery(1, f"{misread} voto me5mo")] * 2 + [delivery(2, None)]
+    # Deliveries teach nothing, however many of them share a passage.
+    stock = " ".join("abcdefghij")
+    feed += [delivery(number, f"{stock} {number}") for number in range(3, 9)]
+    later = write_corpus(tmp_path / "later", page_feed=feed)
+    expected = [(1, 101, "voto mesmo", 2, 10, 1), (2, 102, "", 0, 0, 0)]
+    expected += [(number, 100 + number, f"{stock} {number}", 0, 0, 0) for number in range(3, 9)]
+    assert_same_rows(repairs.repair_delivered_pages(spark, later, model_dir=store.root), expected)
