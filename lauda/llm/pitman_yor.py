@@ -15,6 +15,7 @@ The model keeps every word and pair, and is never in one place:
   seating in the parent.
 
 This module plans their exchanges, and ``restaurants`` holds what each does with its parcels.
+For texts that come later, ``fit_model`` turns the samples into plain tables that can be saved.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauda.functions.numbers import total
 from lauda.llm import parcels, restaurants
+from lauda.llm.bigram_model import PAIR_SCHEMA, WORD_SCHEMA, BigramModel
 from lauda.llm.columns import Name, or_empty, pick
 from lauda.llm.parcels import deliver, of_kind, totals
 from lauda.llm.restaurants import Franchise, Sweep
@@ -93,20 +96,7 @@ def score_documents(
     """
     sampling = sampling or Sampling()
     rows = pick(docs, doc_id=doc_id, learned=F.lit(learn).eqNullSafe(True), text=or_empty(text))
-    [(text_bytes,)] = rows.agg(total(F.octet_length("text"))).collect()
-    side = max(math.ceil(math.sqrt(text_bytes / sampling.cell_bytes)), _MIN_GRID_SIDE)
-
-    # In a fixed order, a task that is run again cuts the same blocks as before.
-    ordered = rows.sortWithinPartitions(*rows.columns).withColumn("task", F.spark_partition_id())
-    first, *further = _spans(side * side, sampling.fan_out)
-    cut = partial(restaurants.cut_blocks, side=side, span=first, block_bytes=sampling.block_bytes)
-    asked, relays = ordered.mapInArrow(cut, parcels.SCHEMA), []
-    for span in further:
-        relay = partial(restaurants.relay_pairs, side=side, span=span)
-        relays.append(_store(deliver(asked, relay)))
-        asked = of_kind(relays[-1], "pairs")
-    cells = _store(deliver(asked, partial(restaurants.open_cell, side=side)))
-    ledgers = _store(deliver(of_kind(cells, "words"), restaurants.open_ledger))
+    relays, cells, ledgers = _open(rows, sampling)
     franchise = _franchise(totals(cells.union(ledgers)), sampling)
     answers = _answers(cells, ledgers, franchise, sampling)
     for kept in reversed(relays):
@@ -129,6 +119,57 @@ def score_documents(
     )
 
 
+def fit_model(
+    docs: DataFrame, sampling: Sampling | None = None, *, text: Name = "text"
+) -> BigramModel:
+    """The model that :func:`score_documents` learns from all these rows, as stored tables.
+
+    Texts count whole, a null or empty one is just its end token, and repeated rows count again.
+    Other columns are ignored, and the model of an empty table knows no word.
+    """
+    sampling = sampling or Sampling()
+    _, cells, ledgers = _open(pick(docs, learned=F.lit(True), text=or_empty(text)), sampling)
+    franchise = _franchise(totals(cells.union(ledgers)), sampling)
+    sweeps, seatings = _sample(cells, ledgers, franchise, sampling)
+
+    def pairs(received: pa.Table) -> pa.Table:
+        return restaurants.tabulate_cell(received, sampling.samples)
+
+    def words(received: pa.Table) -> pa.Table:
+        return restaurants.tabulate_ledger(received, sampling.samples)
+
+    # Only what a cell told the ledgers holds the hashes of its words, so it gets that back.
+    told = of_kind(cells, "words")
+    returned = told.withColumns({"to": F.col("sender"), "sender": F.col("to")})
+    at_cells = of_kind(cells.union(seatings), "cell", "seating").union(returned)
+    at_ledgers = of_kind(ledgers.union(seatings), "vocabulary", "parent_seating").union(told)
+    return BigramModel(
+        _store(at_cells.groupBy("to").applyInArrow(pairs, PAIR_SCHEMA)),
+        _store(at_ledgers.groupBy("to").applyInArrow(words, WORD_SCHEMA)),
+        franchise,
+        tuple(sweeps),
+    )
+
+
+def _open(rows: DataFrame, sampling: Sampling) -> tuple[list[DataFrame], DataFrame, DataFrame]:
+    """Count the pairs: the stored parcels of each level of relays, the cells and the ledgers."""
+    [(text_bytes,)] = rows.agg(total(F.octet_length("text"))).collect()
+    side = max(math.ceil(math.sqrt(text_bytes / sampling.cell_bytes)), _MIN_GRID_SIDE)
+
+    # In a fixed order, a task that is run again cuts the same blocks as before.
+    ordered = rows.sortWithinPartitions(*rows.columns).withColumn("task", F.spark_partition_id())
+    first, *further = _spans(side * side, sampling.fan_out)
+    cut = partial(restaurants.cut_blocks, side=side, span=first, block_bytes=sampling.block_bytes)
+    asked, relays = ordered.mapInArrow(cut, parcels.SCHEMA), []
+    for span in further:
+        relay = partial(restaurants.relay_pairs, side=side, span=span)
+        relays.append(_store(deliver(asked, relay)))
+        asked = of_kind(relays[-1], "pairs")
+    cells = _store(deliver(asked, partial(restaurants.open_cell, side=side)))
+    ledgers = _store(deliver(of_kind(cells, "words"), restaurants.open_ledger))
+    return relays, cells, ledgers
+
+
 def _spans(cells: int, fan_out: int) -> list[int]:
     """The span of each of the fewest legs that lead to any cell. The last is 1."""
     legs = math.ceil(math.log(cells, fan_out))

@@ -58,7 +58,7 @@ def cut_blocks(
 
 def open_block(mailbox: Mailbox, block: pa.RecordBatch, side: int, span: int) -> None:
     """Block: count its pairs for the cells, and note which row each token belongs to."""
-    hashes, tokens, rows = _tokenise(block["text"])
+    hashes, tokens, rows = tokenise(block["text"])
     # Arrow would hold on to the memory of the split text, which NumPy cannot reuse.
     pa.default_memory_pool().release_unused()
     # The end of the text before is the context of a first word.
@@ -216,6 +216,48 @@ def score_block(received: pa.Table) -> pa.Table:
     return rows
 
 
+def tabulate_cell(received: pa.Table, samples: int) -> pa.Table:
+    """Cell: a row for each pair, with its tables in every sample."""
+    mailbox = Mailbox(received["to"][0].as_py(), received)
+    pairs, seating, words = map(mailbox.read, ("cell", "seating", "words"))
+    hashes, tables = words.hash.view(np.int64), np.ones((samples, len(pairs.count)), np.int64)
+    if seating:
+        tables[:, pairs.count > 1] = seating.tables.reshape(samples, -1)
+    pair = {"context": hashes[pairs.context], "word": hashes[pairs.word]}
+    return pa.table({**pair, "count": pairs.count, "tables": _by_sample(tables, samples)})
+
+
+def tabulate_ledger(received: pa.Table, samples: int) -> pa.Table:
+    """Ledger: a row for each word, with its seating in the parent and its restaurant's tables."""
+    mailbox = Mailbox(received["to"][0].as_py(), received)
+    vocabulary, seated, words = map(mailbox.read, ("vocabulary", "parent_seating", "words"))
+    columns = {"word": np.unique(words.hash).view(np.int64), "count": vocabulary.count}
+    for name in ("customers", "tables", "own_tables"):
+        columns[name] = _by_sample(getattr(seated, name), samples)
+    return pa.table(columns)
+
+
+def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes of the distinct tokens, each token's place among them, and its row."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    encoded = pieces.flatten().dictionary_encode()
+    # No word is empty, so the empty string can stand for the end of a text.
+    spellings = [*encoded.dictionary.cast(pa.large_binary()).to_pylist(), b""]
+    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    hashes, places = np.unique(hashed, return_inverse=True)
+    words, end = places[encoded.indices.to_numpy()], places[-1]
+    rows = pc.list_parent_indices(pieces).to_numpy()
+    lengths = np.bincount(rows[words != end], minlength=len(texts))
+    tokens = np.insert(words[words != end], np.cumsum(lengths), end)
+    return hashes, tokens, arrays.owners(lengths + 1)
+
+
+def _by_sample(values: np.ndarray, samples: int) -> pa.Array:
+    """Turn samples that lie end to end into a list for each row."""
+    rows = values.reshape(samples, -1).T
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * samples, rows.ravel())
+
+
 def _ask(
     mailbox: Mailbox, pairs: tuple[np.ndarray, ...], side: int, span: int, lane: int
 ) -> np.ndarray:
@@ -240,21 +282,6 @@ def _merge_questions(mailbox: Mailbox) -> tuple[np.ndarray, ...]:
     return hashes, *np.divmod(pairs, len(hashes)), _sums(index, asked.count, len(pairs))
 
 
-def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hashes of the distinct tokens, each token's place among them, and its row."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    encoded = pieces.flatten().dictionary_encode()
-    # No word is empty, so the empty string can stand for the end of a text.
-    spellings = [*encoded.dictionary.cast(pa.large_binary()).to_pylist(), b""]
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
-    hashes, places = np.unique(hashed, return_inverse=True)
-    words, end = places[encoded.indices.to_numpy()], places[-1]
-    rows = pc.list_parent_indices(pieces).to_numpy()
-    lengths = np.bincount(rows[words != end], minlength=len(texts))
-    tokens = np.insert(words[words != end], np.cumsum(lengths), end)
-    return hashes, tokens, arrays.owners(lengths + 1)
-
-
 def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> 32) * ranges >> 32).astype(np.int64)
 
