@@ -59,6 +59,13 @@ def test_the_job_describes_every_document(spark, small_corpus):
     assert_same_rows([row[:4] for row in rows], expected)
 
 
+def test_the_job_gives_a_null_text_the_size_and_checksum_of_an_empty_one(spark, table, tmp_path):
+    docs = table([(1, None, None), (2, "", "web")], "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    layout = queries.shard_layout(spark, str(tmp_path))
+    assert_same_rows(layout["doc_id", "size", "text_crc32"], [(1, 16, 0), (2, 16, 0)])
+
+
 def test_awkward_rows_survive_being_written_in_slot_order(spark, awkward, tmp_path):
     folder = tmp_path / "shards"
     sharding.write_shards(sharding.shard_documents(awkward, 3), str(folder))
