@@ -97,8 +97,8 @@ def compare_foldings(
     """Cross-validate on the ``stratified`` folds, and on folds that keep each ``family`` whole.
 
     ``leaked_pages`` are those of a fold whose family is also among the pages fitted on, and
-    ``leaked_correct`` of them get the right class. The lead of the stratified scores is what near
-    copies add. Writes the ``families``, and the ``predictions`` of each ``folding``.
+    ``leaked_correct`` of them get the right class. Where few pages leak, the two sets of scores
+    differ mostly by chance. Writes the ``families``, and the ``predictions`` of each ``folding``.
     """
     related = store.write("families", families.family_folds(pages, min_share))
     by_family = pages.drop("fold").join(related.select("id", "fold").hint("merge"), "id")
