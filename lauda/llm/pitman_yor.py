@@ -35,8 +35,8 @@ from lauda.llm import parcels, restaurants
 from lauda.llm.bigram_model import PAIR_SCHEMA, WORD_SCHEMA, BigramModel
 from lauda.llm.columns import Name, or_empty, pick
 from lauda.llm.parcels import deliver, of_kind, totals
-from lauda.llm.restaurants import Franchise, Sweep
-from lauda.llm.seating import Prior
+from lauda.llm.restaurants import MASS_UNIT, Franchise, Sweep
+from lauda.llm.seating import Prior, draw_masses
 from lauda.session import default_settings, materialize
 
 _SCORE_COLUMNS = "n_tokens long, n_known long, log_counts double, score double"
@@ -209,8 +209,9 @@ def _sample(
     rng = np.random.default_rng(sampling.seed)
     parent_tables, reseated, sweeps, seatings = franchise.types, books.limit(0), [], []
     for number in range(sampling.burn_in + sampling.samples + 1):
-        rate = float(franchise.parent.draw_rate(parent_tables, rng))
-        reseat = partial(restaurants.reseat_parent, franchise=franchise, number=number, rate=rate)
+        step = {"franchise": franchise, "number": number}
+        weight = float(franchise.parent.draw_rate(parent_tables, rng)) / (franchise.types + 1)
+        reseat = partial(restaurants.reseat_parent, **step, weight=weight)
         state = _store(deliver(books.union(reseated), reseat))
         counts = totals(state)
         parent_tables = counts.get("parent_tables", 0)
@@ -218,7 +219,10 @@ def _sample(
         if number > sampling.burn_in:
             sweeps.append(sweep)
             seatings.append(state.withColumn("sender", F.lit(number).cast("long")))
-        reseat = partial(restaurants.reseat_cell, franchise=franchise, sweep=sweep)
+        # The unknown word is in no ledger, but has its share of the parent's mass.
+        [unknown] = draw_masses(np.zeros(1), np.zeros(1), weight, franchise.parent.discount, rng)
+        mass = counts.get("parent_mass", 0) * MASS_UNIT + unknown
+        reseat = partial(restaurants.reseat_cell, **step, parent_mass=mass)
         reseated = deliver(repeated.union(of_kind(state, "weights")), reseat)
     return sweeps, reduce(DataFrame.union, seatings)
 

@@ -17,7 +17,10 @@ import xxhash
 
 from lauda.llm import arrays
 from lauda.llm.parcels import Mailbox
-from lauda.llm.seating import Prior, draw_tables
+from lauda.llm.seating import Prior, draw_masses, draw_tables
+
+# The ledgers report their parts of the parent's mass as whole multiples of this.
+MASS_UNIT = 2.0**-16
 
 _ADDRESSES_PER_TASK = 2**32
 # Log probabilities travel as whole multiples of this: compact, and summed without rounding.
@@ -130,7 +133,7 @@ def open_ledger(mailbox: Mailbox) -> None:
     mailbox.report(words_once=(served == 1).sum(), words_twice=(served == 2).sum())
 
 
-def reseat_parent(mailbox: Mailbox, franchise: Franchise, number: int, rate: float) -> None:
+def reseat_parent(mailbox: Mailbox, franchise: Franchise, number: int, weight: float) -> None:
     """Ledger: seat the cells' tables in the parent, and draw the weights for the next sweep."""
     _pass_on(mailbox, "seating")
     vocabulary, readers = mailbox.read("vocabulary"), mailbox.read("readers")
@@ -143,21 +146,22 @@ def reseat_parent(mailbox: Mailbox, franchise: Franchise, number: int, rate: flo
 
     rng = np.random.default_rng([franchise.seed, _PARENT, number, mailbox.address])
     discount = franchise.parent.discount
-    weight = np.full(len(customers), rate / (franchise.types + 1))
-    tables = draw_tables(customers, weight, discount, rng)
+    tables = draw_tables(customers, np.full(len(customers), weight), discount, rng)
     mailbox.keep("parent_seating", customers=customers, tables=tables, own_tables=own_tables)
     mailbox.report(parent_customers=customers.sum(), parent_tables=tables.sum())
 
-    masses = rng.gamma(customers - discount * tables + weight).astype(np.float32)
+    masses, known = np.zeros(len(customers), np.float32), customers > 0
+    masses[known] = draw_masses(customers[known], tables[known], weight, discount, rng)
+    mailbox.report(parent_mass=masses.sum(dtype=np.float64) / MASS_UNIT)
     rates = franchise.contexts.draw_rate(own_tables, rng).astype(np.float32)
     mailbox.send("weights", readers.cell[readers.swept], mass=masses[swept], rate=rates[swept])
 
 
-def reseat_cell(mailbox: Mailbox, franchise: Franchise, sweep: Sweep) -> None:
+def reseat_cell(mailbox: Mailbox, franchise: Franchise, number: int, parent_mass: float) -> None:
     """Cell: reseat its pairs, and tell the ledgers of the tables beyond each dish's first."""
     pairs, weights = mailbox.read("repeated"), mailbox.read("weights")
-    rng = np.random.default_rng([franchise.seed, _CONTEXTS, sweep.number, mailbox.address])
-    parent = weights.mass[pairs.word] / np.float64(franchise.parent.strength + sweep.customers)
+    rng = np.random.default_rng([franchise.seed, _CONTEXTS, number, mailbox.address])
+    parent = weights.mass[pairs.word] / np.float64(parent_mass)
     weight = weights.rate[pairs.context] * parent
     tables = draw_tables(pairs.count, weight, franchise.contexts.discount, rng)
     mailbox.keep("seating", tables=tables)

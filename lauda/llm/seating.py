@@ -5,10 +5,14 @@ and its parent's probabilities, its dishes are independent of each other. The c
 dish then sit at t tables with probability proportional to S(c, t) * weight ** t, where S counts
 the seatings (a generalised Stirling number) and the weight is the rate times the parent's
 probability. All customers of all dishes can thus be reseated at once, on any number of machines.
+
+The parent's probabilities are drawn in the same way. Given its own rate and seating they are
+independent masses divided by their sum (Pitman and Yor, 1997, proposition 21).
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -61,6 +65,33 @@ def draw_tables(
     return tables
 
 
+def draw_masses(
+    customers: np.ndarray,
+    tables: np.ndarray,
+    weight: float,
+    discount: float,
+    rng: np.random.Generator,
+) -> np.ndarray:
+    """Draw the unnormalised probabilities of dishes that share one weight, from their exact law.
+
+    A dish's occupied tables have a gamma mass, and its endless empty ones an exponentially tilted
+    stable one. That is summed from pieces so small that a plain stable draw (Kanter, 1975) is
+    accepted at least once in three times.
+    """
+    masses, pieces = rng.gamma(customers - discount * tables), math.ceil(weight / discount)
+    missing, rest = np.full(len(masses), pieces), 1 - discount
+    while len(waiting := np.flatnonzero(missing)):
+        angle = math.pi * (1 - rng.random(len(waiting)))
+        divisor, ceiling = rng.exponential(size=(2, len(waiting)))
+        scale = weight / (discount * pieces) / np.sin(angle)
+        log_power = np.log(scale) + rest * np.log(np.sin(rest * angle) / divisor)
+        log_stable = np.log(np.sin(discount * angle)) + log_power / discount
+        accepted = log_stable < np.log(ceiling)
+        masses[waiting[accepted]] += np.exp(log_stable[accepted])
+        missing[waiting[accepted]] -= 1
+    return masses
+
+
 def _draw_by_rejection(
     customers: np.ndarray, log_weights: np.ndarray, discount: float, rng: np.random.Generator
 ) -> np.ndarray:

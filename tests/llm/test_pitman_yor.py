@@ -54,6 +54,40 @@ def test_busy_dishes_get_the_exact_distribution(discount, weight):
     assert np.abs(gaps).max() < 1.95 / math.sqrt(len(drawn))
 
 
+@pytest.mark.parametrize(("discount", "strength"), list(product([0.02, 0.5, 0.95], [0.1, 3.0])))
+def test_drawn_probabilities_foretell_the_next_customers_as_the_restaurant_does(discount, strength):
+    prior, rng = seating.Prior(discount, strength), np.random.default_rng(0)
+    customers, tables, repeats = np.array([3, 1, 0]), np.array([2, 1, 0]), 50
+    seated = np.tile(customers, repeats), np.tile(tables, repeats)
+    # The middle rate of each of 200 equally likely ranges stands for all of them.
+    rates = np.sort(prior.draw_rate(np.full(200_000, tables.sum()), rng))[500::1000]
+    drawn = [seating.draw_masses(*seated, rate / 3, discount, rng) for rate in rates]
+    masses = np.reshape(drawn, (-1, 3))
+    probabilities, in_a_row = masses / masses.sum(axis=1, keepdims=True), 1
+    after_one = [
+        ((customers - discount * tables), tables, tables.sum()),
+        ((strength + discount * tables.sum()) / 3, tables + 1, tables.sum() + 1),
+    ]
+    once = prior.predict(customers, tables, 4, tables.sum(), 1 / 3)
+    twice = sum(
+        odds / (strength + 4) * prior.predict(customers + 1, own, 5, every, 1 / 3)
+        for odds, own, every in after_one
+    )
+    for expected in (once, twice):
+        in_a_row = in_a_row * probabilities
+        error = in_a_row.std(axis=0) / math.sqrt(len(masses))
+        assert (np.abs(in_a_row.mean(axis=0) - expected) < 4 * error).all()
+
+
+@pytest.mark.parametrize(("discount", "weight"), list(product([0.05, 0.5, 0.95], [0.02, 0.7, 3])))
+def test_the_mass_of_empty_tables_has_the_tilted_stable_law(discount, weight):
+    nobody, rng = np.zeros(50_000), np.random.default_rng(0)
+    masses = seating.draw_masses(nobody, nobody, weight, discount, rng)
+    for point in (0.1, 1, 10, 100):
+        transform = math.exp(-weight / discount * ((1 + point) ** discount - 1))
+        assert np.exp(-point * masses).mean() == pytest.approx(transform, abs=0.006)
+
+
 @pytest.mark.parametrize("discount", [0.01, 0.5, 0.99])
 def test_the_integral_gives_the_stirling_numbers_of_the_recurrence(discount):
     tables = np.arange(1, 601)
