@@ -85,6 +85,23 @@ class BytePairEncoding:
 
         return split(F.coalesce(text, F.lit("")))
 
+    def word_ends(self, text: Column) -> Column:
+        """For each word of a cleaned text, how many pieces the text has up to that word's end."""
+        ranks = _ranks(self.merges)
+
+        @F.arrow_udf("array<long>")
+        def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            size_of = lru_cache(_CACHED_WORDS)(lambda word: len(apply_merges(word, ranks)))
+            for texts in batches:
+                words = pc.split_pattern(texts, " ")
+                encoded, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy()
+                sizes = np.fromiter(map(size_of, encoded.dictionary.to_pylist()), np.int64)
+                running = np.concatenate([[0], np.cumsum(sizes[encoded.indices.to_numpy()])])
+                earlier_texts = np.repeat(running[bounds[:-1]], np.diff(bounds))
+                yield pa.ListArray.from_arrays(bounds, running[1:] - earlier_texts)
+
+        return count(F.coalesce(text, F.lit("")))
+
     def truncate(
         self, pages: DataFrame, head: int = 128, tail: int = 384, column: str = BASIC
     ) -> DataFrame:
@@ -113,6 +130,20 @@ class BytePairEncoding:
         return cls(tuple(Merge(*merge) for _, *merge in sorted(store.read(name).collect())))
 
 
+def words_read(text: Column, ends: Column, head: int, tail: int) -> Column:
+    """The words that are still whole once a cleaned text is cut to its first and last pieces.
+
+    ``ends`` is a stored column of the text's :meth:`BytePairEncoding.word_ends`.
+    """
+    pieces = F.element_at(ends, -1)
+
+    def is_whole(_: Column, place: Column) -> Column:
+        start = F.coalesce(F.get(ends, place - 1), F.lit(0))
+        return (pieces <= head + tail) | (ends[place] <= head) | (start >= pieces - tail)
+
+    return F.concat_ws(" ", F.filter(clean_tokens(text), is_whole))
+
+
 def _next_merges(words: DataFrame, width: int, fragment_pieces: int) -> Iterator[Merge]:
     """The merges down to the count of the ``width``-th commonest pair, or else just the first."""
     neighbours = F.inline(windows(F.col("pieces"), 2)).alias("left", "right")

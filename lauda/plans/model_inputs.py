@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.models.byte_pairs import BytePairEncoding
-from lauda.operators.cleaning import BASIC, RAW, clean_basic
+from lauda.models.byte_pairs import BytePairEncoding, words_read
+from lauda.operators.cleaning import BASIC, FULL, RAW, clean_basic, full_from_basic
 from lauda.operators.labels import valid_pages
 from lauda.operators.splits import stack
+from lauda.operators.stop_lists import StopWords
+from lauda.operators.training_set import fitting_part, folded_training_pages
+from lauda.plans.experiments import compare_texts
 from lauda.plans.training import basic_training_text
+from lauda.session import materialize, small_table
 from lauda.sources.store import Store
 
+INPUT_LENGTHS = (128, 512)
+
+_CUT_SCHEMA = "cut string, head_pieces int, tail_pieces int, truncated_pages bigint"
+
 
 def cut_into_subwords(
     train: DataFrame, test: DataFrame, store: Store, merges: int, head: int, tail: int
@@ -34,3 +45,36 @@ def cut_into_subwords(
     )
     store.write("length_report", report)
     return inputs
+
+
+def compare_truncations(
+    train: DataFrame, stop_words: StopWords, merges: int, lengths: Sequence[int] = INPUT_LENGTHS
+) -> DataFrame:
+    """Held-out scores of naive Bayes on ``whole`` pages, and on what each ``cut`` leaves of them.
+
+    For each input length in pieces, a cut keeps a page's ``head``, its ``tail``, or a quarter from
+    the head and the rest from the tail (``ends``). ``truncated_pages`` counts the pages of all
+    folds that are longer. Pieces are learned from the fitting folds, and each page is split once.
+    """
+    if min(lengths, default=0) < 1:
+        raise ValueError("There must be an input length, and each must be at least 1.")
+    pages = materialize(clean_basic(folded_training_pages(train)).drop(RAW))
+    encoding = BytePairEncoding.fit(fitting_part(pages), merges)
+    text, ends = F.col(BASIC), F.col("ends")
+    measured = materialize(pages.withColumn("ends", encoding.word_ends(text)))
+
+    def cleaned(kept: Column) -> DataFrame:
+        read = full_from_basic(measured.withColumn(BASIC, kept), stop_words, BASIC)
+        return read.select("id", "category", "fold", FULL)
+
+    too_long = (F.count_if(F.element_at(ends, -1) > length) for length in lengths)
+    truncated = dict(zip(lengths, measured.agg(*too_long).first()))
+    cuts = [
+        (f"{name}_{length}", head, length - head, count)
+        for length, count in truncated.items()
+        for name, head in (("head", length), ("tail", 0), ("ends", length // 4))
+    ]
+    kept = {"whole": text} | {cut: words_read(text, ends, *sizes) for cut, *sizes, _ in cuts}
+    variants = {cut: partial(cleaned, words) for cut, words in kept.items()}
+    described = small_table(train.sparkSession, [("whole", None, None, 0), *cuts], _CUT_SCHEMA)
+    return described.join(compare_texts(train.sparkSession, variants, "cut"), "cut")

@@ -5,13 +5,15 @@ Measuring costs less than shuffling the text to merge its copies, so only the fi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lauda.functions.measures import LENGTH_METRICS, NOISE_METRICS
 from lauda.models.byte_pairs import MERGES
 from lauda.operators import lengths, noise, sketches
 from lauda.operators.labels import valid_pages
-from lauda.plans.model_inputs import cut_into_subwords
+from lauda.plans.model_inputs import INPUT_LENGTHS, compare_truncations, cut_into_subwords
 from lauda.queries import sql
 from lauda.sources.corpus import Corpus
 from lauda.sources.store import Store
@@ -192,6 +194,14 @@ def subword_token_counts(
     return cut_into_subwords(corpus.train_pages(), corpus.test_pages(), store, merges, head, tail)
 
 
+def truncation_comparison(
+    spark: SparkSession, data_dir: str, merges: int = MERGES, inputs: Sequence[int] = INPUT_LENGTHS
+) -> DataFrame:
+    """What it costs in held-out F1 to keep only the head, the tail or both ends of long pages."""
+    corpus = Corpus(spark, data_dir)
+    return compare_truncations(corpus.table("train_pages"), corpus.stop_words(), merges, inputs)
+
+
 def _lengths(corpus: Corpus) -> DataFrame:
     return lengths.with_length_metrics(valid_pages(corpus.train_pages()))
 

@@ -5,12 +5,13 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from lauda.models import byte_pairs
-from lauda.models.byte_pairs import BytePairEncoding
+from lauda.models.byte_pairs import BytePairEncoding, words_read
 from lauda.models.merges import Merge, choose_merges
 from lauda.queries import measures, sql
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql, write_table
 
 TEXTS = "id long, body_basica string"
 
@@ -48,6 +49,14 @@ def plain_pieces(text, merges):
     return [piece for piece in pieces if piece != " "]
 
 
+def plain_words_read(text, merges, head, tail):
+    """Cut the list of pieces, and keep the words that lose none."""
+    words = text.split()
+    owners = [place for place, word in enumerate(words) for _ in plain_pieces(word, merges)]
+    damaged = set(owners[head : max(len(owners) - tail, 0)])
+    return " ".join(word for place, word in enumerate(words) if place not in damaged)
+
+
 def babble(seed, letters="aaabbcã\U0001d400ｚ"):
     rng = random.Random(seed)
     words = ["".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(120)]
@@ -110,3 +119,38 @@ def test_the_job_learns_from_the_training_set_and_cuts_both_splits(spark, odd_co
     lengths = [row[3] for row in expected if row[0] == "test"]
     report = store.read("length_report").where("split_name = 'test'")["mean_pieces", "max_pieces"]
     assert_same_rows(report, [(sum(lengths) / len(lengths), max(lengths))])
+
+
+def test_a_cut_keeps_exactly_the_words_that_lose_no_piece(table):
+    merges, texts = plain_merges(babble(1), 30), [*babble(3), "", None, "ab" * 50]
+    encoding, text = BytePairEncoding(tuple(map(Merge._make, merges))), F.col("body_basica")
+    pages = table(enumerate(texts), TEXTS).withColumn("ends", encoding.word_ends(text))
+    cuts = [(12, 0), (0, 12), (5, 15), (1, 1)]
+    read = pages.select("id", *(words_read(text, F.col("ends"), *cut) for cut in cuts))
+    expected = [
+        (number, *(plain_words_read(words or "", merges, *cut) for cut in cuts))
+        for number, words in enumerate(texts)
+    ]
+    assert_same_rows(read, expected)
+
+
+def test_cuts_score_as_pages_that_were_cut_one_by_one(spark, odd_corpus, tmp_path):
+    statement = f"SELECT id, fold, body_basica FROM {sql.cleaned(sql.FOLDED)}"
+    pages = run_sql(statement, odd_corpus).fetchall()
+    merges = plain_merges([text for _, fold, text in pages if fold], 20)
+    longer = {n: sum(len(plain_pieces(text, merges)) > n for *_, text in pages) for n in (12, 60)}
+    cuts = {"whole": (10**9, 0), "head_60": (60, 0), "tail_60": (0, 60), "ends_60": (15, 45)}
+    cuts |= {"head_12": (12, 0), "tail_12": (0, 12), "ends_12": (3, 9)}
+
+    def cut_pages(name):
+        rows = [(page, plain_words_read(text, merges, *cuts[name])) for page, _, text in pages]
+        write_table(tmp_path / name, "test_pages", rows)
+        texts = f"(SELECT id, body AS body_basica FROM read_parquet('{tmp_path / name}'))"
+        return sql.after_basic(f"(FROM {texts} JOIN {sql.FOLDED} USING (id))")
+
+    scores = run_sql(sql.text_comparison({cut: cut_pages(cut) for cut in cuts}, "cut"), odd_corpus)
+    described = {cut: (*sizes, longer.get(sum(sizes))) for cut, sizes in cuts.items()}
+    described["whole"] = (None, None, 0)
+    expected = [(cut, *described[cut], *figures) for cut, *figures in scores.fetchall()]
+    assert_same_rows(measures.truncation_comparison(spark, odd_corpus, 20, [12, 60]), expected)
+    assert 0 < longer[60] < len(pages) and len({row[-1] for row in expected}) > 1
