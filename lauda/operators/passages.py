@@ -59,15 +59,6 @@ class SharedPassages:
         Adds the remaining ``text``, the number of ``tokens_removed``, and ``passages_removed``,
         their unbroken stretches. Runs that only form through the removal stay.
         """
-        split = pages.withColumn("tokens", clean_tokens(F.col(column)))
-        runs = F.posexplode(runs_of(F.col("tokens"), self.run_tokens)).alias("start", "run")
-        hashed = split.select(*keys, runs).select(*keys, "start", *_hash_of_run())
-        found = (
-            lookup(hashed, self.runs, _HASH, "inner", frequency="texts")
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("start")).alias("starts"))
-        )
-
         # What stays lies between the end of one run and the start of the next.
         starts, length = F.coalesce("starts", F.array()), F.size("tokens")
         ends = F.transform(starts, lambda start: start + self.run_tokens)
@@ -85,13 +76,53 @@ class SharedPassages:
             "passages_removed": F.isnotnull("starts").cast("long") + F.size(breaks),
         }
         return (
-            pages.join(found, list(keys), "left")
+            pages.join(self._starts(pages, keys, column), list(keys), "left")
             .withColumn("tokens", clean_tokens(F.col(column)))
             .withColumn("kept", between)
             .withColumns(outcome)
             .drop("starts", "tokens", "kept")
         )
 
+    def locate(self, pages: DataFrame, keys: Sequence[str], column: str = BASIC) -> DataFrame:
+        """A row for each stretch that :meth:`strip` would remove, with its page's other columns.
+
+        The ``passage`` has so many ``tokens``, and ``tokens_before`` and ``tokens_after`` it.
+        """
+
+        def without_neighbour(step: int) -> Column:
+            def is_apart(start: Column, place: Column) -> Column:
+                distance = F.abs(F.get("starts", place + step) - start)
+                return distance.isNull() | (distance > self.run_tokens)
+
+            return F.filter("starts", is_apart)
+
+        def stretch(first: Column, last: Column) -> Column:
+            length = last + self.run_tokens - first
+            return F.struct(
+                F.concat_ws(" ", F.slice("words", first + 1, length)).alias("passage"),
+                length.cast("long").alias("tokens"),
+                first.cast("long").alias("tokens_before"),
+                (F.size("words") - first - length).cast("long").alias("tokens_after"),
+            )
+
+        stretches = F.zip_with(without_neighbour(-1), without_neighbour(1), stretch)
+        return (
+            pages.join(self._starts(pages, keys, column).hint("merge"), list(keys))
+            .withColumn("words", clean_tokens(F.col(column)))
+            .select(*pages.drop(column).columns, F.inline(stretches))
+        )
+
+    def _starts(self, pages: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+        """For each page that holds a shared run, the sorted ``starts`` of all that it holds."""
+        split = pages.withColumn("tokens", clean_tokens(F.col(column)))
+        runs = F.posexplode(runs_of(F.col("tokens"), self.run_tokens)).alias("start", "run")
+        hashed = split.select(*keys, runs).select(*keys, "start", *_hash_of_run())
+        return (
+            lookup(hashed, self.runs, _HASH, "inner", frequency="texts")
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("start")).alias("starts"))
+        )
+
 
 def _hash_of_run() -> list[Column]:
     return [F.xxhash64(F.lit(half), "run").alias(half) for half in _HASH]

@@ -1,6 +1,6 @@
-"""Repairs that the corpus itself teaches: stock passages and misread words.
+"""Repairs that the corpus itself teaches: stock passages, misread words and word boundaries.
 
-Both are learned from the labelled corpus alone and applied to both splits. Each distinct text is
+All are learned from the labelled corpus alone and applied to both splits. Each distinct text is
 cleaned and repaired once, however often it was filed.
 """
 
@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauda.functions.measures import has_words
+from lauda.functions.numbers import total
 from lauda.functions.tokens import word_runs
-from lauda.operators import spelling
+from lauda.functions.vectors import position_of_max
+from lauda.operators import spelling, word_boundaries
 from lauda.operators.cleaning import BASIC, FULL, RAW, clean_basic, full_from_basic
 from lauda.operators.duplicates import BODY_KEY, distinct_bodies, to_all_copies
-from lauda.operators.labels import is_labelled
+from lauda.operators.labels import CLASSES, is_labelled
 from lauda.operators.lengths import MIN_WORDS
 from lauda.operators.passages import MIN_TEXTS, RUN_TOKENS, SharedPassages
 from lauda.operators.splits import stack
@@ -33,7 +35,7 @@ _SETTINGS = "run_tokens int, min_length int, min_freq int, min_ratio int"
 
 @dataclass(frozen=True)
 class Repairer:
-    """Both repairs as a model, which is learned once and then serves any later pages.
+    """Spelling and passages as a model, which is learned once and then serves any later pages.
 
     Spelling comes first, as one misread word would hide the passage around it.
     """
@@ -100,6 +102,42 @@ def strip_repeated_passages(
     return to_all_copies(pages, materialize(stripped.drop(BASIC)))
 
 
+def catalogue_passages(
+    train: DataFrame, test: DataFrame, run_tokens: int, min_texts: int
+) -> DataFrame:
+    """One row for each distinct ``passage`` that :func:`strip_repeated_passages` removes.
+
+    It is lost by so many distinct ``bodies``, ``train_pages`` and ``test_pages``, of which it
+    begins ``opening_pages`` and ends ``closing_pages``. Each body votes once for every class that
+    it was filed under. A ``top_share`` of the votes near 1 warns that the passage is evidence for
+    its ``top_category``. Ties go to the lowest class, and both are null without a vote.
+    """
+    train_copies = F.count_if(F.col("split_name") == "train").alias("train_copies")
+    filed_as = [F.bool_or(F.col("category") == code).alias(f"is_{code}") for code in CLASSES]
+    _, texts = _pages_and_texts(train, test, train_copies, *filed_as)
+    passages = SharedPassages.find(texts.where("in_train"), run_tokens, min_texts)
+    per_body = (
+        passages.locate(texts, [BODY_KEY])
+        .groupBy(*texts.drop(BASIC).columns, "passage", "tokens")
+        .agg(
+            F.sum("tokens").alias("lost"),
+            (F.min("tokens_before") == 0).alias("opens"),
+            (F.min("tokens_after") == 0).alias("closes"),
+        )
+    )
+    copies, votes = F.col("copies"), [F.count_if(f"is_{code}") for code in CLASSES]
+    return per_body.groupBy("passage", "tokens").agg(
+        F.count("*").alias("bodies"),
+        F.sum("train_copies").alias("train_pages"),
+        F.sum(copies - F.col("train_copies")).alias("test_pages"),
+        total(F.when(F.col("opens"), copies)).alias("opening_pages"),
+        total(F.when(F.col("closes"), copies)).alias("closing_pages"),
+        F.sum(copies * F.col("lost")).alias("tokens_removed"),
+        F.when(sum(votes) > 0, position_of_max(F.array(*votes))).alias("top_category"),
+        F.try_divide(F.greatest(*votes), sum(votes)).alias("top_share"),
+    )
+
+
 def repair_spelling(
     train: DataFrame,
     test: DataFrame,
@@ -125,6 +163,24 @@ def repair_spelling(
     return to_all_copies(pages, materialize(repaired))
 
 
+def repair_word_boundaries(
+    train: DataFrame,
+    test: DataFrame,
+    word_forms: DataFrame,
+    store: Store,
+    rule: word_boundaries.BoundaryRule,
+) -> DataFrame:
+    """Every page's basic text, with broken words ``joined`` and run-together ones ``parted``.
+
+    Frequencies are those of the training set. Writes the ``mends``.
+    """
+    pages, texts = _pages_and_texts(train, test)
+    spans = materialize(word_boundaries.count_spans(texts, F.col("in_training_set")))
+    mends = store.write("mends", word_boundaries.find_mends(spans, word_forms, rule))
+    mended = word_boundaries.apply_mends(texts, mends, [BODY_KEY, "copies"])
+    return to_all_copies(pages, materialize(mended))
+
+
 def compare_repairs(train: DataFrame, word_forms: DataFrame, stop_words: StopWords) -> DataFrame:
     """Held-out scores of naive Bayes with no repair, with each alone, and with both.
 
@@ -151,12 +207,15 @@ def compare_repairs(train: DataFrame, word_forms: DataFrame, stop_words: StopWor
     return compare_texts(train.sparkSession, variants, "repair")
 
 
-def _pages_and_texts(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _pages_and_texts(
+    train: DataFrame, test: DataFrame, *figures: Column
+) -> tuple[DataFrame, DataFrame]:
     """The pages of both splits, and a stored table of their distinct texts after basic cleaning."""
     unlabelled = test.select("id", RAW, F.lit(None).alias("category"))
     pages = stack({"train": train.select(*unlabelled.columns), "test": unlabelled})
     in_train = F.bool_or(F.col("split_name") == "train").alias("in_train")
-    bodies = distinct_bodies(pages, in_train, F.bool_or(is_labelled()).alias("is_labelled"))
+    labelled = F.bool_or(is_labelled()).alias("is_labelled")
+    bodies = distinct_bodies(pages, in_train, labelled, *figures)
     in_training_set = F.col("is_labelled") & has_words(F.col(RAW), MIN_WORDS)
     texts = clean_basic(bodies).withColumn("in_training_set", in_training_set)
     return pages.drop("category"), materialize(texts.drop(RAW, "is_labelled"))

@@ -1,4 +1,4 @@
-"""Repairs that are learned from the corpus: stock passages and misread words."""
+"""Repairs that are learned from the corpus: stock passages, misread words and word boundaries."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lauda.operators.passages import MIN_TEXTS, RUN_TOKENS
 from lauda.operators.spelling import SpellingRule
+from lauda.operators.word_boundaries import BoundaryRule
 from lauda.plans import repairs
 from lauda.queries import sql
 from lauda.sources.corpus import Corpus
@@ -21,11 +22,11 @@ def strip_repeated_passages(
 
 
 def _texts_sql(pages: str, teaches: str) -> str:
-    """What the SQL of both repairs takes: each page's text, and whether it is learned from."""
+    """What the SQL of every repair takes: each page's text, and whether it is learned from."""
     return f"SELECT split_name, id, {teaches} AS teaches, body_basica AS text FROM {pages}"
 
 
-def _without_passages_sql(texts: str) -> str:
+def _lost_tokens_sql(texts: str) -> str:
     return f"""
 WITH pages AS MATERIALIZED (
     SELECT split_name, id, teaches, {sql.tokens("text")} AS words,
@@ -42,7 +43,11 @@ marked AS (
     SELECT *, count(opens) OVER (page ROWS 9 PRECEDING) > 0 AS lost,
         count(opens) OVER (page ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) > 0 AS follows_lost
     FROM places LEFT JOIN shared USING (run)
-    WINDOW page AS (PARTITION BY split_name, id ORDER BY place))
+    WINDOW page AS (PARTITION BY split_name, id ORDER BY place))"""
+
+
+def _without_passages_sql(texts: str) -> str:
+    return f"""{_lost_tokens_sql(texts)}
 SELECT split_name, id,
     coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT lost), '') AS text,
     count(*) FILTER (lost) AS tokens_removed,
@@ -51,9 +56,46 @@ FROM (SELECT split_name, id FROM pages) LEFT JOIN marked USING (split_name, id)
 """
 
 
-STRIP_REPEATED_PASSAGES_SQL = _without_passages_sql(
-    _texts_sql(sql.cleaned(sql.BOTH_SPLITS), "split_name = 'train'")
-)
+_TAUGHT_BY_TRAIN = _texts_sql(sql.cleaned(sql.BOTH_SPLITS), "split_name = 'train'")
+
+STRIP_REPEATED_PASSAGES_SQL = _without_passages_sql(_TAUGHT_BY_TRAIN)
+
+
+def passage_catalogue(
+    spark: SparkSession, data_dir: str, run_tokens: int = RUN_TOKENS, min_texts: int = MIN_TEXTS
+) -> DataFrame:
+    """Every stock passage that stripping removes, where it stands, and the class it speaks for."""
+    train, test = Corpus(spark, data_dir).splits().values()
+    return repairs.catalogue_passages(train, test, run_tokens, min_texts)
+
+
+PASSAGE_CATALOGUE_SQL = f"""{_lost_tokens_sql(_TAUGHT_BY_TRAIN)},
+numbered AS (
+    SELECT *, max(place) OVER page AS last_place,
+        count(*) FILTER (NOT lost) OVER (page ORDER BY place) AS stretch
+    FROM marked WINDOW page AS (PARTITION BY split_name, id)),
+stretches AS MATERIALIZED (
+    SELECT * FROM (
+        SELECT split_name, id, string_agg(word, ' ' ORDER BY place) AS passage, count(*) AS tokens,
+            bool_or(place = 1) AS is_first, bool_or(place = last_place) AS is_last
+        FROM numbered WHERE lost GROUP BY split_name, id, stretch)
+    JOIN {sql.BOTH_SPLITS} USING (split_name, id)),
+leaders AS (
+    SELECT DISTINCT ON (passage) passage, category AS top_category,
+        votes / sum(votes) OVER (PARTITION BY passage) AS top_share
+    FROM (
+        SELECT passage, category, count(DISTINCT body) AS votes
+        FROM stretches JOIN train_pages USING (id, body)
+        WHERE split_name = 'train' AND category BETWEEN 0 AND 4 GROUP BY ALL)
+    ORDER BY passage, votes DESC, category)
+SELECT passage, tokens, count(DISTINCT body) AS bodies,
+    count(DISTINCT id) FILTER (split_name = 'train') AS train_pages,
+    count(DISTINCT id) FILTER (split_name = 'test') AS test_pages,
+    count(DISTINCT (split_name, id)) FILTER (is_first) AS opening_pages,
+    count(DISTINCT (split_name, id)) FILTER (is_last) AS closing_pages,
+    count(*) * tokens AS tokens_removed, top_category, top_share
+FROM stretches LEFT JOIN leaders USING (passage) GROUP BY passage, tokens, top_category, top_share
+"""
 
 
 def ocr_spelling_repair(
@@ -109,10 +151,68 @@ GROUP BY ALL
 
 
 _IN_TRAINING_SET = f"split_name = 'train' AND id IN (SELECT id FROM {sql.TRAINING})"
+_TAUGHT_BY_TRAINING_SET = _texts_sql(sql.cleaned(sql.BOTH_SPLITS), _IN_TRAINING_SET)
 
 OCR_SPELLING_REPAIR_SQL = f"""
-SELECT * EXCLUDE (teaches)
-FROM ({_respelled_sql(_texts_sql(sql.cleaned(sql.BOTH_SPLITS), _IN_TRAINING_SET))})
+SELECT * EXCLUDE (teaches) FROM ({_respelled_sql(_TAUGHT_BY_TRAINING_SET)})
+"""
+
+
+def repair_word_boundaries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_half: int = BoundaryRule.min_half,
+    min_freq: int = BoundaryRule.min_freq,
+    min_ratio: int = BoundaryRule.min_ratio,
+) -> DataFrame:
+    """Both splits' basic text, with broken words joined and run-together words parted."""
+    corpus, rule = Corpus(spark, data_dir), BoundaryRule(min_half, min_freq, min_ratio)
+    return repairs.repair_word_boundaries(
+        *corpus.splits().values(), corpus.table("word_forms"), Store(spark, output_dir), rule
+    )
+
+
+REPAIR_WORD_BOUNDARIES_SQL = rf"""
+WITH as_read AS MATERIALIZED ({_TAUGHT_BY_TRAINING_SET}),
+parts AS MATERIALIZED (
+    SELECT *, lead(part) OVER page AS gap, lead(part, 2) OVER page AS following
+    FROM (
+        SELECT split_name, id, teaches, unnest(runs) AS part, generate_subscripts(runs, 1) AS place
+        FROM (SELECT *, {sql.matches("text", f"[{sql.WORD}]+|[^{sql.WORD}]+")} runs FROM as_read))
+    WINDOW page AS (PARTITION BY split_name, id ORDER BY place)),
+words AS (
+    SELECT part AS word, count(*) FILTER (teaches) AS word_freq FROM parts
+    WHERE regexp_full_match(part, '\pL+') GROUP BY ALL),
+rivals AS MATERIALIZED (
+    SELECT *, least(length(part), length(following)) >= 2 AS long_halves FROM (
+        SELECT part, gap, following, count(*) FILTER (teaches) AS pair_freq FROM parts
+        WHERE gap IN (' ', '- ') GROUP BY ALL)
+    JOIN words ON word = part || following),
+joinings AS (
+    SELECT part, gap, following, word AS whole FROM rivals
+    WHERE word_freq >= 5 AND (gap = '- ' OR long_halves AND EXISTS (
+        FROM words half WHERE half.word IN (part, following)
+            AND rivals.word_freq >= 10 * half.word_freq
+            AND half.word NOT IN (SELECT form FROM word_forms)))),
+partings AS (
+    SELECT DISTINCT ON (word) word AS part, rivals.part || ' ' || following AS halves FROM rivals
+    WHERE gap = ' ' AND long_halves AND pair_freq >= greatest(5, 10 * word_freq)
+        AND word NOT IN (SELECT form FROM word_forms)
+    ORDER BY word, pair_freq DESC, length(rivals.part)),
+marked AS (
+    SELECT *, count(whole) OVER (
+        PARTITION BY split_name, id ORDER BY place ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING) = 0
+        AS is_free
+    FROM parts LEFT JOIN joinings USING (part, gap, following) LEFT JOIN partings USING (part)),
+kept AS (
+    SELECT *, if(is_free, coalesce(whole, halves, part), part) AS mended FROM marked
+    QUALIFY count(whole) FILTER (is_free) OVER (
+        PARTITION BY split_name, id ORDER BY place ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING) = 0)
+SELECT split_name, id, coalesce(string_agg(mended, '' ORDER BY place), '') AS text,
+    count(whole) FILTER (is_free) AS joined,
+    count(halves) FILTER (is_free AND whole IS NULL) AS parted
+FROM as_read LEFT JOIN kept USING (split_name, id) GROUP BY ALL
 """
 
 

@@ -59,6 +59,33 @@ def test_only_different_training_texts_make_a_passage(spark, tmp_path):
     assert found["test", 6] == ("", 0, 0)
 
 
+def test_the_catalogue_tells_letterheads_from_the_formula_of_one_class(spark, tmp_path):
+    head, formula = "poder judiciário federal", "nego seguimento ao agravo"
+    train = [(i, f"{head} caso{i}", i) for i in range(3)] + [(3, f"{head} caso0", 0)]
+    train += [(10, f"a {formula} b {formula}", 1), (11, f"c {formula} d", 1), (12, None, 1)]
+    test = [(0, f"x {formula}"), (1, f"{formula} {head}")]
+    corpus = write_corpus(tmp_path, train_pages=train, test_pages=test)
+    expected = [
+        (head, 3, 3, 4, 0, 4, 0, 12, 0, 1 / 3),
+        (formula, 4, 3, 2, 1, 0, 2, 16, 1, 1.0),
+        (f"{formula} {head}", 7, 1, 0, 1, 1, 1, 7, None, None),
+    ]
+    assert_same_rows(repairs.passage_catalogue(spark, corpus, 3, 2), expected)
+
+
+def test_located_passages_put_back_into_the_stripped_text_restore_it(table):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices("abcd", k=rng.randrange(40))) for _ in range(60)]
+    pages = table(enumerate(texts), "id long, body_basica string")
+    restored = [plain_strip(text.split(), texts, 4, 6)[0].split() for text in texts]
+    located = SharedPassages.find(pages, 4, 6).locate(pages, ["id"]).collect()
+    for page, passage, tokens, before, after in sorted(located, key=lambda row: row.tokens_before):
+        restored[page][before:before] = passage.split()
+        assert before + tokens + after == len(texts[page].split())
+    assert list(map(" ".join, restored)) == texts
+    assert len(located) == sum(plain_strip(text.split(), texts, 4, 6)[2] for text in texts) > 60
+
+
 def slip(word, other):
     start = len(commonprefix([word, other]))
     end = len(commonprefix([word[start:][::-1], other[start:][::-1]]))
