@@ -12,7 +12,7 @@ from lauda.functions.tokens import clean_tokens
 from lauda.models.calibration import Calibration, class_margins
 from lauda.models.naive_bayes import NaiveBayes, Trial
 from lauda.models.propagation import spread_labels
-from lauda.operators import error_slices, evaluation, tfidf
+from lauda.operators import error_slices, evaluation, label_noise, tfidf
 from lauda.operators.cleaning import FULL, RAW, clean_full
 from lauda.operators.duplicates import BODY_KEY, distinct_bodies, to_all_copies
 from lauda.operators.labels import UNLABELLED, pages_of_class
@@ -64,6 +64,21 @@ def calibrated_decisions(folded: DataFrame, store: Store) -> DataFrame:
     return calibration.decide(held_out)
 
 
+def suspect_labels(folded: DataFrame, store: Store) -> DataFrame:
+    """Judge every page's label by the calibrated naive Bayes model of the other folds.
+
+    A page that no model of two classes can score has null figures and is not suspect. Writes the
+    ``judged_labels`` that it returns, and their ``noise_matrix``.
+    """
+    model, keys = NaiveBayes.fit(folded, _EVERY_FOLD), ["id", "category"]
+    margins = materialize(class_margins(model.score(model.held_out(folded), keys), keys))
+    judged = label_noise.judge_labels(materialize(Calibration.fit(margins).decide(margins)))
+    every_page = folded.select(*keys).join(judged, keys, "left").fillna(False, ["suspect"])
+    stored = store.write("judged_labels", every_page)
+    store.write("noise_matrix", label_noise.noise_matrix(stored))
+    return stored
+
+
 def label_unlabelled_pages(
     pages: DataFrame, stop_words: StopWords, store: Store, damping: float, tolerance: float
 ) -> DataFrame:

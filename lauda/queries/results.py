@@ -117,6 +117,11 @@ ASOF LEFT JOIN curve b ON b.class = page.class AND margin < b.x
 """
 
 
+def suspect_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the training pages that seem to be filed under the wrong class, and the likely one."""
+    return results.suspect_labels(_folded(Corpus(spark, data_dir)), Store(spark, output_dir))
+
+
 def label_unlabelled_pages(
     spark: SparkSession,
     data_dir: str,
