@@ -150,9 +150,14 @@ def reseat_parent(mailbox: Mailbox, franchise: Franchise, number: int, weight: f
     mailbox.keep("parent_seating", customers=customers, tables=tables, own_tables=own_tables)
     mailbox.report(parent_customers=customers.sum(), parent_tables=tables.sum())
 
-    masses, known = np.zeros(len(customers), np.float32), customers > 0
-    masses[known] = draw_masses(customers[known], tables[known], weight, discount, rng)
-    mailbox.report(parent_mass=masses.sum(dtype=np.float64) / MASS_UNIT)
+    masses, asked = np.zeros(len(customers), np.float32), np.zeros(len(customers), bool)
+    asked[swept] = True
+    masses[asked] = draw_masses(customers[asked], tables[asked], weight, discount, rng)
+    # Of the known words that no cell asks about, only the sum matters.
+    pooled = (customers > 0) & ~asked
+    as_one = (part[pooled].sum(keepdims=True) for part in (customers, tables))
+    [pooled_mass] = draw_masses(*as_one, weight * pooled.sum(), discount, rng)
+    mailbox.report(parent_mass=(masses.sum(dtype=np.float64) + pooled_mass) / MASS_UNIT)
     rates = franchise.contexts.draw_rate(own_tables, rng).astype(np.float32)
     mailbox.send("weights", readers.cell[readers.swept], mass=masses[swept], rate=rates[swept])
 

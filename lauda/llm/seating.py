@@ -74,21 +74,41 @@ def draw_masses(
 ) -> np.ndarray:
     """Draw the unnormalised probabilities of dishes that share one weight, from their exact law.
 
-    A dish's occupied tables have a gamma mass, and its endless empty ones an exponentially tilted
-    stable one. That is summed from pieces so small that a plain stable draw (Kanter, 1975) is
-    accepted at least once in three times.
+    A dish's occupied tables have a gamma mass, and its endless empty ones a tilted stable one. Both
+    add up, so several dishes may be drawn as one with their summed seating and weight.
     """
-    masses, pieces = rng.gamma(customers - discount * tables), math.ceil(weight / discount)
-    missing, rest = np.full(len(masses), pieces), 1 - discount
-    while len(waiting := np.flatnonzero(missing)):
-        angle = math.pi * (1 - rng.random(len(waiting)))
-        divisor, ceiling = rng.exponential(size=(2, len(waiting)))
-        scale = weight / (discount * pieces) / np.sin(angle)
-        log_power = np.log(scale) + rest * np.log(np.sin(rest * angle) / divisor)
-        log_stable = np.log(np.sin(discount * angle)) + log_power / discount
-        accepted = log_stable < np.log(ceiling)
-        masses[waiting[accepted]] += np.exp(log_stable[accepted])
-        missing[waiting[accepted]] -= 1
+    empty = _draw_tilted_stable(len(customers), weight / discount, discount, rng)
+    return rng.gamma(customers - discount * tables) + empty
+
+
+def _draw_tilted_stable(
+    count: int, size: float, discount: float, rng: np.random.Generator
+) -> np.ndarray:
+    """Masses whose Laplace transform is exp(size * (1 - (1 + s) ** discount)), by rejection.
+
+    A stable mass is a function of an angle and a divisor (Kanter, 1975). Up to size 1 they are
+    proposed untilted. Beyond it they come from a normal and a gamma law that follow the tilt (Qu,
+    Dassios and Zhao, 2021), so a draw takes a few tries at any size.
+    """
+    masses, waiting, rest = np.zeros(count), np.arange(count), 1 - discount
+    curvature = (size - 1) * discount * rest
+    while size and (tries := len(waiting)):
+        if curvature > 1 / (2 * math.pi):
+            angle = np.minimum(np.abs(rng.normal(0, curvature**-0.5, tries)), math.pi)
+            penalty = -curvature * angle**2 / 2
+        else:
+            angle, penalty = math.pi * (1 - rng.random(tries)), 0
+        sines = ((np.sin(part * angle) / part) ** part for part in (discount, rest))
+        stretch = math.prod(sines) / np.sin(angle)
+        if size > 1:
+            divisor = rng.gamma(size * rest + 1, 1 / (size * rest), tries)
+            excess = rest * ((stretch - 1) * divisor + np.log(divisor)) - discount
+            penalty += size * excess - np.log(stretch)
+        else:
+            divisor = rng.exponential(size=tries) / (size * rest * stretch)
+        with np.errstate(over="ignore"):
+            masses[waiting] = size * discount * stretch * divisor ** (-rest / discount)
+        waiting = waiting[rng.exponential(size=tries) < penalty + masses[waiting]]
     return masses
 
 

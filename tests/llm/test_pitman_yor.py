@@ -88,6 +88,15 @@ def test_the_mass_of_empty_tables_has_the_tilted_stable_law(discount, weight):
         assert np.exp(-point * masses).mean() == pytest.approx(transform, abs=0.006)
 
 
+@pytest.mark.parametrize(("discount", "weight"), list(product([0.02, 0.5, 0.99], [40, 1e4, 1e9])))
+def test_pooled_dishes_have_the_cumulants_of_their_sum(discount, weight):
+    nobody, rng = np.zeros(200_000), np.random.default_rng(0)
+    deviation = math.sqrt(weight * (1 - discount))
+    scaled = (seating.draw_masses(nobody, nobody, weight, discount, rng) - weight) / deviation
+    moments = [(scaled**power).mean() for power in (1, 2, 3)]
+    assert moments == pytest.approx([0, 1, (2 - discount) / deviation], abs=0.03, rel=0.05)
+
+
 @pytest.mark.parametrize("discount", [0.01, 0.5, 0.99])
 def test_the_integral_gives_the_stirling_numbers_of_the_recurrence(discount):
     tables = np.arange(1, 601)
