@@ -27,7 +27,7 @@ def rule_spans(text):
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -86,6 +86,14 @@ def test_the_job_finds_what_the_plain_rules_find(spark, table, tmp_path):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == spans
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_masked(table):
+    row = secret_scan.scan_secrets(table([(1, f'😀 Token = "{HEX}"')], TEXTS)).first()
+    fixed = [span for span in row.spans if span.kind in secret_scan.RULE_KINDS]
+    assert [span[:3] for span in fixed] == [("assign", 2, 43), ("hex", 11, 43)]
+    assert [span.value_start for span in fixed] == [11, 11]
+    assert row.redacted == '😀 Token = "[SECRET]"'
+
+
 def test_guess_cost_adds_hard_values_and_spares_prose(table):
     found = {
         "😀 pwd: r8#Kp!2vX%q.": "😀 pwd: [SECRET].",
