@@ -63,3 +63,11 @@ def test_trials_that_only_fit_a_broadcast_alone_shuffle_no_terms(pages, limit_br
     in_turns = model.classify_held_out(pages)
     assert not any("_salt" in physical_plan(rows) for rows in [in_turns, *stored])
     assert_same_rows(in_turns, together)
+
+
+def test_a_refitted_and_saved_model_neither_stores_nor_shuffles_vectors(pages, store, stored):
+    classifiers.fit_classifier(pages, classifiers.LOGISTIC).save(store, "model")
+    scored = classifiers.Classifier.load(store, "model").classify(pages)
+    assert not any("features" in rows.columns for rows in stored)
+    assert "Exchange" not in physical_plan(scored)
+    assert_same_rows(scored.where("predicted IN (0, 1)").select("id"), pages.select("id"))
