@@ -8,12 +8,14 @@ multiplies by that matrix, which brings out its leading directions.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.functions import vectors
+from lauda.functions import batches, vectors
 from lauda.functions.tokens import windows
-from lauda.operators.joins import lookup
+from lauda.operators.joins import fits_broadcast, lookup, tiered_lookup
 from lauda.operators.page_vectors import mean_vectors
 from lauda.operators.terms import count_terms, vocabulary_totals
 from lauda.session import materialize, spread
@@ -37,42 +39,59 @@ def fit_word_vectors(
     keeps its random vector, and is marked as not ``trained``. ``pages`` should be a stored table.
     """
     vocabulary = materialize(count_terms(pages, tokens).where(F.col("freq") >= min_count))
-    associations = materialize(_associations(pages, tokens, vocabulary, window))
+    vocabulary, keys = _with_keys(vocabulary, tokens)
+    # With all of a term's neighbours in one task, a pass shuffles one sum for each term.
+    associations = materialize(spread(_associations(pages, keys, vocabulary, window), "key"))
     start = {"embedding": _random_vector(dimensions, seed), "trained": F.lit(False)}
     model = materialize(spread(vocabulary, "term").withColumns(start))
     for _ in range(passes):
-        contexts = model.select(F.col("term").alias("context"), "freq", "embedding")
-        pulls = lookup(associations, contexts, ["context"], "inner", frequency="freq")
-        sums = mean_vectors(pulls, ["term"], dimensions, weight="weight")
-        moved = sums.select("term", vectors.unit(F.col("embedding")).alias("moved"))
+        contexts = model.select(F.col("key").alias("context"), "freq", "embedding")
+        pulls = tiered_lookup(associations, contexts, ["context"], "inner", frequency="freq")
+        sums = mean_vectors(pulls, ["key"], dimensions, weight="weight")
+        moved = sums.select("key", vectors.unit(F.col("embedding")).alias("moved"))
         update = {"embedding": F.coalesce("moved", "embedding"), "trained": F.isnotnull("moved")}
-        model = materialize(model.join(moved, "term", "left").withColumns(update).drop("moved"))
-    return model
+        model = materialize(model.join(moved, "key", "left").withColumns(update).drop("moved"))
+    return model.drop("key")
 
 
-def _associations(
-    pages: DataFrame, tokens: Column, vocabulary: DataFrame, window: int
-) -> DataFrame:
-    """The ``weight`` of each ``term`` and ``context`` that meet more often than by chance."""
-    runs = pages.select(tokens.alias("tokens")).select(
-        F.inline(windows(F.col("tokens"), window + 1))
-    )
+def _with_keys(vocabulary: DataFrame, tokens: Column) -> tuple[DataFrame, Column]:
+    """The vocabulary with a ``key`` for each term, and a page's tokens as such keys.
+
+    Pairs of numbers are half the size of pairs of words, so terms are numbered if they fit a
+    broadcast, and other tokens become null. Otherwise every token is its own key.
+    """
+    terms = vocabulary.select("term")
+    if not fits_broadcast(terms):
+        return vocabulary.withColumn("key", F.col("term")), tokens
+    shared = terms.sparkSession.sparkContext.broadcast(terms.toArrow().sort_by("term")["term"])
+
+    @F.arrow_udf("array<int>")
+    def numbered(words: pa.Array) -> pa.Array:
+        found = batches.places(words.flatten(), shared.value).astype(np.int32)
+        return batches.regroup(pa.array(found, mask=found < 0), batches.owners(words), len(words))
+
+    keyed = vocabulary.withColumn("key", numbered(F.array("term"))[0])
+    return materialize(keyed), numbered(tokens)
+
+
+def _associations(pages: DataFrame, keys: Column, vocabulary: DataFrame, window: int) -> DataFrame:
+    """The ``weight`` of each ``key`` and ``context`` that meet more often than by chance."""
+    runs = pages.select(keys.alias("keys")).select(F.inline(windows(F.col("keys"), window + 1)))
     following = F.explode(F.array(*runs.columns[1:])).alias("other")
     pairs = (
         runs.select("word_0", following)
-        .where(F.isnotnull("other"))
+        .dropna()
         .groupBy(F.least("word_0", "other").alias("a"), F.greatest("word_0", "other").alias("b"))
         .count()
     )
     for side in ("a", "b"):
-        pairs = lookup(
-            pairs, vocabulary.toDF(side, f"freq_{side}"), [side], "inner", f"freq_{side}"
-        )
+        counts = vocabulary.select("key", "freq").toDF(side, f"freq_{side}")
+        pairs = lookup(pairs, counts, [side], "inner", f"freq_{side}")
 
     [(_, words)] = vocabulary_totals(vocabulary).collect()
     by_chance = 2.0 * window * F.col("freq_a") * F.col("freq_b") / max(words, 1)
     weighted = pairs.withColumn("weight", F.log(F.col("count") / by_chance)).where("weight > 0")
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("term", "context")
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("key", "context")
     return weighted.select(both_ways, "weight")
 
 

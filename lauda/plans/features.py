@@ -65,7 +65,7 @@ def learn_word_vectors(train: DataFrame, store: Store) -> DataFrame:
     pages, tokens = materialize(training.basic_training_text(train)), clean_tokens(F.col(BASIC))
     words = store.write("word_vectors", fit_word_vectors(pages, tokens))
     by_word = words.withColumnRenamed("term", "word")
-    store.write("page_vectors", page_vectors(pages, tokens, by_word))
+    store.write("page_vectors", page_vectors(pages, tokens, by_word, frequency="freq"))
     return words.drop("trained")
 
 

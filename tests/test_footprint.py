@@ -5,11 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lauda.functions.tokens import clean_tokens
 from lauda.models import classifiers
 from lauda.models.features import FeatureRule
 from lauda.models.naive_bayes import NaiveBayes, Trial
+from lauda.models.word_vectors import fit_word_vectors
 from lauda.operators.cleaning import FULL
 from lauda.operators.labels import class_sizes
+from lauda.operators.page_vectors import page_vectors
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -71,3 +74,17 @@ def test_a_refitted_and_saved_model_neither_stores_nor_shuffles_vectors(pages, s
     assert not any("features" in rows.columns for rows in stored)
     assert "Exchange" not in physical_plan(scored)
     assert_same_rows(scored.where("predicted IN (0, 1)").select("id"), pages.select("id"))
+
+
+def test_common_words_stay_in_place_when_the_vectors_outgrow_a_broadcast(pages, limit_broadcasts):
+    tokens = clean_tokens(F.col(FULL))
+    model = fit_word_vectors(pages, tokens, dimensions=8, passes=1)
+    words = model.withColumnRenamed("term", "word")
+    means = page_vectors(pages, tokens, words).collect()
+    limit_broadcasts(1_500)
+    tiered = page_vectors(pages, tokens, words)
+    assert "BroadcastHashJoin [word" in physical_plan(tiered)
+    assert "SortMergeJoin [word" in physical_plan(tiered)
+    assert_same_rows(tiered, means)
+    assert_same_rows(page_vectors(pages, tokens, words, frequency="freq"), means)
+    assert_same_rows(fit_word_vectors(pages, tokens, dimensions=8, passes=1), model)
