@@ -3,7 +3,7 @@
 Unlike shared lines, these are also found on pages that have lost their line breaks. Every part of
 a shared run is shared too, so it is enough to count the runs of the least length, and to merge
 those that overlap on a page. A run travels as a 128-bit hash, and its count is added up within
-each task first.
+each batch first.
 """
 
 from __future__ import annotations
@@ -11,18 +11,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.functions.tokens import clean_tokens, runs_of
+from lauda.functions import batches, run_hashes
+from lauda.functions.numbers import total
+from lauda.functions.tokens import clean_tokens
 from lauda.operators.cleaning import BASIC
-from lauda.operators.joins import lookup
+from lauda.operators.hash_counts import HASH, count_hashes, share_filter
+from lauda.operators.joins import broadcast_limit, fits_broadcast, salted_join
 from lauda.session import materialize, spread
 
 RUN_TOKENS = 10
 MIN_TEXTS = 5
 
-_HASH = ("run_high", "run_low")
+_HASH_BYTES = 16
+_BYTES_PER_TOKEN = 8
 
 
 @dataclass(frozen=True)
@@ -40,18 +46,19 @@ class SharedPassages:
         min_texts: int = MIN_TEXTS,
         column: str = BASIC,
     ) -> SharedPassages:
-        """The runs that ``min_texts`` cleaned texts hold. Copies and repeats count once."""
+        """The runs that ``min_texts`` stored, cleaned texts hold. Copies and repeats count once."""
         if run_tokens < 1:
             raise ValueError("A run needs at least one token.")
-        texts = spread(pages.select(column), column).distinct()
-        own_runs = F.array_distinct(runs_of(F.col("tokens"), run_tokens))
-        counts = (
-            texts.select(clean_tokens(F.col(column)).alias("tokens"))
-            .select(F.explode(own_runs).alias("run"))
-            .groupBy(*_hash_of_run())
-            .agg(F.count("*").alias("texts"))
-        )
-        return cls(materialize(counts.where(F.col("texts") >= min_texts)), run_tokens)
+        texts, text_bytes = _distinct_texts(pages, column)
+        split = texts.select(clean_tokens(F.col(column)).alias("tokens"))
+
+        def count_batch(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            rows, _, high, low = run_hashes.hash_runs(part.columns, run_tokens)
+            return run_hashes.count_rows(high, low, rows)
+
+        hashed = split.select(*run_hashes.token_hashes(F.col("tokens")))
+        runs = count_hashes(hashed, count_batch, text_bytes // _BYTES_PER_TOKEN, min_texts)
+        return cls(runs.withColumnRenamed("count", "texts"), run_tokens)
 
     def strip(self, pages: DataFrame, keys: Sequence[str], column: str = BASIC) -> DataFrame:
         """Remove the passages from any stored, cleaned pages that ``keys`` tell apart.
@@ -60,7 +67,7 @@ class SharedPassages:
         their unbroken stretches. Runs that only form through the removal stay.
         """
         # What stays lies between the end of one run and the start of the next.
-        starts, length = F.coalesce("starts", F.array()), F.size("tokens")
+        starts, length = F.col("starts"), F.size("tokens")
         ends = F.transform(starts, lambda start: start + self.run_tokens)
         between = F.zip_with(
             F.array_prepend(ends, 0),
@@ -73,10 +80,10 @@ class SharedPassages:
         outcome = {
             "text": F.array_join(F.flatten("kept"), " "),
             "tokens_removed": (length - F.size(F.flatten("kept"))).cast("long"),
-            "passages_removed": F.isnotnull("starts").cast("long") + F.size(breaks),
+            "passages_removed": (F.size(starts) > 0).cast("long") + F.size(breaks),
         }
         return (
-            pages.join(self._starts(pages, keys, column), list(keys), "left")
+            self._with_starts(pages, keys, column)
             .withColumn("tokens", clean_tokens(F.col(column)))
             .withColumn("kept", between)
             .withColumns(outcome)
@@ -107,22 +114,66 @@ class SharedPassages:
 
         stretches = F.zip_with(without_neighbour(-1), without_neighbour(1), stretch)
         return (
-            pages.join(self._starts(pages, keys, column).hint("merge"), list(keys))
+            self._with_starts(pages, keys, column)
             .withColumn("words", clean_tokens(F.col(column)))
             .select(*pages.drop(column).columns, F.inline(stretches))
         )
 
-    def _starts(self, pages: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-        """For each page that holds a shared run, the sorted ``starts`` of all that it holds."""
-        split = pages.withColumn("tokens", clean_tokens(F.col(column)))
-        runs = F.posexplode(runs_of(F.col("tokens"), self.run_tokens)).alias("start", "run")
-        hashed = split.select(*keys, runs).select(*keys, "start", *_hash_of_run())
-        return (
-            lookup(hashed, self.runs, _HASH, "inner", frequency="texts")
+    def _with_starts(self, pages: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+        """Add the sorted ``starts`` of all the shared runs that each page holds.
+
+        Hashes that fit a broadcast are looked up where the pages lie. Otherwise only those runs of
+        the pages are joined to them that a filter of fixed size cannot rule out.
+        """
+        spark, size = pages.sparkSession, self.run_tokens
+        bits = share_filter(self.runs)
+        hashes = run_hashes.token_hashes(clean_tokens(F.col(column)))
+
+        def hopeful(highs: pa.Array, lows: pa.Array) -> list[np.ndarray]:
+            rows, starts, high, low = run_hashes.hash_runs([highs, lows], size)
+            passed = run_hashes.in_filter(bits.value, high)
+            return [values[passed] for values in (rows, starts, high, low)]
+
+        if self.runs.count() * _HASH_BYTES <= broadcast_limit(spark):
+            halves = (half.to_numpy() for half in self.runs.select(*HASH).toArrow().columns)
+            shared = spark.sparkContext.broadcast(np.sort(run_hashes.whole(*halves)))
+
+            @F.arrow_udf("array<int>")
+            def shared_starts(highs: pa.Array, lows: pa.Array) -> pa.Array:
+                rows, starts, high, low = hopeful(highs, lows)
+                runs, known = run_hashes.whole(high, low), shared.value
+                held = known.searchsorted(runs, "right") > known.searchsorted(runs)
+                return batches.regroup(starts[held], rows[held], len(highs))
+
+            return pages.withColumn("starts", shared_starts(*hashes))
+
+        @F.arrow_udf(f"array<struct<start: int, {HASH[0]}: long, {HASH[1]}: long>>")
+        def hopeful_runs(highs: pa.Array, lows: pa.Array) -> pa.Array:
+            rows, *fields = hopeful(highs, lows)
+            runs = pa.StructArray.from_arrays(fields, ["start", *HASH])
+            return batches.regroup(runs, rows, len(highs))
+
+        candidates = pages.select(*keys, F.inline(hopeful_runs(*hashes)))
+        found = (
+            salted_join(candidates, self.runs, HASH, frequency="texts")
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list("start")).alias("starts"))
         )
-
-
-def _hash_of_run() -> list[Column]:
-    return [F.xxhash64(F.lit(half), "run").alias(half) for half in _HASH]
+        joined = pages.join(found, list(keys), "left")
+        return joined.withColumn("starts", F.coalesce("starts", F.array()))
+
+
+def _distinct_texts(pages: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Each text once, and roughly their bytes. One with a hash of its own is not shuffled."""
+    keyed = pages.select(column, F.xxhash64(column).alias("text_hash"))
+    figures = F.count("*").alias("copies"), F.max(F.octet_length(column)).alias("bytes")
+    groups = materialize(keyed.groupBy("text_hash").agg(*figures))
+    [(text_bytes,)] = groups.agg(total("bytes")).collect()
+    repeated = groups.where(F.col("copies") > 1).select("text_hash")
+    if not fits_broadcast(repeated):
+        return spread(pages.select(column), column).distinct(), text_bytes
+    alone, copied = (
+        keyed.join(F.broadcast(repeated), "text_hash", how).select(column)
+        for how in ("left_anti", "left_semi")
+    )
+    return alone.union(copied.distinct()), text_bytes

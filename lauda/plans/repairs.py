@@ -55,7 +55,7 @@ class Repairer:
         """Learn from the training set of a labelled corpus, in which no text counts twice."""
         pages = materialize(basic_training_text(train))
         speller = spelling.Speller.fit(pages, word_forms, rule or spelling.SpellingRule())
-        respelled = speller.repair(pages, ["id"])
+        respelled = materialize(speller.repair(pages, ["id"]))
         return cls(speller, SharedPassages.find(respelled, run_tokens, min_texts, "text"))
 
     def repair(self, pages: DataFrame) -> DataFrame:

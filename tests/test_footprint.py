@@ -1,10 +1,13 @@
 """What jobs store and shuffle, and that their ways for small and for large tables agree."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lauda.functions import run_hashes
 from lauda.functions.tokens import clean_tokens
 from lauda.models import classifiers
 from lauda.models.features import FeatureRule
@@ -13,6 +16,7 @@ from lauda.models.word_vectors import fit_word_vectors
 from lauda.operators.cleaning import FULL
 from lauda.operators.labels import class_sizes
 from lauda.operators.page_vectors import page_vectors
+from lauda.operators.passages import SharedPassages
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -88,3 +92,28 @@ def test_common_words_stay_in_place_when_the_vectors_outgrow_a_broadcast(pages,
     assert_same_rows(tiered, means)
     assert_same_rows(page_vectors(pages, tokens, words, frequency="freq"), means)
     assert_same_rows(fit_word_vectors(pages, tokens, dimensions=8, passes=1), model)
+
+
+def test_passages_are_stripped_in_place_and_alike_by_a_join(pages, limit_broadcasts):
+    texts = [text.split() for text in {row[FULL] for row in pages.collect()}]
+    holders = Counter(run for words in texts for run in set(zip(words, words[1:], words[2:])))
+    passages = SharedPassages.find(pages.union(pages.where("id < 20")), 3, 2, FULL)
+    assert_same_rows(passages.runs.select("texts"), [(n,) for n in holders.values() if n >= 2])
+
+    def stripped(words):
+        runs = enumerate(zip(words, words[1:], words[2:]))
+        lost = {start + offset for start, run in runs if holders[run] >= 2 for offset in range(3)}
+        return " ".join(word for place, word in enumerate(words) if place not in lost)
+
+    in_place = passages.strip(pages, ["id"], FULL)
+    expected = [(row.id, stripped(row[FULL].split())) for row in pages.collect()]
+    assert_same_rows(in_place.select("id", "text"), expected)
+    assert "Exchange" not in physical_plan(in_place)
+    limit_broadcasts(0)
+    assert_same_rows(SharedPassages.find(pages, 3, 2, FULL).strip(pages, ["id"], FULL), in_place)
+
+
+def test_runs_that_agree_in_half_their_hash_are_counted_apart():
+    high, low, rows = np.array([[7, 7, 7, 7, -1], [1, 2, 1, 1, 2], [0, 0, 0, 1, 1]])
+    counted = run_hashes.count_rows(high, low, rows)
+    assert np.column_stack(counted).tolist() == [[-1, 2, 1], [7, 1, 2], [7, 2, 1]]
