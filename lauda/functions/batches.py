@@ -31,3 +31,9 @@ def regroup(values: pa.Array | np.ndarray, rows: np.ndarray, count: int) -> pa.A
 def places(values: pa.Array | np.ndarray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The position of each value among the others, or -1."""
     return np.asarray(pc.index_in(values, among).fill_null(-1)).astype(np.int64)
+
+
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The distinct non-negative numbers, by a sort, which is faster here than ``np.unique``."""
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) != 0]

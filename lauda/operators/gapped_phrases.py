@@ -1,25 +1,33 @@
 """The formulas of each class, also where a name or another word interrupts them.
 
 Phrases grow by one token at a time, and only frequent ones are extended (Pei and others, 2001).
-For each phrase that it holds, a page is one row with the few tokens that follow each occurrence.
-It therefore counts once without any search for duplicates, and only counts are shuffled.
+While the frequent phrases fit a broadcast, they are followed as numbers through whole batches of
+pages, and only counts are shuffled. Beyond that they are joined to the pages: for each phrase that
+it holds, a page is then one row with the few tokens that follow each occurrence.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.functions.numbers import as_fraction, value_for
-from lauda.operators.joins import lookup
+from lauda.functions import batches
+from lauda.functions.numbers import as_fraction, total, value_for
+from lauda.operators.joins import fits_broadcast, lookup
 from lauda.operators.labels import CLASSES, class_sizes, labelled_pages
+from lauda.operators.terms import freq_by_class
 from lauda.session import materialize, small_table
 
 _EMPTY_PHRASE = -1
+_LINKS = ("parent", "token", "number", "tail")
+_PAGES_AT_ONCE = 2_048
 
 
 @dataclass(frozen=True)
@@ -53,26 +61,15 @@ def frequent_phrases(pages: DataFrame, tokens: Column, rule: PhraseRule) -> Data
     sizes = class_sizes(pages)
     share = as_fraction(rule.min_share)
     needed = [max(rule.min_pages, math.ceil(share * sizes.get(code, 0))) for code in CLASSES]
-    empty = F.lit(_EMPTY_PHRASE).cast("long")
-    steps = _first_tokens(labelled_pages(pages), tokens, rule.reach(1))
-    steps = steps.withColumns({"parent": empty, "tail": empty})
+    split = labelled_pages(pages).select("category", tokens.alias("tokens"))
+    words = split.select("category", F.explode(F.array_distinct("tokens")).alias("token")).dropna()
     root = small_table(pages.sparkSession, [(_EMPTY_PHRASE, None)], "number long, phrase string")
 
-    levels = [_frequent(steps, root, needed)]
-    for length in range(1, rule.max_length):
-        known = levels[-1].select("parent", "token", "number", "tail", "holders")
-        held = lookup(steps.drop("tail"), known, ["parent", "token"], "inner", frequency="holders")
-        contexts = F.col("contexts") if length == 1 else _after_token(rule, length)
-        near = F.transform("contexts", lambda context: F.slice(context, 1, rule.max_gap + 1))
-        steps = held.select(
-            "category", F.col("number").alias("parent"), "tail", contexts.alias("contexts")
-        ).withColumn("token", F.explode(F.array_distinct(F.flatten(near))))
-
-        # A phrase can only be frequent if its tail, all but its first token, is frequent too.
-        tails = known.drop("tail").toDF("tail", "token", "longer_tail", "holders")
-        hopeful = lookup(steps.drop("contexts"), tails, ["tail", "token"], "inner", "holders")
-        hopeful = hopeful.withColumn("tail", F.col("longer_tail"))
-        levels.append(_frequent(hopeful, levels[-1], needed))
+    levels = [_frequent(_after_empty_phrase(words).withColumn("pages", F.lit(1)), root, needed)]
+    for _ in range(1, rule.max_length):
+        known = reduce(DataFrame.unionByName, levels).select(*_LINKS)
+        extend = _extend_in_place if fits_broadcast(known) else _extend_by_joins
+        levels.append(_frequent(extend(split, levels, rule), levels[-1], needed))
 
     count, category = F.col("pages"), F.col("category")
     return (
@@ -90,6 +87,91 @@ def frequent_phrases(pages: DataFrame, tokens: Column, rule: PhraseRule) -> Data
     )
 
 
+def _extend_in_place(pages: DataFrame, levels: list[DataFrame], rule: PhraseRule) -> DataFrame:
+    """The hopeful extensions of the last level, with partial counts of the ``pages`` per class.
+
+    An occurrence is a phrase's place in its level and the position of its last token. An extension
+    is coded as one number, from the places of its parent and of its token.
+    """
+    tables = [level.select(*_LINKS).toArrow() for level in levels]
+    words, last, max_gap = tables[0]["token"], tables[-1], rule.max_gap
+    width, classes = len(words) or 1, len(CLASSES)
+    numbers = [pa.array([_EMPTY_PHRASE]), *(table["number"] for table in tables)]
+    codes = [
+        batches.places(table["parent"], parents) * width + batches.places(table["token"], words)
+        for table, parents in zip(tables, numbers)
+    ]
+    tails = batches.places(last["tail"], numbers[-2])
+    shared = pages.sparkSession.sparkContext.broadcast(
+        (words.combine_chunks(), list(map(pa.array, codes)), tails, last["number"].to_numpy())
+    )
+
+    def count(part: pa.RecordBatch) -> pa.RecordBatch:
+        words, codes, tails, numbers = shared.value
+        # One more position, on no page, stands for all that lie past the end.
+        tokens = np.append(batches.places(part["tokens"].flatten(), words), -1)
+        rows = np.append(batches.owners(part["tokens"]), -1)
+
+        def extended(phrases: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            near = np.minimum(ends[:, None] + np.arange(1, max_gap + 2), len(tokens) - 1)
+            usable = (rows[near] == rows[ends, None]) & (tokens[near] >= 0)
+            ends = near[usable]
+            return np.repeat(phrases, usable.sum(axis=1)) * width + tokens[ends], ends
+
+        steps, ends = extended(tokens[tokens >= 0], np.flatnonzero(tokens >= 0))
+        for frequent in codes[1:]:
+            phrases = batches.places(steps, frequent)
+            held = batches.distinct((phrases * len(tokens) + ends)[phrases >= 0])
+            steps, ends = extended(*np.divmod(held, len(tokens)))
+
+        steps, holders = np.divmod(batches.distinct(steps * len(part) + rows[ends]), len(part))
+        cells = steps * classes + part["category"].to_numpy()[holders]
+        cells, counts = np.unique(cells, return_counts=True)
+        parents, added = np.divmod(cells // classes, width)
+        # A phrase can only be frequent if its tail, all but its first token, is frequent too.
+        longer_tails = batches.places(tails[parents] * width + added, codes[-1])
+        hopeful = longer_tails >= 0
+        return pa.record_batch(
+            {
+                "category": cells[hopeful] % classes,
+                "parent": numbers[parents[hopeful]],
+                "token": words.take(added[hopeful]),
+                "tail": numbers[longer_tails[hopeful]],
+                "pages": counts[hopeful],
+            }
+        )
+
+    def count_all(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for first in range(0, len(part), _PAGES_AT_ONCE):
+                yield count(part.slice(first, _PAGES_AT_ONCE))
+
+    schema = "category long, parent long, token string, tail long, pages long"
+    return pages.mapInArrow(count_all, schema)
+
+
+def _extend_by_joins(pages: DataFrame, levels: list[DataFrame], rule: PhraseRule) -> DataFrame:
+    """Like :func:`_extend_in_place`, for levels of any size and with a row for each page."""
+    steps = _after_empty_phrase(_first_tokens(pages, F.col("tokens"), rule.reach(1)))
+    for length, level in enumerate(levels, start=1):
+        known = level.select(*_LINKS, "holders")
+        held = lookup(steps.drop("tail"), known, ["parent", "token"], "inner", frequency="holders")
+        contexts = F.col("contexts") if length == 1 else _after_token(rule, length)
+        near = F.transform("contexts", lambda context: F.slice(context, 1, rule.max_gap + 1))
+        steps = held.select(
+            "category", F.col("number").alias("parent"), "tail", contexts.alias("contexts")
+        ).withColumn("token", F.explode(F.array_distinct(F.flatten(near))))
+
+    tails = known.drop("tail").toDF("tail", "token", "longer_tail", "holders")
+    hopeful = lookup(steps.drop("contexts"), tails, ["tail", "token"], "inner", "holders")
+    return hopeful.withColumns({"tail": F.col("longer_tail"), "pages": F.lit(1)})
+
+
+def _after_empty_phrase(steps: DataFrame) -> DataFrame:
+    empty = F.lit(_EMPTY_PHRASE).cast("long")
+    return steps.withColumns({"parent": empty, "tail": empty})
+
+
 def _first_tokens(pages: DataFrame, tokens: Column, reach: int) -> DataFrame:
     """A row for each distinct ``token`` of a page, with the ``contexts`` that follow it."""
     placed = F.transform("tokens", lambda token, i: F.struct(token.alias("token"), i.alias("at")))
@@ -124,11 +206,10 @@ def _after_token(rule: PhraseRule, length: int) -> Column:
 
 def _frequent(steps: DataFrame, parents: DataFrame, needed: list[int]) -> DataFrame:
     """Count, number and store the extensions that are frequent in some class."""
-    by_class = F.array(*(F.count_if(F.col("category") == code) for code in CLASSES))
     suffices = [F.col("class_pages")[code] >= needed[code] for code in CLASSES]
     return materialize(
         steps.groupBy("parent", "token", "tail")
-        .agg(by_class.alias("class_pages"), F.count("*").alias("holders"))
+        .agg(freq_by_class("pages").alias("class_pages"), total("pages").alias("holders"))
         .where(F.greatest(*suffices))
         .join(parents.select(F.col("number").alias("parent"), "phrase"), "parent")
         .withColumn("phrase", F.concat_ws(" ", "phrase", "token"))

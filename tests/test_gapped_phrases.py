@@ -7,6 +7,7 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
+from lauda.operators import gapped_phrases
 from lauda.operators.gapped_phrases import PhraseRule, frequent_phrases
 from tests.support import assert_same_rows
 
@@ -44,3 +45,10 @@ def test_supports_equal_plain_enumeration(table, limit_broadcasts, rule, limit):
     ]
     assert_same_rows(frequent_phrases(table(pages, PAGES), F.col("tokens"), rule), expected)
     assert {row[2] for row in expected} == set(range(2, rule.max_length + 1))
+
+
+def test_phrases_that_fit_a_broadcast_are_counted_without_a_row_per_page(table, monkeypatch):
+    monkeypatch.setattr(gapped_phrases, "lookup", lambda *_, **__: pytest.fail("Pages are joined."))
+    rows = [(0, ["a", None, "b"]), (0, None), (1, ["b"]), (1, [])] * 1_500
+    found = frequent_phrases(table(rows, PAGES).coalesce(1), F.col("tokens"), PhraseRule())
+    assert_same_rows(found, [(0, "a b", 2, 1_500, 0.5, 0)])
