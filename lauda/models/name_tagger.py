@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauda.functions import tokens
 from lauda.functions.numbers import total
 from lauda.operators.entities import MARKED_TYPES, usable_marks
-from lauda.operators.joins import lookup
+from lauda.operators.joins import tiered_lookup
 from lauda.session import materialize, spread
 
 # Tag 0 is outside a name. Type n begins with tag 2n + 1 and continues with 2n + 2.
@@ -35,20 +35,13 @@ class NameTagger:
 
     @classmethod
     def fit(cls, marked: DataFrame) -> NameTagger:
-        """Count over all pages, which have ``id``, ``text`` and ``marks``."""
-        first_tag = 2 * F.array_position(F.lit(list(MARKED_TYPES)), F.col("entity_type")) - 1
-        names = (
-            usable_marks(marked)
-            .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
-            .groupBy("id", (F.col("position") + F.col("offset")).alias("position"))
-            .agg(F.min(first_tag + (F.col("offset") > 0).cast("int")).alias("tag"))
-        )
-        words = _described_words(marked, ["id"]).join(names, ["id", "position"], "left").fillna(0)
-        before = F.lag("tag", 1, 0).over(Window.partitionBy("id").orderBy("position"))
-        tagged = materialize(words.select("features", "tag", before.alias("before")))
+        """Count over all pages, which have a distinct ``id``, ``text`` and ``marks``."""
+        tagged, tags = materialize(_with_tags(marked)), F.col("tags")
+        before = F.slice(F.array_prepend(tags, 0), 1, F.size(tags)).alias("before")
+        moves = tagged.select(F.inline(F.arrays_zip(before, tags)).alias("before", "tag"))
 
         steps = np.full((len(_TAGS), len(_TAGS)), 1e-6)
-        for earlier, tag, count in tagged.groupBy("before", "tag").count().collect():
+        for earlier, tag, count in moves.groupBy("before", "tag").count().collect():
             steps[earlier, tag] += count
         priors = steps.sum(axis=0) / steps.sum()
 
@@ -56,7 +49,8 @@ class NameTagger:
             return F.log((F.count_if(F.col("tag") == tag) / priors[tag] + 1) / (F.count("*") + 1))
 
         features = (
-            tagged.select(F.explode("features").alias("feature"), "tag")
+            tagged.select("words", F.posexplode(tags).alias("position", "tag"))
+            .select(F.explode(_features()).alias("feature"), "tag")
             .groupBy("feature")
             .agg(F.count("*").alias("freq"), F.array(*map(lift, _TAGS)).alias("evidence"))
         )
@@ -67,7 +61,7 @@ class NameTagger:
         features = _described_words(pages, keys).withColumn("feature", F.explode("features"))
         summed = F.array(*(total(F.col("evidence")[tag]) for tag in _TAGS)).alias("evidence")
         words = (
-            lookup(features.drop("features"), self.features, ["feature"], frequency="freq")
+            tiered_lookup(features.drop("features"), self.features, ["feature"], frequency="freq")
             .groupBy(*keys, "position", "word")
             .agg(summed)
             .groupBy(*keys)
@@ -116,8 +110,51 @@ class NameTagger:
         return decode(evidence)
 
 
+def _with_tags(marked: DataFrame) -> DataFrame:
+    """Each page's ``words`` and their ``tags``. Only marked words ever become rows of their own."""
+    first_tag = 2 * F.array_position(F.lit(list(MARKED_TYPES)), F.col("entity_type")) - 1
+    names = (
+        usable_marks(marked)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+        .groupBy("id", (F.col("position") + F.col("offset")).alias("position"))
+        .agg(F.min(first_tag + (F.col("offset") > 0).cast("int")).cast("int").alias("tag"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "tag"))).alias("named"))
+    )
+
+    def up_to(word: Column, place: Column) -> Column:
+        previous = F.coalesce(F.get("named", place - 1)["position"], F.lit(-1))
+        outside = F.array_repeat(F.lit(0), word["position"] - previous - 1)
+        return F.array_append(outside, word["tag"])
+
+    count = F.size("words")
+    to_last_name = F.coalesce(F.flatten(F.transform("named", up_to)), F.array())
+    tags = F.slice(F.concat(to_last_name, F.array_repeat(F.lit(0), count)), 1, count)
+    return (
+        spread(marked.select("id", "text"), "id")
+        .join(names, "id", "left")
+        .withColumn("words", _lower_words())
+        .select("words", tags.alias("tags"))
+    )
+
+
 def _described_words(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``features`` of every ``word``. Pages are shuffled first, as text is the smaller form."""
+    return (
+        spread(pages.select(*keys, "text"), *keys)
+        .withColumn("words", _lower_words())
+        .select(*keys, "words", F.posexplode_outer("words").alias("position", "word"))
+        .where(F.isnotnull("word"))
+        .select(*keys, "position", "word", _features().alias("features"))
+    )
+
+
+def _lower_words() -> Column:
+    return F.transform(tokens.word_runs(F.col("text")), lambda run: F.lower(run))
+
+
+def _features() -> Column:
+    """What is seen of the word at ``position`` among the ``words``."""
 
     def word(offset: int) -> Column:
         return F.coalesce(F.get("words", F.col("position") + offset), F.lit(""))
@@ -126,11 +163,4 @@ def _described_words(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
         return F.translate(F.right(word(offset), F.lit(_ENDING_LETTERS)), "123456789", "0" * 9)
 
     views = {"word": word(0), "ending": ending(0), "after": word(-1), "before": ending(1)}
-    features = F.array(*(F.concat(F.lit(f"{name} "), view) for name, view in views.items()))
-    return (
-        spread(pages.select(*keys, "text"), *keys)
-        .withColumn("words", F.transform(tokens.word_runs(F.col("text")), lambda run: F.lower(run)))
-        .select(*keys, "words", F.posexplode_outer("words").alias("position", "word"))
-        .where(F.isnotnull("word"))
-        .select(*keys, "position", "word", features.alias("features"))
-    )
+    return F.array(*(F.concat(F.lit(f"{name} "), view) for name, view in views.items()))

@@ -12,6 +12,7 @@ from lauda.functions.tokens import clean_tokens
 from lauda.models import classifiers
 from lauda.models.features import FeatureRule
 from lauda.models.naive_bayes import NaiveBayes, Trial
+from lauda.models.name_tagger import NameTagger
 from lauda.models.word_vectors import fit_word_vectors
 from lauda.operators.cleaning import FULL
 from lauda.operators.labels import class_sizes
@@ -117,3 +118,19 @@ def test_runs_that_agree_in_half_their_hash_are_counted_apart():
     high, low, rows = np.array([[7, 7, 7, 7, -1], [1, 2, 1, 1, 2], [0, 0, 0, 1, 1]])
     counted = run_hashes.count_rows(high, low, rows)
     assert np.column_stack(counted).tolist() == [[-1, 2, 1], [7, 1, 2], [7, 2, 1]]
+
+
+def test_the_tagger_stores_a_row_per_page_and_not_per_word(table, stored, limit_broadcasts):
+    # The names are made up for the test.
+    text, marks = "o Rui Paz mora em Lume" + " e só" * 50, [("person", 2, 9), ("place", 18, 22)]
+    schema = "id long, text string, marks array<struct<kind: string, start_at: int, end_at: int>>"
+    marked = table([*((n, text, marks) for n in range(5)), (5, None, []), (6, "", marks)], schema)
+    tagger = NameTagger.fit(marked)
+    assert max(rows.count() for rows in stored) < 50
+    assert tagger.transitions[[1, 2, 5]].argmax(axis=1).tolist() == [2, 0, 0]
+
+    on_page = [(1, "rui paz", "person"), (5, "lume", "place")]
+    names = [(n, *name) for n in range(5) for name in on_page]
+    assert_same_rows(tagger.mentions(marked, ["id"]), names)
+    limit_broadcasts(1_500)
+    assert_same_rows(tagger.mentions(marked, ["id"]), names)
