@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from lauda.functions.text import digest
 from lauda.functions.vectors import difference
-from lauda.operators.joins import lookup
+from lauda.operators.joins import tiered_lookup
 from lauda.operators.page_vectors import mean_vectors, vector_length
-from lauda.session import materialize, spread
+from lauda.session import materialize, spread, task_count
 
 PIECE_LENGTHS = (3, 4, 5)
 
@@ -34,7 +34,7 @@ def fit_piece_vectors(word_vectors: DataFrame, refinements: int = 1) -> DataFram
     dimensions = vector_length(word_vectors)
 
     def mean_per_piece(words: DataFrame, name: str) -> DataFrame:
-        held = spread(words, "term").withColumn("piece", F.explode(pieces(F.col("term"))))
+        held = _by_spelling(words).withColumn("piece", F.explode(pieces(F.col("term"))))
         return mean_vectors(held, ["piece"], dimensions).withColumnRenamed("embedding", name)
 
     model = materialize(mean_per_piece(word_vectors, "embedding"))
@@ -54,6 +54,11 @@ def embed_terms(terms: DataFrame, model: DataFrame) -> DataFrame:
     # A failed scan can be one enormous token, which must not be repeated for each of its pieces.
     keyed = materialize(spread(terms.select("term", digest(F.col("term")).alias("key")), "key"))
     held = keyed.select("key", F.explode_outer(pieces(F.col("term"))).alias("piece"))
-    means = mean_vectors(lookup(held, model, ["piece"]), ["key"], dimensions)
+    means = mean_vectors(tiered_lookup(held, model, ["piece"]), ["key"], dimensions)
     embedding = F.coalesce("embedding", F.array_repeat(F.lit(0.0), dimensions))
     return keyed.join(means, "key").select("term", embedding.alias("embedding"))
+
+
+def _by_spelling(words: DataFrame) -> DataFrame:
+    """Words that begin alike share pieces, whose sums a task then merges before the shuffle."""
+    return words.repartitionByRange(task_count(words.sparkSession), "term")

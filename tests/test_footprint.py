@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lauda.functions import run_hashes
 from lauda.functions.tokens import clean_tokens
-from lauda.models import classifiers
+from lauda.models import classifiers, subwords
 from lauda.models.features import FeatureRule
 from lauda.models.naive_bayes import NaiveBayes, Trial
 from lauda.models.name_tagger import NameTagger
@@ -134,3 +134,15 @@ def test_the_tagger_stores_a_row_per_page_and_not_per_word(table, stored, limit_
     assert_same_rows(tagger.mentions(marked, ["id"]), names)
     limit_broadcasts(1_500)
     assert_same_rows(tagger.mentions(marked, ["id"]), names)
+
+
+def test_common_pieces_stay_in_place_when_the_model_outgrows_a_broadcast(table, limit_broadcasts):
+    rows = [(f"recurso{n}", [float(n), 1.0]) for n in range(30)]
+    words = table(rows, "term string, embedding array<double>")
+    model = subwords.fit_piece_vectors(words)
+    terms = words.select("term").union(table([("zzz",), ("",)], "term string"))
+    expected = subwords.embed_terms(terms, model).collect()
+    limit_broadcasts(2_000)
+    tiered = subwords.embed_terms(terms, model)
+    assert "BroadcastHashJoin [piece" in physical_plan(tiered)
+    assert_same_rows(tiered, expected)
