@@ -18,6 +18,7 @@ from lauda.operators.cleaning import FULL
 from lauda.operators.labels import class_sizes
 from lauda.operators.page_vectors import page_vectors
 from lauda.operators.passages import SharedPassages
+from lauda.plans import experiments
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -146,3 +147,18 @@ def test_common_pieces_stay_in_place_when_the_model_outgrows_a_broadcast(table,
     tiered = subwords.embed_terms(terms, model)
     assert "BroadcastHashJoin [piece" in physical_plan(tiered)
     assert_same_rows(tiered, expected)
+
+
+def test_no_way_of_balancing_joins_the_vectors(pages, store, monkeypatch):
+    estimator, plans = classifiers.LOGISTIC.estimator, []
+    fit = estimator.fit
+
+    def watched_fit(learner, rows):
+        plans.append(physical_plan(rows))
+        return fit(learner, rows)
+
+    monkeypatch.setattr(estimator, "fit", watched_fit)
+    scores = experiments.compare_balancing(pages, store)
+    assert len(plans) == 4 and not any("Join" in plan for plan in plans)
+    expected = [("none", 45), ("weights", 45), ("undersample", 30), ("oversample", 60)]
+    assert_same_rows(scores.groupBy("strategy").sum("fit_rows"), expected)
