@@ -1,6 +1,7 @@
 """What jobs store and shuffle, and that their ways for small and for large tables agree."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -18,7 +19,7 @@ from lauda.operators.cleaning import FULL
 from lauda.operators.labels import class_sizes
 from lauda.operators.page_vectors import page_vectors
 from lauda.operators.passages import SharedPassages
-from lauda.plans import experiments
+from lauda.plans import experiments, repairs
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -32,6 +33,13 @@ def pages(table):
     return table(rows, f"id long, category long, fold int, {FULL} string")
 
 
+@pytest.fixture(scope="module")
+def letters(table):
+    """Raw pages that all open with the same made-up letterhead of ten words."""
+    head = "poder da comarca de lume vara dois secretaria geral folha"
+    return table((n, " ".join([head, *(f"p{n}x{i}" for i in range(30))]), 0) for n in range(6))
+
+
 @pytest.fixture
 def stored(spark, monkeypatch):
     """The tables that are stored during a test."""
@@ -162,3 +170,9 @@ def test_no_way_of_balancing_joins_the_vectors(pages, store, monkeypatch):
     assert len(plans) == 4 and not any("Join" in plan for plan in plans)
     expected = [("none", 45), ("weights", 45), ("undersample", 30), ("oversample", 60)]
     assert_same_rows(scores.groupBy("strategy").sum("fit_rows"), expected)
+
+
+def test_stripping_passages_gathers_no_runs_by_page(letters, stored):
+    stripped = repairs.strip_repeated_passages(letters, letters.drop("category"), 10, 5)
+    assert not any("collect_list" in physical_plan(rows) for rows in stored)
+    assert_same_rows(stripped.select("tokens_removed", "passages_removed"), [(10, 1)] * 12)
