@@ -176,3 +176,9 @@ def test_stripping_passages_gathers_no_runs_by_page(letters, stored):
     stripped = repairs.strip_repeated_passages(letters, letters.drop("category"), 10, 5)
     assert not any("collect_list" in physical_plan(rows) for rows in stored)
     assert_same_rows(stripped.select("tokens_removed", "passages_removed"), [(10, 1)] * 12)
+
+
+def test_the_catalogue_joins_no_texts(letters):
+    catalogue = repairs.catalogue_passages(letters, letters.drop("category"), 10, 5)
+    assert "Join" not in physical_plan(catalogue)
+    assert_same_rows(catalogue.select("tokens", "bodies", "opening_pages"), [(10, 6, 12)])
