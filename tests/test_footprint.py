@@ -182,3 +182,10 @@ def test_the_catalogue_joins_no_texts(letters):
     catalogue = repairs.catalogue_passages(letters, letters.drop("category"), 10, 5)
     assert "Join" not in physical_plan(catalogue)
     assert_same_rows(catalogue.select("tokens", "bodies", "opening_pages"), [(10, 6, 12)])
+
+
+def test_a_saved_repairer_strips_later_pages_in_place(table, letters, store, stored):
+    repairs.Repairer.fit(letters, table([], "form string")).save(store, "repairer")
+    repaired = repairs.Repairer.load(store, "repairer").repair(letters)
+    assert not any(re.search(r"collect_list\(start", physical_plan(rows)) for rows in stored)
+    assert_same_rows(repaired.select("tokens_removed"), [(10,)] * 6)
