@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -37,3 +38,11 @@ def distinct(numbers: np.ndarray) -> np.ndarray:
     """The distinct non-negative numbers, by a sort, which is faster here than ``np.unique``."""
     ordered = np.sort(numbers)
     return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
+def sum_by(keys: Mapping[str, pa.Array], values: Mapping[str, pa.Array]) -> pa.Table:
+    """The sums of the values for each combination of keys, under the same names."""
+    groups = pa.table({**keys, **values}).group_by(list(keys), use_threads=False)
+    sums = groups.aggregate([(name, "sum") for name in values])
+    named = sums.rename_columns({f"{name}_sum": name for name in values})
+    return named.select([*keys, *values])

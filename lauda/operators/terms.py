@@ -6,12 +6,16 @@ one row per task. Ranking then works on the counts, not on the pages.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lauda.functions import batches
 from lauda.functions.numbers import total, value_for
 from lauda.functions.tokens import windows
 from lauda.operators.duplicates import copies
@@ -84,16 +88,28 @@ def page_term_counts(pages: DataFrame, tokens: Column, keys: Sequence[str]) -> D
 def term_statistics(pages: DataFrame, tokens: Column, by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`count_terms`, with the number of pages that hold the term as ``doc_freq``.
 
-    A page's tokens are sorted and only the last of each run counts towards ``doc_freq``. That
-    spares a shuffle of every pair of page and term.
+    Both are added up within each batch of pages first. That spares a shuffle of every pair of page
+    and term, and no page's tokens have to be sorted as strings.
     """
-    ordered = pages.select(*by, copies(pages).alias("copies"), F.sort_array(tokens).alias("all"))
-    pairs = F.inline(windows(F.col("all"), 2)).alias("term", "following")
-    runs = ordered.select(*by, "copies", pairs)
-    ends_run = ~F.col("term").eqNullSafe(F.col("following"))
-    return runs.groupBy(*by, "term").agg(
-        F.sum("copies").alias("freq"),
-        F.sum(F.when(ends_run, F.col("copies"))).alias("doc_freq"),
+    split = pages.select(*by, copies(pages).cast("long").alias("copies"), tokens.alias("tokens"))
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            terms = part["tokens"].flatten().dictionary_encode("encode")
+            width = len(terms.dictionary) or 1
+            cells = batches.owners(part["tokens"]) * width + terms.indices.to_numpy()
+            cells, counts = np.unique(cells, return_counts=True)
+            rows, numbers = np.divmod(cells, width)
+            keys = {name: part[name].take(rows) for name in by} | {"term": numbers}
+            weights = part["copies"].to_numpy()[rows]
+            sums = batches.sum_by(keys, {"freq": weights * counts, "doc_freq": weights})
+            spelled = sums.set_column(len(by), "term", terms.dictionary.take(sums["term"]))
+            yield from spelled.to_batches()
+
+    schema = StructType(list(split.select(*by).schema)).add("term", "string")
+    counted = split.mapInArrow(count, schema.add("freq", "long").add("doc_freq", "long"))
+    return counted.groupBy(*by, "term").agg(
+        F.sum("freq").alias("freq"), F.sum("doc_freq").alias("doc_freq")
     )
 
 

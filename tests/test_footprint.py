@@ -19,6 +19,7 @@ from lauda.operators.cleaning import FULL
 from lauda.operators.labels import class_sizes
 from lauda.operators.page_vectors import page_vectors
 from lauda.operators.passages import SharedPassages
+from lauda.operators.terms import term_statistics
 from lauda.plans import experiments, repairs
 from tests.support import assert_same_rows, physical_plan
 
@@ -189,3 +190,11 @@ def test_a_saved_repairer_strips_later_pages_in_place(table, letters, store, sto
     repaired = repairs.Repairer.load(store, "repairer").repair(letters)
     assert not any(re.search(r"collect_list\(start", physical_plan(rows)) for rows in stored)
     assert_same_rows(repaired.select("tokens_removed"), [(10,)] * 6)
+
+
+def test_term_statistics_make_no_row_per_token(table):
+    rows = [(0, 2, ["a", "b", "a"]), (0, 1, ["a"]), (None, 1, ["a"]), (1, 1, []), (1, 1, None)]
+    split = table(rows, "category long, copies long, words array<string>")
+    counted = term_statistics(split, F.col("words"), ["category"])
+    assert "Generate" not in physical_plan(counted)
+    assert_same_rows(counted, [(0, "a", 5, 3), (0, "b", 2, 2), (None, "a", 1, 1)])
