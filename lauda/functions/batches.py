@@ -19,6 +19,14 @@ def split(texts: pa.Array) -> pa.Array:
     return pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
 
 
+def split_at_whitespace(texts: pa.Array) -> pa.Array:
+    """The runs without white space of any valid UTF-8. A null text has none."""
+    parts = pc.utf8_split_whitespace(texts)
+    words = parts.flatten()
+    filled = pc.binary_length(words).to_numpy() > 0
+    return regroup(words.filter(filled), owners(parts)[filled], len(texts))
+
+
 def owners(lists: pa.Array) -> np.ndarray:
     """For each element of the flattened lists, the number of its row."""
     return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())

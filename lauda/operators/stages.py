@@ -5,19 +5,21 @@ Every report works with whichever stages the table has. The first one present is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lauda.functions import tokens
+from lauda.functions import batches, tokens
 from lauda.functions.measures import word_count
 from lauda.functions.numbers import nearest_whole, percentage, total
 from lauda.operators import distributions
 from lauda.operators.cleaning import BASIC, FULL, LEVELS, RAW
 from lauda.operators.duplicates import copies
-from lauda.operators.terms import count_terms, count_terms_and_measures
-from lauda.session import small_table
+from lauda.operators.terms import count_terms
+from lauda.session import materialize, small_table
 
 STAGE_NAMES = {RAW: "Original", BASIC: "Limpeza Basica", FULL: "Limpeza Completa"}
 
@@ -73,9 +75,7 @@ def stage_length_counts(table: DataFrame) -> DataFrame:
 
 def stage_counts(table: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Both :func:`stage_term_counts` and :func:`stage_length_counts`, reading the table once."""
-    lengths = {"value": F.array_size("tokens").cast("long")}
-    rows = stage_tokens(table, by)
-    term_counts, measured = count_terms_and_measures(rows, F.col("tokens"), lengths, [*by, "stage"])
+    term_counts, measured = _count_in_batches(table, stage_columns(table), by)
     return term_counts, distributions.value_counts(measured, ["stage"])
 
 
@@ -148,11 +148,7 @@ def token_reduction(length_counts: DataFrame, columns: Sequence[str]) -> DataFra
 
 def cleaning_summary(table: DataFrame) -> DataFrame:
     """:func:`token_reduction` with the vocabulary that each level leaves, in one pass."""
-    lengths = {"value": F.array_size("tokens").cast("long")}
-    cleaned = F.when(F.col("stage") != STAGE_NAMES[RAW], F.col("tokens"))
-    term_counts, measured = count_terms_and_measures(
-        stage_tokens(table), cleaned, lengths, ["stage"]
-    )
+    term_counts, measured = _count_in_batches(table, list(LEVELS.values()))
     levels = {STAGE_NAMES[column]: level for level, column in LEVELS.items()}
     columns = stage_columns(table)
     vocabulary = (
@@ -164,6 +160,50 @@ def cleaning_summary(table: DataFrame) -> DataFrame:
     return reduction.join(vocabulary, "clean_level")
 
 
+def _count_in_batches(
+    table: DataFrame, counted: Sequence[str], by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Term counts of the ``counted`` columns, and the ``copies`` of each length of all stages.
+
+    Whole batches of text are split and counted, so that no token becomes a row of its own.
+    """
+    columns = stage_columns(table)
+    figures = StructType.fromDDL("stage string, term string, value long, freq long")
+
+    def count(part: pa.RecordBatch, column: str) -> Iterator[pa.Table]:
+        texts, weights = part[column], part["copies"]
+        split = (batches.split_at_whitespace if column == RAW else batches.split)(texts)
+        lengths = split.value_lengths().fill_null(0).to_numpy()
+        lengths = pa.array(lengths, pa.int64(), mask=texts.is_null().to_numpy(False))
+        groups = {name: part[name] for name in by}
+        sums = batches.sum_by(groups | {"value": lengths}, {"freq": weights})
+        yield sums.add_column(len(by), "term", pa.nulls(len(sums), texts.type))
+        if column in counted:
+            rows = batches.owners(split)
+            groups = {name: part[name].take(rows) for name in by}
+            sums = batches.sum_by(groups | {"term": split.flatten()}, {"freq": weights.take(rows)})
+            yield sums.add_column(len(by) + 1, "value", pa.nulls(len(sums), pa.int64()))
+
+    def count_all(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for column in columns:
+                for sums in count(part, column):
+                    stage = pa.repeat(STAGE_NAMES[column], len(sums))
+                    yield from sums.add_column(len(by), "stage", stage).to_batches()
+
+    texts = [F.make_valid_utf8(name).alias(name) if name == RAW else name for name in columns]
+    rows = table.select(*by, copies(table).cast("long").alias("copies"), *texts)
+    partial = rows.mapInArrow(count_all, StructType([*table.select(*by).schema, *figures]))
+    counts = materialize(
+        partial.groupBy(*by, "stage", "term", "value").agg(F.sum("freq").alias("freq"))
+    )
+    is_term = F.isnotnull("term")
+    return (
+        counts.where(is_term).drop("value"),
+        counts.where(~is_term).drop("term").withColumnRenamed("freq", "copies"),
+    )
+
+
 def _tokens(column: str) -> Column:
     split = tokens.whitespace_tokens if column == RAW else tokens.clean_tokens
     return split(F.col(column))

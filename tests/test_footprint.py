@@ -15,6 +15,7 @@ from lauda.models.features import FeatureRule
 from lauda.models.naive_bayes import NaiveBayes, Trial
 from lauda.models.name_tagger import NameTagger
 from lauda.models.word_vectors import fit_word_vectors
+from lauda.operators import stages
 from lauda.operators.cleaning import FULL
 from lauda.operators.labels import class_sizes
 from lauda.operators.page_vectors import page_vectors
@@ -23,6 +24,8 @@ from lauda.operators.terms import term_statistics
 from lauda.plans import experiments, repairs
 from tests.support import assert_same_rows, physical_plan
 
+STAGES = f"category long, copies long, body string, {FULL} string"
+
 
 @pytest.fixture(scope="module")
 def pages(table):
@@ -198,3 +201,13 @@ def test_term_statistics_make_no_row_per_token(table):
     counted = term_statistics(split, F.col("words"), ["category"])
     assert "Generate" not in physical_plan(counted)
     assert_same_rows(counted, [(0, "a", 5, 3), (0, "b", 2, 2), (None, "a", 1, 1)])
+
+
+def test_stages_are_counted_in_batches_as_they_are_token_by_token(table, stored):
+    every_character = "x".join(map(chr, [*range(0xD800), *range(0xE000, 0x10100)]))
+    texts = [(every_character, "a a"), (" a\xa0\x1cb\n", ""), (None, None), ("", "b"), (" ", "a")]
+    rows = table([(0, 2, *pair) for pair in texts], STAGES)
+    terms, lengths = stages.stage_counts(rows, ["category"])
+    assert not any("Generate" in physical_plan(counts) for counts in stored)
+    assert_same_rows(terms, stages.stage_term_counts(rows, ["category"]))
+    assert_same_rows(lengths, stages.stage_length_counts(rows))
