@@ -4,18 +4,23 @@ Elements are put in order, rarest first. The first element that two similar sets
 in both, so only those prefixes are joined (Xiao, Wang, Lin and Yu, 2008). That alone would pair up
 all members of a large group of near copies. So each set is first compared with just one leader for
 each element of its prefix, which gathers such a group in linear time. The exact join then runs only
-between sets that are still in different groups.
+between sets that are still in different groups. Before all that, the sets with too many elements of
+their own to be like any other are set aside.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauda.functions.numbers import as_fraction, quotient
+from lauda.functions import batches, run_hashes
+from lauda.functions.numbers import as_fraction, quotient, total
 from lauda.operators.components import with_roots
+from lauda.operators.hash_counts import count_hashes, share_filter
 from lauda.operators.joins import lookup, salted_join
 from lauda.session import materialize
 
@@ -30,7 +35,7 @@ def similar_groups(sets: DataFrame, min_share: float) -> DataFrame:
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1.")
     share, nodes = as_fraction(min_share), sets.select("node")
-    ordered = materialize(_shared_elements(sets))
+    ordered = materialize(_shared_elements(materialize(_linkable(sets, share))))
     prefixes = _prefixes(ordered, share)
 
     rooted = with_roots(nodes, _verified(_pairs_with_leaders(prefixes), ordered, share))
@@ -39,6 +44,29 @@ def similar_groups(sets: DataFrame, min_share: float) -> DataFrame:
     return rooted if bridges.isEmpty() else with_roots(nodes, bridges.union(rooted))
 
 
+def _linkable(sets: DataFrame, share: Fraction) -> DataFrame:
+    """The sets that may have the needed share of their elements in other sets.
+
+    Chance can make an element seem shared but never the reverse, so no linked set is lost.
+    """
+    hashes, size = F.transform("elements", lambda element: F.xxhash64(element)), F.size("elements")
+
+    def count_batch(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        found, counts = np.unique(part[0].flatten().to_numpy(), return_counts=True)
+        return found, np.zeros_like(found), counts
+
+    [(volume,)] = sets.agg(total(size)).collect()
+    bits = share_filter(count_hashes(sets.select(hashes.alias("hashes")), count_batch, volume, 2))
+
+    @F.arrow_udf("long")
+    def most_shared(lists: pa.Array) -> pa.Array:
+        passed = run_hashes.in_filter(bits.value, lists.flatten().to_numpy())
+        return pa.array(np.bincount(batches.owners(lists)[passed], minlength=len(lists)))
+
+    enough = most_shared(hashes) * share.denominator >= size.cast("long") * share.numerator
+    return sets.select("node", "elements").where(enough)
+
+
 def _shared_elements(sets: DataFrame) -> DataFrame:
     """Each set's ``size``, and those of its elements that are ``shared``, rarest first."""
     size = F.size("elements").cast("long").alias("size")

@@ -20,6 +20,7 @@ from lauda.operators.cleaning import FULL
 from lauda.operators.labels import class_sizes
 from lauda.operators.page_vectors import page_vectors
 from lauda.operators.passages import SharedPassages
+from lauda.operators.similar_sets import similar_groups
 from lauda.operators.terms import term_statistics
 from lauda.plans import experiments, repairs
 from tests.support import assert_same_rows, physical_plan
@@ -211,3 +212,11 @@ def test_stages_are_counted_in_batches_as_they_are_token_by_token(table, stored)
     assert not any("Generate" in physical_plan(counts) for counts in stored)
     assert_same_rows(terms, stages.stage_term_counts(rows, ["category"]))
     assert_same_rows(lengths, stages.stage_length_counts(rows))
+
+
+def test_sets_that_are_mostly_their_own_are_set_aside_before_the_join(table, stored):
+    loners = [(node, [0, *range(10 * node, 10 * node + 9)]) for node in range(3, 40)]
+    rows = [(1, list(range(10))), (2, list(range(7))), *loners]
+    roots = dict(similar_groups(table(rows, "node long, elements array<long>"), 0.7).collect())
+    assert roots[1] == roots[2] and len(set(roots.values())) == len(rows) - 1
+    assert {kept.count() for kept in stored if "shared" in kept.columns} <= {0, 2}
