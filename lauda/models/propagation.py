@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauda.functions import batches
 from lauda.functions.numbers import share, total, value_for
 from lauda.functions.vectors import position_of_max
-from lauda.operators.joins import lookup
+from lauda.operators.joins import fits_broadcast, lookup
 from lauda.operators.labels import CLASSES, class_sizes
 from lauda.session import cached, materialize, spread
 
@@ -54,9 +58,18 @@ def spread_labels(
         zeros = {name: F.lit(0.0) for score in _SCORES for name in (score, f"former_{score}")}
         degrees = _edges(graph).dropna(subset="term").groupBy("term").count()
         terms = materialize(degrees.withColumns(zeros))
+        in_place = fits_broadcast(terms.select("term", *_SCORES))
         for momentum in _momenta(damping):
-            pages = _page_scores(graph, terms, damping)
-            terms = materialize(_next_terms(graph, pages, terms, damping, momentum))
+            if in_place:
+                scores = terms.select("term", *_SCORES).toArrow()
+                shared = graph.sparkSession.sparkContext.broadcast(scores)
+                edges = _merged_edges(graph, shared, damping)
+            else:
+                pages = _page_scores(graph, terms, damping).select("id", *_SCORES)
+                edges = _edges(graph.join(pages.hint("shuffle_hash"), "id"))
+            terms = materialize(_next_terms(edges, terms, damping, momentum))
+            if in_place:
+                shared.destroy()
             if terms.where(F.col("moved") > tolerance * F.col("mass") + _NEGLIGIBLE).isEmpty():
                 break
 
@@ -86,11 +99,34 @@ def _page_scores(graph: DataFrame, terms: DataFrame, damping: float) -> DataFram
     return edges.groupBy("id", "category", "seed").agg(*map(blended, CLASSES, _SCORES))
 
 
-def _next_terms(
-    graph: DataFrame, pages: DataFrame, terms: DataFrame, damping: float, momentum: float
-) -> DataFrame:
+def _merged_edges(graph: DataFrame, terms: Broadcast[pa.Table], damping: float) -> DataFrame:
+    """Score each batch of pages, and merge a term's edges into their ``weight`` and mean scores."""
+
+    def merge(part: pa.RecordBatch) -> pa.RecordBatch:
+        used, rows = part["indices"].flatten().dictionary_encode(), batches.owners(part["indices"])
+        own, weights = used.indices.to_numpy().astype(np.intp), part["weights"].flatten().to_numpy()
+        known = terms.value.take(batches.places(used.dictionary, terms.value["term"]))
+        page_mass, term_mass = np.bincount(rows, weights, len(part)), np.bincount(own, weights)
+
+        def mean(groups: np.ndarray, values: np.ndarray, mass: np.ndarray) -> np.ndarray:
+            return np.bincount(groups, weights * values, len(mass)) / np.where(mass == 0, 1, mass)
+
+        merged = {"term": used.dictionary, "weight": term_mass.astype(np.float64)}
+        for code, score in enumerate(_SCORES):
+            seeds = part["seed"].to_numpy() * (part["category"].to_numpy() == code)
+            from_terms = mean(rows, known[score].to_numpy()[own], page_mass)
+            blended = (1 - damping) * seeds + damping * from_terms
+            merged[score] = mean(own, blended[rows], term_mass)
+        return pa.record_batch(merged)
+
+    term = _edges(graph).select("term").schema.toDDL()
+    schema = ", ".join([term, *(f"{name} double" for name in ["weight", *_SCORES])])
+    pages = graph.drop("id").fillna({"category": -1, "seed": 0.0})
+    return pages.mapInArrow(lambda parts: map(merge, parts), schema)
+
+
+def _next_terms(edges: DataFrame, terms: DataFrame, damping: float, momentum: float) -> DataFrame:
     """Move each term's scores past the mean of its pages', and note how far that mean was."""
-    edges = _edges(graph.join(pages.select("id", *_SCORES).hint("shuffle_hash"), "id"))
     # A term's own row joins its edges by a union, so one shuffle gives both its old and new scores.
     state = terms.withColumnsRenamed({score: f"current_{score}" for score in _SCORES})
     columns, gaps = [], []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lauda.functions import run_hashes
 from lauda.functions.tokens import clean_tokens
-from lauda.models import classifiers, subwords
+from lauda.models import classifiers, propagation, subwords
 from lauda.models.features import FeatureRule
 from lauda.models.naive_bayes import NaiveBayes, Trial
 from lauda.models.name_tagger import NameTagger
@@ -220,3 +220,13 @@ def test_sets_that_are_mostly_their_own_are_set_aside_before_the_join(table, sto
     roots = dict(similar_groups(table(rows, "node long, elements array<long>"), 0.7).collect())
     assert roots[1] == roots[2] and len(set(roots.values())) == len(rows) - 1
     assert {kept.count() for kept in stored if "shared" in kept.columns} <= {0, 2}
+
+
+def test_labels_spread_alike_in_batches_and_by_joins(table, stored, monkeypatch):
+    rows = [(1, [0, 1], [0.6, 0.8]), (2, [1, 2], [0.8, 0.6]), (3, [2, 3], [1.0, 0.0]), (4, [], [])]
+    vectors = table(rows, "id long, indices array<int>, weights array<double>")
+    known = table([(1, 0), (3, 4)], "id long, category long")
+    in_batches = propagation.spread_labels(vectors, known, tolerance=0.05)
+    assert not any("Generate" in physical_plan(rows) for rows in stored if "moved" in rows.columns)
+    monkeypatch.setattr(propagation, "fits_broadcast", lambda _: False)
+    assert_same_rows(in_batches, propagation.spread_labels(vectors, known, tolerance=0.05))
