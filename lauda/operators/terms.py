@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lauda.functions import batches
+from lauda.functions import batches, run_hashes
 from lauda.functions.numbers import total, value_for
 from lauda.functions.tokens import windows
 from lauda.operators.duplicates import copies
+from lauda.operators.hash_counts import HASH, count_hashes, share_filter
 from lauda.operators.labels import (
     CLASSES,
     label_counts,
@@ -162,18 +163,16 @@ def top_clean_words_by_class(
 def top_ngrams_by_class(
     pages: DataFrame, tokens: Column, sizes: Sequence[int] = (2, 3), count: int = 10
 ) -> DataFrame:
-    """The most frequent runs of ``n`` tokens, per class and size."""
-    split = pages.select("category", copies(pages).alias("copies"), tokens.alias("tokens"))
-    runs = split.select("category", "copies", F.inline(windows(F.col("tokens"), max(sizes))))
-
-    def ngram(n: int) -> Column:
-        words = [F.col(f"word_{offset}") for offset in range(n)]
-        phrase = F.when(words[-1].isNotNull(), F.concat_ws(" ", *words))
-        return F.struct(F.lit(n).alias("n"), phrase.alias("ngram"))
+    """The most frequent runs of ``n`` tokens, per class and size.
 
+    All runs are first counted as hashes. Only those that can reach a rank are then spelled out.
+    """
+    weight = copies(pages).cast("long").alias("copies")
+    split = materialize(pages.select("category", weight, tokens.alias("tokens")))
+    ngram = F.concat_ws(" ", F.slice("tokens", F.col("start") + 1, F.col("n")))
     counts = (
-        runs.select("category", "copies", F.inline(F.array(*map(ngram, sizes))))
-        .where(F.col("ngram").isNotNull())
+        split.select("*", F.inline(_contenders(split, sizes, count)))
+        .withColumn("ngram", ngram)
         .groupBy("category", "n", "ngram")
         .agg(F.sum("copies").alias("freq"))
     )
@@ -213,3 +212,39 @@ def class_similarity(class_counts: DataFrame) -> DataFrame:
 
     pairs = by_term.agg(F.array(*[pair(a, b) for a, b in combinations(CLASSES, 2)]).alias("pairs"))
     return pairs.select(F.inline("pairs")).where(F.col("cosine").isNotNull())
+
+
+def _contenders(split: DataFrame, sizes: Sequence[int], count: int) -> Column:
+    """The size ``n`` and ``start`` of a page's runs that may be among the first of their class.
+
+    Ties with the last rank stay in. Where too few runs repeat to fill the ranks, all do.
+    """
+    hashes = F.transform("tokens", lambda token: F.xxhash64("category", token)).alias("hashes")
+    ranking = F.xxhash64("category").alias("ranking")
+
+    def runs(tokens: pa.Array, rankings: pa.Array) -> tuple[np.ndarray, ...]:
+        """Row, size, start and hash of every run, and a number for its class and size."""
+        by_size = [run_hashes.hash_runs([tokens], n) for n in sizes]
+        rows, starts, high = map(np.concatenate, zip(*by_size))
+        lengths = np.repeat(np.array(sizes, np.int32), [len(found[0]) for found in by_size])
+        return rows, lengths, starts, high, rankings.to_numpy()[rows] + lengths
+
+    def count_batch(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        rows, _, _, high, low = runs(part["hashes"], part["ranking"])
+        return run_hashes.add_up(high, low, part["copies"].to_numpy()[rows])
+
+    [(volume,)] = split.agg(total(F.size("tokens")) * len(sizes)).collect()
+    repeated = count_hashes(split.select(hashes, ranking, "copies"), count_batch, volume, 2)
+    last = top_rows(repeated, count, [F.desc("count")], "rank", [HASH[1]]).where(f"rank = {count}")
+    floors = dict(last.select(HASH[1], "count").collect())
+    bits = share_filter(repeated.where(F.col("count") >= value_for(F.col(HASH[1]), floors, "long")))
+
+    @F.arrow_udf("array<struct<n: int, start: int>>")
+    def contenders(tokens: pa.Array, rankings: pa.Array) -> pa.Array:
+        rows, lengths, starts, high, low = runs(tokens, rankings)
+        kept = np.flatnonzero(run_hashes.in_filter(bits.value, high) | ~np.isin(low, list(floors)))
+        kept = kept[np.argsort(rows[kept])]
+        found = pa.StructArray.from_arrays([lengths[kept], starts[kept]], ["n", "start"])
+        return batches.regroup(found, rows[kept], len(tokens))
+
+    return contenders(hashes, ranking)

@@ -21,7 +21,7 @@ from lauda.operators.labels import class_sizes
 from lauda.operators.page_vectors import page_vectors
 from lauda.operators.passages import SharedPassages
 from lauda.operators.similar_sets import similar_groups
-from lauda.operators.terms import term_statistics
+from lauda.operators.terms import term_statistics, top_ngrams_by_class
 from lauda.plans import experiments, repairs
 from tests.support import assert_same_rows, physical_plan
 
@@ -230,3 +230,16 @@ def test_labels_spread_alike_in_batches_and_by_joins(table, stored, monkeypatch)
     assert not any("Generate" in physical_plan(rows) for rows in stored if "moved" in rows.columns)
     monkeypatch.setattr(propagation, "fits_broadcast", lambda _: False)
     assert_same_rows(in_batches, propagation.spread_labels(vectors, known, tolerance=0.05))
+
+
+@pytest.mark.parametrize("count", [3, 400])
+def test_ranks_are_exact_though_only_contending_ngrams_are_spelled_out(pages, count):
+    expected = []
+    for code, n in [(0, 2), (0, 3), (1, 2), (1, 3)]:
+        texts = [row[FULL].split() for row in pages.collect() if row.category == code]
+        runs = (words[i : i + n] for words in texts for i in range(len(words) - n + 1))
+        ranked = sorted(Counter(map(" ".join, runs)).items(), key=lambda run: (-run[1], run[0]))
+        expected += [(code, n, rank, *run) for rank, run in enumerate(ranked[:count], start=1)]
+    found = top_ngrams_by_class(pages, clean_tokens(F.col(FULL)), count=count)
+    assert "contenders" in physical_plan(found)
+    assert_same_rows(found, expected)
