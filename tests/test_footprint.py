@@ -15,7 +15,7 @@ from lauda.models.features import FeatureRule
 from lauda.models.naive_bayes import NaiveBayes, Trial
 from lauda.models.name_tagger import NameTagger
 from lauda.models.word_vectors import fit_word_vectors
-from lauda.operators import stages
+from lauda.operators import families, stages
 from lauda.operators.cleaning import FULL
 from lauda.operators.labels import class_sizes
 from lauda.operators.page_vectors import page_vectors
@@ -243,3 +243,11 @@ def test_ranks_are_exact_though_only_contending_ngrams_are_spelled_out(pages, co
     found = top_ngrams_by_class(pages, clean_tokens(F.col(FULL)), count=count)
     assert "contenders" in physical_plan(found)
     assert_same_rows(found, expected)
+
+
+def test_family_folds_order_only_the_phrases_of_pages_that_can_be_linked(pages, stored):
+    long_pages = pages.where(F.length(FULL) > 90)
+    twin = long_pages.orderBy("id").limit(1).withColumn("id", F.lit(1_000).cast("long"))
+    folds = families.family_folds(long_pages.union(twin))
+    assert folds.where("family_size > 1").count() == 2
+    assert {kept.count() for kept in stored if "shared" in kept.columns} <= {0, 2}
