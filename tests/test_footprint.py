@@ -22,7 +22,8 @@ from lauda.operators.page_vectors import page_vectors
 from lauda.operators.passages import SharedPassages
 from lauda.operators.similar_sets import similar_groups
 from lauda.operators.terms import term_statistics, top_ngrams_by_class
-from lauda.plans import experiments, repairs
+from lauda.plans import experiments, preprocessing, repairs
+from lauda.sources.corpus import Corpus
 from tests.support import assert_same_rows, physical_plan
 
 STAGES = f"category long, copies long, body string, {FULL} string"
@@ -251,3 +252,12 @@ def test_family_folds_order_only_the_phrases_of_pages_that_can_be_linked(pages,
     folds = families.family_folds(long_pages.union(twin))
     assert folds.where("family_size > 1").count() == 2
     assert {kept.count() for kept in stored if "shared" in kept.columns} <= {0, 2}
+
+
+def test_the_stage_reports_make_no_row_per_token(spark, table, store, stored):
+    rows = table([(0, 3, "A lei de lei", "lei lei"), (1, 1, None, "")], STAGES)
+    names = Corpus(spark, store.root).table("class_labels")
+    compared = preprocessing.compare_stages(rows, names, store)
+    assert "Generate" not in physical_plan(stored[0])
+    expected = [("Original", 3, 4.0, 3), ("Limpeza Completa", 4, 1.5, 1)]
+    assert_same_rows(compared.select("stage", "pages", "mean_tokens", "vocabulary"), expected)
