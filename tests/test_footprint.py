@@ -261,3 +261,9 @@ def test_the_stage_reports_make_no_row_per_token(spark, table, store, stored):
     assert "Generate" not in physical_plan(stored[0])
     expected = [("Original", 3, 4.0, 3), ("Limpeza Completa", 4, 1.5, 1)]
     assert_same_rows(compared.select("stage", "pages", "mean_tokens", "vocabulary"), expected)
+
+
+def test_the_cleaning_summary_makes_no_row_per_token(table, stored):
+    summary = stages.cleaning_summary(table([(0, 3, "A lei de lei", "lei lei")], STAGES))
+    assert "Generate" not in physical_plan(stored[0])
+    assert_same_rows(summary, [("completa", 3, 4, 2, 50.0, 1)])
