@@ -267,3 +267,17 @@ def test_the_cleaning_summary_makes_no_row_per_token(table, stored):
     summary = stages.cleaning_summary(table([(0, 3, "A lei de lei", "lei lei")], STAGES))
     assert "Generate" not in physical_plan(stored[0])
     assert_same_rows(summary, [("completa", 3, 4, 2, 50.0, 1)])
+
+
+def test_a_trial_that_outgrows_a_broadcast_shuffles_only_rare_terms(pages, limit_broadcasts):
+    model = NaiveBayes.fit(pages, [Trial(0, 1)])
+    expected = model.classify_held_out(pages).collect()
+    limit_broadcasts(3_000)
+    tiered = model.classify_held_out(pages)
+    assert re.search(r"BroadcastHashJoin \[[^]]*term.*LeftAnti", physical_plan(tiered))
+    assert_same_rows(tiered, expected)
+
+
+def test_a_cleaned_text_has_the_term_statistics_of_its_tokens(pages):
+    expected = term_statistics(pages, clean_tokens(F.col(FULL)), ["category"])
+    assert_same_rows(term_statistics(pages, F.col(FULL), ["category"]), expected)
