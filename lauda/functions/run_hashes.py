@@ -63,6 +63,17 @@ def count_rows(high: np.ndarray, low: np.ndarray, rows: np.ndarray) -> tuple[np.
     return high[order[firsts]], low[order[firsts]], holders
 
 
+def at_most(hashes: np.ndarray, times: int) -> np.ndarray:
+    """The hashes in ascending order, each no more than so many times."""
+    ordered = np.sort(hashes)
+    return np.append(ordered[:times], ordered[times:][ordered[times:] != ordered[:-times]])
+
+
+def range_bounds(ranges: int) -> np.ndarray:
+    """The values that divide all 64-bit hashes into so many even ranges."""
+    return np.array([2**64 * n // ranges - 2**63 for n in range(1, ranges)], np.int64)
+
+
 def whole(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     """Each hash as 16 bytes, which can be sorted and searched."""
     return np.column_stack([high, low]).view("S16").ravel()

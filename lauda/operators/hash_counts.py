@@ -21,6 +21,7 @@ HASH = ("hash_high", "hash_low")
 
 _HASHES_PER_RANGE = 2**20
 _FILTER_BITS_PER_HASH, _MAX_FILTER_BYTES = 32, 32 * 1024 * 1024
+_FINGERPRINTS_PER_RANGE = 2**22
 
 
 def count_hashes(
@@ -38,7 +39,7 @@ def count_hashes(
     names = [*HASH, "count"]
 
     def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = np.array([2**64 * n // ranges - 2**63 for n in range(1, ranges)], np.int64)
+        bounds = run_hashes.range_bounds(ranges)
         for counted in map(count_batch, parts):
             cuts = np.searchsorted(counted[0], bounds)
             cells = [[cell.tobytes() for cell in np.split(values, cuts)] for values in counted]
@@ -58,9 +59,40 @@ def count_hashes(
     )
 
 
+def frequent_filter(
+    rows: DataFrame, hash_batch: Callable[[pa.RecordBatch], np.ndarray], volume: int, least: int
+) -> Broadcast[np.ndarray]:
+    """A :func:`share_filter` of the 64-bit hashes that ``hash_batch`` gives ``least`` times in all.
+
+    Only the last four bytes of a hash travel, in the range that its first four choose. Hashes that
+    agree in both are counted together, which can let a rare one in but keeps no frequent one out.
+    """
+    ranges = max(task_count(rows.sparkSession), volume // _FINGERPRINTS_PER_RANGE)
+
+    def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bounds = run_hashes.range_bounds(ranges)
+        for part in parts:
+            hashes = run_hashes.at_most(hash_batch(part), max(least, 1))
+            cuts = np.searchsorted(hashes, bounds)
+            cells = [cell.tobytes() for cell in np.split(hashes.astype(np.uint32), cuts)]
+            packed = pa.record_batch({"range_no": np.arange(ranges), "fingerprints": cells})
+            yield packed.filter([bool(cell) for cell in cells])
+
+    def frequent(packed: pa.Table) -> pa.Table:
+        fingerprints = np.frombuffer(b"".join(packed["fingerprints"].to_pylist()), np.uint32)
+        found, counts = np.unique(fingerprints, return_counts=True)
+        return pa.table({HASH[0]: found[counts >= least].astype(np.int64)})
+
+    packed = rows.mapInArrow(pack, "range_no long, fingerprints binary")
+    by_range = packed.repartition(ranges, "range_no").groupBy("range_no")
+    return share_filter(materialize(by_range.applyInArrow(frequent, f"{HASH[0]} long")))
+
+
 def share_filter(hashes: DataFrame) -> Broadcast[np.ndarray]:
     """A bit set of bounded size that holds every hash of a stored table, and by chance others."""
-    words = min(hashes.count() * _FILTER_BITS_PER_HASH // 64 + 1, _MAX_FILTER_BYTES // 8)
+    # The size is a power of two, so that the last four bytes of a hash decide its place.
+    needed = hashes.count() * _FILTER_BITS_PER_HASH // 64
+    words = min(1 << needed.bit_length(), _MAX_FILTER_BYTES // 8)
     place = F.pmod(HASH[0], F.lit(64 * words)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
     filled = hashes.groupBy(F.shiftright(place, 6)).agg(F.bit_or(bit)).toArrow()

@@ -2,8 +2,8 @@
 
 Unlike shared lines, these are also found on pages that have lost their line breaks. Every part of
 a shared run is shared too, so it is enough to count the runs of the least length, and to merge
-those that overlap on a page. A run travels as a 128-bit hash, and its count is added up within
-each batch first.
+those that overlap on a page. A first count, of four bytes for each run, rules out nearly all of
+them. The rest travel as 128-bit hashes, whose counts are added up within each batch first.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from lauda.functions import batches, run_hashes
 from lauda.functions.numbers import total
 from lauda.functions.tokens import clean_tokens
 from lauda.operators.cleaning import BASIC
-from lauda.operators.hash_counts import HASH, count_hashes, share_filter
+from lauda.operators.hash_counts import HASH, count_hashes, frequent_filter, share_filter
 from lauda.operators.joins import broadcast_limit, fits_broadcast, salted_join
 from lauda.session import materialize, spread
 
@@ -51,13 +51,20 @@ class SharedPassages:
             raise ValueError("A run needs at least one token.")
         texts, text_bytes = _distinct_texts(pages, column)
         split = texts.select(clean_tokens(F.col(column)).alias("tokens"))
+        hashed = split.select(*run_hashes.token_hashes(F.col("tokens")))
+        volume = text_bytes // _BYTES_PER_TOKEN
+
+        def hash_batch(part: pa.RecordBatch) -> np.ndarray:
+            return run_hashes.hash_runs(part.columns, run_tokens)[-1]
+
+        bits = frequent_filter(hashed.select("highs"), hash_batch, volume, min_texts)
 
         def count_batch(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
             rows, _, high, low = run_hashes.hash_runs(part.columns, run_tokens)
-            return run_hashes.count_rows(high, low, rows)
+            passed = run_hashes.in_filter(bits.value, high)
+            return run_hashes.count_rows(high[passed], low[passed], rows[passed])
 
-        hashed = split.select(*run_hashes.token_hashes(F.col("tokens")))
-        runs = count_hashes(hashed, count_batch, text_bytes // _BYTES_PER_TOKEN, min_texts)
+        runs = count_hashes(hashed, count_batch, volume, min_texts)
         return cls(runs.withColumnRenamed("count", "texts"), run_tokens)
 
     def strip(self, pages: DataFrame, keys: Sequence[str], column: str = BASIC) -> DataFrame:
@@ -77,14 +84,15 @@ class SharedPassages:
         breaks = F.filter(
             "kept", lambda gap, place: (place > 0) & (place < F.size(starts)) & (F.size(gap) > 0)
         )
+        remainder = F.array_join(F.flatten("kept"), " ")
         outcome = {
-            "text": F.array_join(F.flatten("kept"), " "),
+            "text": F.when(F.size(starts) > 0, remainder).otherwise(F.col(column)),
             "tokens_removed": (length - F.size(F.flatten("kept"))).cast("long"),
             "passages_removed": (F.size(starts) > 0).cast("long") + F.size(breaks),
         }
         return (
             self._with_starts(pages, keys, column)
-            .withColumn("tokens", clean_tokens(F.col(column)))
+            .withColumn("tokens", _tokens_to_cut(column))
             .withColumn("kept", between)
             .withColumns(outcome)
             .drop("starts", "tokens", "kept")
@@ -163,6 +171,12 @@ class SharedPassages:
         return joined.withColumn("starts", F.coalesce("starts", F.array()))
 
 
+def _tokens_to_cut(column: str) -> Column:
+    """The tokens of a text with ``starts``. Others need not be split, and null stays null."""
+    untouched = (F.size("starts") == 0) & F.isnotnull(column)
+    return F.when(untouched, F.array()).otherwise(clean_tokens(F.col(column)))
+
+
 def _distinct_texts(pages: DataFrame, column: str) -> tuple[DataFrame, int]:
     """Each text once, and roughly their bytes. One with a hash of its own is not shuffled."""
     keyed = pages.select(column, F.xxhash64(column).alias("text_hash"))

@@ -99,7 +99,7 @@ def strip_repeated_passages(
     pages, texts = _pages_and_texts(train, test)
     passages = SharedPassages.find(texts.where("in_train"), run_tokens, min_texts)
     stripped = passages.strip(texts.select(BODY_KEY, "copies", BASIC), [BODY_KEY])
-    return to_all_copies(pages, materialize(stripped.drop(BASIC)))
+    return to_all_copies(pages, stripped.drop(BASIC))
 
 
 def catalogue_passages(

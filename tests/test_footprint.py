@@ -15,7 +15,7 @@ from lauda.models.features import FeatureRule
 from lauda.models.naive_bayes import NaiveBayes, Trial
 from lauda.models.name_tagger import NameTagger
 from lauda.models.word_vectors import fit_word_vectors
-from lauda.operators import families, stages
+from lauda.operators import families, hash_counts, stages
 from lauda.operators.cleaning import FULL
 from lauda.operators.labels import class_sizes
 from lauda.operators.page_vectors import page_vectors
@@ -281,3 +281,33 @@ def test_a_trial_that_outgrows_a_broadcast_shuffles_only_rare_terms(pages, limit
 def test_a_cleaned_text_has_the_term_statistics_of_its_tokens(pages):
     expected = term_statistics(pages, clean_tokens(F.col(FULL)), ["category"])
     assert_same_rows(term_statistics(pages, F.col(FULL), ["category"]), expected)
+
+
+@pytest.fixture
+def fully_hashed(monkeypatch):
+    """For each search for passages, how many distinct runs travel with their whole hash."""
+    sent = []
+
+    def watched(rows, count_batch, volume, least):
+        sent.append(hash_counts.count_hashes(rows, count_batch, volume, 1).count())
+        return hash_counts.count_hashes(rows, count_batch, volume, least)
+
+    monkeypatch.setattr("lauda.operators.passages.count_hashes", watched)
+    return sent
+
+
+def test_stripping_sends_few_whole_hashes_and_stores_the_text_once(letters, fully_hashed, stored):
+    stripped = repairs.strip_repeated_passages(letters, letters.drop("category"), 10, 5)
+    assert 1 <= fully_hashed[0] < 20
+    assert not any("text" in rows.columns for rows in stored)
+    assert "collect_list" not in physical_plan(stripped)
+    assert_same_rows(stripped.select("tokens_removed"), [(10,)] * 12)
+
+
+def test_the_filter_holds_hashes_that_are_frequent_only_over_all_tasks(spark):
+    value = F.when(F.col("id") % 1_000 < 50, F.col("id") % 1_000).otherwise(F.col("id"))
+    rows = spark.range(3_000, numPartitions=3).select(F.xxhash64(value))
+    bits = hash_counts.frequent_filter(rows, lambda part: part[0].to_numpy(), 3_000, 3)
+    hashes, counts = np.unique(rows.toArrow()[0].to_numpy(), return_counts=True)
+    passed = run_hashes.in_filter(bits.value, hashes)
+    assert passed[counts == 3].sum() == 50 and passed[counts == 1].mean() < 0.05
