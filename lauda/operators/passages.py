@@ -123,7 +123,7 @@ class SharedPassages:
         stretches = F.zip_with(without_neighbour(-1), without_neighbour(1), stretch)
         return (
             self._with_starts(pages, keys, column)
-            .withColumn("words", clean_tokens(F.col(column)))
+            .withColumn("words", _tokens_to_cut(column))
             .select(*pages.drop(column).columns, F.inline(stretches))
         )
 

@@ -311,3 +311,10 @@ def test_the_filter_holds_hashes_that_are_frequent_only_over_all_tasks(spark):
     hashes, counts = np.unique(rows.toArrow()[0].to_numpy(), return_counts=True)
     passed = run_hashes.in_filter(bits.value, hashes)
     assert passed[counts == 3].sum() == 50 and passed[counts == 1].mean() < 0.05
+
+
+def test_the_catalogue_sends_few_whole_hashes(table, letters, fully_hashed):
+    test = table([(1, None), (2, "sem timbre")], "id long, body string")
+    catalogue = repairs.catalogue_passages(letters, test, 10, 5)
+    assert 1 <= fully_hashed[0] < 20
+    assert_same_rows(catalogue.select("tokens", "train_pages", "test_pages"), [(10, 6, 0)])
