@@ -27,6 +27,20 @@ def split_at_whitespace(texts: pa.Array) -> pa.Array:
     return regroup(words.filter(filled), owners(parts)[filled], len(texts))
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in one array, and the bounds between them. A null text is empty."""
+    filled = texts.fill_null("").cast(pa.string())
+    _, offsets, data = filled.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(filled) + 1, 4 * filled.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The texts between ascending bounds in an array of bytes."""
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
+
+
 def owners(lists: pa.Array) -> np.ndarray:
     """For each element of the flattened lists, the number of its row."""
     return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())

@@ -19,12 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauda.functions import patterns
-from lauda.functions.tokens import word_runs, words_and_gaps
 from lauda.operators.cleaning import BASIC
 from lauda.operators.joins import lookup
-from lauda.operators.lexicon import replace_tokens
 from lauda.operators.ranking import top_rows
-from lauda.operators.terms import occurrences
+from lauda.operators.words import count_words, replace_words
 from lauda.session import materialize
 
 _SLIP = ["misread", "meant"]
@@ -58,13 +56,13 @@ class Speller:
         cls, pages: DataFrame, dictionary: DataFrame, rule: SpellingRule, column: str = BASIC
     ) -> Speller:
         """Count the words of cleaned pages, and weigh the slips between them."""
-        words = materialize(_words(pages, column).groupBy("word").agg(F.count("*").alias("freq")))
+        words = materialize(count_words(pages, column).select("word", "freq"))
         slips = materialize(weigh_slips(find_candidates(words, dictionary, rule)))
         return cls(words, slips, dictionary.select("form"), rule)
 
     def repair(self, pages: DataFrame, keys: Sequence[str], column: str = BASIC) -> DataFrame:
         """:func:`apply_corrections` on stored pages, also to misreadings that are new with them."""
-        seen = _words(pages, column).distinct().join(self.words, "word", "left").fillna(0)
+        seen = count_words(pages, column).select("word").join(self.words, "word", "left").fillna(0)
         candidates = find_candidates(self.words, self.dictionary, self.rule, among=seen)
         corrections = materialize(choose_corrections(candidates, self.slips))
         return apply_corrections(pages, corrections, keys, column)
@@ -131,12 +129,7 @@ def apply_corrections(
 
     The stored ``corrections`` may come from other pages. All between the words stays as it is.
     """
-    parts, replacements = words_and_gaps(F.col(column)), corrections.select("word", "correction")
-    return replace_tokens(pages, parts, replacements, keys, "").drop("tokens")
-
-
-def _words(pages: DataFrame, column: str) -> DataFrame:
-    return occurrences(pages, word_runs(F.col(column))).select(F.col("term").alias("word"))
+    return replace_words(pages, corrections.select("word", "correction"), keys, column)
 
 
 def _frames(words: DataFrame, longest: int) -> DataFrame:

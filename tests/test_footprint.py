@@ -2,14 +2,17 @@
 
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from lauda.functions import run_hashes
-from lauda.functions.tokens import clean_tokens
+from lauda.functions import run_hashes, word_parts
+from lauda.functions.tokens import clean_tokens, word_runs
 from lauda.models import classifiers, propagation, subwords
 from lauda.models.features import FeatureRule
 from lauda.models.naive_bayes import NaiveBayes, Trial
@@ -21,7 +24,8 @@ from lauda.operators.labels import class_sizes
 from lauda.operators.page_vectors import page_vectors
 from lauda.operators.passages import SharedPassages
 from lauda.operators.similar_sets import similar_groups
-from lauda.operators.terms import term_statistics, top_ngrams_by_class
+from lauda.operators.terms import count_terms, term_statistics, top_ngrams_by_class
+from lauda.operators.words import count_words, replace_words
 from lauda.plans import experiments, preprocessing, repairs
 from lauda.sources.corpus import Corpus
 from tests.support import assert_same_rows, physical_plan
@@ -318,3 +322,27 @@ def test_the_catalogue_sends_few_whole_hashes(table, letters, fully_hashed):
     catalogue = repairs.catalogue_passages(letters, test, 10, 5)
     assert 1 <= fully_hashed[0] < 20
     assert_same_rows(catalogue.select("tokens", "train_pages", "test_pages"), [(10, 6, 0)])
+
+
+def test_a_repairer_cuts_no_page_into_words_row_by_row(table, letters, stored):
+    repaired = repairs.Repairer.fit(letters, table([], "form string")).repair(letters)
+    assert not any("regexp_extract_all" in physical_plan(rows) for rows in stored)
+    assert_same_rows(repaired.select("changed", "tokens_removed"), [(0, 10)] * 6)
+
+
+def test_batches_have_the_words_that_the_pattern_finds(table, limit_broadcasts):
+    every_character = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x32400)]))
+    texts = [every_character, "ré, ré_1 ré", "ré", None, "", " - ", "\U0001d41a²ré\xa0ré"]
+    rows = table(enumerate(texts), "id long, text string").coalesce(2)
+    expected = count_terms(rows, word_runs(F.col("text")))
+    assert_same_rows(count_words(rows, "text").select("word", "freq"), expected)
+
+    replacements = table([("ré", "réu")], "word string, correction string")
+    in_place = replace_words(rows, replacements, ["id"], "text").collect()
+    limit_broadcasts(0)
+    assert_same_rows(in_place, replace_words(rows, replacements, ["id"], "text"))
+
+
+def test_tasks_can_split_words_without_the_package():
+    load = "import pickle, sys; sys.modules['lauda'] = None; pickle.load(sys.stdin.buffer).split"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(word_parts), check=True)
