@@ -135,13 +135,17 @@ def words_read(text: Column, ends: Column, head: int, tail: int) -> Column:
 
     ``ends`` is a stored column of the text's :meth:`BytePairEncoding.word_ends`.
     """
-    pieces = F.element_at(ends, -1)
+    pieces, words = F.element_at(ends, -1), F.size(ends)
+    # A word has at least one piece, so only as many words as pieces need to be looked at.
+    last_ends = F.slice(ends, F.greatest(words - tail, F.lit(1)), tail + 1)
+    first = F.size(F.filter(F.slice(ends, 1, head), lambda end: end <= head))
+    last = F.size(F.filter(last_ends, lambda end: end >= pieces - tail)) - 1
 
-    def is_whole(_: Column, place: Column) -> Column:
-        start = F.coalesce(F.get(ends, place - 1), F.lit(0))
-        return (pieces <= head + tail) | (ends[place] <= head) | (start >= pieces - tail)
+    def outer_words(count: Column) -> Column:
+        return F.call_function("substring_index", text, F.lit(" "), count)
 
-    return F.concat_ws(" ", F.filter(clean_tokens(text), is_whole))
+    both_ends = F.trim(F.concat_ws(" ", outer_words(first), outer_words(-last)))
+    return F.when(pieces > head + tail, both_ends).otherwise(F.coalesce(text, F.lit("")))
 
 
 def _next_merges(words: DataFrame, width: int, fragment_pieces: int) -> Iterator[Merge]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauda.models.byte_pairs import BytePairEncoding, words_read
@@ -55,17 +55,21 @@ def compare_truncations(
     For each input length in pieces, a cut keeps a page's ``head``, its ``tail``, or a quarter from
     the head and the rest from the tail (``ends``). ``truncated_pages`` counts the pages of all
     folds that are longer. Pieces are learned from the fitting folds, and each page is split once.
+    A page is cleaned again only for the cuts that shorten it.
     """
     if min(lengths, default=0) < 1:
         raise ValueError("There must be an input length, and each must be at least 1.")
     pages = materialize(clean_basic(folded_training_pages(train)).drop(RAW))
     encoding = BytePairEncoding.fit(fitting_part(pages), merges)
     text, ends = F.col(BASIC), F.col("ends")
-    measured = materialize(pages.withColumn("ends", encoding.word_ends(text)))
+    whole = full_from_basic(pages.withColumn("ends", encoding.word_ends(text)), stop_words, BASIC)
+    measured = materialize(whole.withColumnRenamed(FULL, "uncut"))
+    keys = ["id", "category", "fold"]
 
-    def cleaned(kept: Column) -> DataFrame:
+    def cleaned(head: int, tail: int) -> DataFrame:
+        kept = F.when(F.element_at(ends, -1) > head + tail, words_read(text, ends, head, tail))
         read = full_from_basic(measured.withColumn(BASIC, kept), stop_words, BASIC)
-        return read.select("id", "category", "fold", FULL)
+        return read.select(*keys, F.coalesce(FULL, "uncut").alias(FULL))
 
     too_long = (F.count_if(F.element_at(ends, -1) > length) for length in lengths)
     truncated = dict(zip(lengths, measured.agg(*too_long).first()))
@@ -74,7 +78,7 @@ def compare_truncations(
         for length, count in truncated.items()
         for name, head in (("head", length), ("tail", 0), ("ends", length // 4))
     ]
-    kept = {"whole": text} | {cut: words_read(text, ends, *sizes) for cut, *sizes, _ in cuts}
-    variants = {cut: partial(cleaned, words) for cut, words in kept.items()}
+    variants = {"whole": partial(measured.select, *keys, F.col("uncut").alias(FULL))}
+    variants |= {cut: partial(cleaned, *sizes) for cut, *sizes, _ in cuts}
     described = small_table(train.sparkSession, [("whole", None, None, 0), *cuts], _CUT_SCHEMA)
     return described.join(compare_texts(train.sparkSession, variants, "cut"), "cut")

@@ -154,3 +154,11 @@ def test_cuts_score_as_pages_that_were_cut_one_by_one(spark, odd_corpus, tmp_pat
     expected = [(cut, *described[cut], *figures) for cut, *figures in scores.fetchall()]
     assert_same_rows(measures.truncation_comparison(spark, odd_corpus, 20, [12, 60]), expected)
     assert 0 < longer[60] < len(pages) and len({row[-1] for row in expected}) > 1
+
+
+def test_a_cut_does_not_split_the_page_into_words(table):
+    rows = [("a bb ccc dd e", [1, 3, 6, 8, 9]), ("a b c d e f g", [1, 2, 3, 4, 5, 6, 7])]
+    pages = table(rows, "text string, ends array<long>").repartition(1)
+    read = pages.select(words_read(F.col("text"), F.col("ends"), 2, 3))
+    assert "split(" not in physical_plan(read)
+    assert_same_rows(read, [("a dd e",), ("a b e f g",)])
