@@ -15,7 +15,7 @@ from lauda.operators.cleaning import BASIC, FULL, RAW
 from lauda.operators.labels import valid_pages
 from lauda.operators.splits import stack
 from lauda.operators.stop_lists import StopWords
-from lauda.session import materialize, run_concurrently, small_table
+from lauda.session import materialize, run_concurrently, small_table, task_count
 from lauda.sources.csv_exports import read_csv, write_csv
 from lauda.sources.store import Store
 
@@ -28,6 +28,10 @@ EXPORTS = {
 }
 _EXPORT_KEYS = {"train": ("id", "category"), "test": ("id",)}
 
+_TEXT_COMPRESSION = "zstd"
+# So much compressed basic text stands for about 100 MB of all three stages in memory.
+_BASIC_BYTES_PER_TASK = 8 * 1024 * 1024
+
 
 def preprocess_corpus(
     pages: DataFrame,
@@ -45,11 +49,17 @@ def preprocess_corpus(
 
 
 def consolidate_stages(pages: DataFrame, stop_words: StopWords, store: Store) -> DataFrame:
-    """Store each cleaning level of the valid pages, then the ``stages`` table that aligns them."""
-    valid = valid_pages(pages)
-    basic = store.write(BASIC, cleaning.clean_basic(valid).select("id", BASIC))
-    full = store.write(FULL, cleaning.full_from_basic(basic, stop_words).select("id", FULL))
-    return store.write("stages", stages.align_stages(valid, basic, full))
+    """Store each cleaning level of the valid pages, then the ``stages`` table that aligns them.
+
+    The join gets more tasks as the text grows, so that each can sort its pages in memory.
+    """
+    valid, write = valid_pages(pages), partial(store.write, compression=_TEXT_COMPRESSION)
+    basic = write(BASIC, cleaning.clean_basic(valid).select("id", BASIC))
+    full = write(FULL, cleaning.full_from_basic(basic, stop_words).select("id", FULL))
+    needed = store.files.size(store.location(BASIC)) // _BASIC_BYTES_PER_TASK
+    tasks = max(task_count(store.spark), needed)
+    by_id = (table.repartition(tasks, "id") for table in (valid, basic, full))
+    return write("stages", stages.align_stages(*(table.hint("merge") for table in by_id)))
 
 
 def compare_stages(

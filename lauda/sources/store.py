@@ -58,10 +58,13 @@ class Store:
         """The current version of a Parquet table."""
         return self.spark.read.parquet(self.location(name))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a Parquet table and return a scan of what was written."""
+    def write(self, name: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
+        """Replace a Parquet table and return a scan of what was written.
+
+        Without a ``compression``, that of the session is used.
+        """
         with self.new_version(name) as path:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_all(

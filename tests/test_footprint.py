@@ -5,6 +5,7 @@ import re
 import subprocess
 import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -346,3 +347,14 @@ def test_batches_have_the_words_that_the_pattern_finds(table, limit_broadcasts):
 def test_tasks_can_split_words_without_the_package():
     load = "import pickle, sys; sys.modules['lauda'] = None; pickle.load(sys.stdin.buffer).split"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(word_parts), check=True)
+
+
+def test_stages_are_packed_tightly_and_joined_by_more_tasks_as_they_grow(table, store, monkeypatch):
+    monkeypatch.setattr(preprocessing, "task_count", lambda _: 1)
+    monkeypatch.setattr(preprocessing, "_BASIC_BYTES_PER_TASK", 100)
+    raw = table([(0, None, 1), *((n, f"A Lei n{n}", 1) for n in range(1, 200))]).coalesce(1)
+    aligned = preprocessing.consolidate_stages(raw, {"lei"}, store)
+    expected = [(n, 1, f"A Lei n{n}", f"a lei n{n}", f"n{n}") for n in range(1, 200)]
+    assert_same_rows(aligned, [(0, 1, None, "", ""), *expected])
+    assert len(aligned.inputFiles()) > 8
+    assert {path.suffixes[-2] for path in Path(store.root).rglob("*.parquet")} == {".zstd"}
