@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from lauda.functions import batches
@@ -16,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GAP, WORD, LETTERS = range(3)
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Parts(NamedTuple):
     """Words and gaps in order: their ``texts``, their ``kinds`` and the ``rows`` they stand in."""
@@ -24,6 +28,16 @@ class Parts(NamedTuple):
     kinds: np.ndarray
     rows: np.ndarray
 
+    def pairs(self, gaps: Sequence[str]) -> np.ndarray:
+        """Where two words of letters begin that have one of the gaps between them."""
+        letters = self.kinds == LETTERS
+        firsts = np.flatnonzero(letters[:-2] & letters[2:] & (self.rows[:-2] == self.rows[2:]))
+        return firsts[np.asarray(pc.is_in(self.texts.take(firsts + 1), pa.array(gaps)))]
+
+    def spell(self, pairs: np.ndarray) -> pa.Array:
+        """The pairs as they are written."""
+        return pc.binary_join_element_wise(*(self.texts.take(pairs + i) for i in range(3)), "")
+
 
 def split(texts: pa.Array, character_kinds: np.ndarray) -> Parts:
     """What :func:`lauda.functions.tokens.words_and_gaps` finds in texts of valid UTF-8."""
@@ -39,5 +53,17 @@ def split(texts: pa.Array, character_kinds: np.ndarray) -> Parts:
     return Parts(batches.cut_at(data, edges), np.minimum.reduceat(kinds, edges[:-1]), rows)
 
 
+def joined_hashes(*columns: pa.Array) -> np.ndarray:
+    """A hash of each row's words written as one, which does not depend on where they are cut."""
+    state = np.zeros(len(columns[0]), np.uint64)
+    for words in map(pc.dictionary_encode, reversed(columns)):
+        data, bounds = batches.utf8_bytes(words.dictionary)
+        sizes, numbers = np.diff(bounds), words.indices.to_numpy()
+        powers = np.cumprod(np.full(sizes.max(initial=0), _BASE))
+        terms = data * powers[np.arange(len(data)) - np.repeat(bounds[:-1], sizes)]
+        state = state * powers[sizes - 1][numbers] + np.add.reduceat(terms, bounds[:-1])[numbers]
+    return (state ^ state >> 32).view(np.int64)
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

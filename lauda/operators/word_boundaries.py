@@ -8,17 +8,23 @@ letters, where a word has at most two rivals for each place at which it can be c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lauda.functions import patterns
+from lauda.functions import batches, patterns, run_hashes, word_parts
 from lauda.functions.tokens import windows, words_and_gaps
 from lauda.operators.cleaning import BASIC
-from lauda.operators.joins import lookup
+from lauda.operators.hash_counts import HASH, share_filter
+from lauda.operators.joins import fits_broadcast, lookup
 from lauda.operators.ranking import top_rows
+from lauda.operators.words import COUNTS, add_up_counts, character_kinds, count_words, marked_texts
 from lauda.session import materialize
 
 JOINED, PARTED = "joined", "parted"
@@ -46,10 +52,32 @@ class BoundaryRule:
 
 
 def count_spans(pages: DataFrame, teaches: Column | bool = True, column: str = BASIC) -> DataFrame:
-    """Each span as ``written``, how often it is ``seen``, and its ``freq`` where a page teaches."""
-    marked = pages.select(column, F.lit(teaches).alias("teaches"))
-    spans = _spans(marked, ["teaches"], column).groupBy("written")
-    return spans.agg(F.count("*").alias("seen"), F.count_if("teaches").alias("freq"))
+    """Each span as ``written``, how often it is ``seen``, and its ``freq`` where a page teaches.
+
+    A pair that is nowhere written as one word has no rival. A filter of the words leaves nearly all
+    those out before the shuffle, and never another. The pages are read twice.
+    """
+    kinds = character_kinds(pages.sparkSession)
+    words = materialize(count_words(pages, column, teaches, word_parts.LETTERS))
+
+    @F.arrow_udf("long")
+    def word_hash(spellings: pa.Array) -> pa.Array:
+        return pa.array(word_parts.joined_hashes(spellings))
+
+    bits = share_filter(words.select(word_hash("word").alias(HASH[0])))
+
+    def count_pairs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            split = word_parts.split(part["text"], kinds.value)
+            pairs = split.pairs([_SPACE, _LINE_END])
+            hashes = word_parts.joined_hashes(split.texts.take(pairs), split.texts.take(pairs + 2))
+            pairs = pairs[run_hashes.in_filter(bits.value, hashes)]
+            freq = np.asarray(part["teaches"])[split.rows[pairs]].astype(np.int64)
+            counts = {"seen": np.ones_like(freq), "freq": freq}
+            yield from batches.sum_by({"word": split.spell(pairs)}, counts).to_batches()
+
+    pair_counts = marked_texts(pages, column, teaches).mapInArrow(count_pairs, COUNTS)
+    return words.union(add_up_counts(pair_counts)).withColumnRenamed("word", "written")
 
 
 def find_mends(spans: DataFrame, dictionary: DataFrame, rule: BoundaryRule) -> DataFrame:
@@ -103,7 +131,48 @@ def apply_mends(
 
     The stored ``mends`` may come from other pages. There is one pass, and a word that can be joined
     to the one before it is not mended otherwise. Joining goes before parting. A null text is empty.
+    Mends that fit a broadcast are applied where the pages lie, and more are joined to their spans.
     """
+    apply = _mend_in_place if fits_broadcast(mends.select("written", "mended")) else _mend_by_join
+    return apply(pages, mends, keys, column)
+
+
+def _mend_in_place(
+    pages: DataFrame, mends: DataFrame, keys: Sequence[str], column: str
+) -> DataFrame:
+    kinds = character_kinds(pages.sparkSession)
+    shared = pages.sparkSession.sparkContext.broadcast(mends.select("written", "mended").toArrow())
+    outcome = StructType.fromDDL(f"text string, {JOINED} long, {PARTED} long")
+    schema = StructType([*pages.select(*keys).schema, *outcome])
+
+    def mend(texts: pa.Array) -> list[pa.Array | np.ndarray]:
+        written, mended = (spans.combine_chunks() for spans in shared.value.columns)
+        split, count = word_parts.split(texts, kinds.value), len(texts)
+        pairs, choice = split.pairs([_SPACE, _LINE_END]), batches.places(split.texts, written)
+        found = batches.places(split.spell(pairs), written)
+        joins = pairs[found >= 0]
+        choice[joins] = found[found >= 0]
+        choice[joins + 2] = -1
+        joins = joins[choice[joins] >= 0]
+
+        stays = np.ones(len(choice), bool)
+        stays[joins + 1] = stays[joins + 2] = False
+        edits = mended.take(pa.array(choice, mask=choice < 0)).cast(pa.string())
+        parts = pc.coalesce(edits, split.texts).filter(stays)
+        text = pc.binary_join(batches.regroup(parts, split.rows[stays], count), "")
+        joined = np.bincount(split.rows[joins], minlength=count)
+        return [text, joined, np.bincount(split.rows[choice >= 0], minlength=count) - joined]
+
+    def mend_all(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *kept, texts in (part.columns for part in parts):
+            yield pa.record_batch([*kept, *mend(texts)], schema.names)
+
+    return pages.select(*keys, F.make_valid_utf8(column).alias("text")).mapInArrow(mend_all, schema)
+
+
+def _mend_by_join(
+    pages: DataFrame, mends: DataFrame, keys: Sequence[str], column: str
+) -> DataFrame:
     width = F.when(F.col("kind") == JOINED, 3).otherwise(1)
     edit = F.struct("place", "kind", (F.col("place") + width).alias("end"), "mended")
     found = (

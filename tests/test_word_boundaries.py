@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lauda.operators.word_boundaries import BoundaryRule, apply_mends, count_spans, find_mends
 from lauda.queries import repairs
 from lauda.session import materialize
-from tests.support import assert_matches_sql, assert_same_rows, write_corpus
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, write_corpus
 
 TEXTS = "id long, body_basica string"
 
@@ -89,3 +89,16 @@ def test_planted_breaks_are_mended_and_true_words_are_spared(spark, tmp_path, st
     assert_same_rows(mended, [*expected, ("test", 2, "", 0, 0), ("test", 3, spared, 0, 0)])
     assert_matches_sql(mended, repairs.REPAIR_WORD_BOUNDARIES_SQL, corpus)
     assert store.read("mends").count() == 3
+
+
+def test_pairs_without_a_rival_are_not_shuffled_and_pages_are_mended_in_place(table):
+    words = [first + second + "z" for first in "abcde" for second in "fghiç"]
+    texts = [f"{left} {right}" for left in words for right in words]
+    pages = table(enumerate(["tribu- nal", None, "tribunal " * 5, *texts]), TEXTS)
+    spans = materialize(count_spans(pages))
+    assert spans.where(F.col("written").contains(" ")).count() < len(texts) / 10
+
+    mends = materialize(find_mends(spans, table([], "form string"), BoundaryRule()))
+    mended = apply_mends(pages, mends, ["id"])
+    assert "Exchange" not in physical_plan(mended)
+    assert_same_rows(mended.where("id < 2"), [(0, "tribunal", 1, 0), (1, "", 0, 0)])
