@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from itertools import islice
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lauda.functions.numbers import total
 from lauda.functions.tokens import clean_tokens, windows
-from lauda.models.merges import Merge, Pair, apply_merges, choose_merges
+from lauda.models.merges import Merge, apply_merges, characters, choose_merges
 from lauda.operators.cleaning import BASIC
 from lauda.operators.terms import count_terms
 from lauda.session import materialize, small_table, spread
@@ -33,7 +32,6 @@ FRAGMENT_PIECES = 1_000_000
 
 _MIN_FREQ = 2
 _LISTED_PAIRS, _FIRST_ROUND_PAIRS = 8192, 64
-_CACHED_WORDS = 2**17
 _MERGE_SCHEMA = "rank int, left string, right string, freq bigint"
 
 
@@ -71,34 +69,29 @@ class BytePairEncoding:
 
     def pieces(self, text: Column) -> Column:
         """The pieces of a cleaned text, in order. A character that was never seen is a piece."""
-        ranks = _ranks(self.merges)
+        merges = self.merges
 
         @F.arrow_udf("array<string>")
-        def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            split_word = lru_cache(_CACHED_WORDS)(partial(apply_merges, ranks=ranks))
-            for texts in batches:
-                words = pc.split_pattern(texts, " ")
-                encoded = words.flatten().dictionary_encode()
-                known = map(split_word, encoded.dictionary.to_pylist())
-                by_word = pa.array(known, pa.list_(pa.string())).take(encoded.indices)
-                yield pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        def split(texts: pa.Array) -> pa.Array:
+            words = pc.split_pattern(texts, " ")
+            encoded = words.flatten().dictionary_encode()
+            by_word = apply_merges(characters(encoded.dictionary), merges).take(encoded.indices)
+            return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
         return split(F.coalesce(text, F.lit("")))
 
     def word_ends(self, text: Column) -> Column:
         """For each word of a cleaned text, how many pieces the text has up to that word's end."""
-        ranks = _ranks(self.merges)
+        merges = self.merges
 
         @F.arrow_udf("array<long>")
-        def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            size_of = lru_cache(_CACHED_WORDS)(lambda word: len(apply_merges(word, ranks)))
-            for texts in batches:
-                words = pc.split_pattern(texts, " ")
-                encoded, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy()
-                sizes = np.fromiter(map(size_of, encoded.dictionary.to_pylist()), np.int64)
-                running = np.concatenate([[0], np.cumsum(sizes[encoded.indices.to_numpy()])])
-                earlier_texts = np.repeat(running[bounds[:-1]], np.diff(bounds))
-                yield pa.ListArray.from_arrays(bounds, running[1:] - earlier_texts)
+        def count(texts: pa.Array) -> pa.Array:
+            words = pc.split_pattern(texts, " ")
+            encoded, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy()
+            sizes = apply_merges(characters(encoded.dictionary), merges).value_lengths().to_numpy()
+            running = np.concatenate([[0], np.cumsum(sizes[encoded.indices.to_numpy()])])
+            earlier_texts = np.repeat(running[bounds[:-1]], np.diff(bounds))
+            return pa.ListArray.from_arrays(bounds, running[1:] - earlier_texts)
 
         return count(F.coalesce(text, F.lit("")))
 
@@ -189,14 +182,8 @@ def _fragments(words: DataFrame, pairs: Sequence[Merge]) -> DataFrame:
 
 
 def _merged(pieces: Column, merges: Sequence[Merge]) -> Column:
-    ranks = _ranks(merges)
-
     @F.arrow_udf("array<string>")
     def merge(words: pa.Array) -> pa.Array:
-        return pa.array([apply_merges(word, ranks) for word in words.to_pylist()], words.type)
+        return apply_merges(words, merges)
 
     return merge(pieces)
-
-
-def _ranks(merges: Sequence[Merge]) -> dict[Pair, int]:
-    return {(merge.left, merge.right): rank for rank, merge in enumerate(merges)}

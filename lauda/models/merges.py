@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import sys
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from heapq import heappop, heappush
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
+from lauda.functions import batches
+
 # The code that tasks run travels with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -44,18 +48,43 @@ class _Chain:
         return self.before[place], place
 
 
-def apply_merges(pieces: Iterable[str], ranks: Mapping[Pair, int]) -> list[str]:
-    """A word's pieces after the merges, each applied from left to right in the order of rank."""
-    chain, queue = _Chain(pieces), []
-    fresh = chain.places
-    while True:
-        for place in fresh:
-            if (pair := chain.pair(place)) in ranks:
-                heappush(queue, (ranks[pair], place, pair))
-        if not queue:
-            return list(filter(None, chain.pieces))
-        _, place, pair = heappop(queue)
-        fresh = chain.join(place) if chain.pair(place) == pair else ()
+def characters(words: pa.Array) -> pa.Array:
+    """Each word as a list of its code points."""
+    data, bounds = batches.utf8_bytes(words)
+    edges = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    return pa.ListArray.from_arrays(np.searchsorted(edges, bounds), batches.cut_at(data, edges))
+
+
+def apply_merges(words: pa.Array, merges: Sequence[Merge]) -> pa.Array:
+    """Lists of pieces after the merges, each applied from left to right in the order of rank.
+
+    All words advance together: in a step, each joins its pair of lowest rank or is finished.
+    """
+    spelled = [piece for left, right, _ in merges for piece in (left, right, left + right)]
+    known = pa.array(spelled, pa.string()).dictionary_encode()
+    lefts, rights, joined = known.indices.to_numpy().astype(np.int64).reshape(-1, 3).T + 1
+    width, no_merge = len(known.dictionary) + 1, len(merges)
+    pairs = pa.array(lefts * width + rights)
+
+    pieces, owners = words.flatten(), batches.owners(words)
+    numbers, rows = batches.places(pieces, known.dictionary) + 1, owners
+    places, begins = np.arange(len(pieces)), np.ones(len(pieces) + 1, bool)
+    while len(places):
+        ranks = batches.places(numbers[:-1] * width + numbers[1:], pairs)
+        ranks[(ranks < 0) | (rows[:-1] != rows[1:])] = no_merge
+        ranks, firsts = np.append(ranks, no_merge), np.flatnonzero(np.diff(rows, prepend=-1))
+        lowest = np.repeat(np.minimum.reduceat(ranks, firsts), np.diff(firsts, append=len(rows)))
+        stays = lowest < no_merge
+        hits = np.flatnonzero(stays & (ranks == lowest))
+        # Of pairs that overlap, as in a run of one letter, every other one is joined.
+        run_starts = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) > 1, hits, 0))
+        hits = hits[(hits - run_starts) % 2 == 0]
+        numbers[hits] = joined[ranks[hits]]
+        begins[places[hits + 1]] = stays[hits + 1] = False
+        numbers, rows, places = numbers[stays], rows[stays], places[stays]
+
+    data, bounds = batches.utf8_bytes(pieces)
+    return batches.regroup(batches.cut_at(data, bounds[begins]), owners[begins[:-1]], len(words))
 
 
 def choose_merges(fragments: Sequence[tuple[Sequence[str], int]], floor: int) -> Iterator[Merge]:

@@ -4,12 +4,13 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lauda.models import byte_pairs
 from lauda.models.byte_pairs import BytePairEncoding, words_read
-from lauda.models.merges import Merge, choose_merges
+from lauda.models.merges import Merge, apply_merges, characters, choose_merges
 from lauda.queries import measures, sql
 from tests.support import assert_same_rows, physical_plan, run_sql, write_table
 
@@ -162,3 +163,12 @@ def test_a_cut_does_not_split_the_page_into_words(table):
     read = pages.select(words_read(F.col("text"), F.col("ends"), 2, 3))
     assert "split(" not in physical_plan(read)
     assert_same_rows(read, [("a dd e",), ("a b e f g",)])
+
+
+@pytest.mark.parametrize("count", [0, 1, 7, 200])
+@pytest.mark.parametrize("letters", ["aab", "aaabbcã\U0001d400"])
+def test_a_batch_of_words_is_merged_at_once_as_each_would_be_alone(letters, count):
+    merges = plain_merges(babble(4, letters), count)
+    words = [*" ".join(babble(5, letters + "x")).split(), "", "a" * 1_001]
+    merged = apply_merges(characters(pa.array(words)), merges)
+    assert merged.to_pylist() == [plain_pieces(word, merges) for word in words]
