@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lauda.functions import batches, run_hashes
 from lauda.functions.numbers import as_fraction, quotient, total
 from lauda.operators.components import with_roots
-from lauda.operators.hash_counts import count_hashes, share_filter
+from lauda.operators.hash_counts import frequent_filter
 from lauda.operators.joins import lookup, salted_join
 from lauda.session import materialize
 
@@ -51,12 +51,11 @@ def _linkable(sets: DataFrame, share: Fraction) -> DataFrame:
     """
     hashes, size = F.transform("elements", lambda element: F.xxhash64(element)), F.size("elements")
 
-    def count_batch(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        found, counts = np.unique(part[0].flatten().to_numpy(), return_counts=True)
-        return found, np.zeros_like(found), counts
+    def hash_batch(part: pa.RecordBatch) -> np.ndarray:
+        return part["hashes"].flatten().to_numpy()
 
     [(volume,)] = sets.agg(total(size)).collect()
-    bits = share_filter(count_hashes(sets.select(hashes.alias("hashes")), count_batch, volume, 2))
+    bits = frequent_filter(sets.select(hashes.alias("hashes")), hash_batch, volume, 2)
 
     @F.arrow_udf("long")
     def most_shared(lists: pa.Array) -> pa.Array:

@@ -24,6 +24,7 @@ from lauda.models.classifiers import FOREST, LOGISTIC, SVM, Learner
 from lauda.models.naive_bayes import NaiveBayes, Trial
 from lauda.operators import balancing, evaluation, families
 from lauda.operators.cleaning import BASIC, FULL, RAW, clean_full
+from lauda.operators.joins import fits_broadcast
 from lauda.operators.labels import CLASSES, balanced_weight, labelled_pages
 from lauda.operators.lengths import MIN_WORDS
 from lauda.operators.quality import drop_null_text
@@ -101,8 +102,12 @@ def compare_foldings(
     differ mostly by chance. Writes the ``families``, and the ``predictions`` of each ``folding``.
     """
     related = store.write("families", families.family_folds(pages, min_share))
-    by_family = pages.drop("fold").join(related.select("id", "fold").hint("merge"), "id")
-    foldings = {"stratified": pages, "family": materialize(by_family)}
+    folds = related.select("id", "fold")
+    if fits_broadcast(folds):
+        by_family = pages.drop("fold").join(F.broadcast(folds), "id")
+    else:
+        by_family = materialize(pages.drop("fold").join(folds.hint("merge"), "id"))
+    foldings = {"stratified": pages, "family": by_family}
     relatives = related.where(F.col("family_size") > 1).select("id", "head_id")
 
     def run(folding: str) -> DataFrame:

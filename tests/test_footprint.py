@@ -358,3 +358,9 @@ def test_stages_are_packed_tightly_and_joined_by_more_tasks_as_they_grow(table,
     assert_same_rows(aligned, [(0, 1, None, "", ""), *expected])
     assert len(aligned.inputFiles()) > 8
     assert {path.suffixes[-2] for path in Path(store.root).rglob("*.parquet")} == {".zstd"}
+
+
+def test_family_folds_reach_the_pages_without_a_second_copy_of_their_text(pages, store, stored):
+    scores = experiments.compare_foldings(pages, store)
+    assert not any(FULL in rows.columns for rows in stored)
+    assert_same_rows(scores.groupBy("folding").sum("pages"), [("stratified", 90), ("family", 90)])
