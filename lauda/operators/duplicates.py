@@ -6,11 +6,13 @@ merged inside each task before the shuffle, and never meet as rows in one place.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauda.functions import batches
 from lauda.functions.numbers import total
 from lauda.functions.text import digest
 from lauda.functions.vectors import position_of_max
@@ -20,6 +22,8 @@ from lauda.operators.splits import stack
 
 BODY_KEY = "body_key"
 
+_NEARBY_BYTES = 32 * 1024 * 1024
+
 
 def collapse_copies(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per ``body`` and group, with its number of ``copies``.
@@ -30,6 +34,33 @@ def collapse_copies(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return pages.groupBy(*by, "body").agg(F.sum(copies(pages)).alias("copies"))
 
 
+def collapse_nearby_copies(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`collapse_copies`, without a shuffle: a text may still have several rows.
+
+    Each task merges the copies within a bounded stretch of the pages that it reads.
+    """
+    keys = [*by, "body"]
+    rows = pages.select(*keys, copies(pages).cast("long").alias("copies"))
+
+    def merged(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(parts)
+        sums = batches.sum_by({key: table[key] for key in keys}, {"copies": table["copies"]})
+        return sums.to_batches()
+
+    def merge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in parts:
+            held.append(part)
+            size += part.nbytes
+            if size >= _NEARBY_BYTES:
+                yield from merged(held)
+                held, size = [], 0
+        if held:
+            yield from merged(held)
+
+    return rows.mapInArrow(merge, rows.schema.toNullable())
+
+
 def copies(rows: DataFrame) -> Column:
     """How many pages a row stands for: its ``copies``, or 1 in a table without that column."""
     return F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lauda.operators import cleaning, drift, sketches, stages
+from lauda.operators.duplicates import collapse_nearby_copies
 from lauda.operators.labels import pages_of_class, valid_pages
 from lauda.operators.splits import stack
 from lauda.plans import preprocessing
@@ -107,7 +108,7 @@ FROM bins JOIN counts USING (stage) GROUP BY ALL
 
 def stage_comparison(spark: SparkSession, data_dir: str, merge_copies: bool = False) -> DataFrame:
     """Tokens per page and vocabulary of each stage, and their fall from the raw text."""
-    table = _stage_table(Corpus(spark, data_dir), merge_copies)
+    table = _weighted_stages(Corpus(spark, data_dir), merge_copies)
     term_counts, length_counts = stages.stage_counts(table)
     return stages.stage_comparison(length_counts, term_counts, stages.stage_columns(table))
 
@@ -137,7 +138,7 @@ def compare_cleaning_stages(
 ) -> DataFrame:
     """Write all reports on what cleaning removes, and return the comparison of the stages."""
     corpus, store = Corpus(spark, data_dir), Store(spark, output_dir)
-    table, names = _stage_table(corpus, merge_copies), corpus.table("class_labels")
+    table, names = _weighted_stages(corpus, merge_copies, "category"), corpus.table("class_labels")
     return preprocessing.compare_stages(table, names, store, top_n, clip_percent)
 
 
@@ -212,3 +213,11 @@ LEFT JOIN counts USING (stage) LEFT JOIN known USING (stage) GROUP BY stage
 
 def _stage_table(corpus: Corpus, merge_copies: bool) -> DataFrame:
     return cleaning.clean_both(valid_texts(corpus, merge_copies), corpus.stop_words())
+
+
+def _weighted_stages(corpus: Corpus, merge_copies: bool, *by: str) -> DataFrame:
+    """The stages with their ``copies``. Those that one task reads are merged in any case."""
+    if merge_copies:
+        return _stage_table(corpus, merge_copies)
+    texts = collapse_nearby_copies(valid_texts(corpus, merge_copies), by)
+    return cleaning.clean_both(texts, corpus.stop_words())

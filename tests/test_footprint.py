@@ -19,7 +19,7 @@ from lauda.models.features import FeatureRule
 from lauda.models.naive_bayes import NaiveBayes, Trial
 from lauda.models.name_tagger import NameTagger
 from lauda.models.word_vectors import fit_word_vectors
-from lauda.operators import families, hash_counts, stages
+from lauda.operators import duplicates, families, hash_counts, stages
 from lauda.operators.cleaning import FULL
 from lauda.operators.labels import class_sizes
 from lauda.operators.page_vectors import page_vectors
@@ -28,8 +28,9 @@ from lauda.operators.similar_sets import similar_groups
 from lauda.operators.terms import count_terms, term_statistics, top_ngrams_by_class
 from lauda.operators.words import count_words, replace_words
 from lauda.plans import experiments, preprocessing, repairs
+from lauda.queries import catalog
 from lauda.sources.corpus import Corpus
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, write_corpus
 
 STAGES = f"category long, copies long, body string, {FULL} string"
 
@@ -364,3 +365,26 @@ def test_family_folds_reach_the_pages_without_a_second_copy_of_their_text(pages,
     scores = experiments.compare_foldings(pages, store)
     assert not any(FULL in rows.columns for rows in stored)
     assert_same_rows(scores.groupBy("folding").sum("pages"), [("stratified", 90), ("family", 90)])
+
+
+@pytest.mark.parametrize("stretch", [1, 2**20])
+def test_nearby_copies_are_merged_without_a_shuffle(table, monkeypatch, stretch):
+    monkeypatch.setattr(duplicates, "_NEARBY_BYTES", stretch)
+    rows = [(1, "a", 0), (2, "a", 0), (3, "a", None), (4, None, 1), (5, None, 1), (6, "", 1)]
+    merged = duplicates.collapse_nearby_copies(table(rows).coalesce(1), ["category"])
+    assert "Exchange" not in physical_plan(merged)
+    assert_same_rows(merged, [(0, "a", 2), (None, "a", 1), (1, None, 2), (1, "", 1)])
+
+
+@pytest.fixture
+def mass_filed(tmp_path):
+    """A corpus of thirty copies of one page, and a page without text."""
+    train = [(0, None, 1), *((n, "A lei de lei", n % 2) for n in range(1, 31))]
+    return write_corpus(tmp_path / "corpus", train_pages=train)
+
+
+def test_the_stage_reports_merge_nearby_copies_before_cleaning(spark, mass_filed, stored):
+    compared = catalog()["compare_cleaning_stages"](spark, mass_filed)
+    assert "MapInArrow" in physical_plan(stored[0]).rpartition("Normalizer")[2]
+    expected = [("Original", 30, 3), ("Limpeza Basica", 31, 3), ("Limpeza Completa", 31, 1)]
+    assert_same_rows(compared.select("stage", "pages", "vocabulary"), expected)
