@@ -68,3 +68,24 @@ def sum_by(keys: Mapping[str, pa.Array], values: Mapping[str, pa.Array]) -> pa.T
     sums = groups.aggregate([(name, "sum") for name in values])
     named = sums.rename_columns({f"{name}_sum": name for name in values})
     return named.select([*keys, *values])
+
+
+def count_tokens(lists: pa.Array, weights: pa.Array, keys: Mapping[str, pa.Array]) -> pa.Table:
+    """For each combination of the rows' keys, every ``term`` and its weighted ``freq``.
+
+    Keys and terms are numbered first, so that a single number stands for each token.
+    """
+    groups, firsts = np.zeros(len(lists), np.int64), None
+    for values in keys.values():
+        numbers = groups * len(lists) + values.dictionary_encode("encode").indices.to_numpy()
+        _, firsts, groups = np.unique(numbers, return_index=True, return_inverse=True)
+    terms, sizes = lists.flatten().dictionary_encode(), lists.value_lengths().fill_null(0)
+    width, places = len(terms.dictionary), terms.indices.to_numpy()
+    cells = np.arange(width)
+    if keys:
+        coded = pa.array(np.repeat(groups * width, sizes) + places).dictionary_encode()
+        cells, places = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    freq = np.zeros(len(cells), np.int64)
+    np.add.at(freq, places, np.repeat(weights.fill_null(0).to_numpy(), sizes))
+    named = {name: values.take(firsts[cells // width]) for name, values in keys.items()}
+    return pa.table({**named, "term": terms.dictionary.take(cells % width), "freq": freq})

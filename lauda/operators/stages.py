@@ -179,9 +179,7 @@ def _count_in_batches(
         sums = batches.sum_by(groups | {"value": lengths}, {"freq": weights})
         yield sums.add_column(len(by), "term", pa.nulls(len(sums), texts.type))
         if column in counted:
-            rows = batches.owners(split)
-            groups = {name: part[name].take(rows) for name in by}
-            sums = batches.sum_by(groups | {"term": split.flatten()}, {"freq": weights.take(rows)})
+            sums = batches.count_tokens(split, weights, groups)
             yield sums.add_column(len(by) + 1, "value", pa.nulls(len(sums), pa.int64()))
 
     def count_all(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

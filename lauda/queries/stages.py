@@ -171,7 +171,7 @@ GROUP BY split_name, clean_level
 
 def preprocess_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing summary of cleaning the training corpus, one row per level."""
-    return stages.cleaning_summary(_stage_table(Corpus(spark, data_dir), False))
+    return stages.cleaning_summary(_weighted_stages(Corpus(spark, data_dir), False))
 
 
 PREPROCESS_SUMMARY_SQL = f"""

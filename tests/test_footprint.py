@@ -388,3 +388,9 @@ def test_the_stage_reports_merge_nearby_copies_before_cleaning(spark, mass_filed
     assert "MapInArrow" in physical_plan(stored[0]).rpartition("Normalizer")[2]
     expected = [("Original", 30, 3), ("Limpeza Basica", 31, 3), ("Limpeza Completa", 31, 1)]
     assert_same_rows(compared.select("stage", "pages", "vocabulary"), expected)
+
+
+def test_the_cleaning_summary_merges_nearby_copies_before_cleaning(spark, mass_filed, stored):
+    summary = catalog()["preprocess_summary"](spark, mass_filed)
+    assert "MapInArrow" in physical_plan(stored[0]).rpartition("Normalizer")[2]
+    assert_same_rows(summary, [("basica", 31, 4, 4, 3.2, 3), ("completa", 31, 4, 2, 51.6, 1)])
